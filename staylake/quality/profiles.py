@@ -1,0 +1,73 @@
+"""Column-by-column profiles of the raw tables. Each scans a table once."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from staylake.functions.conversions import convert
+from staylake.functions.measures import or_zero
+from staylake.functions.sketches import estimate, sketch
+from staylake.schemas import ENTITIES, Entity
+from staylake.session import small_frame, union_all
+
+
+def failed_conversions(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """For each typed column, how much text staging turns into null, and the commonest such text."""
+
+    def outcome(entity: Entity, column: str, kind: DataType) -> Column:
+        return F.struct(
+            F.lit(entity.raw_table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.isnull(column).alias("is_null"),
+            F.when(convert(column, kind).isNull(), F.col(column)).alias("failure"),
+        )
+
+    def outcomes(entity: Entity) -> DataFrame:
+        cells = (outcome(entity, *column) for column in entity.typed_columns.items())
+        return raw[entity.raw_table].select(F.inline(F.array(*cells)))
+
+    def rows_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("count"))))
+
+    key = ["table_name", "column_name"]
+    counted = union_all(map(outcomes, ENTITIES)).groupBy(*key, "is_null", "failure").count()
+    every_column = small_frame(
+        counted.sparkSession,
+        [(entity.raw_table, column) for entity in ENTITIES for column in entity.typed_columns],
+        "table_name string, column_name string",
+    )
+    failed = F.isnotnull("failure")
+    commonest = F.min(F.when(failed, F.struct(-F.col("count"), "failure")))["failure"]
+    return (
+        union_all([counted, every_column])
+        .groupBy(key)
+        .agg(
+            rows_where(F.col("is_null")).alias("null_rows"),
+            rows_where(failed).alias("failed_rows"),
+            rows_where(~F.col("is_null") & ~failed).alias("converted_rows"),
+            commonest.alias("commonest_failure"),
+        )
+    )
+
+
+def column_profiles(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """For each text column: nulls, blanks, the longest value and an estimate of distinct values."""
+
+    def profile(entity: Entity, column: str) -> Column:
+        return F.struct(
+            F.lit(entity.raw_table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("total_rows"),
+            F.count_if(F.isnull(column)).alias("null_rows"),
+            F.count_if(F.trim(column) == "").alias("blank_rows"),
+            F.max(F.length(column)).alias("max_length"),
+            estimate(sketch(column)).alias("distinct_values"),
+        )
+
+    def profiles(entity: Entity) -> DataFrame:
+        columns = F.array(*(profile(entity, column) for column in entity.text_columns))
+        return raw[entity.raw_table].agg(columns.alias("columns")).select(F.inline("columns"))
+
+    return union_all(map(profiles, ENTITIES))

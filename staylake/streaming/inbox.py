@@ -1,0 +1,67 @@
+"""Streams of raw rows: from a folder that files arrive in, or replayed from a stored table."""
+
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from staylake.session import concurrently, union_all
+from staylake.sources.folders import Scratch
+from staylake.sources.raw import moment
+
+# A backlog is worked off in batches of this size.
+MAX_BATCH_BYTES = 64 << 30
+
+
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere below a folder."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
+    return reader.option("recursiveFileLookup", True).parquet(folder)
+
+
+def run_until_caught_up(job: DataStreamWriter) -> None:
+    """Start a job from its checkpoint, let it work off what has arrived, and stop it."""
+    job.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], batches: int = 3
+) -> None:
+    """Backfill a streaming job from stored tables, in the order in which their rows arrived.
+
+    ``job`` takes one stream per table. It is stopped after each batch and resumed for the next,
+    as under a periodic schedule.
+    """
+    spark = tables[0].sparkSession
+    with Scratch(spark) as scratch:
+        inboxes = {scratch.new_folder(): table for table in tables}
+        for period in _arrival_periods(tables, batches):
+            _deliver(spark, inboxes, period)
+            streams = (read_inbox(spark, folder, table.schema) for folder, table in inboxes.items())
+            run_until_caught_up(job(*streams))
+
+
+def _deliver(spark: SparkSession, inboxes: dict[str, DataFrame], period: Column) -> None:
+    def deliver(folder: str) -> None:
+        inboxes[folder].where(period).write.mode("append").parquet(folder)
+
+    concurrently(spark, deliver, inboxes)
+
+
+def _arrival_periods(tables: Sequence[DataFrame], count: int) -> list[Column]:
+    """Conditions that cut all time into at most ``count`` periods with about equally many rows."""
+    arrival = F.col("arrived_at")
+    shares = [number / count for number in range(count)]
+    quantiles = F.percentile_approx(arrival, shares, 100).cast("array<string>")
+    (starts,) = union_all(table.select(arrival) for table in tables).agg(quantiles).first()
+    cuts = sorted(set(starts or []))[1:]
+    return [
+        (arrival >= moment(start) if start else F.lit(True))
+        & (arrival < moment(end) if end else F.lit(True))
+        for start, end in pairwise([None, *cuts, None])
+    ]
