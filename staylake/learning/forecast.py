@@ -1,15 +1,15 @@
 """Forecasting revenue and cancellations per city and check-in month.
 
 A single city's months are noisy, so the forecast goes from the top down. The whole market moves as
-it did a year earlier or, with less history, follows its damped recent trend. A city gets its recent
-share of that, and never less than it already has on the books.
+it did a year earlier or, with less history, follows the damped trend of its bookings. Each listing
+gets a share of that by what it has earned since its first booking, so new supply counts in full at
+once. A city expects the shares of its listings, and never less than it already has on the books.
 """
 
-import math
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.measures import month_label, or_zero, ratio
@@ -19,16 +19,19 @@ from staylake.schemas import AMOUNT, PERCENT
 
 # The share of the market's trend that survives each further month.
 _DAMPING = 0.7
-# The weight of a month in a city's share and rate, relative to the month after it.
-_MEMORY = 0.7
+# The weight of a month in shares and rates, relative to the month after it.
+_MEMORY = 0.9
 # A city's cancellation rate is pulled towards the market's as if by this many bookings.
 _PRIOR_BOOKINGS = 200
 
+_PLACE = ["city", "country"]
+_MEASURES = ("earned", "cancelled", "bookings")
 
-def city_months(bookings: DataFrame, listings: DataFrame) -> DataFrame:
-    """The revenue tally per city and check-in month. Inputs have one row per id."""
-    placed = lookup(bookings, listings.select("listing_id", "city", "country"), "listing_id", "inner")
-    return tally(placed.where("check_in IS NOT NULL"), ["city", "country"])
+
+def listing_months(bookings: DataFrame, listings: DataFrame) -> DataFrame:
+    """The revenue tally per listing and check-in month. Inputs have one row per id."""
+    monthly = tally(bookings.where("check_in IS NOT NULL"), ["listing_id"])
+    return lookup(monthly, listings.select("listing_id", *_PLACE), "listing_id", "inner")
 
 
 def last_full_month(raw_bookings: DataFrame) -> date | None:
@@ -37,50 +40,77 @@ def last_full_month(raw_bookings: DataFrame) -> date | None:
     return raw_bookings.agg(F.add_months(F.trunc(next_day, "month"), -1)).first()[0]
 
 
-def market_outlook(revenue: Mapping[int, float], months: int) -> list[float]:
-    """The market's next months, from its revenue by month: 0 is the last, -1 the one before."""
+def market_outlook(
+    revenue: Mapping[int, float], bookings: Mapping[int, int], months: int
+) -> list[float]:
+    """The market's next revenues, from its figures by month: 0 is the last, -1 the one before."""
+    trend = 1 - bookings[-1] / bookings[0] if bookings.keys() >= {0, -1} else 0.0
 
-    def growth(start: int, end: int) -> float | None:
-        known = revenue.get(start, 0) > 0 and revenue.get(end, 0) > 0
-        return math.log(revenue[end] / revenue[start]) if known else None
+    def growth(ahead: int) -> float:
+        if revenue.get(-12, 0) > 0 and ahead - 12 in revenue:
+            return revenue[ahead - 12] / revenue[-12]
+        return 1 + trend * sum(_DAMPING**step for step in range(1, ahead + 1))
 
-    trend, outlook = growth(-1, 0) or 0.0, []
-    for ahead in range(1, months + 1):
-        change = growth(-12, ahead - 12) if ahead <= 12 else None
-        if change is None:
-            change = trend * sum(_DAMPING**step for step in range(1, ahead + 1))
-        outlook.append(max(revenue.get(0, 0.0), 0.0) * math.exp(change))
-    return outlook
+    return [max(revenue.get(0, 0), 0) * max(growth(ahead), 0.0) for ahead in range(1, months + 1)]
 
 
 def forecast(history: DataFrame, last_month: date | None, months: int) -> DataFrame:
-    """One row per city and each of the ``months`` after ``last_month``, from ``city_months``."""
-    since_last = F.months_between("month", F.lit(last_month).cast("date")).cast("int")
-    series = history.withColumn("at", since_last).where(F.col("at") <= months)
-    is_past = F.col("at") <= 0
-
-    def recent(measure: str) -> Column:
-        return or_zero(F.sum(F.when(is_past, F.col(measure) * F.pow(_MEMORY, -F.col("at")))))
-
-    last_year = series.where(F.col("at").between(-12, 0)).groupBy("at")
-    revenue = dict(last_year.agg(or_zero(F.sum("earned")).cast("double")).collect())
-    earned, rate = series.agg(recent("earned"), ratio(recent("cancelled"), recent("bookings"))).first()
-    prior_cancelled = _PRIOR_BOOKINGS * (rate or 0.0)
-    booked = [F.sum(F.when(F.col("at") == ahead, F.col("earned"))) for ahead in range(1, months + 1)]
-    cities = series.groupBy("city", "country").agg(
-        or_zero(ratio(recent("earned"), F.lit(earned))).alias("share"),
-        ((recent("cancelled") + prior_cancelled) / (recent("bookings") + _PRIOR_BOOKINGS)).alias("rate"),
-        F.array(*booked).alias("booked"),
+    """One row per city and each of the ``months`` after ``last_month``, from ``listing_months``."""
+    origin = F.lit(last_month).cast("date")
+    series = history.withColumn("at", F.months_between("month", origin).cast("int"))
+    last_year = _market(series).where("at >= -12").collect()
+    outlook = market_outlook(
+        {row.at: row.earned for row in last_year}, {row.at: row.bookings for row in last_year}, months
+    )
+    position = F.col("position")
+    booked = or_zero(F.col("booked")[position])
+    expected = F.greatest(F.col("share") * F.col("market"), booked, F.lit(0))
+    return (
+        _cities(series.where(F.col("at") <= months), months)
+        .select("*", F.posexplode(F.lit(outlook)).alias("position", "market"))
+        .select(
+            *_PLACE,
+            month_label(F.add_months(origin, position + 1)).alias("forecast_month"),
+            (position + 1).alias("months_ahead"),
+            booked.cast(AMOUNT).alias("booked_revenue_usd"),
+            expected.cast(AMOUNT).alias("forecast_revenue_usd"),
+            (F.col("rate") * 100).cast(PERCENT).alias("forecast_cancellation_rate_pct"),
+        )
+    )
+
+
+def _market(series: DataFrame) -> DataFrame:
+    """One row per past month."""
+    earned = or_zero(F.sum("earned")).cast("double").alias("earned")
+    return series.where("at <= 0").groupBy("at").agg(earned, F.sum("bookings").alias("bookings"))
+
+
+def _cities(series: DataFrame, months: int) -> DataFrame:
+    """Per city: its ``share`` of the market, its cancellation ``rate`` and what it has ``booked``."""
+    at, ahead = F.col("at"), range(1, months + 1)
+    weight = F.when(at <= 0, F.pow(_MEMORY, -at))
+    listings = series.groupBy("listing_id", *_PLACE).agg(
+        F.min(at).alias("since"),
+        *(or_zero(F.sum(F.col(name) * weight)).alias(name) for name in _MEASURES),
+        *(F.sum(F.when(at == step, F.col("earned"))).alias(f"booked_{step}") for step in ahead),
+    )
+    # What an average listing has earned since each month. One row per month, so safe to broadcast.
+    per_listing = F.col("earned") / F.sum("count").over(Window.orderBy(at))
+    averages = (
+        _market(series)
+        .join(listings.groupBy(F.col("since").alias("at")).count(), "at", "left")
+        .withColumn("_weighted", per_listing * weight)
+        .select(at.alias("since"), F.sum("_weighted").over(Window.orderBy(at.desc())).alias("average"))
     )
-    outlook = F.posexplode(F.lit(market_outlook(revenue, months))).alias("position", "market")
-    ahead, on_the_books = F.col("position") + 1, or_zero(F.col("booked")[F.col("position")])
-    expected = F.greatest(F.col("share") * F.col("market"), on_the_books, F.lit(0))
-    return cities.select("*", outlook).select(
-        "city",
-        "country",
-        month_label(F.add_months(F.lit(last_month), ahead)).alias("forecast_month"),
-        ahead.alias("months_ahead"),
-        on_the_books.cast(AMOUNT).alias("booked_revenue_usd"),
-        expected.cast(AMOUNT).alias("forecast_revenue_usd"),
-        (F.col("rate") * 100).cast(PERCENT).alias("forecast_cancellation_rate_pct"),
+    pace = F.sum(ratio(F.col("earned"), F.col("average")))
+    cancelled, bookings, everywhere = F.sum("cancelled"), F.sum("bookings"), Window.partitionBy()
+    market_rate = or_zero(ratio(F.sum(cancelled).over(everywhere), F.sum(bookings).over(everywhere)))
+    return (
+        listings.join(F.broadcast(averages), "since", "left")
+        .groupBy(_PLACE)
+        .agg(
+            ratio(pace, F.sum(pace).over(everywhere)).alias("share"),
+            ((cancelled + _PRIOR_BOOKINGS * market_rate) / (bookings + _PRIOR_BOOKINGS)).alias("rate"),
+            F.array(*(F.sum(f"booked_{step}") for step in ahead)).alias("booked"),
+        )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylake.learning import cancellations, prices
 from staylake.learning.fair_ratings import adjusted_ratings
-from staylake.learning.forecast import city_months, forecast, last_full_month
+from staylake.learning.forecast import forecast, last_full_month, listing_months
 from staylake.learning.rating_weights import sub_rating_weights
 from staylake.learning.segments import host_segments
 from staylake.models.queries import read_deduplicated_hosts
@@ -66,6 +66,6 @@ def segment_hosts(spark: SparkSession, source: str, segments: int = 5) -> DataFr
 
 def forecast_city_revenue(spark: SparkSession, source: str, months: int = 3) -> DataFrame:
     """Expected revenue and cancellation rate per city in the months after the last full one."""
-    monthly = city_months(*(read_latest(spark, source, entity) for entity in (BOOKINGS, LISTINGS)))
-    history = Warehouse.fresh(spark).table("city_months", "gold").replace(monthly)
+    monthly = listing_months(*(read_latest(spark, source, entity) for entity in (BOOKINGS, LISTINGS)))
+    history = Warehouse.fresh(spark).table("listing_months", "gold").replace(monthly)
     return forecast(history, last_full_month(read_raw(spark, source, BOOKINGS)), months)

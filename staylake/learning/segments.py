@@ -1,6 +1,7 @@
 """Groups of similar hosts, by volume, cancellations, rating and responsiveness."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def _standardised(hosts: DataFrame) -> DataFrame:
         or_zero(ratio(F.col(name) - mean, F.lit(deviation)))
         for name, (mean, deviation) in zip(traits, moments)
     ]
-    return hosts.select("host_id", F.array(*scores).alias("features"))
+    return hosts.select("host_id", array_to_vector(F.array(*scores)).alias("features"))
 
 
 def _best_clustering(weighted: DataFrame, segments: int) -> KMeansModel:

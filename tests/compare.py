@@ -25,6 +25,16 @@ def stated_records(source: str, name: str) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def latest_records(deliveries: Iterable[dict]) -> dict[str, dict]:
+    """The latest delivery of each key, which is a record's first value."""
+
+    def order(row: dict) -> list:
+        values = (row["ingestion_date"], row["arrived_at"], *row.values())
+        return [(value is not None, value) for value in values]
+
+    return {next(iter(row.values())): row for row in sorted(deliveries, key=order)}
+
+
 def spark_types(result: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
     names = (str(kind).lower() for kind in result.types)
     return list(zip(result.columns, (_SPARK_TYPES.get(name, name) for name in names)))

@@ -156,6 +156,14 @@ def write_source(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def land_files(folder: Path, notices: Sequence[Mapping]) -> None:
+    """Put each notice's content at its path below a landing folder."""
+    for notice in notices:
+        path = folder / notice["path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(notice["content"].encode())
+
+
 def read_table(source: str, name: str) -> list[dict]:
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()
 
