@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.analytics import estimates, reports, stays
 from staylake.analytics.accounts import account_groups
-from staylake.models.queries import (
-    read_deduplicated_hosts,
-    read_host_performance,
-    read_models,
-    read_revenue,
-)
+from staylake.models.catalog import read_deduplicated_hosts, read_models
 from staylake.models.staging import read_latest, read_staged
-from staylake.plans.queries import FIRST_RUN
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
 from staylake.sources.folders import Scratch
 from staylake.sources.raw import read_feed
-from staylake.sources.warehouse import Warehouse
+from staylake.sources.warehouse import store_alone
+
+EARLIER_BUILD = date(2024, 10, 1)
 
 
 def report_listings_by_revenue(spark: SparkSession, source: str) -> DataFrame:
@@ -33,40 +29,40 @@ def report_best_listings_per_city(spark: SparkSession, source: str, top: int = 3
 
 def report_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     """Revenue and cancellation rate month by month, the best-earning markets first."""
-    return reports.monthly_trend(read_revenue(spark, source))
+    return reports.monthly_trend(read_models(spark, source)["mart_revenue"])
 
 
 def report_revenue_by_city(spark: SparkSession, source: str) -> DataFrame:
     """Bookings, revenue and revenue share per city."""
-    return reports.revenue_by_city(read_revenue(spark, source))
+    return reports.revenue_by_city(read_models(spark, source)["mart_revenue"])
 
 
 def report_cancellation_by_month(spark: SparkSession, source: str) -> DataFrame:
     """The cancellation rate per check-in month."""
-    return reports.cancellations_by_month(read_revenue(spark, source))
+    return reports.cancellations_by_month(read_models(spark, source)["mart_revenue"])
 
 
 def report_revenue_drilldown(spark: SparkSession, source: str) -> DataFrame:
     """Subtotals for drilling from the whole market down to country, city and room type."""
-    return reports.revenue_drilldown(read_revenue(spark, source))
+    return reports.revenue_drilldown(read_models(spark, source)["mart_revenue"])
 
 
 def report_revenue_growth(spark: SparkSession, source: str) -> DataFrame:
     """Month-over-month growth and year-to-date revenue per city."""
-    return reports.revenue_growth(read_revenue(spark, source))
+    return reports.revenue_growth(read_models(spark, source)["mart_revenue"])
 
 
 def report_superhost(spark: SparkSession, source: str) -> DataFrame:
     """Superhosts against other hosts, on rating and revenue."""
-    return reports.superhost_comparison(read_host_performance(spark, source))
+    return reports.superhost_comparison(read_models(spark, source)["mart_host_performance"])
 
 
 def report_host_tiers(spark: SparkSession, source: str) -> DataFrame:
     """Hosts, bookings and revenue per performance tier."""
-    return reports.tier_totals(read_host_performance(spark, source))
+    return reports.tier_totals(read_models(spark, source)["mart_host_performance"])
 
 
-def host_tier_moves(spark: SparkSession, source: str, since: date = FIRST_RUN) -> DataFrame:
+def host_tier_moves(spark: SparkSession, source: str, since: date = EARLIER_BUILD) -> DataFrame:
     """How hosts have moved between performance tiers since an earlier build."""
     old_mart = read_deduplicated_hosts(spark, source, until=since)
     return reports.tier_moves(old_mart, read_deduplicated_hosts(spark, source))
@@ -96,13 +92,13 @@ def approx_guest_reach(spark: SparkSession, source: str) -> DataFrame:
     """Store a guest sketch per city and month, and estimate distinct guests from those alone."""
     listings = read_latest(spark, source, LISTINGS, ["city"])
     summaries = estimates.guest_summaries(read_staged(spark, source, BOOKINGS), listings)
-    table = Warehouse.fresh(spark).table("guest_summaries", "gold")
-    return estimates.guest_reach(table.replace(summaries))
+    return estimates.guest_reach(store_alone("guest_summaries", summaries, "gold"))
 
 
 def approx_booking_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimates of the median and upper quantiles of booking value per city and room type."""
-    bookings = read_latest(spark, source, BOOKINGS, ["listing_id", "total_price_usd", "booking_status"])
+    booking_columns = ["listing_id", "total_price_usd", "booking_status"]
+    bookings = read_latest(spark, source, BOOKINGS, booking_columns)
     listings = read_latest(spark, source, LISTINGS, ["city", "room_type"])
     return estimates.value_quantiles(bookings, listings)
 
@@ -111,5 +107,4 @@ def link_host_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Group and store the host accounts that share e-mail addresses or have handed listings on."""
     hosts, deliveries = read_staged(spark, source, HOSTS), read_feed(spark, source, LISTINGS)
     with Scratch(spark) as scratch:
-        groups = account_groups(hosts, deliveries, scratch)
-        return Warehouse.fresh(spark).table("host_account_groups").replace(groups)
+        return store_alone("host_account_groups", account_groups(hosts, deliveries, scratch))

@@ -1,4 +1,4 @@
-"""Audits of what the declared tests cannot see: rows lost or miscounted on their way to Gold."""
+"""Rows that are lost or miscounted on their way to Gold."""
 
 from collections.abc import Mapping
 
@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.measures import is_cancelled, is_earning, or_zero, total_amount
+from staylake.operators.frames import union_all
 from staylake.operators.joins import flag_matches, lookup
 from staylake.operators.latest import latest
 from staylake.schemas import AMOUNT
-from staylake.session import union_all
+
+# The columns of a booking that a review is checked against.
+STAY_DETAILS = ["listing_id", "guest_id", "host_id", "check_out", "booking_status"]
 
 _COMPARED_METRICS = ("bookings", "revenue_usd", "reviews")
 
@@ -71,6 +74,7 @@ def reconcile_totals(bookings: DataFrame, marts: Mapping[str, DataFrame]) -> Dat
         )
 
     def gap(column: str) -> Column:
+        # This window holds one row of totals per table.
         baseline = F.when(F.col("source_name") == "latest_bookings", F.col(column))
         return F.col(column) - F.max(baseline).over(Window.partitionBy())
 
@@ -93,14 +97,7 @@ def reconcile_totals(bookings: DataFrame, marts: Mapping[str, DataFrame]) -> Dat
 
 def untraceable_reviews(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
     """Reviews that fit no stay, each with its first problem. Both inputs have one row per id."""
-    stays = bookings.select(
-        "booking_id",
-        F.col("listing_id").alias("_booked_listing"),
-        "guest_id",
-        "host_id",
-        "check_out",
-        "booking_status",
-    )
+    stays = bookings.select("booking_id", *STAY_DETAILS)
     problem = (
         F.when(F.isnull("booking_id"), "no_booking_id")
         .when(F.isnull("_booked_listing"), "unknown_booking")
@@ -110,7 +107,7 @@ def untraceable_reviews(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
         .when(F.col("reviewed_at") < F.col("check_out"), "before_check_out")
     )
     return (
-        lookup(reviews, stays, "booking_id")
+        lookup(reviews, stays.withColumnRenamed("listing_id", "_booked_listing"), "booking_id")
         .select("review_id", "booking_id", "listing_id", "host_id", problem.alias("problem"))
         .where("problem IS NOT NULL")
     )

@@ -1,7 +1,5 @@
 """Column-by-column profiles of the raw tables. Each scans a table once."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -9,11 +7,12 @@ from pyspark.sql.types import DataType
 from staylake.functions.conversions import convert
 from staylake.functions.measures import or_zero
 from staylake.functions.sketches import estimate, sketch
+from staylake.operators.frames import small_frame, union_all
 from staylake.schemas import ENTITIES, Entity
-from staylake.session import small_frame, union_all
+from staylake.sources.raw import RawReader
 
 
-def failed_conversions(raw: Mapping[str, DataFrame]) -> DataFrame:
+def failed_conversions(read_raw: RawReader) -> DataFrame:
     """For each typed column, how much text staging turns into null, and the commonest such text."""
 
     def outcome(entity: Entity, column: str, kind: DataType) -> Column:
@@ -26,7 +25,7 @@ def failed_conversions(raw: Mapping[str, DataFrame]) -> DataFrame:
 
     def outcomes(entity: Entity) -> DataFrame:
         cells = (outcome(entity, *column) for column in entity.typed_columns.items())
-        return raw[entity.raw_table].select(F.inline(F.array(*cells)))
+        return read_raw(entity).select(F.inline(F.array(*cells)))
 
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count"))))
@@ -52,7 +51,7 @@ def failed_conversions(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def column_profiles(raw: Mapping[str, DataFrame]) -> DataFrame:
+def column_profiles(read_raw: RawReader) -> DataFrame:
     """For each text column: nulls, blanks, the longest value and an estimate of distinct values."""
 
     def profile(entity: Entity, column: str) -> Column:
@@ -68,6 +67,6 @@ def column_profiles(raw: Mapping[str, DataFrame]) -> DataFrame:
 
     def profiles(entity: Entity) -> DataFrame:
         columns = F.array(*(profile(entity, column) for column in entity.text_columns))
-        return raw[entity.raw_table].agg(columns.alias("columns")).select(F.inline("columns"))
+        return read_raw(entity).agg(columns.alias("columns")).select(F.inline("columns"))
 
     return union_all(map(profiles, ENTITIES))

@@ -34,4 +34,5 @@ def fields(record: Column) -> Column:
         return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
-    return F.transform(written, unquoted)
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(written, unquoted)).otherwise(F.split(record, ","))

@@ -8,6 +8,7 @@ from staylake.schemas import AMOUNT, PERCENT
 
 
 def is_cancelled() -> Column:
+    """Whether a staged booking is cancelled; null if it has no status."""
     return F.col("booking_status") == "cancelled"
 
 
@@ -17,10 +18,12 @@ def is_earning() -> Column:
 
 
 def month_label(day: Column | str) -> Column:
+    """The month of a day as YYYY-MM."""
     return F.date_format(day, "yyyy-MM")
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -1,16 +1,17 @@
 """The append-only Bronze layer, into which each landed file is loaded exactly once."""
 
-import uuid
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.ingest.landing import loadable_rows, split_records
+from staylake.ingest.landing import file_outcomes, loadable_rows, rejected_rows, split_records
+from staylake.operators.frames import small_frame
 from staylake.operators.joins import unmatched
 from staylake.schemas import ENTITIES, Entity
-from staylake.session import concurrently
-from staylake.sources.folders import Scratch
+from staylake.session import side_by_side
+from staylake.sources.folders import Ledger, Scratch
+from staylake.sources.raw import RawReader, read_raw
 from staylake.sources.warehouse import Warehouse
 
 _REJECTED = "rejected_records"
@@ -20,8 +21,9 @@ _REJECTED_COLUMNS = "path string, entity string, record_no int, reason string, r
 class Bronze:
     """The four raw tables, the rejected records and the log of files in a warehouse.
 
-    A load writes to ``bronze/<table>/load=<id>/ingestion_date=<day>`` and becomes visible in all
-    tables at once, when the file log names it. A load that stops earlier leaves nothing to undo.
+    Every load takes a new number and appends to ``bronze/<table>/ingestion_date=<day>/load=<n>``.
+    It becomes visible in all tables at once, when the file log names it. Readers pass over what a
+    load that stopped earlier has written, so nothing ever has to be undone.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -31,34 +33,40 @@ class Bronze:
 
     def load(self, files: DataFrame) -> None:
         """Load those files whose path the log does not hold yet."""
-        known = self._log.version()
-        if known.files:
-            files = unmatched(files, self._log.read(known.files), "path")
+        logged = self._log.version()
+        if logged.files:
+            files = unmatched(files, self._log.read(logged.files), "path")
         with Scratch(self._spark) as scratch:
             records = scratch.keep(split_records(files), "entity")
-            if known.files and records.isEmpty():
+            if logged.files and records.isEmpty():
                 return
-            load = uuid.uuid4().hex
-            writers = {
-                entity.raw_table: loadable_rows(records, entity)
-                .hint("rebalance", "ingestion_date")
-                .write.partitionBy("ingestion_date")
-                for entity in ENTITIES
-            }
-            writers[_REJECTED] = _rejected(records).hint("rebalance").write
-            concurrently(
-                self._spark, lambda name: writers[name].parquet(self._folder(name, load)), writers
+            load = self._take_load_number()
+            log_entries, *_ = side_by_side(
+                self._spark,
+                partial(self._log.write, file_outcomes(records)),
+                partial(self._append_rejected, records, load),
+                *(partial(self._append_entity, entity, records, load) for entity in ENTITIES),
             )
-            self._log.append(_outcomes(records), known, loads=[*known.notes.get("loads", []), load])
+        stopped_since = range(logged.notes.get("last_load", 0) + 1, load)
+        stopped = [*logged.notes.get("stopped_loads", []), *stopped_since]
+        self._log.add_files(log_entries, logged, last_load=load, stopped_loads=stopped)
 
     def read(self, entity: Entity) -> DataFrame:
         """All loaded rows of an entity: ``source_path`` and the raw table's columns."""
         return self._read(entity.raw_table, f"source_path string, {entity.raw_schema.toDDL()}")
 
-    def added_to(self, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """The four raw tables: the loaded rows, together with those of ``raw`` where it has any."""
-        tables = {entity.raw_table: self.read(entity).drop("source_path") for entity in ENTITIES}
-        return tables | {name: rows.unionByName(tables[name]) for name, rows in raw.items()}
+    def reader(self, source: str | None = None) -> RawReader:
+        """A reader of the loaded rows, together with the raw tables of a source folder if given."""
+
+        def read(entity: Entity) -> DataFrame:
+            if source is None:
+                return self.read(entity).drop("source_path")
+            earlier = read_raw(self._spark, source, entity)
+            if not self._log.exists():
+                return earlier
+            return earlier.unionByName(self.read(entity).drop("source_path"))
+
+        return read
 
     def rejected_records(self) -> DataFrame:
         """Every record that was refused, as it was written, with its file and the reason."""
@@ -68,29 +76,31 @@ class Bronze:
         """One row per file ever seen: its status, its header and its numbers of records."""
         return self._log.read()
 
-    def _folder(self, table: str, load: str) -> str:
-        return f"{self._root}/{table}/load={load}"
+    def _take_load_number(self) -> int:
+        started = Ledger(self._spark, f"{self._root}/started_loads")
+        number = started.last_number() + 1
+        started.write(number, {})
+        return number
+
+    def _append_entity(self, entity: Entity, records: DataFrame, load: int) -> None:
+        # Rebalancing gives each day few files, and still splits a day that holds much of the load.
+        rows = loadable_rows(records, entity).hint("rebalance", "ingestion_date")
+        writer = rows.withColumn("load", F.lit(load)).write.partitionBy("ingestion_date", "load")
+        writer.parquet(f"{self._root}/{entity.raw_table}", mode="append")
+
+    def _append_rejected(self, records: DataFrame, load: int) -> None:
+        rows = rejected_rows(records).hint("rebalance")
+        writer = rows.withColumn("load", F.lit(load)).write.partitionBy("load")
+        writer.parquet(f"{self._root}/{_REJECTED}", mode="append")
 
     def _read(self, table: str, columns: str) -> DataFrame:
-        folders = [self._folder(table, load) for load in self._log.note("loads", [])]
-        empty = self._spark.read.schema(columns).parquet()
-        if not folders:
-            return empty.limit(0)
-        reader = self._spark.read.schema(f"{columns}, load string")
-        return reader.option("basePath", f"{self._root}/{table}").parquet(*folders).select(empty.columns)
-
-
-def _rejected(records: DataFrame) -> DataFrame:
-    reason = F.when(F.col("status") == "bad_header", "bad_header").otherwise("field_count")
-    return records.where((F.col("record_no") > 0) & F.col("record").isNotNull()).select(
-        "path", "entity", "record_no", reason.alias("reason"), "record"
-    )
-
-
-def _outcomes(records: DataFrame) -> DataFrame:
-    is_header, is_kept_back = F.col("record_no") == 0, F.col("record").isNotNull()
-    return records.groupBy("path", "entity", "ingestion_date", "status", "arrived_at").agg(
-        F.count_if(~is_header & ~is_kept_back).alias("rows_loaded"),
-        F.count_if(~is_header & is_kept_back).alias("rows_rejected"),
-        F.max(F.when(is_header, F.col("record"))).alias("header"),
-    )
+        notes, no_rows = self._log.version().notes, small_frame(self._spark, [], columns)
+        if "last_load" not in notes:
+            return no_rows
+        load = F.col("load")
+        return (
+            self._spark.read.schema(f"{columns}, load int")
+            .parquet(f"{self._root}/{table}")
+            .where((load <= notes["last_load"]) & ~load.isin(notes["stopped_loads"]))
+            .select(no_rows.columns)
+        )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from staylake.functions import csv_text
 from staylake.schemas import ENTITIES, Entity
 from staylake.sources.folders import qualified
+from staylake.sources.raw import MAX_BATCH_BYTES, table_location
 
+NOTICE_TABLE = "landing_files"
 NOTICE_SCHEMA = "path string, arrived_at timestamp_ntz, content string"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -20,13 +22,15 @@ _DATA_PATH = rf"^({_ENTITY_NAMES})/ingestion_date=([^/]+)/[^/]+\.csv\z"
 
 def read_notices(spark: SparkSession, source: str) -> DataFrame:
     """The files announced in a source folder's ``landing_files`` table."""
-    return spark.read.schema(NOTICE_SCHEMA).parquet(f"{source}/landing_files.parquet")
+    return spark.read.schema(NOTICE_SCHEMA).parquet(table_location(source, NOTICE_TABLE))
 
 
 def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The UTF-8 files below a landing folder, once or as a stream of new ones."""
-    reader = spark.readStream.option("maxBytesPerTrigger", 64 << 30) if streaming else spark.read
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder, recursiveFileLookup=True)
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
+    files = reader.schema(_FILE_SCHEMA).load(
+        folder, recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES
+    )
     return files.select(
         F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
@@ -84,7 +88,7 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def loadable_rows(records: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's fit records in its raw schema, empty fields as null, with their ``source_path``."""
+    """An entity's fit records: ``source_path`` and its raw columns, with empty fields as null."""
     values = [
         F.nullif(F.col("fields")[position], F.lit("")).alias(name)
         for position, name in enumerate(entity.fields)
@@ -94,6 +98,24 @@ def loadable_rows(records: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def rejected_rows(records: DataFrame) -> DataFrame:
+    """The records that are not fit to load, as they were written, with the ``reason``."""
+    reason = F.when(F.col("status") == "bad_header", "bad_header").otherwise("field_count")
+    return records.where((F.col("record_no") > 0) & F.col("record").isNotNull()).select(
+        "path", "entity", "record_no", reason.alias("reason"), "record"
+    )
+
+
+def file_outcomes(records: DataFrame) -> DataFrame:
+    """One row per file: its status, its numbers of fit and other records, and its header."""
+    is_header, is_kept_back = F.col("record_no") == 0, F.col("record").isNotNull()
+    return records.groupBy("path", "entity", "ingestion_date", "status", "arrived_at").agg(
+        F.count_if(~is_header & ~is_kept_back).alias("rows_loaded"),
+        F.count_if(~is_header & is_kept_back).alias("rows_rejected"),
+        F.max(F.when(is_header, F.col("record"))).alias("header"),
+    )
+
+
 def read_entity(files: DataFrame, entity: Entity) -> DataFrame:
     """The rows that one entity's files would add to Bronze. Other files are not even split."""
     own_files = files.where(F.col("path").startswith(f"{entity.name}/"))

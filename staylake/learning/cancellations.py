@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.measures import is_cancelled
+from staylake.operators.frames import small_frame, union_all
 from staylake.operators.joins import lookup
-from staylake.session import small_frame, union_all
 
 _HASHED_FEATURES = 1 << 12
 

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.session import small_frame, union_all
+from staylake.operators.frames import small_frame, union_all
 from staylake.sources.folders import Scratch
 
 # Suggested for everything as long as no listing has a price.

@@ -10,7 +10,7 @@ from staylake.learning.fair_ratings import adjusted_ratings
 from staylake.learning.forecast import forecast, last_full_month, listing_months
 from staylake.learning.rating_weights import sub_rating_weights
 from staylake.learning.segments import host_segments
-from staylake.models.queries import read_deduplicated_hosts
+from staylake.models.catalog import read_deduplicated_hosts
 from staylake.models.staging import read_latest
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, REVIEWS
 from staylake.sources.folders import Scratch

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.operators.frames import small_frame
 from staylake.schemas import RATINGS, SUB_RATINGS
-from staylake.session import small_frame
 
 _SCHEMA = "term string, coefficient double, reviews bigint, r_squared double"
 

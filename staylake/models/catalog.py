@@ -1,12 +1,17 @@
 """Which models there are and what each of them reads."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from staylake.models import intermediate, performance, revenue, staging
-from staylake.operators.latest import latest
+from staylake.schemas import ENTITIES
+from staylake.sources.raw import RawReader, raw_reader
+
+RAW_TABLES = {entity.raw_table: entity for entity in ENTITIES}
+MODEL_STEPS = ("staging", "intermediate", "marts")
 
 
 @dataclass(frozen=True)
@@ -16,69 +21,68 @@ class Model:
     ``key`` identifies a row as long as no input repeats a key.
     """
 
-    name: str
     step: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     key: tuple[str, ...]
 
-    @property
-    def is_view(self) -> bool:
-        return self.step == "staging"
-
 
 # Every model comes after all that it reads.
 MODELS = {
-    model.name: model
-    for model in (
-        Model("stg_listings", "staging", staging.stage_listings, ("raw_listings",), ("listing_id",)),
-        Model("stg_bookings", "staging", staging.stage_bookings, ("raw_bookings",), ("booking_id",)),
-        Model("stg_reviews", "staging", staging.stage_reviews, ("raw_reviews",), ("review_id",)),
-        Model("stg_hosts", "staging", staging.stage_hosts, ("raw_hosts",), ("host_id",)),
-        Model(
-            "int_bookings_enriched",
-            "intermediate",
-            intermediate.enrich_bookings,
-            ("stg_bookings", "stg_listings", "stg_hosts"),
-            ("booking_id",),
-        ),
-        Model(
-            "int_listings_with_metrics",
-            "intermediate",
-            intermediate.listings_with_metrics,
-            ("stg_listings", "stg_bookings", "stg_reviews"),
-            ("listing_id",),
-        ),
-        Model(
-            "mart_listings",
-            "marts",
-            performance.listing_mart,
-            ("int_listings_with_metrics", "stg_hosts"),
-            ("listing_id",),
-        ),
-        Model(
-            "mart_revenue",
-            "marts",
-            revenue.revenue_mart,
-            ("int_bookings_enriched", "stg_listings"),
-            (*revenue.MARKET, "booking_month"),
-        ),
-        Model(
-            "mart_host_performance",
-            "marts",
-            performance.host_mart,
-            ("stg_hosts", "int_bookings_enriched", "stg_reviews"),
-            ("host_id",),
-        ),
-    )
+    "stg_listings": Model("staging", staging.stage_listings, ("raw_listings",), ("listing_id",)),
+    "stg_bookings": Model("staging", staging.stage_bookings, ("raw_bookings",), ("booking_id",)),
+    "stg_reviews": Model("staging", staging.stage_reviews, ("raw_reviews",), ("review_id",)),
+    "stg_hosts": Model("staging", staging.stage_hosts, ("raw_hosts",), ("host_id",)),
+    "int_bookings_enriched": Model(
+        step="intermediate",
+        build=intermediate.enrich_bookings,
+        inputs=("stg_bookings", "stg_listings", "stg_hosts"),
+        key=("booking_id",),
+    ),
+    "int_listings_with_metrics": Model(
+        step="intermediate",
+        build=intermediate.listings_with_metrics,
+        inputs=("stg_listings", "stg_bookings", "stg_reviews"),
+        key=("listing_id",),
+    ),
+    "mart_listings": Model(
+        step="marts",
+        build=performance.listing_mart,
+        inputs=("int_listings_with_metrics", "stg_hosts"),
+        key=("listing_id",),
+    ),
+    "mart_revenue": Model(
+        step="marts",
+        build=revenue.revenue_mart,
+        inputs=("int_bookings_enriched", "stg_listings"),
+        key=(*revenue.MARKET, "booking_month"),
+    ),
+    "mart_host_performance": Model(
+        step="marts",
+        build=performance.host_mart,
+        inputs=("stg_hosts", "int_bookings_enriched", "stg_reviews"),
+        key=("host_id",),
+    ),
 }
 
-MODEL_STEPS = ("staging", "intermediate", "marts")
+# Where the enriched bookings are not stored anyway, two marts get the same rows without them.
+_UNSTORED_MODELS = MODELS | {
+    "mart_revenue": replace(
+        MODELS["mart_revenue"],
+        build=revenue.revenue_mart_from_staging,
+        inputs=("stg_bookings", "stg_listings", "stg_hosts"),
+    ),
+    "mart_host_performance": replace(
+        MODELS["mart_host_performance"],
+        build=performance.host_mart_from_staging,
+        inputs=("stg_hosts", "stg_bookings", "stg_reviews", "stg_listings"),
+    ),
+}
 
 
 def models_of(step: str) -> list[str]:
     """The models that one step builds. None of them reads another."""
-    return [model.name for model in MODELS.values() if model.step == step]
+    return [name for name, model in MODELS.items() if model.step == step]
 
 
 def with_downstream(changed: Iterable[str]) -> list[str]:
@@ -86,27 +90,48 @@ def with_downstream(changed: Iterable[str]) -> list[str]:
     selected = set(changed)
     if unknown := selected - MODELS.keys():
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
-    for model in MODELS.values():
+    for name, model in MODELS.items():
         if selected.intersection(model.inputs):
-            selected.add(model.name)
+            selected.add(name)
     return [name for name in MODELS if name in selected]
 
 
-class Models(dict):
-    """Raw tables by name, and on first use each model as a lazy frame over them.
+class Models:
+    """The raw tables and all models by name, as lazy frames. Nothing is stored.
 
-    With ``deduplicated``, the staging models keep only the latest row of each key.
+    A query over them reads only the tables and columns that its result needs.
     """
 
-    def __init__(self, raw: dict[str, DataFrame], deduplicated: bool = False):
-        super().__init__(raw)
-        self._deduplicated = deduplicated
+    def __init__(self, read_raw: RawReader):
+        self._read_raw = read_raw
+        self._frames: dict[str, DataFrame] = {}
 
-    def __missing__(self, name: str) -> DataFrame:
-        model = MODELS[name]
-        rows = model.build(*self.inputs_of(name))
-        self[name] = latest(rows, model.key) if self._deduplicated and model.is_view else rows
-        return self[name]
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._define(name)
+        return self._frames[name]
 
     def inputs_of(self, name: str) -> list[DataFrame]:
+        """The frames that a model is declared to read."""
         return [self[source] for source in MODELS[name].inputs]
+
+    def _define(self, name: str) -> DataFrame:
+        if name in RAW_TABLES:
+            return self._read_raw(RAW_TABLES[name])
+        model = _UNSTORED_MODELS[name]
+        return model.build(*(self[source] for source in model.inputs))
+
+
+def read_models(spark: SparkSession, source: str, until: date | None = None) -> Models:
+    """The models over a source folder's raw rows: all of them, or those from before a day."""
+    return Models(raw_reader(spark, source, until))
+
+
+def read_deduplicated_hosts(
+    spark: SparkSession, source: str, until: date | None = None
+) -> DataFrame:
+    """The host mart over the latest row of each key in a source folder. Nothing is stored."""
+    models = read_models(spark, source, until)
+    return performance.deduplicated_host_mart(
+        models["stg_hosts"], models["stg_bookings"], models["stg_reviews"]
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.measures import is_earning, or_zero, ratio, total_amount
 from staylake.operators.joins import lookup
+from staylake.operators.latest import latest
 from staylake.schemas import RATINGS, SUB_RATINGS
 
 ENRICHED_COLUMNS = [
@@ -40,15 +41,9 @@ OFFER_COLUMNS = [
 
 BOOKING_METRICS = ["total_bookings", "total_revenue_usd", "avg_booking_value"]
 
-
-def enrich_deliveries(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``enrich_bookings`` plus the two columns needed to compare a row with a later delivery."""
-    places = listings.select(
-        "listing_id", "city", "neighbourhood", "room_type", F.col("price_usd").alias("listing_price_usd")
-    )
-    placed = lookup(bookings, places, "listing_id")
-    hosted = lookup(placed, hosts.select("host_id", "host_name", "is_superhost"), "host_id")
-    return hosted.select(*ENRICHED_COLUMNS, "created_at", "arrived_at")
+# What a booking takes over from its listing and from its host.
+_LISTING_DETAILS = ["city", "neighbourhood", "room_type", "price_usd"]
+_HOST_DETAILS = ["host_name", "is_superhost"]
 
 
 def enrich_bookings(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -59,17 +54,28 @@ def enrich_bookings(bookings: DataFrame, listings: DataFrame, hosts: DataFrame)
     return enrich_deliveries(bookings, listings, hosts).select(ENRICHED_COLUMNS)
 
 
-def _mean(column: str) -> Column:
-    """The mean as a double, from an exact sum so that the order of rows cannot affect it."""
-    return ratio(F.sum(column), F.count(column))
+def enrich_deliveries(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``enrich_bookings`` plus the two columns needed to compare a row with a later delivery."""
+    placed = lookup(bookings, listings.select("listing_id", *_LISTING_DETAILS), "listing_id")
+    return (
+        lookup(placed, hosts.select("host_id", *_HOST_DETAILS), "host_id")
+        .withColumnRenamed("price_usd", "listing_price_usd")
+        .select(*ENRICHED_COLUMNS, "created_at", "arrived_at")
+    )
 
 
-def listings_with_metrics(listings: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Listings with the totals of their earning bookings and the means of their reviews.
+def enrich_latest(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``enrich_deliveries`` of the latest row of each id, which gives one row per booking."""
+    return enrich_deliveries(
+        latest(bookings, "booking_id"),
+        latest(listings, "listing_id", _LISTING_DETAILS),
+        latest(hosts, "host_id", _HOST_DETAILS),
+    )
 
-    Missing metrics are 0, except that a listing without rated reviews shows its own rating.
-    """
-    earnings = (
+
+def booking_metrics(bookings: DataFrame) -> DataFrame:
+    """The number, revenue and mean value of each listing's earning bookings."""
+    return (
         bookings.where(is_earning())
         .groupBy("listing_id")
         .agg(
@@ -78,11 +84,24 @@ def listings_with_metrics(listings: DataFrame, bookings: DataFrame, reviews: Dat
             _mean("total_price_usd").alias("avg_booking_value"),
         )
     )
-    opinions = reviews.groupBy("listing_id").agg(
-        F.count("*").alias("total_reviews"), *(_mean(name).alias(f"avg_{name}") for name in RATINGS)
-    )
-    metrics = earnings.join(opinions, "listing_id", "full")
-    return lookup(listings, metrics, "listing_id").select(
+
+
+def review_metrics(reviews: DataFrame) -> DataFrame:
+    """The number of each listing's reviews and the means of their five ratings."""
+    means = (_mean(name).alias(f"avg_{name}") for name in RATINGS)
+    return reviews.groupBy("listing_id").agg(F.count("*").alias("total_reviews"), *means)
+
+
+def listings_with_metrics(
+    listings: DataFrame, bookings: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Listings with the totals of their earning bookings and the means of their reviews.
+
+    Missing metrics are 0, except that a listing without rated reviews shows its own rating. Each
+    kind of metric has a join of its own, which Spark leaves out for a query that does not use it.
+    """
+    booked = lookup(listings, booking_metrics(bookings), "listing_id")
+    return lookup(booked, review_metrics(reviews), "listing_id").select(
         "listing_id",
         "host_id",
         *OFFER_COLUMNS,
@@ -91,3 +110,8 @@ def listings_with_metrics(listings: DataFrame, bookings: DataFrame, reviews: Dat
         *(or_zero(f"avg_{name}").alias(f"avg_{name}") for name in SUB_RATINGS),
         "ingestion_date",
     )
+
+
+def _mean(column: str) -> Column:
+    """The mean as a double, from an exact sum so that the order of rows cannot affect it."""
+    return ratio(F.sum(column), F.count(column))

@@ -5,16 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.measures import (
-    is_cancelled,
-    or_zero,
-    percentage,
-    ratio,
-    rounded_ratio,
-    total_amount,
-)
+from staylake.functions.measures import is_cancelled, or_zero, percentage, ratio, rounded_ratio
 from staylake.models.intermediate import BOOKING_METRICS, OFFER_COLUMNS
-from staylake.operators.joins import lookup, with_copies
+from staylake.operators.joins import count_matches, lookup
+from staylake.operators.latest import latest
 from staylake.schemas import AMOUNT, MEAN_RATING, RATINGS
 
 # The least mean rating of each tier. 'Elite' is also reserved for superhosts.
@@ -22,8 +16,6 @@ ELITE_RATING = Decimal("4.8")
 TOP_RATING = Decimal("4.5")
 GOOD_RATING = Decimal("4.0")
 
-_MEAN_RATINGS = [f"avg_{name}" for name in RATINGS]
-
 _HOST_PROFILE = [
     "host_id",
     "host_name",
@@ -48,6 +40,7 @@ def occupancy_rate(bookings: Column, open_days: Column) -> Column:
 
 
 def performance_tier(rating: Column, is_superhost: Column) -> Column:
+    """The highest tier that a host's rounded mean rating reaches."""
     return (
         F.when(is_superhost & (rating >= ELITE_RATING), "Elite")
         .when(rating >= TOP_RATING, "Top rated")
@@ -69,7 +62,7 @@ def listing_mart(listing_metrics: DataFrame, hosts: DataFrame) -> DataFrame:
         *BOOKING_METRICS,
         occupancy.alias("occupancy_rate"),
         "total_reviews",
-        *_MEAN_RATINGS,
+        *(f"avg_{name}" for name in RATINGS),
         "ingestion_date",
     )
 
@@ -79,19 +72,79 @@ def host_mart(hosts: DataFrame, bookings: DataFrame, reviews: DataFrame) -> Data
 
     A review counts for the host named on its booking, so one without a known booking is left out.
     """
-    return _host_mart(hosts, bookings.withColumn("copies", F.lit(1)), reviews)
+    return _with_metrics(hosts, _host_metrics(_listing_totals(bookings, reviews), F.lit(1)))
 
 
 def host_mart_from_staging(
     hosts: DataFrame, bookings: DataFrame, reviews: DataFrame, listings: DataFrame
 ) -> DataFrame:
-    """``host_mart`` of ``enrich_bookings``, without ever producing the enriched rows."""
-    counted = with_copies(with_copies(bookings, listings, "listing_id"), hosts, "host_id")
-    return _host_mart(hosts, counted, reviews)
+    """``host_mart`` of ``enrich_bookings``, without ever producing the enriched rows.
+
+    Enrichment repeats a booking for every row of its listing and of its host, and adds nothing
+    else that this mart uses. So the totals are multiplied instead.
+    """
+    totals = count_matches(_listing_totals(bookings, reviews), listings, "listing_id", "listings")
+    totals = count_matches(totals, hosts, "host_id", "hosts")
+    return _with_metrics(hosts, _host_metrics(totals, F.col("listings") * F.col("hosts")))
+
+
+def deduplicated_host_mart(hosts: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``host_mart`` of the latest staged row of each host, booking and review."""
+    booking_columns = ["listing_id", "host_id", "total_price_usd", "booking_status"]
+    return host_mart(
+        latest(hosts, "host_id"),
+        latest(bookings, "booking_id", booking_columns),
+        latest(reviews, "review_id", ["booking_id", *RATINGS]),
+    )
+
+
+def _listing_totals(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Counts and sums of bookings and of their reviews, per host and listing.
+
+    Reviews are summed per booking first, so the join never pairs the rows of a hot booking.
+    Ratings are summed in tenths of a star, as whole numbers add up faster than decimals.
+    """
+    per_booking = reviews.groupBy("booking_id").agg(
+        F.count("*").alias("reviews"),
+        *(F.sum((F.col(name) * 10).cast("long")).alias(f"{name}_tenths") for name in RATINGS),
+        *(F.count(name).alias(f"{name}_given") for name in RATINGS),
+    )
+    return (
+        lookup(bookings, per_booking, "booking_id")
+        .groupBy("host_id", "listing_id")
+        .agg(
+            F.count("*").alias("bookings"),
+            F.count_if(is_cancelled()).alias("cancelled"),
+            F.count("total_price_usd").alias("priced"),
+            F.sum("total_price_usd").alias("revenue"),
+            *(F.sum(name).alias(name) for name in per_booking.columns if name != "booking_id"),
+        )
+    )
+
+
+def _host_metrics(listing_totals: DataFrame, weight: Column) -> DataFrame:
+    """The mart's metrics per host, with each of its listings' totals counting ``weight`` times."""
 
+    def total(measure: str) -> Column:
+        return F.sum(F.col(measure) * weight)
 
-def _host_mart(hosts: DataFrame, counted: DataFrame, reviews: DataFrame) -> DataFrame:
-    metrics = _booking_metrics(counted).join(_review_metrics(counted, reviews), "host_id", "left")
+    def mean_rating(name: str) -> Column:
+        return rounded_ratio(total(f"{name}_tenths"), total(f"{name}_given") * 10, MEAN_RATING)
+
+    return listing_totals.groupBy("host_id").agg(
+        total("bookings").alias("total_bookings"),
+        F.count("listing_id").alias("active_listings"),
+        total("revenue").cast(AMOUNT).alias("total_revenue_usd"),
+        ratio(total("revenue"), total("priced")).alias("avg_booking_value"),
+        total("cancelled").alias("cancelled_bookings"),
+        percentage(total("cancelled"), total("bookings")).alias("cancellation_rate_pct"),
+        total("reviews").alias("total_reviews"),
+        *(mean_rating(name).alias(f"avg_{name}") for name in RATINGS),
+    )
+
+
+def _with_metrics(hosts: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Each host's profile, its metrics with 0 for those that it lacks, and its tier."""
     filled = [
         or_zero(field.name).cast(field.dataType).alias(field.name)
         for field in metrics.drop("host_id").schema
@@ -102,37 +155,3 @@ def _host_mart(hosts: DataFrame, counted: DataFrame, reviews: DataFrame) -> Data
         .select(*_HOST_PROFILE, *filled)
         .withColumn("performance_tier", tier)
     )
-
-
-def _booking_metrics(counted: DataFrame) -> DataFrame:
-    copies, price = F.col("copies"), F.col("total_price_usd")
-    bookings = F.sum(copies)
-    revenue = total_amount(price * copies)
-    cancelled = F.sum(F.when(is_cancelled(), copies).otherwise(0))
-    return counted.groupBy("host_id").agg(
-        bookings.alias("total_bookings"),
-        F.count_distinct("listing_id").alias("active_listings"),
-        revenue.alias("total_revenue_usd"),
-        ratio(revenue, F.sum(F.when(price.isNotNull(), copies))).alias("avg_booking_value"),
-        cancelled.alias("cancelled_bookings"),
-        percentage(cancelled, bookings).alias("cancellation_rate_pct"),
-    )
-
-
-def _review_metrics(counted: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Reviews are summed per booking first, so the join never pairs the rows of a hot booking."""
-
-    def weighted(measure: str) -> Column:
-        return F.sum(F.col(measure) * F.col("copies"))
-
-    per_booking = reviews.groupBy("booking_id").agg(
-        F.count("*").alias("reviews"),
-        *(F.sum((F.col(name) * 10).cast("long")).alias(f"{name}_tenths") for name in RATINGS),
-        *(F.count(name).alias(f"{name}_given") for name in RATINGS),
-    )
-    means = [
-        rounded_ratio(weighted(f"{name}_tenths"), weighted(f"{name}_given") * 10, MEAN_RATING).alias(mean)
-        for name, mean in zip(RATINGS, _MEAN_RATINGS)
-    ]
-    reviewed = lookup(counted, per_booking, "booking_id", "inner")
-    return reviewed.groupBy("host_id").agg(weighted("reviews").alias("total_reviews"), *means)

@@ -1,103 +1,66 @@
 """Each model on its own, built from the raw tables of a source folder."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.models.catalog import Models
-from staylake.models.performance import host_mart, host_mart_from_staging
-from staylake.models.revenue import revenue_mart_from_staging
-from staylake.models.staging import read_staged
+from staylake.models.catalog import read_models
 from staylake.operators.latest import latest
-from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, REVIEWS, Entity
-from staylake.sources.raw import read_raw_tables, tables_before
-from staylake.sources.warehouse import Warehouse, expose_view
-
-
-def read_models(spark: SparkSession, source: str) -> Models:
-    """All models as lazy frames; nothing is stored."""
-    return Models(read_raw_tables(spark, source))
-
-
-def read_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """The rows of the revenue mart; nothing is stored."""
-    staged = (read_staged(spark, source, entity) for entity in (BOOKINGS, LISTINGS, HOSTS))
-    return revenue_mart_from_staging(*staged)
-
-
-def read_host_performance(spark: SparkSession, source: str) -> DataFrame:
-    """The rows of the host mart; nothing is stored."""
-    staged = (read_staged(spark, source, entity) for entity in (HOSTS, BOOKINGS, REVIEWS, LISTINGS))
-    return host_mart_from_staging(*staged)
-
-
-def read_deduplicated_hosts(spark: SparkSession, source: str, until: date | None = None) -> DataFrame:
-    """The host mart over the latest row of each key, of all rows or of those before ``until``."""
-    models = Models(tables_before(read_raw_tables(spark, source), until))
-    booking_columns = ["listing_id", "host_id", "total_price_usd", "booking_status"]
-    # With one row per listing and host, enrichment adds nothing that this mart uses.
-    return host_mart(
-        latest(models["stg_hosts"], "host_id"),
-        latest(models["stg_bookings"], "booking_id", booking_columns),
-        latest(models["stg_reviews"], "review_id", ["booking_id", *RATINGS]),
-    )
+from staylake.sources.warehouse import expose_view, store_alone
 
 
-def _staging_view(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
-    return expose_view(f"stg_{entity.name}", read_staged(spark, source, entity).drop("arrived_at"))
+def _view(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return expose_view(name, read_models(spark, source)[name].drop("arrived_at"))
 
 
-def _stored(name: str, rows: DataFrame) -> DataFrame:
-    return Warehouse.fresh(rows.sparkSession).table(name).replace(rows)
+def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return store_alone(name, read_models(spark, source)[name])
 
 
 def stg_listings(spark: SparkSession, source: str) -> DataFrame:
-    """Cleaned and typed listings, also exposed as a view."""
-    return _staging_view(spark, source, LISTINGS)
+    """Listings with trimmed labels and typed numbers and dates, also exposed as a view."""
+    return _view(spark, source, "stg_listings")
 
 
 def stg_bookings(spark: SparkSession, source: str) -> DataFrame:
-    """Cleaned and typed bookings, also exposed as a view."""
-    return _staging_view(spark, source, BOOKINGS)
+    """Typed bookings with lower-case status and payment method, also exposed as a view."""
+    return _view(spark, source, "stg_bookings")
 
 
 def stg_reviews(spark: SparkSession, source: str) -> DataFrame:
-    """Cleaned and typed reviews, also exposed as a view."""
-    return _staging_view(spark, source, REVIEWS)
+    """Typed reviews with the mean of their four sub-ratings, also exposed as a view."""
+    return _view(spark, source, "stg_reviews")
 
 
 def stg_hosts(spark: SparkSession, source: str) -> DataFrame:
-    """Cleaned and typed hosts, also exposed as a view."""
-    return _staging_view(spark, source, HOSTS)
+    """Typed hosts with tidy names and addresses and boolean flags, also exposed as a view."""
+    return _view(spark, source, "stg_hosts")
 
 
 def latest_bookings(spark: SparkSession, source: str) -> DataFrame:
     """The latest delivery of each booking, with the number of its deliveries."""
-    bookings = read_staged(spark, source, BOOKINGS)
+    bookings = read_models(spark, source)["stg_bookings"]
     return latest(bookings, "booking_id", count_as="deliveries").drop("arrived_at")
 
 
 def int_bookings_enriched(spark: SparkSession, source: str) -> DataFrame:
-    """Bookings with listing and host details, stored in Silver."""
-    return _stored("int_bookings_enriched", read_models(spark, source)["int_bookings_enriched"])
+    """A full load of bookings with listing and host details, stored in Silver."""
+    return _table(spark, source, "int_bookings_enriched")
 
 
 def int_listings_with_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """Listings with their booking and review metrics, stored in Silver."""
-    name = "int_listings_with_metrics"
-    return _stored(name, read_models(spark, source)[name])
+    """A full load of listings with their booking and review metrics, stored in Silver."""
+    return _table(spark, source, "int_listings_with_metrics")
 
 
 def mart_listings(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, ratings and occupancy of every listing, stored in Gold."""
-    return _stored("mart_listings", read_models(spark, source)["mart_listings"])
+    return _table(spark, source, "mart_listings")
 
 
 def mart_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Bookings, revenue and cancellations by market and check-in month, stored in Gold."""
-    return _stored("mart_revenue", read_revenue(spark, source))
+    return _table(spark, source, "mart_revenue")
 
 
 def mart_host_performance(spark: SparkSession, source: str) -> DataFrame:
     """Booking and review metrics and the tier of every host, stored in Gold."""
-    return _stored("mart_host_performance", read_host_performance(spark, source))
+    return _table(spark, source, "mart_host_performance")

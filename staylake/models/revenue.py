@@ -1,7 +1,8 @@
 """The revenue mart: bookings, revenue and cancellations by market and check-in month.
 
-It is computed through a tally of additive measures. A tally can be multiplied by the copies of a
-listing instead of pairing the rows, and a stream can add to it and take back from it.
+It is computed through a tally of counts and sums, from which means and rates are derived last.
+A tally can be multiplied by the copies of a listing instead of pairing the rows, and a stream can
+add to it and take back from it.
 """
 
 from collections.abc import Sequence
@@ -9,14 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.measures import (
-    is_earning,
-    month_label,
-    or_zero,
-    percentage,
-    rounded_ratio,
-)
-from staylake.operators.joins import lookup, with_copies
+from staylake.functions.measures import is_earning, month_label, or_zero, percentage, rounded_ratio
+from staylake.operators.joins import count_matches
 from staylake.schemas import AMOUNT, PRICE
 
 MARKET = ["city", "country", "room_type"]
@@ -26,8 +21,12 @@ _MEASURES = ("bookings", *_COUNTED_STATUSES, "priced", "unpriced", "earned")
 
 
 def tally(bookings: DataFrame, by: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """Additive measures per ``by`` and check-in ``month``, each booking counting ``weight`` times."""
-    price = F.col("total_price_usd")
+    """Counts and sums per ``by`` and check-in ``month``, each booking counting ``weight`` times.
+
+    Besides all ``bookings`` and those of each status, it counts the earning ones that are
+    ``priced`` or ``unpriced``, and sums what they ``earned``.
+    """
+    price, status = F.col("total_price_usd"), F.col("booking_status")
     times = F.lit(1) if weight is None else weight
 
     def count_where(condition: Column) -> Column:
@@ -35,7 +34,7 @@ def tally(bookings: DataFrame, by: Sequence[str], weight: Column | None = None)
 
     return bookings.groupBy(*by, F.trunc("check_in", "month").alias("month")).agg(
         F.sum(times).alias("bookings"),
-        *(count_where(F.col("booking_status") == name).alias(name) for name in _COUNTED_STATUSES),
+        *(count_where(status == name).alias(name) for name in _COUNTED_STATUSES),
         count_where(is_earning() & price.isNotNull()).alias("priced"),
         count_where(is_earning() & price.isNull()).alias("unpriced"),
         F.sum(F.when(is_earning(), price if weight is None else price * weight)).alias("earned"),
@@ -48,12 +47,13 @@ def revenue_figures(market_tally: DataFrame) -> DataFrame:
     Revenue is unknown only where every booking earns and none has a readable amount.
     """
     bookings, earned = F.col("bookings"), F.col("earned")
+    revenue = F.when(F.col("unpriced") < bookings, or_zero(earned))
     return market_tally.select(
         *MARKET,
         month_label("month").alias("booking_month"),
         bookings.alias("total_bookings"),
         *(F.col(name).alias(f"{name}_bookings") for name in _COUNTED_STATUSES),
-        F.when(F.col("unpriced") < bookings, or_zero(earned)).cast(AMOUNT).alias("total_revenue_usd"),
+        revenue.cast(AMOUNT).alias("total_revenue_usd"),
         rounded_ratio(earned, F.col("priced"), PRICE).alias("avg_booking_value"),
         percentage(F.col("cancelled"), bookings).alias("cancellation_rate_pct"),
     )
@@ -64,23 +64,27 @@ def revenue_mart(enriched: DataFrame, listings: DataFrame) -> DataFrame:
 
     A booking counts once for each row of its listing, so not at all if the listing is unknown.
     """
-    return _by_market(tally(enriched, ["listing_id", "city", "room_type"]), listings)
+    return _by_market(tally(enriched, ["listing_id", "city", "room_type"]), listings, F.lit(1))
 
 
-def revenue_mart_from_staging(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
+def revenue_mart_from_staging(
+    bookings: DataFrame, listings: DataFrame, hosts: DataFrame
+) -> DataFrame:
     """``revenue_mart`` of ``enrich_bookings``, without ever producing the enriched rows."""
-    per_listing = tally(with_copies(bookings, hosts, "host_id"), ["listing_id"], F.col("copies"))
-    return _by_market(_per_listing_row(per_listing, listings, "city", "room_type"), listings)
+    hosted = count_matches(bookings, hosts, "host_id", "host_rows")
+    per_listing = tally(hosted, ["listing_id"], F.col("host_rows"))
+    offers = _rows_stating(listings, ["city", "room_type"], "offer_rows")
+    return _by_market(per_listing.join(offers, "listing_id"), listings, F.col("offer_rows"))
 
 
-def _per_listing_row(counted: DataFrame, listings: DataFrame, *details: str) -> DataFrame:
-    """Add a listing's details to its tally, multiplied by the number of rows that state them."""
-    variants = listings.groupBy("listing_id", *details).count()
-    scaled = {name: F.col(name) * F.col("count") for name in _MEASURES}
-    return lookup(counted, variants, "listing_id", "inner").withColumns(scaled).drop("count")
+def _rows_stating(listings: DataFrame, details: Sequence[str], count: str) -> DataFrame:
+    """How many rows of each listing state each combination of the details."""
+    return listings.groupBy("listing_id", *details).agg(F.count("*").alias(count))
 
 
-def _by_market(counted: DataFrame, listings: DataFrame) -> DataFrame:
-    located = _per_listing_row(counted, listings, "country")
-    totals = [F.sum(name).alias(name) for name in _MEASURES]
+def _by_market(per_listing: DataFrame, listings: DataFrame, weight: Column) -> DataFrame:
+    """The mart from a tally per listing. Both sides of the join are aggregated, so none is hot."""
+    located = per_listing.join(_rows_stating(listings, ["country"], "country_rows"), "listing_id")
+    pairs = weight * F.col("country_rows")
+    totals = (F.sum(F.col(name) * pairs).alias(name) for name in _MEASURES)
     return revenue_figures(located.groupBy(*MARKET, "month").agg(*totals))

@@ -19,7 +19,8 @@ from staylake.sources.raw import read_raw
 def _typed(entity: Entity, **cleaned: Column) -> list[Column | str]:
     """An entity's raw columns, each converted to its type, cleaned as given, or left alone."""
     changed = {name: convert(name, kind) for name, kind in entity.typed_columns.items()} | cleaned
-    return [changed[name].alias(name) if name in changed else name for name in entity.raw_schema.names]
+    names = entity.raw_schema.names
+    return [changed[name].alias(name) if name in changed else name for name in names]
 
 
 def stage_listings(raw: DataFrame) -> DataFrame:
@@ -36,6 +37,7 @@ def typed_booking_columns() -> list[Column | str]:
 
 
 def is_identified_booking() -> Column:
+    """Whether staging keeps a raw booking."""
     return F.expr("booking_id IS NOT NULL AND listing_id IS NOT NULL")
 
 

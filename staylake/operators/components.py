@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     while merges:
         onward = final.select(F.col("node").alias("target"), F.col("target").alias("_onward"))
         followed = lookup(merges.pop(), onward, "target")
-        final = scratch.keep(followed.select("node", F.coalesce("_onward", "target").alias("target")))
+        final = scratch.keep(followed.selectExpr("node", "coalesce(_onward, target) AS target"))
     return final.withColumnRenamed("target", "component")
 
 

@@ -16,42 +16,23 @@ from staylake.operators.joins import lookup
 def months_spanned(first_day: Column, last_day: Column) -> Column:
     """The first days of all months from one day's through another's; null if there are none."""
     first, last = F.trunc(first_day, "month"), F.trunc(last_day, "month")
-    return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-
-
-def _versions_by_month(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The versions of each key and month. The open version is listed only where it starts."""
-    last_day = F.coalesce(F.date_sub("valid_to", 1), "valid_from")
-    return (
-        history.select(
-            key,
-            F.explode(months_spanned(F.col("valid_from"), last_day)).alias("_month"),
-            F.struct("valid_from", "valid_to", *columns).alias("_version"),
-        )
-        .groupBy(key, "_month")
-        .agg(F.collect_list("_version").alias("_versions"))
+    return F.when(first == last, F.array(first)).when(
+        first < last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     )
 
 
-def _with_last_change(rows: DataFrame, history: DataFrame, key: str, how: str) -> DataFrame:
-    """Add the start of the key's open version. All later days are looked up as that day."""
-    last_change = history.groupBy(key).agg(F.max("valid_from").alias("_last_change"))
-    return lookup(rows, last_change, key, how)
-
-
 def with_version_on(
     rows: DataFrame, history: DataFrame, key: str, day: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add the struct ``version``: the period and ``columns`` that held on a row's day, or null."""
-
-    def holds(version: Column) -> Column:
-        ends_later = version["valid_to"].isNull() | (version["valid_to"] > F.col(day))
-        return (version["valid_from"] <= F.col(day)) & ends_later
+    """An as-of join: add the ``columns`` that held on a row's ``day``, and since when they did.
 
+    The start is called ``version_from``. It is null, like the columns, if no version held.
+    """
     month = F.trunc(F.least(day, "_last_change"), "month")
     probes = _with_last_change(rows, history, key, "left").withColumn("_month", month)
-    found = lookup(probes, _versions_by_month(history, key, columns), [key, "_month"])
-    return found.select(*rows.columns, F.get(F.filter("_versions", holds), 0).alias("version"))
+    holds = (F.col("version_from") <= F.col(day)) & _is_before(day, "version_to")
+    found = lookup(probes, _versions_by_month(history, key, columns), [key, "_month"], where=holds)
+    return found.select(*rows.columns, "version_from", *columns)
 
 
 def split_by_versions(
@@ -66,19 +47,36 @@ def split_by_versions(
     probes = _with_last_change(periods, history, key, "inner").withColumn(
         "_month", F.explode(months_spanned(first_day, last_day))
     )
-    shared = (
-        lookup(probes, _versions_by_month(history, key, columns), [key, "_month"], "inner")
-        .withColumn("_version", F.explode("_versions"))
-        .withColumns(
-            {
-                "valid_from": F.greatest("valid_from", "_version.valid_from"),
-                "valid_to": F.least("valid_to", "_version.valid_to"),
-            }
-        )
-    )
-    has_days = F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))
+    overlap = _is_before("valid_from", "version_to") & _is_before("version_from", "valid_to")
     # A period and a version meet in every month that they share; the first of these counts.
-    is_first_meeting = F.col("_month") == F.trunc(first_day, "month")
-    return shared.where(has_days & is_first_meeting).select(
-        *periods.columns, *(f"_version.{name}" for name in columns)
+    first_meeting = F.col("_month") == F.trunc(F.greatest(first_day, "version_from"), "month")
+    versions = _versions_by_month(history, key, columns)
+    return (
+        lookup(probes, versions, [key, "_month"], "inner", where=overlap & first_meeting)
+        .withColumn("valid_from", F.greatest("valid_from", "version_from"))
+        .withColumn("valid_to", F.least("valid_to", "version_to"))
+        .select(*periods.columns, *columns)
     )
+
+
+def _is_before(day: str, end: str) -> Column:
+    """Whether a day is before the end of a period, which an open period does not have."""
+    return F.isnull(end) | (F.col(day) < F.col(end))
+
+
+def _versions_by_month(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each version once per month in which it holds; the open one only where it starts."""
+    last_day = F.coalesce(F.date_sub("valid_to", 1), "valid_from")
+    return history.select(
+        key,
+        F.explode(months_spanned(F.col("valid_from"), last_day)).alias("_month"),
+        F.col("valid_from").alias("version_from"),
+        F.col("valid_to").alias("version_to"),
+        *columns,
+    )
+
+
+def _with_last_change(rows: DataFrame, history: DataFrame, key: str, how: str) -> DataFrame:
+    """Add the start of the key's open version. All later days are looked up as that day."""
+    last_change = history.where("valid_to IS NULL").selectExpr(key, "valid_from AS _last_change")
+    return lookup(rows, last_change, key, how)

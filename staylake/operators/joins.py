@@ -1,55 +1,60 @@
-"""Joins for keys that may be hot."""
+"""Joins for keys that may be hot.
 
-from collections.abc import Sequence
+None of them forces a broadcast: listings and hosts grow with the marketplace. Spark broadcasts a
+side that it finds to be small, and otherwise shuffles both and splits the skewed partitions.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def as_list(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
+from staylake.operators.frames import Key, key_columns
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, key: Key, how: str = "left", where: Column | None = None
 ) -> DataFrame:
     """An equi-join in which Spark is always free to split a hot key of ``rows`` over many tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
     and nothing downstream relies on the join's partitioning. An aggregation on the same key before
     or after the join silently rules that out. Joining on the key's hash as well changes no result,
-    but gives the join shuffles of its own. A ``table`` that is small enough is still broadcast.
+    but gives the join shuffles of its own. Where neither side can have a hot key, use a plain
+    join, which reuses their partitioning.
 
-    Where both sides have one row per key, use a plain join, which reuses their partitioning.
+    The result has the columns of ``rows`` and then the other columns of ``table``. ``where`` is a
+    further condition for a match, over the columns of both.
     """
-    columns = as_list(key)
+    columns = key_columns(key)
+    renamed = {name: f"_table_{name}" for name in ("_key_hash", *columns)}
     left, right = (side.withColumn("_key_hash", F.xxhash64(*columns)) for side in (rows, table))
-    return left.join(right, ["_key_hash", *columns], how).drop("_key_hash")
+    conditions = [F.col(ours) == F.col(theirs) for ours, theirs in renamed.items()]
+    if where is not None:
+        conditions.append(where)
+    joined = left.join(right.withColumnsRenamed(renamed), conditions, how)
+    return joined.drop("_key_hash", *renamed.values())
 
 
-def matching(rows: DataFrame, table: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def matching(rows: DataFrame, table: DataFrame, key: Key) -> DataFrame:
     """The rows whose key occurs in ``table``."""
-    return lookup(rows, table.select(as_list(key)).distinct(), key, "left_semi").select(rows.columns)
+    return lookup(rows, table.select(key_columns(key)).distinct(), key, "left_semi")
 
 
-def unmatched(rows: DataFrame, table: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def unmatched(rows: DataFrame, table: DataFrame, key: Key) -> DataFrame:
     """The rows whose key is null or does not occur in ``table``."""
-    return lookup(rows, table.select(as_list(key)).distinct(), key, "left_anti").select(rows.columns)
+    return lookup(rows, table.select(key_columns(key)).distinct(), key, "left_anti")
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``, which tells whether a row's key occurs in ``table``."""
     known = table.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, key).select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return lookup(rows, known, key).withColumn(flag, F.isnotnull(flag))
 
 
-def with_copies(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Count in ``copies`` the rows that a left join with ``table`` would make of each row.
+def count_matches(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Add the column ``count``: how many rows a left join with ``table`` would make of a row.
 
-    An existing ``copies`` column is multiplied. Aggregates can then weigh a row instead of
-    repeating it, which stays linear even if one key is hot on both sides.
+    An aggregate can then weigh the row instead of repeating it, which stays linear even if one key
+    is hot on both sides. Only the repeated keys of ``table`` take part in the join.
     """
-    repeated = table.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    so_far = F.col("copies") if "copies" in rows.columns else F.lit(1)
-    copies = so_far * F.coalesce("_rows", F.lit(1))
-    return lookup(rows, repeated, key).withColumn("copies", copies).drop("_rows")
+    repeated = table.groupBy(key).agg(F.count("*").alias(count)).where(F.col(count) > 1)
+    return lookup(rows, repeated, key).withColumn(count, F.coalesce(count, F.lit(1)))

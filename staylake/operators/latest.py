@@ -10,21 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.joins import as_list
+from staylake.operators.frames import Key, key_columns
 
 RECENCY = ("ingestion_date", "arrived_at")
 
 
-def delivery_order(
-    columns: Sequence[str], key: str | Sequence[str], recency: Sequence[str] = RECENCY
-) -> list[str]:
+def delivery_order(columns: Sequence[str], key: Key, recency: Sequence[str] = RECENCY) -> list[str]:
     """The columns that order the deliveries of one key, most significant first."""
-    return [*recency, *(name for name in columns if name not in (*as_list(key), *recency))]
+    placed = {*key_columns(key), *recency}
+    return [*recency, *(name for name in columns if name not in placed)]
 
 
 def latest(
     rows: DataFrame,
-    key: str | Sequence[str],
+    key: Key,
     columns: Sequence[str] | None = None,
     *,
     recency: Sequence[str] = RECENCY,
@@ -36,25 +35,16 @@ def latest(
     wanted ``columns`` to shuffle less: those behind the last of them can only break ties between
     rows that are already equal in all that is wanted.
     """
-    keys = as_list(key)
+    keys = key_columns(key)
     wanted = rows.columns if columns is None else [*keys, *columns]
     order = delivery_order(rows.columns, keys, recency)
     while len(order) > len(recency) and order[-1] not in wanted:
         order.pop()
-    chosen = rows.groupBy(keys).agg(
+    # This aggregate sorts by its groups. Ids share long prefixes, and their hashes sort faster.
+    chosen = rows.groupBy(F.xxhash64(*keys), *keys).agg(
         F.max(F.struct(*order)).alias("_latest"), F.count("*").alias("_deliveries")
     )
-    values = [name if name in keys else f"_latest.{name}" for name in wanted]
-    return chosen.select(*values, *([F.col("_deliveries").alias(count_as)] if count_as else []))
-
-
-def superseding(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The latest arrival of each key that is new or later than its row in ``stored``.
-
-    ``stored`` has one row per key and at least the columns of ``arrivals``. The keys of a small
-    batch are broadcast to filter it, so it is not shuffled.
-    """
-    order = F.struct(*delivery_order(arrivals.columns, key))
-    rivals = stored.join(arrivals.select(key).distinct(), key, "left_semi")
-    paired = latest(arrivals, key).join(rivals.select(key, order.alias("_stored")), key, "left")
-    return paired.where(F.isnull("_stored") | (order > F.col("_stored"))).drop("_stored")
+    values = [F.col(name if name in keys else f"_latest.{name}") for name in wanted]
+    if count_as:
+        values.append(F.col("_deliveries").alias(count_as))
+    return chosen.select(values)

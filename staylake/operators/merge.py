@@ -1,30 +1,35 @@
-"""Keyed changes to stored tables that rewrite only the files they touch."""
+"""Keyed changes to stored tables that rewrite only the files they touch.
 
-from collections.abc import Sequence
+Finding those files reads nothing but the table's key. Spark broadcasts the keys of a small batch,
+so that the table is not shuffled, and joins a large batch like any other table.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.joins import as_list
-from staylake.sources.table import Files, Table, Version
+from staylake.operators.frames import Key, key_columns
+from staylake.sources.table import Files, Table, Version, file_path, with_load_time
 
 
 class DuplicateKeyError(ValueError):
     """Rows that must have one row per key hold a key twice."""
 
 
-def require_unique(rows: DataFrame, key: str | Sequence[str], what: str) -> int:
+def require_unique(rows: DataFrame, key: Key, what: str) -> int:
     """The number of rows, after making sure that no key repeats."""
-    columns = as_list(key)
-    repeated = F.when(F.col("count") > 1, F.to_json(F.struct(*columns)))
-    keys, example = rows.groupBy(columns).count().agg(F.count("*"), F.min(repeated)).first()
-    if example is not None:
-        raise DuplicateKeyError(f"{what} holds the key {example} more than once.")
+    per_key = rows.groupBy(key_columns(key)).count()
+    keys, repeated = per_key.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
+    if repeated:
+        described = F.to_json(F.struct(*key_columns(key)))
+        (example,) = per_key.where("count > 1").select(described).first()
+        raise DuplicateKeyError(f"{what} repeats {repeated} of its keys, such as {example}.")
     return keys
 
 
 def upsert(
-    table: Table, batch: DataFrame, key: str | Sequence[str], cluster_by: str | None = None, **notes
+    table: Table, batch: DataFrame, key: Key, cluster_by: str | None = None, **notes
 ) -> Version:
     """Replace the stored rows that share a key with the batch, and insert the batch's other rows.
 
@@ -38,41 +43,56 @@ def upsert(
     base = table.version()
     if cluster_by and base.files is None:
         batch = batch.hint("rebalance", cluster_by)
+    # The batch is computed once, into files that become part of the table as they are.
     incoming = table.write(batch)
-    size = require_unique(table.read(incoming), key, f"The batch for {table.location}")
-    if size == 0 and base.files:
+    keys = table.scan(incoming).select(key_columns(key))
+    size = require_unique(keys, key, f"The batch for {table.location}")
+    if base.files is None:
+        return table.publish(incoming, base, inserted=size, updated=0, **notes)
+    if size == 0:
         if notes.items() <= base.notes.items():
             return base
         return table.publish(base.files, base, inserted=0, updated=0, **notes)
-    files, updated = _swap_in(table, base, incoming, as_list(key))
+
+    files = base.files.plus(incoming)
+    matches = _matches_per_file(table, base, keys)
+    if matches:
+        touched = base.files.only(matches)
+        files = files.without(touched).plus(table.write(_other_rows(table.scan(touched), keys)))
+    updated = sum(matches.values())
     return table.publish(files, base, inserted=size - updated, updated=updated, **notes)
 
 
-def replace_groups(table: Table, batch: DataFrame, key: str, **notes) -> Version:
-    """Replace all stored rows of each key in the batch with that key's rows in the batch."""
+def merge_groups(
+    table: Table, batch: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], **notes
+) -> Version:
+    """Recompute the stored rows of every key in the batch.
+
+    ``combine`` gets the batch together with the stored rows of its keys, in the batch's columns,
+    and returns the rows that these keys are to have from now on.
+    """
     base = table.version()
-    files, _ = _swap_in(table, base, table.write(batch), [key])
-    return table.publish(files, base, **notes)
+    if base.files is None:
+        return table.publish(table.write(combine(batch)), base, **notes)
+    keys = batch.select(key).distinct()
+    touched = base.files.only(_matches_per_file(table, base, keys))
+    stored = table.scan(touched).join(keys, key, "left_semi").select(batch.columns)
+    return _rewrite(table, base, touched, keys, combine(batch.unionByName(stored)), notes)
 
 
-def _swap_in(table: Table, base: Version, incoming: Files, key: list[str]) -> tuple[Files, int]:
-    """The files of the merged table, and the number of stored rows that they leave out.
+def replace_groups(
+    table: Table, rows: DataFrame, key: str, keys: DataFrame | None = None, **notes
+) -> Version:
+    """Put ``rows`` in place of all stored rows that have one of their keys.
 
-    The batch has been written, so Spark knows its size and broadcasts its keys if they are few.
-    Finding the files that hold one of those keys reads no other column.
+    If the rows are costly to compute, pass as ``keys`` a cheaper frame with the same key values.
     """
+    base = table.version()
     if base.files is None:
-        return incoming, 0
-    merged = base.files.plus(incoming)
-    keys = table.read(incoming).select(key).distinct()
-    path = F.substring_index("_metadata.file_path", "/", -2).alias("_path")
-    replaced = table.scan(base.files).select(*key, path).join(keys, key, "left_semi")
-    replaced_per_file = dict(replaced.groupBy("_path").count().collect())
-    if replaced_per_file:
-        touched = base.files.only(replaced_per_file)
-        rest = table.scan(touched).join(keys, key, "left_anti").select(touched.schema.names)
-        merged = merged.without(touched).plus(table.write(rest))
-    return merged, sum(replaced_per_file.values())
+        return table.publish(table.write(rows), base, **notes)
+    keys = (rows if keys is None else keys).select(key).distinct()
+    touched = base.files.only(_matches_per_file(table, base, keys))
+    return _rewrite(table, base, touched, keys, rows, notes)
 
 
 def with_outcome(table: Table, since: Version, key: str, columns: Sequence[str]) -> DataFrame:
@@ -80,15 +100,31 @@ def with_outcome(table: Table, since: Version, key: str, columns: Sequence[str])
 
     Files that both versions share are unchanged, so only the rewritten ones are compared.
     """
-    current = table.version().files
-    shared = table.read(current.only(since.files.paths)).select(*columns)
-    written = table.read(current.without(since.files)).select(*columns)
-    row = F.struct(*written.columns)
-    dropped = table.read(since.files.without(current)).select(key, row.alias("_before"))
+    change = table.change_since(since)
+    row = F.struct(*columns)
     outcome = (
         F.when(F.col("_before").isNull(), "inserted")
         .when(F.col("_before") == row, "unchanged")
         .otherwise("updated")
     )
-    compared = written.join(dropped, key, "left").select(*written.columns, outcome.alias("outcome"))
-    return compared.unionByName(shared.withColumn("outcome", F.lit("unchanged")))
+    compared = change.added.join(change.removed.select(key, row.alias("_before")), key, "left")
+    untouched = change.kept.select(*columns, F.lit("unchanged").alias("outcome"))
+    return compared.select(*columns, outcome.alias("outcome")).unionByName(untouched)
+
+
+def _matches_per_file(table: Table, version: Version, keys: DataFrame) -> dict[str, int]:
+    """The files that hold any of the keys, each with its number of such rows."""
+    located = table.scan(version.files).select(*keys.columns, file_path().alias("_file"))
+    return dict(located.join(keys, keys.columns, "left_semi").groupBy("_file").count().collect())
+
+
+def _other_rows(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return stored.join(keys, keys.columns, "left_anti").select(stored.columns)
+
+
+def _rewrite(
+    table: Table, base: Version, touched: Files, keys: DataFrame, rows: DataFrame, notes: dict
+) -> Version:
+    """Publish ``rows`` and, of the touched files, only the rows that have none of the keys."""
+    merged = _other_rows(table.scan(touched), keys).unionByName(with_load_time(rows))
+    return table.publish(base.files.without(touched).plus(table.write(merged)), base, **notes)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.operators.frames import union_all
 from staylake.operators.joins import lookup
-from staylake.session import union_all
 
 # Amounts are exact to the cent, so a band of this many dollars holds at most 100,000 of them.
 _BAND_WIDTH = 1000

@@ -1,30 +1,22 @@
-"""Storing models in a warehouse: all of them, only changed ones, or only as far as tests allow."""
+"""Storing the models in a warehouse, and reading them back."""
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from enum import Enum
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.measures import total_amount
-from staylake.models.catalog import MODEL_STEPS, MODELS, Models, models_of, with_downstream
+from staylake.models.catalog import MODEL_STEPS, MODELS, RAW_TABLES, Models, models_of
+from staylake.operators.frames import small_frame, union_all
+from staylake.operators.latest import latest
 from staylake.operators.merge import require_unique
 from staylake.plans.catch_up import catch_up_bookings, catch_up_listings
 from staylake.plans.incremental import merge_new_bookings, merge_new_listings
-from staylake.quality.checks import Check, run_checks
-from staylake.quality.suite import SUITE
-from staylake.schemas import AMOUNT, ENTITIES
-from staylake.session import concurrently, small_frame, union_all
+from staylake.session import concurrently
+from staylake.sources.raw import RawReader
 from staylake.sources.warehouse import Warehouse, expose_view
 
-_RESULT_SCHEMA = (
-    "test_name string, table_name string, column_name string,"
-    " failures bigint, table_rows bigint, passed boolean"
-)
-_GATE_SCHEMA = "table_name string, status string, row_count bigint, blocking_tests bigint"
-
 
 class Load(Enum):
     """How the intermediate tables are loaded. Marts are always replaced."""
@@ -32,7 +24,7 @@ class Load(Enum):
     FULL = "full"
     """Replace them; a key that was delivered twice counts twice."""
     DEDUPLICATED = "deduplicated"
-    """Replace them, from the latest row of each key; the marts are deduplicated too."""
+    """Replace them from the latest row of each key, which staging stores for this purpose."""
     INCREMENTAL = "incremental"
     """Merge the rows beyond the stored high-water mark."""
     CATCH_UP = "catch-up"
@@ -47,119 +39,72 @@ _MERGES = {
 }
 
 
-class Build(Models):
-    """A warehouse's tables by name: staging as views over raw tables, everything else as stored."""
+class Build:
+    """A warehouse's tables by name: staging as views over the raw tables, all else as stored."""
 
-    def __init__(self, warehouse: Warehouse, raw: dict[str, DataFrame], load: Load = Load.FULL):
-        super().__init__(raw, deduplicated=load is Load.DEDUPLICATED)
+    def __init__(self, warehouse: Warehouse, read_raw: RawReader, load: Load = Load.FULL):
         self.warehouse = warehouse
         self._load = load
+        self._unstored = Models(read_raw)
 
-    def __missing__(self, name: str) -> DataFrame:
-        if name in MODELS and MODELS[name].is_view:
-            return super().__missing__(name)
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in RAW_TABLES or self._is_view(name):
+            return self._unstored[name]
         return self.warehouse.table(name).read()
 
+    def compute(self, name: str) -> DataFrame:
+        """All rows of a model, from its inputs as they are now. Nothing is stored."""
+        model = MODELS[name]
+        return model.build(*(self[source] for source in model.inputs))
+
     def store(self, name: str, **notes) -> None:
-        """Build one model from its inputs as they are now."""
+        """Bring one model up to date with its inputs. Staging models are also exposed to SQL."""
         model, table = MODELS[name], self.warehouse.table(name)
-        if model.is_view:
+        if self._is_view(name):
             expose_view(name, self[name])
+        elif model.step == "staging":
+            expose_view(name, table.replace(latest(self.compute(name), model.key), **notes))
         elif merge := _MERGES.get((self._load, name)):
-            merge(table, *self.inputs_of(name), **notes)
+            merge(table, *(self[source] for source in model.inputs), **notes)
         else:
-            table.replace(model.build(*self.inputs_of(name)), **notes)
+            table.replace(self.compute(name), **notes)
 
     def store_all(self, names: Iterable[str] = MODELS) -> None:
-        """Build the named models step by step, those of one step side by side."""
+        """Store the named models step by step, those of one step side by side."""
         wanted = set(names)
         for step in MODEL_STEPS:
             concurrently(self.warehouse.spark, self.store, wanted.intersection(models_of(step)))
 
     def verify_keys(self) -> None:
-        """Fail unless every stored model has one row per key."""
+        """Fail unless the intermediate tables and the marts have one row per key."""
 
         def verify(name: str) -> None:
             require_unique(self[name], MODELS[name].key, name)
 
-        concurrently(self.warehouse.spark, verify, [*models_of("intermediate"), *models_of("marts")])
-
-    def test(self, checks: Sequence[Check]) -> DataFrame:
-        """The results of the given tests, of which there may be none."""
-        if not checks:
-            return small_frame(self.warehouse.spark, [], _RESULT_SCHEMA)
-        return run_checks(checks, self)
+        concurrently(self.warehouse.spark, verify, models_of("intermediate") + models_of("marts"))
 
     def measure(self, names: Iterable[str]) -> DataFrame:
         """Each table's ``row_count``, and its ``revenue_usd`` if it has a revenue column."""
+        names = list(names)
+        # One uncounted row per name makes sure that an empty table is listed too.
+        listed = small_frame(
+            self.warehouse.spark,
+            [(name, 0, None) for name in names],
+            "table_name string, counted int, total_revenue_usd decimal(20,2)",
+        )
 
-        def figures(name: str) -> DataFrame:
-            rows = self[name]
-            has_revenue = "total_revenue_usd" in rows.columns
-            revenue = total_amount("total_revenue_usd") if has_revenue else F.lit(None).cast(AMOUNT)
-            return rows.agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                revenue.alias("revenue_usd"),
-            )
+        def counted_rows(name: str) -> DataFrame:
+            rows = self[name].withColumns({"table_name": F.lit(name), "counted": F.lit(1)})
+            return rows.select([column for column in listed.columns if column in rows.columns])
 
-        return union_all(map(figures, names))
-
-
-def with_test_counts(tables: DataFrame, results: DataFrame) -> DataFrame:
-    """Add ``tests_run`` and ``tests_failed`` to rows that have a ``table_name``."""
-    counts = results.groupBy("table_name").agg(
-        F.count("*").alias("tests_run"), F.count_if(~F.col("passed")).alias("tests_failed")
-    )
-    return tables.join(counts, "table_name", "left").fillna(0, ["tests_run", "tests_failed"])
-
-
-def rebuild_changed(
-    build: Build, changed: Iterable[str], checks: Sequence[Check] = SUITE
-) -> DataFrame:
-    """Rebuild the changed models and all that read them, and run only their tests.
-
-    Gives one row per model, which tells whether a failed test should block the release.
-    """
-    selected = with_downstream(changed)
-    build.store_all(selected)
-    results = build.test([check for check in checks if check.table in selected])
-    stored = build.warehouse.report("release_tests").replace(results)
-    return with_test_counts(build.measure(MODELS), stored).select(
-        "table_name",
-        F.col("table_name").isin(selected).alias("rebuilt"),
-        "row_count",
-        "tests_run",
-        "tests_failed",
-        (F.col("tests_failed") > 0).alias("blocks_release"),
-    )
-
-
-def gated_build(build: Build, allowed_pct: float = 0, checks: Sequence[Check] = SUITE) -> DataFrame:
-    """Build and test each table only once everything that it or its tests read has passed.
-
-    A test blocks if its failures exceed ``allowed_pct`` percent of the table's rows. Gives one row
-    per table, whose status is 'passed', 'failed' or 'skipped'; nothing is written for the last.
-    """
-    needs = {entity.raw_table: set() for entity in ENTITIES}
-    needs |= {name: set(model.inputs) for name, model in MODELS.items()}
-    for check in checks:
-        needs[check.table].update(set(check.reads) - {check.table})
-    outcomes = dict.fromkeys(needs, ("skipped", None, None))
-    order = TopologicalSorter(needs)
-    order.prepare()
-    while ready := order.get_ready():
-        build.store_all(ready)
-        frames = [build.measure(ready), build.test([c for c in checks if c.table in ready])]
-        sizes, results = concurrently(build.warehouse.spark, lambda rows: rows.collect(), frames)
-        blocking = Counter(
-            result.table_name
-            for result in results
-            if result.failures * 100 > allowed_pct * result.table_rows
+        return (
+            union_all([listed, *map(counted_rows, names)])
+            .groupBy("table_name")
+            .agg(
+                F.sum("counted").alias("row_count"),
+                total_amount("total_revenue_usd").alias("revenue_usd"),
+            )
         )
-        for name, row_count, _ in sizes:
-            outcomes[name] = ("failed" if blocking[name] else "passed", row_count, blocking[name])
-        order.done(*(name for name in ready if not blocking[name]))
-    rows = [(name, *outcome) for name, outcome in outcomes.items()]
-    report = small_frame(build.warehouse.spark, rows, _GATE_SCHEMA)
-    return build.warehouse.report("gate_results").replace(report.hint("rebalance"))
+
+    def _is_view(self, name: str) -> bool:
+        return name in models_of("staging") and self._load is not Load.DEDUPLICATED

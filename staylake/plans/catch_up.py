@@ -1,34 +1,35 @@
 """Incremental merges that lose nothing: after each run the table equals a full refresh.
 
-They go by ``arrived_at``, which only grows, rather than by the date that a row claims. The table
-notes the last arrival that it has seen of each input, and a run recomputes just the keys that later
-arrivals touch. Those keys are written out first, so that Spark sees how few they are and filters
-the large tables by broadcast instead of shuffling them.
+They go by ``arrived_at`` rather than by the date that a row claims. The table notes how far it has
+read each append-only input, and a run recomputes just the keys that later arrivals touch. Those
+keys are written out first, so that Spark sees how few they are and filters the large tables by
+broadcast instead of shuffling them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.models.intermediate import enrich_deliveries, listings_with_metrics
+from staylake.models.intermediate import enrich_latest, listings_with_metrics
+from staylake.operators.frames import union_all
 from staylake.operators.joins import flag_matches, matching
 from staylake.operators.latest import latest
 from staylake.operators.merge import upsert
-from staylake.session import concurrently, union_all
+from staylake.session import concurrently
 from staylake.sources.folders import Scratch
 from staylake.sources.raw import moment
 from staylake.sources.table import Table
 
-Marks = dict[str, str | None]
-
-
-def _last_arrivals(inputs: dict[str, DataFrame]) -> Marks:
-    newest = F.max("arrived_at").cast("string").alias("newest")
-    marks = (rows.agg(F.lit(name).alias("name"), newest) for name, rows in inputs.items())
-    return dict(union_all(marks).collect())
 
+class _Arrivals(NamedTuple):
+    """What has arrived since a table last caught up."""
 
-def _arrived_after(rows: DataFrame, mark: str | None) -> DataFrame:
-    return rows if mark is None else rows.where(F.col("arrived_at") > moment(mark))
+    # The new rows of each input that has any; None if the table has to be loaded in full.
+    new_rows: dict[str, DataFrame] | None
+    # What the table's next version has to note, for the run after this one.
+    progress: dict
 
 
 def catch_up_bookings(
@@ -36,29 +37,17 @@ def catch_up_bookings(
 ) -> None:
     """Merge new deliveries however late, and enrich again where a listing or host has changed."""
     inputs = {"booking_id": bookings, "listing_id": listings, "host_id": hosts}
-    seen, marks = table.note("last_arrivals"), _last_arrivals(inputs)
-    if marks == seen:
-        return
-    with Scratch(table.spark) as scratch:
-        if seen is not None:
-            new = {key: _arrived_after(rows, seen[key]) for key, rows in inputs.items()}
-            touched = _rows_touched(table.read().select(bookings.columns), new, scratch)
-            bookings = touched.unionByName(new["booking_id"])
-        batch = enrich_deliveries(
-            latest(bookings, "booking_id"), latest(listings, "listing_id"), latest(hosts, "host_id")
-        )
-        upsert(table, batch, "booking_id", cluster_by="ingestion_date", last_arrivals=marks, **notes)
-
-
-def _rows_touched(stored: DataFrame, new: dict[str, DataFrame], scratch: Scratch) -> DataFrame:
-    """The stored rows that share any of the keys with that key's new rows."""
-    ids = concurrently(
-        stored.sparkSession, lambda key: scratch.keep(new[key].select(key).distinct()), new
-    )
-    flagged = stored
-    for key, values in zip(new, ids):
-        flagged = flag_matches(flagged, values, key, f"_new_{key}")
-    return flagged.where(" OR ".join(f"_new_{key}" for key in new)).select(stored.columns)
+    new_rows, progress = _arrivals(table, inputs)
+    if new_rows is None:
+        everything = enrich_latest(bookings, listings, hosts)
+        table.replace(everything.hint("rebalance", "ingestion_date"), progress=progress, **notes)
+    elif new_rows:
+        with Scratch(table.spark) as scratch:
+            candidates = _rows_touched(table.read().select(bookings.columns), new_rows, scratch)
+            if "booking_id" in new_rows:
+                candidates = candidates.unionByName(new_rows["booking_id"])
+            batch = enrich_latest(candidates, listings, hosts)
+            upsert(table, batch, "booking_id", progress=progress, **notes)
 
 
 def catch_up_listings(
@@ -69,19 +58,62 @@ def catch_up_listings(
     ``computed_in`` is the number of the table version in which a row was last computed.
     """
     inputs = {"listings": listings, "bookings": bookings, "reviews": reviews}
+    new_rows, progress = _arrivals(table, inputs)
+
+    def computed(listings: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
+        rows = listings_with_metrics(latest(listings, "listing_id"), bookings, reviews)
+        return rows.withColumn("computed_in", F.lit(progress["version"]))
+
+    if new_rows is None:
+        table.replace(computed(**inputs), progress=progress, **notes)
+    elif new_rows:
+        with Scratch(table.spark) as scratch:
+            named = union_all(rows.select("listing_id") for rows in new_rows.values())
+            affected = scratch.keep(named.distinct())
+            batch = computed(*(matching(rows, affected, "listing_id") for rows in inputs.values()))
+            upsert(table, batch, "listing_id", progress=progress, **notes)
+
+
+def _arrivals(table: Table, inputs: Mapping[str, DataFrame]) -> _Arrivals:
+    """Compare the inputs with the last arrival and the number of rows that the table has noted.
+
+    The notes are not trusted if another job has written the table since, or if the rows up to a
+    noted arrival no longer add up to the noted number, as when a file was given an earlier time.
+    """
     stored = table.version()
-    seen, marks = stored.notes.get("last_arrivals"), _last_arrivals(inputs)
-    if marks == seen:
-        return
-    with Scratch(table.spark) as scratch:
-        if seen is not None:
-            named = (
-                _arrived_after(rows, seen[name]).select("listing_id") for name, rows in inputs.items()
-            )
-            affected = scratch.keep(union_all(named).distinct())
-            listings, bookings, reviews = (
-                matching(rows, affected, "listing_id") for rows in inputs.values()
-            )
-        batch = listings_with_metrics(latest(listings, "listing_id"), bookings, reviews)
-        numbered = batch.withColumn("computed_in", F.lit(stored.number + 1))
-        upsert(table, numbered, "listing_id", last_arrivals=marks, **notes)
+    progress = stored.notes.get("progress", {})
+    seen = progress["inputs"] if progress.get("version") == stored.number else {}
+
+    def is_new(name: str) -> Column:
+        mark = seen[name]["last_arrival"] if seen else None
+        return F.lit(True) if mark is None else F.col("arrived_at") > moment(mark)
+
+    extents = union_all(
+        rows.agg(
+            F.lit(name).alias("name"),
+            F.max("arrived_at").cast("string").alias("last_arrival"),
+            F.count("*").alias("rows"),
+            F.count_if(is_new(name)).alias("new"),
+        )
+        for name, rows in inputs.items()
+    ).collect()
+    read = {row.name: {"last_arrival": row.last_arrival, "rows": row.rows} for row in extents}
+    progress = {"version": stored.number + 1, "inputs": read}
+    if not seen or any(row.rows - row.new != seen[row.name]["rows"] for row in extents):
+        return _Arrivals(None, progress)
+    grown = (row.name for row in extents if row.new)
+    return _Arrivals({name: inputs[name].where(is_new(name)) for name in grown}, progress)
+
+
+def _rows_touched(
+    stored: DataFrame, new_rows: Mapping[str, DataFrame], scratch: Scratch
+) -> DataFrame:
+    """The stored rows that share any id with the new rows that are filed under that id's name."""
+
+    def new_ids(key: str) -> DataFrame:
+        return scratch.keep(new_rows[key].select(key).distinct())
+
+    flagged = stored
+    for key, ids in zip(new_rows, concurrently(stored.sparkSession, new_ids, new_rows)):
+        flagged = flag_matches(flagged, ids, key, f"_new_{key}")
+    return flagged.where(" OR ".join(f"_new_{key}" for key in new_rows)).select(stored.columns)

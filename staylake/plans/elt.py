@@ -1,6 +1,6 @@
 """The whole run: ingest, snapshots, staging, intermediate tables, marts and tests.
 
-Tests come last and only report; use ``build.gated_build`` where they should hold data back. Each
+Tests come last and only report; use ``release.gated_build`` where they should hold data back. Each
 start and end of a step is recorded under the run's id, and each table notes the run that wrote it.
 Starting a run again under the same id therefore continues it, in this process or in another.
 """
@@ -8,74 +8,58 @@ Starting a run again under the same id therefore continues it, in this process o
 import logging
 import time
 import uuid
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.history.versions import HISTORIES, Tracking, take_snapshot
 from staylake.ingest.bronze import Bronze
-from staylake.models.catalog import MODEL_STEPS, models_of
+from staylake.models.catalog import MODEL_STEPS, RAW_TABLES, models_of
 from staylake.operators.merge import replace_groups
-from staylake.plans.build import Build, Load, with_test_counts
+from staylake.plans.build import Build, Load
+from staylake.plans.journal import Journal
 from staylake.quality.checks import Check
+from staylake.quality.runner import run_checks, with_test_counts
 from staylake.quality.suite import SUITE
-from staylake.schemas import ENTITIES
-from staylake.session import concurrently, small_frame, union_all
-from staylake.sources.folders import Ledger
-from staylake.sources.raw import read_raw_tables, tables_before
+from staylake.session import concurrently
+from staylake.sources.raw import arrived_before
 from staylake.sources.warehouse import Warehouse, layer_of
 
 logger = logging.getLogger(__name__)
 
 # The steps in their order, with the tables that each of them fills.
 STEP_TABLES = {
-    "ingest": [entity.raw_table for entity in ENTITIES],
+    "ingest": list(RAW_TABLES),
     "snapshot": [tracking.snapshot_table for tracking in HISTORIES],
     **{step: models_of(step) for step in MODEL_STEPS},
     "test": [],
 }
-
-_STEP_SCHEMA = "run_id string, step_no int, step string, attempts int, status string, error string"
-
-
-class Journal:
-    """The durable record of one run: per step its ``attempts``, ``status`` and last ``error``."""
-
-    def __init__(self, warehouse: Warehouse, run_id: str):
-        self._ledger = Ledger(warehouse.spark, f"{warehouse.root}/runs/{run_id}")
-
-    def steps(self) -> dict[str, dict]:
-        number = self._ledger.last_number()
-        return self._ledger.read(number) if number else {}
-
-    def is_finished(self, step: str) -> bool:
-        return self.steps().get(step, {}).get("status") == "finished"
-
-    def record(self, step: str, status: str, error: Exception | None = None) -> None:
-        steps = self.steps()
-        entry = steps.setdefault(step, {"attempts": 0, "error": None})
-        entry["attempts"] += status == "started"
-        entry["status"] = status
-        if error is not None:
-            entry["error"] = f"{type(error).__name__}: {error}"
-        self._ledger.write(self._ledger.last_number() + 1, steps)
-        logger.log(logging.ERROR if error else logging.INFO, "Step %s %s", step, status, exc_info=error)
+STEP_OF_TABLE = {name: step for step, names in STEP_TABLES.items() for name in names}
 
 
 @dataclass
 class Run:
     """One run over a warehouse.
 
-    Bronze consists of the ``raw`` tables, if any, and of all that was loaded from landed ``files``
-    in this run or before. With ``until``, the run sees only rows that arrived before that day.
+    Attributes:
+        warehouse: Where the layers are stored; empty on a first run.
+        source: A folder of raw tables that belong to Bronze beside the loaded files, if any.
+        files: Landed files to load first, as ``ingest.landing`` reads them.
+        load: How the intermediate tables are loaded.
+        until: See only the rows that arrived before this day, to reproduce an earlier run.
+        checks: The data tests to run at the end.
+        run_id: Give the id of a stopped run to continue it.
+        run_date: The day on which the snapshots open and close their versions.
+        retries: How often a failed step is started again before the run gives up.
+        retry_delay_seconds: The pause before that.
     """
 
     warehouse: Warehouse
-    raw: Mapping[str, DataFrame]
+    source: str | None = None
     files: DataFrame | None = None
     load: Load = Load.FULL
     until: date | None = None
@@ -85,102 +69,124 @@ class Run:
     retries: int = 1
     retry_delay_seconds: float = 300
 
+    @cached_property
+    def journal(self) -> Journal:
+        """The stored record of this run's steps."""
+        return Journal(self.warehouse, self.run_id)
+
+    @cached_property
+    def tables(self) -> Build:
+        """All tables by name. Bronze stays as it is on first use, so all steps see the same."""
+        read_bronze = Bronze(self.warehouse).reader(self.source)
+        return Build(
+            self.warehouse, lambda kind: arrived_before(read_bronze(kind), self.until), self.load
+        )
+
     def execute(self) -> "Run":
-        """Do the unfinished steps, retrying a failed one, and store a report whatever happens."""
-        journal = Journal(self.warehouse, self.run_id)
-        steps = [step for step in STEP_TABLES if step != "ingest" or self.files is not None]
-        failures = Counter()
+        """Do the unfinished steps, and store a report on them whatever happens."""
         try:
-            for step in steps:
-                while not journal.is_finished(step):
-                    journal.record(step, "started")
-                    try:
-                        self._perform(step)
-                    except Exception as error:
-                        journal.record(step, "failed", error)
-                        failures[step] += 1
-                        if failures[step] > self.retries:
-                            raise
-                        time.sleep(self.retry_delay_seconds)
-                    else:
-                        journal.record(step, "finished")
+            for step in STEP_TABLES:
+                is_needed = step != "ingest" or self.files is not None
+                if is_needed and not self.journal.is_finished(step):
+                    self._perform_with_retries(step)
         finally:
-            self._report_steps(journal)
+            self._store_report("run_steps", self.journal.as_frame())
         return self
 
-    def tables(self) -> Build:
-        """All tables as they are stored at this moment."""
-        bronze = Bronze(self.warehouse).added_to(self.raw)
-        return Build(self.warehouse, tables_before(bronze, self.until), self.load)
-
-    def store_model(self, build: Build, name: str) -> None:
+    def store_model(self, name: str) -> None:
         """Build one model, unless an earlier attempt of this run has stored it."""
         if self.warehouse.table(name).note("run_id") != self.run_id:
-            build.store(name, run_id=self.run_id)
+            self.tables.store(name, run_id=self.run_id)
 
     def test_results(self) -> DataFrame:
-        return self._own_rows("test_results")
+        """One row per data test of this run."""
+        return self._read_report("test_results")
 
     def table_summary(self) -> DataFrame:
         """One row per table: its layer, rows, tests and revenue."""
-        names = [name for tables in STEP_TABLES.values() for name in tables]
-        layers = F.create_map(*(F.lit(text) for name in names for text in (name, layer_of(name))))
-        return with_test_counts(self.tables().measure(names), self.test_results()).select(
-            "table_name",
-            layers[F.col("table_name")].alias("layer"),
-            "row_count",
-            "tests_run",
-            "tests_failed",
-            "revenue_usd",
+        layer = _of_table({name: layer_of(name) for name in STEP_OF_TABLE}).alias("layer")
+        tested = with_test_counts(self.tables.measure(STEP_OF_TABLE), self.test_results())
+        return tested.select(
+            "table_name", layer, "row_count", "tests_run", "tests_failed", "revenue_usd"
         )
 
     def step_summary(self) -> DataFrame:
         """One row per step: how it went, and the rows in its tables or its number of tests."""
-        tables = self.tables()
-        sizes = [
-            tables.measure(names).select(F.lit(step).alias("step"), "row_count")
-            for step, names in STEP_TABLES.items()
-            if names and (step != "ingest" or self.files is not None)
-        ]
-        tests = self.test_results().selectExpr("'test' AS step", "count(*) AS row_count")
-        totals = union_all([*sizes, tests]).groupBy("step").agg(F.sum("row_count").alias("row_count"))
-        steps = self._own_rows("run_steps")
-        return steps.join(totals, "step", "left").select(*steps.columns, "row_count")
+        filled = [name for step in self.journal.steps() for name in STEP_TABLES[step]]
+        tests = self.test_results().selectExpr("'test' AS step", "1L AS row_count")
+        sizes = (
+            self.tables.measure(filled)
+            .select(_of_table(STEP_OF_TABLE).alias("step"), "row_count")
+            .union(tests)
+            .groupBy("step")
+            .agg(F.sum("row_count").alias("row_count"))
+        )
+        steps = self._read_report("run_steps")
+        return steps.join(sizes, "step", "left").select(*steps.columns, "row_count")
+
+    def _perform_with_retries(self, step: str) -> None:
+        for retries_left in range(self.retries, -1, -1):
+            logger.info("Run %s: starting step '%s'", self.run_id, step)
+            self.journal.start(step)
+            try:
+                self._perform(step)
+            except Exception as error:
+                self.journal.fail(step, error)
+                if not retries_left:
+                    raise
+                logger.warning("Run %s: step '%s' will be retried: %s", self.run_id, step, error)
+                time.sleep(self.retry_delay_seconds)
+            else:
+                self.journal.finish(step)
+                return
 
     def _perform(self, step: str) -> None:
+        spark = self.warehouse.spark
         if step == "ingest":
             Bronze(self.warehouse).load(self.files)
-            return
-        spark, build = self.warehouse.spark, self.tables()
-        if step == "snapshot":
-            concurrently(spark, lambda tracking: self._snapshot(build, tracking), HISTORIES)
+        elif step == "snapshot":
+            concurrently(spark, self._snapshot, HISTORIES)
         elif step == "test":
-            results = build.test(self.checks).withColumn("run_id", F.lit(self.run_id))
-            replace_groups(self.warehouse.report("test_results"), results, "run_id")
+            self._store_report("test_results", run_checks(self.checks, self.tables).as_frame(spark))
         else:
-            concurrently(spark, lambda name: self.store_model(build, name), STEP_TABLES[step])
+            concurrently(spark, self.store_model, STEP_TABLES[step])
 
-    def _snapshot(self, build: Build, tracking: Tracking) -> None:
+    def _snapshot(self, tracking: Tracking) -> None:
         table = self.warehouse.table(tracking.snapshot_table)
-        take_snapshot(table, build[tracking.entity.raw_table], tracking, self.run_date)
-
-    def _report_steps(self, journal: Journal) -> None:
-        rows = [
-            (self.run_id, number, step, entry["attempts"], entry["status"], entry["error"])
-            for number, (step, entry) in enumerate(journal.steps().items(), 1)
-        ]
-        report = small_frame(self.warehouse.spark, rows, _STEP_SCHEMA).hint("rebalance")
-        replace_groups(self.warehouse.report("run_steps"), report, "run_id")
-
-    def _own_rows(self, report: str) -> DataFrame:
-        rows = self.warehouse.report(report).read()
+        take_snapshot(table, self.tables[tracking.entity.raw_table], tracking, self.run_date)
+
+    def _store_report(self, name: str, rows: DataFrame) -> None:
+        """Put rows in place of this run's earlier ones, in a report that covers all runs."""
+        labelled = rows.select(F.lit(self.run_id).alias("run_id"), "*")
+        replace_groups(self.warehouse.report(name), labelled, "run_id")
+
+    def _read_report(self, name: str) -> DataFrame:
+        rows = self.warehouse.report(name).read()
         return rows.where(F.col("run_id") == self.run_id).drop("run_id")
 
 
+class RecoveryDrill(Run):
+    """A run that fails once at its most delicate moment, to show that a deployment recovers.
+
+    Its first attempt at the listing metrics stops between writing and publishing them.
+    """
+
+    def store_model(self, name: str) -> None:
+        is_first_attempt = self.journal.steps()[STEP_OF_TABLE[name]]["attempts"] == 1
+        if name == "int_listings_with_metrics" and is_first_attempt:
+            self.warehouse.table(name).write(self.tables.compute(name))
+            raise InterruptedError(f"the recovery drill stopped it before {name} was published")
+        super().store_model(name)
+
+
 def run_elt(spark: SparkSession, source: str | None, warehouse: str, **options) -> Run:
     """A first or later run from a source folder into a warehouse; ``Run`` lists the options.
 
     Without a source folder, Bronze holds only what has been loaded from landed files.
     """
-    raw = read_raw_tables(spark, source) if source else {}
-    return Run(Warehouse(spark, warehouse), raw, **options).execute()
+    return Run(Warehouse(spark, warehouse), source, **options).execute()
+
+
+def _of_table(labels: dict[str, str]) -> Column:
+    """The label that belongs to a row's ``table_name``."""
+    return F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))[F.col("table_name")]

@@ -9,19 +9,13 @@ stored rows do not follow changes in their other inputs. ``catch_up`` has the ex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.measures import month_label, or_zero, total_amount
-from staylake.models.intermediate import enrich_bookings, listings_with_metrics
+from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest, listings_with_metrics
+from staylake.operators.joins import matching
 from staylake.operators.latest import latest
 from staylake.operators.merge import upsert
-from staylake.session import concurrently, small_frame
 from staylake.sources.folders import Scratch
 from staylake.sources.table import Table
 
-_LOG_SCHEMA = (
-    "run_month string, inserted bigint, updated bigint, table_rows bigint, high_water_mark date,"
-    " rows_without_city bigint, stored_amount_usd decimal(20,2)"
-)
-
 
 def beyond_mark(table: Table, rows: DataFrame) -> DataFrame:
     """The rows dated after everything in the table; all of them if there is no table yet."""
@@ -35,56 +29,22 @@ def merge_new_bookings(
     table: Table, bookings: DataFrame, listings: DataFrame, hosts: DataFrame, **notes
 ) -> None:
     """Enrich the latest row of each booking beyond the mark, and merge it by ``booking_id``."""
-    batch = enrich_bookings(
-        latest(beyond_mark(table, bookings), "booking_id"),
-        latest(listings, "listing_id"),
-        latest(hosts, "host_id"),
-    )
+    batch = enrich_latest(beyond_mark(table, bookings), listings, hosts).select(ENRICHED_COLUMNS)
     upsert(table, batch, "booking_id", cluster_by="ingestion_date", **notes)
 
 
 def merge_new_listings(
     table: Table, listings: DataFrame, bookings: DataFrame, reviews: DataFrame, **notes
 ) -> None:
-    """Compute the metrics of each listing beyond the mark, and merge them by ``listing_id``."""
-    newer = latest(beyond_mark(table, listings), "listing_id")
-    upsert(table, listings_with_metrics(newer, bookings, reviews), "listing_id", **notes)
-
-
-def replay_months(
-    table: Table, log: Table, bookings: DataFrame, listings: DataFrame, hosts: DataFrame
-) -> None:
-    """Work off a backlog with one booking merge per month of arrival, and log what each did.
+    """Compute the metrics of each listing beyond the mark, and merge them by ``listing_id``.
 
-    Both tables note their last finished month, so a stopped replay resumes behind it. A row that
-    one run has seen can never pass the mark of a later run. So the backlog is staged once, laid
-    out by month, and each run reads only the bookings of its own month.
+    A later run writes those listings out first. Spark then sees how few they are, and drops the
+    bookings and reviews of all others ahead of converting and shuffling them.
     """
-    month = F.col("run_month")
-    if not log.exists():
-        log.replace(small_frame(log.spark, [], _LOG_SCHEMA))
+    newer = latest(beyond_mark(table, listings), "listing_id")
     with Scratch(table.spark) as scratch:
-
-        def by_month(rows: DataFrame) -> DataFrame:
-            labelled = rows.withColumn("run_month", month_label("arrived_at"))
-            return scratch.keep(labelled.hint("rebalance", "run_month"), "run_month")
-
-        backlog, *dimensions = concurrently(table.spark, by_month, [bookings, listings, hosts])
-        months = backlog.select(month).where(month > log.note("month", "")).distinct()
-        for (current,) in sorted(months.collect()):
-            if table.note("month", "") < current:
-                known = (rows.where(month <= current) for rows in dimensions)
-                merge_new_bookings(table, backlog.where(month == current), *known, month=current)
-            log.append(_log_entry(table), month=current)
-
-
-def _log_entry(table: Table) -> DataFrame:
-    version = table.version()
-    return table.read(version.files).agg(
-        F.lit(version.notes["month"]).alias("run_month"),
-        *(F.lit(version.notes[name]).cast("long").alias(name) for name in ("inserted", "updated")),
-        F.count("*").alias("table_rows"),
-        F.max("ingestion_date").alias("high_water_mark"),
-        F.count_if(F.isnull("city")).alias("rows_without_city"),
-        or_zero(total_amount("total_price_usd")).alias("stored_amount_usd"),
-    )
+        if table.exists():
+            newer = scratch.keep(newer)
+            bookings = matching(bookings, newer, "listing_id")
+            reviews = matching(reviews, newer, "listing_id")
+        upsert(table, listings_with_metrics(newer, bookings, reviews), "listing_id", **notes)

@@ -3,24 +3,24 @@
 Those that show a later run first do an earlier one, on the rows that had arrived by ``first_run``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.ingest.landing import read_notices
-from staylake.models.catalog import MODELS
+from staylake.models.catalog import read_models
 from staylake.models.intermediate import ENRICHED_COLUMNS
-from staylake.models.queries import read_models
+from staylake.operators.frames import union_all
 from staylake.operators.merge import with_outcome
-from staylake.plans.build import Build, Load, gated_build, rebuild_changed
-from staylake.plans.catch_up import catch_up_bookings, catch_up_listings
-from staylake.plans.elt import Journal, Run, run_elt
-from staylake.plans.incremental import merge_new_bookings, merge_new_listings, replay_months
-from staylake.session import concurrently, union_all
+from staylake.plans.backlog import replay_months
+from staylake.plans.build import Build, Load
+from staylake.plans.elt import RecoveryDrill, run_elt
+from staylake.plans.release import gated_build, rebuild_changed
+from staylake.session import concurrently
 from staylake.sources.folders import working_folder
-from staylake.sources.raw import arrived_before, read_raw_tables
+from staylake.sources.raw import raw_reader
 from staylake.sources.table import Table
 from staylake.sources.warehouse import Warehouse
 
@@ -28,38 +28,35 @@ FIRST_RUN = date(2024, 10, 1)
 YEAR_END_RUN = date(2024, 12, 29)
 
 
-def _two_merges(
-    spark: SparkSession, source: str, name: str, merge: Callable[..., None], first_run: date
-) -> Table:
-    table = Warehouse.fresh(spark).table(name)
-    inputs = read_models(spark, source).inputs_of(name)
-    for until in (first_run, None):
-        merge(table, *(arrived_before(rows, until) for rows in inputs))
-    return table
+def _new_build(spark: SparkSession, source: str, load: Load = Load.FULL) -> Build:
+    return Build(Warehouse.fresh(spark), raw_reader(spark, source), load)
 
 
-def _new_build(spark: SparkSession, source: str, load: Load = Load.FULL) -> Build:
-    return Build(Warehouse.fresh(spark), read_raw_tables(spark, source), load)
+def _two_merges(spark: SparkSession, source: str, name: str, load: Load, first_run: date) -> Table:
+    warehouse = Warehouse.fresh(spark)
+    for until in (first_run, None):
+        Build(warehouse, raw_reader(spark, source, until), load).store(name)
+    return warehouse.table(name)
 
 
 def merge_bookings_enriched(
     spark: SparkSession, source: str, first_run: date = FIRST_RUN
 ) -> DataFrame:
     """Enriched bookings after a first load and a merge of the rows beyond its high-water mark."""
-    return _two_merges(spark, source, "int_bookings_enriched", merge_new_bookings, first_run).read()
+    return _two_merges(spark, source, "int_bookings_enriched", Load.INCREMENTAL, first_run).read()
 
 
 def merge_listings_with_metrics(
     spark: SparkSession, source: str, first_run: date = FIRST_RUN
 ) -> DataFrame:
     """Listing metrics after a first load and a merge of the listings beyond its high-water mark."""
-    table = _two_merges(spark, source, "int_listings_with_metrics", merge_new_listings, first_run)
+    table = _two_merges(spark, source, "int_listings_with_metrics", Load.INCREMENTAL, first_run)
     return table.read()
 
 
 def merge_late_bookings(spark: SparkSession, source: str, first_run: date = FIRST_RUN) -> DataFrame:
     """Enriched bookings after a merge that loses no late row, with what it did to each booking."""
-    table = _two_merges(spark, source, "int_bookings_enriched", catch_up_bookings, first_run)
+    table = _two_merges(spark, source, "int_bookings_enriched", Load.CATCH_UP, first_run)
     return with_outcome(table, table.version(1), "booking_id", ENRICHED_COLUMNS)
 
 
@@ -67,23 +64,22 @@ def refresh_affected_listings(
     spark: SparkSession, source: str, first_run: date = YEAR_END_RUN
 ) -> DataFrame:
     """Current listing metrics, after recomputing only the listings that new rows name."""
-    table = _two_merges(spark, source, "int_listings_with_metrics", catch_up_listings, first_run)
+    table = _two_merges(spark, source, "int_listings_with_metrics", Load.CATCH_UP, first_run)
     return table.read().withColumn("refreshed", F.col("computed_in") > 1).drop("computed_in")
 
 
 def replay_monthly_merges(spark: SparkSession, source: str) -> DataFrame:
     """Merge bookings month by month, and return the log of these runs."""
-    warehouse, name = Warehouse.fresh(spark), "int_bookings_enriched"
-    log = warehouse.report("monthly_merges")
-    replay_months(warehouse.table(name), log, *read_models(spark, source).inputs_of(name))
+    warehouse, models = Warehouse.fresh(spark), read_models(spark, source)
+    table, log = warehouse.table("int_bookings_enriched"), warehouse.report("monthly_merges")
+    replay_months(table, log, models["raw_bookings"], models["stg_listings"], models["stg_hosts"])
     return log.read()
 
 
-def elt_full_run(spark: SparkSession, source: str) -> DataFrame:
+def elt_full_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """A whole first run, landed files included; returns the size and test outcome of each table."""
-    files = read_notices(spark, source)
-    run = run_elt(spark, source, working_folder(spark), files=files, retry_delay_seconds=0)
-    return run.table_summary()
+    output, files = warehouse or working_folder(spark), read_notices(spark, source)
+    return run_elt(spark, source, output, files=files, retry_delay_seconds=0).table_summary()
 
 
 def elt_incremental_run(spark: SparkSession, source: str, first_run: date = FIRST_RUN) -> DataFrame:
@@ -91,7 +87,7 @@ def elt_incremental_run(spark: SparkSession, source: str, first_run: date = FIRS
     warehouse = working_folder(spark)
     options = {"load": Load.INCREMENTAL, "retry_delay_seconds": 0}
     run_elt(spark, source, warehouse, until=first_run, run_date=first_run, **options)
-    return run_elt(spark, source, warehouse, **options).tables()["mart_revenue"]
+    return run_elt(spark, source, warehouse, **options).tables["mart_revenue"]
 
 
 def elt_deduplicated_run(spark: SparkSession, source: str) -> DataFrame:
@@ -123,20 +119,7 @@ def elt_rebuild_changed(
     return rebuild_changed(build, changed)
 
 
-class _RecoveryDrill(Run):
-    """A run whose first try at the listing metrics stops between writing and publishing them."""
-
-    def store_model(self, build: Build, name: str) -> None:
-        model = MODELS[name]
-        attempts = Journal(self.warehouse, self.run_id).steps()[model.step]["attempts"]
-        if name == "int_listings_with_metrics" and attempts == 1:
-            self.warehouse.table(name).write(model.build(*build.inputs_of(name)))
-            raise InterruptedError(f"The recovery drill stopped the run before publishing {name}.")
-        super().store_model(build, name)
-
-
 def elt_restart_after_stop(spark: SparkSession, source: str) -> DataFrame:
     """A recovery drill: stop a run midway, let it resume, and return each step's attempts."""
-    raw = read_raw_tables(spark, source)
-    run = _RecoveryDrill(Warehouse.fresh(spark), raw, retry_delay_seconds=0).execute()
+    run = RecoveryDrill(Warehouse.fresh(spark), source, retry_delay_seconds=0).execute()
     return run.step_summary().select("step_no", "step", "attempts", "row_count")

@@ -1 +1 @@
-"""Declared data tests, audits and the quarantine."""
+"""Declared data tests, their runner and the quarantine."""

@@ -1,24 +1,23 @@
-"""Declarative data tests, and a runner that evaluates any number of them in one job.
+"""The kinds of data test that can be declared.
 
-Every test comes down to counting a table's suspect rows by some value. So the runner scans each
-table once, counts for all tests in a single aggregate, and judges the counts. It joins nothing,
-and a hot key is one counter like any other.
+Every test comes down to counting a table's suspect rows by some value, and judging the counts.
+That common form lets ``runner`` evaluate any number of tests in one job.
 """
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.measures import or_zero
 from staylake.operators.joins import unmatched
-from staylake.session import small_frame, union_all
 
-Tables = Mapping[str, DataFrame]
+
+class Tables(Protocol):
+    """Anything that gives a frame for a table's name: a dict, lazy models or a stored build."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -27,7 +26,8 @@ class Check(ABC):
 
     table: str
 
-    # How many failures one value stands for, given its ``occurrences`` and ``parents``.
+    # SQL for the number of failures that one suspect value stands for. It can use the value's
+    # ``occurrences`` in the table, and the number of its ``parents`` in the parent table.
     failures: ClassVar[str] = "occurrences"
 
     @abstractmethod
@@ -35,8 +35,9 @@ class Check(ABC):
         """The value under which a row is counted; null for a row that cannot fail."""
 
     @property
-    def reads(self) -> tuple[str, ...]:
-        return (self.table,)
+    def parent_table(self) -> str | None:
+        """Another table in which the suspect values are looked for."""
+        return None
 
     @property
     def label(self) -> tuple[str, str, str]:
@@ -93,10 +94,11 @@ class Relationship(Check):
         return F.col(self.column)
 
     @property
-    def reads(self) -> tuple[str, ...]:
-        return self.table, self.parent
+    def parent_table(self) -> str:
+        return self.parent
 
     def offending_rows(self, tables: Tables) -> DataFrame:
+        """The rows that name a parent which does not exist."""
         children = tables[self.table].where(F.isnotnull(self.column))
         return unmatched(children, tables[self.parent], self.column)
 
@@ -124,90 +126,5 @@ class Rule(Check):
         return F.when(F.expr(self.violation), "")
 
     def offending_rows(self, tables: Tables) -> DataFrame:
+        """The rows that violate the rule."""
         return tables[self.table].where(self.violation)
-
-
-def offending_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """Each ``value`` on which a test fails, with its number of ``occurrences``."""
-    failing = _count_suspects(checks, tables).where("failures > 0")
-    named = failing.join(F.broadcast(_labels(checks, failing)), "counter")
-    return named.select("test_name", "table_name", "column_name", "value", "occurrences")
-
-
-def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """One row per test, with its ``failures``, whether it ``passed``, and its table's size."""
-    totals = (
-        _count_suspects(checks, tables)
-        .groupBy("counter")
-        .agg(F.sum("failures").alias("failures"), F.sum("occurrences").alias("occurrences"))
-    )
-    labels = _labels(checks, totals)
-    wanted = labels.withColumnRenamed("counter", "own").withColumn(
-        "counter", F.explode(F.array("own", "row_counter"))
-    )
-    is_own = F.col("counter") == F.col("own")
-    return (
-        wanted.join(totals, "counter", "left")
-        .groupBy("own", "test_name", "table_name", "column_name")
-        .agg(
-            or_zero(F.sum(F.when(is_own, F.col("failures")))).alias("failures"),
-            or_zero(F.sum(F.when(~is_own, F.col("occurrences")))).alias("table_rows"),
-        )
-        .withColumn("passed", F.col("failures") == 0)
-        .drop("own")
-    )
-
-
-def _row_counters(checks: Sequence[Check]) -> dict[str, int]:
-    """Tests are counted under their positions; these further numbers count the tables' rows."""
-    tested = dict.fromkeys(check.table for check in checks)
-    return {table: counter for counter, table in enumerate(tested, len(checks))}
-
-
-def _labels(checks: Sequence[Check], beside: DataFrame) -> DataFrame:
-    row_counters = _row_counters(checks)
-    return small_frame(
-        beside.sparkSession,
-        [(counter, row_counters[check.table], *check.label) for counter, check in enumerate(checks)],
-        "counter int, row_counter int, test_name string, table_name string, column_name string",
-    )
-
-
-def _count_suspects(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """Per ``counter`` and ``value``: its ``occurrences``, its ``parents`` and the ``failures``."""
-    probes = defaultdict(list)
-    counters_by_verdict = defaultdict(list)
-    for table, counter in _row_counters(checks).items():
-        probes[table].append((counter, False, F.lit("")))
-    for counter, check in enumerate(checks):
-        counters_by_verdict[check.failures].append(counter)
-        for position, table in enumerate(check.reads):
-            probes[table].append((counter, position > 0, check.suspect().cast("string")))
-    failures = [
-        F.when(F.col("counter").isin(counters), F.expr(verdict))
-        for verdict, counters in counters_by_verdict.items()
-    ]
-    return (
-        union_all(_probe(tables[table], *zip(*probes[table])) for table in probes)
-        .groupBy("counter", "value")
-        .agg(
-            F.count_if(~F.col("is_parent")).alias("occurrences"),
-            F.count_if("is_parent").alias("parents"),
-        )
-        .withColumn("failures", F.coalesce(*failures))
-    )
-
-
-def _probe(
-    table: DataFrame, counters: Sequence[int], is_parent: Sequence[bool], values: Sequence[Column]
-) -> DataFrame:
-    """One row for each non-null value that a row of the table has for a counter."""
-    return (
-        table.select(F.posexplode(F.array(*values)).alias("position", "value"))
-        .where("value IS NOT NULL")
-        .select(
-            F.lit(list(counters))[F.col("position")].alias("counter"),
-            F.lit(list(is_parent))[F.col("position")].alias("is_parent"),
-            "value",
-        )
-    )

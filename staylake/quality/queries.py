@@ -1,55 +1,39 @@
-"""Tests and audits of the raw tables of a source folder and of the models built from them."""
-
-from datetime import date
+"""The declared data tests over the raw tables of a source folder and the models built from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.models.intermediate import listings_with_metrics
-from staylake.models.queries import read_host_performance, read_models, read_revenue
-from staylake.models.staging import read_latest, read_staged
-from staylake.operators.latest import latest
-from staylake.plans.queries import FIRST_RUN, merge_listings_with_metrics
-from staylake.quality import audits, profiles, suite
-from staylake.quality.checks import (
-    AcceptedValues,
-    NotNull,
-    Relationship,
-    Unique,
-    offending_values,
-    run_checks,
-)
+from staylake.models.catalog import MODELS, read_models
+from staylake.operators.frames import union_all
+from staylake.quality import suite
+from staylake.quality.checks import AcceptedValues, NotNull, Relationship, Unique
 from staylake.quality.quarantine import split_bookings
-from staylake.schemas import BOOKINGS, LISTINGS, RATINGS, REVIEWS
-from staylake.session import union_all
-from staylake.sources.raw import read_raw, read_raw_tables
+from staylake.quality.runner import null_counts, offending_values, run_checks
+from staylake.schemas import RATINGS
 from staylake.sources.warehouse import Warehouse
 
 
 def data_test_suite(spark: SparkSession, source: str) -> DataFrame:
     """Run all declared tests and store their results as a report."""
-    results = run_checks(suite.SUITE, read_models(spark, source))
+    results = run_checks(suite.SUITE, read_models(spark, source)).as_frame(spark)
     return Warehouse.fresh(spark).report("test_results").replace(results).drop("table_rows")
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """The missing values of every mandatory column."""
-    results = run_checks(suite.declared(NotNull), read_models(spark, source))
-    return results.selectExpr(
-        "table_name", "column_name", "table_rows AS total_rows", "failures AS null_rows"
-    )
+    return null_counts(suite.declared(NotNull), read_models(spark, source))
 
 
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
     """The keys that occur more than once in a raw, staging or intermediate table."""
     repeated = offending_values(suite.declared(Unique), read_models(spark, source))
-    return repeated.drop("test_name").withColumnRenamed("value", "key_value")
+    return repeated.withColumnRenamed("value", "key_value")
 
 
 def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
     """The room types, booking statuses and ratings that are outside their declared lists."""
     unknown = offending_values(suite.declared(AcceptedValues), read_models(spark, source))
-    return unknown.drop("test_name").withColumnRenamed("value", "bad_value")
+    return unknown.withColumnRenamed("value", "bad_value")
 
 
 def check_relationships(spark: SparkSession, source: str) -> DataFrame:
@@ -58,7 +42,7 @@ def check_relationships(spark: SparkSession, source: str) -> DataFrame:
     return union_all(
         check.offending_rows(models).select(
             F.lit(check.table).alias("table_name"),
-            F.col(suite.MANDATORY_COLUMNS[check.table][0]).alias("child_id"),
+            F.col(*MODELS[check.table].key).alias("child_id"),
             check.column,
         )
         for check in suite.declared(Relationship)
@@ -91,47 +75,6 @@ def check_valid_rating_range(spark: SparkSession, source: str) -> DataFrame:
 
 def quarantine_bookings(spark: SparkSession, source: str) -> DataFrame:
     """Split raw bookings into a clean table and a quarantine, and list the latter with reasons."""
-    raw, listings = read_raw(spark, source, BOOKINGS), read_staged(spark, source, LISTINGS)
-    quarantined = split_bookings(Warehouse.fresh(spark), raw, listings)
+    warehouse, models = Warehouse.fresh(spark), read_models(spark, source)
+    quarantined = split_bookings(warehouse, models["raw_bookings"], models["stg_listings"])
     return quarantined.select("booking_id", "listing_id", "arrived_at", "reasons")
-
-
-def audit_failed_conversions(spark: SparkSession, source: str) -> DataFrame:
-    """How much raw text staging silently turns into null, per typed column."""
-    return profiles.failed_conversions(read_raw_tables(spark, source))
-
-
-def approx_bronze_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Nulls, blanks, longest value and estimated distinct values of every raw column."""
-    return profiles.column_profiles(read_raw_tables(spark, source))
-
-
-def audit_skipped_bookings(spark: SparkSession, source: str) -> DataFrame:
-    """The booking rows that a daily incremental run loses to its high-water mark."""
-    return audits.skipped_bookings(read_staged(spark, source, BOOKINGS))
-
-
-def audit_stale_listing_metrics(
-    spark: SparkSession, source: str, first_run: date = FIRST_RUN
-) -> DataFrame:
-    """The listings whose incrementally merged metrics differ from those of a full refresh."""
-    listings, bookings, reviews = read_models(spark, source).inputs_of("int_listings_with_metrics")
-    fresh = listings_with_metrics(latest(listings, "listing_id"), bookings, reviews)
-    return audits.drifted_listings(merge_listings_with_metrics(spark, source, first_run), fresh)
-
-
-def audit_mart_totals(spark: SparkSession, source: str) -> DataFrame:
-    """The totals of the three marts beside those of staged and of deduplicated bookings."""
-    models = read_models(spark, source)
-    marts = {
-        "mart_listings": models["mart_listings"],
-        "mart_revenue": read_revenue(spark, source),
-        "mart_host_performance": read_host_performance(spark, source),
-    }
-    return audits.reconcile_totals(models["stg_bookings"], marts)
-
-
-def audit_review_links(spark: SparkSession, source: str) -> DataFrame:
-    """The reviews that cannot be traced to a matching stay."""
-    reviews, bookings = (read_latest(spark, source, entity) for entity in (REVIEWS, BOOKINGS))
-    return audits.untraceable_reviews(reviews, bookings)

@@ -43,8 +43,14 @@ class Entity:
 
     @property
     def raw_table(self) -> str:
+        """The name of the append-only table of its deliveries."""
         return f"raw_{self.name}"
 
+    @property
+    def feed_table(self) -> str:
+        """The name of the feed of all its states, which listings and hosts have."""
+        return f"{self.name.removesuffix('s')}_feed"
+
     @property
     def text_columns(self) -> list[str]:
         """The delivered fields and the date of the folder that they were delivered in."""
@@ -58,6 +64,7 @@ class Entity:
 
     @property
     def raw_schema(self) -> StructType:
+        """The text columns, and the time at which a row's file arrived."""
         text = [StructField(name, TEXT) for name in self.text_columns]
         return StructType([*text, StructField("arrived_at", TimestampNTZType())])
 

@@ -1,23 +1,24 @@
-"""Creating a Spark session, and small helpers for working with one."""
+"""Creating a Spark session, and running independent jobs on one side by side."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# No result depends on these, so the library also works in a session that was created elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A whole run generates several hundred classes, and every later run or batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,25 +41,18 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
     return get_session(local | (settings or {}))
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run the Spark jobs of independent items side by side, so that the cluster stays busy.
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the Spark jobs of independent actions at the same time, so that the cluster stays busy.
 
     All of them come to an end before the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in running]
 
 
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A frame of a few literal rows, handed over through Arrow so that no Python worker starts."""
-    struct = StructType.fromDDL(schema)
-    columns = {name: [row[at] for row in rows] for at, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply one action to each of several items, side by side."""
+    return side_by_side(spark, *(partial(action, item) for item in items))

@@ -62,6 +62,7 @@ class Scratch:
         file_system.delete(folder, True)
 
     def new_folder(self) -> str:
+        """An unused location within this job's folder."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -89,6 +90,7 @@ class Ledger:
         return int(entries[-1].getPath().getName().removesuffix(".json")) if entries else 0
 
     def read(self, number: int) -> dict:
+        """The entry of that number."""
         stream = self._file_system.open(self._entry(number))
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -96,6 +98,7 @@ class Ledger:
             stream.close()
 
     def write(self, number: int, entry: dict) -> None:
+        """Add an entry by renaming a finished draft. Fails if the number is taken."""
         draft = self._folder.suffix(f"/{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:

@@ -3,30 +3,39 @@
 A source folder holds each of them as a Parquet file or folder called ``<table>.parquet``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.schemas import ENTITIES, HOSTS, LISTINGS, Entity
+from staylake.schemas import Entity
 
-_FEEDS = {LISTINGS.name: "listing_feed", HOSTS.name: "host_feed"}
+# Gives an entity's raw rows, wherever they are kept.
+RawReader = Callable[[Entity], DataFrame]
 
+# A stream that has fallen behind catches up in batches of this size.
+MAX_BATCH_BYTES = 64 << 30
 
-def read_raw(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
-    """The append-only table of an entity's deliveries."""
-    return spark.read.schema(entity.raw_schema).parquet(f"{source}/{entity.raw_table}.parquet")
+
+def table_location(source: str, name: str) -> str:
+    """Where a source folder keeps a table."""
+    return f"{source}/{name}.parquet"
 
 
-def read_raw_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """All four raw tables by name."""
-    return {entity.raw_table: read_raw(spark, source, entity) for entity in ENTITIES}
+def read_raw(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
+    """The append-only table of an entity's deliveries."""
+    return spark.read.schema(entity.raw_schema).parquet(table_location(source, entity.raw_table))
 
 
 def read_feed(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
     """Every state that was ever delivered for listings or hosts, in the raw table's columns."""
-    return spark.read.schema(entity.raw_schema).parquet(f"{source}/{_FEEDS[entity.name]}.parquet")
+    return spark.read.schema(entity.raw_schema).parquet(table_location(source, entity.feed_table))
+
+
+def raw_reader(spark: SparkSession, source: str, until: date | None = None) -> RawReader:
+    """A reader of a source folder's raw tables, as they are or as they were before a day."""
+    return lambda entity: arrived_before(read_raw(spark, source, entity), until)
 
 
 def moment(value: date | str) -> Column:
@@ -37,8 +46,3 @@ def moment(value: date | str) -> Column:
 def arrived_before(rows: DataFrame, until: date | None) -> DataFrame:
     """The rows that a run at the start of that day would have seen; all of them for None."""
     return rows if until is None else rows.where(F.col("arrived_at") < moment(until))
-
-
-def tables_before(tables: Mapping[str, DataFrame], until: date | None) -> dict[str, DataFrame]:
-    """``arrived_before`` for each of several tables."""
-    return {name: arrived_before(rows, until) for name, rows in tables.items()}

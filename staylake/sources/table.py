@@ -8,8 +8,9 @@ see the old version or the new one, and a merge can carry untouched files over w
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,11 @@ def with_load_time(rows: DataFrame) -> DataFrame:
     return rows if LOADED_AT in rows.columns else rows.withColumn(LOADED_AT, F.current_timestamp())
 
 
+def file_path() -> Column:
+    """For a row of ``Table.scan``, the file that it lies in, as ``Files`` names it."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
 @dataclass(frozen=True)
 class Files:
     """Parquet files of one schema, by their paths within a table's data folder."""
@@ -31,12 +37,15 @@ class Files:
     paths: frozenset[str]
 
     def only(self, paths: Iterable[str]) -> "Files":
+        """Those of these files that have one of the paths."""
         return Files(self.schema, self.paths.intersection(paths))
 
     def without(self, other: "Files") -> "Files":
+        """These files except the other ones."""
         return Files(self.schema, self.paths - other.paths)
 
     def plus(self, other: "Files") -> "Files":
+        """These files and the other ones, which must have the same columns and types."""
         if other.schema.simpleString() != self.schema.simpleString():
             raise ValueError(
                 f"Rows of {other.schema.simpleString()} do not fit a table of "
@@ -58,6 +67,14 @@ class Version:
     notes: dict = field(default_factory=dict)
 
 
+class Change(NamedTuple):
+    """The rows of the files that a table has kept, removed and added since an earlier version."""
+
+    kept: DataFrame
+    removed: DataFrame
+    added: DataFrame
+
+
 class Table:
     """A versioned Parquet table, for one writer at a time and any number of readers."""
 
@@ -67,6 +84,7 @@ class Table:
         self._manifests = Ledger(spark, f"{location}/versions")
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self._manifests.last_number() > 0
 
     def version(self, number: int | None = None) -> Version:
@@ -79,6 +97,7 @@ class Table:
         return Version(number, files, manifest["notes"])
 
     def note(self, name: str, default=None):
+        """One of the current version's notes."""
         return self.version().notes.get(name, default)
 
     def read(self, files: Files | None = None) -> DataFrame:
@@ -93,11 +112,16 @@ class Table:
         locations = [f"{self.location}/data/{path}" for path in sorted(files.paths)]
         return self.spark.read.schema(files.schema).parquet(*locations)
 
-    def last_change(self) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that the current version dropped, and of those that it added."""
+    def change_since(self, earlier: Version | None = None) -> Change:
+        """How the current version differs from an earlier one, by default the one before it."""
         current = self.version()
-        before = self.version(current.number - 1).files or current.files.only([])
-        return self.read(before.without(current.files)), self.read(current.files.without(before))
+        earlier = earlier or self.version(current.number - 1)
+        before, now = earlier.files or current.files.only([]), current.files
+        return Change(
+            kept=self.read(now.only(before.paths)),
+            removed=self.read(before.without(now)),
+            added=self.read(now.without(before)),
+        )
 
     def write(self, rows: DataFrame) -> Files:
         """Store rows without showing them to readers yet."""
@@ -110,7 +134,7 @@ class Table:
         return Files(stamped.schema, frozenset(f"{folder}/{name}" for name in names))
 
     def publish(self, files: Files, base: Version, **notes) -> Version:
-        """Make ``files`` the table's content. Fails if ``base`` is no longer the current version."""
+        """Make ``files`` the table's content. Fails if ``base`` is not the current version."""
         version = Version(base.number + 1, files, base.notes | notes)
         manifest = {
             "schema": files.schema.jsonValue(),
@@ -125,8 +149,11 @@ class Table:
         base = self.version()
         return self.read(self.publish(self.write(rows), base, **notes).files)
 
-    def append(self, rows: DataFrame, base: Version | None = None, **notes) -> None:
-        """Publish ``rows`` beside those that the table holds, or held at the version ``base``."""
-        base = base or self.version()
-        added = self.write(rows)
-        self.publish(base.files.plus(added) if base.files else added, base, **notes)
+    def append(self, rows: DataFrame, **notes) -> Version:
+        """Publish ``rows`` beside those that the table holds."""
+        base = self.version()
+        return self.add_files(self.write(rows), base, **notes)
+
+    def add_files(self, files: Files, base: Version, **notes) -> Version:
+        """Publish written files beside those of ``base``."""
+        return self.publish(base.files.plus(files) if base.files else files, base, **notes)

@@ -11,6 +11,7 @@ _LAYER_OF_PREFIX = {"raw": "bronze", "mart": "gold"}
 
 
 def layer_of(table_name: str) -> str:
+    """Raw tables are Bronze, marts are Gold, and everything between them is Silver."""
     return _LAYER_OF_PREFIX.get(table_name.partition("_")[0], "silver")
 
 
@@ -34,6 +35,7 @@ class Warehouse:
         return cls(spark, working_folder(spark))
 
     def table(self, name: str, layer: str | None = None) -> Table:
+        """A table in the given layer, or in the one that its name implies."""
         return Table(self.spark, f"{self.root}/{layer or layer_of(name)}/{name}")
 
     def report(self, name: str) -> Table:
@@ -43,3 +45,8 @@ class Warehouse:
     def model_folder(self, name: str) -> str:
         """Where a fitted model is saved."""
         return f"{self.root}/fitted_models/{name}"
+
+
+def store_alone(name: str, rows: DataFrame, layer: str | None = None) -> DataFrame:
+    """Store rows as the only table of a fresh warehouse, and return them as stored."""
+    return Warehouse.fresh(rows.sparkSession).table(name, layer).replace(rows)

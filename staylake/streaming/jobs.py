@@ -1,9 +1,10 @@
 """The streaming jobs. Each returns a writer, to be started with a trigger of the caller's choice.
 
 Rows may be months late and none may be dropped, so no watermark could ever expire state. The state
-of these jobs is therefore as large as a table and is kept as one: in Parquet on shared storage,
-where a batch reads only key columns and rewrites only touched files, and where a hot key is
-aggregated or split like in any batch job. No result depends on how rows fall into batches.
+of these jobs is therefore as large as a table, and is kept as one: in Parquet on shared storage,
+where a batch reads only key columns and rewrites only touched files. Unlike with a state store,
+adaptive execution stays on, so a hot key is aggregated or split as in any batch job. No result
+depends on how rows fall into batches.
 
 Static inputs are read again for every batch, so pass them as stored tables, one row per key.
 """
@@ -17,11 +18,12 @@ from staylake.ingest.bronze import Bronze
 from staylake.models.intermediate import enrich_deliveries
 from staylake.models.revenue import MARKET, revenue_figures, tally
 from staylake.models.staging import stage_bookings, stage_reviews
+from staylake.operators.frames import union_all
 from staylake.operators.joins import lookup, matching
-from staylake.operators.latest import latest, superseding
-from staylake.operators.merge import replace_groups, upsert
+from staylake.operators.latest import latest
+from staylake.operators.merge import merge_groups, replace_groups
 from staylake.quality.quarantine import daily_violations
-from staylake.session import concurrently, union_all
+from staylake.session import side_by_side
 from staylake.sources.table import Table
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming.sinks import (
@@ -29,24 +31,12 @@ from staylake.streaming.sinks import (
     append_unseen,
     contains_batch,
     into_table,
-    last_append,
+    state_table,
 )
 
 ATTRIBUTION_COLUMNS = ["review_id", "booking_id", "host_id", "rating", "reviewed_at"]
 
 
-def _state(table: Table, name: str) -> Table:
-    """A table that only the job behind ``table`` uses."""
-    return Table(table.spark, f"{table.location}/state/{name}")
-
-
-def _news(table: Table, bookings: DataFrame) -> DataFrame:
-    """The staged bookings of a batch that are later than what a table holds for their ids."""
-    if table.exists():
-        return superseding(bookings, table.read(), "booking_id")
-    return latest(bookings, "booking_id")
-
-
 def auto_ingest(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load arriving files into Bronze, whose file log keeps a path from being loaded twice."""
     bronze = Bronze(warehouse)
@@ -59,9 +49,11 @@ def merge_bookings(
 ) -> DataStreamWriter:
     """Keep a table of the latest delivery of each booking, enriched with its listing and host."""
 
+    def latest_enriched(deliveries: DataFrame) -> DataFrame:
+        return enrich_deliveries(latest(deliveries, "booking_id"), listings, hosts)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich_deliveries(_news(table, stage_bookings(batch)), listings, hosts)
-        upsert(table, enriched, "booking_id", batch_id=batch_id)
+        merge_groups(table, stage_bookings(batch), "booking_id", latest_enriched, batch_id=batch_id)
 
     return into_table(raw, table, apply)
 
@@ -72,15 +64,17 @@ def maintain_history(deliveries: DataFrame, table: Table, tracking: Tracking) ->
     A late row can turn a delivery that changed nothing into a change, so the job remembers every
     day's state, and derives all versions afresh for the keys in a batch.
     """
-    states, key = _state(table, "daily_states"), tracking.key
+    states, key = state_table(table, "daily_states"), tracking.key
+
+    def one_per_day(rows: DataFrame) -> DataFrame:
+        return daily_states(rows, tracking)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not contains_batch(states, batch_id):
-            known = [matching(states.read(), batch, key)] if states.exists() else []
-            merged = daily_states(union_all([batch, *known]), tracking)
-            replace_groups(states, merged, key, batch_id=batch_id)
-        versions = versions_of(matching(states.read(), batch, key), tracking)
-        replace_groups(table, versions, key, batch_id=batch_id)
+            merge_groups(states, batch, key, one_per_day, batch_id=batch_id)
+        # That merge has put all states of the batch's keys into the files that it added.
+        versions = versions_of(matching(states.change_since().added, batch, key), tracking)
+        replace_groups(table, versions, key, keys=batch, batch_id=batch_id)
 
     return into_table(deliveries, table, apply)
 
@@ -91,14 +85,17 @@ def maintain_revenue(raw: DataFrame, table: Table, listings: DataFrame) -> DataS
     The totals gain what the merge of a batch wrote and lose what it replaced, so a correction
     takes back the earlier contribution even from another market or month.
     """
-    bookings, totals = _state(table, "bookings"), _state(table, "totals")
+    bookings, totals = state_table(table, "bookings"), state_table(table, "totals")
     markets = listings.select("listing_id", *MARKET, F.lit(True).alias("is_listed"))
 
+    def latest_placed(deliveries: DataFrame) -> DataFrame:
+        return lookup(latest(deliveries, "booking_id"), markets, "listing_id")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not contains_batch(bookings, batch_id):
-            placed = lookup(_news(bookings, stage_bookings(batch)), markets, "listing_id")
-            upsert(bookings, placed, "booking_id", batch_id=batch_id)
-        removed, added = bookings.last_change()
+            staged = stage_bookings(batch)
+            merge_groups(bookings, staged, "booking_id", latest_placed, batch_id=batch_id)
+        _, removed, added = bookings.change_since()
         signed = added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
         change = tally(signed.where("is_listed"), MARKET, F.col("sign"))
         accumulate(totals, change, [*MARKET, "month"], batch_id)
@@ -114,9 +111,10 @@ def append_reviews(raw: DataFrame, table: Table) -> DataStreamWriter:
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        reviews = stage_reviews(batch).drop("arrived_at")
+        reviews = stage_reviews(batch).drop("arrived_at").distinct()
         digest = F.unhex(F.sha2(F.to_json(F.struct(*reviews.columns)), 256))
-        append_unseen(table, reviews.withColumn("digest", digest), "review_id", ["digest"], batch_id)
+        marked = reviews.withColumn("digest", digest)
+        append_unseen(table, marked, batch.select("review_id"), ["digest"], batch_id)
 
     return into_table(raw, table, apply)
 
@@ -130,38 +128,36 @@ def monitor_bookings(raw: DataFrame, table: Table, listings: DataFrame) -> DataS
     return into_table(raw, table, apply)
 
 
-def attribute_reviews(raw_reviews: DataFrame, raw_bookings: DataFrame, table: Table) -> DataStreamWriter:
+def attribute_reviews(
+    raw_reviews: DataFrame, raw_bookings: DataFrame, table: Table
+) -> DataStreamWriter:
     """Append each review with each host that its booking names, whichever arrives first.
 
     Both sides are remembered without repeats, so a match is new exactly if one of its sides is.
     """
-    reviews, hosts = _state(table, "reviews"), _state(table, "booking_hosts")
+    reviews, hosts = state_table(table, "reviews"), state_table(table, "booking_hosts")
+    review_details, host_details = ["review_id", "rating", "reviewed_at"], ["host_id"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = {
-            reviews: stage_reviews(batch.where("is_review AND booking_id IS NOT NULL")).select(
-                "booking_id", "review_id", "rating", "reviewed_at"
-            ),
-            hosts: stage_bookings(batch.where("NOT is_review AND host_id IS NOT NULL")).select(
-                "booking_id", "host_id"
-            ),
-        }
-
-        def remember(side: Table) -> None:
-            append_unseen(side, arrived[side], "booking_id", arrived[side].columns[1:], batch_id)
-
-        concurrently(table.spark, remember, arrived)
-        old_reviews, new_reviews = last_append(reviews)
-        _, new_hosts = last_append(hosts)
+        def remember(side: Table, details: list[str]) -> None:
+            rows = batch.where(F.isnotnull(details[0])).select("booking_id", *details)
+            append_unseen(side, rows.distinct(), rows.select("booking_id"), details, batch_id)
+
+        side_by_side(
+            table.spark,
+            lambda: remember(reviews, review_details),
+            lambda: remember(hosts, host_details),
+        )
+        earlier_reviews, _, new_reviews = reviews.change_since()
         matches = [
             lookup(new_reviews, hosts.read(), "booking_id", "inner"),
-            lookup(old_reviews, new_hosts, "booking_id", "inner"),
+            lookup(earlier_reviews, hosts.change_since().added, "booking_id", "inner"),
         ]
         table.append(union_all(matches).select(ATTRIBUTION_COLUMNS), batch_id=batch_id)
 
-    # The two streams travel as one, so that a batch covers both. Review texts are not even read.
+    # The two streams travel as one, so that a batch covers both. A row has one side's details.
     sides = [
-        raw_reviews.withColumns({"is_review": F.lit(True), "review_text": F.lit("")}),
-        raw_bookings.withColumn("is_review", F.lit(False)),
+        stage_reviews(raw_reviews).select("booking_id", *review_details),
+        stage_bookings(raw_bookings).select("booking_id", *host_details),
     ]
-    return into_table(union_all(sides), table, apply)
+    return into_table(union_all(sides).where("booking_id IS NOT NULL"), table, apply)

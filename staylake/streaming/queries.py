@@ -1,18 +1,22 @@
-"""Each streaming job, backfilled from a source folder with stops between the batches."""
+"""Each streaming job, backfilled from a source folder in several batches with a stop between."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.history.versions import LISTING_HISTORY
 from staylake.ingest.bronze import Bronze
-from staylake.ingest.landing import read_notices
+from staylake.ingest.landing import NOTICE_SCHEMA, NOTICE_TABLE
 from staylake.models.intermediate import ENRICHED_COLUMNS
 from staylake.models.staging import read_latest, read_staged
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, REVIEWS, Entity
 from staylake.session import concurrently
-from staylake.sources.raw import read_feed, read_raw
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming import jobs
-from staylake.streaming.inbox import replay
+from staylake.streaming.arrivals import backfill
+
+_BOOKINGS = {BOOKINGS.raw_table: BOOKINGS.raw_schema}
+_REVIEWS = {REVIEWS.raw_table: REVIEWS.raw_schema}
 
 
 def _dimension(warehouse: Warehouse, source: str, entity: Entity) -> DataFrame:
@@ -24,7 +28,8 @@ def _dimension(warehouse: Warehouse, source: str, entity: Entity) -> DataFrame:
 def stream_auto_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Load landed files into Bronze as they arrive; returns the bookings loaded."""
     warehouse = Warehouse.fresh(spark)
-    replay([read_notices(spark, source)], lambda files: jobs.auto_ingest(files, warehouse))
+    job = partial(jobs.auto_ingest, warehouse=warehouse)
+    backfill(spark, source, {NOTICE_TABLE: NOTICE_SCHEMA}, job)
     return Bronze(warehouse).read(BOOKINGS).drop("arrived_at")
 
 
@@ -32,46 +37,45 @@ def stream_merge_bookings(spark: SparkSession, source: str) -> DataFrame:
     """Upsert arriving bookings, enriched with listing and host details."""
     warehouse = Warehouse.fresh(spark)
     table = warehouse.table("live_bookings_enriched")
-    static = concurrently(spark, lambda kind: _dimension(warehouse, source, kind), [LISTINGS, HOSTS])
-    replay([read_raw(spark, source, BOOKINGS)], lambda raw: jobs.merge_bookings(raw, table, *static))
+    listings, hosts = concurrently(spark, partial(_dimension, warehouse, source), [LISTINGS, HOSTS])
+    backfill(spark, source, _BOOKINGS, lambda raw: jobs.merge_bookings(raw, table, listings, hosts))
     return table.read().select(ENRICHED_COLUMNS)
 
 
 def stream_listing_history(spark: SparkSession, source: str) -> DataFrame:
     """Maintain the history of listings as deliveries arrive, late ones included."""
     table = Warehouse.fresh(spark).table("live_listing_history")
-    feed = read_feed(spark, source, LISTINGS)
-    replay([feed], lambda deliveries: jobs.maintain_history(deliveries, table, LISTING_HISTORY))
+    job = partial(jobs.maintain_history, table=table, tracking=LISTING_HISTORY)
+    backfill(spark, source, {LISTINGS.feed_table: LISTINGS.raw_schema}, job)
     return table.read()
 
 
 def stream_revenue_mart(spark: SparkSession, source: str) -> DataFrame:
     """Keep the revenue mart live, taking back what corrected bookings had contributed."""
     warehouse = Warehouse.fresh(spark)
-    table, listings = warehouse.table("live_revenue", "gold"), _dimension(warehouse, source, LISTINGS)
-    bookings = read_raw(spark, source, BOOKINGS)
-    replay([bookings], lambda raw: jobs.maintain_revenue(raw, table, listings))
+    table = warehouse.table("live_revenue", "gold")
+    listings = _dimension(warehouse, source, LISTINGS)
+    backfill(spark, source, _BOOKINGS, lambda raw: jobs.maintain_revenue(raw, table, listings))
     return table.read()
 
 
 def stream_stage_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Stage reviews as they arrive and append them to Silver, dropping redelivered copies."""
     table = Warehouse.fresh(spark).table("live_reviews")
-    replay([read_raw(spark, source, REVIEWS)], lambda raw: jobs.append_reviews(raw, table))
+    backfill(spark, source, _REVIEWS, lambda raw: jobs.append_reviews(raw, table))
     return table.read().drop("digest")
 
 
 def stream_booking_checks(spark: SparkSession, source: str) -> DataFrame:
     """Count the test violations of arriving bookings per day."""
     table = Warehouse.fresh(spark).report("live_booking_checks")
-    bookings, listings = read_raw(spark, source, BOOKINGS), read_staged(spark, source, LISTINGS)
-    replay([bookings], lambda raw: jobs.monitor_bookings(raw, table, listings))
+    listings = read_staged(spark, source, LISTINGS)
+    backfill(spark, source, _BOOKINGS, lambda raw: jobs.monitor_bookings(raw, table, listings))
     return table.read()
 
 
 def stream_reviews_to_hosts(spark: SparkSession, source: str) -> DataFrame:
     """Attribute arriving reviews to hosts through arriving bookings."""
     table = Warehouse.fresh(spark).table("live_host_reviews")
-    tables = [read_raw(spark, source, entity) for entity in (REVIEWS, BOOKINGS)]
-    replay(tables, lambda reviews, bookings: jobs.attribute_reviews(reviews, bookings, table))
+    backfill(spark, source, _REVIEWS | _BOOKINGS, partial(jobs.attribute_reviews, table=table))
     return table.read()

@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staylake.operators.joins import matching
 from staylake.sources.table import Table
 
 
+def state_table(table: Table, name: str) -> Table:
+    """A table that only the job behind ``table`` uses."""
+    return Table(table.spark, f"{table.location}/state/{name}")
+
+
 def contains_batch(table: Table, batch_id: int) -> bool:
+    """Whether a batch has been applied to the table."""
     return table.note("batch_id", -1) >= batch_id
 
 
@@ -39,32 +46,24 @@ def accumulate(table: Table, change: DataFrame, key: Sequence[str], batch_id: in
     if contains_batch(table, batch_id):
         return
     rows = table.read().unionByName(change) if table.exists() else change
-    sums = [
-        F.sum(field.name).cast(field.dataType).alias(field.name) for field in change.drop(*key).schema
-    ]
+    measures = change.drop(*key).schema
+    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
     table.replace(rows.groupBy(*key).agg(*sums), batch_id=batch_id)
 
 
 def append_unseen(
-    table: Table, rows: DataFrame, key: str, identity: Sequence[str], batch_id: int
+    table: Table, rows: DataFrame, keys: DataFrame, details: Sequence[str], batch_id: int
 ) -> None:
-    """Append the rows whose ``key`` and ``identity`` columns equal those of no stored row.
+    """Append those of the distinct ``rows`` whose key and ``details`` no stored row has.
 
-    Null equals null in ``identity``. Only these columns of the table are read, and only its rows
-    that share a key with the batch are shuffled.
+    ``keys`` holds the key column of the batch. Null equals null in the details. Only these columns
+    of the table are read, and only its rows with one of the keys are compared.
     """
     if contains_batch(table, batch_id):
         return
-    unseen = rows.distinct()
+    unseen = rows
     if table.exists():
-        marks = F.struct(*identity).alias("_identity")
-        rivals = table.read().select(key, marks).join(rows.select(key).distinct(), key, "left_semi")
-        unseen = unseen.select("*", marks).join(rivals, [key, "_identity"], "left_anti")
+        identity = F.struct(*keys.columns, *details).alias("_identity")
+        seen = matching(table.read(), keys, keys.columns).select(identity)
+        unseen = rows.select("*", identity).join(seen, "_identity", "left_anti")
     table.append(unseen.select(rows.columns), batch_id=batch_id)
-
-
-def last_append(table: Table) -> tuple[DataFrame, DataFrame]:
-    """An append-only table as the rows it had before its last append, and those which that added."""
-    current = table.version()
-    before = table.version(current.number - 1).files or current.files.only([])
-    return table.read(before), table.read(current.files.without(before))

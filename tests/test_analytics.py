@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 from staylake.analytics import queries
 from staylake.history.queries import report_price_history
 from staylake.operators.components import connected_components
+from staylake.operators.frames import small_frame
 from staylake.quality.queries import approx_bronze_profile
 from staylake.schemas import ENTITIES
-from staylake.session import small_frame
 from tests.compare import assert_same_rows, latest_records, stated_records
 from tests.datasets import read_table
 

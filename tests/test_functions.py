@@ -13,8 +13,8 @@ from staylake.functions.measures import rounded_ratio
 from staylake.functions.sketches import estimate, sketch
 from staylake.functions.text import lower_trimmed, title_case
 from staylake.models.performance import occupancy_rate, performance_tier
+from staylake.operators.frames import small_frame
 from staylake.schemas import MEAN_RATING, PRICE, WHOLE
-from staylake.session import small_frame
 from tests import datasets
 
 

@@ -13,8 +13,8 @@ from staylake.learning.forecast import forecast, listing_months, market_outlook
 from staylake.learning.rating_weights import sub_rating_weights
 from staylake.learning.segments import host_segments
 from staylake.models.staging import read_latest
+from staylake.operators.frames import small_frame
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, SUB_RATINGS
-from staylake.session import small_frame
 from staylake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, latest_records, stated_records
 

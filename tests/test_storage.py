@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from staylake.operators.frames import small_frame
 from staylake.operators.merge import DuplicateKeyError, replace_groups, upsert, with_outcome
-from staylake.session import small_frame
 from staylake.sources.folders import ConcurrentWriteError, Scratch, working_folder
 from staylake.sources.table import LOADED_AT, Table
 from tests.compare import assert_same_rows
