@@ -55,8 +55,8 @@ def bookings_by_host_status(bookings: DataFrame, history: DataFrame) -> DataFram
     """Bookings and revenue per month of booking and status that the host had on that day."""
     dated = bookings.where(F.col("created_at").isNotNull())
     status = (
-        F.when(F.col("version").isNull(), "unknown")
-        .when(F.col("version.is_superhost"), "superhost")
+        F.when(F.isnull("version_from"), "unknown")
+        .when(F.col("is_superhost"), "superhost")
         .otherwise("regular")
     )
     earned = F.when(is_earning(), F.col("total_price_usd"))

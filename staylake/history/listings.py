@@ -108,12 +108,12 @@ def paid_against_listed(bookings: DataFrame, history: DataFrame) -> DataFrame:
     """Each booking's price per night beside the price that was listed on the day it was made."""
     versions = typed_listing_versions(history)
     paid = F.when(F.col("nights") > 0, ratio(F.col("total_price_usd"), F.col("nights")))
-    listed = F.col("version.price_usd")
+    listed = F.col("price_usd")
     return with_version_on(bookings, versions, "listing_id", "created_at", ["price_usd"]).select(
         "booking_id",
         "listing_id",
         "created_at",
-        F.col("version.valid_from").alias("version_from"),
+        "version_from",
         listed.alias("listed_price_usd"),
         paid.alias("paid_per_night_usd"),
         ratio(paid, listed).alias("price_ratio"),
