@@ -1,8 +1,8 @@
 """Finding host accounts that belong together."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from staylake.functions.sql import named
 from staylake.operators.components import connected_components
 from staylake.operators.joins import lookup, matching
 from staylake.sources.folders import Scratch
@@ -14,23 +14,19 @@ def account_groups(hosts: DataFrame, listing_deliveries: DataFrame, scratch: Scr
     Accounts are linked by a shared e-mail address or by having held the same listing, and links
     chain to any depth. The result lasts as long as ``scratch`` does.
     """
-    addressed = hosts.where(F.col("host_email").contains("@"))
-    held = listing_deliveries.where("listing_id IS NOT NULL").select("listing_id", "host_id")
-    links = _links(addressed, "host_email").union(_links(matching(held, hosts, "host_id"), "listing_id"))
+    addressed = hosts.where("contains(host_email, '@')")
+    held = matching(listing_deliveries.where("listing_id IS NOT NULL"), hosts, "host_id")
+    links = _links(addressed, "host_email").union(_links(held, "listing_id"))
     members = connected_components(links, scratch).withColumnRenamed("node", "host_id")
-    groups = members.groupBy("component").agg(
-        F.min("host_id").alias("_least"), F.count("*").alias("_size")
-    )
+    groups = members.groupBy("component").agg(*named(_least="min(host_id)", _size="count(*)"))
     accounts = hosts.select("host_id").distinct()
     return accounts.join(lookup(members, groups, "component"), "host_id", "left").select(
-        "host_id",
-        F.coalesce("_least", "host_id").alias("group_id"),
-        F.coalesce("_size", F.lit(1)).alias("group_size"),
+        "host_id", *named(group_id="coalesce(_least, host_id)", group_size="coalesce(_size, 1)")
     )
 
 
 def _links(rows: DataFrame, shared: str) -> DataFrame:
     """Link the accounts that share a value to the least of them, rather than to one another."""
-    holders = rows.select(shared, F.col("host_id").alias("a")).distinct()
-    hubs = holders.groupBy(shared).agg(F.min("a").alias("b"), F.count("*").alias("_holders"))
+    holders = rows.selectExpr(shared, "host_id AS a").distinct()
+    hubs = holders.groupBy(shared).agg(*named(b="min(a)", _holders="count(*)"))
     return lookup(holders, hubs.where("_holders > 1"), shared, "inner").select("a", "b")

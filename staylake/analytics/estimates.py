@@ -1,10 +1,10 @@
 """Distinct counts and quantiles from summaries of bounded size, which tasks merge."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from staylake.functions.measures import is_earning, month_label
+from staylake.functions.measures import IS_EARNING, month_label
 from staylake.functions.sketches import combined, estimate, sketch
+from staylake.functions.sql import literal, named
 from staylake.operators.joins import lookup
 
 _QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
@@ -16,15 +16,12 @@ _GRAINS = ["city_month", "city", "month", "all"]
 
 def host_activity(bookings: DataFrame) -> DataFrame:
     """Each host's booking rows, with estimates of their distinct listings and guests."""
-    return (
-        bookings.where("host_id IS NOT NULL")
-        .groupBy("host_id")
-        .agg(
-            F.count("*").alias("booking_rows"),
-            estimate(sketch("listing_id")).alias("active_listings"),
-            estimate(sketch("guest_id")).alias("guests"),
-        )
+    figures = named(
+        booking_rows="count(*)",
+        active_listings=estimate(sketch("listing_id")),
+        guests=estimate(sketch("guest_id")),
     )
+    return bookings.where("host_id IS NOT NULL").groupBy("host_id").agg(*figures)
 
 
 def guest_summaries(bookings: DataFrame, listings: DataFrame) -> DataFrame:
@@ -32,33 +29,30 @@ def guest_summaries(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     visits = bookings.where("guest_id IS NOT NULL AND check_in IS NOT NULL")
     return (
         lookup(visits, listings.select("listing_id", "city"), "listing_id", "inner")
-        .groupBy("city", month_label("check_in").alias("booking_month"))
-        .agg(F.count("*").alias("booking_rows"), sketch("guest_id").alias("guest_sketch"))
+        .groupBy("city", *named(booking_month=month_label("check_in")))
+        .agg(*named(booking_rows="count(*)", guest_sketch=sketch("guest_id")))
     )
 
 
 def guest_reach(summaries: DataFrame) -> DataFrame:
     """Distinct guests per city and month, per city, per month and overall, from the summaries."""
-    return (
-        summaries.cube("city", "booking_month")
-        .agg(
-            F.lit(_GRAINS)[F.grouping_id()].alias("grain"),
-            F.sum("booking_rows").alias("booking_rows"),
-            estimate(combined("guest_sketch")).alias("guests"),
-        )
-        .select("grain", "city", "booking_month", "booking_rows", "guests")
+    figures = named(
+        grain=f"{literal(_GRAINS)}[grouping_id()]",
+        booking_rows="sum(booking_rows)",
+        guests=estimate(combined("guest_sketch")),
     )
+    totals = summaries.cube("city", "booking_month").agg(*figures)
+    return totals.select("grain", "city", "booking_month", "booking_rows", "guests")
 
 
 def value_quantiles(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """Quantiles of what earning bookings cost, per city and room type. Inputs have unique ids."""
-    priced = bookings.where(is_earning() & F.isnotnull("total_price_usd"))
-    quantiles = F.percentile_approx("total_price_usd", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    priced = bookings.where(f"{IS_EARNING} AND total_price_usd IS NOT NULL")
+    shares = literal([*_QUANTILES.values()])
+    estimates = f"percentile_approx(total_price_usd, {shares}, {_QUANTILE_ACCURACY})"
+    quantiles = {name: f"{estimates}[{position}]" for position, name in enumerate(_QUANTILES)}
     return (
         lookup(priced, listings.select("listing_id", "city", "room_type"), "listing_id", "inner")
         .groupBy("city", "room_type")
-        .agg(
-            F.count("*").alias("bookings"),
-            *(quantiles[position].alias(name) for position, name in enumerate(_QUANTILES)),
-        )
+        .agg(*named(bookings="count(*)", **quantiles))
     )

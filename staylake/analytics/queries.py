@@ -1,12 +1,14 @@
 """Reports and analyses computed straight from the raw tables of a source folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.analytics import estimates, reports, stays
+from staylake.analytics import demand, estimates, reports, stays
 from staylake.analytics.accounts import account_groups
 from staylake.models.catalog import read_deduplicated_hosts, read_models
+from staylake.models.revenue import PLACE
 from staylake.models.staging import read_latest, read_staged
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
 from staylake.sources.folders import Scratch
@@ -14,6 +16,11 @@ from staylake.sources.raw import read_feed
 from staylake.sources.warehouse import store_alone
 
 EARLIER_BUILD = date(2024, 10, 1)
+PACE_DAYS = (180, 120, 90, 60, 30, 14, 7, 0)
+
+
+def _stays(spark: SparkSession, source: str, also: Sequence[str] = ()) -> DataFrame:
+    return stays.current_stays(read_staged(spark, source, BOOKINGS), also)
 
 
 def report_listings_by_revenue(spark: SparkSession, source: str) -> DataFrame:
@@ -70,17 +77,42 @@ def host_tier_moves(spark: SparkSession, source: str, since: date = EARLIER_BUIL
 
 def nightly_occupancy(spark: SparkSession, source: str) -> DataFrame:
     """Monthly occupancy per listing in nights, with revenue spread over the nights stayed."""
-    return stays.monthly_occupancy(stays.current_stays(read_staged(spark, source, BOOKINGS)))
+    return stays.monthly_occupancy(_stays(spark, source))
 
 
 def audit_overlapping_stays(spark: SparkSession, source: str) -> DataFrame:
     """Double bookings: stays that share a night with another stay at the same listing."""
-    return stays.overlapping_stays(stays.current_stays(read_staged(spark, source, BOOKINGS)))
+    return stays.overlapping_stays(_stays(spark, source))
+
+
+def city_yield(spark: SparkSession, source: str) -> DataFrame:
+    """Occupancy and revenue per booked and per listed night, for each city and month."""
+    listings = read_latest(spark, source, LISTINGS)
+    return stays.market_yield(nightly_occupancy(spark, source), listings)
+
+
+def vacancy_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """The empty nights between stays, and whether a listing's minimum stay keeps them empty."""
+    listings = read_latest(spark, source, LISTINGS, ["min_nights"])
+    return stays.gaps_between_stays(_stays(spark, source), listings)
+
+
+def booking_pace(
+    spark: SparkSession, source: str, days_ahead: Sequence[int] = PACE_DAYS
+) -> DataFrame:
+    """How each city's months filled up as they came nearer."""
+    listings = read_latest(spark, source, LISTINGS, PLACE)
+    return demand.pace(_stays(spark, source, ["created_at"]), listings, days_ahead)
+
+
+def guest_retention(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each month's first-time guests who stay again in each later month."""
+    return demand.retention(_stays(spark, source, ["guest_id"]))
 
 
 def booking_status_changes(spark: SparkSession, source: str) -> DataFrame:
     """How re-sent bookings move between statuses, and how long that takes."""
-    return stays.status_changes(read_staged(spark, source, BOOKINGS))
+    return demand.status_changes(read_staged(spark, source, BOOKINGS))
 
 
 def approx_active_listings(spark: SparkSession, source: str) -> DataFrame:

@@ -4,25 +4,18 @@ Rates are always recomputed from summed counts, never averaged. The revenue mart
 market and month however many bookings there are, so plain windows over it are safe.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.measures import or_zero, percentage, ratio, total_amount
+from staylake.functions.measures import mean, or_zero, percentage, share_pct, total_amount
+from staylake.functions.sql import named
+from staylake.models.revenue import MARKET
 from staylake.operators.ordering import rank_by_amount
 from staylake.schemas import AMOUNT
 
 REVENUE = "total_revenue_usd"
 
 
-def _summed(*columns: str) -> list[Column]:
-    return [(total_amount if name == REVENUE else F.sum)(name).alias(name) for name in columns]
-
-
-def _with_cancellation_rate(totals: DataFrame) -> DataFrame:
-    rate = percentage(F.col("cancelled_bookings"), F.col("total_bookings"))
-    return totals.withColumn("cancellation_rate_pct", rate)
-
-
 def listings_by_revenue(listing_mart: DataFrame) -> DataFrame:
     """All listings in order of revenue; equal revenues share a rank."""
     shown = listing_mart.select("listing_id", "city", "room_type", REVENUE, "occupancy_rate")
@@ -33,35 +26,30 @@ def listings_by_revenue(listing_mart: DataFrame) -> DataFrame:
 
 def best_listings_per_city(listing_metrics: DataFrame, top: int) -> DataFrame:
     """The best-earning listings of each city, and their share of its revenue."""
-    place = F.struct("city", "country").alias("place")
-    earnings = listing_metrics.select(place, "listing_id", REVENUE).distinct()
-    totals = earnings.groupBy("place").agg(F.sum(REVENUE).alias("_total"))
+    place = named(place="struct(city, country)")
+    earnings = listing_metrics.select(*place, "listing_id", REVENUE).distinct()
+    totals = earnings.groupBy("place").agg(*named(_total=f"sum({REVENUE})"))
     # Spark turns the filter on the rank into a top-k within each task, ahead of the shuffle.
-    rank = F.row_number().over(Window.partitionBy("place").orderBy(F.desc(REVENUE), "listing_id"))
-    best = earnings.withColumn("city_rank", rank).where(F.col("city_rank") <= top)
-    share = ratio(F.col(REVENUE) * 100, F.col("_total")).alias("city_share_pct")
-    return best.join(totals, "place").select("place.*", "city_rank", "listing_id", REVENUE, share)
+    rank = f"row_number() OVER (PARTITION BY place ORDER BY {REVENUE} DESC, listing_id)"
+    best = earnings.select("*", *named(city_rank=rank)).where(F.col("city_rank") <= top)
+    share = named(city_share_pct=share_pct(REVENUE, "_total"))
+    return best.join(totals, "place").select("place.*", "city_rank", "listing_id", REVENUE, *share)
 
 
 def monthly_trend(revenue_mart: DataFrame) -> DataFrame:
     """Markets month by month, the best-earning first. Null sorts above every month and amount."""
-    rank = F.rank().over(Window.partitionBy("booking_month").orderBy(F.desc_nulls_first(REVENUE)))
-    return revenue_mart.select(
-        "booking_month",
-        rank.cast("long").alias("month_rank"),
-        "city",
-        "country",
-        "room_type",
-        REVENUE,
-        "cancellation_rate_pct",
-    ).orderBy(F.asc_nulls_last("booking_month"), "month_rank")
+    rank = f"bigint(rank() OVER (PARTITION BY booking_month ORDER BY {REVENUE} DESC NULLS FIRST))"
+    ranked = revenue_mart.select(
+        "booking_month", *named(month_rank=rank), *MARKET, REVENUE, "cancellation_rate_pct"
+    )
+    return ranked.orderBy(F.asc_nulls_last("booking_month"), "month_rank")
 
 
 def revenue_by_city(revenue_mart: DataFrame) -> DataFrame:
     """Bookings, revenue and share of all revenue per city name."""
     cities = revenue_mart.groupBy("city").agg(*_summed("total_bookings", REVENUE))
-    everywhere = F.sum(REVENUE).over(Window.partitionBy())
-    return cities.withColumn("revenue_share_pct", ratio(F.col(REVENUE) * 100, everywhere))
+    share = share_pct(REVENUE, f"sum({REVENUE}) OVER ()")
+    return cities.select("*", *named(revenue_share_pct=share))
 
 
 def cancellations_by_month(revenue_mart: DataFrame) -> DataFrame:
@@ -74,63 +62,62 @@ def revenue_drilldown(revenue_mart: DataFrame) -> DataFrame:
     """Subtotals from the whole market (``depth`` 0) down to country, city and room type (3)."""
     levels = ["country", "city", "room_type"]
     measures = ["total_bookings", "cancelled_bookings", REVENUE]
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    subtotals = revenue_mart.rollup(levels).agg(depth, *_summed(*measures))
+    depth = named(depth=f"{len(levels)} - bit_count(grouping_id())")
+    subtotals = revenue_mart.rollup(levels).agg(*depth, *_summed(*measures))
     return _with_cancellation_rate(subtotals.select("depth", *levels, *measures))
 
 
 def revenue_growth(revenue_mart: DataFrame) -> DataFrame:
     """Each city's monthly revenue, its growth over the calendar month before, and year to date."""
-    month, revenue = F.col("booking_month").cast("date"), F.col("revenue_usd")
-    timeline = Window.partitionBy("city", "country").orderBy("booking_month")
-    within_year = Window.partitionBy("city", "country", F.year(month)).orderBy("booking_month")
-    follows_directly = F.lag(month).over(timeline) == F.add_months(month, -1)
-    previous = F.when(follows_directly, F.lag(revenue).over(timeline))
+    year, month = "year(date(booking_month))", "month(date(booking_month))"
+    previous = f"""max(revenue_usd) OVER (
+        PARTITION BY city, country ORDER BY 12 * {year} + {month}
+        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
+    )"""
+    so_far = f"sum(revenue_usd) OVER (PARTITION BY city, country, {year} ORDER BY booking_month)"
+    growth = named(
+        previous_revenue_usd=previous,
+        growth_pct=share_pct(f"revenue_usd - {previous}", previous),
+        year_to_date_usd=f"cast({so_far} AS {AMOUNT})",
+    )
     return (
         revenue_mart.where("booking_month IS NOT NULL")
         .groupBy("city", "country", "booking_month")
-        .agg(or_zero(total_amount(REVENUE)).alias("revenue_usd"))
-        .select(
-            "*",
-            previous.alias("previous_revenue_usd"),
-            ratio((revenue - previous) * 100, previous).alias("growth_pct"),
-            F.sum(revenue).over(within_year).cast(AMOUNT).alias("year_to_date_usd"),
-        )
+        .agg(*named(revenue_usd=or_zero(total_amount(REVENUE))))
+        .select("*", *growth)
     )
 
 
 def superhost_comparison(host_mart: DataFrame) -> DataFrame:
     """Mean rating and revenue of superhosts and of the others; hosts without any count as 0."""
-    hosts = F.count("*")
-    return host_mart.groupBy("is_superhost").agg(
-        ratio(F.sum("avg_rating"), hosts).alias("avg_rating"),
-        ratio(F.sum(REVENUE), hosts).alias("avg_revenue_usd"),
-        hosts.alias("hosts"),
-    )
+    figures = named(avg_rating=mean("avg_rating"), avg_revenue_usd=mean(REVENUE), hosts="count(*)")
+    return host_mart.groupBy("is_superhost").agg(*figures)
 
 
 def tier_totals(host_mart: DataFrame) -> DataFrame:
     """Hosts, superhosts, bookings and revenue per performance tier."""
-    return host_mart.groupBy("performance_tier").agg(
-        F.count("*").alias("hosts"),
-        F.count_if("is_superhost").alias("superhosts"),
-        *_summed("total_bookings", REVENUE),
-    )
+    counts = named(hosts="count(*)", superhosts="count_if(is_superhost)")
+    return host_mart.groupBy("performance_tier").agg(*counts, *_summed("total_bookings", REVENUE))
 
 
 def tier_moves(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     """How hosts moved between tiers from one deduplicated host mart to a later one."""
-
-    def standing(mart: DataFrame, age: str) -> DataFrame:
-        return mart.selectExpr("host_id", f"performance_tier AS {age}_tier", f"{REVENUE} AS {age}_usd")
-
+    old = old_mart.select("host_id", *named(old_tier="performance_tier", old_usd=REVENUE))
+    new = new_mart.select("host_id", *named(new_tier="performance_tier", new_usd=REVENUE))
+    change = total_amount(f"new_usd - {or_zero('old_usd')}")
     return (
-        standing(new_mart, "new")
-        .join(standing(old_mart, "old"), "host_id", "left")
+        new.join(old, "host_id", "left")
         .fillna({"old_tier": "Not yet listed"})
         .groupBy("old_tier", "new_tier")
-        .agg(
-            F.count("*").alias("hosts"),
-            total_amount(F.col("new_usd") - or_zero("old_usd")).alias("revenue_change_usd"),
-        )
+        .agg(*named(hosts="count(*)", revenue_change_usd=change))
     )
+
+
+def _summed(*columns: str) -> list[Column]:
+    totals = {name: total_amount(name) if name == REVENUE else f"sum({name})" for name in columns}
+    return named(**totals)
+
+
+def _with_cancellation_rate(totals: DataFrame) -> DataFrame:
+    rate = percentage("cancelled_bookings", "total_bookings")
+    return totals.select("*", *named(cancellation_rate_pct=rate))

@@ -1,21 +1,27 @@
-"""Bookings as periods and as sequences of deliveries."""
+"""Bookings as periods on a listing's calendar: occupancy, overlaps and gaps."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from staylake.functions.measures import is_earning, month_label, or_zero
-from staylake.operators.intervals import months_spanned
-from staylake.operators.joins import lookup, matching
-from staylake.operators.latest import RECENCY, delivery_order, latest
-from staylake.operators.ordering import neighbours
+from pyspark.sql import DataFrame
+
+from staylake.functions.measures import IS_EARNING, month_label, or_zero, ratio, share_pct
+from staylake.functions.sql import listed, named
+from staylake.models.revenue import PLACE
+from staylake.operators.frames import union_all
+from staylake.operators.intervals import each_month
+from staylake.operators.joins import lookup
+from staylake.operators.latest import latest
 
 _SPAN = ["listing_id", "check_in", "check_out"]
 
 
-def current_stays(bookings: DataFrame) -> DataFrame:
-    """The staged bookings that by their latest delivery earn money and last at least a night."""
-    current = latest(bookings, "booking_id", [*_SPAN, "total_price_usd", "booking_status"])
-    return current.where(is_earning() & (F.col("check_out") > F.col("check_in")))
+def current_stays(bookings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The staged bookings that by their latest delivery earn money and last at least a night.
+
+    They have their id, listing, dates, amount and status, and the columns named in ``also``.
+    """
+    current = latest(bookings, "booking_id", [*_SPAN, "total_price_usd", "booking_status", *also])
+    return current.where(f"{IS_EARNING} AND check_out > check_in")
 
 
 def monthly_occupancy(stays: DataFrame) -> DataFrame:
@@ -24,28 +30,59 @@ def monthly_occupancy(stays: DataFrame) -> DataFrame:
     A stay gives one row per month rather than per night. Its nights are the bits of a number, and
     OR-ing those counts a night once however many stays share it.
     """
-    month = F.col("_month")
-    first = F.datediff(F.greatest("check_in", month), month)
-    end = F.datediff(F.least("check_out", F.add_months(month, 1)), month)
-    per_night = or_zero("total_price_usd").cast("double") / F.datediff("check_out", "check_in")
-    months = months_spanned(F.col("check_in"), F.date_sub("check_out", 1))
+    part = named(
+        _first="datediff(greatest(check_in, _month), _month)",
+        _end="datediff(least(check_out, add_months(_month, 1)), _month)",
+        _per_night=ratio(or_zero("total_price_usd"), "datediff(check_out, check_in)"),
+    )
+    nights = "bit_count(bit_or(shiftleft(1L, _end) - shiftleft(1L, _first)))"
+    figures = named(
+        stay_month=month_label("_month"),
+        stays="count(*)",
+        booked_nights=nights,
+        occupancy_pct=share_pct(nights, "day(last_day(_month))"),
+        earned_usd="sum(_per_night * (_end - _first))",
+    )
+    return (
+        stays.select("*", *named(_month=each_month("check_in", "check_out - 1")))
+        .select("*", *part)
+        .groupBy("listing_id", "_month")
+        .agg(*figures)
+        .drop("_month")
+    )
+
+
+def market_yield(occupancy: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per city and month with stays: nights listed and booked, and what each kind has earned.
+
+    ``occupancy`` comes from ``monthly_occupancy`` and ``listings`` has one row per id. A listing
+    offers every night from the day of its creation on; if that is unknown, it always has. Supply
+    is a running total of new listings, so listings are never paired with months.
+    """
+    demand = occupancy.join(listings.select("listing_id", *PLACE), "listing_id")
+    creation = named(
+        stay_month=month_label("created_at"),
+        _new="1",
+        _new_nights="datediff(last_day(created_at), created_at) + 1",
+    )
+    measures = ("stays", "booked_nights", "earned_usd", "_new", "_new_nights")
+    on_offer = f"sum(_new) OVER (PARTITION BY {listed(PLACE)} ORDER BY stay_month NULLS FIRST)"
+    supply = named(
+        listings=on_offer,
+        listed_nights=f"({on_offer} - _new) * day(last_day(date(stay_month))) + _new_nights",
+    )
+    yields = named(
+        occupancy_pct=share_pct("booked_nights", "listed_nights"),
+        usd_per_booked_night=ratio("earned_usd", "booked_nights"),
+        usd_per_listed_night=ratio("earned_usd", "listed_nights"),
+    )
     return (
-        stays.withColumn("_month", F.explode(months))
-        .withColumns({"_first": first, "_end": end})
-        .groupBy("listing_id", month)
-        .agg(
-            F.count("*").alias("stays"),
-            F.expr("bit_count(bit_or(shiftleft(1L, _end) - shiftleft(1L, _first))) AS booked_nights"),
-            F.sum(per_night * (F.col("_end") - F.col("_first"))).alias("earned_usd"),
-        )
-        .select(
-            "listing_id",
-            month_label(month).alias("stay_month"),
-            "stays",
-            "booked_nights",
-            (F.col("booked_nights") * 100 / F.dayofmonth(F.last_day(month))).alias("occupancy_pct"),
-            "earned_usd",
-        )
+        union_all([demand, listings.select(*PLACE, *creation)])
+        .groupBy(*PLACE, "stay_month")
+        .agg(*named(**{name: or_zero(f"sum({name})") for name in measures}))
+        .select(*PLACE, "stay_month", *supply, "stays", "booked_nights", "earned_usd")
+        .where("stays > 0")
+        .select("*", *yields)
     )
 
 
@@ -56,40 +93,37 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
     when it begins, and both numbers are running totals. Stays with equal dates are counted first,
     so the size of a listing's window depends on the calendar and not on its bookings.
     """
-    leaves, count = F.col("_event") == 0, F.col("count")
     # On any day departures come before arrivals, which makes a changeover no overlap.
-    so_far = Window.partitionBy("listing_id").orderBy("_day", "_event")
-    arrived = F.sum(F.when(~leaves, count).otherwise(0)).over(so_far)
-    departed = F.sum(F.when(leaves, count).otherwise(0)).over(so_far)
+    so_far = "OVER (PARTITION BY listing_id ORDER BY _day, _arrives)"
+    arrived = f"sum(IF(_arrives, count, 0)) {so_far}"
+    departed = f"sum(IF(_arrives, 0, count)) {so_far}"
     overlaps = (
         stays.groupBy(_SPAN)
         .count()
-        .select("*", F.posexplode(F.array("check_out", "check_in")).alias("_event", "_day"))
-        .withColumn("_share", F.when(leaves, arrived).otherwise(-departed))
+        .selectExpr("*", "stack(2, check_in, true, check_out, false) AS (_day, _arrives)")
+        .select("*", *named(_share=f"IF(_arrives, -{departed}, {arrived})"))
         .groupBy(_SPAN)
-        .agg((F.sum("_share") - 1).alias("overlapping_stays"))
+        .agg(*named(overlapping_stays="sum(_share) - 1"))
         .where("overlapping_stays > 0")
     )
     return lookup(stays, overlaps, _SPAN, "inner").select("booking_id", *_SPAN, "overlapping_stays")
 
 
-def status_changes(bookings: DataFrame) -> DataFrame:
-    """How often successive deliveries of a booking go from one status to another, and how fast."""
-    dated = bookings.where("booking_status IS NOT NULL AND ingestion_date IS NOT NULL")
-    # Few bookings ever change, and only those need to be put in order.
-    statuses = bookings.groupBy("booking_id").agg(F.count_distinct("booking_status").alias("_count"))
-    changing = matching(dated, statuses.where("_count > 1"), "booking_id")
-    delivery = F.struct(*delivery_order(bookings.columns, "booking_id"))
+def gaps_between_stays(stays: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each run of empty nights between two stays at a listing. ``listings`` has one row per id.
+
+    A gap ``is_unsellable`` if it is shorter than the listing's minimum stay. Stays that begin on
+    the same day are merged first, so a listing's window holds one row per day at most.
+    """
+    taken_until = """max(max(check_out)) OVER (
+        PARTITION BY listing_id ORDER BY check_in ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )"""
+    gap = named(vacant_until="check_in", vacant_nights="datediff(check_in, vacant_from)")
     return (
-        neighbours(changing.withColumn("_delivery", delivery), "booking_id", RECENCY, "_delivery")
-        .where("earlier.booking_status != later.booking_status")
-        .groupBy(
-            F.col("earlier.booking_status").alias("from_status"),
-            F.col("later.booking_status").alias("to_status"),
-        )
-        .agg(
-            F.count("*").alias("changes"),
-            F.count_distinct("booking_id").alias("bookings"),
-            F.avg(F.datediff("later.ingestion_date", "earlier.ingestion_date")).alias("avg_days"),
-        )
+        stays.groupBy("listing_id", "check_in")
+        .agg(*named(vacant_from=taken_until))
+        .where("vacant_from < check_in")
+        .select("listing_id", "vacant_from", *gap)
+        .join(listings.select("listing_id", "min_nights"), "listing_id", "left")
+        .selectExpr("*", "vacant_nights < min_nights AS is_unsellable")
     )

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.measures import is_cancelled, is_earning, or_zero, total_amount
+from staylake.functions.measures import IS_CANCELLED, IS_EARNING, or_zero, total_amount
+from staylake.functions.sql import listed, literal, named
 from staylake.operators.frames import union_all
 from staylake.operators.joins import flag_matches, lookup
 from staylake.operators.latest import latest
@@ -22,92 +23,86 @@ def skipped_bookings(bookings: DataFrame) -> DataFrame:
 
     ``is_lost`` marks bookings none of whose rows is taken.
     """
-    arrivals = bookings.withColumn("arrival_date", F.col("arrived_at").cast("date"))
+    arrivals = bookings.selectExpr("*", "date(arrived_at) AS arrival_date")
     # One row per calendar day, which is why a single window and a broadcast are safe.
-    earlier_days = Window.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        arrivals.groupBy("arrival_date")
-        .agg(F.max("ingestion_date").alias("_newest"))
-        .select("arrival_date", F.max("_newest").over(earlier_days).alias("high_water_mark"))
+    earlier_days = "ORDER BY arrival_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    marks = arrivals.groupBy("arrival_date").agg(
+        *named(high_water_mark=f"max(max(ingestion_date)) OVER ({earlier_days})")
     )
-    day, mark = F.col("ingestion_date"), F.col("high_water_mark")
-    reason = (
-        F.when(day.isNull() & mark.isNotNull(), "no_date")
-        .when(day == mark, "same_day")
-        .when(day < mark, "late")
-    )
-    judged = arrivals.join(F.broadcast(marks), "arrival_date").select(
-        "booking_id", "arrival_date", day, mark, "total_price_usd", reason.alias("reason")
+    reason = """CASE
+        WHEN ingestion_date IS NULL AND high_water_mark IS NOT NULL THEN 'no_date'
+        WHEN ingestion_date = high_water_mark THEN 'same_day'
+        WHEN ingestion_date < high_water_mark THEN 'late'
+    END AS reason"""
+    judged = arrivals.join(F.broadcast(marks), "arrival_date").selectExpr(
+        "booking_id", "arrival_date", "ingestion_date", "high_water_mark", "total_price_usd", reason
     )
     skipped, taken = judged.where("reason IS NOT NULL"), judged.where("reason IS NULL")
     flagged = flag_matches(skipped, taken, "booking_id", "_taken")
-    return flagged.select(*skipped.columns, (~F.col("_taken")).alias("is_lost"))
+    return flagged.selectExpr(*skipped.columns, "NOT _taken AS is_lost")
 
 
 def drifted_listings(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The listings that a merged metrics table lacks, or whose totals differ from fresh ones."""
 
     def totals(table: DataFrame, side: str) -> DataFrame:
-        metrics = (F.col(f"total_{name}").alias(name) for name in _COMPARED_METRICS)
-        return table.select("listing_id", F.struct(*metrics).alias(side))
-
-    compared = totals(fresh, "fresh").join(totals(stored, "stored"), "listing_id", "left")
-    return compared.where("NOT stored <=> fresh").select(
-        "listing_id",
-        F.when(F.isnull("stored"), "missing").otherwise("stale").alias("finding"),
-        *(
-            F.col(f"{side}.{name}").alias(f"{side}_{name}")
-            for name in _COMPARED_METRICS
-            for side in ("stored", "fresh")
-        ),
+        metrics = listed(f"total_{name} AS {name}" for name in _COMPARED_METRICS)
+        return table.selectExpr("listing_id", f"struct({metrics}) AS {side}")
+
+    both_sides = [
+        f"{side}.{name} AS {side}_{name}"
+        for name in _COMPARED_METRICS
+        for side in ("stored", "fresh")
+    ]
+    return (
+        totals(fresh, "fresh")
+        .join(totals(stored, "stored"), "listing_id", "left")
+        .where("NOT stored <=> fresh")
+        .selectExpr("listing_id", "IF(stored IS NULL, 'missing', 'stale') AS finding", *both_sides)
     )
 
 
 def reconcile_totals(bookings: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """Bookings and revenue of staging and of each mart, against those of deduplicated bookings."""
 
-    def totals(name: str, rows: DataFrame, count: Column, amount: str) -> DataFrame:
-        return rows.agg(
-            F.lit(name).alias("source_name"),
-            or_zero(F.sum(count)).alias("bookings"),
-            or_zero(total_amount(amount)).alias("revenue_usd"),
-        )
+    def totals(name: str, rows: DataFrame, count: str, amount: str) -> DataFrame:
+        sums = named(bookings=or_zero(f"sum({count})"), revenue_usd=or_zero(total_amount(amount)))
+        return rows.agg(*named(source_name=literal(name)), *sums)
 
-    def gap(column: str) -> Column:
+    def gap(column: str) -> str:
         # This window holds one row of totals per table.
-        baseline = F.when(F.col("source_name") == "latest_bookings", F.col(column))
-        return F.col(column) - F.max(baseline).over(Window.partitionBy())
+        return f"{column} - max(IF(source_name = 'latest_bookings', {column}, NULL)) OVER ()"
 
     deliveries = {
         "latest_bookings": latest(bookings, "booking_id", ["total_price_usd", "booking_status"]),
         "stg_bookings": bookings,
     }
     counted = [
-        totals(name, rows.where(is_earning()), F.lit(1), "total_price_usd")
+        totals(name, rows.where(IS_EARNING), "1", "total_price_usd")
         for name, rows in deliveries.items()
     ]
     summed = [
-        totals(name, rows, F.col("total_bookings"), "total_revenue_usd")
-        for name, rows in marts.items()
+        totals(name, rows, "total_bookings", "total_revenue_usd") for name, rows in marts.items()
     ]
-    return union_all([*counted, *summed]).withColumns(
-        {"bookings_gap": gap("bookings"), "revenue_gap_usd": gap("revenue_usd").cast(AMOUNT)}
+    gaps = named(
+        bookings_gap=gap("bookings"), revenue_gap_usd=f"cast({gap('revenue_usd')} AS {AMOUNT})"
     )
+    return union_all([*counted, *summed]).select("*", *gaps)
 
 
 def untraceable_reviews(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
     """Reviews that fit no stay, each with its first problem. Both inputs have one row per id."""
     stays = bookings.select("booking_id", *STAY_DETAILS)
-    problem = (
-        F.when(F.isnull("booking_id"), "no_booking_id")
-        .when(F.isnull("_booked_listing"), "unknown_booking")
-        .when(F.col("listing_id") != F.col("_booked_listing"), "other_listing")
-        .when(F.col("reviewer_id") != F.col("guest_id"), "other_guest")
-        .when(is_cancelled(), "cancelled_stay")
-        .when(F.col("reviewed_at") < F.col("check_out"), "before_check_out")
-    )
+    problem = f"""CASE
+        WHEN booking_id IS NULL THEN 'no_booking_id'
+        WHEN _booked_listing IS NULL THEN 'unknown_booking'
+        WHEN listing_id != _booked_listing THEN 'other_listing'
+        WHEN reviewer_id != guest_id THEN 'other_guest'
+        WHEN {IS_CANCELLED} THEN 'cancelled_stay'
+        WHEN reviewed_at < check_out THEN 'before_check_out'
+    END AS problem"""
     return (
         lookup(reviews, stays.withColumnRenamed("listing_id", "_booked_listing"), "booking_id")
-        .select("review_id", "booking_id", "listing_id", "host_id", problem.alias("problem"))
+        .selectExpr("review_id", "booking_id", "listing_id", "host_id", problem)
         .where("problem IS NOT NULL")
     )

@@ -1,34 +1,38 @@
-"""Column-by-column profiles of the raw tables. Each scans a table once."""
+"""Profiles of the raw tables, by column and by day. Each scans a table once."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql import DataFrame
 
-from staylake.functions.conversions import convert
-from staylake.functions.measures import or_zero
+from staylake.functions.conversions import convert, to_day
+from staylake.functions.measures import or_zero, ratio
 from staylake.functions.sketches import estimate, sketch
+from staylake.functions.sql import listed, named
 from staylake.operators.frames import small_frame, union_all
 from staylake.schemas import ENTITIES, Entity
 from staylake.sources.raw import RawReader
 
+# A day's volume is compared with the mean of so many days before it.
+_BASELINE_DAYS = 28
+# It stands out if it is this many times smaller or greater.
+_UNUSUAL_FACTOR = 2
+
 
 def failed_conversions(read_raw: RawReader) -> DataFrame:
     """For each typed column, how much text staging turns into null, and the commonest such text."""
 
-    def outcome(entity: Entity, column: str, kind: DataType) -> Column:
-        return F.struct(
-            F.lit(entity.raw_table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.isnull(column).alias("is_null"),
-            F.when(convert(column, kind).isNull(), F.col(column)).alias("failure"),
-        )
+    def outcome(entity: Entity, column: str, kind: str) -> str:
+        return f"""struct(
+            '{entity.raw_table}' AS table_name,
+            '{column}' AS column_name,
+            {column} IS NULL AS is_null,
+            IF({convert(column, kind)} IS NULL, {column}, NULL) AS failure
+        )"""
 
     def outcomes(entity: Entity) -> DataFrame:
-        cells = (outcome(entity, *column) for column in entity.typed_columns.items())
-        return read_raw(entity).select(F.inline(F.array(*cells)))
+        cells = listed(outcome(entity, *column) for column in entity.typed_columns.items())
+        return read_raw(entity).selectExpr(f"inline(array({cells}))")
 
-    def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("count"))))
+    def rows_where(condition: str) -> str:
+        return or_zero(f"sum(count) FILTER (WHERE {condition})")
 
     key = ["table_name", "column_name"]
     counted = union_all(map(outcomes, ENTITIES)).groupBy(*key, "is_null", "failure").count()
@@ -37,36 +41,74 @@ def failed_conversions(read_raw: RawReader) -> DataFrame:
         [(entity.raw_table, column) for entity in ENTITIES for column in entity.typed_columns],
         "table_name string, column_name string",
     )
-    failed = F.isnotnull("failure")
-    commonest = F.min(F.when(failed, F.struct(-F.col("count"), "failure")))["failure"]
-    return (
-        union_all([counted, every_column])
-        .groupBy(key)
-        .agg(
-            rows_where(F.col("is_null")).alias("null_rows"),
-            rows_where(failed).alias("failed_rows"),
-            rows_where(~F.col("is_null") & ~failed).alias("converted_rows"),
-            commonest.alias("commonest_failure"),
-        )
+    figures = named(
+        null_rows=rows_where("is_null"),
+        failed_rows=rows_where("failure IS NOT NULL"),
+        converted_rows=rows_where("NOT is_null AND failure IS NULL"),
+        commonest_failure="min(IF(failure IS NULL, NULL, struct(-count, failure))).failure",
     )
+    return union_all([counted, every_column]).groupBy(key).agg(*figures)
 
 
 def column_profiles(read_raw: RawReader) -> DataFrame:
     """For each text column: nulls, blanks, the longest value and an estimate of distinct values."""
 
-    def profile(entity: Entity, column: str) -> Column:
-        return F.struct(
-            F.lit(entity.raw_table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.isnull(column)).alias("null_rows"),
-            F.count_if(F.trim(column) == "").alias("blank_rows"),
-            F.max(F.length(column)).alias("max_length"),
-            estimate(sketch(column)).alias("distinct_values"),
-        )
+    def profile(entity: Entity, column: str) -> str:
+        return f"""struct(
+            '{entity.raw_table}' AS table_name,
+            '{column}' AS column_name,
+            count(*) AS total_rows,
+            count_if({column} IS NULL) AS null_rows,
+            count_if(trim({column}) = '') AS blank_rows,
+            max(length({column})) AS max_length,
+            {estimate(sketch(column))} AS distinct_values
+        )"""
 
     def profiles(entity: Entity) -> DataFrame:
-        columns = F.array(*(profile(entity, column) for column in entity.text_columns))
-        return read_raw(entity).agg(columns.alias("columns")).select(F.inline("columns"))
+        columns = listed(profile(entity, column) for column in entity.text_columns)
+        return read_raw(entity).selectExpr(f"array({columns}) AS _all").selectExpr("inline(_all)")
 
     return union_all(map(profiles, ENTITIES))
+
+
+def daily_volumes(read_raw: RawReader) -> DataFrame:
+    """Per table and ingestion date: how many rows came, how late, and whether that is unusual.
+
+    The ``finding`` is 'undated' for the rows without a readable date, 'after_gap' if nothing came
+    for the day before, 'low' or 'high' against the daily mean of the weeks before, else 'usual'.
+    A table's window holds one row per calendar day.
+    """
+
+    def deliveries(entity: Entity) -> DataFrame:
+        columns = named(table_name=f"'{entity.raw_table}'", ingestion_date=to_day("ingestion_date"))
+        return read_raw(entity).select(*columns, "arrived_at")
+
+    delay = "datediff(date(arrived_at), ingestion_date)"
+    counts = named(
+        delivered_rows="count(*)",
+        late_rows=f"count_if({delay} > 0)",
+        max_delay_days=f"max({delay})",
+    )
+    calendar = "PARTITION BY table_name ORDER BY ingestion_date"
+    weeks_before = f"{calendar} RANGE BETWEEN {_BASELINE_DAYS} PRECEDING AND 1 PRECEDING"
+    days_so_far = f"datediff(ingestion_date, min(ingestion_date) OVER ({calendar}))"
+    context = named(
+        _rows=or_zero(f"sum(delivered_rows) OVER ({weeks_before})"),
+        _days=f"least({or_zero(days_so_far)}, {_BASELINE_DAYS})",
+        silent_days=f"datediff(ingestion_date, lag(ingestion_date) OVER ({calendar})) - 1",
+    )
+    finding = f"""CASE
+        WHEN ingestion_date IS NULL THEN 'undated'
+        WHEN silent_days > 0 THEN 'after_gap'
+        WHEN delivered_rows * _days * {_UNUSUAL_FACTOR} < _rows THEN 'low'
+        WHEN delivered_rows * _days > _rows * {_UNUSUAL_FACTOR} THEN 'high'
+        ELSE 'usual'
+    END"""
+    return (
+        union_all(map(deliveries, ENTITIES))
+        .groupBy("table_name", "ingestion_date")
+        .agg(*counts)
+        .select("*", *context)
+        .select("*", *named(usual_rows=ratio("_rows", "_days"), finding=finding))
+        .drop("_rows", "_days")
+    )

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.audits import losses, profiles
-from staylake.models.catalog import models_of, read_models
+from staylake.audits.differences import column_changes
+from staylake.models.catalog import MODELS, models_of, read_models
 from staylake.models.intermediate import listings_with_metrics
 from staylake.models.staging import read_latest, read_staged
 from staylake.operators.latest import latest
@@ -24,6 +25,19 @@ def approx_bronze_profile(spark: SparkSession, source: str) -> DataFrame:
     return profiles.column_profiles(raw_reader(spark, source))
 
 
+def audit_delivery_volumes(spark: SparkSession, source: str) -> DataFrame:
+    """Each raw table's rows and delays day by day, with gaps and unusual volumes marked."""
+    return profiles.daily_volumes(raw_reader(spark, source))
+
+
+def audit_revenue_restatements(
+    spark: SparkSession, source: str, since: date = FIRST_RUN
+) -> DataFrame:
+    """How many figures of an earlier revenue mart have changed since, column by column."""
+    old, new = (read_models(spark, source, until)["mart_revenue"] for until in (since, None))
+    return column_changes(old, new, MODELS["mart_revenue"].key)
+
+
 def audit_skipped_bookings(spark: SparkSession, source: str) -> DataFrame:
     """The booking rows that a daily incremental run loses to its high-water mark."""
     return losses.skipped_bookings(read_staged(spark, source, BOOKINGS))

@@ -1,39 +1,30 @@
-"""The command line: whole runs, gated and selective builds, and continuous ingestion."""
+"""The command line: whole runs, gated and selective builds, ingestion, and SQL on the results."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.audits.differences import column_changes
 from staylake.ingest.bronze import Bronze
 from staylake.ingest.landing import read_folder
-from staylake.models.catalog import MODELS
-from staylake.plans.build import Build, Load, gated_build, rebuild_changed
-from staylake.plans.elt import run_elt
+from staylake.models.catalog import MODELS, STORED_MODELS
+from staylake.plans.build import Build, Load
+from staylake.plans.elt import STEP_OF_TABLE, run_elt
+from staylake.plans.release import gated_build, rebuild_changed
+from staylake.quality.runner import run_checks
 from staylake.quality.suite import SUITE
 from staylake.session import get_session
-from staylake.sources.raw import read_raw_tables
 from staylake.sources.warehouse import Warehouse
-from staylake.streaming.inbox import run_until_caught_up
+from staylake.streaming.arrivals import run_until_caught_up
 from staylake.streaming.jobs import auto_ingest
 
 # The exit status of a command that did its work but found failing data tests.
 TESTS_FAILED = 3
 
-
-def _build(spark: SparkSession, arguments: argparse.Namespace) -> Build:
-    warehouse = Warehouse(spark, arguments.warehouse)
-    raw = read_raw_tables(spark, arguments.source) if arguments.source else {}
-    return Build(warehouse, Bronze(warehouse).added_to(raw), Load(arguments.load))
-
-
-def _show(report: DataFrame, failure: str) -> int:
-    """Print a report with one row per table or test, and turn its failures into an exit status."""
-    rows = report.selectExpr("*", f"{failure} AS _failed").toPandas()
-    print(rows.drop(columns="_failed").to_string(index=False))
-    return TESTS_FAILED if rows["_failed"].any() else 0
+_SHOWN_ROWS = 100
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -43,7 +34,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         spark,
         arguments.source,
         arguments.warehouse,
-        files=read_folder(spark, arguments.landing) if arguments.landing else None,
+        files=read_folder(spark, arguments.landing, streaming=True) if arguments.landing else None,
         load=Load(arguments.load),
         retry_delay_seconds=arguments.retry_delay,
         **options,
@@ -63,13 +54,13 @@ def rebuild(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def test(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the data tests on the tables as they are stored."""
-    return _show(_build(spark, arguments).test(SUITE), "NOT passed")
+    return _show(run_checks(SUITE, _build(spark, arguments)).as_frame(spark), "NOT passed")
 
 
 def ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Load new files from a landing folder into Bronze, once or continuously."""
     files = read_folder(spark, arguments.landing, streaming=True)
-    job = auto_ingest(files, Warehouse(spark, arguments.warehouse))
+    job = auto_ingest(files, Warehouse(spark, arguments.warehouse), arguments.by_name)
     if arguments.every:
         job.trigger(processingTime=f"{arguments.every} seconds").start().awaitTermination()
     else:
@@ -77,11 +68,52 @@ def ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Query the raw tables, snapshots and models by name, and show the result or export it."""
+    _build(spark, arguments).expose(STEP_OF_TABLE)
+    result = spark.sql(arguments.statement)
+    if arguments.output:
+        as_they_are = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        result.write.csv(arguments.output, header=True, escape='"', **as_they_are)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+    return 0
+
+
+def diff(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Count what has changed in a stored model since one of its earlier versions."""
+    table = Warehouse(spark, arguments.warehouse).table(arguments.model)
+    new = table.read()
+    earlier = table.version(arguments.since or table.version().number - 1)
+    old = table.read(earlier.files) if earlier.files else new.where("false")
+    return _show(column_changes(old, new, MODELS[arguments.model].key))
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, and give its exit status."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("staylake").setLevel(logging.INFO)
+    return arguments.action(get_session(), arguments)
+
+
+def _build(spark: SparkSession, arguments: argparse.Namespace) -> Build:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    return Build(warehouse, Bronze(warehouse).reader(arguments.source), Load(arguments.load))
+
+
+def _show(report: DataFrame, failure: str = "false") -> int:
+    """Print a report with one row per table, test or column, and give the exit status."""
+    rows = report.selectExpr("*", f"{failure} AS _failed").toPandas().convert_dtypes()
+    print(rows.sort_values(report.columns).to_string(columns=report.columns, index=False))
+    return TESTS_FAILED if rows["_failed"].any() else 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staylake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(action, loads: Sequence[Load] = ()) -> argparse.ArgumentParser:
+    def command(action: Callable, loads: Iterable[Load] = ()) -> argparse.ArgumentParser:
         options = commands.add_parser(action.__name__, help=action.__doc__)
         options.set_defaults(action=action)
         options.add_argument("--warehouse", required=True, help="folder of the stored layers")
@@ -95,24 +127,32 @@ def _parser() -> argparse.ArgumentParser:
             )
         return options
 
+    replacing = (Load.FULL, Load.DEDUPLICATED)
+
     options = command(run, Load)
     options.add_argument("--landing", help="folder of landed CSV files to load first")
     options.add_argument("--run-id", help="give the id of a stopped run to continue it")
     options.add_argument("--run-date", type=date.fromisoformat, help="date of the snapshots")
     options.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+
     options = command(build, Load)
     options.add_argument("--allowed-pct", type=float, default=0, help="failures tolerated per test")
-    options = command(rebuild, (Load.FULL, Load.DEDUPLICATED))
+
+    options = command(rebuild, replacing)
     options.add_argument("models", nargs="+", choices=MODELS, metavar="MODEL")
-    command(test, (Load.FULL, Load.DEDUPLICATED))
+
+    command(test, replacing)
+
     options = command(ingest)
     options.add_argument("--landing", required=True, help="folder of landed CSV files")
     options.add_argument("--every", type=int, metavar="SECONDS", help="keep watching the folder")
-    return parser
+    options.add_argument("--by-name", action="store_true", help="take reordered and wider files")
 
+    options = command(sql, replacing)
+    options.add_argument("--output", help="new folder to write the whole result to, as CSV")
+    options.add_argument("statement")
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("staylake").setLevel(logging.INFO)
-    return arguments.action(get_session(), arguments)
+    options = command(diff)
+    options.add_argument("--since", type=int, metavar="VERSION", help="default: the one before")
+    options.add_argument("model", choices=STORED_MODELS, metavar="MODEL")
+    return parser

@@ -1 +1,5 @@
-"""Column expressions, all made of built-in Spark functions."""
+"""Expressions that models and reports share, all made of built-in Spark functions.
+
+They take and return Spark SQL text. Spark plans text and ``Column`` trees alike, but text reaches
+the JVM in one call where a tree takes several per node, which adds up to seconds for a wide model.
+"""

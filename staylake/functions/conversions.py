@@ -4,46 +4,44 @@ Spark's own casts are more lenient than is safe here: they read '2024-05' as the
 accept digits of any script. So the text has to match a pattern before it is cast.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType
+from staylake.functions.sql import literal
+from staylake.schemas import DAY
 
+# Numbers and ISO dates try their usual spelling first, which is much cheaper to match.
 _DIGITS = r"(?:\d++(?:\.\d*+)?|\.\d++)"
-_NUMBER = rf"^\s*[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\s*\z"
+_NUMBER = rf"\A(?:\d++\.?+\d*+\z|\s*[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\s*\z)"
 # Zero under any exponent, or any number under an exponent so low that expanding it would stall.
-_VANISHING = rf"^\s*[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d+|{_DIGITS}[eE]-0*[1-9]\d{{4,}})\s*\z"
+_VANISHING = rf"\A\s*[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d+|{_DIGITS}[eE]-0*[1-9]\d{{4,}})\s*\z"
 
-_ISO_DATE = r"^\s*(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d?:\d\d.*)?\s*\z"
-_US_DATE = r"^\s*(\d\d)/(\d\d)/(?!0000)(\d{4})\s*\z"
+_ISO_DATE = r"\A(?:20\d\d-\d\d-\d\d\z|\s*(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d?:\d\d.*)?\s*\z)"
+_US_DATE = r"\A\s*(\d\d)/(\d\d)/(?!0000)(\d{4})\s*\z"
 
 
-def to_number(column: str, kind: DecimalType) -> Column:
+def to_number(text: str, kind: str) -> str:
     """Decimal digits with optional sign, point and exponent, rounded half away from zero.
 
-    Other text, and numbers too large for ``kind``, give null.
+    Other text, and numbers too large for the decimal type ``kind``, give null.
     """
-    text = F.col(column)
-    return F.coalesce(
-        F.when(text.rlike(_NUMBER), text).try_cast(kind),
-        F.when(text.rlike(_VANISHING), F.lit(0).cast(kind)),
-    )
+    return f"""coalesce(
+        try_cast(IF({text} RLIKE {literal(_NUMBER)}, {text}, NULL) AS {kind}),
+        IF({text} RLIKE {literal(_VANISHING)}, cast(0 AS {kind}), NULL)
+    )"""
 
 
-def to_day(column: str) -> Column:
+def to_day(text: str) -> str:
     """A real day written as MM/DD/YYYY, or as YYYY-MM-DD with an optional time; else null."""
-    text = F.col(column)
-    return (
-        F.when(text.rlike(_ISO_DATE), text)
-        .when(text.rlike(_US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2"))
-        .try_cast("date")
-    )
+    iso, american = literal(_ISO_DATE), literal(_US_DATE)
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE {iso} THEN {text}
+        WHEN {text} RLIKE {american} THEN regexp_replace({text}, {american}, '$3-$1-$2')
+    END AS date)"""
 
 
-def convert(column: str, kind: DataType) -> Column:
-    """The column as a date or a decimal number, whichever ``kind`` is."""
-    return to_day(column) if isinstance(kind, DateType) else to_number(column, kind)
+def convert(text: str, kind: str) -> str:
+    """The text as a date or a decimal number, whichever ``kind`` is."""
+    return to_day(text) if kind == DAY else to_number(text, kind)
 
 
-def to_flag(column: str) -> Column:
+def to_flag(text: str) -> str:
     """True for 'true' in any case; false for everything else, padded text and null included."""
-    return F.lower(column).eqNullSafe("true")
+    return f"equal_null(lower({text}), 'true')"

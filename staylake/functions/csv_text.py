@@ -5,34 +5,34 @@ whereas Bronze needs whole files and unchanged text. The patterns are possessive
 linear time and no stack however long a field is.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from staylake.functions.sql import literal
 
 # A quote is special only where a field starts with it and it is closed. Any other quote is
 # ordinary text, which keeps a stray one from swallowing the records behind it.
 _QUOTED = r'(?:"[^"]*+")*+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = literal(rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)")
+_FIELD_AND_COMMA = literal(f"({_QUOTED}[^,]*+),")
+_QUOTE, _DOUBLED_QUOTE = literal('"'), literal('""')
 
 
-def records(content: Column) -> Column:
+def records(content: str) -> str:
     """A file's records as they were written, without byte-order mark, line ends and empty lines."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
+    return f"regexp_extract_all({content}, {_RECORD}, 1)"
 
 
-def first_record(content: Column) -> Column:
+def first_record(content: str) -> str:
     """The first of ``records``, or null, without splitting the rest of the file."""
-    return F.nullif(F.regexp_extract(content, _RECORD, 1), F.lit(""))
+    return f"nullif(regexp_extract({content}, {_RECORD}, 1), '')"
 
 
-def fields(record: Column) -> Column:
+def fields(record: str) -> str:
     """A record's fields without their quoting; an empty field is the empty string."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
-    has_quotes = record.contains('"')
-    return F.when(has_quotes, F.transform(written, unquoted)).otherwise(F.split(record, ","))
+    written = f"regexp_extract_all({record} || ',', {_FIELD_AND_COMMA}, 1)"
+    is_quoted = f"startswith(field, {_QUOTE}) AND endswith(field, {_QUOTE}) AND field != {_QUOTE}"
+    unquoted = f"replace(substr(field, 2, length(field) - 2), {_DOUBLED_QUOTE}, {_QUOTE})"
+    return f"""IF(
+        contains({record}, {_QUOTE}),
+        transform({written}, field -> IF({is_quoted}, {unquoted}, field)),
+        split({record}, ',')
+    )"""

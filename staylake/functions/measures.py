@@ -1,51 +1,51 @@
 """The arithmetic and the booking terms that marts and reports share."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
 from staylake.schemas import AMOUNT, PERCENT
 
-
-def is_cancelled() -> Column:
-    """Whether a staged booking is cancelled; null if it has no status."""
-    return F.col("booking_status") == "cancelled"
-
-
-def is_earning() -> Column:
-    """A booking earns money if it has a status and that is not 'cancelled'."""
-    return F.col("booking_status") != "cancelled"
+# A booking without a status is neither cancelled nor earning: both conditions are null for it.
+IS_CANCELLED = "booking_status = 'cancelled'"
+IS_EARNING = "booking_status != 'cancelled'"
 
 
-def month_label(day: Column | str) -> Column:
+def month_label(day: str) -> str:
     """The month of a day as YYYY-MM."""
-    return F.date_format(day, "yyyy-MM")
+    return f"date_format({day}, 'yyyy-MM')"
 
 
-def or_zero(value: Column | str) -> Column:
+def or_zero(value: str) -> str:
     """The value, or 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
+    return f"coalesce({value}, 0)"
 
 
-def total_amount(amount: Column | str) -> Column:
+def total_amount(amount: str) -> str:
     """The exact sum of amounts; null if there are none."""
-    return F.sum(amount).cast(AMOUNT)
+    return f"cast(sum({amount}) AS {AMOUNT})"
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+def ratio(numerator: str, denominator: str) -> str:
     """The unrounded quotient; null where the denominator is 0."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    return f"try_divide(double({numerator}), double({denominator}))"
+
+
+def mean(value: str) -> str:
+    """The mean as a double, from an exact sum so that the order of rows cannot affect it."""
+    return ratio(f"sum({value})", f"count({value})")
+
+
+def share_pct(part: str, whole: str) -> str:
+    """One number as an unrounded percentage of another; null where that is 0."""
+    return ratio(f"100 * ({part})", whole)
 
 
-def rounded_ratio(numerator: Column, denominator: Column, kind: DecimalType) -> Column:
+def rounded_ratio(numerator: str, denominator: str, kind: str) -> str:
     """The quotient rounded once, half away from zero; null where the denominator is 0.
 
     Spark keeps only six decimals when it divides a very wide number, and rounding those again
     would turn 4.7949996 into 4.80. Narrowing the numerator leaves room for at least 18.
     """
-    return F.try_divide(numerator.cast(DecimalType(22, 2)), denominator).cast(kind)
+    return f"cast(try_divide(cast({numerator} AS decimal(22,2)), {denominator}) AS {kind})"
 
 
-def percentage(part: Column, whole: Column) -> Column:
+def percentage(part: str, whole: str) -> str:
     """A count as a percentage of another, to two places."""
-    return rounded_ratio(part * 100, whole, PERCENT)
+    return rounded_ratio(f"100 * ({part})", whole, PERCENT)

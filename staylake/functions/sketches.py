@@ -5,22 +5,19 @@ its content, to 128 KiB at most, so millions of small groups stay cheap. Unlike
 ``hll_sketch_agg``, its estimate depends on the set of values alone and not on their order.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _LOG_ENTRIES = 14
 
 
-def sketch(column: str) -> Column:
-    """Aggregate a column's non-null values. They are hashed, as a sketch would skip empty text."""
-    return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _LOG_ENTRIES)
+def sketch(value: str) -> str:
+    """Aggregate the non-null values. They are hashed, as a sketch would skip empty text."""
+    return f"theta_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_LOG_ENTRIES})"
 
 
-def combined(sketches: Column | str) -> Column:
+def combined(sketches: str) -> str:
     """Aggregate sketches into the sketch of all their values."""
-    return F.theta_union_agg(sketches, _LOG_ENTRIES)
+    return f"theta_union_agg({sketches}, {_LOG_ENTRIES})"
 
 
-def estimate(summary: Column | str) -> Column:
+def estimate(summary: str) -> str:
     """The number of distinct values behind a sketch."""
-    return F.theta_sketch_estimate(summary)
+    return f"theta_sketch_estimate({summary})"

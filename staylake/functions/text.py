@@ -1,23 +1,20 @@
 """Normalising labels and names."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from staylake.functions.sql import literal
 
 # What a word is made of: letters and digits of any script, and the apostrophe.
 _WORD = r"\p{L}\p{N}'"
+_WORD_OR_GAP = literal(f"[{_WORD}]+|[^{_WORD}]+")
+_WORD_START = literal(f"^[{_WORD}]")
 
 
-def lower_trimmed(column: str) -> Column:
+def lower_trimmed(text: str) -> str:
     """Lower case without outer spaces; tabs stay."""
-    return F.lower(F.trim(column))
+    return f"lower(trim({text}))"
 
 
-def title_case(text: Column) -> Column:
+def title_case(text: str) -> str:
     """Capitalise every word. Unlike in ``initcap``, hyphens and dots end a word too."""
-
-    def capitalised(run: Column) -> Column:
-        word = F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
-        return F.when(run.rlike(f"^[{_WORD}]"), word).otherwise(run)
-
-    runs = F.regexp_extract_all(text, F.lit(f"[{_WORD}]+|[^{_WORD}]+"), 0)
-    return F.array_join(F.transform(runs, capitalised), "")
+    runs = f"regexp_extract_all({text}, {_WORD_OR_GAP}, 0)"
+    capitalised = f"IF(run RLIKE {_WORD_START}, upper(left(run, 1)) || lower(substr(run, 2)), run)"
+    return f"array_join(transform({runs}, run -> {capitalised}), '')"

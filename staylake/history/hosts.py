@@ -1,42 +1,40 @@
 """Questions to the history of hosts: superhost status over time."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from staylake.functions.conversions import to_flag, to_number
-from staylake.functions.measures import is_cancelled, is_earning, month_label, or_zero, total_amount
+from staylake.functions.measures import IS_CANCELLED, IS_EARNING, month_label, or_zero, total_amount
+from staylake.functions.sql import named
 from staylake.history.listings import typed_listing_versions
 from staylake.operators.intervals import split_by_versions, with_version_on
 from staylake.schemas import PERCENT
 
 
 def typed_host_versions(history: DataFrame) -> DataFrame:
-    """The versions with their status and response rate as staging would give them."""
-    return history.withColumns(
-        {"is_superhost": to_flag("superhost"), "response_rate": to_number("response_rate", PERCENT)}
-    )
+    """The versions' periods, with their status and response rate as staging would give them."""
+    rate = to_number("response_rate", PERCENT)
+    typed = named(is_superhost=to_flag("superhost"), response_rate=rate)
+    return history.select("host_id", "valid_from", "valid_to", *typed)
 
 
 def spells_as_superhost(history: DataFrame) -> DataFrame:
     """Each unbroken period in which a host was a superhost; an ongoing one has no end."""
-    by_host = Window.partitionBy("host_id")
-    lapses_so_far = F.count_if(~F.col("is_superhost")).over(by_host.orderBy("valid_from"))
+    lapses_so_far = "count_if(NOT is_superhost) OVER (PARTITION BY host_id ORDER BY valid_from)"
+    spell = named(
+        spell_start="min(valid_from)", spell_end="max_by(valid_to, valid_from)", versions="count(*)"
+    )
     return (
         typed_host_versions(history)
-        .withColumn("_lapses", lapses_so_far)
+        .select("*", *named(_lapses=lapses_so_far))
         .where("is_superhost")
         .groupBy("host_id", "_lapses")
-        .agg(
-            F.min("valid_from").alias("spell_start"),
-            F.max_by("valid_to", "valid_from").alias("spell_end"),
-            F.count("*").alias("versions"),
-        )
-        .select(
+        .agg(*spell)
+        .selectExpr(
             "host_id",
-            F.row_number().over(by_host.orderBy("spell_start")).alias("spell_no"),
+            "row_number() OVER (PARTITION BY host_id ORDER BY spell_start) AS spell_no",
             "spell_start",
             "spell_end",
-            F.datediff("spell_end", "spell_start").alias("spell_days"),
+            "datediff(spell_end, spell_start) AS spell_days",
             "versions",
         )
     )
@@ -44,29 +42,23 @@ def spells_as_superhost(history: DataFrame) -> DataFrame:
 
 def joint_timeline(listing_history: DataFrame, host_history: DataFrame) -> DataFrame:
     """The periods in which neither a listing nor its host at the time got a new version."""
-    periods = typed_listing_versions(listing_history).select(
-        "listing_id", "valid_from", "valid_to", "host_id", "price_usd"
-    )
+    periods = typed_listing_versions(listing_history).drop("city", "room_type")
     hosts = typed_host_versions(host_history)
     return split_by_versions(periods, hosts, "host_id", ["is_superhost", "response_rate"])
 
 
 def bookings_by_host_status(bookings: DataFrame, history: DataFrame) -> DataFrame:
     """Bookings and revenue per month of booking and status that the host had on that day."""
-    dated = bookings.where(F.col("created_at").isNotNull())
-    status = (
-        F.when(F.isnull("version_from"), "unknown")
-        .when(F.col("is_superhost"), "superhost")
-        .otherwise("regular")
+    dated, versions = bookings.where("created_at IS NOT NULL"), typed_host_versions(history)
+    status = "CASE is_superhost WHEN true THEN 'superhost' WHEN false THEN 'regular' END"
+    groups = named(
+        created_month=month_label("created_at"), host_status=f"coalesce({status}, 'unknown')"
     )
-    earned = F.when(is_earning(), F.col("total_price_usd"))
-    return (
-        with_version_on(dated, typed_host_versions(history), "host_id", "created_at", ["is_superhost"])
-        .groupBy(month_label("created_at").alias("created_month"), status.alias("host_status"))
-        .agg(
-            F.count("*").alias("bookings"),
-            F.count_if(is_cancelled()).alias("cancelled_bookings"),
-            F.count_distinct("host_id").alias("hosts"),
-            or_zero(total_amount(earned)).alias("revenue_usd"),
-        )
+    figures = named(
+        bookings="count(*)",
+        cancelled_bookings=f"count_if({IS_CANCELLED})",
+        hosts="count(DISTINCT host_id)",
+        revenue_usd=or_zero(total_amount(f"IF({IS_EARNING}, total_price_usd, NULL)")),
     )
+    found = with_version_on(dated, versions, "host_id", "created_at", ["is_superhost"])
+    return found.groupBy(groups).agg(*figures)

@@ -1,58 +1,56 @@
-"""Questions to the history of listings: prices and supply over time."""
+"""Questions to the history of listings: prices and supply over time.
+
+A listing has at most one version per day, so plain windows over its versions are safe.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.conversions import to_number
-from staylake.functions.measures import ratio
-from staylake.operators.intervals import months_spanned, with_version_on
+from staylake.functions.measures import or_zero, ratio, share_pct
+from staylake.functions.sql import literal, named
+from staylake.operators.frames import union_all
+from staylake.operators.intervals import each_month, with_version_on
 from staylake.operators.ordering import amount_summary
 from staylake.schemas import PRICE
 
+_TIMELINE = "OVER (PARTITION BY listing_id ORDER BY valid_from)"
+
 
 def typed_listing_versions(history: DataFrame) -> DataFrame:
-    """The versions with their price, city and room type as staging would give them."""
-    return history.withColumns(
-        {
-            "price_usd": to_number("price_usd", PRICE),
-            "city": F.trim("city"),
-            "room_type": F.trim("room_type"),
-        }
-    )
+    """The versions' periods and hosts, with price, city and room type as staging gives them."""
+    price = to_number("price_usd", PRICE)
+    typed = named(price_usd=price, city="trim(city)", room_type="trim(room_type)")
+    return history.select("listing_id", "valid_from", "valid_to", "host_id", *typed)
 
 
 def price_history(history: DataFrame, listing_id: str) -> DataFrame:
     """The numbered versions of one listing, oldest first, with the price as it was delivered."""
-    version_no = F.row_number().over(Window.partitionBy("listing_id").orderBy("valid_from"))
+    version_no = f"bigint(row_number() {_TIMELINE}) AS version_no"
     return (
         history.where(F.col("listing_id") == listing_id)
-        .withColumn("version_no", version_no.cast("long"))
-        .select("listing_id", "version_no", "price_usd", "valid_from", "valid_to", "is_current")
+        .selectExpr("listing_id", version_no, "price_usd", "valid_from", "valid_to", "is_current")
         .orderBy("version_no")
     )
 
 
 def then_and_now(history: DataFrame, day: date) -> DataFrame:
     """Each listing's current version beside the one that held on ``day``, if there was one."""
-    version = F.struct(F.col("valid_from").alias("since"), "price_usd", "room_type")
-    had_begun = F.col("valid_from") <= day
-    picked = (
-        typed_listing_versions(history)
-        .groupBy("listing_id")
-        .agg(
-            F.max(version).alias("current"),
-            F.max(F.when(had_begun, version)).alias("past"),
-            F.count_if(~had_begun).alias("later_versions"),
-        )
+    version = "struct(valid_from AS since, price_usd, room_type)"
+    picks = named(
+        current=f"max({version})",
+        past=f"max({version}) FILTER (WHERE valid_from <= {literal(day)})",
+        later_versions=f"count_if(valid_from > {literal(day)})",
     )
     details = [
-        F.col(f"{moment}.{name}").alias(f"{moment}_{name}")
+        f"{moment}.{name} AS {moment}_{name}"
         for moment in ("current", "past")
         for name in ("since", "price_usd", "room_type")
     ]
-    return picked.select("listing_id", *details, "later_versions")
+    picked = typed_listing_versions(history).groupBy("listing_id").agg(*picks)
+    return picked.selectExpr("listing_id", *details, "later_versions")
 
 
 def price_changes(history: DataFrame) -> DataFrame:
@@ -60,61 +58,76 @@ def price_changes(history: DataFrame) -> DataFrame:
 
     Versions with an unreadable price are passed over.
     """
-    timeline = Window.partitionBy("listing_id").orderBy("valid_from")
-    old, new = F.col("old_price_usd"), F.col("price_usd")
+    change = named(
+        changed_on="valid_from",
+        old_price_usd="_before",
+        new_price_usd="price_usd",
+        change_pct=share_pct("price_usd - _before", "_before"),
+        days_at_old_price=f"datediff(valid_from, lag(valid_from) {_TIMELINE})",
+    )
     return (
         typed_listing_versions(history)
-        .where(new.isNotNull())
-        .withColumn("old_price_usd", F.lag(new).over(timeline))
-        .where(~new.eqNullSafe(old))
-        .withColumn("days_at_old_price", F.datediff("valid_from", F.lag("valid_from").over(timeline)))
-        .where(old.isNotNull())
-        .select(
-            "listing_id",
-            F.col("valid_from").alias("changed_on"),
-            old,
-            new.alias("new_price_usd"),
-            ratio((new - old) * 100, old).alias("change_pct"),
-            "days_at_old_price",
-        )
+        .where("price_usd IS NOT NULL")
+        .selectExpr("*", f"lag(price_usd) {_TIMELINE} AS _before")
+        .where("NOT price_usd <=> _before")
+        .select("listing_id", *change)
+        .where("old_price_usd IS NOT NULL")
+    )
+
+
+def bookings_around(changes: DataFrame, bookings: DataFrame, days: int) -> DataFrame:
+    """Add to price changes the bookings made in the ``days`` before, and in as many from then on.
+
+    Changes and daily booking counts share one timeline per listing, so no range join is needed.
+    """
+
+    def bookings_between(first: str, last: str) -> str:
+        timeline = f"PARTITION BY listing_id ORDER BY changed_on RANGE BETWEEN {first} AND {last}"
+        return or_zero(f"sum(_bookings) OVER ({timeline})")
+
+    daily = (
+        bookings.where("created_at IS NOT NULL")
+        .groupBy("listing_id", *named(changed_on="created_at"))
+        .agg(*named(_bookings="count(*)"))
+    )
+    around = named(
+        bookings_before=bookings_between(f"{days} PRECEDING", "1 PRECEDING"),
+        bookings_after=bookings_between("CURRENT ROW", f"{days - 1} FOLLOWING"),
     )
+    timelines = union_all([changes, daily]).select("*", *around)
+    return timelines.where("_bookings IS NULL").drop("_bookings")
 
 
 def month_end_supply(history: DataFrame) -> DataFrame:
     """Listings and their mean and median price per city and room type at every month end.
 
-    The month ends run from that of the first version through that of the last change.
+    The month ends run from that of the first version through that of the last change. The history
+    is read several times, so pass it as a stored table.
     """
-    last_change = history.agg(F.max("valid_from")).scalar()
     # A version that ends during a month no longer holds on that month's last day.
-    last_month = F.coalesce(F.add_months("valid_to", -1), last_change)
+    last_month = F.coalesce(F.add_months("valid_to", -1), history.agg(F.max("valid_from")).scalar())
     offers = (
         typed_listing_versions(history)
-        .withColumn("_months", months_spanned(F.col("valid_from"), last_month))
-        .withColumn("_month", F.explode("_months"))
-        .withColumn("month_end", F.last_day("_month"))
+        .withColumn("_last_month", last_month)
+        .select("*", *named(_month=each_month("valid_from", "_last_month")))
+        .select("*", *named(month_end="last_day(_month)"))
     )
-    return amount_summary(offers, ["month_end", "city", "room_type"], "price_usd").withColumnsRenamed(
-        {
-            "rows": "listings",
-            "amounts": "priced_listings",
-            "mean": "avg_price_usd",
-            "median": "median_price_usd",
-        }
+    market = ["month_end", "city", "room_type"]
+    figures = named(
+        listings="members",
+        priced_listings="amounts",
+        avg_price_usd="mean",
+        median_price_usd="median",
     )
+    return amount_summary(offers, market, "price_usd").select(*market, *figures)
 
 
 def paid_against_listed(bookings: DataFrame, history: DataFrame) -> DataFrame:
     """Each booking's price per night beside the price that was listed on the day it was made."""
     versions = typed_listing_versions(history)
-    paid = F.when(F.col("nights") > 0, ratio(F.col("total_price_usd"), F.col("nights")))
-    listed = F.col("price_usd")
-    return with_version_on(bookings, versions, "listing_id", "created_at", ["price_usd"]).select(
-        "booking_id",
-        "listing_id",
-        "created_at",
-        "version_from",
-        listed.alias("listed_price_usd"),
-        paid.alias("paid_per_night_usd"),
-        ratio(paid, listed).alias("price_ratio"),
+    paid = f"IF(nights > 0, {ratio('total_price_usd', 'nights')}, NULL)"
+    prices = named(
+        listed_price_usd="price_usd", paid_per_night_usd=paid, price_ratio=ratio(paid, "price_usd")
     )
+    found = with_version_on(bookings, versions, "listing_id", "created_at", ["price_usd"])
+    return found.select("booking_id", "listing_id", "created_at", "version_from", *prices)

@@ -16,7 +16,7 @@ from staylake.history.versions import (
 from staylake.models.staging import read_latest
 from staylake.schemas import BOOKINGS
 from staylake.sources.raw import arrived_before, read_feed
-from staylake.sources.warehouse import Warehouse
+from staylake.sources.warehouse import Warehouse, store_alone
 
 SNAPSHOT_DATES = (date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1))
 MID_YEAR = date(2024, 6, 30)
@@ -34,7 +34,7 @@ def _snapshots(
     feed = read_feed(spark, source, tracking.entity)
     for run_date, until in zip(run_dates, [*run_dates[:-1], None]):
         take_snapshot(table, arrived_before(feed, until), tracking, run_date)
-    return table.read()
+    return table.read().drop("version_id")
 
 
 def snap_listings(
@@ -53,17 +53,17 @@ def snap_hosts(
 
 def rebuild_listing_history(spark: SparkSession, source: str) -> DataFrame:
     """Backfill and store the day-by-day history of listings."""
-    table = Warehouse.fresh(spark).table("listing_history")
-    return table.replace(_history(spark, source, LISTING_HISTORY))
+    return store_alone("listing_history", _history(spark, source, LISTING_HISTORY))
 
 
 def rebuild_host_history(spark: SparkSession, source: str) -> DataFrame:
     """Backfill and store the day-by-day history of hosts."""
-    table = Warehouse.fresh(spark).table("host_history")
-    return table.replace(_history(spark, source, HOST_HISTORY))
+    return store_alone("host_history", _history(spark, source, HOST_HISTORY))
 
 
-def report_price_history(spark: SparkSession, source: str, listing_id: str = "LST-001") -> DataFrame:
+def report_price_history(
+    spark: SparkSession, source: str, listing_id: str = "LST-001"
+) -> DataFrame:
     """One listing's versions and prices in time order."""
     return listings.price_history(_history(spark, source, LISTING_HISTORY), listing_id)
 
@@ -78,9 +78,15 @@ def listing_price_changes(spark: SparkSession, source: str) -> DataFrame:
     return listings.price_changes(_history(spark, source, LISTING_HISTORY))
 
 
+def price_change_response(spark: SparkSession, source: str, days: int = 28) -> DataFrame:
+    """Each price change with the listing's bookings in the days before and after it."""
+    changes = listing_price_changes(spark, source).drop("days_at_old_price")
+    return listings.bookings_around(changes, read_latest(spark, source, BOOKINGS), days)
+
+
 def month_end_listing_supply(spark: SparkSession, source: str) -> DataFrame:
     """Listings and asking prices per city and room type at every month end."""
-    return listings.month_end_supply(_history(spark, source, LISTING_HISTORY))
+    return listings.month_end_supply(rebuild_listing_history(spark, source))
 
 
 def bookings_at_listed_price(spark: SparkSession, source: str) -> DataFrame:

@@ -8,16 +8,14 @@ Versions keep the delivered text, and changes are judged on that text, so '100'
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.conversions import to_day
+from staylake.functions.sql import listed, literal
 from staylake.operators.latest import latest
-from staylake.operators.merge import upsert
 from staylake.schemas import HOSTS, LISTINGS, Entity
-from staylake.sources.table import Table
-
-_RECENCY = ("day", "arrived_at")
+from staylake.sources.table import Table, with_load_time
 
 
 @dataclass(frozen=True)
@@ -29,6 +27,7 @@ class Tracking:
 
     @property
     def key(self) -> str:
+        """The column whose values each have a history."""
         return self.entity.key
 
     @property
@@ -38,6 +37,7 @@ class Tracking:
 
     @property
     def snapshot_table(self) -> str:
+        """The name of the table that snapshots extend."""
         return f"snap_{self.entity.name}"
 
 
@@ -46,58 +46,78 @@ HOST_HISTORY = Tracking(HOSTS, ("superhost", "response_rate", "acceptance_rate",
 HISTORIES = (LISTING_HISTORY, HOST_HISTORY)
 
 
-def _dated(deliveries: DataFrame, tracking: Tracking) -> DataFrame:
-    identified = deliveries.where(F.col(tracking.key).isNotNull())
-    return identified.select(*tracking.entity.raw_schema.names, to_day("ingestion_date").alias("day"))
-
-
-def _with_current_flag(versions: DataFrame) -> DataFrame:
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
-
-
 def take_snapshot(table: Table, deliveries: DataFrame, tracking: Tracking, run_date: date) -> None:
     """Extend a stored history by what the latest delivery of each key shows on ``run_date``.
 
-    Closed versions never change. A second run on the same day corrects the versions opened on that
-    day, and a run for an earlier day than the last one does nothing.
+    Each version gets a ``version_id`` that other tables can refer to. Open versions lie in files
+    of their own, so closed ones are neither read nor rewritten. A second run on the same day
+    corrects the versions opened on that day, and a run for a day before the last does nothing.
     """
     stored = table.version()
     if run_date.isoformat() < stored.notes.get("run_date", ""):
         return
-    key, today = tracking.key, F.lit(run_date)
-    seen = latest(_dated(deliveries, tracking), key, recency=_RECENCY).select(
-        *tracking.columns, today.alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
-    )
+    seen = _as_new_versions(deliveries, tracking, run_date)
     if stored.files is None:
-        table.replace(_with_current_flag(seen), run_date=run_date.isoformat())
-        return
-    row = F.struct(*seen.columns)
-    open_versions = table.read(stored.files).where("is_current").select(key, row.alias("open"))
-    is_same = F.struct(*tracking.tracked) == F.struct(*(f"open.{name}" for name in tracking.tracked))
-    closed = F.when(F.col("open.valid_from") < today, F.col("open").withField("valid_to", today))
-    changes = (
-        seen.join(open_versions, key, "left")
-        .where(F.col("open").isNull() | ~is_same)
-        .select(F.inline(F.array_compact(F.array(closed, row))))
+        files = now_open = table.write(seen)
+    else:
+        were_open = stored.files.at(stored.notes["open_files"])
+        now_open = table.write(_updated(table.scan(were_open), with_load_time(seen), tracking))
+        closed = _closed(table.read(were_open), table.read(now_open), tracking.key, run_date)
+        files = table.without(stored.files, were_open).plus(now_open).plus(table.write(closed))
+    table.publish(files, stored, run_date=run_date.isoformat(), open_files=sorted(now_open.paths))
+
+
+def rebuild_history(deliveries: DataFrame, tracking: Tracking) -> DataFrame:
+    """The whole day-by-day history at once. Late deliveries take their place by their own date.
+
+    A key's window holds one row per day at most, however many deliveries it has.
+    """
+    timeline = f"OVER (PARTITION BY {tracking.key} ORDER BY day)"
+    tracked = f"struct({listed(tracking.tracked)})"
+    return (
+        daily_states(deliveries, tracking)
+        .selectExpr("*", f"{tracked} <=> lag({tracked}) {timeline} AS _same")
+        .where("NOT _same")
+        .selectExpr(*tracking.columns, "day AS valid_from", f"lead(day) {timeline} AS valid_to")
+        .selectExpr("*", "valid_to IS NULL AS is_current")
     )
-    upsert(table, _with_current_flag(changes), [key, "valid_from"], run_date=run_date.isoformat())
 
 
 def daily_states(deliveries: DataFrame, tracking: Tracking) -> DataFrame:
     """The latest delivery of each key on each ``day``; those without a readable day are ignored."""
-    dated = _dated(deliveries, tracking).where(F.col("day").isNotNull())
+    dated = _dated(deliveries, tracking).where("day IS NOT NULL")
     return latest(dated, [tracking.key, "day"], recency=["arrived_at"])
 
 
-def versions_of(states: DataFrame, tracking: Tracking) -> DataFrame:
-    """The history that daily states amount to. A key's window holds one row per day at most."""
-    timeline = Window.partitionBy(tracking.key).orderBy("day")
-    tracked = F.struct(*tracking.tracked)
-    openers = states.withColumn("_same", tracked.eqNullSafe(F.lag(tracked).over(timeline))).where("NOT _same")
-    period = [F.col("day").alias("valid_from"), F.lead("day").over(timeline).alias("valid_to")]
-    return _with_current_flag(openers.select(*tracking.columns, *period))
+def _dated(deliveries: DataFrame, tracking: Tracking) -> DataFrame:
+    """The deliveries that have a key, with the ``day`` that their folder stands for."""
+    columns = [*tracking.entity.raw_schema.names, f"{to_day('ingestion_date')} AS day"]
+    return deliveries.where(f"{tracking.key} IS NOT NULL").selectExpr(*columns)
+
+
+def _as_new_versions(deliveries: DataFrame, tracking: Tracking, run_date: date) -> DataFrame:
+    """The version that the latest delivery of each key would open."""
+    newest = latest(_dated(deliveries, tracking), tracking.key, recency=["day", "arrived_at"])
+    return newest.selectExpr(
+        *tracking.columns,
+        f"{literal(run_date)} AS valid_from",
+        "date(NULL) AS valid_to",
+        "true AS is_current",
+        f"md5({tracking.key} || '|{run_date}') AS version_id",
+    )
 
 
-def rebuild_history(deliveries: DataFrame, tracking: Tracking) -> DataFrame:
-    """The whole day-by-day history at once. Late deliveries take their place by their own date."""
-    return versions_of(daily_states(deliveries, tracking), tracking)
+def _updated(were_open: DataFrame, seen: DataFrame, tracking: Tracking) -> DataFrame:
+    """Each key's open version: the one seen now if the key is new or has changed."""
+    old = were_open.selectExpr(tracking.key, "struct(*) AS old")
+    new = seen.selectExpr(tracking.key, "struct(*) AS new")
+    is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in tracking.tracked)
+    chosen = f"IF({is_same}, coalesce(old, new), coalesce(new, old)) AS version"
+    return old.join(new, tracking.key, "full").selectExpr(chosen).select("version.*")
+
+
+def _closed(were_open: DataFrame, now_open: DataFrame, key: str, run_date: date) -> DataFrame:
+    """The versions of earlier days that have got a successor, with their end."""
+    successors = now_open.where(f"valid_from = {literal(run_date)}")
+    ended = were_open.where(f"valid_from < {literal(run_date)}").join(successors, key, "left_semi")
+    return ended.withColumns({"valid_to": F.lit(run_date), "is_current": F.lit(False)})

@@ -4,10 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from staylake.ingest.landing import file_outcomes, loadable_rows, rejected_rows, split_records
+from pyspark.sql.types import StructType
+
+from staylake.ingest.landing import (
+    distinct_files,
+    file_outcomes,
+    loadable_rows,
+    rejected_rows,
+    split_records,
+)
 from staylake.operators.frames import small_frame
-from staylake.operators.joins import unmatched
 from staylake.schemas import ENTITIES, Entity
 from staylake.session import side_by_side
 from staylake.sources.folders import Ledger, Scratch
@@ -31,13 +37,16 @@ class Bronze:
         self._root = f"{warehouse.root}/bronze"
         self._log = warehouse.table("file_log", "bronze")
 
-    def load(self, files: DataFrame) -> None:
-        """Load those files whose path the log does not hold yet."""
-        logged = self._log.version()
+    def load(self, files: DataFrame, by_name: bool = False) -> None:
+        """Load those files whose path the log does not hold yet.
+
+        ``by_name`` also takes files whose columns are reordered or that have further ones.
+        """
+        logged, new_files = self._log.version(), distinct_files(files)
         if logged.files:
-            files = unmatched(files, self._log.read(logged.files), "path")
+            new_files = new_files.join(self._log.read(logged.files), "path", "left_anti")
         with Scratch(self._spark) as scratch:
-            records = scratch.keep(split_records(files), "entity")
+            records = scratch.keep(split_records(new_files, by_name), "entity")
             if logged.files and records.isEmpty():
                 return
             load = self._take_load_number()
@@ -94,13 +103,13 @@ class Bronze:
         writer.parquet(f"{self._root}/{_REJECTED}", mode="append")
 
     def _read(self, table: str, columns: str) -> DataFrame:
-        notes, no_rows = self._log.version().notes, small_frame(self._spark, [], columns)
+        notes = self._log.version().notes
         if "last_load" not in notes:
-            return no_rows
+            return small_frame(self._spark, [], columns)
         load = F.col("load")
         return (
             self._spark.read.schema(f"{columns}, load int")
             .parquet(f"{self._root}/{table}")
             .where((load <= notes["last_load"]) & ~load.isin(notes["stopped_loads"]))
-            .select(no_rows.columns)
+            .selectExpr(*StructType.fromDDL(columns).names)
         )

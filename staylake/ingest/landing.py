@@ -1,23 +1,24 @@
 """Landed CSV files, as rows of ``path``, ``arrived_at`` and ``content``.
 
 A data file lies at ``<entity>/ingestion_date=<day>/<name>.csv``. Its header has to name the
-entity's fields exactly and in order, and each record has to have that many fields.
+entity's fields exactly and in order, and each record has to have as many fields as the header.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions import csv_text
+from staylake.functions.sql import listed, literal, named
 from staylake.schemas import ENTITIES, Entity
 from staylake.sources.folders import qualified
-from staylake.sources.raw import MAX_BATCH_BYTES, table_location
+from staylake.sources.raw import ANY_AGE, MAX_BATCH_BYTES, table_location
 
 NOTICE_TABLE = "landing_files"
 NOTICE_SCHEMA = "path string, arrived_at timestamp_ntz, content string"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _ENTITY_NAMES = "|".join(entity.name for entity in ENTITIES)
-_DATA_PATH = rf"^({_ENTITY_NAMES})/ingestion_date=([^/]+)/[^/]+\.csv\z"
+_DATA_PATH = literal(rf"^({_ENTITY_NAMES})/ingestion_date=([^/]+)/[^/]+\.csv\z")
+_DECLARED_HEADERS = listed(f"'{entity.name}', {literal([*entity.fields])}" for entity in ENTITIES)
 
 
 def read_notices(spark: SparkSession, source: str) -> DataFrame:
@@ -26,122 +27,152 @@ def read_notices(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The UTF-8 files below a landing folder, once or as a stream of new ones."""
+    """The UTF-8 files below a landing folder, once or as a stream of new ones.
+
+    A file is one value, so it has to fit into a task's memory.
+    """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile")
     files = reader.schema(_FILE_SCHEMA).load(
-        folder, recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES
+        folder, recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=ANY_AGE
     )
-    return files.select(
-        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("content").cast("string"),
+    return files.selectExpr(
+        f"substr(path, {len(qualified(spark, folder)) + 2}) AS path",
+        "cast(modificationTime AS timestamp_ntz) AS arrived_at",
+        "string(content) AS content",
     )
 
 
-def expected_fields() -> Column:
-    """The declared header of a row's ``entity``."""
-    return F.coalesce(
-        *(F.when(F.col("entity") == entity.name, F.lit(list(entity.fields))) for entity in ENTITIES)
+def read_in_place(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """An entity's files below a landing folder as a raw table, without loading them into Bronze.
+
+    This is Spark's own CSV reader. It takes files of any size and skips folders by their date.
+    Unlike a load, it fails on a wrong header or record, turns CRLF within a field into LF, and
+    decodes percent signs in a folder's name.
+    """
+    files = spark.read.csv(
+        f"{folder}/{entity.name}",
+        schema=listed(f"{name} string" for name in entity.text_columns),
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        mode="FAILFAST",
+        pathGlobFilter="*.csv",
     )
+    arrival = "cast(_metadata.file_modification_time AS timestamp_ntz)"
+    return files.select("*", *named(arrived_at=arrival))
+
+
+def distinct_files(files: DataFrame) -> DataFrame:
+    """Each file once, however often it was announced."""
+    return files.dropDuplicates(["path"])
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add ``entity``, ``ingestion_date`` and the ``header`` fields; all are null for other files."""
-    is_data = F.col("path").rlike(_DATA_PATH)
-    return files.withColumns(
-        {
-            "entity": F.when(is_data, F.regexp_extract("path", _DATA_PATH, 1)),
-            "ingestion_date": F.when(is_data, F.regexp_extract("path", _DATA_PATH, 2)),
-            "header": F.when(is_data, csv_text.fields(csv_text.first_record(F.col("content")))),
-        }
+    """Add ``entity``, ``ingestion_date``, the ``header`` fields and the ``declared`` ones.
+
+    All four are null for a file that is not a data file.
+    """
+    is_data = f"path RLIKE {_DATA_PATH}"
+    parts = named(
+        entity=f"IF({is_data}, regexp_extract(path, {_DATA_PATH}, 1), NULL)",
+        ingestion_date=f"IF({is_data}, regexp_extract(path, {_DATA_PATH}, 2), NULL)",
+        _first=f"IF({is_data}, {csv_text.first_record('content')}, NULL)",
     )
+    headers = named(header=csv_text.fields("_first"), declared=f"map({_DECLARED_HEADERS})[entity]")
+    return files.select("*", *parts).select("*", *headers).drop("_first")
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of each distinct file, with the file's ``status``.
+def split_records(files: DataFrame, by_name: bool = False) -> DataFrame:
+    """One row per record of the distinct ``files``, with the file's ``status``.
 
     ``record_no`` 0 is the header; a file without one still has that row. A record that is fit to
     load has its ``fields``. Any other has null there and keeps its text in ``record``.
+
+    ``by_name`` also accepts a header that has each declared name once, in any order and among
+    other names. The fields are then put in the declared order, and the others left out.
     """
-    status = (
-        F.when(F.col("entity").isNull(), "ignored")
-        .when(F.col("header").isNull(), "empty")
-        .when(F.col("header") != expected_fields(), "bad_header")
-        .otherwise("loaded")
+    header_fits, fields = "header = declared", "fields"
+    if by_name:
+        known_names = "filter(header, name -> array_contains(declared, name))"
+        header_fits = f"sort_array({known_names}) = sort_array(declared)"
+        fields = "transform(positions, position -> element_at(fields, position))"
+    layout = named(
+        status=f"""CASE
+            WHEN entity IS NULL THEN 'ignored' WHEN header IS NULL THEN 'empty'
+            WHEN {header_fits} THEN 'loaded' ELSE 'bad_header'
+        END""",
+        width="size(header)",
+        positions="transform(declared, name -> int(array_position(header, name)))",
     )
-    file_columns = ["path", "arrived_at", "entity", "ingestion_date"]
-    records = F.when(F.col("entity").isNotNull(), csv_text.records(F.col("content")))
-    numbered = (
-        with_header(files.dropDuplicates(["path"]))
-        .withColumns({"status": status, "width": F.size("header")})
-        .select(*file_columns, "status", "width", F.posexplode_outer(records).alias("no", "record"))
-        .withColumn("fields", csv_text.fields(F.col("record")))
+    records = f"IF(entity IS NULL, NULL, {csv_text.records('content')})"
+    fits = "status = 'loaded' AND no > 0 AND size(fields) = width"
+    verdict = named(
+        record_no="coalesce(no, 0)",
+        fields=f"IF({fits}, {fields}, NULL)",
+        record=f"IF({fits}, NULL, record)",
     )
-    fits = (F.col("status") == "loaded") & (F.col("no") > 0) & (F.size("fields") == F.col("width"))
-    return numbered.select(
-        *file_columns,
-        "status",
-        F.coalesce("no", F.lit(0)).alias("record_no"),
-        F.when(fits, F.col("fields")).alias("fields"),
-        F.when(~fits, F.col("record")).alias("record"),
+    return (
+        with_header(files)
+        .select("*", *layout)
+        .selectExpr("*", f"posexplode_outer({records}) AS (no, record)")
+        .select("*", *named(fields=csv_text.fields("record")))
+        .select("path", "arrived_at", "entity", "ingestion_date", "status", *verdict)
     )
 
 
 def loadable_rows(records: DataFrame, entity: Entity) -> DataFrame:
     """An entity's fit records: ``source_path`` and its raw columns, with empty fields as null."""
-    values = [
-        F.nullif(F.col("fields")[position], F.lit("")).alias(name)
-        for position, name in enumerate(entity.fields)
-    ]
-    return records.where((F.col("entity") == entity.name) & F.col("fields").isNotNull()).select(
-        F.col("path").alias("source_path"), *values, "ingestion_date", "arrived_at"
+    values = [f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(entity.fields)]
+    return records.where(f"entity = '{entity.name}' AND fields IS NOT NULL").selectExpr(
+        "path AS source_path", *values, "ingestion_date", "arrived_at"
     )
 
 
 def rejected_rows(records: DataFrame) -> DataFrame:
     """The records that are not fit to load, as they were written, with the ``reason``."""
-    reason = F.when(F.col("status") == "bad_header", "bad_header").otherwise("field_count")
-    return records.where((F.col("record_no") > 0) & F.col("record").isNotNull()).select(
-        "path", "entity", "record_no", reason.alias("reason"), "record"
+    reason = "IF(status = 'bad_header', 'bad_header', 'field_count') AS reason"
+    return records.where("record_no > 0 AND record IS NOT NULL").selectExpr(
+        "path", "entity", "record_no", reason, "record"
     )
 
 
 def file_outcomes(records: DataFrame) -> DataFrame:
     """One row per file: its status, its numbers of fit and other records, and its header."""
-    is_header, is_kept_back = F.col("record_no") == 0, F.col("record").isNotNull()
-    return records.groupBy("path", "entity", "ingestion_date", "status", "arrived_at").agg(
-        F.count_if(~is_header & ~is_kept_back).alias("rows_loaded"),
-        F.count_if(~is_header & is_kept_back).alias("rows_rejected"),
-        F.max(F.when(is_header, F.col("record"))).alias("header"),
+    outcome = named(
+        rows_loaded="count_if(record_no > 0 AND record IS NULL)",
+        rows_rejected="count_if(record_no > 0 AND record IS NOT NULL)",
+        header="max(IF(record_no = 0, record, NULL))",
     )
+    return records.groupBy("path", "entity", "ingestion_date", "status", "arrived_at").agg(*outcome)
 
 
 def read_entity(files: DataFrame, entity: Entity) -> DataFrame:
     """The rows that one entity's files would add to Bronze. Other files are not even split."""
-    own_files = files.where(F.col("path").startswith(f"{entity.name}/"))
+    own_files = distinct_files(files.where(f"startswith(path, '{entity.name}/')"))
     return loadable_rows(split_records(own_files), entity)
 
 
 def header_catalog(files: DataFrame) -> DataFrame:
     """Each header found per entity, where it occurs, and how it departs from the declared one."""
 
-    def listed(names: Column) -> Column:
-        return F.array_join(F.array_sort(names), ",")
-
-    names, expected = F.col("names"), expected_fields()
+    def only_in(names: str, others: str) -> str:
+        return f"max(array_join(sort_array(array_except({names}, {others})), ','))"
+
+    figures = named(
+        files="count(*)",
+        folders="count(DISTINCT ingestion_date)",
+        first_folder="min(ingestion_date)",
+        last_folder="max(ingestion_date)",
+        missing_columns=only_in("declared", "names"),
+        extra_columns=only_in("names", "declared"),
+        matches_schema="every(names = declared)",
+    )
     return (
         with_header(files)
-        .select("path", "entity", "ingestion_date", F.col("header").alias("names"))
+        .selectExpr("path", "entity", "ingestion_date", "declared", "header AS names")
         .distinct()
-        .where(names.isNotNull())
-        .groupBy("entity", F.array_join(names, ",").alias("header"))
-        .agg(
-            F.count("*").alias("files"),
-            F.count_distinct("ingestion_date").alias("folders"),
-            F.min("ingestion_date").alias("first_folder"),
-            F.max("ingestion_date").alias("last_folder"),
-            F.max(listed(F.array_except(expected, names))).alias("missing_columns"),
-            F.max(listed(F.array_except(names, expected))).alias("extra_columns"),
-            F.every(names == expected).alias("matches_schema"),
-        )
+        .where("names IS NOT NULL")
+        .groupBy("entity", *named(header="array_join(names, ',')"))
+        .agg(*figures)
     )

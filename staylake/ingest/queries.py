@@ -8,13 +8,18 @@ from staylake.schemas import REVIEWS
 from staylake.sources.warehouse import Warehouse
 
 
-def ingest_landing_files(spark: SparkSession, source: str) -> DataFrame:
+def ingest_landing_files(spark: SparkSession, source: str, by_name: bool = False) -> DataFrame:
     """Load all landed files into Bronze and tell what became of each."""
     bronze = Bronze(Warehouse.fresh(spark))
-    bronze.load(read_notices(spark, source))
+    bronze.load(read_notices(spark, source), by_name)
     return bronze.file_log().drop("arrived_at", "header")
 
 
+def ingest_by_column_name(spark: SparkSession, source: str) -> DataFrame:
+    """Load landed files by their columns' names, so that reordered or wider ones load too."""
+    return ingest_landing_files(spark, source, by_name=True)
+
+
 def read_review_files(spark: SparkSession, source: str) -> DataFrame:
     """The records of the landed review files, with their free text intact."""
     return read_entity(read_notices(spark, source), REVIEWS).drop("arrived_at")

@@ -4,40 +4,35 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.measures import is_cancelled
+from staylake.functions.sql import named
 from staylake.operators.frames import small_frame, union_all
 from staylake.operators.joins import lookup
 
 _HASHED_FEATURES = 1 << 12
 
-
-def _features() -> dict[str, Column]:
-    """Numbers are centred on a typical value, which is thereby assumed where one is missing.
-
-    They are also rounded, so that bookings fall into a limited number of kinds.
-    """
-    lead_days = F.datediff("check_in", "created_at")
-    nights, response_rate = F.col("nights").cast("double"), F.col("response_rate").cast("double")
-    return {
-        "lead": F.when(lead_days >= 0, F.round(F.log((lead_days + 1) / 15), 1)),
-        "length": F.when(nights > 0, F.round(F.log(nights / 2), 1)),
-        "responsiveness": F.when(response_rate.between(0, 100), F.round((response_rate - 90) / 5)),
-        "payment": F.col("payment_method"),
-        "room": F.lower("room_type"),
-        "superhost": F.col("is_superhost"),
-    }
+# Numbers are centred on a typical value, which is thereby assumed where one is missing. They are
+# also rounded, so that bookings fall into a limited number of kinds.
+_FEATURES = {
+    "lead": "round(ln((datediff(check_in, created_at) + 1) / 15), 1)",
+    "length": "round(ln(double(nights) / 2), 1)",
+    "responsiveness": (
+        "IF(response_rate BETWEEN 0 AND 100, round((double(response_rate) - 90) / 5), NULL)"
+    ),
+    "payment": "payment_method",
+    "room": "lower(room_type)",
+    "superhost": "is_superhost",
+}
+_OUTCOME = "CASE booking_status WHEN 'cancelled' THEN true WHEN 'completed' THEN false END"
 
 
 def booking_examples(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
     """Each booking's features, and ``was_cancelled`` once it is settled. Inputs have unique ids."""
     rooms = lookup(bookings, listings.select("listing_id", "room_type"), "listing_id")
     known = lookup(rooms, hosts.select("host_id", "is_superhost", "response_rate"), "host_id")
-    outcome = F.when(F.col("booking_status").isin("cancelled", "completed"), is_cancelled())
-    features = (value.alias(name) for name, value in _features().items())
-    return known.select("booking_id", "created_at", outcome.alias("was_cancelled"), *features)
+    return known.select("booking_id", "created_at", *named(was_cancelled=_OUTCOME, **_FEATURES))
 
 
 def train(examples: DataFrame) -> PipelineModel:
@@ -46,9 +41,8 @@ def train(examples: DataFrame) -> PipelineModel:
     Equal examples are counted first, so the optimiser iterates over kinds of bookings rather than
     over bookings. A prior of one outcome each keeps the fit finite even without any examples.
     """
-    features = list(_features())
-    label = F.col("was_cancelled").cast("double").alias("label")
-    kinds = examples.where("was_cancelled IS NOT NULL").groupBy(label, *features).count()
+    features, label = list(_FEATURES), named(label="double(was_cancelled)")
+    kinds = examples.where("was_cancelled IS NOT NULL").groupBy(*label, *features).count()
     prior = small_frame(examples.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)

@@ -8,76 +8,69 @@ three numbers per step leave the cluster.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staylake.functions.measures import ratio
+from staylake.functions.sql import literal, named
 from staylake.operators.joins import lookup
 from staylake.sources.folders import Scratch
 
-PENALTY = 2.0
+PENALTY = 2
 TOLERANCE = 5e-4
 _MAX_STEPS = 500
 
+# The columns of a listing's equation that no step changes.
+_CONSTANTS = ["listing_id", "reviews", "stars", "diagonal", "row_sum"]
 
-def adjusted_ratings(reviews: DataFrame, scratch: Scratch, tolerance: float = TOLERANCE) -> DataFrame:
+
+def adjusted_ratings(
+    reviews: DataFrame, scratch: Scratch, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Each listing's plain and adjusted rating, the latter within ``tolerance`` of the optimum.
 
     ``reviews`` has one row per review. The result lasts as long as ``scratch`` does.
     """
-    usable = reviews.where("listing_id IS NOT NULL AND reviewer_id IS NOT NULL AND rating BETWEEN 1 AND 5")
-    pairs = scratch.keep(
-        usable.groupBy("listing_id", "reviewer_id").agg(
-            F.count("*").alias("reviews"), F.sum("rating").alias("stars")
-        )
-    )
-    mean = pairs.agg(ratio(F.sum("stars"), F.sum("reviews"))).first()[0] or 0.0
+    parties = ["listing_id", "reviewer_id"]
+    usable = reviews.dropna(subset=parties).where("rating BETWEEN 1 AND 5")
+    totals = named(reviews="count(*)", stars="sum(rating)")
+    pairs = scratch.keep(usable.groupBy(parties).agg(*totals))
+    mean = literal(pairs.selectExpr(ratio("sum(stars)", "sum(reviews)")).first()[0] or 0.0)
     solved = _solve(scratch.keep(_equations(pairs, mean)), pairs, scratch, tolerance)
-    return solved.select(
-        "listing_id",
-        "reviews",
-        ratio(F.col("stars"), F.col("reviews")).alias("plain_rating"),
-        (mean + F.col("offset")).alias("adjusted_rating"),
-    )
+    ratings = named(plain_rating=ratio("stars", "reviews"), adjusted_rating=f"{mean} + offset")
+    return solved.select("listing_id", "reviews", *ratings)
 
 
-def _equations(pairs: DataFrame, mean: float) -> DataFrame:
-    """Per listing: its equation's right side as ``residual``, its ``diagonal`` and its ``row_sum``."""
-    reviews = F.col("reviews")
-    excess = F.col("stars") - reviews * mean
+def _equations(pairs: DataFrame, mean: str) -> DataFrame:
+    """Per listing: its equation's right side as ``residual``, its ``diagonal`` and ``row_sum``."""
+    excess, share = f"(stars - reviews * {mean})", f"(reviews / (guest_reviews + {PENALTY}))"
     guests = pairs.groupBy("reviewer_id").agg(
-        F.sum(reviews).alias("guest_reviews"), F.sum(excess).alias("guest_excess")
+        *named(guest_reviews="sum(reviews)", guest_excess=f"sum({excess})")
     )
-    share = reviews / (F.col("guest_reviews") + PENALTY)
-    return (
-        lookup(pairs, guests, "reviewer_id", "inner")
-        .groupBy("listing_id")
-        .agg(
-            F.sum(reviews).alias("reviews"),
-            F.sum("stars").alias("stars"),
-            F.sum(excess - share * F.col("guest_excess")).alias("residual"),
-            (PENALTY + F.sum(reviews - share * reviews)).alias("diagonal"),
-            (PENALTY + F.sum(share * PENALTY)).alias("row_sum"),
-        )
-        .withColumns(dict.fromkeys(("offset", "direction", "effect"), F.lit(0.0)))
+    equation = named(
+        reviews="sum(reviews)",
+        stars="sum(stars)",
+        residual=f"sum({excess} - {share} * guest_excess)",
+        diagonal=f"{PENALTY} + sum(reviews - {share} * reviews)",
+        row_sum=f"{PENALTY} + sum({share} * {PENALTY})",
+        **dict.fromkeys(("offset", "direction", "effect"), literal(0.0)),
     )
+    return lookup(pairs, guests, "reviewer_id", "inner").groupBy("listing_id").agg(*equation)
 
 
 def _with_product(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``trial``, the preconditioned residual, and ``product``, the system's matrix times it."""
-    reviews, trial = F.col("reviews"), F.col("trial")
-    trials = state.withColumn("trial", F.col("residual") / F.col("diagonal"))
+    trials = state.selectExpr("*", "residual / diagonal AS trial")
     guests = (
-        lookup(pairs, trials.select("listing_id", trial), "listing_id", "inner")
+        lookup(pairs, trials.select("listing_id", "trial"), "listing_id", "inner")
         .groupBy("reviewer_id")
-        .agg((F.sum(reviews * trial) / (F.sum(reviews) + PENALTY)).alias("absorbed"))
+        .agg(*named(absorbed=f"sum(reviews * trial) / (sum(reviews) + {PENALTY})"))
     )
     absorbed = (
         lookup(pairs, guests, "reviewer_id", "inner")
         .groupBy("listing_id")
-        .agg(F.sum(reviews * F.col("absorbed")).alias("absorbed"))
+        .agg(*named(absorbed="sum(reviews * absorbed)"))
     )
-    product = (reviews + PENALTY) * trial - F.col("absorbed")
-    return trials.join(absorbed, "listing_id").withColumn("product", product).drop("absorbed")
+    product = f"(reviews + {PENALTY}) * trial - absorbed AS product"
+    return trials.join(absorbed, "listing_id").selectExpr(*trials.columns, product)
 
 
 def _solve(state: DataFrame, pairs: DataFrame, scratch: Scratch, tolerance: float) -> DataFrame:
@@ -86,24 +79,21 @@ def _solve(state: DataFrame, pairs: DataFrame, scratch: Scratch, tolerance: floa
     The matrix has no positive entry off its diagonal and positive row sums, so no offset is further
     from the solution than the greatest residual relative to its row sum.
     """
-    residual, trial, product = F.col("residual"), F.col("trial"), F.col("product")
     last_energy, step = float("inf"), 1.0
     for _ in range(_MAX_STEPS):
-        (error,) = state.agg(F.max(F.abs(residual) / F.col("row_sum"))).first()
+        (error,) = state.selectExpr("max(abs(residual) / row_sum)").first()
         if error is None or error <= tolerance:
             return state
         state = scratch.keep(_with_product(state, pairs))
-        energy, curvature = state.agg(F.sum(residual * trial), F.sum(product * trial)).first()
+        sums = state.selectExpr("sum(residual * trial)", "sum(product * trial)")
+        energy, curvature = sums.first()
         carry = energy / last_energy
         last_energy, step = energy, energy / (curvature - carry * energy / step)
-        direction = trial + carry * F.col("direction")
-        effect = product + carry * F.col("effect")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "effect": effect,
-                "offset": F.col("offset") + step * direction,
-                "residual": residual - step * effect,
-            }
+        direction = f"(trial + {literal(carry)} * direction)"
+        effect = f"(product + {literal(carry)} * effect)"
+        moved = named(
+            offset=f"offset + {literal(step)} * {direction}",
+            residual=f"residual - {literal(step)} * {effect}",
         )
+        state = state.select(*_CONSTANTS, *moved, *named(direction=direction, effect=effect))
     raise ArithmeticError(f"The offsets did not settle within {_MAX_STEPS} steps.")

@@ -9,11 +9,12 @@ once. A city expects the shares of its listings, and never less than it already
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.measures import month_label, or_zero, ratio
-from staylake.models.revenue import tally
+from staylake.functions.sql import listed, literal, named
+from staylake.models.revenue import PLACE, tally
 from staylake.operators.joins import lookup
 from staylake.schemas import AMOUNT, PERCENT
 
@@ -24,14 +25,13 @@ _MEMORY = 0.9
 # A city's cancellation rate is pulled towards the market's as if by this many bookings.
 _PRIOR_BOOKINGS = 200
 
-_PLACE = ["city", "country"]
 _MEASURES = ("earned", "cancelled", "bookings")
 
 
 def listing_months(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """The revenue tally per listing and check-in month. Inputs have one row per id."""
     monthly = tally(bookings.where("check_in IS NOT NULL"), ["listing_id"])
-    return lookup(monthly, listings.select("listing_id", *_PLACE), "listing_id", "inner")
+    return lookup(monthly, listings.select("listing_id", *PLACE), "listing_id", "inner")
 
 
 def last_full_month(raw_bookings: DataFrame) -> date | None:
@@ -56,61 +56,51 @@ def market_outlook(
 
 def forecast(history: DataFrame, last_month: date | None, months: int) -> DataFrame:
     """One row per city and each of the ``months`` after ``last_month``, from ``listing_months``."""
-    origin = F.lit(last_month).cast("date")
-    series = history.withColumn("at", F.months_between("month", origin).cast("int"))
+    origin = f"date({literal(last_month)})"
+    series = history.select("*", *named(at=f"int(months_between(month, {origin}))"))
     last_year = _market(series).where("at >= -12").collect()
-    outlook = market_outlook(
-        {row.at: row.earned for row in last_year}, {row.at: row.bookings for row in last_year}, months
+    revenue = {row.at: row.earned for row in last_year}
+    outlook = market_outlook(revenue, {row.at: row.bookings for row in last_year}, months)
+    booked = or_zero("booked[position]")
+    figures = named(
+        forecast_month=month_label(f"add_months({origin}, position + 1)"),
+        months_ahead="position + 1",
+        booked_revenue_usd=f"cast({booked} AS {AMOUNT})",
+        forecast_revenue_usd=f"cast(greatest(share * market, {booked}, 0) AS {AMOUNT})",
+        forecast_cancellation_rate_pct=f"cast(rate * 100 AS {PERCENT})",
     )
-    position = F.col("position")
-    booked = or_zero(F.col("booked")[position])
-    expected = F.greatest(F.col("share") * F.col("market"), booked, F.lit(0))
     return (
-        _cities(series.where(F.col("at") <= months), months)
-        .select("*", F.posexplode(F.lit(outlook)).alias("position", "market"))
-        .select(
-            *_PLACE,
-            month_label(F.add_months(origin, position + 1)).alias("forecast_month"),
-            (position + 1).alias("months_ahead"),
-            booked.cast(AMOUNT).alias("booked_revenue_usd"),
-            expected.cast(AMOUNT).alias("forecast_revenue_usd"),
-            (F.col("rate") * 100).cast(PERCENT).alias("forecast_cancellation_rate_pct"),
-        )
+        _cities(series.where(f"at <= {months}"), months)
+        .selectExpr("*", f"posexplode({literal(outlook)}) AS (position, market)")
+        .select(*PLACE, *figures)
     )
 
 
 def _market(series: DataFrame) -> DataFrame:
     """One row per past month."""
-    earned = or_zero(F.sum("earned")).cast("double").alias("earned")
-    return series.where("at <= 0").groupBy("at").agg(earned, F.sum("bookings").alias("bookings"))
+    totals = named(earned=or_zero("double(sum(earned))"), bookings="sum(bookings)")
+    return series.where("at <= 0").groupBy("at").agg(*totals)
 
 
 def _cities(series: DataFrame, months: int) -> DataFrame:
-    """Per city: its ``share`` of the market, its cancellation ``rate`` and what it has ``booked``."""
-    at, ahead = F.col("at"), range(1, months + 1)
-    weight = F.when(at <= 0, F.pow(_MEMORY, -at))
-    listings = series.groupBy("listing_id", *_PLACE).agg(
-        F.min(at).alias("since"),
-        *(or_zero(F.sum(F.col(name) * weight)).alias(name) for name in _MEASURES),
-        *(F.sum(F.when(at == step, F.col("earned"))).alias(f"booked_{step}") for step in ahead),
-    )
+    """Per city: its ``share`` of the market, its cancellation ``rate`` and what is ``booked``."""
+    weight = f"IF(at <= 0, pow({_MEMORY}, -at), NULL)"
+    recent = {name: or_zero(f"sum({name} * {weight})") for name in _MEASURES}
+    ahead = {f"booked_{at}": f"sum(IF(at = {at}, earned, NULL))" for at in range(1, months + 1)}
+    listings = series.groupBy("listing_id", *PLACE).agg(*named(since="min(at)", **recent, **ahead))
     # What an average listing has earned since each month. One row per month, so safe to broadcast.
-    per_listing = F.col("earned") / F.sum("count").over(Window.orderBy(at))
     averages = (
         _market(series)
-        .join(listings.groupBy(F.col("since").alias("at")).count(), "at", "left")
-        .withColumn("_weighted", per_listing * weight)
-        .select(at.alias("since"), F.sum("_weighted").over(Window.orderBy(at.desc())).alias("average"))
+        .join(listings.groupBy(named(at="since")).count(), "at", "left")
+        .select("at", *named(_weighted=f"{weight} * earned / sum(count) OVER (ORDER BY at)"))
+        .select(named(since="at", average="sum(_weighted) OVER (ORDER BY at DESC)"))
     )
-    pace = F.sum(ratio(F.col("earned"), F.col("average")))
-    cancelled, bookings, everywhere = F.sum("cancelled"), F.sum("bookings"), Window.partitionBy()
-    market_rate = or_zero(ratio(F.sum(cancelled).over(everywhere), F.sum(bookings).over(everywhere)))
-    return (
-        listings.join(F.broadcast(averages), "since", "left")
-        .groupBy(_PLACE)
-        .agg(
-            ratio(pace, F.sum(pace).over(everywhere)).alias("share"),
-            ((cancelled + _PRIOR_BOOKINGS * market_rate) / (bookings + _PRIOR_BOOKINGS)).alias("rate"),
-            F.array(*(F.sum(f"booked_{step}") for step in ahead)).alias("booked"),
-        )
+    pace = f"sum({ratio('earned', 'average')})"
+    market_rate = or_zero(ratio("sum(sum(cancelled)) OVER ()", "sum(sum(bookings)) OVER ()"))
+    prior = _PRIOR_BOOKINGS
+    figures = named(
+        share=ratio(pace, f"sum({pace}) OVER ()"),
+        rate=f"(sum(cancelled) + {prior} * {market_rate}) / (sum(bookings) + {prior})",
+        booked=f"array({listed(f'sum({name})' for name in ahead)})",
     )
+    return listings.join(F.broadcast(averages), "since", "left").groupBy(PLACE).agg(*figures)

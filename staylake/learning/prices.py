@@ -5,9 +5,9 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from staylake.functions.sql import named
 from staylake.operators.frames import small_frame, union_all
 from staylake.sources.folders import Scratch
 
@@ -18,44 +18,35 @@ FALLBACK_PRICE_USD = 100.0
 _PRIOR_LISTINGS = 2.0
 _HASHED_FEATURES = 1 << 16
 
-
-def _features() -> dict[str, Column]:
-    """Numbers are centred on a typical value, which is thereby assumed where one is missing."""
-
-    def label(*columns: str) -> Column:
-        return F.lower(F.concat_ws("/", *columns))
-
-    rating, min_nights = F.col("rating").cast("double"), F.col("min_nights").cast("double")
-    return {
-        "in_country": label("country"),
-        "in_city": label("country", "city"),
-        "in_neighbourhood": label("country", "city", "neighbourhood"),
-        "room": label("room_type"),
-        "stars": F.when(rating.between(1, 5), rating - 4.5),
-        "shortest_stay": F.when(min_nights.between(1, 365), F.log(min_nights)),
-    }
+# Numbers are centred on a typical value, which is thereby assumed where one is missing.
+_FEATURES = {
+    "in_country": "lower(concat_ws('/', country))",
+    "in_city": "lower(concat_ws('/', country, city))",
+    "in_neighbourhood": "lower(concat_ws('/', country, city, neighbourhood))",
+    "room": "lower(coalesce(room_type, ''))",
+    "stars": "IF(rating BETWEEN 1 AND 5, double(rating) - 4.5, NULL)",
+    "shortest_stay": "IF(min_nights BETWEEN 1 AND 365, ln(min_nights), NULL)",
+}
 
 
 def train(listings: DataFrame) -> PipelineModel:
     """Fit a ridge regression to the logarithms of the positive prices, so that effects multiply."""
-    spark, features = listings.sparkSession, _features()
-    priced = listings.where("price_usd > 0").withColumns({**features, "label": F.log("price_usd")})
+    spark = listings.sparkSession
+    priced = listings.where("price_usd > 0").select(named(label="ln(price_usd)", **_FEATURES))
+    hasher = FeatureHasher(inputCols=[*_FEATURES], outputCol="features")
     with Scratch(spark) as scratch:
-        examples = scratch.keep(priced.select("label", *features))
-        count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
+        examples = scratch.keep(priced)
+        count, spread = examples.selectExpr("count(*)", "stddev_pop(label)").first()
         if count == 0:
             fallback = small_frame(spark, [(math.log(FALLBACK_PRICE_USD),)], "label double")
             examples = union_all([examples, fallback])
         # Spark applies the penalty to the mean error, and divides it by the labels' deviation.
         penalty = _PRIOR_LISTINGS * spread / count if count else 0.0
-        stages = [
-            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
-            LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", tol=1e-4),
-        ]
-        return Pipeline(stages=stages).fit(examples)
+        ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", tol=1e-4)
+        return Pipeline(stages=[hasher.setNumFeatures(_HASHED_FEATURES), ridge]).fit(examples)
 
 
 def suggest(model: PipelineModel, listings: DataFrame) -> DataFrame:
     """Each listing's own and suggested price. An unseen place falls back on the one around it."""
-    scored = model.transform(listings.withColumns(_features()))
-    return scored.select("listing_id", "price_usd", F.exp("prediction").alias("suggested_price_usd"))
+    scored = model.transform(listings.select("listing_id", "price_usd", *named(**_FEATURES)))
+    return scored.selectExpr("listing_id", "price_usd", "exp(prediction) AS suggested_price_usd")

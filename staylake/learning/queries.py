@@ -11,11 +11,12 @@ from staylake.learning.forecast import forecast, last_full_month, listing_months
 from staylake.learning.rating_weights import sub_rating_weights
 from staylake.learning.segments import host_segments
 from staylake.models.catalog import read_deduplicated_hosts
+from staylake.models.revenue import PLACE
 from staylake.models.staging import read_latest
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, REVIEWS
 from staylake.sources.folders import Scratch
 from staylake.sources.raw import read_raw
-from staylake.sources.warehouse import Warehouse
+from staylake.sources.warehouse import Warehouse, store_alone
 
 NEW_BOOKINGS_FROM = date(2024, 9, 1)
 NEW_LISTINGS_FROM = date(2024, 7, 1)
@@ -25,8 +26,7 @@ def adjust_listing_ratings(spark: SparkSession, source: str) -> DataFrame:
     """Store each listing's rating with the strictness of its guests taken out."""
     reviews = read_latest(spark, source, REVIEWS, ["listing_id", "reviewer_id", "rating"])
     with Scratch(spark) as scratch:
-        table = Warehouse.fresh(spark).table("adjusted_ratings", "gold")
-        return table.replace(adjusted_ratings(reviews, scratch))
+        return store_alone("adjusted_ratings", adjusted_ratings(reviews, scratch), "gold")
 
 
 def fit_rating_drivers(spark: SparkSession, source: str) -> DataFrame:
@@ -61,11 +61,13 @@ def segment_hosts(spark: SparkSession, source: str, segments: int = 5) -> DataFr
     """Store the segment of similar hosts that each active host falls into."""
     with Scratch(spark) as scratch:
         assigned = host_segments(read_deduplicated_hosts(spark, source), scratch, segments)
-        return Warehouse.fresh(spark).table("host_segments", "gold").replace(assigned)
+        return store_alone("host_segments", assigned, "gold")
 
 
 def forecast_city_revenue(spark: SparkSession, source: str, months: int = 3) -> DataFrame:
     """Expected revenue and cancellation rate per city in the months after the last full one."""
-    monthly = listing_months(*(read_latest(spark, source, entity) for entity in (BOOKINGS, LISTINGS)))
-    history = Warehouse.fresh(spark).table("listing_months", "gold").replace(monthly)
+    columns = ["listing_id", "check_in", "total_price_usd", "booking_status"]
+    bookings = read_latest(spark, source, BOOKINGS, columns)
+    monthly = listing_months(bookings, read_latest(spark, source, LISTINGS, PLACE))
+    history = store_alone("listing_months", monthly, "gold")
     return forecast(history, last_full_month(read_raw(spark, source, BOOKINGS)), months)

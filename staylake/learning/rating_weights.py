@@ -4,8 +4,8 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from staylake.functions.sql import named
 from staylake.operators.frames import small_frame
 from staylake.schemas import RATINGS, SUB_RATINGS
 
@@ -19,15 +19,10 @@ def sub_rating_weights(reviews: DataFrame) -> DataFrame:
     sub-ratings are constant or collinear, the fit with the smallest weights is given.
     """
     usable = reviews.where(" AND ".join(f"{name} BETWEEN 1 AND 5" for name in RATINGS))
-    tenths = usable.select([(F.col(name) * 10).cast("long").alias(name) for name in RATINGS])
-    sums = tenths.agg(
-        F.count("*").alias("reviews"),
-        *(F.sum(name).alias(name) for name in RATINGS),
-        *(
-            F.sum(F.col(one) * F.col(other)).alias(f"{one}*{other}")
-            for one, other in combinations_with_replacement(sorted(RATINGS), 2)
-        ),
-    ).first()
+    tenths = usable.select(named(**{name: f"bigint({name} * 10)" for name in RATINGS}))
+    products = map("*".join, combinations_with_replacement(sorted(RATINGS), 2))
+    totals = {term: f"sum({term})" for term in (*RATINGS, *products)}
+    sums = tenths.agg(*named(reviews="count(*)", **totals)).first()
     count = sums["reviews"]
     if count == 0:
         return small_frame(reviews.sparkSession, [], _SCHEMA)

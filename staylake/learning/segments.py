@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.measures import or_zero, ratio
+from staylake.functions.sql import listed, literal, named
 from staylake.session import concurrently
 from staylake.sources.folders import Scratch
 
-# k-means is started from each seed of a group. The next group is tried only if segments stay empty.
+# k-means starts from each seed of a group. The next group is tried only if segments stay empty.
 _SEED_GROUPS = [range(first, first + 3) for first in range(0, 15, 3)]
 
 
@@ -20,7 +21,7 @@ def host_segments(host_mart: DataFrame, scratch: Scratch, segments: int = 5) ->
     """
     active = host_mart.where("total_bookings > 0 AND avg_rating > 0 AND response_rate IS NOT NULL")
     rates = ("cancellation_rate_pct", "avg_rating", "response_rate")
-    traits = [F.log1p("total_bookings").alias("volume"), *(F.col(name).cast("double") for name in rates)]
+    traits = named(volume="log1p(total_bookings)", **{name: f"double({name})" for name in rates})
     points = _standardised(scratch.keep(active.select("host_id", *traits)))
     weighted = scratch.keep(points.groupBy("features").count())
     wanted = min(segments, weighted.count())
@@ -29,19 +30,19 @@ def host_segments(host_mart: DataFrame, scratch: Scratch, segments: int = 5) ->
     else:
         assigned = _best_clustering(weighted, wanted).transform(points)
     # One row per segment, so safe to broadcast.
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("segment_size"))
+    sizes = assigned.groupBy("segment").agg(*named(segment_size="count(*)"))
     return assigned.join(F.broadcast(sizes), "segment").select("host_id", "segment", "segment_size")
 
 
 def _standardised(hosts: DataFrame) -> DataFrame:
     """All columns but the id as ``features``, in deviations from their means; 0 if constant."""
     traits = hosts.drop("host_id").columns
-    moments = hosts.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in traits)).first()
-    scores = [
-        or_zero(ratio(F.col(name) - mean, F.lit(deviation)))
-        for name, (mean, deviation) in zip(traits, moments)
-    ]
-    return hosts.select("host_id", array_to_vector(F.array(*scores)).alias("features"))
+    moments = hosts.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in traits))
+    scores = listed(
+        or_zero(ratio(f"{name} - {literal(mean)}", literal(deviation)))
+        for name, (mean, deviation) in zip(traits, moments.first())
+    )
+    return hosts.select("host_id", array_to_vector(F.expr(f"array({scores})")).alias("features"))
 
 
 def _best_clustering(weighted: DataFrame, segments: int) -> KMeansModel:

@@ -65,6 +65,8 @@ MODELS = {
     ),
 }
 
+STORED_MODELS = [name for name, model in MODELS.items() if model.step != "staging"]
+
 # Where the enriched bookings are not stored anyway, two marts get the same rows without them.
 _UNSTORED_MODELS = MODELS | {
     "mart_revenue": replace(

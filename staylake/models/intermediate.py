@@ -1,9 +1,9 @@
 """The Silver tables between staging and the marts."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from staylake.functions.measures import is_earning, or_zero, ratio, total_amount
+from staylake.functions.measures import IS_EARNING, mean, or_zero, total_amount
+from staylake.functions.sql import named
 from staylake.operators.joins import lookup
 from staylake.operators.latest import latest
 from staylake.schemas import RATINGS, SUB_RATINGS
@@ -51,7 +51,7 @@ def enrich_bookings(bookings: DataFrame, listings: DataFrame, hosts: DataFrame)
 
     An unknown listing or host leaves nulls. One that is given twice doubles the booking.
     """
-    return enrich_deliveries(bookings, listings, hosts).select(ENRICHED_COLUMNS)
+    return enrich_deliveries(bookings, listings, hosts).drop("created_at", "arrived_at")
 
 
 def enrich_deliveries(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def enrich_deliveries(bookings: DataFrame, listings: DataFrame, hosts: DataFrame
     return (
         lookup(placed, hosts.select("host_id", *_HOST_DETAILS), "host_id")
         .withColumnRenamed("price_usd", "listing_price_usd")
-        .select(*ENRICHED_COLUMNS, "created_at", "arrived_at")
+        .selectExpr(*ENRICHED_COLUMNS, "created_at", "arrived_at")
     )
 
 
@@ -75,21 +75,18 @@ def enrich_latest(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
 
 def booking_metrics(bookings: DataFrame) -> DataFrame:
     """The number, revenue and mean value of each listing's earning bookings."""
-    return (
-        bookings.where(is_earning())
-        .groupBy("listing_id")
-        .agg(
-            F.count("*").alias("total_bookings"),
-            total_amount("total_price_usd").alias("total_revenue_usd"),
-            _mean("total_price_usd").alias("avg_booking_value"),
-        )
+    metrics = named(
+        total_bookings="count(*)",
+        total_revenue_usd=total_amount("total_price_usd"),
+        avg_booking_value=mean("total_price_usd"),
     )
+    return bookings.where(IS_EARNING).groupBy("listing_id").agg(*metrics)
 
 
 def review_metrics(reviews: DataFrame) -> DataFrame:
     """The number of each listing's reviews and the means of their five ratings."""
-    means = (_mean(name).alias(f"avg_{name}") for name in RATINGS)
-    return reviews.groupBy("listing_id").agg(F.count("*").alias("total_reviews"), *means)
+    means = {f"avg_{name}": mean(name) for name in RATINGS}
+    return reviews.groupBy("listing_id").agg(*named(total_reviews="count(*)", **means))
 
 
 def listings_with_metrics(
@@ -101,17 +98,12 @@ def listings_with_metrics(
     kind of metric has a join of its own, which Spark leaves out for a query that does not use it.
     """
     booked = lookup(listings, booking_metrics(bookings), "listing_id")
-    return lookup(booked, review_metrics(reviews), "listing_id").select(
+    return lookup(booked, review_metrics(reviews), "listing_id").selectExpr(
         "listing_id",
         "host_id",
         *OFFER_COLUMNS,
-        *(or_zero(name).alias(name) for name in (*BOOKING_METRICS, "total_reviews")),
-        F.coalesce("avg_rating", F.col("rating").cast("double")).alias("avg_rating"),
-        *(or_zero(f"avg_{name}").alias(f"avg_{name}") for name in SUB_RATINGS),
+        *(f"{or_zero(name)} AS {name}" for name in (*BOOKING_METRICS, "total_reviews")),
+        "coalesce(avg_rating, double(rating)) AS avg_rating",
+        *(f"{or_zero(f'avg_{name}')} AS avg_{name}" for name in SUB_RATINGS),
         "ingestion_date",
     )
-
-
-def _mean(column: str) -> Column:
-    """The mean as a double, from an exact sum so that the order of rows cannot affect it."""
-    return ratio(F.sum(column), F.count(column))

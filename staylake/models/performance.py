@@ -1,20 +1,29 @@
 """The performance marts: one for listings and one for hosts."""
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from staylake.functions.measures import is_cancelled, or_zero, percentage, ratio, rounded_ratio
+from pyspark.sql import DataFrame
+
+from staylake.functions.measures import (
+    IS_CANCELLED,
+    or_zero,
+    percentage,
+    ratio,
+    rounded_ratio,
+    total_amount,
+)
+from staylake.functions.sql import literal, named
 from staylake.models.intermediate import BOOKING_METRICS, OFFER_COLUMNS
 from staylake.operators.joins import count_matches, lookup
 from staylake.operators.latest import latest
 from staylake.schemas import AMOUNT, MEAN_RATING, RATINGS
 
-# The least mean rating of each tier. 'Elite' is also reserved for superhosts.
-ELITE_RATING = Decimal("4.8")
-TOP_RATING = Decimal("4.5")
-GOOD_RATING = Decimal("4.0")
+# The tiers from the highest down, with what each asks of a host's rounded mean rating and status.
+TIERS = {
+    "Elite": "avg_rating >= 4.8 AND is_superhost",
+    "Top rated": "avg_rating >= 4.5",
+    "Good": "avg_rating >= 4.0",
+    "Needs improvement": "avg_rating > 0",
+    "No reviews yet": "true",
+}
 
 _HOST_PROFILE = [
     "host_id",
@@ -31,36 +40,30 @@ _HOST_PROFILE = [
 ]
 
 
-def occupancy_rate(bookings: Column, open_days: Column) -> Column:
+def occupancy_rate(bookings: str, open_days: str) -> str:
     """Bookings per hundred open days; null without open days.
 
     The share is taken to six places before it becomes a percentage, so 1 in 113 is 0.89.
     """
-    return (F.round(F.try_divide(bookings, open_days), 6) * 100).cast(AMOUNT)
+    return f"cast(round(try_divide({bookings}, {open_days}), 6) * 100 AS {AMOUNT})"
 
 
-def performance_tier(rating: Column, is_superhost: Column) -> Column:
-    """The highest tier that a host's rounded mean rating reaches."""
-    return (
-        F.when(is_superhost & (rating >= ELITE_RATING), "Elite")
-        .when(rating >= TOP_RATING, "Top rated")
-        .when(rating >= GOOD_RATING, "Good")
-        .when(rating > 0, "Needs improvement")
-        .otherwise("No reviews yet")
-    )
+def performance_tier() -> str:
+    """The highest of ``TIERS`` that a host reaches."""
+    steps = (f"WHEN {condition} THEN {literal(tier)}" for tier, condition in TIERS.items())
+    return f"CASE {' '.join(steps)} END"
 
 
 def listing_mart(listing_metrics: DataFrame, hosts: DataFrame) -> DataFrame:
     """Listings with their metrics, the details of their host and an occupancy rate."""
     details = ["host_name", "is_superhost", "response_rate", "acceptance_rate", "host_since"]
-    occupancy = occupancy_rate(F.col("total_bookings"), F.col("availability_365"))
-    return lookup(listing_metrics, hosts.select("host_id", *details), "host_id").select(
+    return lookup(listing_metrics, hosts.select("host_id", *details), "host_id").selectExpr(
         "listing_id",
         "host_id",
         *details,
         *OFFER_COLUMNS,
         *BOOKING_METRICS,
-        occupancy.alias("occupancy_rate"),
+        f"{occupancy_rate('total_bookings', 'availability_365')} AS occupancy_rate",
         "total_reviews",
         *(f"avg_{name}" for name in RATINGS),
         "ingestion_date",
@@ -72,7 +75,7 @@ def host_mart(hosts: DataFrame, bookings: DataFrame, reviews: DataFrame) -> Data
 
     A review counts for the host named on its booking, so one without a known booking is left out.
     """
-    return _with_metrics(hosts, _host_metrics(_listing_totals(bookings, reviews), F.lit(1)))
+    return _with_metrics(hosts, _host_metrics(_listing_totals(bookings, reviews), weight="1"))
 
 
 def host_mart_from_staging(
@@ -85,7 +88,7 @@ def host_mart_from_staging(
     """
     totals = count_matches(_listing_totals(bookings, reviews), listings, "listing_id", "listings")
     totals = count_matches(totals, hosts, "host_id", "hosts")
-    return _with_metrics(hosts, _host_metrics(totals, F.col("listings") * F.col("hosts")))
+    return _with_metrics(hosts, _host_metrics(totals, weight="(listings * hosts)"))
 
 
 def deduplicated_host_mart(hosts: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -104,54 +107,50 @@ def _listing_totals(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
     Reviews are summed per booking first, so the join never pairs the rows of a hot booking.
     Ratings are summed in tenths of a star, as whole numbers add up faster than decimals.
     """
-    per_booking = reviews.groupBy("booking_id").agg(
-        F.count("*").alias("reviews"),
-        *(F.sum((F.col(name) * 10).cast("long")).alias(f"{name}_tenths") for name in RATINGS),
-        *(F.count(name).alias(f"{name}_given") for name in RATINGS),
-    )
-    return (
-        lookup(bookings, per_booking, "booking_id")
-        .groupBy("host_id", "listing_id")
-        .agg(
-            F.count("*").alias("bookings"),
-            F.count_if(is_cancelled()).alias("cancelled"),
-            F.count("total_price_usd").alias("priced"),
-            F.sum("total_price_usd").alias("revenue"),
-            *(F.sum(name).alias(name) for name in per_booking.columns if name != "booking_id"),
-        )
+    review_totals = {
+        "reviews": "count(*)",
+        **{f"{name}_tenths": f"sum(bigint({name} * 10))" for name in RATINGS},
+        **{f"{name}_given": f"count({name})" for name in RATINGS},
+    }
+    totals = named(
+        bookings="count(*)",
+        cancelled=f"count_if({IS_CANCELLED})",
+        priced="count(total_price_usd)",
+        revenue="sum(total_price_usd)",
+        **{name: f"sum({name})" for name in review_totals},
     )
+    per_booking = reviews.groupBy("booking_id").agg(*named(**review_totals))
+    return lookup(bookings, per_booking, "booking_id").groupBy("host_id", "listing_id").agg(*totals)
 
 
-def _host_metrics(listing_totals: DataFrame, weight: Column) -> DataFrame:
+def _host_metrics(listing_totals: DataFrame, weight: str) -> DataFrame:
     """The mart's metrics per host, with each of its listings' totals counting ``weight`` times."""
 
-    def total(measure: str) -> Column:
-        return F.sum(F.col(measure) * weight)
-
-    def mean_rating(name: str) -> Column:
-        return rounded_ratio(total(f"{name}_tenths"), total(f"{name}_given") * 10, MEAN_RATING)
-
-    return listing_totals.groupBy("host_id").agg(
-        total("bookings").alias("total_bookings"),
-        F.count("listing_id").alias("active_listings"),
-        total("revenue").cast(AMOUNT).alias("total_revenue_usd"),
-        ratio(total("revenue"), total("priced")).alias("avg_booking_value"),
-        total("cancelled").alias("cancelled_bookings"),
-        percentage(total("cancelled"), total("bookings")).alias("cancellation_rate_pct"),
-        total("reviews").alias("total_reviews"),
-        *(mean_rating(name).alias(f"avg_{name}") for name in RATINGS),
+    def total(measure: str) -> str:
+        return f"sum({measure} * {weight})"
+
+    def mean_rating(name: str) -> str:
+        return rounded_ratio(total(f"{name}_tenths"), total(f"10 * {name}_given"), MEAN_RATING)
+
+    metrics = named(
+        total_bookings=total("bookings"),
+        active_listings="count(listing_id)",
+        total_revenue_usd=total_amount(f"revenue * {weight}"),
+        avg_booking_value=ratio(total("revenue"), total("priced")),
+        cancelled_bookings=total("cancelled"),
+        cancellation_rate_pct=percentage(total("cancelled"), total("bookings")),
+        total_reviews=total("reviews"),
+        **{f"avg_{name}": mean_rating(name) for name in RATINGS},
     )
+    return listing_totals.groupBy("host_id").agg(*metrics)
 
 
 def _with_metrics(hosts: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each host's profile, its metrics with 0 for those that it lacks, and its tier."""
-    filled = [
-        or_zero(field.name).cast(field.dataType).alias(field.name)
-        for field in metrics.drop("host_id").schema
-    ]
-    tier = performance_tier(F.col("avg_rating"), F.col("is_superhost"))
+    types = {name: kind for name, kind in metrics.dtypes if name != "host_id"}
+    filled = [f"cast({or_zero(name)} AS {kind}) AS {name}" for name, kind in types.items()]
     return (
         lookup(hosts, metrics, "host_id")
-        .select(*_HOST_PROFILE, *filled)
-        .withColumn("performance_tier", tier)
+        .selectExpr(*_HOST_PROFILE, *filled)
+        .selectExpr("*", f"{performance_tier()} AS performance_tier")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.models.catalog import read_models
-from staylake.operators.latest import latest
+from staylake.operators.latest import latest_with_count
 from staylake.sources.warehouse import expose_view, store_alone
 
 
@@ -38,7 +38,7 @@ def stg_hosts(spark: SparkSession, source: str) -> DataFrame:
 def latest_bookings(spark: SparkSession, source: str) -> DataFrame:
     """The latest delivery of each booking, with the number of its deliveries."""
     bookings = read_models(spark, source)["stg_bookings"]
-    return latest(bookings, "booking_id", count_as="deliveries").drop("arrived_at")
+    return latest_with_count(bookings, "booking_id").drop("arrived_at")
 
 
 def int_bookings_enriched(spark: SparkSession, source: str) -> DataFrame:

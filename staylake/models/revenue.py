@@ -7,38 +7,36 @@ add to it and take back from it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from staylake.functions.measures import is_earning, month_label, or_zero, percentage, rounded_ratio
+from staylake.functions.measures import IS_EARNING, month_label, percentage, rounded_ratio
+from staylake.functions.sql import named
 from staylake.operators.joins import count_matches
 from staylake.schemas import AMOUNT, PRICE
 
-MARKET = ["city", "country", "room_type"]
+PLACE = ["city", "country"]
+MARKET = [*PLACE, "room_type"]
 
 _COUNTED_STATUSES = ("confirmed", "cancelled", "completed")
-_MEASURES = ("bookings", *_COUNTED_STATUSES, "priced", "unpriced", "earned")
+# The counters of a tally, each with the bookings that it counts.
+_COUNTERS = {
+    "bookings": "true",
+    **{status: f"booking_status = '{status}'" for status in _COUNTED_STATUSES},
+    "priced": f"{IS_EARNING} AND total_price_usd IS NOT NULL",
+    "unpriced": f"{IS_EARNING} AND total_price_usd IS NULL",
+}
 
 
-def tally(bookings: DataFrame, by: Sequence[str], weight: Column | None = None) -> DataFrame:
+def tally(bookings: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
     """Counts and sums per ``by`` and check-in ``month``, each booking counting ``weight`` times.
 
     Besides all ``bookings`` and those of each status, it counts the earning ones that are
     ``priced`` or ``unpriced``, and sums what they ``earned``.
     """
-    price, status = F.col("total_price_usd"), F.col("booking_status")
-    times = F.lit(1) if weight is None else weight
-
-    def count_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, times).otherwise(0))
-
-    return bookings.groupBy(*by, F.trunc("check_in", "month").alias("month")).agg(
-        F.sum(times).alias("bookings"),
-        *(count_where(status == name).alias(name) for name in _COUNTED_STATUSES),
-        count_where(is_earning() & price.isNotNull()).alias("priced"),
-        count_where(is_earning() & price.isNull()).alias("unpriced"),
-        F.sum(F.when(is_earning(), price if weight is None else price * weight)).alias("earned"),
-    )
+    counts = {name: f"sum(IF({counted}, {weight}, 0))" for name, counted in _COUNTERS.items()}
+    earned = f"sum(IF({IS_EARNING}, total_price_usd * {weight}, NULL))"
+    groups = bookings.groupBy(*by, *named(month="trunc(check_in, 'month')"))
+    return groups.agg(*named(**counts, earned=earned))
 
 
 def revenue_figures(market_tally: DataFrame) -> DataFrame:
@@ -46,17 +44,15 @@ def revenue_figures(market_tally: DataFrame) -> DataFrame:
 
     Revenue is unknown only where every booking earns and none has a readable amount.
     """
-    bookings, earned = F.col("bookings"), F.col("earned")
-    revenue = F.when(F.col("unpriced") < bookings, or_zero(earned))
-    return market_tally.select(
-        *MARKET,
-        month_label("month").alias("booking_month"),
-        bookings.alias("total_bookings"),
-        *(F.col(name).alias(f"{name}_bookings") for name in _COUNTED_STATUSES),
-        revenue.cast(AMOUNT).alias("total_revenue_usd"),
-        rounded_ratio(earned, F.col("priced"), PRICE).alias("avg_booking_value"),
-        percentage(F.col("cancelled"), bookings).alias("cancellation_rate_pct"),
+    figures = named(
+        booking_month=month_label("month"),
+        total_bookings="bookings",
+        **{f"{status}_bookings": status for status in _COUNTED_STATUSES},
+        total_revenue_usd=f"cast(IF(unpriced < bookings, coalesce(earned, 0), NULL) AS {AMOUNT})",
+        avg_booking_value=rounded_ratio("earned", "priced", PRICE),
+        cancellation_rate_pct=percentage("cancelled", "bookings"),
     )
+    return market_tally.select(*MARKET, *figures)
 
 
 def revenue_mart(enriched: DataFrame, listings: DataFrame) -> DataFrame:
@@ -64,7 +60,7 @@ def revenue_mart(enriched: DataFrame, listings: DataFrame) -> DataFrame:
 
     A booking counts once for each row of its listing, so not at all if the listing is unknown.
     """
-    return _by_market(tally(enriched, ["listing_id", "city", "room_type"]), listings, F.lit(1))
+    return _by_market(tally(enriched, ["listing_id", "city", "room_type"]), listings, weight="1")
 
 
 def revenue_mart_from_staging(
@@ -72,19 +68,18 @@ def revenue_mart_from_staging(
 ) -> DataFrame:
     """``revenue_mart`` of ``enrich_bookings``, without ever producing the enriched rows."""
     hosted = count_matches(bookings, hosts, "host_id", "host_rows")
-    per_listing = tally(hosted, ["listing_id"], F.col("host_rows"))
+    per_listing = tally(hosted, ["listing_id"], weight="host_rows")
     offers = _rows_stating(listings, ["city", "room_type"], "offer_rows")
-    return _by_market(per_listing.join(offers, "listing_id"), listings, F.col("offer_rows"))
+    return _by_market(per_listing.join(offers, "listing_id"), listings, weight="offer_rows")
 
 
 def _rows_stating(listings: DataFrame, details: Sequence[str], count: str) -> DataFrame:
     """How many rows of each listing state each combination of the details."""
-    return listings.groupBy("listing_id", *details).agg(F.count("*").alias(count))
+    return listings.groupBy("listing_id", *details).agg(*named(**{count: "count(*)"}))
 
 
-def _by_market(per_listing: DataFrame, listings: DataFrame, weight: Column) -> DataFrame:
+def _by_market(per_listing: DataFrame, listings: DataFrame, weight: str) -> DataFrame:
     """The mart from a tally per listing. Both sides of the join are aggregated, so none is hot."""
     located = per_listing.join(_rows_stating(listings, ["country"], "country_rows"), "listing_id")
-    pairs = weight * F.col("country_rows")
-    totals = (F.sum(F.col(name) * pairs).alias(name) for name in _MEASURES)
-    return revenue_figures(located.groupBy(*MARKET, "month").agg(*totals))
+    totals = {name: f"sum({name} * ({weight} * country_rows))" for name in (*_COUNTERS, "earned")}
+    return revenue_figures(located.groupBy(*MARKET, "month").agg(*named(**totals)))

@@ -1,13 +1,12 @@
 """Staging: delivered text is trimmed and typed, and rows without their ids are dropped.
 
 Ids are never altered and nothing is deduplicated. Staged rows keep ``arrived_at``, which later
-steps need to tell the deliveries of one key apart. All functions work on streams too.
+steps need to tell the deliveries of one key apart. The ``stage_`` functions work on streams too.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.conversions import convert, to_flag
 from staylake.functions.text import lower_trimmed, title_case
@@ -15,60 +14,56 @@ from staylake.operators.latest import latest
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, REVIEWS, SUB_RATINGS, Entity
 from staylake.sources.raw import read_raw
 
+# Whether staging keeps a raw booking.
+IS_IDENTIFIED_BOOKING = "(booking_id IS NOT NULL AND listing_id IS NOT NULL)"
 
-def _typed(entity: Entity, **cleaned: Column) -> list[Column | str]:
-    """An entity's raw columns, each converted to its type, cleaned as given, or left alone."""
-    changed = {name: convert(name, kind) for name, kind in entity.typed_columns.items()} | cleaned
+
+def _typed(entity: Entity, trimmed: Sequence[str] = (), **cleaned: str) -> list[str]:
+    """An entity's raw columns, each converted to its type, trimmed, cleaned or left alone."""
+    changed = {name: convert(name, kind) for name, kind in entity.typed_columns.items()}
+    changed |= {name: f"trim({name})" for name in trimmed} | cleaned
     names = entity.raw_schema.names
-    return [changed[name].alias(name) if name in changed else name for name in names]
+    return [f"{changed[name]} AS {name}" if name in changed else name for name in names]
 
 
 def stage_listings(raw: DataFrame) -> DataFrame:
     """Listings that name both themselves and their host, with trimmed place and room type."""
-    labels = {name: F.trim(name) for name in ("neighbourhood", "city", "country", "room_type")}
-    identified = raw.where("listing_id IS NOT NULL AND host_id IS NOT NULL")
-    return identified.select(_typed(LISTINGS, **labels))
+    columns = _typed(LISTINGS, trimmed=["neighbourhood", "city", "country", "room_type"])
+    return raw.where("listing_id IS NOT NULL AND host_id IS NOT NULL").selectExpr(*columns)
 
 
-def typed_booking_columns() -> list[Column | str]:
+def typed_booking_columns() -> list[str]:
     """The columns of a staged booking, as expressions over a raw one."""
     labels = {name: lower_trimmed(name) for name in ("booking_status", "payment_method")}
     return _typed(BOOKINGS, **labels)
 
 
-def is_identified_booking() -> Column:
-    """Whether staging keeps a raw booking."""
-    return F.expr("booking_id IS NOT NULL AND listing_id IS NOT NULL")
-
-
 def stage_bookings(raw: DataFrame) -> DataFrame:
     """Bookings that name both themselves and their listing, with lower-case status and payment."""
-    return raw.where(is_identified_booking()).select(typed_booking_columns())
+    return raw.where(IS_IDENTIFIED_BOOKING).selectExpr(*typed_booking_columns())
 
 
 def stage_reviews(raw: DataFrame) -> DataFrame:
     """Reviews that have an id, with the mean of the four sub-ratings if all four are readable."""
-    identified = raw.where("review_id IS NOT NULL")
-    typed = identified.select(_typed(REVIEWS, review_text=F.trim("review_text")))
-    first, *others = (F.col(name).cast("double") for name in SUB_RATINGS)
-    mean = F.round(sum(others, first) / len(SUB_RATINGS), 2).alias("avg_sub_rating")
+    typed = raw.where("review_id IS NOT NULL").selectExpr(*_typed(REVIEWS, trimmed=["review_text"]))
+    total = " + ".join(f"double({name})" for name in SUB_RATINGS)
+    mean = f"round(({total}) / {len(SUB_RATINGS)}, 2) AS avg_sub_rating"
     position = typed.columns.index("review_text")
-    return typed.select(*typed.columns[:position], mean, *typed.columns[position:])
+    return typed.selectExpr(*typed.columns[:position], mean, *typed.columns[position:])
 
 
 def stage_hosts(raw: DataFrame) -> DataFrame:
     """Hosts that have an id, with title-case name, lower-case e-mail and boolean flags."""
     columns = _typed(
         HOSTS,
-        host_name=title_case(F.trim("host_name")),
+        trimmed=["city", "country"],
+        host_name=title_case("trim(host_name)"),
         host_email=lower_trimmed("host_email"),
-        city=F.trim("city"),
-        country=F.trim("country"),
         superhost=to_flag("superhost"),
         identity_verified=to_flag("identity_verified"),
     )
     flags = {"superhost": "is_superhost", "identity_verified": "is_identity_verified"}
-    return raw.where("host_id IS NOT NULL").select(columns).withColumnsRenamed(flags)
+    return raw.where("host_id IS NOT NULL").selectExpr(*columns).withColumnsRenamed(flags)
 
 
 _STAGES = {

@@ -3,8 +3,8 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from staylake.functions.sql import named
 from staylake.operators.joins import lookup
 from staylake.sources.folders import Scratch
 
@@ -25,32 +25,28 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         if edges.isEmpty():
             break
     final = merges.pop()
-    while merges:
-        onward = final.select(F.col("node").alias("target"), F.col("target").alias("_onward"))
-        followed = lookup(merges.pop(), onward, "target")
-        final = scratch.keep(followed.selectExpr("node", "coalesce(_onward, target) AS target"))
-    return final.withColumnRenamed("target", "component")
+    for earlier in reversed(merges):
+        onward = final.selectExpr("node AS target", "target AS _onward")
+        followed = lookup(earlier, onward, "target")
+        final = followed.selectExpr("node", "coalesce(_onward, target) AS target")
+    return scratch.keep(final.withColumnRenamed("target", "component"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ends.where(F.col("a") != F.col("b")).distinct()
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node`` the ``target`` that it merges into."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    ]
+    one, other = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS name)" for end in "ab")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("_least"))
+        edges.select(*named(node="explode(array(a, b))", _least=f"least({one}, {other})"))
         .groupBy("node")
-        .agg(F.min("_least")["name"].alias("target"))
+        .agg(*named(target="min(_least).name"))
     )
 
 
 def _renamed(edges: DataFrame, end: str, merges: DataFrame) -> DataFrame:
-    targets = merges.select(F.col("node").alias(end), "target")
+    targets = merges.withColumnRenamed("node", end)
     return lookup(edges, targets, end, "inner").drop(end).withColumnRenamed("target", end)

@@ -7,18 +7,20 @@ calendar month is part of the join key, so a row meets at most a month's worth o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.sql import named
 from staylake.operators.joins import lookup
 
 
-def months_spanned(first_day: Column, last_day: Column) -> Column:
-    """The first days of all months from one day's through another's; null if there are none."""
-    first, last = F.trunc(first_day, "month"), F.trunc(last_day, "month")
-    return F.when(first == last, F.array(first)).when(
-        first < last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
-    )
+def each_month(first_day: str, last_day: str) -> str:
+    """A generator of the first days of all months from one day's through another's."""
+    first, last = f"trunc({first_day}, 'month')", f"trunc({last_day}, 'month')"
+    return f"""explode(CASE
+        WHEN {first} = {last} THEN array({first})
+        WHEN {first} < {last} THEN sequence({first}, {last}, INTERVAL 1 MONTH)
+    END)"""
 
 
 def with_version_on(
@@ -28,9 +30,10 @@ def with_version_on(
 
     The start is called ``version_from``. It is null, like the columns, if no version held.
     """
-    month = F.trunc(F.least(day, "_last_change"), "month")
-    probes = _with_last_change(rows, history, key, "left").withColumn("_month", month)
-    holds = (F.col("version_from") <= F.col(day)) & _is_before(day, "version_to")
+    probes = _with_last_change(rows, history, key, "left").select(
+        "*", *named(_month=f"trunc(least({day}, _last_change), 'month')")
+    )
+    holds = f"version_from <= {day} AND {_is_before(day, 'version_to')}"
     found = lookup(probes, _versions_by_month(history, key, columns), [key, "_month"], where=holds)
     return found.select(*rows.columns, "version_from", *columns)
 
@@ -42,38 +45,32 @@ def split_by_versions(
 
     Days on which the key has no version give no rows.
     """
-    first_day = F.least("valid_from", "_last_change")
-    last_day = F.least(F.date_sub("valid_to", 1), "_last_change")
-    probes = _with_last_change(periods, history, key, "inner").withColumn(
-        "_month", F.explode(months_spanned(first_day, last_day))
+    first_day, last_day = "least(valid_from, _last_change)", "least(valid_to - 1, _last_change)"
+    probes = _with_last_change(periods, history, key, "inner").select(
+        "*", *named(_month=each_month(first_day, last_day))
     )
-    overlap = _is_before("valid_from", "version_to") & _is_before("version_from", "valid_to")
+    overlap = [_is_before("valid_from", "version_to"), _is_before("version_from", "valid_to")]
     # A period and a version meet in every month that they share; the first of these counts.
-    first_meeting = F.col("_month") == F.trunc(F.greatest(first_day, "version_from"), "month")
+    first_meeting = f"_month = trunc(greatest({first_day}, version_from), 'month')"
     versions = _versions_by_month(history, key, columns)
     return (
-        lookup(probes, versions, [key, "_month"], "inner", where=overlap & first_meeting)
+        lookup(probes, versions, [key, "_month"], "inner", " AND ".join([*overlap, first_meeting]))
         .withColumn("valid_from", F.greatest("valid_from", "version_from"))
         .withColumn("valid_to", F.least("valid_to", "version_to"))
         .select(*periods.columns, *columns)
     )
 
 
-def _is_before(day: str, end: str) -> Column:
+def _is_before(day: str, end: str) -> str:
     """Whether a day is before the end of a period, which an open period does not have."""
-    return F.isnull(end) | (F.col(day) < F.col(end))
+    return f"({end} IS NULL OR {day} < {end})"
 
 
 def _versions_by_month(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each version once per month in which it holds; the open one only where it starts."""
-    last_day = F.coalesce(F.date_sub("valid_to", 1), "valid_from")
-    return history.select(
-        key,
-        F.explode(months_spanned(F.col("valid_from"), last_day)).alias("_month"),
-        F.col("valid_from").alias("version_from"),
-        F.col("valid_to").alias("version_to"),
-        *columns,
-    )
+    months = each_month("valid_from", "coalesce(valid_to - 1, valid_from)")
+    period = named(_month=months, version_from="valid_from", version_to="valid_to")
+    return history.select(key, *period, *columns)
 
 
 def _with_last_change(rows: DataFrame, history: DataFrame, key: str, how: str) -> DataFrame:

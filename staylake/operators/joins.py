@@ -4,14 +4,15 @@ None of them forces a broadcast: listings and hosts grow with the marketplace. S
 side that it finds to be small, and otherwise shuffles both and splits the skewed partitions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.sql import listed, named, quoted
 from staylake.operators.frames import Key, key_columns
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Key, how: str = "left", where: Column | None = None
+    rows: DataFrame, table: DataFrame, key: Key, how: str = "left", where: str = "true"
 ) -> DataFrame:
     """An equi-join in which Spark is always free to split a hot key of ``rows`` over many tasks.
 
@@ -21,16 +22,16 @@ def lookup(
     but gives the join shuffles of its own. Where neither side can have a hot key, use a plain
     join, which reuses their partitioning.
 
-    The result has the columns of ``rows`` and then the other columns of ``table``. ``where`` is a
-    further condition for a match, over the columns of both.
+    The key must have the same type on both sides. The result has the columns of ``rows`` and then
+    the other columns of ``table``. ``where`` is a further condition for a match, over both.
     """
     columns = key_columns(key)
+    key_hash = f"xxhash64({listed(map(quoted, columns))}) AS _key_hash"
+    left, right = (side.selectExpr("*", key_hash) for side in (rows, table))
     renamed = {name: f"_table_{name}" for name in ("_key_hash", *columns)}
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*columns)) for side in (rows, table))
-    conditions = [F.col(ours) == F.col(theirs) for ours, theirs in renamed.items()]
-    if where is not None:
-        conditions.append(where)
-    joined = left.join(right.withColumnsRenamed(renamed), conditions, how)
+    equalities = [f"{quoted(ours)} = {quoted(theirs)}" for ours, theirs in renamed.items()]
+    condition = F.expr(" AND ".join([*equalities, f"({where})"]))
+    joined = left.join(right.withColumnsRenamed(renamed), condition, how)
     return joined.drop("_key_hash", *renamed.values())
 
 
@@ -56,5 +57,5 @@ def count_matches(rows: DataFrame, table: DataFrame, key: str, count: str) -> Da
     An aggregate can then weigh the row instead of repeating it, which stays linear even if one key
     is hot on both sides. Only the repeated keys of ``table`` take part in the join.
     """
-    repeated = table.groupBy(key).agg(F.count("*").alias(count)).where(F.col(count) > 1)
-    return lookup(rows, repeated, key).withColumn(count, F.coalesce(count, F.lit(1)))
+    repeated = table.groupBy(key).agg(*named(**{count: "count(*)"})).where(f"{count} > 1")
+    return lookup(rows, repeated, key).fillna(1, [count])

@@ -8,8 +8,8 @@ rows, so the choice depends neither on the order of the input nor on how it is c
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from staylake.functions.sql import listed, named
 from staylake.operators.frames import Key, key_columns
 
 RECENCY = ("ingestion_date", "arrived_at")
@@ -25,26 +25,48 @@ def latest(
     rows: DataFrame,
     key: Key,
     columns: Sequence[str] | None = None,
-    *,
     recency: Sequence[str] = RECENCY,
-    count_as: str | None = None,
 ) -> DataFrame:
-    """The latest delivery of each key, and under ``count_as`` the number of its deliveries.
+    """The latest delivery of each key, whole or only the key and ``columns``.
 
-    This is an aggregate, so each task passes on one row per key however many it has read. Name the
-    wanted ``columns`` to shuffle less: those behind the last of them can only break ties between
-    rows that are already equal in all that is wanted.
+    A hot key is no burden. Spark applies the filter on the rank within each task ahead of the
+    shuffle (a partial ``WindowGroupLimit``), so a task passes on one row per key however many it
+    has read. Naming ``columns`` shuffles less: those behind the last of them can only break ties
+    between rows that are already equal in all that is wanted.
     """
     keys = key_columns(key)
     wanted = rows.columns if columns is None else [*keys, *columns]
     order = delivery_order(rows.columns, keys, recency)
     while len(order) > len(recency) and order[-1] not in wanted:
         order.pop()
-    # This aggregate sorts by its groups. Ids share long prefixes, and their hashes sort faster.
-    chosen = rows.groupBy(F.xxhash64(*keys), *keys).agg(
-        F.max(F.struct(*order)).alias("_latest"), F.count("*").alias("_deliveries")
+    age = f"""row_number() OVER (
+        PARTITION BY {_sort_prefix(keys)}, {listed(keys)}
+        ORDER BY {listed(f"{name} DESC NULLS LAST" for name in order)}
+    )"""
+    return rows.selectExpr(*wanted, f"{age} AS _age").where("_age = 1").drop("_age")
+
+
+def latest_with_count(rows: DataFrame, key: str) -> DataFrame:
+    """``latest`` with each key's number of ``deliveries``, both from a single aggregate."""
+    order = listed(delivery_order(rows.columns, key))
+    chosen = rows.groupBy(*named(_hash=_sort_prefix([key])), key).agg(
+        *named(_latest=f"max(struct({order}))", deliveries="count(*)")
     )
-    values = [F.col(name if name in keys else f"_latest.{name}") for name in wanted]
-    if count_as:
-        values.append(F.col("_deliveries").alias(count_as))
-    return chosen.select(values)
+    values = (name if name == key else f"_latest.{name}" for name in rows.columns)
+    return chosen.selectExpr(*values, "deliveries")
+
+
+def superseded(rows: DataFrame, rivals: DataFrame, key: str) -> DataFrame:
+    """The earlier of the two deliveries of each key that occurs, once each, in both frames."""
+    delivery = f"struct({listed(delivery_order(rows.columns, key))})"
+    return (
+        rows.selectExpr(key, f"{delivery} AS _one")
+        .join(rivals.selectExpr(key, f"{delivery} AS _other"), key)
+        .selectExpr(key, "least(_one, _other) AS _earlier")
+        .selectExpr(*(name if name == key else f"_earlier.{name}" for name in rows.columns))
+    )
+
+
+def _sort_prefix(keys: Sequence[str]) -> str:
+    """Deliveries are sorted by key. Ids share long prefixes, and their hashes sort much faster."""
+    return f"xxhash64({listed(keys)})"

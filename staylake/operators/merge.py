@@ -2,15 +2,22 @@
 
 Finding those files reads nothing but the table's key. Spark broadcasts the keys of a small batch,
 so that the table is not shuffled, and joins a large batch like any other table.
+
+Where a function takes ``cluster_by``, old rows are laid out by that column. Choose one that tells
+old rows from recent ones: corrections mostly concern the latter, and then leave most files alone.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from staylake.functions.sql import listed, named
 from staylake.operators.frames import Key, key_columns
-from staylake.sources.table import Files, Table, Version, file_path, with_load_time
+from staylake.session import side_by_side
+from staylake.sources.table import FILE_PATH, Files, Table, Version, with_load_time
+
+_SMALL_FILE_BYTES = 16 << 20
 
 
 class DuplicateKeyError(ValueError):
@@ -19,11 +26,12 @@ class DuplicateKeyError(ValueError):
 
 def require_unique(rows: DataFrame, key: Key, what: str) -> int:
     """The number of rows, after making sure that no key repeats."""
-    per_key = rows.groupBy(key_columns(key)).count()
-    keys, repeated = per_key.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
+    columns = key_columns(key)
+    per_key = rows.groupBy(columns).count()
+    keys, repeated = per_key.selectExpr("count(*)", "count_if(count > 1)").first()
     if repeated:
-        described = F.to_json(F.struct(*key_columns(key)))
-        (example,) = per_key.where("count > 1").select(described).first()
+        described = f"to_json(struct({listed(columns)}))"
+        (example,) = per_key.where("count > 1").selectExpr(described).first()
         raise DuplicateKeyError(f"{what} repeats {repeated} of its keys, such as {example}.")
     return keys
 
@@ -36,35 +44,35 @@ def upsert(
     A batch that holds a key twice is refused, as either row could win. The new version's notes
     tell how many rows were ``inserted`` and ``updated``. If the batch is empty and there is nothing
     new to note, the table stays at its version.
-
-    The first load is laid out by ``cluster_by``. Choose a column that tells old rows from recent
-    ones: corrections mostly concern the latter, and then leave most files alone.
     """
     base = table.version()
-    if cluster_by and base.files is None:
-        batch = batch.hint("rebalance", cluster_by)
     # The batch is computed once, into files that become part of the table as they are.
-    incoming = table.write(batch)
+    incoming = table.write(batch if base.files else clustered(batch, cluster_by))
     keys = table.scan(incoming).select(key_columns(key))
-    size = require_unique(keys, key, f"The batch for {table.location}")
+    count_keys = partial(require_unique, keys, key, f"The batch for {table.location}")
     if base.files is None:
-        return table.publish(incoming, base, inserted=size, updated=0, **notes)
-    if size == 0:
-        if notes.items() <= base.notes.items():
-            return base
-        return table.publish(base.files, base, inserted=0, updated=0, **notes)
-
-    files = base.files.plus(incoming)
-    matches = _matches_per_file(table, base, keys)
+        return table.publish(incoming, base, inserted=count_keys(), updated=0, **notes)
+
+    find_matches = partial(_matches_per_file, table, base.files, keys)
+    size, matches = side_by_side(table.spark, count_keys, find_matches)
+    if size == 0 and notes.items() <= base.notes.items():
+        return base
+    files = base.files.plus(incoming) if size else base.files
     if matches:
-        touched = base.files.only(matches)
-        files = files.without(touched).plus(table.write(_other_rows(table.scan(touched), keys)))
+        touched = files.at(matches)
+        others = clustered(_other_rows(table.scan(touched), keys), cluster_by)
+        files = table.without(files, touched).plus(table.write(others))
     updated = sum(matches.values())
     return table.publish(files, base, inserted=size - updated, updated=updated, **notes)
 
 
 def merge_groups(
-    table: Table, batch: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], **notes
+    table: Table,
+    batch: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame], DataFrame],
+    cluster_by: str | None = None,
+    **notes,
 ) -> Version:
     """Recompute the stored rows of every key in the batch.
 
@@ -75,9 +83,11 @@ def merge_groups(
     if base.files is None:
         return table.publish(table.write(combine(batch)), base, **notes)
     keys = batch.select(key).distinct()
-    touched = base.files.only(_matches_per_file(table, base, keys))
-    stored = table.scan(touched).join(keys, key, "left_semi").select(batch.columns)
-    return _rewrite(table, base, touched, keys, combine(batch.unionByName(stored)), notes)
+    touched = files_holding(table, base.files, keys)
+    stored = table.scan(touched)
+    merged = combine(batch.unionByName(stored.join(keys, key, "left_semi").select(batch.columns)))
+    others = clustered(_other_rows(stored, keys), cluster_by)
+    return _rewrite(table, base, touched, others.unionByName(with_load_time(merged)), **notes)
 
 
 def replace_groups(
@@ -87,12 +97,27 @@ def replace_groups(
 
     If the rows are costly to compute, pass as ``keys`` a cheaper frame with the same key values.
     """
+    changed = (rows if keys is None else keys).select(key)
+    return merge_groups(table, changed, key, lambda _: rows, **notes)
+
+
+def compact(table: Table) -> None:
+    """Gather a table's small files, which frequent appends leave, into large ones."""
     base = table.version()
-    if base.files is None:
-        return table.publish(table.write(rows), base, **notes)
-    keys = (rows if keys is None else keys).select(key).distinct()
-    touched = base.files.only(_matches_per_file(table, base, keys))
-    return _rewrite(table, base, touched, keys, rows, notes)
+    small = table.scan(base.files).where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
+    touched = base.files.at(path for (path,) in small.selectExpr(FILE_PATH).distinct().collect())
+    if len(touched.paths) > 1:
+        _rewrite(table, base, touched, table.scan(touched).hint("rebalance"))
+
+
+def clustered(rows: DataFrame, column: str | None) -> DataFrame:
+    """The rows with equal values of a column together, if one is given. Hot values are split."""
+    return rows.hint("rebalance", column) if column else rows
+
+
+def files_holding(table: Table, files: Files, keys: DataFrame) -> Files:
+    """Those of a table's files in which any of the distinct ``keys`` occurs."""
+    return files.at(_matches_per_file(table, files, keys)) if files.paths else files
 
 
 def with_outcome(table: Table, since: Version, key: str, columns: Sequence[str]) -> DataFrame:
@@ -100,31 +125,28 @@ def with_outcome(table: Table, since: Version, key: str, columns: Sequence[str])
 
     Files that both versions share are unchanged, so only the rewritten ones are compared.
     """
-    change = table.change_since(since)
-    row = F.struct(*columns)
-    outcome = (
-        F.when(F.col("_before").isNull(), "inserted")
-        .when(F.col("_before") == row, "unchanged")
-        .otherwise("updated")
+    kept, removed, added = map(table.read, table.change_since(since))
+    row = f"struct({listed(columns)})"
+    outcome = f"""CASE
+        WHEN _before IS NULL THEN 'inserted' WHEN _before = {row} THEN 'unchanged' ELSE 'updated'
+    END"""
+    return (
+        added.join(removed.select(key, *named(_before=row)), key, "left")
+        .selectExpr(*columns, f"{outcome} AS outcome")
+        .unionByName(kept.selectExpr(*columns, "'unchanged' AS outcome"))
     )
-    compared = change.added.join(change.removed.select(key, row.alias("_before")), key, "left")
-    untouched = change.kept.select(*columns, F.lit("unchanged").alias("outcome"))
-    return compared.select(*columns, outcome.alias("outcome")).unionByName(untouched)
 
 
-def _matches_per_file(table: Table, version: Version, keys: DataFrame) -> dict[str, int]:
-    """The files that hold any of the keys, each with its number of such rows."""
-    located = table.scan(version.files).select(*keys.columns, file_path().alias("_file"))
+def _matches_per_file(table: Table, files: Files, keys: DataFrame) -> dict[str, int]:
+    """The paths of the files that hold any of the keys, each with its number of such rows."""
+    located = table.scan(files).selectExpr(*keys.columns, f"{FILE_PATH} AS _file")
     return dict(located.join(keys, keys.columns, "left_semi").groupBy("_file").count().collect())
 
 
 def _other_rows(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return stored.join(keys, keys.columns, "left_anti").select(stored.columns)
+    return stored.join(keys, keys.columns, "left_anti").selectExpr(*stored.columns)
 
 
-def _rewrite(
-    table: Table, base: Version, touched: Files, keys: DataFrame, rows: DataFrame, notes: dict
-) -> Version:
-    """Publish ``rows`` and, of the touched files, only the rows that have none of the keys."""
-    merged = _other_rows(table.scan(touched), keys).unionByName(with_load_time(rows))
-    return table.publish(base.files.without(touched).plus(table.write(merged)), base, **notes)
+def _rewrite(table: Table, base: Version, touched: Files, rows: DataFrame, **notes) -> Version:
+    """Publish ``rows`` in place of the touched files."""
+    return table.publish(table.without(base.files, touched).plus(table.write(rows)), base, **notes)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from staylake.operators.frames import union_all
+from staylake.functions.measures import ratio
+from staylake.functions.sql import listed, named
 from staylake.operators.joins import lookup
 
 # Amounts are exact to the cent, so a band of this many dollars holds at most 100,000 of them.
@@ -19,75 +19,62 @@ def amount_positions(rows: DataFrame, group: Sequence[str], amount: str) -> Data
     ``without`` an amount. Equal amounts are counted first. One window then runs within bands of
     amounts and another over the bands' totals, so neither grows with the number of rows.
     """
-    counts = (
-        rows.groupBy(*group, amount)
-        .agg(F.count(amount).alias("equal"), F.count_if(F.isnull(amount)).alias("_nulls"))
-        .withColumn("_band", F.struct(*group, F.floor(F.col(amount) / _BAND_WIDTH).alias("_no")))
-    )
-    whole_group = Window.partitionBy(*(f"_band.{name}" for name in group))
-    bands = (
-        counts.groupBy("_band")
-        .agg(F.sum("equal").alias("_rows"), F.sum("_nulls").alias("_nulls"))
-        .select(
-            "_band",
-            (F.sum("_rows").over(whole_group.orderBy("_band._no")) - F.col("_rows")).alias("_start"),
-            F.sum("_rows").over(whole_group).alias("_total"),
-            F.sum("_nulls").over(whole_group).alias("without"),
+    band = listed([*group, f"floor({amount} / {_BAND_WIDTH}) AS _no"])
+    counts = rows.groupBy(*group, amount).agg(
+        *named(
+            equal=f"count({amount})", _nulls=f"count_if({amount} IS NULL)", _band=f"struct({band})"
         )
     )
-    within_band = F.sum("equal").over(Window.partitionBy("_band").orderBy(amount))
-    through = F.col("_start") + F.col("_within")
+    whole_group = f"PARTITION BY {listed(f'_band.{name}' for name in group)}" if group else ""
+    bands = counts.groupBy("_band").agg(*named(_rows="sum(equal)", _nulls="sum(_nulls)"))
+    band_totals = named(
+        _start=f"sum(_rows) OVER ({whole_group} ORDER BY _band._no) - _rows",
+        _total=f"sum(_rows) OVER ({whole_group})",
+        without=f"sum(_nulls) OVER ({whole_group})",
+    )
+    positions = named(below="_start + _within - equal", above="_total - _start - _within")
     return (
-        counts.withColumn("_within", within_band)
-        .join(bands, "_band")
-        .select(
-            *group,
-            amount,
-            (through - F.col("equal")).alias("below"),
-            "equal",
-            (F.col("_total") - through).alias("above"),
-            "without",
-        )
+        counts.selectExpr("*", f"sum(equal) OVER (PARTITION BY _band ORDER BY {amount}) AS _within")
+        .join(bands.select("_band", *band_totals), "_band")
+        .select(*group, amount, "equal", *positions, "without")
     )
 
 
 def rank_by_amount(rows: DataFrame, amount: str, rank: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a greater amount; null without an amount."""
-    ranks = amount_positions(rows, [], amount).select(amount, (F.col("above") + 1).alias(rank))
+    ranks = amount_positions(rows, [], amount).selectExpr(amount, f"above + 1 AS {rank}")
     return lookup(rows, ranks, amount)
 
 
 def amount_summary(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
-    """Per group its ``rows``, its non-null ``amounts``, and their ``mean`` and exact ``median``."""
-    below, equal, above = F.col("below"), F.col("equal"), F.col("above")
-    middle = F.when(F.abs(below - above) <= equal, F.col(amount))
-    return (
-        amount_positions(rows, group, amount)
-        .groupBy(*group)
-        .agg(
-            (F.sum(equal) + F.max("without")).alias("rows"),
-            F.sum(equal).alias("amounts"),
-            F.try_divide(F.sum(F.col(amount) * equal).cast("double"), F.sum(equal)).alias("mean"),
-            ((F.min(middle) + F.max(middle)) / 2).cast("double").alias("median"),
-        )
+    """Per group its ``members``, its non-null ``amounts``, their ``mean`` and exact ``median``."""
+    middle = f"IF(abs(below - above) <= equal, {amount}, NULL)"
+    figures = named(
+        members="sum(equal) + max(without)",
+        amounts="sum(equal)",
+        mean=ratio(f"sum({amount} * equal)", "sum(equal)"),
+        median=f"double((min({middle}) + max({middle})) / 2)",
     )
+    return amount_positions(rows, group, amount).groupBy(*group).agg(*figures)
 
 
-def neighbours(rows: DataFrame, key: str, levels: Sequence[str], item: str) -> DataFrame:
-    """Each two successive distinct items of a key, as ``earlier`` and ``later``.
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], levels: int, columns: Sequence[str]
+) -> DataFrame:
+    """Add ``previous``: the ``columns`` of the key's preceding row, or null for its first row.
 
-    Items are structs that begin with the ``levels`` columns. They are paired within the narrowest
-    stretch of equal levels, and only a stretch's first and last item move up to the next wider
-    one. So a key with very many items is spread over as many tasks as it has stretches.
+    This is ``lag`` for keys with more rows than one task should sort. Rows meet within stretches
+    that agree in the first ``levels`` columns of the order, and only a stretch's first and last
+    row go on to meet those of the next wider one. The others are set aside under their own hashes.
     """
-    stretches = rows.select(key, *levels, F.col(item).alias("_first")).distinct()
-    stretches = stretches.withColumn("_last", F.col("_first"))
-    pairs = []
-    for depth in range(len(levels), -1, -1):
-        scope = [key, *levels[:depth]]
-        earlier = F.lag("_last").over(Window.partitionBy(scope).orderBy("_first"))
-        pairs.append(stretches.select(key, earlier.alias("earlier"), F.col("_first").alias("later")))
-        stretches = stretches.groupBy(scope).agg(
-            F.min("_first").alias("_first"), F.max("_last").alias("_last")
+    paired = rows.selectExpr("*", "NULL AS previous", "bigint(NULL) AS _aside")
+    for depth in range(levels, -1, -1):
+        scope = listed([key, *order[:depth], "_aside"])
+        over = f"OVER (PARTITION BY {scope} ORDER BY {listed(order[depth:])})"
+        is_inside = f"lag(true) {over} AND lead(true) {over}"
+        paired = paired.selectExpr(
+            *rows.columns,
+            f"coalesce(previous, lag(struct({listed(columns)})) {over}) AS previous",
+            f"coalesce(_aside, IF({is_inside}, xxhash64({listed(order)}), NULL)) AS _aside",
         )
-    return union_all(pairs).where(F.col("earlier").isNotNull())
+    return paired.drop("_aside")

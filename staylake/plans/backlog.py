@@ -1,13 +1,16 @@
 """Working off a backlog of bookings with one incremental merge per month of arrival."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staylake.functions.measures import month_label, or_zero, total_amount
-from staylake.models.staging import is_identified_booking, typed_booking_columns
+from staylake.functions.sql import literal, named
+from staylake.models.staging import IS_IDENTIFIED_BOOKING, typed_booking_columns
 from staylake.operators.frames import small_frame
+from staylake.operators.merge import clustered
 from staylake.plans.incremental import merge_new_bookings
-from staylake.session import concurrently
+from staylake.session import side_by_side
 from staylake.sources.folders import Scratch
 from staylake.sources.table import Table
 
@@ -15,6 +18,7 @@ _LOG_SCHEMA = (
     "run_month string, inserted bigint, updated bigint, table_rows bigint, high_water_mark date,"
     " rows_without_city bigint, stored_amount_usd decimal(20,2)"
 )
+_RUN_MONTH = f"{month_label('arrived_at')} AS run_month"
 
 
 def replay_months(
@@ -26,20 +30,19 @@ def replay_months(
     resumes behind it. A row that one run has seen can never pass the mark of a later run. So the
     backlog is typed once and laid out by month, and each run reads only its own month's bookings.
     """
-    run_month = F.col("run_month")
+    typed = raw_bookings.selectExpr(*typed_booking_columns(), _RUN_MONTH)
+    pending = typed.where(f"run_month > {literal(log.note('month', ''))}")
     with Scratch(table.spark) as scratch:
-
-        def by_month(rows: DataFrame) -> DataFrame:
-            labelled = rows.withColumn("run_month", month_label("arrived_at"))
-            return scratch.keep(labelled, "run_month")
-
-        inputs = [raw_bookings.select(typed_booking_columns()), listings, hosts]
-        backlog, *dimensions = concurrently(table.spark, by_month, inputs)
-        pending = backlog.select(run_month).where(run_month > log.note("month", "")).distinct()
-        for (month,) in sorted(pending.collect()):
+        backlog, *dimensions = side_by_side(
+            table.spark,
+            partial(scratch.keep, clustered(pending, "run_month"), "run_month"),
+            partial(scratch.keep, listings.selectExpr("*", _RUN_MONTH)),
+            partial(scratch.keep, hosts.selectExpr("*", _RUN_MONTH)),
+        )
+        for (month,) in sorted(backlog.select("run_month").distinct().collect()):
             if table.note("month", "") < month:
-                bookings = backlog.where((run_month == month) & is_identified_booking())
-                known = (rows.where(run_month <= month) for rows in dimensions)
+                bookings = backlog.where(f"run_month = '{month}' AND {IS_IDENTIFIED_BOOKING}")
+                known = (rows.where(f"run_month <= '{month}'") for rows in dimensions)
                 merge_new_bookings(table, bookings, *known, month=month)
             log.append(_log_entry(table), month=month)
     if not log.exists():
@@ -49,11 +52,13 @@ def replay_months(
 def _log_entry(table: Table) -> DataFrame:
     """What the table's last merge did, and what the table holds after it."""
     version = table.version()
-    return table.read(version.files).agg(
-        F.lit(version.notes["month"]).alias("run_month"),
-        *(F.lit(version.notes[name]).cast("long").alias(name) for name in ("inserted", "updated")),
-        F.count("*").alias("table_rows"),
-        F.max("ingestion_date").alias("high_water_mark"),
-        F.count_if(F.isnull("city")).alias("rows_without_city"),
-        or_zero(total_amount("total_price_usd")).alias("stored_amount_usd"),
+    entry = named(
+        run_month=literal(version.notes["month"]),
+        inserted=f"bigint({version.notes['inserted']})",
+        updated=f"bigint({version.notes['updated']})",
+        table_rows="count(*)",
+        high_water_mark="max(ingestion_date)",
+        rows_without_city="count_if(city IS NULL)",
+        stored_amount_usd=or_zero(total_amount("total_price_usd")),
     )
+    return table.scan(version.files).agg(*entry)

@@ -4,15 +4,23 @@ from collections.abc import Iterable
 from enum import Enum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staylake.functions.measures import total_amount
-from staylake.models.catalog import MODEL_STEPS, MODELS, RAW_TABLES, Models, models_of
+from staylake.functions.sql import literal, named
+from staylake.models.catalog import (
+    MODEL_STEPS,
+    MODELS,
+    RAW_TABLES,
+    STORED_MODELS,
+    Models,
+    models_of,
+)
 from staylake.operators.frames import small_frame, union_all
 from staylake.operators.latest import latest
 from staylake.operators.merge import require_unique
 from staylake.plans.catch_up import catch_up_bookings, catch_up_listings
 from staylake.plans.incremental import merge_new_bookings, merge_new_listings
+from staylake.schemas import AMOUNT
 from staylake.session import concurrently
 from staylake.sources.raw import RawReader
 from staylake.sources.warehouse import Warehouse, expose_view
@@ -81,30 +89,38 @@ class Build:
         def verify(name: str) -> None:
             require_unique(self[name], MODELS[name].key, name)
 
-        concurrently(self.warehouse.spark, verify, models_of("intermediate") + models_of("marts"))
+        concurrently(self.warehouse.spark, verify, STORED_MODELS)
 
     def measure(self, names: Iterable[str]) -> DataFrame:
         """Each table's ``row_count``, and its ``revenue_usd`` if it has a revenue column."""
         names = list(names)
         # One uncounted row per name makes sure that an empty table is listed too.
-        listed = small_frame(
+        every_table = small_frame(
             self.warehouse.spark,
             [(name, 0, None) for name in names],
-            "table_name string, counted int, total_revenue_usd decimal(20,2)",
+            f"table_name string, counted int, revenue {AMOUNT}",
         )
 
         def counted_rows(name: str) -> DataFrame:
-            rows = self[name].withColumns({"table_name": F.lit(name), "counted": F.lit(1)})
-            return rows.select([column for column in listed.columns if column in rows.columns])
+            rows = self[name]
+            revenue = "total_revenue_usd" if "total_revenue_usd" in rows.columns else "NULL"
+            return rows.select(named(table_name=literal(name), counted="1", revenue=revenue))
 
         return (
-            union_all([listed, *map(counted_rows, names)])
+            union_all([every_table, *map(counted_rows, names)])
             .groupBy("table_name")
-            .agg(
-                F.sum("counted").alias("row_count"),
-                total_amount("total_revenue_usd").alias("revenue_usd"),
-            )
+            .agg(*named(row_count="sum(counted)", revenue_usd=total_amount("revenue")))
         )
 
+    def expose(self, names: Iterable[str]) -> None:
+        """Offer tables to ``spark.sql`` under their names, except any that was never stored."""
+        for name in names:
+            if name in RAW_TABLES:
+                self[name].createOrReplaceTempView(name)
+            elif self._is_view(name):
+                expose_view(name, self[name])
+            elif (table := self.warehouse.table(name)).exists():
+                expose_view(name, table.scan())
+
     def _is_view(self, name: str) -> bool:
         return name in models_of("staging") and self._load is not Load.DEDUPLICATED

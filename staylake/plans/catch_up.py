@@ -9,14 +9,15 @@ broadcast instead of shuffling them.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.sql import literal, named
 from staylake.models.intermediate import enrich_latest, listings_with_metrics
 from staylake.operators.frames import union_all
 from staylake.operators.joins import flag_matches, matching
 from staylake.operators.latest import latest
-from staylake.operators.merge import upsert
+from staylake.operators.merge import clustered, upsert
 from staylake.session import concurrently
 from staylake.sources.folders import Scratch
 from staylake.sources.raw import moment
@@ -40,14 +41,14 @@ def catch_up_bookings(
     new_rows, progress = _arrivals(table, inputs)
     if new_rows is None:
         everything = enrich_latest(bookings, listings, hosts)
-        table.replace(everything.hint("rebalance", "ingestion_date"), progress=progress, **notes)
+        table.replace(clustered(everything, "ingestion_date"), progress=progress, **notes)
     elif new_rows:
         with Scratch(table.spark) as scratch:
             candidates = _rows_touched(table.read().select(bookings.columns), new_rows, scratch)
             if "booking_id" in new_rows:
                 candidates = candidates.unionByName(new_rows["booking_id"])
             batch = enrich_latest(candidates, listings, hosts)
-            upsert(table, batch, "booking_id", progress=progress, **notes)
+            upsert(table, batch, "booking_id", "ingestion_date", progress=progress, **notes)
 
 
 def catch_up_listings(
@@ -84,19 +85,20 @@ def _arrivals(table: Table, inputs: Mapping[str, DataFrame]) -> _Arrivals:
     progress = stored.notes.get("progress", {})
     seen = progress["inputs"] if progress.get("version") == stored.number else {}
 
-    def is_new(name: str) -> Column:
+    def is_new(name: str) -> str:
         mark = seen[name]["last_arrival"] if seen else None
-        return F.lit(True) if mark is None else F.col("arrived_at") > moment(mark)
-
-    extents = union_all(
-        rows.agg(
-            F.lit(name).alias("name"),
-            F.max("arrived_at").cast("string").alias("last_arrival"),
-            F.count("*").alias("rows"),
-            F.count_if(is_new(name)).alias("new"),
+        return "true" if mark is None else f"arrived_at > {moment(mark)}"
+
+    def extent(name: str) -> DataFrame:
+        figures = named(
+            name=literal(name),
+            last_arrival="string(max(arrived_at))",
+            rows="count(*)",
+            new=f"count_if({is_new(name)})",
         )
-        for name, rows in inputs.items()
-    ).collect()
+        return inputs[name].agg(*figures)
+
+    extents = union_all(map(extent, inputs)).collect()
     read = {row.name: {"last_arrival": row.last_arrival, "rows": row.rows} for row in extents}
     progress = {"version": stored.number + 1, "inputs": read}
     if not seen or any(row.rows - row.new != seen[row.name]["rows"] for row in extents):

@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from staylake.functions.sql import literal, named
 from staylake.history.versions import HISTORIES, Tracking, take_snapshot
 from staylake.ingest.bronze import Bronze
 from staylake.models.catalog import MODEL_STEPS, RAW_TABLES, models_of
@@ -28,6 +28,8 @@ from staylake.quality.suite import SUITE
 from staylake.session import concurrently
 from staylake.sources.raw import arrived_before
 from staylake.sources.warehouse import Warehouse, layer_of
+from staylake.streaming.arrivals import run_until_caught_up
+from staylake.streaming.jobs import auto_ingest
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +50,7 @@ class Run:
     Attributes:
         warehouse: Where the layers are stored; empty on a first run.
         source: A folder of raw tables that belong to Bronze beside the loaded files, if any.
-        files: Landed files to load first, as ``ingest.landing`` reads them.
+        files: Landed files to load first, as a frame or a stream from ``ingest.landing``.
         load: How the intermediate tables are loaded.
         until: See only the rows that arrived before this day, to reproduce an earlier run.
         checks: The data tests to run at the end.
@@ -104,10 +106,10 @@ class Run:
 
     def table_summary(self) -> DataFrame:
         """One row per table: its layer, rows, tests and revenue."""
-        layer = _of_table({name: layer_of(name) for name in STEP_OF_TABLE}).alias("layer")
+        layer = named(layer=_of_table({name: layer_of(name) for name in STEP_OF_TABLE}))
         tested = with_test_counts(self.tables.measure(STEP_OF_TABLE), self.test_results())
         return tested.select(
-            "table_name", layer, "row_count", "tests_run", "tests_failed", "revenue_usd"
+            "table_name", *layer, "row_count", "tests_run", "tests_failed", "revenue_usd"
         )
 
     def step_summary(self) -> DataFrame:
@@ -116,10 +118,10 @@ class Run:
         tests = self.test_results().selectExpr("'test' AS step", "1L AS row_count")
         sizes = (
             self.tables.measure(filled)
-            .select(_of_table(STEP_OF_TABLE).alias("step"), "row_count")
+            .select(*named(step=_of_table(STEP_OF_TABLE)), "row_count")
             .union(tests)
             .groupBy("step")
-            .agg(F.sum("row_count").alias("row_count"))
+            .agg(*named(row_count="sum(row_count)"))
         )
         steps = self._read_report("run_steps")
         return steps.join(sizes, "step", "left").select(*steps.columns, "row_count")
@@ -142,7 +144,9 @@ class Run:
 
     def _perform(self, step: str) -> None:
         spark = self.warehouse.spark
-        if step == "ingest":
+        if step == "ingest" and self.files.isStreaming:
+            run_until_caught_up(auto_ingest(self.files, self.warehouse))
+        elif step == "ingest":
             Bronze(self.warehouse).load(self.files)
         elif step == "snapshot":
             concurrently(spark, self._snapshot, HISTORIES)
@@ -157,12 +161,12 @@ class Run:
 
     def _store_report(self, name: str, rows: DataFrame) -> None:
         """Put rows in place of this run's earlier ones, in a report that covers all runs."""
-        labelled = rows.select(F.lit(self.run_id).alias("run_id"), "*")
+        labelled = rows.select(*named(run_id=literal(self.run_id)), "*")
         replace_groups(self.warehouse.report(name), labelled, "run_id")
 
     def _read_report(self, name: str) -> DataFrame:
         rows = self.warehouse.report(name).read()
-        return rows.where(F.col("run_id") == self.run_id).drop("run_id")
+        return rows.where(f"run_id = {literal(self.run_id)}").drop("run_id")
 
 
 class RecoveryDrill(Run):
@@ -187,6 +191,6 @@ def run_elt(spark: SparkSession, source: str | None, warehouse: str, **options)
     return Run(Warehouse(spark, warehouse), source, **options).execute()
 
 
-def _of_table(labels: dict[str, str]) -> Column:
-    """The label that belongs to a row's ``table_name``."""
-    return F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))[F.col("table_name")]
+def _of_table(labels: dict[str, str]) -> str:
+    """SQL for the label that belongs to a row's ``table_name``."""
+    return f"map_from_arrays({literal([*labels])}, {literal([*labels.values()])})[table_name]"

@@ -7,8 +7,8 @@ stored rows do not follow changes in their other inputs. ``catch_up`` has the ex
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from staylake.functions.sql import literal
 from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest, listings_with_metrics
 from staylake.operators.joins import matching
 from staylake.operators.latest import latest
@@ -17,31 +17,45 @@ from staylake.sources.folders import Scratch
 from staylake.sources.table import Table
 
 
-def beyond_mark(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows dated after everything in the table; all of them if there is no table yet."""
+def beyond_mark(table: Table, rows: DataFrame, overlap_days: int = 0) -> DataFrame:
+    """The rows dated after everything in the table; all of them if there is no table yet.
+
+    ``overlap_days`` moves the mark back. With 1, a second file for the last stored day passes.
+    """
     if not table.exists():
         return rows
-    (mark,) = table.read().agg(F.max("ingestion_date")).first()
-    return rows.where(F.col("ingestion_date") > F.lit(mark))
+    (mark,) = table.scan().selectExpr("max(ingestion_date)").first()
+    return rows.where(f"ingestion_date > date_sub({literal(mark)}, {overlap_days})")
 
 
 def merge_new_bookings(
-    table: Table, bookings: DataFrame, listings: DataFrame, hosts: DataFrame, **notes
+    table: Table,
+    bookings: DataFrame,
+    listings: DataFrame,
+    hosts: DataFrame,
+    overlap_days: int = 0,
+    **notes,
 ) -> None:
     """Enrich the latest row of each booking beyond the mark, and merge it by ``booking_id``."""
-    batch = enrich_latest(beyond_mark(table, bookings), listings, hosts).select(ENRICHED_COLUMNS)
+    newer = beyond_mark(table, bookings, overlap_days)
+    batch = enrich_latest(newer, listings, hosts).selectExpr(*ENRICHED_COLUMNS)
     upsert(table, batch, "booking_id", cluster_by="ingestion_date", **notes)
 
 
 def merge_new_listings(
-    table: Table, listings: DataFrame, bookings: DataFrame, reviews: DataFrame, **notes
+    table: Table,
+    listings: DataFrame,
+    bookings: DataFrame,
+    reviews: DataFrame,
+    overlap_days: int = 0,
+    **notes,
 ) -> None:
     """Compute the metrics of each listing beyond the mark, and merge them by ``listing_id``.
 
     A later run writes those listings out first. Spark then sees how few they are, and drops the
     bookings and reviews of all others ahead of converting and shuffling them.
     """
-    newer = latest(beyond_mark(table, listings), "listing_id")
+    newer = latest(beyond_mark(table, listings, overlap_days), "listing_id")
     with Scratch(table.spark) as scratch:
         if table.exists():
             newer = scratch.keep(newer)

@@ -8,9 +8,9 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from staylake.functions.sql import listed, literal, quoted
 from staylake.operators.joins import unmatched
 
 
@@ -30,9 +30,10 @@ class Check(ABC):
     # ``occurrences`` in the table, and the number of its ``parents`` in the parent table.
     failures: ClassVar[str] = "occurrences"
 
+    @property
     @abstractmethod
-    def suspect(self) -> Column:
-        """The value under which a row is counted; null for a row that cannot fail."""
+    def suspect(self) -> str:
+        """SQL for the value under which a row is counted; null for a row that cannot fail."""
 
     @property
     def parent_table(self) -> str | None:
@@ -52,8 +53,9 @@ class NotNull(Check):
     column: str
     name = "not_null"
 
-    def suspect(self) -> Column:
-        return F.when(F.isnull(self.column), "")
+    @property
+    def suspect(self) -> str:
+        return f"IF({quoted(self.column)} IS NULL, '', NULL)"
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,9 @@ class Unique(Check):
     name = "unique"
     failures = "IF(occurrences > 1, 1, 0)"
 
-    def suspect(self) -> Column:
-        return F.col(self.column)
+    @property
+    def suspect(self) -> str:
+        return quoted(self.column)
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,10 @@ class AcceptedValues(Check):
     name = "accepted_values"
     failures = "1"
 
-    def suspect(self) -> Column:
-        return F.when(~F.col(self.column).isin(*self.values), F.col(self.column))
+    @property
+    def suspect(self) -> str:
+        column = quoted(self.column)
+        return f"IF({column} IN ({listed(map(literal, self.values))}), NULL, {column})"
 
 
 @dataclass(frozen=True)
@@ -90,8 +95,9 @@ class Relationship(Check):
     name = "relationships"
     failures = "IF(parents = 0, occurrences, 0)"
 
-    def suspect(self) -> Column:
-        return F.col(self.column)
+    @property
+    def suspect(self) -> str:
+        return quoted(self.column)
 
     @property
     def parent_table(self) -> str:
@@ -99,7 +105,7 @@ class Relationship(Check):
 
     def offending_rows(self, tables: Tables) -> DataFrame:
         """The rows that name a parent which does not exist."""
-        children = tables[self.table].where(F.isnotnull(self.column))
+        children = tables[self.table].where(f"{self.suspect} IS NOT NULL")
         return unmatched(children, tables[self.parent], self.column)
 
 
@@ -122,8 +128,9 @@ class Rule(Check):
     violation: str
     column = ""
 
-    def suspect(self) -> Column:
-        return F.when(F.expr(self.violation), "")
+    @property
+    def suspect(self) -> str:
+        return f"IF({self.violation}, '', NULL)"
 
     def offending_rows(self, tables: Tables) -> DataFrame:
         """The rows that violate the rule."""

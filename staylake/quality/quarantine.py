@@ -1,9 +1,9 @@
 """The declared booking tests applied row by row: a quarantine, and daily counts for monitoring."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from staylake.models.staging import is_identified_booking, typed_booking_columns
+from staylake.functions.sql import listed, named
+from staylake.models.staging import IS_IDENTIFIED_BOOKING, typed_booking_columns
 from staylake.operators.joins import flag_matches
 from staylake.quality.checks import Check, NotNull
 from staylake.quality.suite import (
@@ -22,22 +22,18 @@ _ROW_TESTS = {
 }
 
 
-def _fails(*checks: Check) -> Column:
-    return F.coalesce(*(check.suspect() for check in checks)).isNotNull()
-
-
 def with_reasons(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """Every raw booking, typed, with its ``raw`` text and the ``reasons`` against it, if any."""
     mandatory = (NotNull("stg_bookings", name) for name in MANDATORY_COLUMNS["stg_bookings"])
     applies = {
         **{reason: _fails(check) for reason, check in _ROW_TESTS.items()},
         "missing_value": _fails(*mandatory),
-        "orphan": F.isnotnull("listing_id") & ~F.col("_listed"),
+        "orphan": "listing_id IS NOT NULL AND NOT _listed",
     }
-    reasons = F.concat_ws(",", *(F.when(applies[reason], reason) for reason in sorted(applies)))
-    typed = raw.select(*typed_booking_columns(), F.struct(*raw.columns).alias("raw"))
+    reasons = listed(f"IF({applies[reason]}, '{reason}', NULL)" for reason in sorted(applies))
+    typed = raw.selectExpr(*typed_booking_columns(), "struct(*) AS raw")
     flagged = flag_matches(typed, listings, "listing_id", "_listed")
-    return flagged.withColumn("reasons", reasons).drop("_listed")
+    return flagged.selectExpr(*typed.columns, f"concat_ws(',', {reasons}) AS reasons")
 
 
 def split_bookings(warehouse: Warehouse, raw: DataFrame, listings: DataFrame) -> DataFrame:
@@ -63,15 +59,23 @@ def split_bookings(warehouse: Warehouse, raw: DataFrame, listings: DataFrame) ->
 
 def daily_violations(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """Per day of arrival: raw bookings, those that staging drops, and violations among the rest."""
-    staged, day = is_identified_booking(), F.col("arrived_at").cast("date")
-    conditions = {
-        "rows_arrived": F.lit(True),
-        "rows_dropped": ~staged,
-        "orphans": staged & ~F.col("_listed"),
-        **{name: staged & _fails(check) for name, check in _ROW_TESTS.items()},
-        "late_rows": staged & (F.col("ingestion_date") < day),
+    violations = {
+        "orphans": "NOT _listed",
+        **{name: _fails(check) for name, check in _ROW_TESTS.items()},
+        "late_rows": "ingestion_date < date(arrived_at)",
+    }
+    counts = {
+        name: f"count_if({IS_IDENTIFIED_BOOKING} AND {condition})"
+        for name, condition in violations.items()
     }
-    flagged = flag_matches(raw.select(typed_booking_columns()), listings, "listing_id", "_listed")
-    return flagged.groupBy(day.alias("arrival_date")).agg(
-        *(F.count_if(condition).alias(name) for name, condition in conditions.items())
+    dropped = f"count_if(NOT {IS_IDENTIFIED_BOOKING})"
+    return (
+        flag_matches(raw.selectExpr(*typed_booking_columns()), listings, "listing_id", "_listed")
+        .groupBy(named(arrival_date="date(arrived_at)"))
+        .agg(*named(rows_arrived="count(*)", rows_dropped=dropped, **counts))
     )
+
+
+def _fails(*checks: Check) -> str:
+    """Whether a row fails any of the tests, which must be of kinds that judge single rows."""
+    return f"coalesce({listed(check.suspect for check in checks)}) IS NOT NULL"

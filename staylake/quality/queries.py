@@ -1,4 +1,4 @@
-"""The declared data tests over the raw tables of a source folder and the models built from them."""
+"""The declared data tests over the raw tables of a source folder and the models made of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

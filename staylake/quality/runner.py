@@ -9,9 +9,9 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from staylake.functions.sql import listed, literal, named
 from staylake.operators.frames import small_frame, union_all
 from staylake.quality.checks import Check, NotNull, Rule, Tables
 
@@ -37,7 +37,7 @@ class Findings:
         ]
 
     def as_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per test, with its ``failures``, its ``table_rows`` and whether it ``passed``."""
+        """One row per test: its ``failures``, its ``table_rows`` and whether it ``passed``."""
         rows = [
             (*check.label, failures, self.table_rows[check.table], failures == 0)
             for check, failures in self.failures.items()
@@ -62,33 +62,28 @@ def run_checks(checks: Sequence[Check], tables: Tables, also_count: Iterable[str
 
 def offending_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """Each ``value`` on which a test fails, with its number of ``occurrences``."""
-    check_no = F.col("check_no")
-    return (
-        _count_suspects(checks, tables)
-        .where("failures > 0")
-        .select(
-            F.lit([check.table for check in checks])[check_no].alias("table_name"),
-            F.lit([check.column for check in checks])[check_no].alias("column_name"),
-            "value",
-            "occurrences",
-        )
+    labels = named(
+        table_name=f"{literal([check.table for check in checks])}[check_no]",
+        column_name=f"{literal([check.column for check in checks])}[check_no]",
     )
+    failing = _count_suspects(checks, tables).where("failures > 0")
+    return failing.select(*labels, "value", "occurrences")
 
 
 def null_counts(checks: Sequence[NotNull], tables: Tables) -> DataFrame:
     """For each mandatory column, its table's ``total_rows`` and its own ``null_rows``."""
 
-    def counts(check: NotNull) -> Column:
-        return F.struct(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count(check.suspect()).alias("null_rows"),
-        )
+    def counts(check: NotNull) -> str:
+        return f"""struct(
+            {literal(check.table)} AS table_name,
+            {literal(check.column)} AS column_name,
+            count(*) AS total_rows,
+            count({check.suspect}) AS null_rows
+        )"""
 
     def of_table(name: str) -> DataFrame:
-        columns = F.array(*(counts(check) for check in checks if check.table == name))
-        return tables[name].agg(columns.alias("columns")).select(F.inline("columns"))
+        columns = listed(counts(check) for check in checks if check.table == name)
+        return tables[name].selectExpr(f"array({columns}) AS _all").selectExpr("inline(_all)")
 
     return union_all(map(of_table, dict.fromkeys(check.table for check in checks)))
 
@@ -96,7 +91,7 @@ def null_counts(checks: Sequence[NotNull], tables: Tables) -> DataFrame:
 def with_test_counts(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Add ``tests_run`` and ``tests_failed`` from test results to rows with a ``table_name``."""
     counts = results.groupBy("table_name").agg(
-        F.count("*").alias("tests_run"), F.count_if(~F.col("passed")).alias("tests_failed")
+        *named(tests_run="count(*)", tests_failed="count_if(NOT passed)")
     )
     return rows.join(counts, "table_name", "left").fillna(0, ["tests_run", "tests_failed"])
 
@@ -106,42 +101,36 @@ class _Probe(NamedTuple):
 
     check_no: int
     is_parent: bool
-    value: Column
+    value: str
 
 
 def _count_suspects(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """Per ``check_no`` and suspect ``value``: its ``occurrences``, ``parents`` and ``failures``."""
     probes_by_table, numbers_by_formula = defaultdict(list), defaultdict(list)
     for check_no, check in enumerate(checks):
-        value = check.suspect().cast("string")
+        value = f"string({check.suspect})"
         probes_by_table[check.table].append(_Probe(check_no, False, value))
         if check.parent_table:
             probes_by_table[check.parent_table].append(_Probe(check_no, True, value))
-        numbers_by_formula[check.failures].append(check_no)
-    failures = [
-        F.when(F.col("check_no").isin(numbers), F.expr(formula))
+        numbers_by_formula[check.failures].append(str(check_no))
+    failures = listed(
+        f"IF(check_no IN ({listed(numbers)}), {formula}, NULL)"
         for formula, numbers in numbers_by_formula.items()
-    ]
+    )
     return (
         union_all(_probed(tables[name], probes) for name, probes in probes_by_table.items())
         .groupBy("check_no", "value")
-        .agg(
-            F.count_if(~F.col("is_parent")).alias("occurrences"),
-            F.count_if("is_parent").alias("parents"),
-        )
-        .withColumn("failures", F.coalesce(*failures))
+        .agg(*named(occurrences="count_if(NOT is_parent)", parents="count_if(is_parent)"))
+        .selectExpr("*", f"coalesce({failures}) AS failures")
     )
 
 
 def _probed(table: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
     """One row for each probe and each row of the table that has a value for it."""
-    check_nos, is_parent, values = map(list, zip(*probes))
+    check_nos, is_parent, values = zip(*probes)
+    labels = named(check_no=f"{literal(check_nos)}[at]", is_parent=f"{literal(is_parent)}[at]")
     return (
-        table.select(F.posexplode(F.array(values)).alias("probe", "value"))
+        table.selectExpr(f"posexplode(array({listed(values)})) AS (at, value)")
         .where("value IS NOT NULL")
-        .select(
-            F.lit(check_nos)[F.col("probe")].alias("check_no"),
-            F.lit(is_parent)[F.col("probe")].alias("is_parent"),
-            "value",
-        )
+        .select(*labels, "value")
     )

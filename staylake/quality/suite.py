@@ -1,4 +1,4 @@
-"""The declared data tests. To test more, pass ``[*SUITE, Rule(...)]`` wherever checks are taken."""
+"""The declared data tests. To test more, pass ``[*SUITE, Rule(...)]`` where checks are taken."""
 
 from staylake.quality.checks import (
     AcceptedValues,

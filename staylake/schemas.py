@@ -3,24 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DecimalType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-TEXT = StringType()
-DAY = DateType()
-WHOLE = DecimalType(38, 0)
-PRICE = DecimalType(10, 2)
-AMOUNT = DecimalType(20, 2)
-PERCENT = DecimalType(5, 2)
-RATING = DecimalType(3, 1)
-MEAN_RATING = DecimalType(4, 2)
+TEXT = "string"
+DAY = "date"
+WHOLE = "decimal(38,0)"
+PRICE = "decimal(10,2)"
+AMOUNT = "decimal(20,2)"
+PERCENT = "decimal(5,2)"
+RATING = "decimal(3,1)"
+MEAN_RATING = "decimal(4,2)"
 
 # The labels that the marketplace recognises.
 ROOM_TYPES = ("Entire home", "Private room", "Shared room")
@@ -39,7 +31,7 @@ class Entity:
 
     name: str
     key: str
-    fields: Mapping[str, DataType]
+    fields: Mapping[str, str]
 
     @property
     def raw_table(self) -> str:
@@ -57,7 +49,7 @@ class Entity:
         return [*self.fields, "ingestion_date"]
 
     @property
-    def typed_columns(self) -> dict[str, DataType]:
+    def typed_columns(self) -> dict[str, str]:
         """The columns that staging converts to numbers or dates."""
         types = {**self.fields, "ingestion_date": DAY}
         return {name: kind for name, kind in types.items() if kind != TEXT}
@@ -65,7 +57,7 @@ class Entity:
     @property
     def raw_schema(self) -> StructType:
         """The text columns, and the time at which a row's file arrived."""
-        text = [StructField(name, TEXT) for name in self.text_columns]
+        text = [StructField(name, StringType()) for name in self.text_columns]
         return StructType([*text, StructField("arrived_at", TimestampNTZType())])
 
 

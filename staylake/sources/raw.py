@@ -6,8 +6,7 @@ A source folder holds each of them as a Parquet file or folder called ``<table>.
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from staylake.schemas import Entity
 
@@ -16,6 +15,8 @@ RawReader = Callable[[Entity], DataFrame]
 
 # A stream that has fallen behind catches up in batches of this size.
 MAX_BATCH_BYTES = 64 << 30
+# Without this age limit, a stream ignores a file that is a week older than the newest it has read.
+ANY_AGE = "36500d"
 
 
 def table_location(source: str, name: str) -> str:
@@ -38,11 +39,11 @@ def raw_reader(spark: SparkSession, source: str, until: date | None = None) -> R
     return lambda entity: arrived_before(read_raw(spark, source, entity), until)
 
 
-def moment(value: date | str) -> Column:
+def moment(value: date | str) -> str:
     """A literal to compare ``arrived_at`` with, whatever the session's time zone."""
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{value}'"
 
 
 def arrived_before(rows: DataFrame, until: date | None) -> DataFrame:
     """The rows that a run at the start of that day would have seen; all of them for None."""
-    return rows if until is None else rows.where(F.col("arrived_at") < moment(until))
+    return rows if until is None else rows.where(f"arrived_at < {moment(until)}")

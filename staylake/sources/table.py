@@ -1,7 +1,7 @@
 """Parquet tables that change atomically.
 
 Overwriting a Parquet folder deletes it first, so a job that stops midway destroys the table. Here
-every write goes to a new folder, and counts only once a small manifest names its files. Readers
+Spark writes to a new folder each time, and that counts only once a small manifest names it. Readers
 see the old version or the new one, and a merge can carry untouched files over without copying.
 """
 
@@ -10,13 +10,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylake.sources.folders import Ledger
 
 LOADED_AT = "_loaded_at"
+# For a row of ``Table.scan``, the file that it lies in, as ``Files`` names it.
+FILE_PATH = "substring_index(_metadata.file_path, '/', -2)"
 
 
 def with_load_time(rows: DataFrame) -> DataFrame:
@@ -24,25 +26,19 @@ def with_load_time(rows: DataFrame) -> DataFrame:
     return rows if LOADED_AT in rows.columns else rows.withColumn(LOADED_AT, F.current_timestamp())
 
 
-def file_path() -> Column:
-    """For a row of ``Table.scan``, the file that it lies in, as ``Files`` names it."""
-    return F.substring_index("_metadata.file_path", "/", -2)
-
-
 @dataclass(frozen=True)
 class Files:
-    """Parquet files of one schema, by their paths within a table's data folder."""
+    """Parquet files of one schema.
+
+    A path is ``<folder>`` for all that one write made, or ``<folder>/<file>`` for a part of it.
+    """
 
     schema: StructType
     paths: frozenset[str]
 
-    def only(self, paths: Iterable[str]) -> "Files":
-        """Those of these files that have one of the paths."""
-        return Files(self.schema, self.paths.intersection(paths))
-
-    def without(self, other: "Files") -> "Files":
-        """These files except the other ones."""
-        return Files(self.schema, self.paths - other.paths)
+    def at(self, paths: Iterable[str]) -> "Files":
+        """The files of the same schema at other paths."""
+        return Files(self.schema, frozenset(paths))
 
     def plus(self, other: "Files") -> "Files":
         """These files and the other ones, which must have the same columns and types."""
@@ -51,7 +47,7 @@ class Files:
                 f"Rows of {other.schema.simpleString()} do not fit a table of "
                 f"{self.schema.simpleString()}; rebuild the table."
             )
-        return Files(self.schema, self.paths | other.paths)
+        return self.at(self.paths | other.paths)
 
 
 @dataclass(frozen=True)
@@ -68,11 +64,11 @@ class Version:
 
 
 class Change(NamedTuple):
-    """The rows of the files that a table has kept, removed and added since an earlier version."""
+    """The files that a table has kept, removed and added since an earlier version."""
 
-    kept: DataFrame
-    removed: DataFrame
-    added: DataFrame
+    kept: Files
+    removed: Files
+    added: Files
 
 
 class Table:
@@ -112,26 +108,11 @@ class Table:
         locations = [f"{self.location}/data/{path}" for path in sorted(files.paths)]
         return self.spark.read.schema(files.schema).parquet(*locations)
 
-    def change_since(self, earlier: Version | None = None) -> Change:
-        """How the current version differs from an earlier one, by default the one before it."""
-        current = self.version()
-        earlier = earlier or self.version(current.number - 1)
-        before, now = earlier.files or current.files.only([]), current.files
-        return Change(
-            kept=self.read(now.only(before.paths)),
-            removed=self.read(before.without(now)),
-            added=self.read(now.without(before)),
-        )
-
     def write(self, rows: DataFrame) -> Files:
         """Store rows without showing them to readers yet."""
-        folder = uuid.uuid4().hex
-        location = f"{self.location}/data/{folder}"
-        stamped = with_load_time(rows)
-        stamped.write.parquet(location)
-        written = self.spark.read.schema(stamped.schema).parquet(location)
-        names = (path.rpartition("/")[2] for path in written.inputFiles())
-        return Files(stamped.schema, frozenset(f"{folder}/{name}" for name in names))
+        folder, stamped = uuid.uuid4().hex, with_load_time(rows)
+        stamped.write.parquet(f"{self.location}/data/{folder}")
+        return Files(stamped.schema, frozenset([folder]))
 
     def publish(self, files: Files, base: Version, **notes) -> Version:
         """Make ``files`` the table's content. Fails if ``base`` is not the current version."""
@@ -157,3 +138,23 @@ class Table:
     def add_files(self, files: Files, base: Version, **notes) -> Version:
         """Publish written files beside those of ``base``."""
         return self.publish(base.files.plus(files) if base.files else files, base, **notes)
+
+    def without(self, files: Files, others: Files) -> Files:
+        """The files that are not among the others. A folder is listed only if part of it goes."""
+        paths = {path for path in files.paths if _folder_of(path) not in others.paths}
+        if split := paths.intersection(map(_folder_of, others.paths)):
+            locations = self.scan(files.at(split)).inputFiles()
+            paths = paths - split | {"/".join(location.split("/")[-2:]) for location in locations}
+        return files.at(paths - others.paths)
+
+    def change_since(self, earlier: Version | None = None) -> Change:
+        """How the current version differs from an earlier one, by default the one before it."""
+        current = self.version()
+        earlier = earlier or self.version(current.number - 1)
+        before, now = earlier.files or current.files.at([]), current.files
+        added = self.without(now, before)
+        return Change(self.without(now, added), self.without(before, now), added)
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/")[0]

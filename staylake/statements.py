@@ -2,7 +2,7 @@
 
 Each package keeps its statements in its ``sql`` folder. A file holds one SELECT and may use any
 other file's name as a table. ``{name}`` stands for that file's text instead, so that the including
-file can redefine the tables it reads, and ``{name argument}`` also puts the argument for its ``$1``.
+file can redefine the tables it reads. ``{name argument}`` also puts the argument for its ``$1``.
 """
 
 import re
@@ -26,6 +26,7 @@ def _tables_read(name: str) -> list[str]:
 
 
 def names() -> set[str]:
+    """The names of all statements: those of queries and those of their shared parts."""
     return set(_files())
 
 

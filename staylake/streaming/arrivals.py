@@ -4,6 +4,7 @@ import math
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from pyspark.sql.types import StructType
 
 from staylake.session import concurrently
 from staylake.sources.folders import Scratch
-from staylake.sources.raw import MAX_BATCH_BYTES, table_location
+from staylake.sources.raw import ANY_AGE, MAX_BATCH_BYTES, table_location
+
+# A backfill starts with a trial on at most this many files of each table.
+_TRIAL_FILES = 4
 
 
 def follow(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
@@ -20,8 +24,7 @@ def follow(spark: SparkSession, folder: str, schema: StructType | str, **options
 
     ``options`` are those of Spark's file source, and replace the default limit on a batch's size.
     """
-    # Spark would otherwise ignore a file that is a week older than the newest one it has read.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     return reader.options(**(options or {"maxBytesPerTrigger": MAX_BATCH_BYTES})).parquet(folder)
 
 
@@ -39,8 +42,8 @@ def backfill(
 ) -> None:
     """Run a job over whole tables of a source folder, in about ``batches`` (2 or more) batches.
 
-    ``job`` takes one stream per table named in ``schemas``. It is first tried on one file of each
-    and stopped, so that a fault shows early. It then resumes from its checkpoint for the rest.
+    ``job`` takes one stream per table named in ``schemas``. It is first tried on a few files of
+    each and stopped, so that a fault shows early. It then resumes from its checkpoint for the rest.
 
     Tables are streamed where they lie. Only one with fewer files than batches is split first,
     because a file source cannot hand over part of a file.
@@ -48,40 +51,48 @@ def backfill(
     with Scratch(spark) as scratch:
 
         def prepare(name: str) -> _Backlog:
-            stored = _Backlog(spark, table_location(source, name), schemas[name])
-            return stored if len(stored.files()) >= batches else stored.split(batches, scratch)
+            stored = _Backlog(spark, table_location(source, name), schemas[name], batches)
+            return stored if len(stored.files) >= batches else stored.split(scratch.new_folder())
 
         backlogs = concurrently(spark, prepare, schemas)
-        run_until_caught_up(job(*(backlog.one_file() for backlog in backlogs)))
-        run_until_caught_up(job(*(backlog.the_rest(batches - 1) for backlog in backlogs)))
+        run_until_caught_up(job(*(backlog.trial() for backlog in backlogs)))
+        run_until_caught_up(job(*(backlog.the_rest() for backlog in backlogs)))
 
 
 @dataclass(frozen=True)
 class _Backlog:
-    """A stored table that is to be read as a stream."""
+    """A stored table that is to be read as a stream of so many batches."""
 
     spark: SparkSession
     location: str
     schema: StructType | str
+    batches: int
 
+    @cached_property
     def rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.location)
 
+    @cached_property
     def files(self) -> list[str]:
-        return self.rows().inputFiles()
-
-    def split(self, files: int, scratch: Scratch) -> "_Backlog":
-        """The same rows in at least so many files, given enough rows. Nothing is shuffled."""
-        rows, folder = self.rows(), scratch.new_folder()
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
-        return _Backlog(self.spark, folder, self.schema)
-
-    def one_file(self) -> DataFrame:
-        """A stream of the last file only. The first that Spark writes can be without rows."""
-        name = unquote(max(self.files()).rpartition("/")[2])
-        return follow(self.spark, self.location, self.schema, pathGlobFilter=re.escape(name))
-
-    def the_rest(self, batches: int) -> DataFrame:
-        """A stream of all files, of which a resumed job skips the one that it has read."""
-        files_per_batch = max(1, math.ceil((len(self.files()) - 1) / batches))
+        return sorted(self.rows.inputFiles())
+
+    @property
+    def trial_files(self) -> list[str]:
+        return self.files[: min(_TRIAL_FILES, math.ceil(len(self.files) / self.batches))]
+
+    def split(self, folder: str) -> "_Backlog":
+        """The same rows in enough files for all batches, given enough rows. Nothing is shuffled."""
+        rows_per_file = math.ceil(self.rows.count() / (self.batches * _TRIAL_FILES))
+        self.rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        return _Backlog(self.spark, folder, self.schema, self.batches)
+
+    def trial(self) -> DataFrame:
+        """A stream of the first few files only."""
+        names = ",".join(re.escape(unquote(path.rpartition("/")[2])) for path in self.trial_files)
+        return follow(self.spark, self.location, self.schema, pathGlobFilter=f"{{{names}}}")
+
+    def the_rest(self) -> DataFrame:
+        """A stream of all files, of which a resumed job skips those that it has read."""
+        remaining = max(len(self.files) - len(self.trial_files), 1)
+        files_per_batch = math.ceil(remaining / (self.batches - 1))
         return follow(self.spark, self.location, self.schema, maxFilesPerTrigger=files_per_batch)

@@ -2,46 +2,41 @@
 
 Rows may be months late and none may be dropped, so no watermark could ever expire state. The state
 of these jobs is therefore as large as a table, and is kept as one: in Parquet on shared storage,
-where a batch reads only key columns and rewrites only touched files. Unlike with a state store,
-adaptive execution stays on, so a hot key is aggregated or split as in any batch job. No result
-depends on how rows fall into batches.
+to which a batch only appends. Spark's state store would send all rows of a hot key to one task.
+Here adaptive execution stays on, so a hot key is aggregated or split as in any batch job. The
+price is a scan of the state's keys in every batch, so prefer few large batches to many small ones.
+No result depends on how rows fall into batches.
 
 Static inputs are read again for every batch, so pass them as stored tables, one row per key.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylake.history.versions import Tracking, daily_states, versions_of
+from staylake.functions.sql import literal
+from staylake.history.versions import Tracking, daily_states, rebuild_history
 from staylake.ingest.bronze import Bronze
 from staylake.models.intermediate import enrich_deliveries
 from staylake.models.revenue import MARKET, revenue_figures, tally
 from staylake.models.staging import stage_bookings, stage_reviews
 from staylake.operators.frames import union_all
 from staylake.operators.joins import lookup, matching
-from staylake.operators.latest import latest
-from staylake.operators.merge import merge_groups, replace_groups
+from staylake.operators.latest import latest, superseded
+from staylake.operators.merge import files_holding, merge_groups, replace_groups
 from staylake.quality.quarantine import daily_violations
-from staylake.session import side_by_side
+from staylake.session import concurrently
 from staylake.sources.table import Table
 from staylake.sources.warehouse import Warehouse
-from staylake.streaming.sinks import (
-    accumulate,
-    append_unseen,
-    contains_batch,
-    into_table,
-    state_table,
-)
+from staylake.streaming.sinks import accumulate, append_once, into_table, state_table, unseen
 
 ATTRIBUTION_COLUMNS = ["review_id", "booking_id", "host_id", "rating", "reviewed_at"]
 
 
-def auto_ingest(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def auto_ingest(files: DataFrame, warehouse: Warehouse, by_name: bool = False) -> DataStreamWriter:
     """Load arriving files into Bronze, whose file log keeps a path from being loaded twice."""
     bronze = Bronze(warehouse)
     writer = files.writeStream.option("checkpointLocation", f"{warehouse.root}/bronze/checkpoint")
-    return writer.foreachBatch(lambda batch, _: bronze.load(batch))
+    return writer.foreachBatch(lambda batch, _: bronze.load(batch, by_name))
 
 
 def merge_bookings(
@@ -49,11 +44,12 @@ def merge_bookings(
 ) -> DataStreamWriter:
     """Keep a table of the latest delivery of each booking, enriched with its listing and host."""
 
-    def latest_enriched(deliveries: DataFrame) -> DataFrame:
+    def combine(deliveries: DataFrame) -> DataFrame:
         return enrich_deliveries(latest(deliveries, "booking_id"), listings, hosts)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_groups(table, stage_bookings(batch), "booking_id", latest_enriched, batch_id=batch_id)
+        staged = stage_bookings(batch)
+        merge_groups(table, staged, "booking_id", combine, "ingestion_date", batch_id=batch_id)
 
     return into_table(raw, table, apply)
 
@@ -66,15 +62,11 @@ def maintain_history(deliveries: DataFrame, table: Table, tracking: Tracking) ->
     """
     states, key = state_table(table, "daily_states"), tracking.key
 
-    def one_per_day(rows: DataFrame) -> DataFrame:
-        return daily_states(rows, tracking)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not contains_batch(states, batch_id):
-            merge_groups(states, batch, key, one_per_day, batch_id=batch_id)
-        # That merge has put all states of the batch's keys into the files that it added.
-        versions = versions_of(matching(states.change_since().added, batch, key), tracking)
-        replace_groups(table, versions, key, keys=batch, batch_id=batch_id)
+        append_once(states, daily_states(batch, tracking), batch_id)
+        arrived = states.read(states.change_since().added)
+        versions = rebuild_history(matching(states.read(), arrived, key), tracking)
+        replace_groups(table, versions, key, keys=arrived, batch_id=batch_id)
 
     return into_table(deliveries, table, apply)
 
@@ -82,22 +74,16 @@ def maintain_history(deliveries: DataFrame, table: Table, tracking: Tracking) ->
 def maintain_revenue(raw: DataFrame, table: Table, listings: DataFrame) -> DataStreamWriter:
     """Keep a revenue mart in which each booking counts once, by its latest delivery so far.
 
-    The totals gain what the merge of a batch wrote and lose what it replaced, so a correction
-    takes back the earlier contribution even from another market or month.
+    The totals gain every booking of a batch. Where a booking was known already, they lose the
+    earlier of its two deliveries, which may have counted in another market or month.
     """
-    bookings, totals = state_table(table, "bookings"), state_table(table, "totals")
-    markets = listings.select("listing_id", *MARKET, F.lit(True).alias("is_listed"))
-
-    def latest_placed(deliveries: DataFrame) -> DataFrame:
-        return lookup(latest(deliveries, "booking_id"), markets, "listing_id")
+    deliveries, totals = state_table(table, "deliveries"), state_table(table, "totals")
+    markets = listings.selectExpr("listing_id", *MARKET, "true AS is_listed")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not contains_batch(bookings, batch_id):
-            staged = stage_bookings(batch)
-            merge_groups(bookings, staged, "booking_id", latest_placed, batch_id=batch_id)
-        _, removed, added = bookings.change_since()
-        signed = added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
-        change = tally(signed.where("is_listed"), MARKET, F.col("sign"))
+        placed = lookup(latest(stage_bookings(batch), "booking_id"), markets, "listing_id")
+        append_once(deliveries, placed, batch_id)
+        change = tally(_postings(deliveries).where("is_listed"), MARKET, weight="sign")
         accumulate(totals, change, [*MARKET, "month"], batch_id)
         table.replace(revenue_figures(totals.read().where("bookings > 0")), batch_id=batch_id)
 
@@ -108,13 +94,18 @@ def append_reviews(raw: DataFrame, table: Table) -> DataStreamWriter:
     """Append staged reviews, except those that equal a stored one in every column.
 
     Each row is stored with a ``digest`` of itself, so copies are found without reading old texts.
+    A copy has the date of its original, so stored rows from before the batch's dates are skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        reviews = stage_reviews(batch).drop("arrived_at").distinct()
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*reviews.columns)), 256))
-        marked = reviews.withColumn("digest", digest)
-        append_unseen(table, marked, batch.select("review_id"), ["digest"], batch_id)
+        staged = stage_reviews(batch).drop("arrived_at")
+        rows = staged.distinct().selectExpr("*", "unhex(sha2(to_json(struct(*)), 256)) AS digest")
+        if table.exists():
+            (first_day,) = staged.selectExpr("min(ingestion_date)").first()
+            may_be_copied = f"ingestion_date >= {literal(first_day)} OR ingestion_date IS NULL"
+            stored = table.read().where(may_be_copied)
+            rows = unseen(rows, stored, batch.select("review_id"), ["digest"])
+        append_once(table, rows, batch_id)
 
     return into_table(raw, table, apply)
 
@@ -136,28 +127,39 @@ def attribute_reviews(
     Both sides are remembered without repeats, so a match is new exactly if one of its sides is.
     """
     reviews, hosts = state_table(table, "reviews"), state_table(table, "booking_hosts")
-    review_details, host_details = ["review_id", "rating", "reviewed_at"], ["host_id"]
+    details = {reviews: ["review_id", "rating", "reviewed_at"], hosts: ["host_id"]}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def remember(side: Table, details: list[str]) -> None:
-            rows = batch.where(F.isnotnull(details[0])).select("booking_id", *details)
-            append_unseen(side, rows.distinct(), rows.select("booking_id"), details, batch_id)
-
-        side_by_side(
-            table.spark,
-            lambda: remember(reviews, review_details),
-            lambda: remember(hosts, host_details),
-        )
+        def remember(side: Table) -> None:
+            own = batch.where(f"{details[side][0]} IS NOT NULL")
+            rows = own.select("booking_id", *details[side]).distinct()
+            if side.exists():
+                rows = unseen(rows, side.read(), own.select("booking_id"), details[side])
+            append_once(side, rows, batch_id)
+
+        concurrently(table.spark, remember, details)
         earlier_reviews, _, new_reviews = reviews.change_since()
+        new_hosts = hosts.read(hosts.change_since().added)
         matches = [
-            lookup(new_reviews, hosts.read(), "booking_id", "inner"),
-            lookup(earlier_reviews, hosts.change_since().added, "booking_id", "inner"),
+            lookup(reviews.read(new_reviews), hosts.read(), "booking_id", "inner"),
+            lookup(reviews.read(earlier_reviews), new_hosts, "booking_id", "inner"),
         ]
-        table.append(union_all(matches).select(ATTRIBUTION_COLUMNS), batch_id=batch_id)
+        append_once(table, union_all(matches).select(ATTRIBUTION_COLUMNS), batch_id)
 
     # The two streams travel as one, so that a batch covers both. A row has one side's details.
     sides = [
-        stage_reviews(raw_reviews).select("booking_id", *review_details),
-        stage_bookings(raw_bookings).select("booking_id", *host_details),
+        stage_reviews(raw_reviews).select("booking_id", *details[reviews]),
+        stage_bookings(raw_bookings).select("booking_id", *details[hosts]),
     ]
     return into_table(union_all(sides).where("booking_id IS NOT NULL"), table, apply)
+
+
+def _postings(deliveries: Table) -> DataFrame:
+    """The bookings last appended with ``sign`` 1, and those that no longer count with -1."""
+    earlier, _, added = deliveries.change_since()
+    arrived = deliveries.read(added)
+    keys = arrived.select("booking_id")
+    known = deliveries.read(files_holding(deliveries, earlier, keys))
+    rivals = latest(known.join(keys, "booking_id", "left_semi"), "booking_id")
+    withdrawn = superseded(arrived, rivals, "booking_id")
+    return arrived.selectExpr("*", "1 AS sign").union(withdrawn.selectExpr("*", "-1 AS sign"))

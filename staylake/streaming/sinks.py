@@ -7,12 +7,15 @@ contains, in the same atomic step that publishes the batch's rows, so the repeat
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staylake.functions.sql import listed, named
 from staylake.operators.joins import matching
+from staylake.operators.merge import compact
 from staylake.sources.table import Table
 
+COMPACT_EVERY_BATCHES = 100
+
 
 def state_table(table: Table, name: str) -> Table:
     """A table that only the job behind ``table`` uses."""
@@ -41,29 +44,32 @@ def into_table(
     return writer.foreachBatch(apply_once)
 
 
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows. Either way, they are what the table's last version has added."""
+    if contains_batch(table, batch_id):
+        return
+    if batch_id % COMPACT_EVERY_BATCHES == 0 and table.exists():
+        compact(table)
+    table.append(rows, batch_id=batch_id)
+
+
 def accumulate(table: Table, change: DataFrame, key: Sequence[str], batch_id: int) -> None:
     """Add a batch's measures, which are all columns but the key, to a small table of totals."""
     if contains_batch(table, batch_id):
         return
     rows = table.read().unionByName(change) if table.exists() else change
-    measures = change.drop(*key).schema
-    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
-    table.replace(rows.groupBy(*key).agg(*sums), batch_id=batch_id)
+    sums = {name: f"cast(sum({name}) AS {kind})" for name, kind in change.dtypes if name not in key}
+    table.replace(rows.groupBy(*key).agg(*named(**sums)), batch_id=batch_id)
 
 
-def append_unseen(
-    table: Table, rows: DataFrame, keys: DataFrame, details: Sequence[str], batch_id: int
-) -> None:
-    """Append those of the distinct ``rows`` whose key and ``details`` no stored row has.
+def unseen(
+    rows: DataFrame, stored: DataFrame, keys: DataFrame, details: Sequence[str]
+) -> DataFrame:
+    """The rows whose key and ``details`` no stored row has; null equals null in the details.
 
-    ``keys`` holds the key column of the batch. Null equals null in the details. Only these columns
-    of the table are read, and only its rows with one of the keys are compared.
+    ``keys`` holds the key column of the batch. Only these columns of the stored rows are read, and
+    only those with one of the keys are compared.
     """
-    if contains_batch(table, batch_id):
-        return
-    unseen = rows
-    if table.exists():
-        identity = F.struct(*keys.columns, *details).alias("_identity")
-        seen = matching(table.read(), keys, keys.columns).select(identity)
-        unseen = rows.select("*", identity).join(seen, "_identity", "left_anti")
-    table.append(unseen.select(rows.columns), batch_id=batch_id)
+    identity = f"struct({listed([*keys.columns, *details])}) AS _identity"
+    seen = matching(stored, keys, keys.columns).selectExpr(identity)
+    return rows.selectExpr("*", identity).join(seen, "_identity", "left_anti").drop("_identity")

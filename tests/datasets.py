@@ -125,7 +125,7 @@ def awkward_files(chance: random.Random) -> list[dict]:
         for name, content in contents.items():
             folder = chance.choice(["2025-01-02", "2024-07-01", "007", "not a: date%41"])
             path = f"{entity.name}/ingestion_date={folder}/{name}"
-            notices.append({"path": path, "arrived_at": chance.choice(ARRIVALS), "content": content})
+            notices.append(dict(zip(NOTICE_COLUMNS, (path, chance.choice(ARRIVALS), content))))
     return notices + notices[::3]
 
 
@@ -143,7 +143,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def arrow_table(columns: Sequence[str], rows: Sequence[Mapping]) -> pa.Table:
-    types = [(name, pa.timestamp("us") if name == "arrived_at" else pa.string()) for name in columns]
+    types = dict.fromkeys(columns, pa.string()) | {"arrived_at": pa.timestamp("us")}
     return pa.Table.from_pylist(list(rows), pa.schema(types))
 
 

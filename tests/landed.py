@@ -22,7 +22,7 @@ class LandedFile(NamedTuple):
     rejected: tuple = ()
 
 
-def _parse(path: str, arrived_at: datetime, content: str) -> LandedFile:
+def _parse(path: str, arrived_at: datetime, content: str, by_name: bool) -> LandedFile:
     entity, folder, name, *deeper = path.split("/")
     if deeper or entity not in HEADERS or not name.endswith(".csv"):
         return LandedFile(path, arrived_at, "ignored")
@@ -31,23 +31,25 @@ def _parse(path: str, arrived_at: datetime, content: str) -> LandedFile:
     if not records:
         return LandedFile(path, arrived_at, "empty", entity, day)
     header, *body = records
-    if header != HEADERS[entity]:
+    declared = HEADERS[entity]
+    if header != declared and not (by_name and all(header.count(name) == 1 for name in declared)):
         return LandedFile(path, arrived_at, "bad_header", entity, day, header, (), tuple(body))
-    loaded = tuple(record for record in body if len(record) == len(header))
+    whole = (dict(zip(header, record)) for record in body if len(record) == len(header))
+    loaded = tuple([record[name] for name in declared] for record in whole)
     rejected = tuple(record for record in body if len(record) != len(header))
     return LandedFile(path, arrived_at, "loaded", entity, day, header, loaded, rejected)
 
 
-def landed_files(source: str) -> list[LandedFile]:
+def landed_files(source: str, by_name: bool = False) -> list[LandedFile]:
     notices = {notice["path"]: notice for notice in read_table(source, "landing_files")}
-    return [_parse(**notice) for notice in notices.values()]
+    return [_parse(**notice, by_name=by_name) for notice in notices.values()]
 
 
-def loaded_rows(source: str, entity: Entity) -> list[tuple]:
+def loaded_rows(source: str, entity: Entity, by_name: bool = False) -> list[tuple]:
     """An entity's Bronze rows: the file's path, the fields, the folder and the arrival."""
     return [
         (file.path, *(field or None for field in record), file.folder, file.arrived_at)
-        for file in landed_files(source)
+        for file in landed_files(source, by_name)
         if file.entity == entity.name
         for record in file.loaded
     ]

@@ -1,12 +1,14 @@
+"""Estimates and groupings against exact results in plain Python, and the order of reports."""
+
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 from staylake.analytics import queries
+from staylake.audits.queries import approx_bronze_profile
 from staylake.history.queries import report_price_history
 from staylake.operators.components import connected_components
 from staylake.operators.frames import small_frame
-from staylake.quality.queries import approx_bronze_profile
 from staylake.schemas import ENTITIES
 from tests.compare import assert_same_rows, latest_records, stated_records
 from tests.datasets import read_table
@@ -39,7 +41,8 @@ def test_host_activity(spark, source):
 
 
 def test_guest_reach(spark, source):
-    listings, guests = latest_records(stated_records(source, "listing_deliveries")), defaultdict(list)
+    listings = latest_records(stated_records(source, "listing_deliveries"))
+    guests = defaultdict(list)
     for stay in stated_records(source, "stg_bookings"):
         if stay["guest_id"] is not None and stay["check_in"] and stay["listing_id"] in listings:
             city, month = listings[stay["listing_id"]]["city"], f"{stay['check_in']:%Y-%m}"
@@ -55,7 +58,8 @@ def test_guest_reach(spark, source):
 
 
 def test_value_quantiles(spark, source):
-    listings, amounts = latest_records(stated_records(source, "listing_deliveries")), defaultdict(list)
+    listings = latest_records(stated_records(source, "listing_deliveries"))
+    amounts = defaultdict(list)
     for stay in stated_records(source, "latest_bookings"):
         place, amount = listings.get(stay["listing_id"]), stay["total_price_usd"]
         if place and amount is not None and stay["booking_status"] not in (None, "cancelled"):
@@ -106,7 +110,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, scratch):
     links = [(node, node + 1) for node in range(600)]
     links += [(1000, node) for node in range(1001, 1300)]
     links += [tuple(chance.sample(range(2000, 2400), 2)) for _ in range(200)]
-    labels = dict(connected_components(small_frame(spark, links, "a int, b int"), scratch).collect())
+    edges = small_frame(spark, links, "a int, b int")
+    labels = dict(connected_components(edges, scratch).collect())
     expected = groups_of({node for link in links for node in link}, links)
     assert labels.keys() == expected.keys()
     pairs = {(labels[node], expected[node]) for node in labels}
@@ -114,7 +119,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, scratch):
 
 
 def test_reports_deliver_their_rows_in_order(spark, sample):
-    ranks = [row.revenue_rank for row in queries.report_listings_by_revenue(spark, sample).collect()]
+    listings = queries.report_listings_by_revenue(spark, sample).collect()
+    ranks = [row.revenue_rank for row in listings]
     assert ranks == sorted(ranks)
     trend = queries.report_monthly_trend(spark, sample).collect()
     months = [(row.booking_month or "unknown, so last", row.month_rank) for row in trend]

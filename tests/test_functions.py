@@ -1,3 +1,5 @@
+"""Single expressions on hand-picked values."""
+
 import csv
 import io
 import random
@@ -5,18 +7,20 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from staylake.functions import csv_text
 from staylake.functions.conversions import to_day, to_flag, to_number
 from staylake.functions.measures import rounded_ratio
 from staylake.functions.sketches import estimate, sketch
+from staylake.functions.sql import literal
 from staylake.functions.text import lower_trimmed, title_case
 from staylake.models.performance import occupancy_rate, performance_tier
 from staylake.operators.frames import small_frame
 from staylake.schemas import MEAN_RATING, PRICE, WHOLE
 from tests import datasets
 
+CSV_FIELDS = f"transform({csv_text.records('text')}, record -> {csv_text.fields('record')})"
+
 
 @pytest.fixture
 def check(spark):
@@ -24,7 +28,7 @@ def check(spark):
 
     def compare(expression, expected: dict):
         texts = small_frame(spark, [(text,) for text in expected], "text string").repartition(1)
-        assert dict(texts.select("text", expression).collect()) == expected
+        assert dict(texts.selectExpr("text", expression).collect()) == expected
 
     return compare
 
@@ -48,7 +52,8 @@ def test_numbers_are_rounded_half_away_from_zero(check):
 
 
 def test_other_text_is_no_number(check):
-    junk = ["", " ", ".", "-", "NaN", "Infinity", "$120", "1,250.00", "97%", "1 2", "1e", "١٢", "1d"]
+    junk = ["", " ", ".", "-", "NaN", "Infinity", "$120", "1,250.00", "97%", "1 2", "1e", "1d"]
+    junk.append("١٢")
     check(to_number("text", PRICE), dict.fromkeys([None, "99999999.995", "1e999999999999", *junk]))
 
 
@@ -73,7 +78,7 @@ def test_title_case(check):
         "": "",
         None: None,
     }
-    check(title_case(F.col("text")), names)
+    check(title_case("text"), names)
 
 
 def test_csv_is_split_like_the_standard_library_does(check):
@@ -93,7 +98,7 @@ def test_csv_is_split_like_the_standard_library_does(check):
         chance.choice(["", "\ufeff"]) + text: list(filter(None, csv.reader(io.StringIO(text, ""))))
         for text in (file() for _ in range(2000))
     }
-    check(F.transform(csv_text.records(F.col("text")), csv_text.fields), expected)
+    check(CSV_FIELDS, expected)
 
 
 def test_csv_takes_huge_fields_and_stray_quotes(check):
@@ -103,22 +108,22 @@ def test_csv_takes_huge_fields_and_stray_quotes(check):
         '5" nail,a\nb,c\n': [['5" nail', "a"], ["b", "c"]],
         'a,"never closed\nb,c': [["a", '"never closed'], ["b", "c"]],
     }
-    check(F.transform(csv_text.records(F.col("text")), csv_text.fields), files)
+    check(CSV_FIELDS, files)
 
 
 def test_a_mean_is_rounded_only_once(spark):
     sums = small_frame(spark, [(47_949_996,), (47_950_000,), (-47_950_000,)], "total bigint")
-    mean = rounded_ratio(F.col("total").cast("decimal(38,2)"), F.lit(10**7), MEAN_RATING)
-    assert [str(row[0]) for row in sums.select(mean).collect()] == ["4.79", "4.80", "-4.80"]
+    mean = rounded_ratio("cast(total AS decimal(38,2))", "10000000", MEAN_RATING)
+    assert [str(row[0]) for row in sums.selectExpr(mean).collect()] == ["4.79", "4.80", "-4.80"]
 
 
 def test_occupancy_is_rounded_twice(check):
     rates = {"113": Decimal("0.89"), "-113": Decimal("-0.89"), "1": 100, "0": None, "9" * 38: 0}
-    check(occupancy_rate(F.lit(1).cast("long"), to_number("text", WHOLE)), rates)
+    check(occupancy_rate("1L", to_number("text", WHOLE)), rates)
 
 
-def test_tiers(check):
-    rating = to_number("text", MEAN_RATING)
+@pytest.mark.parametrize("is_superhost", [False, True])
+def test_tiers(spark, is_superhost):
     tiers = {
         "4.8": "Top rated",
         "4.5": "Top rated",
@@ -128,13 +133,22 @@ def test_tiers(check):
         "0": "No reviews yet",
         "-1": "No reviews yet",
     }
-    check(performance_tier(rating, F.lit(False)), tiers)
-    check(performance_tier(rating, F.lit(True)), tiers | {"4.8": "Elite", "4.79": "Top rated"})
+    if is_superhost:
+        tiers |= {"4.8": "Elite", "4.79": "Top rated"}
+    rows = [(rating, Decimal(rating), is_superhost) for rating in tiers]
+    hosts = small_frame(spark, rows, f"text string, avg_rating {MEAN_RATING}, is_superhost boolean")
+    assert dict(hosts.selectExpr("text", performance_tier()).collect()) == tiers
+
+
+def test_constants_reach_spark_unchanged(spark):
+    values = [None, True, -3, 0.1, 1e-300, Decimal("4.80"), date(987, 6, 5), ["", "é\n🌿"]]
+    values += ["it''s", '""', "\\n\\u0041\\%\\", "${spark.master}"]
+    assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
 def test_a_sketch_depends_only_on_the_set_of_values(spark):
     def distinct_values(rows) -> int:
-        return rows.agg(estimate(sketch("id"))).first()[0]
+        return rows.selectExpr(estimate(sketch("id"))).first()[0]
 
     values = spark.range(200_000)
     assert distinct_values(values) == pytest.approx(200_000, rel=0.03)

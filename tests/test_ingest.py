@@ -1,13 +1,18 @@
+"""Ingestion, against Python's own CSV reader."""
+
 import csv
 import io
 from collections import defaultdict
 from pathlib import Path
+from urllib.parse import unquote
+
+import pytest
 
 from staylake.ingest import queries
 from staylake.ingest.bronze import Bronze
-from staylake.ingest.landing import read_folder, read_notices
-from staylake.schemas import BOOKINGS, ENTITIES, HOSTS, REVIEWS, Entity
-from staylake.streaming.inbox import run_until_caught_up
+from staylake.ingest.landing import read_folder, read_in_place, read_notices
+from staylake.schemas import BOOKINGS, ENTITIES, HOSTS, REVIEWS
+from staylake.streaming.arrivals import run_until_caught_up
 from staylake.streaming.jobs import auto_ingest
 from staylake.streaming.queries import stream_auto_ingest
 from tests.compare import assert_same_rows
@@ -16,12 +21,24 @@ from tests.landed import landed_files, loaded_rows
 from tests.stops import stop_before_publishing
 
 
-def test_file_outcomes(spark, source):
+@pytest.mark.parametrize(
+    "query, by_name", [(queries.ingest_landing_files, False), (queries.ingest_by_column_name, True)]
+)
+def test_file_outcomes(spark, source, query, by_name):
     expected = [
         (file.path, file.entity, file.folder, file.status, len(file.loaded), len(file.rejected))
-        for file in landed_files(source)
+        for file in landed_files(source, by_name)
     ]
-    assert_same_rows(queries.ingest_landing_files(spark, source), expected)
+    assert_same_rows(query(spark, source), expected)
+
+
+def test_fields_that_are_matched_by_name_land_in_their_own_columns(spark, awkward, warehouse):
+    bronze = Bronze(warehouse)
+    bronze.load(read_notices(spark, awkward), by_name=True)
+    for entity in ENTITIES:
+        expected = loaded_rows(awkward, entity, by_name=True)
+        assert len(expected) > len(loaded_rows(awkward, entity))
+        assert_same_rows(bronze.read(entity), expected)
 
 
 def test_review_records(spark, source):
@@ -101,3 +118,21 @@ def test_a_landing_folder_is_watched(spark, awkward, warehouse, tmp_path):
     for entity in (BOOKINGS, HOSTS):
         expected = [row[:-1] for row in loaded_rows(awkward, entity)]
         assert_same_rows(bronze.read(entity).drop("arrived_at"), expected)
+
+
+def test_well_formed_files_can_be_read_where_they_lie(spark, awkward, tmp_path):
+    notices = read_table(awkward, "landing_files")
+    land_files(tmp_path, [notice for notice in notices if "/deeper/" not in notice["path"]])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_in_place(spark, str(tmp_path), REVIEWS).collect()
+
+    sound = {file.path for file in landed_files(awkward) if file.loaded and not file.rejected}
+    land_files(tmp_path / "sound", [notice for notice in notices if notice["path"] in sound])
+    rows = read_in_place(spark, str(tmp_path / "sound"), REVIEWS)
+    assert rows.schema.simpleString() == REVIEWS.raw_schema.simpleString()
+    expected = [
+        (*(field and field.replace("\r\n", "\n") for field in fields), unquote(folder))
+        for path, *fields, folder, _ in loaded_rows(awkward, REVIEWS)
+        if path in sound
+    ]
+    assert_same_rows(rows.drop("arrived_at"), expected)

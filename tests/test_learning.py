@@ -95,7 +95,8 @@ def test_every_new_booking_gets_a_probability(spark, awkward, new_from):
 def test_suggested_prices_beat_the_typical_price(spark, sample):
     listings = latest_records(stated_records(sample, "listing_deliveries")).values()
     old = [row for row in listings if (row["created_at"] or date.min) < queries.NEW_LISTINGS_FROM]
-    typical = np.mean([np.log(float(row["price_usd"])) for row in old if (row["price_usd"] or 0) > 0])
+    known_prices = [float(row["price_usd"]) for row in old if (row["price_usd"] or 0) > 0]
+    typical = np.mean(np.log(known_prices))
     rows = queries.suggest_listing_prices(spark, sample).collect()
     assert len(rows) == len(listings) - len(old)
     actual, suggested = np.log(np.array([row[1:] for row in rows if (row[1] or 0) > 0], float)).T
@@ -144,7 +145,9 @@ def test_segments_are_tight(spark, source):
 def test_each_of_a_few_distinct_hosts_gets_a_segment(spark, scratch, kinds):
     copies = [500, 1, 1, 2, 3][:kinds]
     hosts = [
-        (f"H{kind}-{copy}", 10**kind, 0, 4, 90) for kind in range(kinds) for copy in range(copies[kind])
+        (f"H{kind}-{copy}", 10**kind, 0, 4, 90)
+        for kind in range(kinds)
+        for copy in range(copies[kind])
     ]
     traits = "total_bookings int, cancellation_rate_pct int, avg_rating int, response_rate int"
     rows = host_segments(small_frame(spark, hosts, f"host_id string, {traits}"), scratch).collect()

@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 
 from staylake.history.versions import LISTING_HISTORY, take_snapshot
+from staylake.models.catalog import read_models
 from staylake.models.intermediate import ENRICHED_COLUMNS
-from staylake.models.queries import read_models
 from staylake.models.staging import stage_bookings, stage_hosts, stage_listings
+from staylake.plans.backlog import replay_months
 from staylake.plans.catch_up import catch_up_bookings, catch_up_listings
-from staylake.plans.incremental import merge_new_bookings, merge_new_listings, replay_months
+from staylake.plans.incremental import merge_new_bookings, merge_new_listings
 from staylake.plans.queries import replay_monthly_merges
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
 from staylake.sources.raw import arrived_before
@@ -24,11 +25,14 @@ def merge(spark, warehouse):
     """Merge bookings of one listing by high-water mark, and give each stored booking's city."""
     table, hosts = warehouse.table("bookings"), stage_hosts(raw_frame(spark, HOSTS))
 
-    def run(days: dict[str, str | None], city: str) -> dict[str, str]:
-        rows = (delivery(day, "2024-09-01", booking_id=key, listing_id="L") for key, day in days.items())
+    def run(days: dict[str, str | None], city: str, overlap_days: int = 0) -> dict[str, str]:
+        rows = [
+            delivery(day, "2024-09-01", booking_id=key, listing_id="L") for key, day in days.items()
+        ]
         listing = delivery("2024-01-01", listing_id="L", host_id="H", city=city)
         bookings = stage_bookings(raw_frame(spark, BOOKINGS, *rows))
-        merge_new_bookings(table, bookings, stage_listings(raw_frame(spark, LISTINGS, listing)), hosts)
+        listings = stage_listings(raw_frame(spark, LISTINGS, listing))
+        merge_new_bookings(table, bookings, listings, hosts, overlap_days)
         return dict(table.read().select("booking_id", "city").collect())
 
     return run
@@ -42,6 +46,12 @@ def test_only_rows_strictly_beyond_the_mark_are_merged(merge):
     assert stored == {"kept": "Old", "undated": "Old", "resent": "New", "new": "New"}
 
 
+def test_an_overlap_lets_a_second_file_of_the_last_day_pass(merge):
+    merge({"first": "2024-03-05"}, "Old")
+    stored = merge({"second": "2024-03-05", "late": "2024-03-04"}, "New", overlap_days=1)
+    assert stored == {"first": "Old", "second": "New"}
+
+
 @pytest.mark.parametrize("first", [{}, {"undated": None}])
 def test_nothing_passes_into_a_table_without_dates(merge, first):
     merge(first, "Old")
@@ -67,10 +77,14 @@ def test_repeating_a_run_changes_nothing(spark, awkward, warehouse, name, job):
 
 def test_catching_up_in_many_runs_equals_a_full_refresh(spark, awkward, warehouse):
     models = read_models(spark, awkward)
-    jobs = {"int_bookings_enriched": catch_up_bookings, "int_listings_with_metrics": catch_up_listings}
+    jobs = {
+        "int_bookings_enriched": catch_up_bookings,
+        "int_listings_with_metrics": catch_up_listings,
+    }
     for until in (date(2020, 1, 1), date(2024, 7, 1), date(2024, 12, 29), None):
         for name, job in jobs.items():
-            job(warehouse.table(name), *(arrived_before(rows, until) for rows in models.inputs_of(name)))
+            inputs = (arrived_before(rows, until) for rows in models.inputs_of(name))
+            job(warehouse.table(name), *inputs)
     bookings, listings = (warehouse.table(name).read() for name in jobs)
     expected = stated(awkward, "merge_late_bookings").select("* EXCLUDE (outcome)")
     assert_same_rows(bookings.select(ENRICHED_COLUMNS), expected.fetchall())
@@ -80,9 +94,11 @@ def test_catching_up_in_many_runs_equals_a_full_refresh(spark, awkward, warehous
 
 def replayed_by_hand(source: str) -> list[tuple]:
     """The log of monthly merges, each run looking at everything that has arrived."""
-    bookings, listings = (stated_records(source, f"{kind}_deliveries") for kind in ("booking", "listing"))
+    bookings = stated_records(source, "booking_deliveries")
+    listings = stated_records(source, "listing_deliveries")
+    months = {f"{row['arrived_at']:%Y-%m}" for row in read_table(source, "raw_bookings")}
     table, mark, log = {}, None, []
-    for month in sorted({f"{row['arrived_at']:%Y-%m}" for row in read_table(source, "raw_bookings")}):
+    for month in sorted(months):
         places, seen = (
             latest_records([row for row in rows if f"{row['arrived_at']:%Y-%m}" <= month])
             for rows in (listings, bookings)
@@ -107,7 +123,8 @@ def test_monthly_replay(spark, source):
 
 def test_a_stopped_replay_resumes(spark, awkward, warehouse):
     table, log = warehouse.table("bookings"), warehouse.report("log")
-    inputs = read_models(spark, awkward).inputs_of("int_bookings_enriched")
+    models = read_models(spark, awkward)
+    inputs = [models[name] for name in ("raw_bookings", "stg_listings", "stg_hosts")]
     for name, version in (("bookings", 2), ("log", 4)):
         with stop_before_publishing(name, version):
             replay_months(table, log, *inputs)
@@ -132,3 +149,16 @@ def test_snapshots_can_be_repeated_and_never_change_closed_versions(spark, wareh
     assert snapshot(june, price_usd="100.00") == changed
     assert snapshot(may, price_usd="100") == changed
     assert snapshot(june, price_usd=None) == [(may, june, "100"), (june, None, None)]
+
+
+def test_a_key_that_is_no_longer_delivered_keeps_its_open_version(spark, warehouse):
+    table = warehouse.table("snap_listings")
+
+    def snapshot(month: int, *keys: str) -> dict[str, tuple]:
+        seen = raw_frame(spark, LISTINGS, *(delivery("2024-01-01", listing_id=key) for key in keys))
+        take_snapshot(table, seen, LISTING_HISTORY, date(2024, month, 1))
+        return {row.version_id: row for row in table.scan().collect()}
+
+    first, second = snapshot(5, "gone", "stays"), snapshot(6, "stays", "new")
+    assert first.items() < second.items()
+    assert sorted(row.listing_id for row in second.values()) == ["gone", "new", "stays"]

@@ -1,35 +1,28 @@
-"""Whole runs and builds, also from the command line."""
+"""Whole runs, and builds that are gated or selective."""
 
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from staylake import cli
 from staylake.models.catalog import MODELS, with_downstream
-from staylake.plans.build import Build, Load, gated_build, rebuild_changed
-from staylake.plans.elt import STEP_TABLES, Journal, run_elt
+from staylake.plans.build import Build, Load
+from staylake.plans.elt import STEP_TABLES, run_elt
+from staylake.plans.journal import Journal
 from staylake.plans.queries import elt_full_run
+from staylake.plans.release import gated_build, rebuild_changed
 from staylake.quality.checks import Rule
 from staylake.quality.suite import SUITE
 from staylake.schemas import ENTITIES
-from staylake.sources.raw import read_raw_tables
+from staylake.sources.raw import raw_reader
 from staylake.sources.table import LOADED_AT
 from tests.compare import assert_same_rows, stated
-from tests.datasets import csv_text, land_files, read_table, write_source
+from tests.datasets import read_table, write_source
 from tests.landed import loaded_rows
 from tests.stops import stop_before_publishing
 
 STORED = [name for step in ("snapshot", "intermediate", "marts") for name in STEP_TABLES[step]]
 
-# One flawless record of each entity, made up for the test.
-SOUND_RECORDS = {
-    "listings": "L1,H1,Quay,Avel,Ost,Entire home,100,1,30,200,4.5,1,2023-01-01",
-    "bookings": "B1,L1,G1,H1,2024-03-01,2024-03-03,2,200,completed,wallet,2024-02-01",
-    "reviews": "R1,B1,L1,G1,5,5,5,4,4,Fine,2024-03-04",
-    "hosts": "H1,ada vel,ada@hosts.example,2020-01-01,Avel,Ost,true,1,99,98,true",
-}
-
 
 def versions(warehouse) -> dict[str, int]:
     return {name: warehouse.table(name).version().number for name in STORED}
@@ -62,13 +55,13 @@ def test_a_run_that_gave_up_continues_under_its_id(spark, awkward, warehouse):
     assert attempts == {"snapshot": 1, "staging": 1, "intermediate": 1, "marts": 3, "test": 1}
     assert versions(warehouse) == dict.fromkeys(STORED, 1)
     for name in MODELS.keys() & STORED:
-        assert_same_rows(finished.tables()[name], stated(awkward, name).fetchall())
+        assert_same_rows(finished.tables[name], stated(awkward, name).fetchall())
 
 
 def test_a_later_run_without_new_rows_changes_nothing(spark, awkward, warehouse):
     def run(day: int) -> dict[str, list]:
         options = {"load": Load.INCREMENTAL, "run_date": date(2025, 2, day), "retries": 0}
-        tables = run_elt(spark, awkward, warehouse.root, **options).tables()
+        tables = run_elt(spark, awkward, warehouse.root, **options).tables
         return {name: tables[name].collect() for name in STORED}
 
     first, second = run(1), run(2)
@@ -78,7 +71,7 @@ def test_a_later_run_without_new_rows_changes_nothing(spark, awkward, warehouse)
 
 
 def test_a_rebuild_leaves_other_tables_alone(spark, awkward, warehouse):
-    build = Build(warehouse, read_raw_tables(spark, awkward))
+    build = Build(warehouse, raw_reader(spark, awkward))
     build.store_all()
     before = versions(warehouse)
     report = rebuild_changed(build, ["mart_listings"])
@@ -95,35 +88,10 @@ def test_the_selection_follows_the_dependencies():
 
 def test_a_test_of_ones_own_keeps_tables_from_being_written(spark, awkward, warehouse):
     long_stays = Rule("int_bookings_enriched", "short_stays", "nights > 30")
-    report = gated_build(Build(warehouse, read_raw_tables(spark, awkward)), 5, [long_stays])
+    report = gated_build(Build(warehouse, raw_reader(spark, awkward)), 5, [long_stays])
     assert dict(report.where("status != 'passed'").select("table_name", "status").collect()) == {
         "int_bookings_enriched": "failed",
         "mart_revenue": "skipped",
         "mart_host_performance": "skipped",
     }
     assert [path.name for path in Path(warehouse.root, "gold").iterdir()] == ["mart_listings"]
-
-
-def test_the_command_line_goes_from_landed_files_to_gold(spark, warehouse, tmp_path, capsys):
-    def land(day: str, records: dict[str, str]) -> None:
-        files = [
-            {
-                "path": f"{entity.name}/ingestion_date={day}/{entity.name}.csv",
-                "content": csv_text([entity.fields]) + records[entity.name],
-            }
-            for entity in ENTITIES
-            if entity.name in records
-        ]
-        land_files(tmp_path / "landing", files)
-
-    stored, landing = ["--warehouse", warehouse.root], ["--landing", str(tmp_path / "landing")]
-    land("2024-03-05", SOUND_RECORDS)
-    assert cli.main(["run", *stored, *landing, "--load", "catch-up", "--retry-delay", "0"]) == 0
-    assert "mart_host_performance" in capsys.readouterr().out
-    assert warehouse.table("mart_host_performance").read().first().performance_tier == "Elite"
-
-    land("2024-03-06", {"reviews": SOUND_RECORDS["reviews"]})
-    assert cli.main(["ingest", *stored, *landing]) == 0
-    assert cli.main(["rebuild", *stored, "stg_hosts"]) == 0
-    assert cli.main(["test", *stored]) == cli.TESTS_FAILED
-    assert cli.main(["build", *stored]) == cli.TESTS_FAILED

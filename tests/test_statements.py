@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from staylake import statements
 from tests.compare import assert_same_rows, spark_types, stated
 
-PACKAGES = ("models", "plans", "history", "quality", "analytics", "streaming")
+PACKAGES = ("models", "plans", "history", "quality", "audits", "analytics", "streaming")
 MODULES = [import_module(f"staylake.{package}.queries") for package in PACKAGES]
 QUERIES = {
     name: function
@@ -17,8 +18,27 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries' results. Several run at a time, since one leaves most cores idle."""
+
+    def run(name: str, source: str):
+        result = QUERIES[name](spark, source)
+        return result.dtypes, result.collect()
+
+    selected = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["source"]))
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_statement(spark, source, name):
-    actual, expected = QUERIES[name](spark, source), stated(source, name)
-    assert actual.dtypes == spark_types(expected)
-    assert_same_rows(actual, expected.fetchall())
+def test_query_equals_its_statement(results, source, name):
+    types, rows = results[name, source].result()
+    expected = stated(source, name)
+    assert types == spark_types(expected)
+    assert_same_rows(rows, expected.fetchall())

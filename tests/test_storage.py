@@ -1,3 +1,5 @@
+"""Versioned tables, keyed changes to them, and working space."""
+
 from pathlib import Path
 from types import SimpleNamespace
 

@@ -7,9 +7,9 @@ import pytest
 
 from staylake.history.versions import LISTING_HISTORY
 from staylake.models.staging import read_latest
-from staylake.schemas import HOSTS, LISTINGS
-from staylake.streaming import jobs
-from staylake.streaming.inbox import read_inbox, run_until_caught_up
+from staylake.schemas import HOSTS, LISTINGS, REVIEWS
+from staylake.streaming import jobs, sinks
+from staylake.streaming.arrivals import backfill, follow, run_until_caught_up
 from tests.compare import assert_same_rows, stated
 from tests.datasets import ENTITY_OF_TABLE, arrow_table, read_table
 from tests.stops import stop_after_publishing, stop_before_publishing
@@ -17,7 +17,12 @@ from tests.stops import stop_after_publishing, stop_before_publishing
 # Per statement: the job, the tables it streams, its static inputs, and its state tables.
 JOBS = {
     "stream_merge_bookings": (jobs.merge_bookings, ["raw_bookings"], [LISTINGS, HOSTS], []),
-    "stream_revenue_mart": (jobs.maintain_revenue, ["raw_bookings"], [LISTINGS], ["bookings", "totals"]),
+    "stream_revenue_mart": (
+        jobs.maintain_revenue,
+        ["raw_bookings"],
+        [LISTINGS],
+        ["deliveries", "totals"],
+    ),
     "stream_booking_checks": (jobs.monitor_bookings, ["raw_bookings"], [LISTINGS], []),
     "stream_stage_reviews": (jobs.append_reviews, ["raw_reviews"], [], []),
     "stream_listing_history": (
@@ -26,7 +31,12 @@ JOBS = {
         [],
         ["daily_states"],
     ),
-    "stream_reviews_to_hosts": (jobs.attribute_reviews, ["raw_reviews", "raw_bookings"], [], ["reviews"]),
+    "stream_reviews_to_hosts": (
+        jobs.attribute_reviews,
+        ["raw_reviews", "raw_bookings"],
+        [],
+        ["reviews"],
+    ),
 }
 
 
@@ -46,7 +56,7 @@ def test_shuffled_batches_with_stops_and_a_replay(spark, awkward, warehouse, tmp
 
     def run() -> None:
         streams = [
-            read_inbox(spark, str(tmp_path / source), ENTITY_OF_TABLE[source].raw_schema)
+            follow(spark, str(tmp_path / source), ENTITY_OF_TABLE[source].raw_schema)
             for source in streamed
         ]
         run_until_caught_up(job(*streams, table, *dimensions))
@@ -65,3 +75,29 @@ def test_shuffled_batches_with_stops_and_a_replay(spark, awkward, warehouse, tmp
     expected = stated(awkward, name)
     assert_same_rows(table.read().select(expected.columns), expected.fetchall())
     assert table.version().number == 3
+
+
+@pytest.mark.parametrize("files", [1, 3, 20])
+def test_a_backfill_reads_any_number_of_files(spark, awkward, warehouse, tmp_path, files):
+    rows, table = read_table(awkward, "raw_reviews"), warehouse.table("result")
+    folder = tmp_path / "raw_reviews.parquet"
+    folder.mkdir()
+    for part in range(files):
+        pq.write_table(arrow_table(list(rows[0]), rows[part::files]), folder / f"{part} a.parquet")
+
+    schemas = {"raw_reviews": REVIEWS.raw_schema}
+    backfill(spark, str(tmp_path), schemas, lambda raw: jobs.append_reviews(raw, table))
+
+    assert table.note("batch_id") == 2
+    expected = stated(awkward, "stream_stage_reviews")
+    assert_same_rows(table.read().drop("digest"), expected.fetchall())
+
+
+def test_appended_files_are_gathered_now_and_then(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY_BATCHES", 4)
+    table = warehouse.table("result")
+    for batch_id in (0, 1, 2, 3, 4, 4):
+        sinks.append_once(table, spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read(), spark.range(5))
+    assert_same_rows(table.read(table.change_since().added), [(4,)])
