@@ -46,8 +46,8 @@ def read_in_place(spark: SparkSession, folder: str, entity: Entity) -> DataFrame
     """An entity's files below a landing folder as a raw table, without loading them into Bronze.
 
     This is Spark's own CSV reader. It takes files of any size and skips folders by their date.
-    Unlike a load, it fails on a wrong header or record, turns CRLF within a field into LF, and
-    decodes percent signs in a folder's name.
+    Unlike a load, it fails on a wrong header or record and decodes percent signs in a folder's
+    name. In a file with CRLF line ends, it also turns the line breaks within fields into LF.
     """
     files = spark.read.csv(
         f"{folder}/{entity.name}",

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections import defaultdict
 from pathlib import Path
 from urllib.parse import unquote
@@ -130,9 +131,11 @@ def test_well_formed_files_can_be_read_where_they_lie(spark, awkward, tmp_path):
     land_files(tmp_path / "sound", [notice for notice in notices if notice["path"] in sound])
     rows = read_in_place(spark, str(tmp_path / "sound"), REVIEWS)
     assert rows.schema.simpleString() == REVIEWS.raw_schema.simpleString()
-    expected = [
-        (*(field and field.replace("\r\n", "\n") for field in fields), unquote(folder))
-        for path, *fields, folder, _ in loaded_rows(awkward, REVIEWS)
-        if path in sound
-    ]
+    with_crlf = {notice["path"] for notice in notices if re.match(".*\r\n", notice["content"])}
+    expected = []
+    for path, *fields, folder, _ in loaded_rows(awkward, REVIEWS):
+        if path in with_crlf:
+            fields = [field and field.replace("\r\n", "\n") for field in fields]
+        if path in sound:
+            expected.append((*fields, unquote(folder)))
     assert_same_rows(rows.drop("arrived_at"), expected)
