@@ -35,6 +35,5 @@ def column_changes(old: DataFrame, new: DataFrame, key: Key) -> DataFrame:
         .union(signed(new, 1))
         .groupBy(keys)
         .agg(*named(_in_old="any(_sign < 0)", _in_new="any(_sign > 0)", **balances))
-        .selectExpr(f"array({listed(map(summary, columns))}) AS _all")
-        .selectExpr("inline(_all)")
+        .selectExpr(f"inline(array({listed(map(summary, columns))}))")
     )

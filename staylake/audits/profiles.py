@@ -66,7 +66,7 @@ def column_profiles(read_raw: RawReader) -> DataFrame:
 
     def profiles(entity: Entity) -> DataFrame:
         columns = listed(profile(entity, column) for column in entity.text_columns)
-        return read_raw(entity).selectExpr(f"array({columns}) AS _all").selectExpr("inline(_all)")
+        return read_raw(entity).selectExpr(f"inline(array({columns}))")
 
     return union_all(map(profiles, ENTITIES))
 

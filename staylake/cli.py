@@ -42,6 +42,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _show(finished.table_summary(), "tests_failed > 0")
 
 
+def snapshot(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Extend the histories of listings and hosts, and build nothing else."""
+    _build(spark, arguments).take_snapshots(arguments.run_date or date.today())
+    return 0
+
+
 def build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Build each model only after everything it reads has passed its tests."""
     return _show(gated_build(_build(spark, arguments), arguments.allowed_pct), "status = 'failed'")
@@ -135,6 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--run-date", type=date.fromisoformat, help="date of the snapshots")
     options.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
+    options = command(snapshot, [Load.FULL])
+    options.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+
     options = command(build, Load)
     options.add_argument("--allowed-pct", type=float, default=0, help="failures tolerated per test")
 

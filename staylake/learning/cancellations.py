@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylake.functions.sql import named
 from staylake.operators.frames import small_frame, union_all
 from staylake.operators.joins import lookup
+from staylake.sources.folders import Scratch
 
 _HASHED_FEATURES = 1 << 12
 
@@ -46,7 +47,8 @@ def train(examples: DataFrame) -> PipelineModel:
     prior = small_frame(examples.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(union_all([kinds, prior]))
+    with Scratch(examples.sparkSession) as scratch:
+        return Pipeline(stages=[hasher, regression]).fit(scratch.keep(union_all([kinds, prior])))
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from staylake.functions.measures import IS_EARNING, month_label, percentage, rounded_ratio
 from staylake.functions.sql import named
-from staylake.operators.joins import count_matches
+from staylake.operators.joins import count_matches, lookup
 from staylake.schemas import AMOUNT, PRICE
 
 PLACE = ["city", "country"]
@@ -60,17 +60,20 @@ def revenue_mart(enriched: DataFrame, listings: DataFrame) -> DataFrame:
 
     A booking counts once for each row of its listing, so not at all if the listing is unknown.
     """
-    return _by_market(tally(enriched, ["listing_id", "city", "room_type"]), listings, weight="1")
+    per_listing = tally(enriched, ["listing_id", "city", "room_type"])
+    countries = _rows_stating(listings, ["country"], "country_rows")
+    return _by_market(per_listing, countries, weight="country_rows")
 
 
 def revenue_mart_from_staging(
     bookings: DataFrame, listings: DataFrame, hosts: DataFrame
 ) -> DataFrame:
     """``revenue_mart`` of ``enrich_bookings``, without ever producing the enriched rows."""
-    hosted = count_matches(bookings, hosts, "host_id", "host_rows")
-    per_listing = tally(hosted, ["listing_id"], weight="host_rows")
+    per_listing = tally(bookings, ["listing_id", "host_id"])
+    hosted = count_matches(per_listing, hosts, "host_id", "host_rows")
     offers = _rows_stating(listings, ["city", "room_type"], "offer_rows")
-    return _by_market(per_listing.join(offers, "listing_id"), listings, weight="offer_rows")
+    markets = offers.join(_rows_stating(listings, ["country"], "country_rows"), "listing_id")
+    return _by_market(hosted, markets, weight="(host_rows * offer_rows * country_rows)")
 
 
 def _rows_stating(listings: DataFrame, details: Sequence[str], count: str) -> DataFrame:
@@ -78,8 +81,8 @@ def _rows_stating(listings: DataFrame, details: Sequence[str], count: str) -> Da
     return listings.groupBy("listing_id", *details).agg(*named(**{count: "count(*)"}))
 
 
-def _by_market(per_listing: DataFrame, listings: DataFrame, weight: str) -> DataFrame:
-    """The mart from a tally per listing. Both sides of the join are aggregated, so none is hot."""
-    located = per_listing.join(_rows_stating(listings, ["country"], "country_rows"), "listing_id")
-    totals = {name: f"sum({name} * ({weight} * country_rows))" for name in (*_COUNTERS, "earned")}
+def _by_market(per_listing: DataFrame, markets: DataFrame, weight: str) -> DataFrame:
+    """The mart from a tally per listing, which counts ``weight`` times in each of its markets."""
+    located = lookup(per_listing, markets, "listing_id", "inner")
+    totals = {name: f"sum({name} * {weight})" for name in (*_COUNTERS, "earned")}
     return revenue_figures(located.groupBy(*MARKET, "month").agg(*named(**totals)))

@@ -1,20 +1,19 @@
 """Keyed changes to stored tables that rewrite only the files they touch.
 
-Finding those files reads nothing but the table's key. Spark broadcasts the keys of a small batch,
-so that the table is not shuffled, and joins a large batch like any other table.
-
-Where a function takes ``cluster_by``, old rows are laid out by that column. Choose one that tells
-old rows from recent ones: corrections mostly concern the latter, and then leave most files alone.
+Finding those files reads nothing but the table's key. The rewrite then joins only with the keys
+that were found, which are usually few enough for Spark to broadcast.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from staylake.functions.sql import listed, named
 from staylake.operators.frames import Key, key_columns
 from staylake.session import side_by_side
+from staylake.sources.folders import Scratch
 from staylake.sources.table import FILE_PATH, Files, Table, Version, with_load_time
 
 _SMALL_FILE_BYTES = 16 << 20
@@ -24,6 +23,54 @@ class DuplicateKeyError(ValueError):
     """Rows that must have one row per key hold a key twice."""
 
 
+class Layout(NamedTuple):
+    """How to arrange rows so that later merges touch few files. No result depends on it.
+
+    Attributes:
+        volatile: A SQL condition for the rows that are likely to be replaced. They get own files.
+        cluster_by: A column that tells old rows from recent ones. Rewrites gather rows by it.
+    """
+
+    volatile: str | None = None
+    cluster_by: str | None = None
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows with equal ``cluster_by`` together. Spark splits a value that holds many."""
+        return rows.hint("rebalance", self.cluster_by) if self.cluster_by else rows
+
+
+AS_THEY_COME = Layout()
+
+
+class Hits(NamedTuple):
+    """Where a table holds certain keys.
+
+    Attributes:
+        files: The files in which any of them occurs.
+        rows: The rows that have one of them.
+        others: The remaining rows of those files.
+        size: The number of ``rows``.
+    """
+
+    files: Files
+    rows: DataFrame
+    others: DataFrame
+    size: int
+
+
+def find_keys(table: Table, files: Files, keys: DataFrame, scratch: Scratch) -> Hits:
+    """Look for distinct keys in files of a table. The result lasts as long as ``scratch`` does."""
+    located = table.scan(files).selectExpr(*keys.columns, f"{FILE_PATH} AS _file")
+    found = scratch.keep(located.join(keys, keys.columns, "left_semi"))
+    per_file = dict(found.groupBy("_file").count().collect())
+    stored = table.scan(files.at(per_file))
+    rows, others = (
+        stored.join(found, keys.columns, how).selectExpr(*stored.columns)
+        for how in ("left_semi", "left_anti")
+    )
+    return Hits(files.at(per_file), rows, others, sum(per_file.values()))
+
+
 def require_unique(rows: DataFrame, key: Key, what: str) -> int:
     """The number of rows, after making sure that no key repeats."""
     columns = key_columns(key)
@@ -37,7 +84,7 @@ def require_unique(rows: DataFrame, key: Key, what: str) -> int:
 
 
 def upsert(
-    table: Table, batch: DataFrame, key: Key, cluster_by: str | None = None, **notes
+    table: Table, batch: DataFrame, key: Key, layout: Layout = AS_THEY_COME, **notes
 ) -> Version:
     """Replace the stored rows that share a key with the batch, and insert the batch's other rows.
 
@@ -47,23 +94,22 @@ def upsert(
     """
     base = table.version()
     # The batch is computed once, into files that become part of the table as they are.
-    incoming = table.write(batch if base.files else clustered(batch, cluster_by))
+    incoming = table.write(batch, layout.volatile)
     keys = table.scan(incoming).select(key_columns(key))
     count_keys = partial(require_unique, keys, key, f"The batch for {table.location}")
     if base.files is None:
         return table.publish(incoming, base, inserted=count_keys(), updated=0, **notes)
 
-    find_matches = partial(_matches_per_file, table, base.files, keys)
-    size, matches = side_by_side(table.spark, count_keys, find_matches)
-    if size == 0 and notes.items() <= base.notes.items():
-        return base
-    files = base.files.plus(incoming) if size else base.files
-    if matches:
-        touched = files.at(matches)
-        others = clustered(_other_rows(table.scan(touched), keys), cluster_by)
-        files = table.without(files, touched).plus(table.write(others))
-    updated = sum(matches.values())
-    return table.publish(files, base, inserted=size - updated, updated=updated, **notes)
+    with Scratch(table.spark) as scratch:
+        find = partial(find_keys, table, base.files, keys, scratch)
+        size, hits = side_by_side(table.spark, count_keys, find)
+        if size == 0 and notes.items() <= base.notes.items():
+            return base
+        files = base.files.plus(incoming) if size else base.files
+        if hits.size:
+            rewritten = table.write(layout.gathered(hits.others), layout.volatile)
+            files = table.without(files, hits.files).plus(rewritten)
+    return table.publish(files, base, inserted=size - hits.size, updated=hits.size, **notes)
 
 
 def merge_groups(
@@ -71,7 +117,7 @@ def merge_groups(
     batch: DataFrame,
     key: str,
     combine: Callable[[DataFrame], DataFrame],
-    cluster_by: str | None = None,
+    layout: Layout = AS_THEY_COME,
     **notes,
 ) -> Version:
     """Recompute the stored rows of every key in the batch.
@@ -81,13 +127,12 @@ def merge_groups(
     """
     base = table.version()
     if base.files is None:
-        return table.publish(table.write(combine(batch)), base, **notes)
-    keys = batch.select(key).distinct()
-    touched = files_holding(table, base.files, keys)
-    stored = table.scan(touched)
-    merged = combine(batch.unionByName(stored.join(keys, key, "left_semi").select(batch.columns)))
-    others = clustered(_other_rows(stored, keys), cluster_by)
-    return _rewrite(table, base, touched, others.unionByName(with_load_time(merged)), **notes)
+        return table.publish(table.write(combine(batch), layout.volatile), base, **notes)
+    with Scratch(table.spark) as scratch:
+        hits = find_keys(table, base.files, batch.select(key).distinct(), scratch)
+        merged = combine(batch.unionByName(hits.rows.selectExpr(*batch.columns)))
+        rows = layout.gathered(hits.others).unionByName(with_load_time(merged))
+        return _exchange(table, base, hits.files, table.write(rows, layout.volatile), **notes)
 
 
 def replace_groups(
@@ -107,17 +152,7 @@ def compact(table: Table) -> None:
     small = table.scan(base.files).where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
     touched = base.files.at(path for (path,) in small.selectExpr(FILE_PATH).distinct().collect())
     if len(touched.paths) > 1:
-        _rewrite(table, base, touched, table.scan(touched).hint("rebalance"))
-
-
-def clustered(rows: DataFrame, column: str | None) -> DataFrame:
-    """The rows with equal values of a column together, if one is given. Hot values are split."""
-    return rows.hint("rebalance", column) if column else rows
-
-
-def files_holding(table: Table, files: Files, keys: DataFrame) -> Files:
-    """Those of a table's files in which any of the distinct ``keys`` occurs."""
-    return files.at(_matches_per_file(table, files, keys)) if files.paths else files
+        _exchange(table, base, touched, table.write(table.scan(touched).hint("rebalance")))
 
 
 def with_outcome(table: Table, since: Version, key: str, columns: Sequence[str]) -> DataFrame:
@@ -137,16 +172,5 @@ def with_outcome(table: Table, since: Version, key: str, columns: Sequence[str])
     )
 
 
-def _matches_per_file(table: Table, files: Files, keys: DataFrame) -> dict[str, int]:
-    """The paths of the files that hold any of the keys, each with its number of such rows."""
-    located = table.scan(files).selectExpr(*keys.columns, f"{FILE_PATH} AS _file")
-    return dict(located.join(keys, keys.columns, "left_semi").groupBy("_file").count().collect())
-
-
-def _other_rows(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return stored.join(keys, keys.columns, "left_anti").selectExpr(*stored.columns)
-
-
-def _rewrite(table: Table, base: Version, touched: Files, rows: DataFrame, **notes) -> Version:
-    """Publish ``rows`` in place of the touched files."""
-    return table.publish(table.without(base.files, touched).plus(table.write(rows)), base, **notes)
+def _exchange(table: Table, base: Version, old: Files, new: Files, **notes) -> Version:
+    return table.publish(table.without(base.files, old).plus(new), base, **notes)

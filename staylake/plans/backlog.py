@@ -8,7 +8,6 @@ from staylake.functions.measures import month_label, or_zero, total_amount
 from staylake.functions.sql import literal, named
 from staylake.models.staging import IS_IDENTIFIED_BOOKING, typed_booking_columns
 from staylake.operators.frames import small_frame
-from staylake.operators.merge import clustered
 from staylake.plans.incremental import merge_new_bookings
 from staylake.session import side_by_side
 from staylake.sources.folders import Scratch
@@ -35,7 +34,7 @@ def replay_months(
     with Scratch(table.spark) as scratch:
         backlog, *dimensions = side_by_side(
             table.spark,
-            partial(scratch.keep, clustered(pending, "run_month"), "run_month"),
+            partial(scratch.keep, pending.hint("rebalance", "run_month"), "run_month"),
             partial(scratch.keep, listings.selectExpr("*", _RUN_MONTH)),
             partial(scratch.keep, hosts.selectExpr("*", _RUN_MONTH)),
         )

@@ -1,12 +1,14 @@
 """Storing the models in a warehouse, and reading them back."""
 
 from collections.abc import Iterable
+from datetime import date
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
 from staylake.functions.measures import total_amount
 from staylake.functions.sql import literal, named
+from staylake.history.versions import HISTORIES, Tracking, take_snapshot
 from staylake.models.catalog import (
     MODEL_STEPS,
     MODELS,
@@ -83,6 +85,15 @@ class Build:
         for step in MODEL_STEPS:
             concurrently(self.warehouse.spark, self.store, wanted.intersection(models_of(step)))
 
+    def take_snapshots(self, run_date: date) -> None:
+        """Extend the histories of listings and of hosts by what the raw tables show now."""
+
+        def snapshot(tracking: Tracking) -> None:
+            table = self.warehouse.table(tracking.snapshot_table)
+            take_snapshot(table, self[tracking.entity.raw_table], tracking, run_date)
+
+        concurrently(self.warehouse.spark, snapshot, HISTORIES)
+
     def verify_keys(self) -> None:
         """Fail unless the intermediate tables and the marts have one row per key."""
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.sql import literal, named
-from staylake.models.intermediate import enrich_latest, listings_with_metrics
+from staylake.models.intermediate import BOOKING_LAYOUT, enrich_latest, listings_with_metrics
 from staylake.operators.frames import union_all
 from staylake.operators.joins import flag_matches, matching
 from staylake.operators.latest import latest
-from staylake.operators.merge import clustered, upsert
+from staylake.operators.merge import upsert
 from staylake.session import concurrently
 from staylake.sources.folders import Scratch
 from staylake.sources.raw import moment
@@ -40,15 +40,16 @@ def catch_up_bookings(
     inputs = {"booking_id": bookings, "listing_id": listings, "host_id": hosts}
     new_rows, progress = _arrivals(table, inputs)
     if new_rows is None:
-        everything = enrich_latest(bookings, listings, hosts)
-        table.replace(clustered(everything, "ingestion_date"), progress=progress, **notes)
+        base, everything = table.version(), enrich_latest(bookings, listings, hosts)
+        files = table.write(everything, BOOKING_LAYOUT.volatile)
+        table.publish(files, base, progress=progress, **notes)
     elif new_rows:
         with Scratch(table.spark) as scratch:
             candidates = _rows_touched(table.read().select(bookings.columns), new_rows, scratch)
             if "booking_id" in new_rows:
                 candidates = candidates.unionByName(new_rows["booking_id"])
             batch = enrich_latest(candidates, listings, hosts)
-            upsert(table, batch, "booking_id", "ingestion_date", progress=progress, **notes)
+            upsert(table, batch, "booking_id", BOOKING_LAYOUT, progress=progress, **notes)
 
 
 def catch_up_listings(

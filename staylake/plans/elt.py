@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.sql import literal, named
-from staylake.history.versions import HISTORIES, Tracking, take_snapshot
+from staylake.history.versions import HISTORIES
 from staylake.ingest.bronze import Bronze
 from staylake.models.catalog import MODEL_STEPS, RAW_TABLES, models_of
 from staylake.operators.merge import replace_groups
@@ -149,16 +149,12 @@ class Run:
         elif step == "ingest":
             Bronze(self.warehouse).load(self.files)
         elif step == "snapshot":
-            concurrently(spark, self._snapshot, HISTORIES)
+            self.tables.take_snapshots(self.run_date)
         elif step == "test":
             self._store_report("test_results", run_checks(self.checks, self.tables).as_frame(spark))
         else:
             concurrently(spark, self.store_model, STEP_TABLES[step])
 
-    def _snapshot(self, tracking: Tracking) -> None:
-        table = self.warehouse.table(tracking.snapshot_table)
-        take_snapshot(table, self.tables[tracking.entity.raw_table], tracking, self.run_date)
-
     def _store_report(self, name: str, rows: DataFrame) -> None:
         """Put rows in place of this run's earlier ones, in a report that covers all runs."""
         labelled = rows.select(*named(run_id=literal(self.run_id)), "*")

@@ -9,7 +9,12 @@ stored rows do not follow changes in their other inputs. ``catch_up`` has the ex
 from pyspark.sql import DataFrame
 
 from staylake.functions.sql import literal
-from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest, listings_with_metrics
+from staylake.models.intermediate import (
+    BOOKING_LAYOUT,
+    ENRICHED_COLUMNS,
+    enrich_latest,
+    listings_with_metrics,
+)
 from staylake.operators.joins import matching
 from staylake.operators.latest import latest
 from staylake.operators.merge import upsert
@@ -39,7 +44,7 @@ def merge_new_bookings(
     """Enrich the latest row of each booking beyond the mark, and merge it by ``booking_id``."""
     newer = beyond_mark(table, bookings, overlap_days)
     batch = enrich_latest(newer, listings, hosts).selectExpr(*ENRICHED_COLUMNS)
-    upsert(table, batch, "booking_id", cluster_by="ingestion_date", **notes)
+    upsert(table, batch, "booking_id", BOOKING_LAYOUT, **notes)
 
 
 def merge_new_listings(

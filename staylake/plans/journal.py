@@ -1,16 +1,18 @@
 """The durable record of a run's steps, from which a stopped run learns where to continue."""
 
+import time
+
 from pyspark.sql import DataFrame
 
 from staylake.operators.frames import small_frame
 from staylake.sources.folders import Ledger
 from staylake.sources.warehouse import Warehouse
 
-_SCHEMA = "step_no int, step string, attempts int, status string, error string"
+_SCHEMA = "step_no int, step string, attempts int, status string, seconds double, error string"
 
 
 class Journal:
-    """Per step of one run: its ``attempts``, its ``status`` and its last ``error``.
+    """Per step of one run: its ``attempts``, ``status``, ``seconds`` taken and last ``error``.
 
     Nothing is held in memory, so every process that opens a run's journal sees the same.
     """
@@ -31,11 +33,11 @@ class Journal:
     def start(self, step: str) -> None:
         """Record one more attempt at a step."""
         attempts = self.steps().get(step, {}).get("attempts", 0)
-        self._update(step, status="started", attempts=attempts + 1)
+        self._update(step, status="started", attempts=attempts + 1, started=time.time())
 
     def finish(self, step: str) -> None:
         """Record that a step's tables are complete."""
-        self._update(step, status="finished")
+        self._update(step, status="finished", seconds=time.time() - self.steps()[step]["started"])
 
     def fail(self, step: str, error: Exception) -> None:
         """Record why an attempt failed."""
@@ -44,7 +46,7 @@ class Journal:
     def as_frame(self) -> DataFrame:
         """One numbered row per step."""
         rows = [
-            (number, step, entry["attempts"], entry["status"], entry.get("error"))
+            (number, step, *map(entry.get, ("attempts", "status", "seconds", "error")))
             for number, (step, entry) in enumerate(self.steps().items(), start=1)
         ]
         return small_frame(self._spark, rows, _SCHEMA).hint("rebalance")

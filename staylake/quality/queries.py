@@ -16,7 +16,8 @@ from staylake.sources.warehouse import Warehouse
 def data_test_suite(spark: SparkSession, source: str) -> DataFrame:
     """Run all declared tests and store their results as a report."""
     results = run_checks(suite.SUITE, read_models(spark, source)).as_frame(spark)
-    return Warehouse.fresh(spark).report("test_results").replace(results).drop("table_rows")
+    stored = Warehouse.fresh(spark).report("test_results").replace(results)
+    return stored.drop("table_rows", "error")
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:

@@ -4,11 +4,12 @@ Each table is scanned once, for the columns that its tests use, and a single agg
 all tests. Nothing is joined, and a hot key is one counter like any other.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.sql import listed, literal, named
@@ -17,31 +18,42 @@ from staylake.quality.checks import Check, NotNull, Rule, Tables
 
 _RESULT_SCHEMA = (
     "test_name string, table_name string, column_name string,"
-    " failures bigint, table_rows bigint, passed boolean"
+    " failures bigint, table_rows bigint, passed boolean, error string"
+)
+# What a test raises if its table, column or SQL is wrong. Faults of the cluster are not caught.
+_BROKEN_TEST = (
+    FileNotFoundError,
+    errors.AnalysisException,
+    errors.ArithmeticException,
+    errors.DateTimeException,
+    errors.NumberFormatException,
 )
 
 
 @dataclass(frozen=True)
 class Findings:
-    """How often each test failed, and how many rows each table has."""
+    """How often each test failed, why any other could not run, and the size of each table."""
 
     failures: dict[Check, int]
-    table_rows: dict[str, int]
+    broken: dict[Check, str]
+    table_rows: dict[str, int | None]
 
     def exceeding(self, allowed_pct: float) -> list[Check]:
-        """The tests whose failures are more than a percentage of their table's rows."""
-        return [
+        """The broken tests, and those that failed on more than a percentage of the rows."""
+        return [*self.broken] + [
             check
             for check, failures in self.failures.items()
             if failures * 100 > allowed_pct * self.table_rows[check.table]
         ]
 
     def as_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per test: its ``failures``, its ``table_rows`` and whether it ``passed``."""
-        rows = [
-            (*check.label, failures, self.table_rows[check.table], failures == 0)
-            for check, failures in self.failures.items()
-        ]
+        """One row per test. A broken one has its ``error`` and has not ``passed``."""
+
+        def row(check: Check) -> tuple:
+            failures, rows = self.failures.get(check), self.table_rows[check.table]
+            return *check.label, failures, rows, failures == 0, self.broken.get(check)
+
+        rows = [row(check) for check in (*self.failures, *self.broken)]
         return small_frame(spark, rows, _RESULT_SCHEMA).hint("rebalance")
 
 
@@ -49,14 +61,11 @@ def run_checks(checks: Sequence[Check], tables: Tables, also_count: Iterable[str
     """Run the tests, and count the rows of their tables and of those named in ``also_count``."""
     counted = dict.fromkeys([*(check.table for check in checks), *also_count])
     row_counts = [Rule(name, "any_row", "true") for name in counted]
-    numbered = [*dict.fromkeys(checks), *row_counts]
-    failures = Counter()
-    if numbered:
-        totals = _count_suspects(numbered, tables).groupBy("check_no").sum("failures")
-        failures.update({numbered[check_no]: total for check_no, total in totals.collect()})
+    failures, broken = _evaluate([*dict.fromkeys(checks), *row_counts], tables)
     return Findings(
-        failures={check: failures[check] for check in checks},
-        table_rows={rule.table: failures[rule] for rule in row_counts},
+        failures={check: failures[check] for check in checks if check in failures},
+        broken={check: broken[check] for check in checks if check in broken},
+        table_rows={rule.table: failures.get(rule) for rule in row_counts},
     )
 
 
@@ -83,7 +92,7 @@ def null_counts(checks: Sequence[NotNull], tables: Tables) -> DataFrame:
 
     def of_table(name: str) -> DataFrame:
         columns = listed(counts(check) for check in checks if check.table == name)
-        return tables[name].selectExpr(f"array({columns}) AS _all").selectExpr("inline(_all)")
+        return tables[name].selectExpr(f"inline(array({columns}))")
 
     return union_all(map(of_table, dict.fromkeys(check.table for check in checks)))
 
@@ -96,6 +105,24 @@ def with_test_counts(rows: DataFrame, results: DataFrame) -> DataFrame:
     return rows.join(counts, "table_name", "left").fillna(0, ["tests_run", "tests_failed"])
 
 
+def _evaluate(checks: list[Check], tables: Tables) -> tuple[dict[Check, int], dict[Check, str]]:
+    """Count failures in one job. If a test breaks it, halve the tests until that one is alone."""
+    failures, broken = {}, {}
+    pending = [checks] if checks else []
+    while pending:
+        group = pending.pop()
+        try:
+            totals = _count_suspects(group, tables).groupBy("check_no").sum("failures").collect()
+        except _BROKEN_TEST as error:
+            if middle := len(group) // 2:
+                pending += [group[:middle], group[middle:]]
+            else:
+                broken[group[0]] = str(error).strip().splitlines()[0]
+        else:
+            failures |= dict.fromkeys(group, 0) | {group[number]: total for number, total in totals}
+    return failures, broken
+
+
 class _Probe(NamedTuple):
     """A value that one test wants from every row of its table, or of its parent table."""
 

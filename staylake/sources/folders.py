@@ -26,6 +26,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders that lie directly in a folder."""
+    file_system, path = _locate(spark, location)
+    entries = file_system.listStatus(path)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 @cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="staylake-")

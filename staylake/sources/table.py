@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylake.sources.folders import Ledger
+from staylake.sources.folders import Ledger, subfolders
 
 LOADED_AT = "_loaded_at"
 # For a row of ``Table.scan``, the file that it lies in, as ``Files`` names it.
-FILE_PATH = "substring_index(_metadata.file_path, '/', -2)"
+FILE_PATH = "substring_index(_metadata.file_path, '/data/', -1)"
 
 
 def with_load_time(rows: DataFrame) -> DataFrame:
@@ -28,10 +28,7 @@ def with_load_time(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Files:
-    """Parquet files of one schema.
-
-    A path is ``<folder>`` for all that one write made, or ``<folder>/<file>`` for a part of it.
-    """
+    """Parquet files of one schema. Each path names a file or a whole folder below ``data``."""
 
     schema: StructType
     paths: frozenset[str]
@@ -108,11 +105,20 @@ class Table:
         locations = [f"{self.location}/data/{path}" for path in sorted(files.paths)]
         return self.spark.read.schema(files.schema).parquet(*locations)
 
-    def write(self, rows: DataFrame) -> Files:
-        """Store rows without showing them to readers yet."""
+    def write(self, rows: DataFrame, apart: str | None = None) -> Files:
+        """Store rows without showing them to readers yet.
+
+        The rows that meet the SQL condition ``apart`` get files of their own.
+        """
         folder, stamped = uuid.uuid4().hex, with_load_time(rows)
-        stamped.write.parquet(f"{self.location}/data/{folder}")
-        return Files(stamped.schema, frozenset([folder]))
+        location = f"{self.location}/data/{folder}"
+        if apart is None:
+            stamped.write.parquet(location)
+            return Files(stamped.schema, frozenset([folder]))
+        marked = stamped.selectExpr("*", f"({apart}) IS TRUE AS is_apart")
+        marked.write.partitionBy("is_apart").parquet(location)
+        parts = subfolders(self.spark, location)
+        return Files(stamped.schema, frozenset(f"{folder}/{part}" for part in parts))
 
     def publish(self, files: Files, base: Version, **notes) -> Version:
         """Make ``files`` the table's content. Fails if ``base`` is not the current version."""
@@ -144,7 +150,7 @@ class Table:
         paths = {path for path in files.paths if _folder_of(path) not in others.paths}
         if split := paths.intersection(map(_folder_of, others.paths)):
             locations = self.scan(files.at(split)).inputFiles()
-            paths = paths - split | {"/".join(location.split("/")[-2:]) for location in locations}
+            paths = paths - split | {location.rpartition("/data/")[2] for location in locations}
         return files.at(paths - others.paths)
 
     def change_since(self, earlier: Version | None = None) -> Change:
@@ -157,4 +163,4 @@ class Table:
 
 
 def _folder_of(path: str) -> str:
-    return path.partition("/")[0]
+    return path.rpartition("/")[0] if path.endswith(".parquet") else path

@@ -16,15 +16,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from staylake.functions.sql import literal
 from staylake.history.versions import Tracking, daily_states, rebuild_history
 from staylake.ingest.bronze import Bronze
-from staylake.models.intermediate import enrich_deliveries
+from staylake.models.intermediate import BOOKING_LAYOUT, enrich_deliveries
 from staylake.models.revenue import MARKET, revenue_figures, tally
 from staylake.models.staging import stage_bookings, stage_reviews
 from staylake.operators.frames import union_all
 from staylake.operators.joins import lookup, matching
 from staylake.operators.latest import latest, superseded
-from staylake.operators.merge import files_holding, merge_groups, replace_groups
+from staylake.operators.merge import find_keys, merge_groups, replace_groups
 from staylake.quality.quarantine import daily_violations
 from staylake.session import concurrently
+from staylake.sources.folders import Scratch
 from staylake.sources.table import Table
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming.sinks import accumulate, append_once, into_table, state_table, unseen
@@ -49,7 +50,7 @@ def merge_bookings(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         staged = stage_bookings(batch)
-        merge_groups(table, staged, "booking_id", combine, "ingestion_date", batch_id=batch_id)
+        merge_groups(table, staged, "booking_id", combine, BOOKING_LAYOUT, batch_id=batch_id)
 
     return into_table(raw, table, apply)
 
@@ -83,8 +84,9 @@ def maintain_revenue(raw: DataFrame, table: Table, listings: DataFrame) -> DataS
     def apply(batch: DataFrame, batch_id: int) -> None:
         placed = lookup(latest(stage_bookings(batch), "booking_id"), markets, "listing_id")
         append_once(deliveries, placed, batch_id)
-        change = tally(_postings(deliveries).where("is_listed"), MARKET, weight="sign")
-        accumulate(totals, change, [*MARKET, "month"], batch_id)
+        with Scratch(table.spark) as scratch:
+            change = tally(_postings(deliveries, scratch).where("is_listed"), MARKET, "sign")
+            accumulate(totals, change, [*MARKET, "month"], batch_id)
         table.replace(revenue_figures(totals.read().where("bookings > 0")), batch_id=batch_id)
 
     return into_table(raw, table, apply)
@@ -154,12 +156,13 @@ def attribute_reviews(
     return into_table(union_all(sides).where("booking_id IS NOT NULL"), table, apply)
 
 
-def _postings(deliveries: Table) -> DataFrame:
+def _postings(deliveries: Table, scratch: Scratch) -> DataFrame:
     """The bookings last appended with ``sign`` 1, and those that no longer count with -1."""
     earlier, _, added = deliveries.change_since()
     arrived = deliveries.read(added)
-    keys = arrived.select("booking_id")
-    known = deliveries.read(files_holding(deliveries, earlier, keys))
-    rivals = latest(known.join(keys, "booking_id", "left_semi"), "booking_id")
-    withdrawn = superseded(arrived, rivals, "booking_id")
-    return arrived.selectExpr("*", "1 AS sign").union(withdrawn.selectExpr("*", "-1 AS sign"))
+    gains = arrived.selectExpr("*", "1 AS sign")
+    if not earlier.paths:
+        return gains
+    known = find_keys(deliveries, earlier, arrived.select("booking_id"), scratch).rows
+    withdrawn = superseded(arrived, latest(known, "booking_id"), "booking_id")
+    return gains.union(withdrawn.selectExpr("*", "-1 AS sign"))

@@ -37,6 +37,20 @@ def test_each_kind_of_test_counts_its_own_failures(tables):
     assert findings.exceeding(50) == [Relationship("rooms", "house no", "houses")]
 
 
+def test_a_broken_test_does_not_stop_the_others(spark, tables):
+    sound = [NotNull("rooms", "kind"), Unique("houses", "house no")]
+    broken = [
+        NotNull("rooms", "no_such_column"),
+        Rule("rooms", "unfinished", "kind ="),
+        Rule("houses", "divides_by_zero", "1 / (`house no` - 2) > 0"),
+    ]
+    findings = run_checks([*broken, *sound], tables)
+    assert findings.failures == dict.fromkeys(sound, 1)
+    assert findings.exceeding(100) == broken
+    report = findings.as_frame(spark)
+    assert report.where("error IS NOT NULL AND failures IS NULL AND NOT passed").count() == 3
+
+
 def test_the_offenders_can_be_listed(tables):
     repeated = offending_values([Unique("rooms", "house no")], tables)
     assert_same_rows(repeated, [("rooms", "house no", "1", 3)])
