@@ -1,9 +1,13 @@
 """Forecasting revenue and cancellations per city and check-in month.
 
 A single city's months are noisy, so the forecast goes from the top down. The whole market moves as
-it did a year earlier or, with less history, follows the damped trend of its bookings. Each listing
-gets a share of that by what it has earned since its first booking, so new supply counts in full at
-once. A city expects the shares of its listings, and never less than it already has on the books.
+it did a year earlier or, with less history, follows the damped trend of its bookings. That is
+blended with the pickup: the bookings known for a month, scaled up by the share that is usually
+known so early. Each listing gets a share of the market by what it has earned since its first
+booking, so new supply counts in full at once. A city expects the shares of its listings, and never
+less than it already has on the books. Only the market's figures per month leave the cluster.
+
+Months are numbered from the last full one: 0 is that month, -1 the one before and 1 the next.
 """
 
 from collections.abc import Mapping
@@ -12,9 +16,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.measures import month_label, or_zero, ratio
+from staylake.functions.measures import month_label, or_zero, ratio, share_pct, total_amount
 from staylake.functions.sql import listed, literal, named
 from staylake.models.revenue import PLACE, tally
+from staylake.operators.frames import union_all
 from staylake.operators.joins import lookup
 from staylake.schemas import AMOUNT, PERCENT
 
@@ -24,8 +29,10 @@ _DAMPING = 0.7
 _MEMORY = 0.9
 # A city's cancellation rate is pulled towards the market's as if by this many bookings.
 _PRIOR_BOOKINGS = 200
-
-_MEASURES = ("earned", "cancelled", "bookings")
+# The pickup is learnt from so many past months.
+_PICKUP_MONTHS = 3
+# Pickup and trend weigh the same for a month of which this share is usually known.
+_EVEN_SHARE = 0.05
 
 
 def listing_months(bookings: DataFrame, listings: DataFrame) -> DataFrame:
@@ -34,58 +41,142 @@ def listing_months(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup(monthly, listings.select("listing_id", *PLACE), "listing_id", "inner")
 
 
-def last_full_month(raw_bookings: DataFrame) -> date | None:
+def last_full_month(deliveries: DataFrame) -> date | None:
     """The first day of the last month to whose end deliveries reach."""
-    next_day = F.date_add(F.max("arrived_at").cast("date"), 1)
-    return raw_bookings.agg(F.add_months(F.trunc(next_day, "month"), -1)).first()[0]
+    next_day = "date(max(arrived_at)) + 1"
+    return deliveries.selectExpr(f"add_months(trunc({next_day}, 'month'), -1)").first()[0]
+
+
+def known_shares(deliveries: DataFrame, last_month: date | None, months: int) -> dict[int, float]:
+    """For months 0 to ``months``, the share of their bookings that has usually arrived by now.
+
+    A past month of which nothing was known that early is passed over, as deliveries may not have
+    begun by then.
+    """
+    bookings = deliveries.groupBy("booking_id").agg(
+        *named(month="trunc(max(check_in), 'month')", known_in="trunc(min(arrived_at), 'month')")
+    )
+    known = {
+        f"known_{at}": f"avg(int(months_between(month, known_in) >= {at}))"
+        for at in range(months + 1)
+    }
+    usual = (
+        _numbered(bookings, last_month)
+        .where(f"at BETWEEN -{_PICKUP_MONTHS} AND -1")
+        .groupBy("at")
+        .agg(*named(**known))
+        .selectExpr(*(f"avg(nullif({name}, 0))" for name in known))
+    )
+    return {at: share for at, share in enumerate(usual.first()) if share}
 
 
 def market_outlook(
-    revenue: Mapping[int, float], bookings: Mapping[int, int], months: int
+    revenue: Mapping[int, float], bookings: Mapping[int, float], months: int
 ) -> list[float]:
-    """The market's next revenues, from its figures by month: 0 is the last, -1 the one before."""
+    """The market's next revenues, from the figures of its past months."""
     trend = 1 - bookings[-1] / bookings[0] if bookings.keys() >= {0, -1} else 0.0
 
     def growth(ahead: int) -> float:
-        if revenue.get(-12, 0) > 0 and ahead - 12 in revenue:
+        if revenue.get(-12, 0) > 0 and ahead <= 12 and ahead - 12 in revenue:
             return revenue[ahead - 12] / revenue[-12]
         return 1 + trend * sum(_DAMPING**step for step in range(1, ahead + 1))
 
     return [max(revenue.get(0, 0), 0) * max(growth(ahead), 0.0) for ahead in range(1, months + 1)]
 
 
-def forecast(history: DataFrame, last_month: date | None, months: int) -> DataFrame:
-    """One row per city and each of the ``months`` after ``last_month``, from ``listing_months``."""
-    origin = f"date({literal(last_month)})"
-    series = history.select("*", *named(at=f"int(months_between(month, {origin}))"))
-    last_year = _market(series).where("at >= -12").collect()
-    revenue = {row.at: row.earned for row in last_year}
-    outlook = market_outlook(revenue, {row.at: row.bookings for row in last_year}, months)
+def outlook_with_pickup(
+    revenue: Mapping[int, float],
+    bookings: Mapping[int, float],
+    months: int,
+    shares: Mapping[int, float],
+) -> list[float]:
+    """``market_outlook`` once the last month is complete, blended with the months' pickup."""
+    revenue = {at: amount / shares.get(at, 1) for at, amount in revenue.items()}
+    bookings = {at: count / shares.get(at, 1) for at, count in bookings.items()}
+    per_booking = revenue[0] / bookings[0] if 0 in bookings else 0.0
+
+    def blended(at: int, trend: float) -> float:
+        weight = shares.get(at, 0) / (shares.get(at, 0) + _EVEN_SHARE)
+        return weight * bookings.get(at, 0) * per_booking + (1 - weight) * trend
+
+    return [blended(*month) for month in enumerate(market_outlook(revenue, bookings, months), 1)]
+
+
+def forecast(
+    history: DataFrame,
+    last_month: date | None,
+    months: int,
+    shares: Mapping[int, float] | None = None,
+) -> DataFrame:
+    """One row per city and each of the ``months`` after ``last_month``.
+
+    ``history`` is a stored ``listing_months``. Without ``known_shares`` there is no pickup.
+    """
+    series = _numbered(history, last_month).where(f"at <= {months}")
+    market = _market(series).where("at >= -12").collect()
+    revenue, bookings = ({row.at: row[name] for row in market} for name in ("earned", "bookings"))
+    outlook = outlook_with_pickup(revenue, bookings, months, shares or {})
     booked = or_zero("booked[position]")
     figures = named(
-        forecast_month=month_label(f"add_months({origin}, position + 1)"),
+        forecast_month=month_label(f"add_months({literal(last_month)}, position + 1)"),
         months_ahead="position + 1",
         booked_revenue_usd=f"cast({booked} AS {AMOUNT})",
         forecast_revenue_usd=f"cast(greatest(share * market, {booked}, 0) AS {AMOUNT})",
         forecast_cancellation_rate_pct=f"cast(rate * 100 AS {PERCENT})",
     )
     return (
-        _cities(series.where(f"at <= {months}"), months)
+        _cities(series, months)
         .selectExpr("*", f"posexplode({literal(outlook)}) AS (position, market)")
         .select(*PLACE, *figures)
     )
 
 
+def accuracy(predicted: DataFrame, later: DataFrame, last_month: date, months: int) -> DataFrame:
+    """Per month of a past forecast: its total, the outcome by a ``later`` history, and its error.
+
+    The error adds up the cities' absolute errors, as a percentage of the outcome. The naive error
+    is that of expecting each city to repeat ``last_month``.
+    """
+    outcomes = _numbered(later, last_month)
+    ahead = f"explode(sequence(1, {months}))"
+    parts = [
+        predicted.select(*PLACE, "months_ahead", *named(expected="forecast_revenue_usd")),
+        outcomes.select(*PLACE, *named(months_ahead="at", actual="earned")),
+        outcomes.where("at = 0").select(*PLACE, *named(months_ahead=ahead, naive="earned")),
+    ]
+    amounts = {name: or_zero(total_amount(name)) for name in ("expected", "actual", "naive")}
+    figures = named(
+        forecast_revenue_usd=total_amount("expected"),
+        actual_revenue_usd=total_amount("actual"),
+        error_pct=share_pct("sum(abs(expected - actual))", "sum(actual)"),
+        naive_error_pct=share_pct("sum(abs(naive - actual))", "sum(actual)"),
+    )
+    return (
+        union_all(parts)
+        .where(f"months_ahead BETWEEN 1 AND {months}")
+        .groupBy(*PLACE, "months_ahead")
+        .agg(*named(**amounts))
+        .groupBy("months_ahead")
+        .agg(*figures)
+    )
+
+
+def _numbered(rows: DataFrame, last_month: date | None) -> DataFrame:
+    """Add ``at``, the number of a row's ``month``."""
+    return rows.select("*", *named(at=f"int(months_between(month, {literal(last_month)}))"))
+
+
 def _market(series: DataFrame) -> DataFrame:
-    """One row per past month."""
+    """One row per month."""
     totals = named(earned=or_zero("double(sum(earned))"), bookings="sum(bookings)")
-    return series.where("at <= 0").groupBy("at").agg(*totals)
+    return series.groupBy("at").agg(*totals)
 
 
 def _cities(series: DataFrame, months: int) -> DataFrame:
     """Per city: its ``share`` of the market, its cancellation ``rate`` and what is ``booked``."""
     weight = f"IF(at <= 0, pow({_MEMORY}, -at), NULL)"
-    recent = {name: or_zero(f"sum({name} * {weight})") for name in _MEASURES}
+    measures = ("earned", "cancelled", "bookings")
+    recent = {name: or_zero(f"sum({name} * {weight})") for name in measures}
     ahead = {f"booked_{at}": f"sum(IF(at = {at}, earned, NULL))" for at in range(1, months + 1)}
     listings = series.groupBy("listing_id", *PLACE).agg(*named(since="min(at)", **recent, **ahead))
     # What an average listing has earned since each month. One row per month, so safe to broadcast.

@@ -1,25 +1,25 @@
 """Fitting and applying each model on the raw tables of a source folder."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.learning import cancellations, prices
+from staylake.learning import cancellations, forecast, prices
 from staylake.learning.fair_ratings import adjusted_ratings
-from staylake.learning.forecast import forecast, last_full_month, listing_months
 from staylake.learning.rating_weights import sub_rating_weights
 from staylake.learning.segments import host_segments
-from staylake.models.catalog import read_deduplicated_hosts
+from staylake.models.catalog import Models, read_deduplicated_hosts, read_models
 from staylake.models.revenue import PLACE
 from staylake.models.staging import read_latest
+from staylake.operators.latest import latest
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, REVIEWS
 from staylake.sources.folders import Scratch
-from staylake.sources.raw import read_raw
 from staylake.sources.warehouse import Warehouse, store_alone
 
 NEW_BOOKINGS_FROM = date(2024, 9, 1)
 NEW_LISTINGS_FROM = date(2024, 7, 1)
+BACKTEST_FROM = date(2024, 9, 1)
 
 
 def adjust_listing_ratings(spark: SparkSession, source: str) -> DataFrame:
@@ -66,8 +66,28 @@ def segment_hosts(spark: SparkSession, source: str, segments: int = 5) -> DataFr
 
 def forecast_city_revenue(spark: SparkSession, source: str, months: int = 3) -> DataFrame:
     """Expected revenue and cancellation rate per city in the months after the last full one."""
+    models = read_models(spark, source)
+    return _forecast(models, forecast.last_full_month(models["raw_bookings"]), months)
+
+
+def backtest_city_forecast(
+    spark: SparkSession, source: str, first_month: date = BACKTEST_FROM, months: int = 3
+) -> DataFrame:
+    """Forecast past months from the rows that had arrived before them, and measure the error."""
+    until = first_month.replace(day=1)
+    last_month = (until - timedelta(days=1)).replace(day=1)
+    predicted = _forecast(read_models(spark, source, until), last_month, months)
+    outcomes = _listing_months(read_models(spark, source))
+    return forecast.accuracy(predicted, outcomes, last_month, months)
+
+
+def _forecast(models: Models, last_month: date | None, months: int) -> DataFrame:
+    shares = forecast.known_shares(models["stg_bookings"], last_month, months)
+    return forecast.forecast(_listing_months(models), last_month, months, shares)
+
+
+def _listing_months(models: Models) -> DataFrame:
     columns = ["listing_id", "check_in", "total_price_usd", "booking_status"]
-    bookings = read_latest(spark, source, BOOKINGS, columns)
-    monthly = listing_months(bookings, read_latest(spark, source, LISTINGS, PLACE))
-    history = store_alone("listing_months", monthly, "gold")
-    return forecast(history, last_full_month(read_raw(spark, source, BOOKINGS)), months)
+    bookings = latest(models["stg_bookings"], "booking_id", columns)
+    listings = latest(models["stg_listings"], "listing_id", PLACE)
+    return store_alone("listing_months", forecast.listing_months(bookings, listings), "gold")

@@ -4,7 +4,7 @@ import csv
 import io
 import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 import pytest
 
@@ -57,6 +57,18 @@ def test_other_text_is_no_number(check):
     check(to_number("text", PRICE), dict.fromkeys([None, "99999999.995", "1e999999999999", *junk]))
 
 
+def test_random_text_is_converted_like_the_standard_library_does(check):
+    def expected(text: str) -> Decimal | None:
+        try:
+            return Context(10, ROUND_HALF_UP).quantize(Decimal(text), Decimal("0.01"))
+        except InvalidOperation:
+            return None
+
+    chance, pieces = random.Random(4), [*"00159.+-eE \t", "995", "00000"]
+    texts = {"".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(20_000)}
+    check(to_number("text", PRICE), {text: expected(text) for text in texts})
+
+
 def test_days(check):
     leap_day = ["2024-02-29", "\t02/29/2024 ", " 2024-02-29 23:59:59\n", "2024-02-29T23:30-11:00"]
     junk = ["", "2024", "2024-05", "2024-5-1", "2023-02-29", "31/12/2024", "0000-01-01", "20240229"]

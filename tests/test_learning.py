@@ -9,14 +9,22 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from staylake.learning import cancellations, prices, queries
-from staylake.learning.forecast import forecast, listing_months, market_outlook
+from staylake.learning.forecast import (
+    accuracy,
+    forecast,
+    known_shares,
+    listing_months,
+    market_outlook,
+    outlook_with_pickup,
+)
 from staylake.learning.rating_weights import sub_rating_weights
 from staylake.learning.segments import host_segments
-from staylake.models.staging import read_latest
+from staylake.models.staging import read_latest, stage_bookings
 from staylake.operators.frames import small_frame
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, SUB_RATINGS
 from staylake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, latest_records, stated_records
+from tests.datasets import delivery, raw_frame
 
 
 def reviews_in_range(source: str, ratings) -> list[dict]:
@@ -205,3 +213,41 @@ def test_the_market_repeats_last_years_season():
 def test_a_young_market_follows_its_damped_trend():
     assert market_outlook({0: 100}, {-1: 9, 0: 10}, 2) == pytest.approx([107, 111.9])
     assert market_outlook({0: 80}, {0: 10}, 2) == [80, 80]
+
+
+def test_the_pickup_completes_the_last_month_and_pulls_the_trend():
+    revenue, bookings = {0: 80}, {-1: 10, 0: 8, 1: 3, 2: 1}
+    outlook = outlook_with_pickup(revenue, bookings, 2, shares={0: 0.8, 1: 0.15})
+    assert outlook == pytest.approx([0.75 * 200 + 0.25 * 100, 100])
+
+
+def test_known_shares_go_by_a_bookings_first_arrival(spark):
+    arrivals = [
+        ("early", "2024-02-20", "2024-01-10"),
+        ("early", "2024-02-20", "2024-02-25"),
+        ("on time", "2024-02-01", "2024-02-29"),
+        ("first month", "2024-01-05", "2024-01-08"),
+        ("late", "2024-01-31", "2024-02-02"),
+        ("unfinished month", "2024-03-30", "2024-01-02"),
+    ]
+    rows = [
+        delivery(arrived, booking_id=key, listing_id="L", check_in=day)
+        for key, day, arrived in arrivals
+    ]
+    deliveries = stage_bookings(raw_frame(spark, BOOKINGS, *rows))
+    assert known_shares(deliveries, date(2024, 3, 1), 2) == {0: 0.75, 1: 0.5}
+
+
+def test_errors_of_different_cities_do_not_cancel(spark):
+    may, june, place = date(2024, 5, 1), date(2024, 6, 1), "city string, country string"
+    forecasts = [("A", None, 1, 70), ("B", None, 1, 30)]
+    outcomes = [("A", None, may, 10), ("A", None, june, 50), ("C", None, june, 50)]
+    earlier = small_frame(spark, forecasts, f"{place}, months_ahead int, forecast_revenue_usd int")
+    later = small_frame(spark, outcomes, f"{place}, month date, earned int")
+    assert_same_rows(accuracy(earlier, later, may, 1), [(1, 100, 100, 100.0, 90.0)])
+
+
+def test_a_forecast_from_what_had_arrived_beats_the_naive_one(spark, sample):
+    months = queries.backtest_city_forecast(spark, sample).collect()
+    assert sorted(row.months_ahead for row in months) == [1, 2, 3]
+    assert sum(row.error_pct for row in months) < sum(row.naive_error_pct for row in months)
