@@ -14,6 +14,7 @@ from staylake.ingest.landing import (
     split_records,
 )
 from staylake.operators.frames import small_frame
+from staylake.operators.merge import compact_if_due
 from staylake.schemas import ENTITIES, Entity
 from staylake.session import side_by_side
 from staylake.sources.folders import Ledger, Scratch
@@ -42,6 +43,7 @@ class Bronze:
 
         ``by_name`` also takes files whose columns are reordered or that have further ones.
         """
+        compact_if_due(self._log)
         logged, new_files = self._log.version(), distinct_files(files)
         if logged.files:
             new_files = new_files.join(self._log.read(logged.files), "path", "left_anti")

@@ -16,6 +16,7 @@ from staylake.session import side_by_side
 from staylake.sources.folders import Scratch
 from staylake.sources.table import FILE_PATH, Files, Table, Version, with_load_time
 
+COMPACT_EVERY_VERSIONS = 100
 _SMALL_FILE_BYTES = 16 << 20
 
 
@@ -135,20 +136,17 @@ def merge_groups(
         return _exchange(table, base, hits.files, table.write(rows, layout.volatile), **notes)
 
 
-def replace_groups(
-    table: Table, rows: DataFrame, key: str, keys: DataFrame | None = None, **notes
-) -> Version:
-    """Put ``rows`` in place of all stored rows that have one of their keys.
-
-    If the rows are costly to compute, pass as ``keys`` a cheaper frame with the same key values.
-    """
-    changed = (rows if keys is None else keys).select(key)
-    return merge_groups(table, changed, key, lambda _: rows, **notes)
+def replace_groups(table: Table, rows: DataFrame, keys: DataFrame, **notes) -> Version:
+    """Put ``rows`` in place of all stored rows that have one of the ``keys``, a single column."""
+    (key,) = keys.columns
+    return merge_groups(table, keys, key, lambda _: rows, **notes)
 
 
-def compact(table: Table) -> None:
-    """Gather a table's small files, which frequent appends leave, into large ones."""
+def compact_if_due(table: Table) -> None:
+    """Every so many versions, gather the small files that frequent appends leave."""
     base = table.version()
+    if base.files is None or base.number % COMPACT_EVERY_VERSIONS:
+        return
     small = table.scan(base.files).where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
     touched = base.files.at(path for (path,) in small.selectExpr(FILE_PATH).distinct().collect())
     if len(touched.paths) > 1:

@@ -19,6 +19,7 @@ from staylake.functions.sql import literal, named
 from staylake.history.versions import HISTORIES
 from staylake.ingest.bronze import Bronze
 from staylake.models.catalog import MODEL_STEPS, RAW_TABLES, models_of
+from staylake.operators.frames import small_frame
 from staylake.operators.merge import replace_groups
 from staylake.plans.build import Build, Load
 from staylake.plans.journal import Journal
@@ -158,7 +159,8 @@ class Run:
     def _store_report(self, name: str, rows: DataFrame) -> None:
         """Put rows in place of this run's earlier ones, in a report that covers all runs."""
         labelled = rows.select(*named(run_id=literal(self.run_id)), "*")
-        replace_groups(self.warehouse.report(name), labelled, "run_id")
+        this_run = small_frame(self.warehouse.spark, [(self.run_id,)], "run_id string")
+        replace_groups(self.warehouse.report(name), labelled, this_run)
 
     def _read_report(self, name: str) -> DataFrame:
         rows = self.warehouse.report(name).read()

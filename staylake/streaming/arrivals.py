@@ -1,22 +1,21 @@
 """Raw tables as streams: following the files that arrive in one, or backfilling from it."""
 
 import math
-import re
+import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from staylake.session import concurrently
-from staylake.sources.folders import Scratch
+from staylake.sources.folders import Ledger
 from staylake.sources.raw import ANY_AGE, MAX_BATCH_BYTES, table_location
+from staylake.sources.warehouse import Warehouse
 
-# A backfill starts with a trial on at most this many files of each table.
-_TRIAL_FILES = 4
+# A table that has to be split gets this many files per batch, so that several tasks share each.
+_FILES_PER_BATCH = 4
+_POLL_SECONDS = 0.05
 
 
 def follow(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
@@ -33,66 +32,56 @@ def run_until_caught_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
+def run_one_batch(job: DataStreamWriter) -> None:
+    """Start a job from its checkpoint and stop it after at most one batch of its usual size."""
+    # Spark's own trigger for a single batch would ignore the source's limit on its size.
+    query = job.trigger(processingTime="36500 days").start()
+    try:
+        while not query.awaitTermination(_POLL_SECONDS):
+            if query.status["message"].startswith("Waiting"):
+                break
+    finally:
+        query.stop()
+
+
 def backfill(
-    spark: SparkSession,
+    warehouse: Warehouse,
     source: str,
     schemas: Mapping[str, StructType | str],
     job: Callable[..., DataStreamWriter],
     batches: int = 3,
 ) -> None:
-    """Run a job over whole tables of a source folder, in about ``batches`` (2 or more) batches.
+    """Run a job over whole tables of a source folder, in about so many ``batches``.
 
-    ``job`` takes one stream per table named in ``schemas``. It is first tried on a few files of
-    each and stopped, so that a fault shows early. It then resumes from its checkpoint for the rest.
+    ``job`` takes one stream per table named in ``schemas``. It is stopped after its first batch
+    and resumed from its checkpoint, so that a fault in recovery shows early. A backfill that has
+    failed continues when it is called again.
 
-    Tables are streamed where they lie. Only one with fewer files than batches is split first,
-    because a file source cannot hand over part of a file.
+    Tables are streamed where they lie. Only one with fewer files than batches is copied into the
+    warehouse first, once, because a file source cannot hand over part of a file.
     """
-    with Scratch(spark) as scratch:
-
-        def prepare(name: str) -> _Backlog:
-            stored = _Backlog(spark, table_location(source, name), schemas[name], batches)
-            return stored if len(stored.files) >= batches else stored.split(scratch.new_folder())
-
-        backlogs = concurrently(spark, prepare, schemas)
-        run_until_caught_up(job(*(backlog.trial() for backlog in backlogs)))
-        run_until_caught_up(job(*(backlog.the_rest() for backlog in backlogs)))
-
-
-@dataclass(frozen=True)
-class _Backlog:
-    """A stored table that is to be read as a stream of so many batches."""
-
-    spark: SparkSession
-    location: str
-    schema: StructType | str
-    batches: int
-
-    @cached_property
-    def rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.location)
-
-    @cached_property
-    def files(self) -> list[str]:
-        return sorted(self.rows.inputFiles())
-
-    @property
-    def trial_files(self) -> list[str]:
-        return self.files[: min(_TRIAL_FILES, math.ceil(len(self.files) / self.batches))]
-
-    def split(self, folder: str) -> "_Backlog":
-        """The same rows in enough files for all batches, given enough rows. Nothing is shuffled."""
-        rows_per_file = math.ceil(self.rows.count() / (self.batches * _TRIAL_FILES))
-        self.rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        return _Backlog(self.spark, folder, self.schema, self.batches)
-
-    def trial(self) -> DataFrame:
-        """A stream of the first few files only."""
-        names = ",".join(re.escape(unquote(path.rpartition("/")[2])) for path in self.trial_files)
-        return follow(self.spark, self.location, self.schema, pathGlobFilter=f"{{{names}}}")
-
-    def the_rest(self) -> DataFrame:
-        """A stream of all files, of which a resumed job skips those that it has read."""
-        remaining = max(len(self.files) - len(self.trial_files), 1)
-        files_per_batch = math.ceil(remaining / (self.batches - 1))
-        return follow(self.spark, self.location, self.schema, maxFilesPerTrigger=files_per_batch)
+    spark = warehouse.spark
+
+    def stream(name: str) -> DataFrame:
+        location, reader = table_location(source, name), spark.read.schema(schemas[name])
+        rows = reader.parquet(location)
+        files = rows.inputFiles()
+        if len(files) < batches:
+            location = _split(rows, f"{warehouse.root}/backlog/{name}", batches * _FILES_PER_BATCH)
+            files = reader.parquet(location).inputFiles()
+        files_per_batch = math.ceil(len(files) / batches)
+        return follow(spark, location, schemas[name], maxFilesPerTrigger=files_per_batch)
+
+    writer = job(*concurrently(spark, stream, schemas))
+    run_one_batch(writer)
+    run_until_caught_up(writer)
+
+
+def _split(rows: DataFrame, folder: str, files: int) -> str:
+    """The location of a copy of the rows in about so many files. Nothing is shuffled."""
+    finished = Ledger(rows.sparkSession, folder)
+    if not finished.last_number():
+        location = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(location)
+        finished.write(1, {"location": location})
+    return finished.read(1)["location"]

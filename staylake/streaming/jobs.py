@@ -67,7 +67,7 @@ def maintain_history(deliveries: DataFrame, table: Table, tracking: Tracking) ->
         append_once(states, daily_states(batch, tracking), batch_id)
         arrived = states.read(states.change_since().added)
         versions = rebuild_history(matching(states.read(), arrived, key), tracking)
-        replace_groups(table, versions, key, keys=arrived, batch_id=batch_id)
+        replace_groups(table, versions, arrived.select(key), batch_id=batch_id)
 
     return into_table(deliveries, table, apply)
 

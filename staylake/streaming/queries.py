@@ -29,7 +29,7 @@ def stream_auto_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Load landed files into Bronze as they arrive; returns the bookings loaded."""
     warehouse = Warehouse.fresh(spark)
     job = partial(jobs.auto_ingest, warehouse=warehouse)
-    backfill(spark, source, {NOTICE_TABLE: NOTICE_SCHEMA}, job)
+    backfill(warehouse, source, {NOTICE_TABLE: NOTICE_SCHEMA}, job)
     return Bronze(warehouse).read(BOOKINGS).drop("arrived_at")
 
 
@@ -38,15 +38,17 @@ def stream_merge_bookings(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     table = warehouse.table("live_bookings_enriched")
     listings, hosts = concurrently(spark, partial(_dimension, warehouse, source), [LISTINGS, HOSTS])
-    backfill(spark, source, _BOOKINGS, lambda raw: jobs.merge_bookings(raw, table, listings, hosts))
+    job = partial(jobs.merge_bookings, table=table, listings=listings, hosts=hosts)
+    backfill(warehouse, source, _BOOKINGS, job)
     return table.read().select(ENRICHED_COLUMNS)
 
 
 def stream_listing_history(spark: SparkSession, source: str) -> DataFrame:
     """Maintain the history of listings as deliveries arrive, late ones included."""
-    table = Warehouse.fresh(spark).table("live_listing_history")
+    warehouse = Warehouse.fresh(spark)
+    table = warehouse.table("live_listing_history")
     job = partial(jobs.maintain_history, table=table, tracking=LISTING_HISTORY)
-    backfill(spark, source, {LISTINGS.feed_table: LISTINGS.raw_schema}, job)
+    backfill(warehouse, source, {LISTINGS.feed_table: LISTINGS.raw_schema}, job)
     return table.read()
 
 
@@ -55,27 +57,31 @@ def stream_revenue_mart(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     table = warehouse.table("live_revenue", "gold")
     listings = _dimension(warehouse, source, LISTINGS)
-    backfill(spark, source, _BOOKINGS, lambda raw: jobs.maintain_revenue(raw, table, listings))
+    job = partial(jobs.maintain_revenue, table=table, listings=listings)
+    backfill(warehouse, source, _BOOKINGS, job)
     return table.read()
 
 
 def stream_stage_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Stage reviews as they arrive and append them to Silver, dropping redelivered copies."""
-    table = Warehouse.fresh(spark).table("live_reviews")
-    backfill(spark, source, _REVIEWS, lambda raw: jobs.append_reviews(raw, table))
+    warehouse = Warehouse.fresh(spark)
+    table = warehouse.table("live_reviews")
+    backfill(warehouse, source, _REVIEWS, partial(jobs.append_reviews, table=table))
     return table.read().drop("digest")
 
 
 def stream_booking_checks(spark: SparkSession, source: str) -> DataFrame:
     """Count the test violations of arriving bookings per day."""
-    table = Warehouse.fresh(spark).report("live_booking_checks")
-    listings = read_staged(spark, source, LISTINGS)
-    backfill(spark, source, _BOOKINGS, lambda raw: jobs.monitor_bookings(raw, table, listings))
+    warehouse = Warehouse.fresh(spark)
+    table = warehouse.report("live_booking_checks")
+    job = partial(jobs.monitor_bookings, table=table, listings=read_staged(spark, source, LISTINGS))
+    backfill(warehouse, source, _BOOKINGS, job)
     return table.read()
 
 
 def stream_reviews_to_hosts(spark: SparkSession, source: str) -> DataFrame:
     """Attribute arriving reviews to hosts through arriving bookings."""
-    table = Warehouse.fresh(spark).table("live_host_reviews")
-    backfill(spark, source, _REVIEWS | _BOOKINGS, partial(jobs.attribute_reviews, table=table))
+    warehouse = Warehouse.fresh(spark)
+    table = warehouse.table("live_host_reviews")
+    backfill(warehouse, source, _REVIEWS | _BOOKINGS, partial(jobs.attribute_reviews, table=table))
     return table.read()

@@ -11,11 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staylake.functions.sql import listed, named
 from staylake.operators.joins import matching
-from staylake.operators.merge import compact
+from staylake.operators.merge import compact_if_due
 from staylake.sources.table import Table
 
-COMPACT_EVERY_BATCHES = 100
-
 
 def state_table(table: Table, name: str) -> Table:
     """A table that only the job behind ``table`` uses."""
@@ -48,8 +46,7 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows. Either way, they are what the table's last version has added."""
     if contains_batch(table, batch_id):
         return
-    if batch_id % COMPACT_EVERY_BATCHES == 0 and table.exists():
-        compact(table)
+    compact_if_due(table)
     table.append(rows, batch_id=batch_id)
 
 

@@ -110,7 +110,8 @@ def test_a_stopped_or_empty_upsert_changes_nothing(table, rows):
 
 def test_a_group_can_shrink_or_grow(table, rows):
     table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
-    replace_groups(table, rows(("a", 5), ("b", 6), ("b", 7)), "key")
+    groups = rows(("a", 5), ("b", 6), ("b", 7))
+    replace_groups(table, groups, groups.select("key"))
     assert_same_rows(table.read(), [("a", 5), ("b", 6), ("b", 7), ("c", 4)])
 
 

@@ -1,13 +1,15 @@
 """Streaming jobs give the same table whatever the order of rows and wherever they are stopped."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from staylake.history.versions import LISTING_HISTORY
 from staylake.models.staging import read_latest
-from staylake.schemas import HOSTS, LISTINGS, REVIEWS
+from staylake.operators import merge
+from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
 from staylake.streaming import jobs, sinks
 from staylake.streaming.arrivals import backfill, follow, run_until_caught_up
 from tests.compare import assert_same_rows, stated
@@ -78,23 +80,29 @@ def test_shuffled_batches_with_stops_and_a_replay(spark, awkward, warehouse, tmp
 
 
 @pytest.mark.parametrize("files", [1, 3, 20])
-def test_a_backfill_reads_any_number_of_files(spark, awkward, warehouse, tmp_path, files):
-    rows, table = read_table(awkward, "raw_reviews"), warehouse.table("result")
-    folder = tmp_path / "raw_reviews.parquet"
+def test_a_backfill_resumes_over_any_number_of_files(spark, awkward, warehouse, tmp_path, files):
+    rows, table = read_table(awkward, "raw_bookings"), warehouse.table("result")
+    folder = tmp_path / "raw_bookings.parquet"
     folder.mkdir()
     for part in range(files):
         pq.write_table(arrow_table(list(rows[0]), rows[part::files]), folder / f"{part} a.parquet")
+    listings = read_latest(spark, awkward, LISTINGS)
 
-    schemas = {"raw_reviews": REVIEWS.raw_schema}
-    backfill(spark, str(tmp_path), schemas, lambda raw: jobs.append_reviews(raw, table))
+    def run() -> None:
+        job = partial(jobs.monitor_bookings, table=table, listings=listings)
+        backfill(warehouse, str(tmp_path), {"raw_bookings": BOOKINGS.raw_schema}, job)
+
+    with stop_before_publishing("result", version=2):
+        run()
+    run()
+    run()
 
+    assert_same_rows(table.read(), stated(awkward, "stream_booking_checks").fetchall())
     assert table.note("batch_id") == 2
-    expected = stated(awkward, "stream_stage_reviews")
-    assert_same_rows(table.read().drop("digest"), expected.fetchall())
 
 
 def test_appended_files_are_gathered_now_and_then(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_EVERY_BATCHES", 4)
+    monkeypatch.setattr(merge, "COMPACT_EVERY_VERSIONS", 4)
     table = warehouse.table("result")
     for batch_id in (0, 1, 2, 3, 4, 4):
         sinks.append_once(table, spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
