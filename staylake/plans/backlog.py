@@ -26,8 +26,10 @@ def replay_months(
     """Merge raw bookings month by month, against the staged listings and hosts known by then.
 
     ``log`` gets one row per run. Both tables note their last finished month, so a stopped replay
-    resumes behind it. A row that one run has seen can never pass the mark of a later run. So the
-    backlog is typed once and laid out by month, and each run reads only its own month's bookings.
+    resumes behind it and never looks at that month again.
+
+    A row that one run has seen can never pass the mark of a later run. So the backlog is typed
+    once and laid out by month, and each run reads only its own month's bookings.
     """
     typed = raw_bookings.selectExpr(*typed_booking_columns(), _RUN_MONTH)
     pending = typed.where(f"run_month > {literal(log.note('month', ''))}")

@@ -61,8 +61,11 @@ def test_the_command_line_goes_from_landed_files_to_gold(warehouse, land, capsys
 def test_a_result_is_exported_with_its_text_intact(warehouse, land, tmp_path):
     stored, output = ["--warehouse", warehouse.root], tmp_path / "export"
     assert cli.main(["ingest", *stored, *land("2024-03-05", SOUND_RECORDS)]) == 0
-    statement = "SELECT review_id, review_text FROM raw_reviews"
+    assert cli.main(["snapshot", *stored, "--run-date", "2024-03-07"]) == 0
+    statement = """
+        SELECT valid_from, review_text FROM raw_reviews JOIN snap_listings USING (listing_id)
+    """
     assert cli.main(["sql", *stored, "--output", str(output), statement]) == 0
     (exported,) = output.glob("*.csv")
     records = list(csv.reader(exported.read_text().splitlines()))
-    assert records == [["review_id", "review_text"], ["R1", ' Fine, "really" ']]
+    assert records == [["valid_from", "review_text"], ["2024-03-07", ' Fine, "really" ']]
