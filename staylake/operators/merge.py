@@ -4,13 +4,13 @@ Finding those files reads nothing but the table's key. The rewrite then joins on
 that were found, which are usually few enough for Spark to broadcast.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from staylake.functions.sql import listed, named
+from staylake.functions.sql import listed
 from staylake.operators.frames import Key, key_columns
 from staylake.session import side_by_side
 from staylake.sources.folders import Scratch
@@ -153,22 +153,5 @@ def compact_if_due(table: Table) -> None:
         _exchange(table, base, touched, table.write(table.scan(touched).hint("rebalance")))
 
 
-def with_outcome(table: Table, since: Version, key: str, columns: Sequence[str]) -> DataFrame:
-    """Columns of the current rows, marked 'inserted', 'updated' or 'unchanged' since a version.
-
-    Files that both versions share are unchanged, so only the rewritten ones are compared.
-    """
-    kept, removed, added = map(table.read, table.change_since(since))
-    row = f"struct({listed(columns)})"
-    outcome = f"""CASE
-        WHEN _before IS NULL THEN 'inserted' WHEN _before = {row} THEN 'unchanged' ELSE 'updated'
-    END"""
-    return (
-        added.join(removed.select(key, *named(_before=row)), key, "left")
-        .selectExpr(*columns, f"{outcome} AS outcome")
-        .unionByName(kept.selectExpr(*columns, "'unchanged' AS outcome"))
-    )
-
-
 def _exchange(table: Table, base: Version, old: Files, new: Files, **notes) -> Version:
     return table.publish(table.without(base.files, old).plus(new), base, **notes)

@@ -12,8 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.sql import literal, named
-from staylake.models.intermediate import BOOKING_LAYOUT, enrich_latest, listings_with_metrics
+from staylake.functions.sql import listed, literal, named
+from staylake.models.intermediate import (
+    BOOKING_LAYOUT,
+    ENRICHED_COLUMNS,
+    enrich_latest,
+    listings_with_metrics,
+)
 from staylake.operators.frames import union_all
 from staylake.operators.joins import flag_matches, matching
 from staylake.operators.latest import latest
@@ -36,19 +41,28 @@ class _Arrivals(NamedTuple):
 def catch_up_bookings(
     table: Table, bookings: DataFrame, listings: DataFrame, hosts: DataFrame, **notes
 ) -> None:
-    """Merge new deliveries however late, and enrich again where a listing or host has changed."""
+    """Merge new deliveries however late, and enrich again where a listing or host has changed.
+
+    ``inserted_in`` and ``changed_in`` are the numbers of the table versions in which a booking
+    first appeared and in which it last got other values.
+    """
     inputs = {"booking_id": bookings, "listing_id": listings, "host_id": hosts}
     new_rows, progress = _arrivals(table, inputs)
+
+    def enriched(deliveries: DataFrame) -> DataFrame:
+        versions = dict.fromkeys(("inserted_in", "changed_in"), F.lit(progress["version"]))
+        return enrich_latest(deliveries, listings, hosts).withColumns(versions)
+
     if new_rows is None:
-        base, everything = table.version(), enrich_latest(bookings, listings, hosts)
-        files = table.write(everything, BOOKING_LAYOUT.volatile)
+        base, files = table.version(), table.write(enriched(bookings), BOOKING_LAYOUT.volatile)
         table.publish(files, base, progress=progress, **notes)
     elif new_rows:
         with Scratch(table.spark) as scratch:
-            candidates = _rows_touched(table.read().select(bookings.columns), new_rows, scratch)
+            touched = scratch.keep(_rows_touched(table.read(), new_rows, scratch))
+            deliveries = touched.select(bookings.columns)
             if "booking_id" in new_rows:
-                candidates = candidates.unionByName(new_rows["booking_id"])
-            batch = enrich_latest(candidates, listings, hosts)
+                deliveries = deliveries.unionByName(new_rows["booking_id"])
+            batch = _with_earlier_versions(enriched(deliveries), touched)
             upsert(table, batch, "booking_id", BOOKING_LAYOUT, progress=progress, **notes)
 
 
@@ -120,3 +134,15 @@ def _rows_touched(
     for key, ids in zip(new_rows, concurrently(stored.sparkSession, new_ids, new_rows)):
         flagged = flag_matches(flagged, ids, key, f"_new_{key}")
     return flagged.where(" OR ".join(f"_new_{key}" for key in new_rows)).select(stored.columns)
+
+
+def _with_earlier_versions(bookings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give known bookings their stored ``inserted_in``, and unchanged ones their ``changed_in``."""
+    values = f"struct({listed(ENRICHED_COLUMNS)})"
+    before = f"struct({values} AS enriched, inserted_in, changed_in) AS _old"
+    versions = {
+        "inserted_in": F.coalesce("_old.inserted_in", "inserted_in"),
+        "changed_in": F.expr(f"IF(_old.enriched = {values}, _old.changed_in, changed_in)"),
+    }
+    compared = bookings.join(stored.selectExpr("booking_id", before), "booking_id", "left")
+    return compared.withColumns(versions).drop("_old")

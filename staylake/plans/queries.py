@@ -13,7 +13,6 @@ from staylake.ingest.landing import read_notices
 from staylake.models.catalog import read_models
 from staylake.models.intermediate import ENRICHED_COLUMNS
 from staylake.operators.frames import union_all
-from staylake.operators.merge import with_outcome
 from staylake.plans.backlog import replay_months
 from staylake.plans.build import Build, Load
 from staylake.plans.elt import RecoveryDrill, run_elt
@@ -57,7 +56,10 @@ def merge_listings_with_metrics(
 def merge_late_bookings(spark: SparkSession, source: str, first_run: date = FIRST_RUN) -> DataFrame:
     """Enriched bookings after a merge that loses no late row, with what it did to each booking."""
     table = _two_merges(spark, source, "int_bookings_enriched", Load.CATCH_UP, first_run)
-    return with_outcome(table, table.version(1), "booking_id", ENRICHED_COLUMNS)
+    outcome = """CASE
+        WHEN inserted_in > 1 THEN 'inserted' WHEN changed_in > 1 THEN 'updated' ELSE 'unchanged'
+    END AS outcome"""
+    return table.read().selectExpr(*ENRICHED_COLUMNS, outcome)
 
 
 def refresh_affected_listings(

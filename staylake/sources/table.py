@@ -61,7 +61,7 @@ class Version:
 
 
 class Change(NamedTuple):
-    """The files that a table has kept, removed and added since an earlier version."""
+    """The files that a table has kept, removed and added from one version to the next."""
 
     kept: Files
     removed: Files
@@ -153,11 +153,10 @@ class Table:
             paths = paths - split | {location.rpartition("/data/")[2] for location in locations}
         return files.at(paths - others.paths)
 
-    def change_since(self, earlier: Version | None = None) -> Change:
-        """How the current version differs from an earlier one, by default the one before it."""
+    def last_change(self) -> Change:
+        """How the current version differs from the one before it."""
         current = self.version()
-        earlier = earlier or self.version(current.number - 1)
-        before, now = earlier.files or current.files.at([]), current.files
+        before, now = self.version(current.number - 1).files or current.files.at([]), current.files
         added = self.without(now, before)
         return Change(self.without(now, added), self.without(before, now), added)
 

@@ -24,13 +24,14 @@ from staylake.operators.joins import lookup, matching
 from staylake.operators.latest import latest, superseded
 from staylake.operators.merge import find_keys, merge_groups, replace_groups
 from staylake.quality.quarantine import daily_violations
-from staylake.session import concurrently
 from staylake.sources.folders import Scratch
 from staylake.sources.table import Table
 from staylake.sources.warehouse import Warehouse
-from staylake.streaming.sinks import accumulate, append_once, into_table, state_table, unseen
+from staylake.streaming.sinks import accumulate, append_once, into_table, state_table
 
-ATTRIBUTION_COLUMNS = ["review_id", "booking_id", "host_id", "rating", "reviewed_at"]
+_ROW_DIGEST = "unhex(sha2(to_json(struct(*)), 256))"
+_REVIEW_SIDE = ["booking_id", "review_id", "rating", "reviewed_at"]
+_BOOKING_SIDE = ["booking_id", "host_id"]
 
 
 def auto_ingest(files: DataFrame, warehouse: Warehouse, by_name: bool = False) -> DataStreamWriter:
@@ -65,7 +66,7 @@ def maintain_history(deliveries: DataFrame, table: Table, tracking: Tracking) ->
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(states, daily_states(batch, tracking), batch_id)
-        arrived = states.read(states.change_since().added)
+        arrived = states.read(states.last_change().added)
         versions = rebuild_history(matching(states.read(), arrived, key), tracking)
         replace_groups(table, versions, arrived.select(key), batch_id=batch_id)
 
@@ -101,12 +102,12 @@ def append_reviews(raw: DataFrame, table: Table) -> DataStreamWriter:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         staged = stage_reviews(batch).drop("arrived_at")
-        rows = staged.distinct().selectExpr("*", "unhex(sha2(to_json(struct(*)), 256)) AS digest")
+        rows = staged.selectExpr("*", f"{_ROW_DIGEST} AS digest").dropDuplicates(["digest"])
         if table.exists():
             (first_day,) = staged.selectExpr("min(ingestion_date)").first()
             may_be_copied = f"ingestion_date >= {literal(first_day)} OR ingestion_date IS NULL"
-            stored = table.read().where(may_be_copied)
-            rows = unseen(rows, stored, batch.select("review_id"), ["digest"])
+            seen = matching(table.read().where(may_be_copied), batch, "review_id")
+            rows = rows.join(seen, "digest", "left_anti").select(rows.columns)
         append_once(table, rows, batch_id)
 
     return into_table(raw, table, apply)
@@ -127,38 +128,39 @@ def attribute_reviews(
     """Append each review with each host that its booking names, whichever arrives first.
 
     Both sides are remembered without repeats, so a match is new exactly if one of its sides is.
+    They travel as one stream, so that a batch covers both; a row has the details of one side.
     """
-    reviews, hosts = state_table(table, "reviews"), state_table(table, "booking_hosts")
-    details = {reviews: ["review_id", "rating", "reviewed_at"], hosts: ["host_id"]}
+    facts = state_table(table, "facts")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def remember(side: Table) -> None:
-            own = batch.where(f"{details[side][0]} IS NOT NULL")
-            rows = own.select("booking_id", *details[side]).distinct()
-            if side.exists():
-                rows = unseen(rows, side.read(), own.select("booking_id"), details[side])
-            append_once(side, rows, batch_id)
-
-        concurrently(table.spark, remember, details)
-        earlier_reviews, _, new_reviews = reviews.change_since()
-        new_hosts = hosts.read(hosts.change_since().added)
-        matches = [
-            lookup(reviews.read(new_reviews), hosts.read(), "booking_id", "inner"),
-            lookup(reviews.read(earlier_reviews), new_hosts, "booking_id", "inner"),
-        ]
-        append_once(table, union_all(matches).select(ATTRIBUTION_COLUMNS), batch_id)
-
-    # The two streams travel as one, so that a batch covers both. A row has one side's details.
+        unseen = batch.selectExpr("struct(*) AS fact").distinct()
+        if facts.exists():
+            seen = matching(facts.read(), batch, "booking_id").selectExpr("struct(*) AS fact")
+            unseen = unseen.join(seen, "fact", "left_anti")
+        append_once(facts, unseen.select("fact.*"), batch_id)
+        change = facts.last_change()
+        earlier, new = facts.read(change.kept), facts.read(change.added)
+        matches = _attributed(new, facts.read()).union(_attributed(earlier, new))
+        append_once(table, matches, batch_id)
+
     sides = [
-        stage_reviews(raw_reviews).select("booking_id", *details[reviews]),
-        stage_bookings(raw_bookings).select("booking_id", *details[hosts]),
+        stage_reviews(raw_reviews).select(_REVIEW_SIDE),
+        stage_bookings(raw_bookings).select(_BOOKING_SIDE),
     ]
     return into_table(union_all(sides).where("booking_id IS NOT NULL"), table, apply)
 
 
+def _attributed(with_reviews: DataFrame, with_bookings: DataFrame) -> DataFrame:
+    """The reviews among some remembered rows, with the hosts that other such rows name."""
+    reviews = with_reviews.where("review_id IS NOT NULL").select(_REVIEW_SIDE)
+    hosts = with_bookings.where("host_id IS NOT NULL").select(_BOOKING_SIDE)
+    matches = lookup(reviews, hosts, "booking_id", "inner")
+    return matches.select("review_id", "booking_id", "host_id", "rating", "reviewed_at")
+
+
 def _postings(deliveries: Table, scratch: Scratch) -> DataFrame:
     """The bookings last appended with ``sign`` 1, and those that no longer count with -1."""
-    earlier, _, added = deliveries.change_since()
+    earlier, _, added = deliveries.last_change()
     arrived = deliveries.read(added)
     gains = arrived.selectExpr("*", "1 AS sign")
     if not earlier.paths:

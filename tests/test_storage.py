@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from staylake.operators.frames import small_frame
-from staylake.operators.merge import DuplicateKeyError, Layout, replace_groups, upsert, with_outcome
+from staylake.operators.merge import DuplicateKeyError, Layout, replace_groups, upsert
 from staylake.sources.folders import ConcurrentWriteError, Scratch, working_folder
 from staylake.sources.table import LOADED_AT, Table
 from tests.compare import assert_same_rows
@@ -61,16 +61,7 @@ def test_upsert_rewrites_only_the_files_that_it_touches(table, rows):
 
     assert after.files.paths & before.files.paths == untouched.files.paths
     assert (after.notes["inserted"], after.notes["updated"]) == (1, 2)
-    assert_same_rows(
-        with_outcome(table, before, "key", ["key", "value"]),
-        [
-            ("a", 1, "unchanged"),
-            ("b", 20, "updated"),
-            ("c", 3, "unchanged"),
-            ("d", None, "unchanged"),
-            ("e", 5, "inserted"),
-        ],
-    )
+    assert_same_rows(table.read(), [("a", 1), ("b", 20), ("c", 3), ("d", None), ("e", 5)])
     reloaded = dict(table.scan().select("key", LOADED_AT).collect()).items() - load_times.items()
     assert {key for key, _ in reloaded} == {"b", "d", "e"}
 
@@ -78,7 +69,7 @@ def test_upsert_rewrites_only_the_files_that_it_touches(table, rows):
 def test_only_the_touched_files_of_a_folder_are_rewritten(table, rows):
     table.replace(rows(("a", 1), ("b", 2)).repartitionByRange(2, "key"))
     upsert(table, rows(("b", 20)), "key")
-    kept, removed, added = map(table.read, table.change_since())
+    kept, removed, added = map(table.read, table.last_change())
     assert_same_rows(kept, [("a", 1)])
     assert_same_rows(removed, [("b", 2)])
     assert_same_rows(added, [("b", 20)])
@@ -88,7 +79,7 @@ def test_rows_that_lie_apart_spare_the_others_a_rewrite(table, rows):
     layout = Layout(volatile="value < 0", cluster_by="value")
     upsert(table, rows(("a", 1), ("b", None), ("c", -1), ("d", -2)), "key", layout)
     upsert(table, rows(("c", 3)), "key", layout)
-    assert_same_rows(table.read(table.change_since().kept), [("a", 1), ("b", None)])
+    assert_same_rows(table.read(table.last_change().kept), [("a", 1), ("b", None)])
     upsert(table, rows(("a", -4)), "key", layout)
     assert_same_rows(table.read(), [("a", -4), ("b", None), ("c", 3), ("d", -2)])
 

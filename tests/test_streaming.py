@@ -37,7 +37,7 @@ JOBS = {
         jobs.attribute_reviews,
         ["raw_reviews", "raw_bookings"],
         [],
-        ["reviews"],
+        ["facts"],
     ),
 }
 
@@ -108,4 +108,4 @@ def test_appended_files_are_gathered_now_and_then(spark, warehouse, monkeypatch)
         sinks.append_once(table, spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
     assert len(table.read().inputFiles()) == 2
     assert_same_rows(table.read(), spark.range(5))
-    assert_same_rows(table.read(table.change_since().added), [(4,)])
+    assert_same_rows(table.read(table.last_change().added), [(4,)])
