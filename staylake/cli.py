@@ -119,45 +119,44 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staylake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(action: Callable, loads: Iterable[Load] = ()) -> argparse.ArgumentParser:
+    def command(action: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(action.__name__, help=action.__doc__)
-        options.set_defaults(action=action)
+        options.set_defaults(action=action, load=Load.FULL.value)
         options.add_argument("--warehouse", required=True, help="folder of the stored layers")
-        if loads:
-            options.add_argument("--source", help="folder of raw tables that belong to Bronze too")
-            options.add_argument(
-                "--load",
-                choices=[load.value for load in loads],
-                default=Load.FULL.value,
-                help="how the intermediate tables are loaded",
-            )
+        return options
+
+    def reading_bronze(action: Callable, loads: Iterable[Load] = ()) -> argparse.ArgumentParser:
+        options = command(action)
+        options.add_argument("--source", help="folder of raw tables that belong to Bronze too")
+        if choices := [load.value for load in loads]:
+            options.add_argument("--load", choices=choices, help="how Silver is loaded")
         return options
 
     replacing = (Load.FULL, Load.DEDUPLICATED)
 
-    options = command(run, Load)
+    options = reading_bronze(run, Load)
     options.add_argument("--landing", help="folder of landed CSV files to load first")
     options.add_argument("--run-id", help="give the id of a stopped run to continue it")
     options.add_argument("--run-date", type=date.fromisoformat, help="date of the snapshots")
     options.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
-    options = command(snapshot, [Load.FULL])
+    options = reading_bronze(snapshot)
     options.add_argument("--run-date", type=date.fromisoformat, help="default: today")
 
-    options = command(build, Load)
+    options = reading_bronze(build, Load)
     options.add_argument("--allowed-pct", type=float, default=0, help="failures tolerated per test")
 
-    options = command(rebuild, replacing)
+    options = reading_bronze(rebuild, replacing)
     options.add_argument("models", nargs="+", choices=MODELS, metavar="MODEL")
 
-    command(test, replacing)
+    reading_bronze(test, replacing)
 
     options = command(ingest)
     options.add_argument("--landing", required=True, help="folder of landed CSV files")
     options.add_argument("--every", type=int, metavar="SECONDS", help="keep watching the folder")
     options.add_argument("--by-name", action="store_true", help="take reordered and wider files")
 
-    options = command(sql, replacing)
+    options = reading_bronze(sql, replacing)
     options.add_argument("--output", help="new folder to write the whole result to, as CSV")
     options.add_argument("statement")
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these, so the library also works in a session that was created elsewhere.
+# The library also works in a session without these. Its time zone then dates the landed files.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

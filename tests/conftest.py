@@ -10,9 +10,6 @@ from staylake.sources.folders import Scratch
 from staylake.sources.warehouse import Warehouse
 from tests import datasets
 
-# Tests run many short jobs, for which the JVM's optimising compiler costs more than it saves.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +17,6 @@ def spark(tmp_path_factory):
         min(8, os.cpu_count()),
         {
             "spark.sql.shuffle.partitions": "4",
-            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

@@ -251,3 +251,13 @@ def test_a_forecast_from_what_had_arrived_beats_the_naive_one(spark, sample):
     months = queries.backtest_city_forecast(spark, sample).collect()
     assert sorted(row.months_ahead for row in months) == [1, 2, 3]
     assert sum(row.error_pct for row in months) < sum(row.naive_error_pct for row in months)
+
+
+def test_a_backtest_reports_the_revenue_that_came(spark, source):
+    actual = Counter()
+    for market in stated_records(source, "stream_revenue_mart"):
+        actual[market["booking_month"]] += market["total_revenue_usd"] or 0
+    months = queries.backtest_city_forecast(spark, source, date(2024, 6, 1), 2).collect()
+    assert bool(months) == bool(actual)
+    for row in months:
+        assert row.actual_revenue_usd == actual[f"2024-0{5 + row.months_ahead}"]

@@ -8,7 +8,7 @@ import pytest
 from staylake import statements
 from tests.compare import assert_same_rows, spark_types, stated
 
-PACKAGES = ("models", "plans", "history", "quality", "audits", "analytics", "streaming")
+PACKAGES = ("ingest", "models", "plans", "history", "quality", "audits", "analytics", "streaming")
 MODULES = [import_module(f"staylake.{package}.queries") for package in PACKAGES]
 QUERIES = {
     name: function
