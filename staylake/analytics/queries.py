@@ -13,7 +13,7 @@ from staylake.models.staging import read_latest, read_staged
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
 from staylake.sources.folders import Scratch
 from staylake.sources.raw import read_feed
-from staylake.sources.warehouse import store_alone
+from staylake.sources.warehouse import store
 
 EARLIER_BUILD = date(2024, 10, 1)
 PACE_DAYS = (180, 120, 90, 60, 30, 14, 7, 0)
@@ -120,11 +120,11 @@ def approx_active_listings(spark: SparkSession, source: str) -> DataFrame:
     return estimates.host_activity(read_staged(spark, source, BOOKINGS))
 
 
-def approx_guest_reach(spark: SparkSession, source: str) -> DataFrame:
+def approx_guest_reach(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store a guest sketch per city and month, and estimate distinct guests from those alone."""
     listings = read_latest(spark, source, LISTINGS, ["city"])
     summaries = estimates.guest_summaries(read_staged(spark, source, BOOKINGS), listings)
-    return estimates.guest_reach(store_alone("guest_summaries", summaries, "gold"))
+    return estimates.guest_reach(store("guest_summaries", summaries, warehouse, "gold"))
 
 
 def approx_booking_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -135,8 +135,8 @@ def approx_booking_value_quantiles(spark: SparkSession, source: str) -> DataFram
     return estimates.value_quantiles(bookings, listings)
 
 
-def link_host_accounts(spark: SparkSession, source: str) -> DataFrame:
+def link_host_accounts(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Group and store the host accounts that share e-mail addresses or have handed listings on."""
     hosts, deliveries = read_staged(spark, source, HOSTS), read_feed(spark, source, LISTINGS)
     with Scratch(spark) as scratch:
-        return store_alone("host_account_groups", account_groups(hosts, deliveries, scratch))
+        return store("host_account_groups", account_groups(hosts, deliveries, scratch), warehouse)

@@ -16,7 +16,7 @@ from staylake.history.versions import (
 from staylake.models.staging import read_latest
 from staylake.schemas import BOOKINGS
 from staylake.sources.raw import arrived_before, read_feed
-from staylake.sources.warehouse import Warehouse, store_alone
+from staylake.sources.warehouse import Warehouse, store
 
 SNAPSHOT_DATES = (date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1))
 MID_YEAR = date(2024, 6, 30)
@@ -27,38 +27,48 @@ def _history(spark: SparkSession, source: str, tracking: Tracking) -> DataFrame:
 
 
 def _snapshots(
-    spark: SparkSession, source: str, tracking: Tracking, run_dates: Sequence[date]
+    warehouse: Warehouse, source: str, tracking: Tracking, run_dates: Sequence[date]
 ) -> DataFrame:
     """Snapshot what had arrived by each date; the last run sees everything."""
-    table = Warehouse.fresh(spark).table(tracking.snapshot_table)
-    feed = read_feed(spark, source, tracking.entity)
+    table = warehouse.table(tracking.snapshot_table)
+    feed = read_feed(warehouse.spark, source, tracking.entity)
     for run_date, until in zip(run_dates, [*run_dates[:-1], None]):
         take_snapshot(table, arrived_before(feed, until), tracking, run_date)
     return table.read().drop("version_id")
 
 
 def snap_listings(
-    spark: SparkSession, source: str, run_dates: Sequence[date] = SNAPSHOT_DATES
+    spark: SparkSession,
+    source: str,
+    run_dates: Sequence[date] = SNAPSHOT_DATES,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The stored history of price, room type, availability and rating after several snapshots."""
-    return _snapshots(spark, source, LISTING_HISTORY, run_dates)
+    return _snapshots(Warehouse.at(spark, warehouse), source, LISTING_HISTORY, run_dates)
 
 
 def snap_hosts(
-    spark: SparkSession, source: str, run_dates: Sequence[date] = SNAPSHOT_DATES
+    spark: SparkSession,
+    source: str,
+    run_dates: Sequence[date] = SNAPSHOT_DATES,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The stored history of host status, rates and listing count after several snapshots."""
-    return _snapshots(spark, source, HOST_HISTORY, run_dates)
+    return _snapshots(Warehouse.at(spark, warehouse), source, HOST_HISTORY, run_dates)
 
 
-def rebuild_listing_history(spark: SparkSession, source: str) -> DataFrame:
+def rebuild_listing_history(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Backfill and store the day-by-day history of listings."""
-    return store_alone("listing_history", _history(spark, source, LISTING_HISTORY))
+    return store("listing_history", _history(spark, source, LISTING_HISTORY), warehouse)
 
 
-def rebuild_host_history(spark: SparkSession, source: str) -> DataFrame:
+def rebuild_host_history(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Backfill and store the day-by-day history of hosts."""
-    return store_alone("host_history", _history(spark, source, HOST_HISTORY))
+    return store("host_history", _history(spark, source, HOST_HISTORY), warehouse)
 
 
 def report_price_history(

@@ -8,16 +8,24 @@ from staylake.schemas import REVIEWS
 from staylake.sources.warehouse import Warehouse
 
 
-def ingest_landing_files(spark: SparkSession, source: str, by_name: bool = False) -> DataFrame:
-    """Load all landed files into Bronze and tell what became of each."""
-    bronze = Bronze(Warehouse.fresh(spark))
-    bronze.load(read_notices(spark, source), by_name)
+def _load(warehouse: Warehouse, source: str, by_name: bool) -> DataFrame:
+    bronze = Bronze(warehouse)
+    bronze.load(read_notices(warehouse.spark, source), by_name)
     return bronze.file_log().drop("arrived_at", "header")
 
 
-def ingest_by_column_name(spark: SparkSession, source: str) -> DataFrame:
+def ingest_landing_files(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Load the landed files that Bronze lacks, and tell what has become of every file."""
+    return _load(Warehouse.at(spark, warehouse), source, by_name=False)
+
+
+def ingest_by_column_name(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Load landed files by their columns' names, so that reordered or wider ones load too."""
-    return ingest_landing_files(spark, source, by_name=True)
+    return _load(Warehouse.at(spark, warehouse), source, by_name=True)
 
 
 def read_review_files(spark: SparkSession, source: str) -> DataFrame:

@@ -53,16 +53,16 @@ def known_shares(deliveries: DataFrame, last_month: date | None, months: int) ->
     A past month of which nothing was known that early is passed over, as deliveries may not have
     begun by then.
     """
-    bookings = deliveries.groupBy("booking_id").agg(
-        *named(month="trunc(max(check_in), 'month')", known_in="trunc(min(arrived_at), 'month')")
-    )
+    dated = deliveries.select("*", *named(month="trunc(check_in, 'month')"))
     known = {
         f"known_{at}": f"avg(int(months_between(month, known_in) >= {at}))"
         for at in range(months + 1)
     }
     usual = (
-        _numbered(bookings, last_month)
+        _numbered(dated, last_month)
         .where(f"at BETWEEN -{_PICKUP_MONTHS} AND -1")
+        .groupBy("booking_id", "month", "at")
+        .agg(*named(known_in="trunc(min(arrived_at), 'month')"))
         .groupBy("at")
         .agg(*named(**known))
         .selectExpr(*(f"avg(nullif({name}, 0))" for name in known))

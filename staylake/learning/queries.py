@@ -15,18 +15,20 @@ from staylake.models.staging import read_latest
 from staylake.operators.latest import latest
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, REVIEWS
 from staylake.sources.folders import Scratch
-from staylake.sources.warehouse import Warehouse, store_alone
+from staylake.sources.warehouse import Warehouse, store
 
 NEW_BOOKINGS_FROM = date(2024, 9, 1)
 NEW_LISTINGS_FROM = date(2024, 7, 1)
 BACKTEST_FROM = date(2024, 9, 1)
 
 
-def adjust_listing_ratings(spark: SparkSession, source: str) -> DataFrame:
+def adjust_listing_ratings(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Store each listing's rating with the strictness of its guests taken out."""
     reviews = read_latest(spark, source, REVIEWS, ["listing_id", "reviewer_id", "rating"])
     with Scratch(spark) as scratch:
-        return store_alone("adjusted_ratings", adjusted_ratings(reviews, scratch), "gold")
+        return store("adjusted_ratings", adjusted_ratings(reviews, scratch), warehouse, "gold")
 
 
 def fit_rating_drivers(spark: SparkSession, source: str) -> DataFrame:
@@ -35,33 +37,41 @@ def fit_rating_drivers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def predict_cancellations(
-    spark: SparkSession, source: str, new_from: date = NEW_BOOKINGS_FROM
+    spark: SparkSession,
+    source: str,
+    new_from: date = NEW_BOOKINGS_FROM,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Learn from bookings made before a day, store the model, and score those made since."""
     warehouse = Warehouse.fresh(spark)
     inputs = (read_latest(spark, source, entity) for entity in (BOOKINGS, LISTINGS, HOSTS))
     examples = warehouse.table("booking_features").replace(cancellations.booking_examples(*inputs))
     model = cancellations.train(examples.where(F.col("created_at") < new_from))
-    model.save(warehouse.model_folder("cancellations"))
+    model.save(model_folder or warehouse.model_folder("cancellations"))
     return cancellations.score(model, examples.where(F.col("created_at") >= new_from))
 
 
 def suggest_listing_prices(
-    spark: SparkSession, source: str, new_from: date = NEW_LISTINGS_FROM
+    spark: SparkSession,
+    source: str,
+    new_from: date = NEW_LISTINGS_FROM,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Learn from listings created before a day, store the model, and price those created since."""
     listings = read_latest(spark, source, LISTINGS)
     is_new = (F.col("created_at") >= new_from).eqNullSafe(True)
     model = prices.train(listings.where(~is_new))
-    model.save(Warehouse.fresh(spark).model_folder("prices"))
+    model.save(model_folder or Warehouse.fresh(spark).model_folder("prices"))
     return prices.suggest(model, listings.where(is_new))
 
 
-def segment_hosts(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:
+def segment_hosts(
+    spark: SparkSession, source: str, segments: int = 5, warehouse: str | None = None
+) -> DataFrame:
     """Store the segment of similar hosts that each active host falls into."""
     with Scratch(spark) as scratch:
         assigned = host_segments(read_deduplicated_hosts(spark, source), scratch, segments)
-        return store_alone("host_segments", assigned, "gold")
+        return store("host_segments", assigned, warehouse, "gold")
 
 
 def forecast_city_revenue(spark: SparkSession, source: str, months: int = 3) -> DataFrame:
@@ -90,4 +100,4 @@ def _listing_months(models: Models) -> DataFrame:
     columns = ["listing_id", "check_in", "total_price_usd", "booking_status"]
     bookings = latest(models["stg_bookings"], "booking_id", columns)
     listings = latest(models["stg_listings"], "listing_id", PLACE)
-    return store_alone("listing_months", forecast.listing_months(bookings, listings), "gold")
+    return store("listing_months", forecast.listing_months(bookings, listings), "gold")

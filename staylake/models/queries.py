@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.models.catalog import read_models
 from staylake.operators.latest import latest_with_count
-from staylake.sources.warehouse import expose_view, store_alone
+from staylake.sources.warehouse import expose_view, store
 
 
 def _view(spark: SparkSession, source: str, name: str) -> DataFrame:
     return expose_view(name, read_models(spark, source)[name].drop("arrived_at"))
 
 
-def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return store_alone(name, read_models(spark, source)[name])
+def _table(spark: SparkSession, source: str, warehouse: str | None, name: str) -> DataFrame:
+    return store(name, read_models(spark, source)[name], warehouse)
 
 
 def stg_listings(spark: SparkSession, source: str) -> DataFrame:
@@ -41,26 +41,32 @@ def latest_bookings(spark: SparkSession, source: str) -> DataFrame:
     return latest_with_count(bookings, "booking_id").drop("arrived_at")
 
 
-def int_bookings_enriched(spark: SparkSession, source: str) -> DataFrame:
+def int_bookings_enriched(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """A full load of bookings with listing and host details, stored in Silver."""
-    return _table(spark, source, "int_bookings_enriched")
+    return _table(spark, source, warehouse, "int_bookings_enriched")
 
 
-def int_listings_with_metrics(spark: SparkSession, source: str) -> DataFrame:
+def int_listings_with_metrics(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """A full load of listings with their booking and review metrics, stored in Silver."""
-    return _table(spark, source, "int_listings_with_metrics")
+    return _table(spark, source, warehouse, "int_listings_with_metrics")
 
 
-def mart_listings(spark: SparkSession, source: str) -> DataFrame:
+def mart_listings(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Revenue, ratings and occupancy of every listing, stored in Gold."""
-    return _table(spark, source, "mart_listings")
+    return _table(spark, source, warehouse, "mart_listings")
 
 
-def mart_revenue(spark: SparkSession, source: str) -> DataFrame:
+def mart_revenue(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Bookings, revenue and cancellations by market and check-in month, stored in Gold."""
-    return _table(spark, source, "mart_revenue")
+    return _table(spark, source, warehouse, "mart_revenue")
 
 
-def mart_host_performance(spark: SparkSession, source: str) -> DataFrame:
+def mart_host_performance(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Booking and review metrics and the tier of every host, stored in Gold."""
-    return _table(spark, source, "mart_host_performance")
+    return _table(spark, source, warehouse, "mart_host_performance")

@@ -1,4 +1,4 @@
-"""Merges and whole runs over a source folder, each into a warehouse of its own.
+"""Merges and whole runs over a source folder, by default each into a warehouse of its own.
 
 Those that show a later run first do an earlier one, on the rows that had arrived by ``first_run``.
 """
@@ -18,7 +18,6 @@ from staylake.plans.build import Build, Load
 from staylake.plans.elt import RecoveryDrill, run_elt
 from staylake.plans.release import gated_build, rebuild_changed
 from staylake.session import concurrently
-from staylake.sources.folders import working_folder
 from staylake.sources.raw import raw_reader
 from staylake.sources.table import Table
 from staylake.sources.warehouse import Warehouse
@@ -27,8 +26,8 @@ FIRST_RUN = date(2024, 10, 1)
 YEAR_END_RUN = date(2024, 12, 29)
 
 
-def _new_build(spark: SparkSession, source: str, load: Load = Load.FULL) -> Build:
-    return Build(Warehouse.fresh(spark), raw_reader(spark, source), load)
+def _new_build(spark: SparkSession, source: str) -> Build:
+    return Build(Warehouse.fresh(spark), raw_reader(spark, source))
 
 
 def _two_merges(spark: SparkSession, source: str, name: str, load: Load, first_run: date) -> Table:
@@ -70,31 +69,35 @@ def refresh_affected_listings(
     return table.read().withColumn("refreshed", F.col("computed_in") > 1).drop("computed_in")
 
 
-def replay_monthly_merges(spark: SparkSession, source: str) -> DataFrame:
+def replay_monthly_merges(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Merge bookings month by month, and return the log of these runs."""
-    warehouse, models = Warehouse.fresh(spark), read_models(spark, source)
-    table, log = warehouse.table("int_bookings_enriched"), warehouse.report("monthly_merges")
+    target, models = Warehouse.at(spark, warehouse), read_models(spark, source)
+    table, log = target.table("int_bookings_enriched"), target.report("monthly_merges")
     replay_months(table, log, models["raw_bookings"], models["stg_listings"], models["stg_hosts"])
     return log.read()
 
 
 def elt_full_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """A whole first run, landed files included; returns the size and test outcome of each table."""
-    output, files = warehouse or working_folder(spark), read_notices(spark, source)
+    output, files = Warehouse.at(spark, warehouse).root, read_notices(spark, source)
     return run_elt(spark, source, output, files=files, retry_delay_seconds=0).table_summary()
 
 
 def elt_incremental_run(spark: SparkSession, source: str, first_run: date = FIRST_RUN) -> DataFrame:
     """Two whole runs over the same layers, the second one merging; returns the revenue mart."""
-    warehouse = working_folder(spark)
+    warehouse = Warehouse.fresh(spark).root
     options = {"load": Load.INCREMENTAL, "retry_delay_seconds": 0}
     run_elt(spark, source, warehouse, until=first_run, run_date=first_run, **options)
     return run_elt(spark, source, warehouse, **options).tables["mart_revenue"]
 
 
-def elt_deduplicated_run(spark: SparkSession, source: str) -> DataFrame:
+def elt_deduplicated_run(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Silver and Gold from the latest row of each key; returns the host mart."""
-    build = _new_build(spark, source, Load.DEDUPLICATED)
+    build = Build(Warehouse.at(spark, warehouse), raw_reader(spark, source), Load.DEDUPLICATED)
     build.store_all()
     build.verify_keys()
     return build["mart_host_performance"]

@@ -13,10 +13,10 @@ from staylake.schemas import RATINGS
 from staylake.sources.warehouse import Warehouse
 
 
-def data_test_suite(spark: SparkSession, source: str) -> DataFrame:
+def data_test_suite(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Run all declared tests and store their results as a report."""
     results = run_checks(suite.SUITE, read_models(spark, source)).as_frame(spark)
-    stored = Warehouse.fresh(spark).report("test_results").replace(results)
+    stored = Warehouse.at(spark, warehouse).report("data_tests").replace(results)
     return stored.drop("table_rows", "error")
 
 
@@ -74,8 +74,10 @@ def check_valid_rating_range(spark: SparkSession, source: str) -> DataFrame:
     return out_of_range.select("review_id", "listing_id", *RATINGS)
 
 
-def quarantine_bookings(spark: SparkSession, source: str) -> DataFrame:
+def quarantine_bookings(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Split raw bookings into a clean table and a quarantine, and list the latter with reasons."""
-    warehouse, models = Warehouse.fresh(spark), read_models(spark, source)
-    quarantined = split_bookings(warehouse, models["raw_bookings"], models["stg_listings"])
+    target, models = Warehouse.at(spark, warehouse), read_models(spark, source)
+    quarantined = split_bookings(target, models["raw_bookings"], models["stg_listings"])
     return quarantined.select("booking_id", "listing_id", "arrived_at", "reasons")

@@ -1,5 +1,6 @@
 """The folder that holds the Bronze, Silver and Gold layers and the reports on them."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from staylake.sources.folders import working_folder
 from staylake.sources.table import LOADED_AT, Table, with_load_time
 
+logger = logging.getLogger(__name__)
+
 _LAYER_OF_PREFIX = {"raw": "bronze", "mart": "gold"}
 
 
@@ -32,7 +35,14 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the session's shared working space."""
-        return cls(spark, working_folder(spark))
+        root = working_folder(spark)
+        logger.info("Storing results in %s", root)
+        return cls(spark, root)
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+        """The warehouse in a folder, or a fresh one if no folder is given."""
+        return cls(spark, root) if root else cls.fresh(spark)
 
     def table(self, name: str, layer: str | None = None) -> Table:
         """A table in the given layer, or in the one that its name implies."""
@@ -47,6 +57,8 @@ class Warehouse:
         return f"{self.root}/fitted_models/{name}"
 
 
-def store_alone(name: str, rows: DataFrame, layer: str | None = None) -> DataFrame:
-    """Store rows as the only table of a fresh warehouse, and return them as stored."""
-    return Warehouse.fresh(rows.sparkSession).table(name, layer).replace(rows)
+def store(
+    name: str, rows: DataFrame, warehouse: str | None = None, layer: str | None = None
+) -> DataFrame:
+    """Replace a table of the warehouse in a folder, or of a fresh one, and return it as stored."""
+    return Warehouse.at(rows.sparkSession, warehouse).table(name, layer).replace(rows)

@@ -27,7 +27,7 @@ from staylake.quality.quarantine import daily_violations
 from staylake.sources.folders import Scratch
 from staylake.sources.table import Table
 from staylake.sources.warehouse import Warehouse
-from staylake.streaming.sinks import accumulate, append_once, into_table, state_table
+from staylake.streaming.sinks import accumulate, append_once, files_before, into_table, state_table
 
 _ROW_DIGEST = "unhex(sha2(to_json(struct(*)), 256))"
 _REVIEW_SIDE = ["booking_id", "review_id", "rating", "reviewed_at"]
@@ -129,19 +129,19 @@ def attribute_reviews(
 
     Both sides are remembered without repeats, so a match is new exactly if one of its sides is.
     They travel as one stream, so that a batch covers both; a row has the details of one side.
+    A batch scans the remembered rows once, and goes on with those of its own bookings only.
     """
     facts = state_table(table, "facts")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.selectExpr("struct(*) AS fact").distinct()
-        if facts.exists():
-            seen = matching(facts.read(), batch, "booking_id").selectExpr("struct(*) AS fact")
-            unseen = unseen.join(seen, "fact", "left_anti")
-        append_once(facts, unseen.select("fact.*"), batch_id)
-        change = facts.last_change()
-        earlier, new = facts.read(change.kept), facts.read(change.added)
-        matches = _attributed(new, facts.read()).union(_attributed(earlier, new))
-        append_once(table, matches, batch_id)
+        with Scratch(table.spark) as scratch:
+            known = batch.where("false")
+            if earlier := files_before(facts, batch_id):
+                known = scratch.keep(matching(facts.read(earlier), batch, "booking_id"))
+            append_once(facts, batch.subtract(known), batch_id)
+            new = facts.read(facts.last_change().added)
+            matches = _attributed(new, known.union(new)).union(_attributed(known, new))
+            append_once(table, matches, batch_id)
 
     sides = [
         stage_reviews(raw_reviews).select(_REVIEW_SIDE),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staylake.functions.sql import named
 from staylake.operators.merge import compact_if_due
-from staylake.sources.table import Table
+from staylake.sources.table import Files, Table
 
 
 def state_table(table: Table, name: str) -> Table:
@@ -49,6 +49,11 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.append(rows, batch_id=batch_id)
 
 
+def files_before(table: Table, batch_id: int) -> Files | None:
+    """What ``append_once`` had put into a table before a batch, even if that is being replayed."""
+    return table.last_change().kept if contains_batch(table, batch_id) else table.version().files
+
+
 def accumulate(table: Table, change: DataFrame, key: Sequence[str], batch_id: int) -> None:
     """Add a batch's measures, which are all columns but the key, to a small table of totals."""
     if contains_batch(table, batch_id):

@@ -4,7 +4,10 @@ from decimal import Decimal
 
 import pytest
 
+from staylake.history import queries as history
+from staylake.ingest.queries import ingest_landing_files
 from staylake.models.catalog import MODELS, Models
+from staylake.models.queries import mart_revenue
 from staylake.operators.merge import DuplicateKeyError
 from staylake.plans.build import Build, Load
 from staylake.sources.table import LOADED_AT
@@ -84,3 +87,13 @@ def test_building_again_replaces_the_tables_and_offers_them_to_sql(spark, market
     build.expose(MODELS)
     assert spark.table("mart_listings").count() == 2
     assert all(LOADED_AT in spark.table(name).columns for name in MODELS)
+
+
+@pytest.mark.parametrize(
+    "job", [ingest_landing_files, mart_revenue, history.snap_hosts, history.rebuild_host_history]
+)
+def test_a_job_can_be_repeated_on_one_warehouse(spark, awkward, warehouse, job):
+    first = job(spark, awkward, warehouse=warehouse.root).collect()
+    second = job(spark, awkward, warehouse=warehouse.root)
+    assert all(warehouse.root in path for path in second.inputFiles())
+    assert_same_rows(second, first)
