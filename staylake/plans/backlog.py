@@ -36,7 +36,7 @@ def replay_months(
     with Scratch(table.spark) as scratch:
         backlog, *dimensions = side_by_side(
             table.spark,
-            partial(scratch.keep, pending.hint("rebalance", "run_month"), "run_month"),
+            partial(scratch.keep, pending, "run_month"),
             partial(scratch.keep, listings.selectExpr("*", _RUN_MONTH)),
             partial(scratch.keep, hosts.selectExpr("*", _RUN_MONTH)),
         )

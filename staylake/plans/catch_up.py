@@ -2,10 +2,11 @@
 
 They go by ``arrived_at`` rather than by the date that a row claims. The table notes how far it has
 read each append-only input, and a run recomputes just the keys that later arrivals touch. Those
-keys are written out first, so that Spark sees how few they are and filters the large tables by
-broadcast instead of shuffling them.
+keys are written out first, so that Spark sees how many they are. If they are few, it filters the
+large tables by broadcast instead of shuffling them.
 """
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -20,14 +21,15 @@ from staylake.models.intermediate import (
     listings_with_metrics,
 )
 from staylake.operators.frames import union_all
-from staylake.operators.joins import flag_matches, matching
+from staylake.operators.joins import matching
 from staylake.operators.latest import latest
 from staylake.operators.merge import upsert
-from staylake.session import concurrently
 from staylake.sources.folders import Scratch
 from staylake.sources.raw import moment
 from staylake.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 class _Arrivals(NamedTuple):
     """What has arrived since a table last caught up."""
@@ -58,7 +60,7 @@ def catch_up_bookings(
         table.publish(files, base, progress=progress, **notes)
     elif new_rows:
         with Scratch(table.spark) as scratch:
-            touched = scratch.keep(_rows_touched(table.read(), new_rows, scratch))
+            touched = _rows_touched(table.read(), new_rows, scratch)
             deliveries = touched.select(bookings.columns)
             if "booking_id" in new_rows:
                 deliveries = deliveries.unionByName(new_rows["booking_id"])
@@ -84,8 +86,8 @@ def catch_up_listings(
         table.replace(computed(**inputs), progress=progress, **notes)
     elif new_rows:
         with Scratch(table.spark) as scratch:
-            named = union_all(rows.select("listing_id") for rows in new_rows.values())
-            affected = scratch.keep(named.distinct())
+            mentions = union_all(rows.select("listing_id") for rows in new_rows.values())
+            affected = scratch.keep(mentions.distinct())
             batch = computed(*(matching(rows, affected, "listing_id") for rows in inputs.values()))
             upsert(table, batch, "listing_id", progress=progress, **notes)
 
@@ -117,6 +119,8 @@ def _arrivals(table: Table, inputs: Mapping[str, DataFrame]) -> _Arrivals:
     read = {row.name: {"last_arrival": row.last_arrival, "rows": row.rows} for row in extents}
     progress = {"version": stored.number + 1, "inputs": read}
     if not seen or any(row.rows - row.new != seen[row.name]["rows"] for row in extents):
+        if stored.files:
+            logger.warning("%s cannot tell which rows are new and is reloaded", table.location)
         return _Arrivals(None, progress)
     grown = (row.name for row in extents if row.new)
     return _Arrivals({name: inputs[name].where(is_new(name)) for name in grown}, progress)
@@ -125,15 +129,13 @@ def _arrivals(table: Table, inputs: Mapping[str, DataFrame]) -> _Arrivals:
 def _rows_touched(
     stored: DataFrame, new_rows: Mapping[str, DataFrame], scratch: Scratch
 ) -> DataFrame:
-    """The stored rows that share any id with the new rows that are filed under that id's name."""
-
-    def new_ids(key: str) -> DataFrame:
-        return scratch.keep(new_rows[key].select(key).distinct())
+    """The stored rows that share any id with the new rows that are filed under that id's name.
 
-    flagged = stored
-    for key, ids in zip(new_rows, concurrently(stored.sparkSession, new_ids, new_rows)):
-        flagged = flag_matches(flagged, ids, key, f"_new_{key}")
-    return flagged.where(" OR ".join(f"_new_{key}" for key in new_rows)).select(stored.columns)
+    Only id columns take part in the search, so whole rows go through a single join.
+    """
+    found = (matching(stored, rows, key).select("booking_id") for key, rows in new_rows.items())
+    booking_ids = scratch.keep(union_all(found))
+    return scratch.keep(stored.join(booking_ids, "booking_id", "left_semi"))
 
 
 def _with_earlier_versions(bookings: DataFrame, stored: DataFrame) -> DataFrame:

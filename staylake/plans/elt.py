@@ -174,6 +174,7 @@ class RecoveryDrill(Run):
     """
 
     def store_model(self, name: str) -> None:
+        """Build one model, except on the attempt that is meant to fail."""
         is_first_attempt = self.journal.steps()[STEP_OF_TABLE[name]]["attempts"] == 1
         if name == "int_listings_with_metrics" and is_first_attempt:
             self.warehouse.table(name).write(self.tables.compute(name))

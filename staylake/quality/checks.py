@@ -11,7 +11,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame
 
 from staylake.functions.sql import listed, literal, quoted
-from staylake.operators.joins import unmatched
+from staylake.operators.joins import matching, unmatched
 
 
 class Tables(Protocol):
@@ -45,6 +45,10 @@ class Check(ABC):
         """The test, table and column that reports name."""
         return self.name, self.table, self.column
 
+    def offending_rows(self, tables: Tables) -> DataFrame:
+        """The rows on which the test fails, to find out what is wrong with them."""
+        return tables[self.table].where(f"{self.suspect} IS NOT NULL")
+
 
 @dataclass(frozen=True)
 class NotNull(Check):
@@ -70,6 +74,10 @@ class Unique(Check):
     def suspect(self) -> str:
         return quoted(self.column)
 
+    def offending_rows(self, tables: Tables) -> DataFrame:
+        rows = super().offending_rows(tables)
+        return matching(rows, rows.groupBy(self.suspect).count().where("count > 1"), self.column)
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
@@ -104,9 +112,7 @@ class Relationship(Check):
         return self.parent
 
     def offending_rows(self, tables: Tables) -> DataFrame:
-        """The rows that name a parent which does not exist."""
-        children = tables[self.table].where(f"{self.suspect} IS NOT NULL")
-        return unmatched(children, tables[self.parent], self.column)
+        return unmatched(super().offending_rows(tables), tables[self.parent], self.column)
 
 
 @dataclass(frozen=True)
@@ -133,5 +139,4 @@ class Rule(Check):
         return f"IF({self.violation}, '', NULL)"
 
     def offending_rows(self, tables: Tables) -> DataFrame:
-        """The rows that violate the rule."""
         return tables[self.table].where(self.violation)

@@ -4,8 +4,8 @@ Rows may be months late and none may be dropped, so no watermark could ever expi
 of these jobs is therefore as large as a table, and is kept as one: in Parquet on shared storage,
 to which a batch only appends. Spark's state store would send all rows of a hot key to one task.
 Here adaptive execution stays on, so a hot key is aggregated or split as in any batch job. The
-price is a scan of the state's keys in every batch, so prefer few large batches to many small ones.
-No result depends on how rows fall into batches.
+price is that every batch scans the state or its keys, so prefer few large batches to many small
+ones. No result depends on how rows fall into batches.
 
 Static inputs are read again for every batch, so pass them as stored tables, one row per key.
 """

@@ -92,6 +92,17 @@ def test_catching_up_in_many_runs_equals_a_full_refresh(spark, awkward, warehous
     assert_same_rows(listings.drop("computed_in"), expected.fetchall())
 
 
+def test_catching_up_notices_a_row_with_an_earlier_arrival(spark, warehouse, caplog):
+    table = warehouse.table("bookings")
+    dimensions = stage_listings(raw_frame(spark, LISTINGS)), stage_hosts(raw_frame(spark, HOSTS))
+    rows = []
+    for day, reloads in (("2024-03-05", 0), ("2024-03-06", 0), ("2024-03-01", 1)):
+        rows.append(delivery(day, booking_id=day, listing_id="L"))
+        catch_up_bookings(table, stage_bookings(raw_frame(spark, BOOKINGS, *rows)), *dimensions)
+        assert table.read().count() == len(rows)
+        assert caplog.text.count("is reloaded") == reloads
+
+
 def replayed_by_hand(source: str) -> list[tuple]:
     """The log of monthly merges, each run looking at everything that has arrived."""
     bookings = stated_records(source, "booking_deliveries")

@@ -54,8 +54,15 @@ def test_a_broken_test_does_not_stop_the_others(spark, tables):
 def test_the_offenders_can_be_listed(tables):
     repeated = offending_values([Unique("rooms", "house no")], tables)
     assert_same_rows(repeated, [("rooms", "house no", "1", 3)])
-    orphans = Relationship("rooms", "house no", "houses").offending_rows(tables)
-    assert_same_rows(orphans, [(1, "it's"), (1, "a\\b"), (1, "${x}"), (3, None)])
+    first_house = [(1, "it's"), (1, "a\\b"), (1, "${x}")]
+    offenders = {
+        Relationship("rooms", "house no", "houses"): [*first_house, (3, None)],
+        Unique("rooms", "house no"): first_house,
+        NotNull("rooms", "kind"): [(3, None)],
+        AcceptedValues("rooms", "house no", (1, 3)): [(2, "other")],
+    }
+    for check, rows in offenders.items():
+        assert_same_rows(check.offending_rows(tables), rows)
 
 
 def test_the_quarantine_keeps_raw_text_and_the_clean_table_passes(spark, sample, warehouse):

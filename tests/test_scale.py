@@ -96,7 +96,8 @@ def test_deliveries_are_reduced_before_they_are_shuffled(skewed, plan):
 def test_nothing_is_paired_or_gathered_in_one_task(cluster, sample, plan, query):
     text = plan(query(cluster, sample))
     assert not re.search("CartesianProduct|Broadcast|SinglePartition|Python", text)
-    assert text.count("row_number(), ") == 2 * len(re.findall(r"\(\), \d+, Partial", text)) > 0
+    limits = re.findall(r"row_number\(\), \d+, (Partial|Final)", text)
+    assert limits.count("Partial") == limits.count("Final") == text.count("row_number() window") > 0
 
 
 def test_the_previous_row_is_found_across_stretches(spark):
