@@ -9,9 +9,10 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylake.functions.sql import listed
-from staylake.operators.frames import Key, key_columns
+from staylake.operators.frames import Key, key_columns, union_all
 from staylake.session import side_by_side
 from staylake.sources.folders import Scratch
 from staylake.sources.table import FILE_PATH, Files, Table, Version, with_load_time
@@ -59,16 +60,19 @@ class Hits(NamedTuple):
     size: int
 
 
-def find_keys(table: Table, files: Files, keys: DataFrame, scratch: Scratch) -> Hits:
-    """Look for distinct keys in files of a table. The result lasts as long as ``scratch`` does."""
-    located = table.scan(files).selectExpr(*keys.columns, f"{FILE_PATH} AS _file")
+def find_keys(
+    table: Table, files: Files, keys: DataFrame, scratch: Scratch, among: str = "true"
+) -> Hits:
+    """Look for distinct keys in files of a table, in the rows that meet the condition ``among``.
+
+    The result lasts as long as ``scratch`` does.
+    """
+    located = table.scan(files).where(among).selectExpr(*keys.columns, f"{FILE_PATH} AS _file")
     found = scratch.keep(located.join(keys, keys.columns, "left_semi"))
     per_file = dict(found.groupBy("_file").count().collect())
     stored = table.scan(files.at(per_file))
-    rows, others = (
-        stored.join(found, keys.columns, how).selectExpr(*stored.columns)
-        for how in ("left_semi", "left_anti")
-    )
+    is_hit = [F.expr(among), *(stored[name] == found[name] for name in keys.columns)]
+    rows, others = (stored.join(found, is_hit, how) for how in ("left_semi", "left_anti"))
     return Hits(files.at(per_file), rows, others, sum(per_file.values()))
 
 
@@ -119,19 +123,20 @@ def merge_groups(
     key: str,
     combine: Callable[[DataFrame], DataFrame],
     layout: Layout = AS_THEY_COME,
+    among: str = "true",
     **notes,
 ) -> Version:
-    """Recompute the stored rows of every key in the batch.
+    """Recompute the stored rows that have a key of the batch and meet the condition ``among``.
 
-    ``combine`` gets the batch together with the stored rows of its keys, in the batch's columns,
-    and returns the rows that these keys are to have from now on.
+    ``combine`` gets the batch together with those rows, in the batch's columns and with null in
+    any that the table lacks. It returns the rows that are to take their place.
     """
     base = table.version()
     if base.files is None:
         return table.publish(table.write(combine(batch), layout.volatile), base, **notes)
     with Scratch(table.spark) as scratch:
-        hits = find_keys(table, base.files, batch.select(key).distinct(), scratch)
-        merged = combine(batch.unionByName(hits.rows.selectExpr(*batch.columns)))
+        hits = find_keys(table, base.files, batch.select(key).distinct(), scratch, among)
+        merged = combine(union_all([batch, hits.rows]).selectExpr(*batch.columns))
         rows = layout.gathered(hits.others).unionByName(with_load_time(merged))
         return _exchange(table, base, hits.files, table.write(rows, layout.volatile), **notes)
 

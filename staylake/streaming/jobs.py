@@ -10,6 +10,8 @@ ones. No result depends on how rows fall into batches.
 Static inputs are read again for every batch, so pass them as stored tables, one row per key.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,13 +24,14 @@ from staylake.models.staging import stage_bookings, stage_reviews
 from staylake.operators.frames import union_all
 from staylake.operators.joins import lookup, matching
 from staylake.operators.latest import latest, superseded
-from staylake.operators.merge import find_keys, merge_groups, replace_groups
+from staylake.operators.merge import Layout, find_keys, merge_groups
 from staylake.quality.quarantine import daily_violations
 from staylake.sources.folders import Scratch
 from staylake.sources.table import Table
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming.sinks import accumulate, append_once, files_before, into_table, state_table
 
+_HISTORY_LAYOUT = Layout(volatile="is_current", cluster_by="valid_to")
 _ROW_DIGEST = "unhex(sha2(to_json(struct(*)), 256))"
 _REVIEW_SIDE = ["booking_id", "review_id", "rating", "reviewed_at"]
 _BOOKING_SIDE = ["booking_id", "host_id"]
@@ -60,15 +63,19 @@ def maintain_history(deliveries: DataFrame, table: Table, tracking: Tracking) ->
     """Keep a table equal to ``rebuild_history`` of all deliveries so far.
 
     A late row can turn a delivery that changed nothing into a change, so the job remembers every
-    day's state, and derives all versions afresh for the keys in a batch.
+    day's state. It derives the versions of a batch's keys afresh from the batch's first day on.
+    The stored version that held until then stands in for all earlier states, which are not read.
     """
     states, key = state_table(table, "daily_states"), tracking.key
+    combine = partial(rebuild_history, tracking=tracking)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(states, daily_states(batch, tracking), batch_id)
         arrived = states.read(states.last_change().added)
-        versions = rebuild_history(matching(states.read(), arrived, key), tracking)
-        replace_groups(table, versions, arrived.select(key), batch_id=batch_id)
+        (first_day,) = arrived.selectExpr("min(day)").first()
+        recent = matching(states.read().where(f"day >= {literal(first_day)}"), arrived, key)
+        may_change = f"is_current OR valid_to >= {literal(first_day)}"
+        merge_groups(table, recent, key, combine, _HISTORY_LAYOUT, may_change, batch_id=batch_id)
 
     return into_table(deliveries, table, apply)
 

@@ -13,7 +13,7 @@ from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
 from staylake.streaming import jobs, sinks
 from staylake.streaming.arrivals import backfill, follow, run_until_caught_up
 from tests.compare import assert_same_rows, stated
-from tests.datasets import ENTITY_OF_TABLE, arrow_table, read_table
+from tests.datasets import ENTITY_OF_TABLE, arrow_table, delivery, read_table
 from tests.stops import stop_after_publishing, stop_before_publishing
 
 # Per statement: the job, the tables it streams, its static inputs, and its state tables.
@@ -79,6 +79,32 @@ def test_shuffled_batches_with_stops_and_a_replay(spark, awkward, warehouse, tmp
     assert table.version().number == 3
 
 
+def test_late_deliveries_change_only_the_versions_from_their_day_on(spark, warehouse, tmp_path):
+    table = warehouse.table("history")
+    (tmp_path / "feed").mkdir()
+
+    def deliver(arrived: str, prices: dict[int, str]) -> list[tuple]:
+        rows = [
+            delivery(f"2024-03-{day:02}", arrived, listing_id="L", price_usd=price)
+            for day, price in prices.items()
+        ]
+        pq.write_table(arrow_table(LISTINGS.raw_schema.names, rows), tmp_path / "feed" / arrived)
+        feed = follow(spark, str(tmp_path / "feed"), LISTINGS.raw_schema)
+        run_until_caught_up(jobs.maintain_history(feed, table, LISTING_HISTORY))
+        versions = table.read().selectExpr("day(valid_from)", "day(valid_to)", "price_usd")
+        return sorted(versions.collect())
+
+    oldest = (1, 3, "a")
+    first = deliver("2024-04-01", {1: "a", 3: "b", 7: "b", 9: "c"})
+    assert first == [oldest, (3, 9, "b"), (9, None, "c")]
+    untouched = table.scan().where("price_usd = 'a'").collect()
+
+    split = deliver("2024-04-02", {5: "c"})
+    assert split == [oldest, (3, 5, "b"), (5, 7, "c"), (7, 9, "b"), (9, None, "c")]
+    assert deliver("2024-04-03", {7: "c"}) == [oldest, (3, 5, "b"), (5, None, "c")]
+    assert table.scan().where("price_usd = 'a'").collect() == untouched
+
+
 @pytest.mark.parametrize("files", [1, 3, 20])
 def test_a_backfill_resumes_over_any_number_of_files(spark, awkward, warehouse, tmp_path, files):
     rows, table = read_table(awkward, "raw_bookings"), warehouse.table("result")
