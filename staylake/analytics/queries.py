@@ -124,7 +124,8 @@ def approx_guest_reach(spark: SparkSession, source: str, warehouse: str | None =
     """Store a guest sketch per city and month, and estimate distinct guests from those alone."""
     listings = read_latest(spark, source, LISTINGS, ["city"])
     summaries = estimates.guest_summaries(read_staged(spark, source, BOOKINGS), listings)
-    return estimates.guest_reach(store("guest_summaries", summaries, warehouse, "gold"))
+    stored = store("guest_summaries", summaries, warehouse=warehouse, layer="gold")
+    return estimates.guest_reach(stored)
 
 
 def approx_booking_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -139,4 +140,5 @@ def link_host_accounts(spark: SparkSession, source: str, warehouse: str | None =
     """Group and store the host accounts that share e-mail addresses or have handed listings on."""
     hosts, deliveries = read_staged(spark, source, HOSTS), read_feed(spark, source, LISTINGS)
     with Scratch(spark) as scratch:
-        return store("host_account_groups", account_groups(hosts, deliveries, scratch), warehouse)
+        groups = account_groups(hosts, deliveries, scratch)
+        return store("host_account_groups", groups, warehouse=warehouse)

@@ -61,14 +61,14 @@ def rebuild_listing_history(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Backfill and store the day-by-day history of listings."""
-    return store("listing_history", _history(spark, source, LISTING_HISTORY), warehouse)
+    return store("listing_history", _history(spark, source, LISTING_HISTORY), warehouse=warehouse)
 
 
 def rebuild_host_history(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Backfill and store the day-by-day history of hosts."""
-    return store("host_history", _history(spark, source, HOST_HISTORY), warehouse)
+    return store("host_history", _history(spark, source, HOST_HISTORY), warehouse=warehouse)
 
 
 def report_price_history(

@@ -28,7 +28,8 @@ def adjust_listing_ratings(
     """Store each listing's rating with the strictness of its guests taken out."""
     reviews = read_latest(spark, source, REVIEWS, ["listing_id", "reviewer_id", "rating"])
     with Scratch(spark) as scratch:
-        return store("adjusted_ratings", adjusted_ratings(reviews, scratch), warehouse, "gold")
+        ratings = adjusted_ratings(reviews, scratch)
+        return store("adjusted_ratings", ratings, warehouse=warehouse, layer="gold")
 
 
 def fit_rating_drivers(spark: SparkSession, source: str) -> DataFrame:
@@ -71,7 +72,7 @@ def segment_hosts(
     """Store the segment of similar hosts that each active host falls into."""
     with Scratch(spark) as scratch:
         assigned = host_segments(read_deduplicated_hosts(spark, source), scratch, segments)
-        return store("host_segments", assigned, warehouse, "gold")
+        return store("host_segments", assigned, warehouse=warehouse, layer="gold")
 
 
 def forecast_city_revenue(spark: SparkSession, source: str, months: int = 3) -> DataFrame:
@@ -100,4 +101,4 @@ def _listing_months(models: Models) -> DataFrame:
     columns = ["listing_id", "check_in", "total_price_usd", "booking_status"]
     bookings = latest(models["stg_bookings"], "booking_id", columns)
     listings = latest(models["stg_listings"], "listing_id", PLACE)
-    return store("listing_months", forecast.listing_months(bookings, listings), "gold")
+    return store("listing_months", forecast.listing_months(bookings, listings), layer="gold")

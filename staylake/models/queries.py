@@ -12,7 +12,7 @@ def _view(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, source: str, warehouse: str | None, name: str) -> DataFrame:
-    return store(name, read_models(spark, source)[name], warehouse)
+    return store(name, read_models(spark, source)[name], warehouse=warehouse)
 
 
 def stg_listings(spark: SparkSession, source: str) -> DataFrame:

@@ -58,7 +58,7 @@ class Warehouse:
 
 
 def store(
-    name: str, rows: DataFrame, warehouse: str | None = None, layer: str | None = None
+    name: str, rows: DataFrame, *, warehouse: str | None = None, layer: str | None = None
 ) -> DataFrame:
     """Replace a table of the warehouse in a folder, or of a fresh one, and return it as stored."""
     return Warehouse.at(rows.sparkSession, warehouse).table(name, layer).replace(rows)

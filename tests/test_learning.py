@@ -197,7 +197,9 @@ def test_the_revenue_forecast_beats_it_by_a_fifth(forecast_errors):
 
 
 def test_the_forecast_covers_what_is_already_booked(spark, source):
-    rows = queries.forecast_city_revenue(spark, source).collect()
+    result = queries.forecast_city_revenue(spark, source)
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in result.inputFiles())
+    rows = result.collect()
     assert set(Counter(row[:2] for row in rows).values()) <= {3}
     for row in rows:
         assert row.forecast_month == f"2025-0{row.months_ahead}"
