@@ -33,6 +33,25 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
+def claim_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder that does not exist yet, and return its qualified name."""
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(f"{location} exists already.")
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 @cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="staylake-")
@@ -54,6 +73,13 @@ def working_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/staylake-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to a new working folder that outlasts the job, and read them back."""
+    location = working_folder(rows.sparkSession)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 class Scratch:
     """Intermediate results of one job, in a folder of its own that is removed when it ends."""
 
