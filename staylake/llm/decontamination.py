@@ -13,7 +13,7 @@ little of their weight occurs in the benchmark at all, need no fingerprint; that
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.arrays import offsets_of, owners_of, ranges
+from staylake.llm.arrays import offsets_of, owners_of
 from staylake.llm.corpus import ROW_KEY, row_key, unwrapped, whole_text, wrapped
+from staylake.llm.simhash import WeightedShingles, within_radius
 from staylake.llm.tasks import Batches, Columns, blocks, map_batches
-from staylake.llm.words import plain_words
 from staylake.operators.joins import lookup
 from staylake.sources.folders import stored
 
@@ -32,8 +32,6 @@ _MATCHES = (
     "doc_id long, row_id long, row_hash long, "
     "item_id long, similarity double, distance int, first_word int, n_words int"
 )
-_BLOCKS, _BLOCK_BITS = 4, 16
-_LONGEST_WORD = 16
 _PRESENCE_BITS = 24
 _WINDOWS_AT_ONCE = 4096
 
@@ -71,64 +69,6 @@ def decontaminate(
     return unwrapped(lookup(wrapped(documents, *row_key()), leaks, ROW_KEY, "left_anti"))
 
 
-def within_radius(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
-    """All pairs of places whose fingerprints differ in at most ``radius`` bits, as two rows.
-
-    Such a pair differs in at most ``radius // _BLOCKS`` bits in one of its blocks. The shorter
-    side probes the other's sorted blocks with all values that close to its own.
-    """
-    if len(left) > len(right):
-        return within_radius(right, left, radius)[::-1]
-    flips, found = _flips(radius // _BLOCKS), []
-    for block in range(_BLOCKS):
-        own, other = (side.view(np.uint16)[block::_BLOCKS] for side in (left, right))
-        order = np.argsort(other, kind="stable")
-        is_taken = np.zeros(1 << _BLOCK_BITS, bool)
-        is_taken[other] = True
-        probes = own[:, None] ^ flips
-        asking, flip = np.nonzero(is_taken[probes])
-        first, end = (np.searchsorted(other[order], probes[asking, flip], s) for s in ("left", "right"))
-        ours, theirs = np.repeat(asking, end - first), order[ranges(first, end - first)]
-        is_near = np.bitwise_count(left[ours] ^ right[theirs]) <= radius
-        found.append(ours[is_near] * len(right) + theirs[is_near])
-    return np.stack(np.divmod(np.unique(np.concatenate(found)), max(len(right), 1)))
-
-
-@cache
-def _flips(bits: int) -> np.ndarray:
-    values = np.arange(1 << _BLOCK_BITS).astype(np.uint16)
-    return values[np.bitwise_count(values) <= bits]
-
-
-class WeightedShingles:
-    """The shingles of some texts in order; text n has those from ``bounds[n]`` on."""
-
-    def __init__(self, texts: pa.Array, width: int):
-        words = plain_words(texts)
-        shingles = words.shingles(width)
-        letters = offsets_of(np.minimum(words.lengths, _LONGEST_WORD))
-        self.hashes = shingles.hashes
-        self.weights = (letters[shingles.starts + width] - letters[shingles.starts]).astype(np.int32)
-        self.bounds = np.searchsorted(shingles.owners, np.arange(len(texts) + 1))
-
-    def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The SimHash of each of some ascending windows, from running totals of the bits' votes."""
-        fresh = np.maximum(starts, np.concatenate([[0], ends[:-1]]))
-        used = ranges(fresh, ends - fresh)
-        bits = np.unpackbits(self.hashes[used].view(np.uint8)).reshape(-1, 64).view(np.int8)
-        votes = np.zeros((len(used) + 1, 64), np.int32)
-        np.cumsum((2 * bits - 1) * self.weights[used, None], axis=0, out=votes[1:])
-        totals = votes[np.searchsorted(used, ends)] - votes[np.searchsorted(used, starts)]
-        return np.packbits(totals > 0).view(np.uint64)
-
-    def bag(self, start: int, end: int) -> Counter:
-        """The total weight of each shingle in a window."""
-        bag = Counter()
-        for shingle, weight in zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()):
-            bag[shingle] += weight
-        return bag
-
-
 class _Items:
     """A bounded part of the benchmark, ready to be searched for."""
 

@@ -58,8 +58,8 @@ def find(read: Reader, keys: np.ndarray, record: np.dtype) -> tuple[np.ndarray,
     The function also sends unknown keys to slots. The stored fingerprint turns them away, and does
     so without fail, because no two keys have the same.
     """
-    number, slot = np.dtype("<i8"), _slot_layout(record)
-    sizes = read(number, 8 + 8 * np.arange(read(number, np.array([0]))[0]))
+    slot, depth = _slot_layout(record), int(read(np.dtype("<i8"), np.array([0]))[0])
+    sizes = read(np.dtype([("header", "<i8", (1 + depth,))]), np.array([0]))["header"][0, 1:]
     level_offsets = 8 + 8 * len(sizes) + _WORD.itemsize * offsets_of(sizes)
     fingerprints, slot_of = mix(keys), np.full(len(keys), -1)
     for level, size in enumerate(sizes):

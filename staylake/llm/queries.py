@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.llm.corpus import read_table
+from staylake.functions.sql import literal, named
+from staylake.llm import warc
+from staylake.llm.corpus import ids_and_texts, read_table
 from staylake.llm.decontamination import find_contamination
 from staylake.llm.jaccard_join import near_duplicate_groups
+from staylake.llm.line_dedup import dedup_lines
 from staylake.llm.packing import pack_documents
+from staylake.llm.quality_rules import judge_quality
+from staylake.llm.secret_scan import BASE_KINDS, scan_secrets
+from staylake.llm.substring_dedup import remove_repeats
 from staylake.llm.token_store import write_token_store
 from staylake.llm.tokens import Vocabulary
-from staylake.sources.folders import working_folder
+from staylake.sources.folders import stored, working_folder
 
 
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
@@ -27,6 +33,15 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer: str | None = None
     return pack_documents(read_table(spark, source, "documents"), Vocabulary.load(spark, tokenizer))
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that the corpus repeats."""
+    figures = named(
+        n_removed="n_bytes - length(kept)", n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)"
+    )
+    cut = remove_repeats(read_table(spark, source, "documents"), min_bytes=200)
+    return cut.select("doc_id", "n_bytes", *figures)
+
+
 def token_store_round_trip(
     spark: SparkSession, source: str, folder: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
@@ -35,3 +50,37 @@ def token_store_round_trip(
     store = write_token_store(documents, folder or working_folder(spark), vocabulary)
     fetched = store.read(store.locate(documents).union(store.unindexed(spark)))
     return fetched.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without the runs of lines that occur earlier in the corpus."""
+    rows = dedup_lines(read_table(spark, source, "documents").select("doc_id", "text"))
+    runs = "bigint(size(removed_runs)) AS n_runs_removed"
+    return rows.selectExpr("doc_id", "n_lines", "n_lines_removed", runs, "text")
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's quality figures, its cleaned text, and whether it is kept."""
+    return judge_quality(ids_and_texts(read_table(spark, source, "documents"))).drop("text")
+
+
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def joined(secrets: str) -> str:
+        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    base = f"filter(secrets, s -> array_contains({literal(BASE_KINDS)}, s.kind))"
+    counts = {f"n_{k}": f"bigint(size(filter(secrets, s -> s.kind = '{k}')))" for k in BASE_KINDS}
+    columns = named(**counts, base_sha256=f"sha2({joined(base)}, 256)", spans=joined("secrets"))
+    documents = ids_and_texts(read_table(spark, source, "documents"))
+    return scan_secrets(documents).select("doc_id", *columns)
+
+
+def warc_round_trip(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Archive the pages with repeated payloads as revisits, and describe what is read back."""
+    files = warc.write_warc(read_table(spark, source, "pages"), folder or working_folder(spark))
+    figures = named(payload_bytes="bigint(length(payload))", payload_digest="sha2(payload, 256)")
+    found = stored(warc.captures(warc.read_warc(files)).select("*", *figures).drop("payload"))
+    resolved = warc.resolve_revisits(found, "payload_bytes", "payload_digest")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
