@@ -15,6 +15,7 @@ from staylake.operators.joins import lookup
 from staylake.sources.folders import Scratch, stored
 
 _LINES = r"split(text, '\n', -1)"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def dedup_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
@@ -41,8 +42,9 @@ def dedup_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -
 def drop_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Like ``dedup_lines``, but without the figures and without the rows that it leaves blank."""
     marked = _with_runs(documents, min_lines, min_chars)
-    edited = marked.select("row", "runs", F.explode(F.array(_remaining_text())).alias("remaining"))
-    return unwrapped(edited.where(r"size(runs) = 0 OR remaining RLIKE r'\S'"), text=F.col("remaining"))
+    # Behind a generator, the remaining text is not computed a second time for the filter.
+    edited = marked.select("row", "runs", F.explode(F.array(_remaining_text())).alias("text"))
+    return unwrapped(edited.where(r"size(runs) = 0 OR text RLIKE r'\S'"), text=F.col("text"))
 
 
 def _with_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -77,32 +79,30 @@ def _line_ids(documents: DataFrame) -> DataFrame:
 
 def _later_copies(order: SuffixArray) -> DataFrame:
     """The place and length of every copy of a run but the earliest."""
-    entries = order.entries.where("first.need IS NOT NULL").selectExpr(
-        "*", "IF(lcp < first.need, rank, NULL) AS opening", f"rank DIV {order.band} AS band"
+    entries = order.entries.selectExpr("*", "explode(first.depths) AS depth").selectExpr(
+        "*", "IF(lcp < depth, rank, NULL) AS opening", f"rank DIV {order.band} AS band"
     )
-    earlier = "ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (
-        entries.groupBy("band")
-        .agg(*named(last="max(opening)"))
-        .selectExpr("band", f"max(last) OVER ({earlier}) AS carried")
-    )
-    interval = "coalesce(max(opening) OVER (PARTITION BY band ORDER BY rank), carried) AS opened_at"
-    members = entries.join(carried, "band").selectExpr("*", interval)
+    carried = f"max(last) OVER (PARTITION BY depth ORDER BY band {_EARLIER_ROWS}) AS carried"
+    bands = entries.groupBy("depth", "band").agg(*named(last="max(opening)"))
+    opened = "max(opening) OVER (PARTITION BY depth, band ORDER BY rank)"
+    members = entries.join(bands.selectExpr("depth", "band", carried), ["depth", "band"])
+    members = members.selectExpr("*", f"coalesce({opened}, carried) AS opened_at")
     figures = named(
         copies="sum(copies)",
         original=f"min(struct({listed(f'first.{name}' for name in PLACE)}))",
         n_lines="min(IF(opening IS NULL, lcp, first.rest))",
     )
-    intervals = members.groupBy("opened_at").agg(*figures).where("copies > 1")
-    repeats = lookup(members.select("rank", "opened_at"), intervals, "opened_at", "inner")
-    copies = lookup(order.suffixes, repeats, "rank", "inner", f"struct({listed(PLACE)}) != original")
-    return copies.select(*PLACE, "n_lines")
+    interval = ["depth", "opened_at"]
+    intervals = members.groupBy(interval).agg(*figures).where("copies > 1")
+    repeats = lookup(members.select("rank", *interval), intervals, interval, "inner")
+    is_later = f"struct({listed(PLACE)}) != original"
+    return lookup(order.suffixes, repeats, "rank", "inner", is_later).select(*PLACE, "n_lines")
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     """Per document the ``runs`` that its copies cover, with touching ones joined."""
     in_order = f"PARTITION BY {listed(ROW_KEY)} ORDER BY pos"
-    covered = f"max(pos + n_lines) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    covered = f"max(pos + n_lines) OVER ({in_order} {_EARLIER_ROWS})"
     return (
         copies.selectExpr("*", f"IF(pos <= {covered}, NULL, pos) AS opening")
         .selectExpr("*", f"max(opening) OVER ({in_order}) AS first_line")

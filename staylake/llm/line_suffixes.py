@@ -31,11 +31,14 @@ _STRETCH = f"{_DOCUMENT}, stretch"
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """The ``suffixes`` with their ranks, which equal ones share, and one of the ``entries`` per rank.
+    """The ``suffixes`` with their ranks, which equal ones share, and ``entries``, one per rank.
 
     An entry has the number of its ``copies``, the ``first`` of them, and as ``lcp`` the number of
-    lines that it has in common with the entry before. A suffix has ``rest`` lines, of which the
-    first ``need`` make the shortest run that counts, if any do. A ``band`` has so many ranks.
+    lines that it has in common with the entry before. A ``band`` has so many ranks.
+
+    A suffix has ``rest`` lines. Its ``depths`` are the lengths of its beginnings that just count
+    as a run, and would not without their first or without their last line. Any longer run is
+    covered by such ones, and there are at most two of them per line of the corpus.
     """
 
     suffixes: DataFrame
@@ -66,11 +69,14 @@ def _in_stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame
         enough=f"greatest(count(*) OVER ({_STRETCH} ORDER BY offset {within}), {min_lines})",
     )
     need = f"IF(chars_left >= {min_chars} AND rest >= enough, int(enough), NULL) AS need"
+    longest = f"greatest(need, coalesce(lead(need) OVER ({_STRETCH} ORDER BY pos), rest))"
+    columns = named(depths=f"sequence(need, {longest})", names="array(rank)")
     return (
         lines.selectExpr("*", f"pos - row_number() OVER ({_DOCUMENT} ORDER BY pos) AS stretch")
         .selectExpr("*", f"sum(chars) OVER ({_STRETCH} ORDER BY pos) - chars AS offset")
         .select("*", *measures)
-        .selectExpr(*PLACE, "stretch", "rest", need, "rank", "size", "array(rank) AS names")
+        .selectExpr("*", need)
+        .select(*PLACE, "stretch", "rest", "rank", "size", *columns)
     )
 
 
@@ -90,11 +96,11 @@ def _doubled(suffixes: DataFrame, band: int, scratch: Scratch) -> DataFrame:
         finished.append(paired.where("NOT is_open"))
         still_open = paired.where("is_open")
         if still_open.isEmpty():
-            return union_all(finished).select(*PLACE, "rest", "need", "rank", "names")
+            return union_all(finished).select(*PLACE, "rest", "depths", "rank", "names")
         pairs = paired.where("next IS NOT NULL").groupBy("rank", "size", "next")
         ranks = _split_groups(pairs.agg(*named(members="count(*)")), f"next DIV {band}")
         joined = lookup(still_open, ranks, ["rank", "next"])
-        suffixes = joined.select(*PLACE, "stretch", "rest", "need", *renamed)
+        suffixes = joined.select(*PLACE, "stretch", "rest", "depths", *renamed)
 
 
 def _split_groups(counts: DataFrame, band: str) -> DataFrame:
@@ -112,7 +118,7 @@ def _split_groups(counts: DataFrame, band: str) -> DataFrame:
 
 
 def _entries(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
-    suffix = f"struct({listed(PLACE)}, rest, need, names)"
+    suffix = f"struct({listed(PLACE)}, rest, depths, names)"
     entries = suffixes.groupBy("rank").agg(*named(copies="count(*)", first=f"min({suffix})"))
     entries = scratch.keep(entries)
     previous = entries.selectExpr("rank + copies AS rank", "first AS a")
