@@ -10,11 +10,12 @@ from pyarrow.fs import FileSystem
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe=":/@"))
+    uri = f"file:{location}" if location.startswith("/") else location
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
 def open_file(location: str) -> pa.NativeFile:
-    """Open a file, named with its scheme, for reading at any offset."""
+    """Open a file, named by an absolute path or a URI, for reading at any offset."""
     file_system, path = _locate(location)
     return file_system.open_input_file(path)
 

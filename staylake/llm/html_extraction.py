@@ -47,7 +47,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
 
     def extract(html: pa.Array) -> Columns:
         parsed = Pages(html.to_pylist())
-        content = marginals(parsed.trees, parsed.features(), model.weights)
+        content = marginals(parsed.trees, parsed.features(), model.weights).round(6)
         texts = parsed.joined(content > 0.5)
         certainty = np.minimum.reduceat(np.maximum(content, 1 - content), parsed.bounds[:-1])
         return [texts, list(map(len, texts)), certainty.round(4)]
