@@ -1,24 +1,41 @@
 """History jobs over the change feeds of a source folder."""
 
+import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylake.history import hosts, listings
 from staylake.history.versions import (
+    HISTORIES,
     HOST_HISTORY,
     LISTING_HISTORY,
+    BackdatedRunError,
     Tracking,
     rebuild_history,
     take_snapshot,
 )
 from staylake.models.staging import read_latest
+from staylake.operators.frames import small_frame, union_all
+from staylake.operators.merge import replace_groups
 from staylake.schemas import BOOKINGS
+from staylake.session import concurrently
 from staylake.sources.raw import arrived_before, read_feed
 from staylake.sources.warehouse import Warehouse, store
 
+logger = logging.getLogger(__name__)
+
 SNAPSHOT_DATES = (date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1))
+# The last of these runs is back-dated.
+SNAPSHOT_TIMES = (
+    datetime(2024, 12, 28),
+    datetime(2024, 12, 28, 8),
+    datetime(2024, 12, 28, 20),
+    datetime(2025, 1, 1),
+    datetime(2024, 12, 28, 12),
+)
 MID_YEAR = date(2024, 6, 30)
 
 
@@ -34,7 +51,8 @@ def _snapshots(
     feed = read_feed(warehouse.spark, source, tracking.entity)
     for run_date, until in zip(run_dates, [*run_dates[:-1], None]):
         take_snapshot(table, arrived_before(feed, until), tracking, run_date)
-    return table.read().drop("version_id")
+    days = {name: F.to_date(name) for name in ("valid_from", "valid_to")}
+    return table.read().withColumns(days).drop("version_id")
 
 
 def snap_listings(
@@ -57,6 +75,42 @@ def snap_hosts(
     return _snapshots(Warehouse.at(spark, warehouse), source, HOST_HISTORY, run_dates)
 
 
+def snap_by_run_time(
+    spark: SparkSession,
+    source: str,
+    run_times: Sequence[datetime] = SNAPSHOT_TIMES,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """The tracked columns of both histories after snapshots at any times, several a day or not.
+
+    A run sees what had arrived by its time, and the latest run everything. A back-dated run is
+    refused; the report ``snapshot_runs`` tells what became of each.
+    """
+    target = Warehouse.at(spark, warehouse)
+
+    def extend(tracking: Tracking) -> tuple[DataFrame, list[tuple]]:
+        table, entity = target.table(tracking.snapshot_table), tracking.key.removesuffix("_id")
+        feed, outcomes = read_feed(spark, source, tracking.entity), []
+        for run_time in run_times:
+            seen = feed if run_time == max(run_times) else arrived_before(feed, run_time)
+            try:
+                take_snapshot(table, seen, tracking, run_time)
+                outcomes.append((entity, run_time, "taken"))
+            except BackdatedRunError as refusal:
+                logger.warning("A snapshot was refused: %s", refusal)
+                outcomes.append((entity, run_time, "refused"))
+        names = (f"'{entity}' AS entity", f"{tracking.key} AS entity_id")
+        return table.read().selectExpr(*names, *tracking.tracked, *period), outcomes
+
+    period = ("ingestion_date", "valid_from", "valid_to", "is_current")
+    histories, outcomes = zip(*concurrently(spark, extend, HISTORIES))
+    schema = "entity string, run_time timestamp_ntz, outcome string"
+    runs = small_frame(spark, [run for own in outcomes for run in own], schema)
+    replace_groups(target.report("snapshot_runs"), runs.distinct(), ["entity", "run_time"])
+    tracked = (name for tracking in HISTORIES for name in tracking.tracked)
+    return union_all(histories).select("entity", "entity_id", *tracked, *period)
+
+
 def rebuild_listing_history(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:

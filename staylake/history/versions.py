@@ -5,16 +5,19 @@ Versions keep the delivered text, and changes are judged on that text, so '100'
 ``valid_to``. Every key has exactly one open version, and nothing is ever deleted.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.conversions import to_day
-from staylake.functions.sql import listed, literal
+from staylake.functions.sql import listed
 from staylake.operators.latest import latest
+from staylake.operators.merge import compacted
 from staylake.schemas import HOSTS, LISTINGS, Entity
+from staylake.sources.raw import moment
 from staylake.sources.table import Table, with_load_time
 
 
@@ -46,64 +49,83 @@ HOST_HISTORY = Tracking(HOSTS, ("superhost", "response_rate", "acceptance_rate",
 HISTORIES = (LISTING_HISTORY, HOST_HISTORY)
 
 
-def take_snapshot(table: Table, deliveries: DataFrame, tracking: Tracking, run_date: date) -> None:
-    """Extend a stored history by what the latest delivery of each key shows on ``run_date``.
+class BackdatedRunError(ValueError):
+    """A snapshot was to be taken before the last one, which would rewrite history."""
 
-    Each version gets a ``version_id`` that other tables can refer to. Open versions lie in files
-    of their own, so closed ones are neither read nor rewritten. A second run on the same day
-    corrects the versions opened on that day, and a run for a day before the last does nothing.
+
+def take_snapshot(table: Table, deliveries: DataFrame, tracking: Tracking, run_time: date) -> None:
+    """Extend a stored history by what the latest delivery of each key shows at ``run_time``.
+
+    That is a time, or a day that stands for its midnight. Every change opens a version, even in
+    a second run at the very same time. Each version gets a ``version_id`` that other tables can
+    refer to. Open versions lie in files of their own, so closed ones are neither read nor
+    rewritten. Repeating an earlier run does nothing, and any other earlier time is refused.
     """
-    stored = table.version()
-    if run_date.isoformat() < stored.notes.get("run_date", ""):
-        return
-    seen = _as_new_versions(deliveries, tracking, run_date)
+    stored, now = table.version(), _without_zone(run_time).isoformat()
+    earlier_runs = stored.notes.get("run_times", [])
+    if earlier_runs and now < earlier_runs[-1]:
+        if now in earlier_runs:
+            return
+        raise BackdatedRunError(f"{table.location} was extended at {earlier_runs[-1]}, after {now}.")
+    seen = _as_new_versions(deliveries, tracking, now, earlier_runs.count(now))
     if stored.files is None:
-        files = now_open = table.write(seen)
+        files = table.write(seen)
     else:
-        were_open = stored.files.at(stored.notes["open_files"])
-        now_open = table.write(_updated(table.scan(were_open), with_load_time(seen), tracking))
-        closed = _closed(table.read(were_open), table.read(now_open), tracking.key, run_date)
-        files = table.without(stored.files, were_open).plus(now_open).plus(table.write(closed))
-    table.publish(files, stored, run_date=run_date.isoformat(), open_files=sorted(now_open.paths))
+        *closed_paths, open_path = stored.files.paths
+        were_open = table.scan(stored.files.at([open_path]))
+        now_open = table.write(_updated(were_open, with_load_time(seen), tracking))
+        closed = table.write(_closed(were_open, table.read(now_open), now))
+        files = compacted(table, stored.files.at(closed_paths).plus(closed)).plus(now_open)
+    table.publish(files, stored, run_times=[*earlier_runs, now])
 
 
-def rebuild_history(deliveries: DataFrame, tracking: Tracking) -> DataFrame:
+def rebuild_history(
+    deliveries: DataFrame, tracking: Tracking, also: Sequence[str] = ()
+) -> DataFrame:
     """The whole day-by-day history at once. Late deliveries take their place by their own date.
 
-    A key's window holds one row per day at most, however many deliveries it has.
+    A version keeps the further columns named in ``also``. A key's window holds one row per day
+    at most, however many deliveries it has.
     """
     timeline = f"OVER (PARTITION BY {tracking.key} ORDER BY day)"
     tracked = f"struct({listed(tracking.tracked)})"
     return (
-        daily_states(deliveries, tracking)
+        daily_states(deliveries, tracking, also)
         .selectExpr("*", f"{tracked} <=> lag({tracked}) {timeline} AS _same")
         .where("NOT _same")
-        .selectExpr(*tracking.columns, "day AS valid_from", f"lead(day) {timeline} AS valid_to")
+        .selectExpr("*", "day AS valid_from", f"lead(day) {timeline} AS valid_to")
         .selectExpr("*", "valid_to IS NULL AS is_current")
+        .select(*tracking.columns, "valid_from", "valid_to", "is_current", *also)
     )
 
 
-def daily_states(deliveries: DataFrame, tracking: Tracking) -> DataFrame:
+def daily_states(deliveries: DataFrame, tracking: Tracking, also: Sequence[str] = ()) -> DataFrame:
     """The latest delivery of each key on each ``day``; those without a readable day are ignored."""
-    dated = _dated(deliveries, tracking).where("day IS NOT NULL")
+    dated = _dated(deliveries, tracking, also).where("day IS NOT NULL")
     return latest(dated, [tracking.key, "day"], recency=["arrived_at"])
 
 
-def _dated(deliveries: DataFrame, tracking: Tracking) -> DataFrame:
+def _dated(deliveries: DataFrame, tracking: Tracking, also: Sequence[str] = ()) -> DataFrame:
     """The deliveries that have a key, with the ``day`` that their folder stands for."""
-    columns = [*tracking.entity.raw_schema.names, f"{to_day('ingestion_date')} AS day"]
+    columns = [*tracking.entity.raw_schema.names, f"{to_day('ingestion_date')} AS day", *also]
     return deliveries.where(f"{tracking.key} IS NOT NULL").selectExpr(*columns)
 
 
-def _as_new_versions(deliveries: DataFrame, tracking: Tracking, run_date: date) -> DataFrame:
+def _without_zone(run_time: date) -> datetime:
+    if not isinstance(run_time, datetime):
+        return datetime.combine(run_time, time())
+    return run_time.astimezone(UTC).replace(tzinfo=None) if run_time.tzinfo else run_time
+
+
+def _as_new_versions(deliveries: DataFrame, tracking: Tracking, now: str, repeat: int) -> DataFrame:
     """The version that the latest delivery of each key would open."""
     newest = latest(_dated(deliveries, tracking), tracking.key, recency=["day", "arrived_at"])
     return newest.selectExpr(
         *tracking.columns,
-        f"{literal(run_date)} AS valid_from",
-        "date(NULL) AS valid_to",
+        f"{moment(now)} AS valid_from",
+        "cast(NULL AS timestamp_ntz) AS valid_to",
         "true AS is_current",
-        f"md5({tracking.key} || '|{run_date}') AS version_id",
+        f"md5({tracking.key} || '|{now}|{repeat}') AS version_id",
     )
 
 
@@ -116,8 +138,7 @@ def _updated(were_open: DataFrame, seen: DataFrame, tracking: Tracking) -> DataF
     return old.join(new, tracking.key, "full").selectExpr(chosen).select("version.*")
 
 
-def _closed(were_open: DataFrame, now_open: DataFrame, key: str, run_date: date) -> DataFrame:
-    """The versions of earlier days that have got a successor, with their end."""
-    successors = now_open.where(f"valid_from = {literal(run_date)}")
-    ended = were_open.where(f"valid_from < {literal(run_date)}").join(successors, key, "left_semi")
-    return ended.withColumns({"valid_to": F.lit(run_date), "is_current": F.lit(False)})
+def _closed(were_open: DataFrame, now_open: DataFrame, now: str) -> DataFrame:
+    """The versions that have got a successor, with their end."""
+    ended = were_open.join(now_open, "version_id", "left_anti").select(were_open.columns)
+    return ended.withColumns({"valid_to": F.expr(moment(now)), "is_current": F.lit(False)})

@@ -1,5 +1,8 @@
 """The append-only Bronze layer, into which each landed file is loaded exactly once."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,12 +16,12 @@ from staylake.ingest.landing import (
     rejected_rows,
     split_records,
 )
-from staylake.operators.frames import small_frame
-from staylake.operators.merge import compact_if_due
+from staylake.operators.frames import small_frame, union_all
+from staylake.operators.merge import compacted
 from staylake.schemas import ENTITIES, Entity
 from staylake.session import side_by_side
 from staylake.sources.folders import Ledger, Scratch
-from staylake.sources.raw import RawReader, read_raw
+from staylake.sources.raw import RawReader, arrived_before
 from staylake.sources.warehouse import Warehouse
 
 _REJECTED = "rejected_records"
@@ -41,14 +44,19 @@ class Bronze:
     def load(self, files: DataFrame, by_name: bool = False) -> None:
         """Load those files whose path the log does not hold yet.
 
-        ``by_name`` also takes files whose columns are reordered or that have further ones.
+        ``by_name`` also takes files whose columns are reordered or that have further ones, and
+        tries again every path that has not loaded. The log keeps each path's last outcome.
         """
-        compact_if_due(self._log)
-        logged, new_files = self._log.version(), distinct_files(files)
+        logged = self._log.version()
         if logged.files:
-            new_files = new_files.join(self._log.read(logged.files), "path", "left_anti")
+            log = self._log.read(logged.files)
+            settled = log.where("status = 'loaded'") if by_name else log
+            tried = split_records(distinct_files(files.join(settled, "path", "left_anti")), by_name)
+            news = tried.join(log, ["path", "status"], "left_anti") if by_name else tried
+        else:
+            news = split_records(distinct_files(files), by_name)
         with Scratch(self._spark) as scratch:
-            records = scratch.keep(split_records(new_files, by_name), "entity")
+            records = scratch.keep(news, "entity")
             if logged.files and records.isEmpty():
                 return
             load = self._take_load_number()
@@ -60,28 +68,30 @@ class Bronze:
             )
         stopped_since = range(logged.notes.get("last_load", 0) + 1, load)
         stopped = [*logged.notes.get("stopped_loads", []), *stopped_since]
-        self._log.add_files(log_entries, logged, last_load=load, stopped_loads=stopped)
-
-    def read(self, entity: Entity) -> DataFrame:
-        """All loaded rows of an entity: ``source_path`` and the raw table's columns."""
-        return self._read(entity.raw_table, f"source_path string, {entity.raw_schema.toDDL()}")
-
-    def reader(self, source: str | None = None) -> RawReader:
-        """A reader of the loaded rows, together with the raw tables of a source folder if given."""
-
-        def read(entity: Entity) -> DataFrame:
-            if source is None:
-                return self.read(entity).drop("source_path")
-            earlier = read_raw(self._spark, source, entity)
-            if not self._log.exists():
-                return earlier
-            return earlier.unionByName(self.read(entity).drop("source_path"))
-
-        return read
+        outcomes = replace(log_entries, key=("path",))
+        outcomes = compacted(self._log, logged.files.plus(outcomes)) if logged.files else outcomes
+        self._log.publish(outcomes, logged, last_load=load, stopped_loads=stopped)
+
+    def read(self, entity: Entity, loads: range | None = None) -> DataFrame:
+        """An entity's rows from all loads or some: ``source_path`` and the raw table's columns."""
+        rows = self._read(entity.raw_table, f"source_path string, {entity.raw_schema.toDDL()}")
+        if loads is not None:
+            rows = rows.where(f"load >= {loads.start} AND load < {loads.stop}")
+        return rows.drop("load")
+
+    def reader(self, source: str | None = None, until: date | None = None) -> RawReader:
+        """A reader of the rows loaded so far, and of the raw tables of a source folder if given."""
+        last_load = self._log.note("last_load", 0)
+        return _BronzeReader(self._spark, source, until, bronze=self, last_load=last_load)
 
     def rejected_records(self) -> DataFrame:
-        """Every record that was refused, as it was written, with its file and the reason."""
-        return self._read(_REJECTED, _REJECTED_COLUMNS)
+        """The records that their files' last attempts refused, as written, with the reason."""
+        refused = self._read(_REJECTED, _REJECTED_COLUMNS).drop("load")
+        if not self._log.exists():
+            return refused
+        rescued = self.file_log().where("status != 'bad_header'")
+        rescued = rescued.selectExpr("path", "'bad_header' AS reason")
+        return refused.join(rescued, ["path", "reason"], "left_anti").select(refused.columns)
 
     def file_log(self) -> DataFrame:
         """One row per file ever seen: its status, its header and its numbers of records."""
@@ -105,13 +115,41 @@ class Bronze:
         writer.parquet(f"{self._root}/{_REJECTED}", mode="append")
 
     def _read(self, table: str, columns: str) -> DataFrame:
-        notes = self._log.version().notes
+        notes, columns = self._log.version().notes, f"{columns}, load int"
         if "last_load" not in notes:
             return small_frame(self._spark, [], columns)
         load = F.col("load")
         return (
-            self._spark.read.schema(f"{columns}, load int")
+            self._spark.read.schema(columns)
             .parquet(f"{self._root}/{table}")
             .where((load <= notes["last_load"]) & ~load.isin(notes["stopped_loads"]))
             .selectExpr(*StructType.fromDDL(columns).names)
         )
+
+
+@dataclass(frozen=True, kw_only=True)
+class _BronzeReader(RawReader):
+    """Adds the loads up to a fixed one to a source folder's rows."""
+
+    bronze: Bronze
+    last_load: int
+
+    def __call__(self, entity: Entity) -> DataFrame:
+        if self.source is None:
+            return self._loaded_after(entity, 0)
+        earlier = super().__call__(entity)
+        return earlier.unionByName(self._loaded_after(entity, 0)) if self.last_load else earlier
+
+    def position(self) -> dict:
+        return super().position() | {"load": self.last_load}
+
+    def since(self, entity: Entity, position: dict, new_files: Sequence[str]) -> DataFrame | None:
+        others = super().since(entity, position, new_files)
+        if position.get("load", 0) == self.last_load:
+            return others
+        loaded = self._loaded_after(entity, position.get("load", 0))
+        return loaded if others is None else union_all([others, loaded])
+
+    def _loaded_after(self, entity: Entity, load: int) -> DataFrame:
+        rows = self.bronze.read(entity, range(load + 1, self.last_load + 1))
+        return arrived_before(rows.drop("source_path"), self.until)

@@ -14,6 +14,7 @@ from staylake.sources.raw import ANY_AGE, MAX_BATCH_BYTES, table_location
 
 NOTICE_TABLE = "landing_files"
 NOTICE_SCHEMA = "path string, arrived_at timestamp_ntz, content string"
+MAX_FILE_BYTES = 256 << 20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _ENTITY_NAMES = "|".join(entity.name for entity in ENTITIES)
@@ -26,20 +27,27 @@ def read_notices(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.schema(NOTICE_SCHEMA).parquet(table_location(source, NOTICE_TABLE))
 
 
-def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, streaming: bool = False, max_file_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
     """The UTF-8 files below a landing folder, once or as a stream of new ones.
 
-    A file is one value, so it has to fit into a task's memory.
+    A file is one value, so it has to fit into a task's memory. A larger one is not opened and has
+    no content, for which a load logs it as 'too_large'; ``read_in_place`` can read it.
     """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile")
     files = reader.schema(_FILE_SCHEMA).load(
         folder, recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=ANY_AGE
     )
-    return files.selectExpr(
-        f"substr(path, {len(qualified(spark, folder)) + 2}) AS path",
-        "cast(modificationTime AS timestamp_ntz) AS arrived_at",
-        "string(content) AS content",
+    described = named(
+        path=f"substr(path, {len(qualified(spark, folder)) + 2})",
+        arrived_at="cast(modificationTime AS timestamp_ntz)",
     )
+    fitting, too_large = (
+        files.where(f"length {compared} {max_file_bytes}").select(*described, *named(content=text))
+        for compared, text in (("<=", "string(content)"), (">", "string(NULL)"))
+    )
+    return fitting.union(too_large)
 
 
 def read_in_place(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
@@ -99,8 +107,8 @@ def split_records(files: DataFrame, by_name: bool = False) -> DataFrame:
         fields = "transform(positions, position -> element_at(fields, position))"
     layout = named(
         status=f"""CASE
-            WHEN entity IS NULL THEN 'ignored' WHEN header IS NULL THEN 'empty'
-            WHEN {header_fits} THEN 'loaded' ELSE 'bad_header'
+            WHEN entity IS NULL THEN 'ignored' WHEN content IS NULL THEN 'too_large'
+            WHEN header IS NULL THEN 'empty' WHEN {header_fits} THEN 'loaded' ELSE 'bad_header'
         END""",
         width="size(header)",
         positions="transform(declared, name -> int(array_position(header, name)))",

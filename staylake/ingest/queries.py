@@ -1,12 +1,18 @@
 """Jobs over the ``landing_files`` table of a source folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylake.ingest.bronze import Bronze
 from staylake.ingest.landing import header_catalog, read_entity, read_notices
-from staylake.schemas import REVIEWS
+from staylake.operators.frames import union_all
+from staylake.schemas import ENTITIES, REVIEWS
 from staylake.sources.warehouse import Warehouse
 
+OUTAGE = (date(2025, 1, 10), date(2025, 1, 12))
+
 
 def _load(warehouse: Warehouse, source: str, by_name: bool) -> DataFrame:
     bronze = Bronze(warehouse)
@@ -28,6 +34,32 @@ def ingest_by_column_name(
     return _load(Warehouse.at(spark, warehouse), source, by_name=True)
 
 
+def ingest_missed_files(
+    spark: SparkSession,
+    source: str,
+    outage: tuple[date, date] = OUTAGE,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """A strict load that misses the files of some days, then a refresh that loads by column name.
+
+    Gives each file's first and last outcome, and the smallest id that Bronze holds from it.
+    """
+    bronze, files = Bronze(Warehouse.at(spark, warehouse)), read_notices(spark, source)
+    bronze.load(files.where(~F.to_date("arrived_at").between(*outage)))
+    first = bronze.file_log().selectExpr("path", "status AS first_status")
+    bronze.load(files, by_name=True)
+    ids = (bronze.read(entity).select("source_path", entity.key) for entity in ENTITIES)
+    smallest = union_all(rows.toDF("path", "id") for rows in ids).groupBy("path")
+    outcome = ["first_status", "status", "rows_loaded", "rows_rejected"]
+    return (
+        bronze.file_log()
+        .join(first, "path", "left")
+        .join(smallest.agg(F.min("id").alias("smallest_id")), "path", "left")
+        .fillna("missed", "first_status")
+        .select("path", "entity", *outcome, "smallest_id")
+    )
+
+
 def read_review_files(spark: SparkSession, source: str) -> DataFrame:
     """The records of the landed review files, with their free text intact."""
     return read_entity(read_notices(spark, source), REVIEWS).drop("arrived_at")

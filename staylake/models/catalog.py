@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.models import intermediate, performance, revenue, staging
 from staylake.schemas import ENTITIES
-from staylake.sources.raw import RawReader, raw_reader
+from staylake.sources.folders import stored
+from staylake.sources.raw import RawReader
 
 RAW_TABLES = {entity.raw_table: entity for entity in ENTITIES}
 MODEL_STEPS = ("staging", "intermediate", "marts")
@@ -99,7 +100,7 @@ def with_downstream(changed: Iterable[str]) -> list[str]:
 
 
 class Models:
-    """The raw tables and all models by name, as lazy frames. Nothing is stored.
+    """The raw tables and all models by name, as lazy frames.
 
     A query over them reads only the tables and columns that its result needs.
     """
@@ -113,6 +114,10 @@ class Models:
             self._frames[name] = self._define(name)
         return self._frames[name]
 
+    def keep(self, name: str, *columns: str) -> None:
+        """Compute some columns of a model once, for all models that are asked for from now on."""
+        self._frames[name] = stored(self[name].select(*columns))
+
     def inputs_of(self, name: str) -> list[DataFrame]:
         """The frames that a model is declared to read."""
         return [self[source] for source in MODELS[name].inputs]
@@ -126,7 +131,7 @@ class Models:
 
 def read_models(spark: SparkSession, source: str, until: date | None = None) -> Models:
     """The models over a source folder's raw rows: all of them, or those from before a day."""
-    return Models(raw_reader(spark, source, until))
+    return Models(RawReader(spark, source, until))
 
 
 def read_deduplicated_hosts(

@@ -6,7 +6,6 @@ from staylake.functions.measures import IS_EARNING, mean, or_zero, total_amount
 from staylake.functions.sql import named
 from staylake.operators.joins import lookup
 from staylake.operators.latest import latest
-from staylake.operators.merge import Layout
 from staylake.schemas import RATINGS, SUB_RATINGS
 
 ENRICHED_COLUMNS = [
@@ -29,12 +28,6 @@ ENRICHED_COLUMNS = [
     "ingestion_date",
 ]
 
-# A booking is sent again while it is open, and seldom once it is settled or old.
-BOOKING_LAYOUT = Layout(
-    volatile="(booking_status IN ('completed', 'cancelled')) IS NOT TRUE",
-    cluster_by="ingestion_date",
-)
-
 OFFER_COLUMNS = [
     "neighbourhood",
     "city",

@@ -1,81 +1,28 @@
-"""Keyed changes to stored tables that rewrite only the files they touch.
+"""Keyed changes to stored tables that cost what the batch costs.
 
-Finding those files reads nothing but the table's key. The rewrite then joins only with the keys
-that were found, which are usually few enough for Spark to broadcast.
+A merge writes its batch as one more folder, whose rows take the place of earlier ones when the
+table is read. It reads nothing that is stored. Once there are many folders, the newest are
+rewritten as one, but only along with folders that they outweigh, so that a row is rewritten a
+logarithmic number of times in all.
 """
 
-from collections.abc import Callable
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staylake.functions.sql import listed
-from staylake.operators.frames import Key, key_columns, union_all
-from staylake.session import side_by_side
-from staylake.sources.folders import Scratch
-from staylake.sources.table import FILE_PATH, Files, Table, Version, with_load_time
+from staylake.operators.frames import Key, key_columns
+from staylake.sources.table import Files, Table, Version
 
-COMPACT_EVERY_VERSIONS = 100
-_SMALL_FILE_BYTES = 16 << 20
+# Up to so many folders are left as they are. No result depends on it.
+MAX_LOOSE_FOLDERS = 8
 
 
 class DuplicateKeyError(ValueError):
     """Rows that must have one row per key hold a key twice."""
 
 
-class Layout(NamedTuple):
-    """How to arrange rows so that later merges touch few files. No result depends on it.
-
-    Attributes:
-        volatile: A SQL condition for the rows that are likely to be replaced. They get own files.
-        cluster_by: A column that tells old rows from recent ones. Rewrites gather rows by it.
-    """
-
-    volatile: str | None = None
-    cluster_by: str | None = None
-
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows with equal ``cluster_by`` together. Spark splits a value that holds many."""
-        return rows.hint("rebalance", self.cluster_by) if self.cluster_by else rows
-
-
-AS_THEY_COME = Layout()
-
-
-class Hits(NamedTuple):
-    """Where a table holds certain keys.
-
-    Attributes:
-        files: The files in which any of them occurs.
-        rows: The rows that have one of them.
-        others: The remaining rows of those files.
-        size: The number of ``rows``.
-    """
-
-    files: Files
-    rows: DataFrame
-    others: DataFrame
-    size: int
-
-
-def find_keys(
-    table: Table, files: Files, keys: DataFrame, scratch: Scratch, among: str = "true"
-) -> Hits:
-    """Look for distinct keys in files of a table, in the rows that meet the condition ``among``.
-
-    The result lasts as long as ``scratch`` does.
-    """
-    located = table.scan(files).where(among).selectExpr(*keys.columns, f"{FILE_PATH} AS _file")
-    found = scratch.keep(located.join(keys, keys.columns, "left_semi"))
-    per_file = dict(found.groupBy("_file").count().collect())
-    stored = table.scan(files.at(per_file))
-    is_hit = [F.expr(among), *(stored[name] == found[name] for name in keys.columns)]
-    rows, others = (stored.join(found, is_hit, how) for how in ("left_semi", "left_anti"))
-    return Hits(files.at(per_file), rows, others, sum(per_file.values()))
-
-
 def require_unique(rows: DataFrame, key: Key, what: str) -> int:
     """The number of rows, after making sure that no key repeats."""
     columns = key_columns(key)
@@ -89,74 +36,58 @@ def require_unique(rows: DataFrame, key: Key, what: str) -> int:
 
 
 def upsert(
-    table: Table, batch: DataFrame, key: Key, layout: Layout = AS_THEY_COME, **notes
+    table: Table, batch: DataFrame | Files, key: Key, afresh: bool = False, **notes
 ) -> Version:
     """Replace the stored rows that share a key with the batch, and insert the batch's other rows.
 
-    A batch that holds a key twice is refused, as either row could win. The new version's notes
-    tell how many rows were ``inserted`` and ``updated``. If the batch is empty and there is nothing
-    new to note, the table stays at its version.
+    The batch may be files that the table has written. If it holds a key twice it is refused, as
+    either row could win. ``afresh`` drops all stored rows. The new version notes how many rows
+    were ``taken``; without any, and with nothing new to note, the table stays at its version.
     """
     base = table.version()
-    # The batch is computed once, into files that become part of the table as they are.
-    incoming = table.write(batch, layout.volatile)
-    keys = table.scan(incoming).select(key_columns(key))
-    count_keys = partial(require_unique, keys, key, f"The batch for {table.location}")
-    if base.files is None:
-        return table.publish(incoming, base, inserted=count_keys(), updated=0, **notes)
-
-    with Scratch(table.spark) as scratch:
-        find = partial(find_keys, table, base.files, keys, scratch)
-        size, hits = side_by_side(table.spark, count_keys, find)
-        if size == 0 and notes.items() <= base.notes.items():
+    incoming = batch if isinstance(batch, Files) else table.write(batch)
+    taken = require_unique(table.scan(incoming), key, f"The batch for {table.location}")
+    files = replace(incoming, key=tuple(key_columns(key)))
+    if base.files and not afresh:
+        if taken == 0 and notes.items() <= base.notes.items():
             return base
-        files = base.files.plus(incoming) if size else base.files
-        if hits.size:
-            rewritten = table.write(layout.gathered(hits.others), layout.volatile)
-            files = table.without(files, hits.files).plus(rewritten)
-    return table.publish(files, base, inserted=size - hits.size, updated=hits.size, **notes)
-
-
-def merge_groups(
-    table: Table,
-    batch: DataFrame,
-    key: str,
-    combine: Callable[[DataFrame], DataFrame],
-    layout: Layout = AS_THEY_COME,
-    among: str = "true",
-    **notes,
-) -> Version:
-    """Recompute the stored rows that have a key of the batch and meet the condition ``among``.
+        files = compacted(table, base.files.plus(files)) if taken else base.files
+    return table.publish(files, base, taken=taken, **notes)
 
-    ``combine`` gets the batch together with those rows, in the batch's columns and with null in
-    any that the table lacks. It returns the rows that are to take their place.
-    """
-    base = table.version()
-    if base.files is None:
-        return table.publish(table.write(combine(batch), layout.volatile), base, **notes)
-    with Scratch(table.spark) as scratch:
-        hits = find_keys(table, base.files, batch.select(key).distinct(), scratch, among)
-        merged = combine(union_all([batch, hits.rows]).selectExpr(*batch.columns))
-        rows = layout.gathered(hits.others).unionByName(with_load_time(merged))
-        return _exchange(table, base, hits.files, table.write(rows, layout.volatile), **notes)
-
-
-def replace_groups(table: Table, rows: DataFrame, keys: DataFrame, **notes) -> Version:
-    """Put ``rows`` in place of all stored rows that have one of the ``keys``, a single column."""
-    (key,) = keys.columns
-    return merge_groups(table, keys, key, lambda _: rows, **notes)
 
+def replace_groups(
+    table: Table, rows: DataFrame | Files, key: Key, order: Sequence[str] = (), **notes
+) -> Version:
+    """Put each key's rows in place of all that are stored for it.
 
-def compact_if_due(table: Table) -> None:
-    """Every so many versions, gather the small files that frequent appends leave."""
+    With ``order``, a key has one row, which replaces only one that is less in those columns.
+    """
     base = table.version()
-    if base.files is None or base.number % COMPACT_EVERY_VERSIONS:
-        return
-    small = table.scan(base.files).where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
-    touched = base.files.at(path for (path,) in small.selectExpr(FILE_PATH).distinct().collect())
-    if len(touched.paths) > 1:
-        _exchange(table, base, touched, table.write(table.scan(touched).hint("rebalance")))
-
-
-def _exchange(table: Table, base: Version, old: Files, new: Files, **notes) -> Version:
-    return table.publish(table.without(base.files, old).plus(new), base, **notes)
+    incoming = rows if isinstance(rows, Files) else table.write(rows)
+    files = replace(incoming, key=tuple(key_columns(key)), order=tuple(order))
+    files = compacted(table, base.files.plus(files)) if base.files else files
+    return table.publish(files, base, **notes)
+
+
+def append(table: Table, rows: DataFrame, **notes) -> Version:
+    """Publish rows beside those that the table holds."""
+    base, files = table.version(), table.write(rows)
+    files = compacted(table, base.files.plus(files)) if base.files else files
+    return table.publish(files, base, **notes)
+
+
+def compacted(table: Table, files: Files) -> Files:
+    """The same rows, with the folders that are due rewritten as one."""
+    settled, due = split_due(table, files)
+    if not due.paths:
+        return files
+    return files.at([*settled.paths, *table.write(table.scan(due).hint("rebalance")).paths])
+
+
+def split_due(table: Table, files: Files) -> tuple[Files, Files]:
+    """The older folders that stay as they are, and the newer ones that should become one."""
+    first = len(files.paths)
+    if first > MAX_LOOSE_FOLDERS:
+        sizes = [table.bytes_in(path) for path in files.paths]
+        first = next((at for at in range(first - 1) if sizes[at] <= sum(sizes[at + 1 :])), first)
+    return files.at(files.paths[:first]), files.at(files.paths[first:])

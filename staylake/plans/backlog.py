@@ -1,13 +1,15 @@
 """Working off a backlog of bookings with one incremental merge per month of arrival."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from staylake.functions.measures import month_label, or_zero, total_amount
-from staylake.functions.sql import literal, named
+from staylake.functions.sql import literal
 from staylake.models.staging import IS_IDENTIFIED_BOOKING, typed_booking_columns
 from staylake.operators.frames import small_frame
+from staylake.operators.merge import append
 from staylake.plans.incremental import merge_new_bookings
 from staylake.session import side_by_side
 from staylake.sources.folders import Scratch
@@ -45,21 +47,17 @@ def replay_months(
                 bookings = backlog.where(f"run_month = '{month}' AND {IS_IDENTIFIED_BOOKING}")
                 known = (rows.where(f"run_month <= '{month}'") for rows in dimensions)
                 merge_new_bookings(table, bookings, *known, month=month)
-            log.append(_log_entry(table), month=month)
+            _log_merge(table, log)
     if not log.exists():
         log.replace(small_frame(log.spark, [], _LOG_SCHEMA))
 
 
-def _log_entry(table: Table) -> DataFrame:
-    """What the table's last merge did, and what the table holds after it."""
-    version = table.version()
-    entry = named(
-        run_month=literal(version.notes["month"]),
-        inserted=f"bigint({version.notes['inserted']})",
-        updated=f"bigint({version.notes['updated']})",
-        table_rows="count(*)",
-        high_water_mark="max(ingestion_date)",
-        rows_without_city="count_if(city IS NULL)",
-        stored_amount_usd=or_zero(total_amount("total_price_usd")),
-    )
-    return table.scan(version.files).agg(*entry)
+def _log_merge(table: Table, log: Table) -> None:
+    """Log what the table's last merge did, from one pass over three of its columns."""
+    notes = table.version().notes
+    totals = ("count(*)", "count_if(city IS NULL)", or_zero(total_amount("total_price_usd")))
+    rows, without_city, amount = table.scan().selectExpr(*totals).first()
+    inserted = rows - log.note("table_rows", 0)
+    mark = notes["mark"] and date.fromisoformat(notes["mark"])
+    entry = (notes["month"], inserted, notes["taken"] - inserted, rows, mark, without_city, amount)
+    append(log, small_frame(log.spark, [entry], _LOG_SCHEMA), month=notes["month"], table_rows=rows)

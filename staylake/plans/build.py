@@ -20,13 +20,17 @@ from staylake.models.catalog import (
 from staylake.operators.frames import small_frame, union_all
 from staylake.operators.latest import latest
 from staylake.operators.merge import require_unique
+from staylake.plans.arrivals import find_arrivals
 from staylake.plans.catch_up import catch_up_bookings, catch_up_listings
 from staylake.plans.incremental import merge_new_bookings, merge_new_listings
 from staylake.schemas import AMOUNT
 from staylake.session import concurrently
 from staylake.sources.raw import RawReader
+from staylake.sources.table import Table
 from staylake.sources.warehouse import Warehouse, expose_view
 
+REVENUE = "total_revenue_usd"
+
 
 class Load(Enum):
     """How the intermediate tables are loaded. Marts are always replaced."""
@@ -41,20 +45,42 @@ class Load(Enum):
     """Merge whatever has arrived since the last run, however late."""
 
 
+class LoadChangeError(ValueError):
+    """A table was built by another load, whose rows this one cannot continue."""
+
+
+# Per intermediate table, its merge by high-water mark and its merge that loses nothing.
 _MERGES = {
-    (Load.INCREMENTAL, "int_bookings_enriched"): merge_new_bookings,
-    (Load.INCREMENTAL, "int_listings_with_metrics"): merge_new_listings,
-    (Load.CATCH_UP, "int_bookings_enriched"): catch_up_bookings,
-    (Load.CATCH_UP, "int_listings_with_metrics"): catch_up_listings,
+    "int_bookings_enriched": (merge_new_bookings, catch_up_bookings),
+    "int_listings_with_metrics": (merge_new_listings, catch_up_listings),
 }
+_MERGING = (Load.INCREMENTAL, Load.CATCH_UP)
 
 
-class Build:
-    """A warehouse's tables by name: staging as views over the raw tables, all else as stored."""
+def load_of(table: Table) -> Load | None:
+    """The load that has built an intermediate table. One that another job has replaced is full."""
+    version = table.version()
+    if version.files is None:
+        return None
+    noted = Load(version.notes.get("load", Load.FULL))
+    return noted if (noted in _MERGING) == bool(version.files.key) else Load.FULL
 
-    def __init__(self, warehouse: Warehouse, read_raw: RawReader, load: Load = Load.FULL):
+
+class Build:
+    """A warehouse's tables by name: staging as views over the raw tables, all else as stored.
+
+    A ``full_refresh`` loads the intermediate tables afresh, and is the only way to change the load.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        read_raw: RawReader,
+        load: Load = Load.FULL,
+        full_refresh: bool = False,
+    ):
         self.warehouse = warehouse
-        self._load = load
+        self._read_raw, self._load, self._full_refresh = read_raw, load, full_refresh
         self._unstored = Models(read_raw)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -74,8 +100,8 @@ class Build:
             expose_view(name, self[name])
         elif model.step == "staging":
             expose_view(name, table.replace(latest(self.compute(name), model.key), **notes))
-        elif merge := _MERGES.get((self._load, name)):
-            merge(table, *(self[source] for source in model.inputs), **notes)
+        elif name in _MERGES:
+            self._load_intermediate(name, table, notes | {"load": self._load.value})
         else:
             table.replace(self.compute(name), **notes)
 
@@ -85,12 +111,12 @@ class Build:
         for step in MODEL_STEPS:
             concurrently(self.warehouse.spark, self.store, wanted.intersection(models_of(step)))
 
-    def take_snapshots(self, run_date: date) -> None:
+    def take_snapshots(self, run_time: date) -> None:
         """Extend the histories of listings and of hosts by what the raw tables show now."""
 
         def snapshot(tracking: Tracking) -> None:
             table = self.warehouse.table(tracking.snapshot_table)
-            take_snapshot(table, self[tracking.entity.raw_table], tracking, run_date)
+            take_snapshot(table, self[tracking.entity.raw_table], tracking, run_time)
 
         concurrently(self.warehouse.spark, snapshot, HISTORIES)
 
@@ -114,7 +140,7 @@ class Build:
 
         def counted_rows(name: str) -> DataFrame:
             rows = self[name]
-            revenue = "total_revenue_usd" if "total_revenue_usd" in rows.columns else "NULL"
+            revenue = REVENUE if REVENUE in rows.columns else "NULL"
             return rows.select(named(table_name=literal(name), counted="1", revenue=revenue))
 
         return (
@@ -133,5 +159,26 @@ class Build:
             elif (table := self.warehouse.table(name)).exists():
                 expose_view(name, table.scan())
 
+    def _load_intermediate(self, name: str, table: Table, notes: dict) -> None:
+        earlier = None if self._full_refresh else load_of(table)
+        if earlier not in (None, self._load):
+            raise LoadChangeError(
+                f"{name} was built by the load '{earlier.value}'; changing that to "
+                f"'{self._load.value}' takes a full refresh."
+            )
+        if self._load not in _MERGING:
+            table.replace(self.compute(name), **notes)
+            return
+        inputs, afresh = MODELS[name].inputs, earlier is None
+        new, position = find_arrivals(table, self._read_raw, inputs, afresh)
+        notes |= {"position": position, "load_mode": "full" if afresh else "merge"}
+        # These frames are made after the position was taken, so they hold all that it covers.
+        own, *others = Models(self._read_raw).inputs_of(name)
+        by_mark, catch_up = _MERGES[name]
+        if self._load is Load.CATCH_UP:
+            catch_up(table, own, *others, None if afresh else new, **notes)
+        elif afresh or inputs[0] in new:
+            by_mark(table, new.get(inputs[0], own), *others, afresh=afresh, **notes)
+
     def _is_view(self, name: str) -> bool:
         return name in models_of("staging") and self._load is not Load.DEDUPLICATED

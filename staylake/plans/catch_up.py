@@ -1,150 +1,105 @@
 """Incremental merges that lose nothing: after each run the table equals a full refresh.
 
-They go by ``arrived_at`` rather than by the date that a row claims. The table notes how far it has
-read each append-only input, and a run recomputes just the keys that later arrivals touch. Those
-keys are written out first, so that Spark sees how many they are. If they are few, it filters the
-large tables by broadcast instead of shuffling them.
+They are given the ``new`` rows of each staging model that has any, whatever dates those claim, and
+recompute just the keys that these touch; without ``new`` they load the table afresh. The keys are
+written out first, so that Spark sees how many they are. If they are few, it filters the large
+tables by broadcast instead of shuffling them.
 """
 
-import logging
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.sql import listed, literal, named
-from staylake.models.intermediate import (
-    BOOKING_LAYOUT,
-    ENRICHED_COLUMNS,
-    enrich_latest,
-    listings_with_metrics,
-)
+from staylake.functions.sql import listed
+from staylake.models.catalog import MODELS
+from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest, listings_with_metrics
 from staylake.operators.frames import union_all
 from staylake.operators.joins import matching
 from staylake.operators.latest import latest
 from staylake.operators.merge import upsert
 from staylake.sources.folders import Scratch
-from staylake.sources.raw import moment
 from staylake.sources.table import Table
 
-logger = logging.getLogger(__name__)
-
-
-class _Arrivals(NamedTuple):
-    """What has arrived since a table last caught up."""
-
-    # The new rows of each input that has any; None if the table has to be loaded in full.
-    new_rows: dict[str, DataFrame] | None
-    # What the table's next version has to note, for the run after this one.
-    progress: dict
-
 
 def catch_up_bookings(
-    table: Table, bookings: DataFrame, listings: DataFrame, hosts: DataFrame, **notes
+    table: Table,
+    bookings: DataFrame,
+    listings: DataFrame,
+    hosts: DataFrame,
+    new: Mapping[str, DataFrame] | None = None,
+    **notes,
 ) -> None:
     """Merge new deliveries however late, and enrich again where a listing or host has changed.
 
     ``inserted_in`` and ``changed_in`` are the numbers of the table versions in which a booking
-    first appeared and in which it last got other values.
+    first appeared and in which it last got other values. Only rows that differ are written.
     """
-    inputs = {"booking_id": bookings, "listing_id": listings, "host_id": hosts}
-    new_rows, progress = _arrivals(table, inputs)
+    versions = dict.fromkeys(("inserted_in", "changed_in"), F.lit(table.version().number + 1))
 
     def enriched(deliveries: DataFrame) -> DataFrame:
-        versions = dict.fromkeys(("inserted_in", "changed_in"), F.lit(progress["version"]))
         return enrich_latest(deliveries, listings, hosts).withColumns(versions)
 
-    if new_rows is None:
-        base, files = table.version(), table.write(enriched(bookings), BOOKING_LAYOUT.volatile)
-        table.publish(files, base, progress=progress, **notes)
-    elif new_rows:
-        with Scratch(table.spark) as scratch:
-            touched = _rows_touched(table.read(), new_rows, scratch)
+    with Scratch(table.spark) as scratch:
+        if new is None:
+            upsert(table, enriched(bookings), "booking_id", afresh=True, **notes)
+        elif new:
+            touched = _rows_touched(table.read(), new, scratch)
             deliveries = touched.select(bookings.columns)
-            if "booking_id" in new_rows:
-                deliveries = deliveries.unionByName(new_rows["booking_id"])
-            batch = _with_earlier_versions(enriched(deliveries), touched)
-            upsert(table, batch, "booking_id", BOOKING_LAYOUT, progress=progress, **notes)
+            if "stg_bookings" in new:
+                deliveries = deliveries.unionByName(new["stg_bookings"])
+            upsert(table, _differing(enriched(deliveries), touched), "booking_id", **notes)
 
 
 def catch_up_listings(
-    table: Table, listings: DataFrame, bookings: DataFrame, reviews: DataFrame, **notes
+    table: Table,
+    listings: DataFrame,
+    bookings: DataFrame,
+    reviews: DataFrame,
+    new: Mapping[str, DataFrame] | None = None,
+    **notes,
 ) -> None:
     """Recompute the listings that got a new listing row, booking or review.
 
     ``computed_in`` is the number of the table version in which a row was last computed.
     """
-    inputs = {"listings": listings, "bookings": bookings, "reviews": reviews}
-    new_rows, progress = _arrivals(table, inputs)
+    inputs, version = (listings, bookings, reviews), F.lit(table.version().number + 1)
 
     def computed(listings: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
         rows = listings_with_metrics(latest(listings, "listing_id"), bookings, reviews)
-        return rows.withColumn("computed_in", F.lit(progress["version"]))
+        return rows.withColumn("computed_in", version)
 
-    if new_rows is None:
-        table.replace(computed(**inputs), progress=progress, **notes)
-    elif new_rows:
-        with Scratch(table.spark) as scratch:
-            mentions = union_all(rows.select("listing_id") for rows in new_rows.values())
+    with Scratch(table.spark) as scratch:
+        if new is None:
+            upsert(table, computed(*inputs), "listing_id", afresh=True, **notes)
+        elif new:
+            mentions = union_all(rows.select("listing_id") for rows in new.values())
             affected = scratch.keep(mentions.distinct())
-            batch = computed(*(matching(rows, affected, "listing_id") for rows in inputs.values()))
-            upsert(table, batch, "listing_id", progress=progress, **notes)
-
+            batch = computed(*(matching(rows, affected, "listing_id") for rows in inputs))
+            upsert(table, batch, "listing_id", **notes)
 
-def _arrivals(table: Table, inputs: Mapping[str, DataFrame]) -> _Arrivals:
-    """Compare the inputs with the last arrival and the number of rows that the table has noted.
 
-    The notes are not trusted if another job has written the table since, or if the rows up to a
-    noted arrival no longer add up to the noted number, as when a file was given an earlier time.
-    """
-    stored = table.version()
-    progress = stored.notes.get("progress", {})
-    seen = progress["inputs"] if progress.get("version") == stored.number else {}
-
-    def is_new(name: str) -> str:
-        mark = seen[name]["last_arrival"] if seen else None
-        return "true" if mark is None else f"arrived_at > {moment(mark)}"
-
-    def extent(name: str) -> DataFrame:
-        figures = named(
-            name=literal(name),
-            last_arrival="string(max(arrived_at))",
-            rows="count(*)",
-            new=f"count_if({is_new(name)})",
-        )
-        return inputs[name].agg(*figures)
-
-    extents = union_all(map(extent, inputs)).collect()
-    read = {row.name: {"last_arrival": row.last_arrival, "rows": row.rows} for row in extents}
-    progress = {"version": stored.number + 1, "inputs": read}
-    if not seen or any(row.rows - row.new != seen[row.name]["rows"] for row in extents):
-        if stored.files:
-            logger.warning("%s cannot tell which rows are new and is reloaded", table.location)
-        return _Arrivals(None, progress)
-    grown = (row.name for row in extents if row.new)
-    return _Arrivals({name: inputs[name].where(is_new(name)) for name in grown}, progress)
-
-
-def _rows_touched(
-    stored: DataFrame, new_rows: Mapping[str, DataFrame], scratch: Scratch
-) -> DataFrame:
-    """The stored rows that share any id with the new rows that are filed under that id's name.
+def _rows_touched(stored: DataFrame, new: Mapping[str, DataFrame], scratch: Scratch) -> DataFrame:
+    """The stored rows that name the booking, listing or host of a new row.
 
     Only id columns take part in the search, so whole rows go through a single join.
     """
-    found = (matching(stored, rows, key).select("booking_id") for key, rows in new_rows.items())
-    booking_ids = scratch.keep(union_all(found))
+    found = (matching(stored, rows, MODELS[name].key) for name, rows in new.items())
+    booking_ids = scratch.keep(union_all(found).select("booking_id"))
     return scratch.keep(stored.join(booking_ids, "booking_id", "left_semi"))
 
 
-def _with_earlier_versions(bookings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give known bookings their stored ``inserted_in``, and unchanged ones their ``changed_in``."""
-    values = f"struct({listed(ENRICHED_COLUMNS)})"
-    before = f"struct({values} AS enriched, inserted_in, changed_in) AS _old"
+def _differing(bookings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The bookings that are not stored as they are, with the versions that they keep."""
+    values, delivery = f"struct({listed(ENRICHED_COLUMNS)})", "struct(created_at, arrived_at)"
+    before = f"struct({values} AS enriched, {delivery} AS delivery, inserted_in, changed_in)"
     versions = {
         "inserted_in": F.coalesce("_old.inserted_in", "inserted_in"),
         "changed_in": F.expr(f"IF(_old.enriched = {values}, _old.changed_in, changed_in)"),
     }
-    compared = bookings.join(stored.selectExpr("booking_id", before), "booking_id", "left")
-    return compared.withColumns(versions).drop("_old")
+    return (
+        bookings.join(stored.selectExpr("booking_id", f"{before} AS _old"), "booking_id", "left")
+        .where(f"NOT (_old.enriched <=> {values} AND _old.delivery <=> {delivery})")
+        .withColumns(versions)
+        .drop("_old")
+    )

@@ -10,24 +10,23 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.sql import literal, named
-from staylake.history.versions import HISTORIES
+from staylake.history.versions import HISTORIES, BackdatedRunError
 from staylake.ingest.bronze import Bronze
 from staylake.models.catalog import MODEL_STEPS, RAW_TABLES, models_of
-from staylake.operators.frames import small_frame
+from staylake.operators.frames import small_frame, union_all
 from staylake.operators.merge import replace_groups
-from staylake.plans.build import Build, Load
+from staylake.plans.build import REVENUE, Build, Load, LoadChangeError
 from staylake.plans.journal import Journal
 from staylake.quality.checks import Check
 from staylake.quality.runner import run_checks, with_test_counts
 from staylake.quality.suite import SUITE
 from staylake.session import concurrently
-from staylake.sources.raw import arrived_before
 from staylake.sources.warehouse import Warehouse, layer_of
 from staylake.streaming.arrivals import run_until_caught_up
 from staylake.streaming.jobs import auto_ingest
@@ -52,11 +51,12 @@ class Run:
         warehouse: Where the layers are stored; empty on a first run.
         source: A folder of raw tables that belong to Bronze beside the loaded files, if any.
         files: Landed files to load first, as a frame or a stream from ``ingest.landing``.
-        load: How the intermediate tables are loaded.
+        load: How the intermediate tables are loaded; by default in full first, then by merges.
+        full_refresh: Load them afresh, which recovers skipped rows and allows another ``load``.
         until: See only the rows that arrived before this day, to reproduce an earlier run.
         checks: The data tests to run at the end.
         run_id: Give the id of a stopped run to continue it.
-        run_date: The day on which the snapshots open and close their versions.
+        run_time: When the snapshots open and close their versions; by default now, in UTC.
         retries: How often a failed step is started again before the run gives up.
         retry_delay_seconds: The pause before that.
     """
@@ -64,11 +64,12 @@ class Run:
     warehouse: Warehouse
     source: str | None = None
     files: DataFrame | None = None
-    load: Load = Load.FULL
+    load: Load = Load.INCREMENTAL
+    full_refresh: bool = False
     until: date | None = None
     checks: Sequence[Check] = SUITE
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    run_date: date = field(default_factory=date.today)
+    run_time: date = field(default_factory=lambda: datetime.now(UTC))
     retries: int = 1
     retry_delay_seconds: float = 300
 
@@ -80,10 +81,8 @@ class Run:
     @cached_property
     def tables(self) -> Build:
         """All tables by name. Bronze stays as it is on first use, so all steps see the same."""
-        read_bronze = Bronze(self.warehouse).reader(self.source)
-        return Build(
-            self.warehouse, lambda kind: arrived_before(read_bronze(kind), self.until), self.load
-        )
+        read_bronze = Bronze(self.warehouse).reader(self.source, self.until)
+        return Build(self.warehouse, read_bronze, self.load, self.full_refresh)
 
     def execute(self) -> "Run":
         """Do the unfinished steps, and store a report on them whatever happens."""
@@ -108,17 +107,30 @@ class Run:
     def table_summary(self) -> DataFrame:
         """One row per table: its layer, rows, tests and revenue."""
         layer = named(layer=_of_table({name: layer_of(name) for name in STEP_OF_TABLE}))
-        tested = with_test_counts(self.tables.measure(STEP_OF_TABLE), self.test_results())
+        tested = with_test_counts(self._sizes(list(STEP_OF_TABLE)), self.test_results())
         return tested.select(
             "table_name", *layer, "row_count", "tests_run", "tests_failed", "revenue_usd"
         )
 
+    def merge_summary(self) -> DataFrame:
+        """For a load that merges: how this run filled each intermediate table, by how much."""
+
+        def outcome(name: str) -> tuple:
+            notes = self.warehouse.table(name).version().notes
+            if notes.get("run_id") != self.run_id:
+                return name, "merge", 0
+            return name, notes.get("load_mode"), notes.get("taken")
+
+        rows = list(map(outcome, STEP_TABLES["intermediate"]))
+        schema = "table_name string, load_mode string, rows_taken bigint"
+        return small_frame(self.warehouse.spark, rows, schema)
+
     def step_summary(self) -> DataFrame:
         """One row per step: how it went, and the rows in its tables or its number of tests."""
         filled = [name for step in self.journal.steps() for name in STEP_TABLES[step]]
         tests = self.test_results().selectExpr("'test' AS step", "1L AS row_count")
         sizes = (
-            self.tables.measure(filled)
+            self._sizes(filled)
             .select(*named(step=_of_table(STEP_OF_TABLE)), "row_count")
             .union(tests)
             .groupBy("step")
@@ -127,6 +139,15 @@ class Run:
         steps = self._read_report("run_steps")
         return steps.join(sizes, "step", "left").select(*steps.columns, "row_count")
 
+    def _sizes(self, names: list[str]) -> DataFrame:
+        """``Build.measure``, without reading again the tables that the tests have counted."""
+        counted = dict(self.test_results().select("table_name", "table_rows").dropna().collect())
+        known = [n for n in names if n in counted and REVENUE not in self.tables[n].columns]
+        rows = [(name, counted[name]) for name in known]
+        measured = self.tables.measure(name for name in names if name not in known)
+        schema = "table_name string, row_count bigint"
+        return union_all([measured, small_frame(self.warehouse.spark, rows, schema)])
+
     def _perform_with_retries(self, step: str) -> None:
         for retries_left in range(self.retries, -1, -1):
             logger.info("Run %s: starting step '%s'", self.run_id, step)
@@ -135,7 +156,7 @@ class Run:
                 self._perform(step)
             except Exception as error:
                 self.journal.fail(step, error)
-                if not retries_left:
+                if not retries_left or isinstance(error, (BackdatedRunError, LoadChangeError)):
                     raise
                 logger.warning("Run %s: step '%s' will be retried: %s", self.run_id, step, error)
                 time.sleep(self.retry_delay_seconds)
@@ -150,7 +171,7 @@ class Run:
         elif step == "ingest":
             Bronze(self.warehouse).load(self.files)
         elif step == "snapshot":
-            self.tables.take_snapshots(self.run_date)
+            self.tables.take_snapshots(self.run_time)
         elif step == "test":
             self._store_report("test_results", run_checks(self.checks, self.tables).as_frame(spark))
         else:
@@ -159,8 +180,7 @@ class Run:
     def _store_report(self, name: str, rows: DataFrame) -> None:
         """Put rows in place of this run's earlier ones, in a report that covers all runs."""
         labelled = rows.select(*named(run_id=literal(self.run_id)), "*")
-        this_run = small_frame(self.warehouse.spark, [(self.run_id,)], "run_id string")
-        replace_groups(self.warehouse.report(name), labelled, this_run)
+        replace_groups(self.warehouse.report(name), labelled, "run_id")
 
     def _read_report(self, name: str) -> DataFrame:
         rows = self.warehouse.report(name).read()

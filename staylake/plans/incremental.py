@@ -1,7 +1,7 @@
 """Incremental merges by high-water mark.
 
-The first run stores everything. A later one takes only rows whose ``ingestion_date`` is strictly
-after the greatest one stored, which lets Spark skip all older Bronze folders. That is cheap but
+A first run, or one ``afresh``, stores everything. A later one takes only rows whose
+``ingestion_date`` is strictly after the greatest stored, which the table notes. That is cheap but
 lossy: late, same-day and undated rows never pass, nothing passes into a table without dates, and
 stored rows do not follow changes in their other inputs. ``catch_up`` has the exact alternatives.
 """
@@ -9,12 +9,7 @@ stored rows do not follow changes in their other inputs. ``catch_up`` has the ex
 from pyspark.sql import DataFrame
 
 from staylake.functions.sql import literal
-from staylake.models.intermediate import (
-    BOOKING_LAYOUT,
-    ENRICHED_COLUMNS,
-    enrich_latest,
-    listings_with_metrics,
-)
+from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest, listings_with_metrics
 from staylake.operators.joins import matching
 from staylake.operators.latest import latest
 from staylake.operators.merge import upsert
@@ -29,8 +24,8 @@ def beyond_mark(table: Table, rows: DataFrame, overlap_days: int = 0) -> DataFra
     """
     if not table.exists():
         return rows
-    (mark,) = table.scan().selectExpr("max(ingestion_date)").first()
-    return rows.where(f"ingestion_date > date_sub({literal(mark)}, {overlap_days})")
+    mark = literal(table.note("mark"))
+    return rows.where(f"ingestion_date > date_sub(date({mark}), {overlap_days})")
 
 
 def merge_new_bookings(
@@ -39,12 +34,13 @@ def merge_new_bookings(
     listings: DataFrame,
     hosts: DataFrame,
     overlap_days: int = 0,
+    afresh: bool = False,
     **notes,
 ) -> None:
     """Enrich the latest row of each booking beyond the mark, and merge it by ``booking_id``."""
-    newer = beyond_mark(table, bookings, overlap_days)
+    newer = bookings if afresh else beyond_mark(table, bookings, overlap_days)
     batch = enrich_latest(newer, listings, hosts).selectExpr(*ENRICHED_COLUMNS)
-    upsert(table, batch, "booking_id", BOOKING_LAYOUT, **notes)
+    _merge(table, batch, "booking_id", afresh, notes)
 
 
 def merge_new_listings(
@@ -53,6 +49,7 @@ def merge_new_listings(
     bookings: DataFrame,
     reviews: DataFrame,
     overlap_days: int = 0,
+    afresh: bool = False,
     **notes,
 ) -> None:
     """Compute the metrics of each listing beyond the mark, and merge them by ``listing_id``.
@@ -60,10 +57,19 @@ def merge_new_listings(
     A later run writes those listings out first. Spark then sees how few they are, and drops the
     bookings and reviews of all others ahead of converting and shuffling them.
     """
-    newer = latest(beyond_mark(table, listings, overlap_days), "listing_id")
+    newer = latest(listings if afresh else beyond_mark(table, listings, overlap_days), "listing_id")
     with Scratch(table.spark) as scratch:
-        if table.exists():
+        if table.exists() and not afresh:
             newer = scratch.keep(newer)
             bookings = matching(bookings, newer, "listing_id")
             reviews = matching(reviews, newer, "listing_id")
-        upsert(table, listings_with_metrics(newer, bookings, reviews), "listing_id", **notes)
+        _merge(table, listings_with_metrics(newer, bookings, reviews), "listing_id", afresh, notes)
+
+
+def _merge(table: Table, batch: DataFrame, key: str, afresh: bool, notes: dict) -> None:
+    """Upsert a batch, and move the mark by its dates alone."""
+    files = table.write(batch)
+    old_mark = literal(None if afresh else table.note("mark"))
+    new_mark = f"string(greatest(max(ingestion_date), date({old_mark})))"
+    (mark,) = table.scan(files).selectExpr(new_mark).first()
+    upsert(table, files, key, afresh, mark=mark, **notes)

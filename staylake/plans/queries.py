@@ -3,70 +3,76 @@
 Those that show a later run first do an earlier one, on the rows that had arrived by ``first_run``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.ingest.landing import read_notices
-from staylake.models.catalog import read_models
+from staylake.models.catalog import MODELS, read_models
 from staylake.models.intermediate import ENRICHED_COLUMNS
 from staylake.operators.frames import union_all
+from staylake.operators.merge import append
 from staylake.plans.backlog import replay_months
 from staylake.plans.build import Build, Load
-from staylake.plans.elt import RecoveryDrill, run_elt
+from staylake.plans.elt import RecoveryDrill, Run, run_elt
 from staylake.plans.release import gated_build, rebuild_changed
 from staylake.session import concurrently
-from staylake.sources.raw import raw_reader
-from staylake.sources.table import Table
+from staylake.sources.raw import RawReader, arrived_before
 from staylake.sources.warehouse import Warehouse
 
 FIRST_RUN = date(2024, 10, 1)
 YEAR_END_RUN = date(2024, 12, 29)
+SECOND_RUN = date(2025, 1, 1)
+DAILY_RUNS = (date(2025, 1, 29), date(2025, 1, 30), date(2025, 1, 31), date(2025, 2, 1))
 
 
-def _new_build(spark: SparkSession, source: str) -> Build:
-    return Build(Warehouse.fresh(spark), raw_reader(spark, source))
-
-
-def _two_merges(spark: SparkSession, source: str, name: str, load: Load, first_run: date) -> Table:
-    warehouse = Warehouse.fresh(spark)
-    for until in (first_run, None):
-        Build(warehouse, raw_reader(spark, source, until), load).store(name)
-    return warehouse.table(name)
+def _two_merges(
+    warehouse: Warehouse, source: str, name: str, load: Load, first_run: date
+) -> DataFrame:
+    """The table after a run on all rows, and before that an earlier run if there was none."""
+    for until in (None,) if warehouse.table(name).exists() else (first_run, None):
+        Build(warehouse, RawReader(warehouse.spark, source, until), load).store(name)
+    return warehouse.table(name).read()
 
 
 def merge_bookings_enriched(
-    spark: SparkSession, source: str, first_run: date = FIRST_RUN
+    spark: SparkSession, source: str, first_run: date = FIRST_RUN, warehouse: str | None = None
 ) -> DataFrame:
     """Enriched bookings after a first load and a merge of the rows beyond its high-water mark."""
-    return _two_merges(spark, source, "int_bookings_enriched", Load.INCREMENTAL, first_run).read()
+    target = Warehouse.at(spark, warehouse)
+    return _two_merges(target, source, "int_bookings_enriched", Load.INCREMENTAL, first_run)
 
 
 def merge_listings_with_metrics(
-    spark: SparkSession, source: str, first_run: date = FIRST_RUN
+    spark: SparkSession, source: str, first_run: date = FIRST_RUN, warehouse: str | None = None
 ) -> DataFrame:
     """Listing metrics after a first load and a merge of the listings beyond its high-water mark."""
-    table = _two_merges(spark, source, "int_listings_with_metrics", Load.INCREMENTAL, first_run)
-    return table.read()
+    target = Warehouse.at(spark, warehouse)
+    return _two_merges(target, source, "int_listings_with_metrics", Load.INCREMENTAL, first_run)
 
 
-def merge_late_bookings(spark: SparkSession, source: str, first_run: date = FIRST_RUN) -> DataFrame:
+def merge_late_bookings(
+    spark: SparkSession, source: str, first_run: date = FIRST_RUN, warehouse: str | None = None
+) -> DataFrame:
     """Enriched bookings after a merge that loses no late row, with what it did to each booking."""
-    table = _two_merges(spark, source, "int_bookings_enriched", Load.CATCH_UP, first_run)
+    target = Warehouse.at(spark, warehouse)
+    rows = _two_merges(target, source, "int_bookings_enriched", Load.CATCH_UP, first_run)
     outcome = """CASE
         WHEN inserted_in > 1 THEN 'inserted' WHEN changed_in > 1 THEN 'updated' ELSE 'unchanged'
     END AS outcome"""
-    return table.read().selectExpr(*ENRICHED_COLUMNS, outcome)
+    return rows.selectExpr(*ENRICHED_COLUMNS, outcome)
 
 
 def refresh_affected_listings(
-    spark: SparkSession, source: str, first_run: date = YEAR_END_RUN
+    spark: SparkSession, source: str, first_run: date = YEAR_END_RUN, warehouse: str | None = None
 ) -> DataFrame:
     """Current listing metrics, after recomputing only the listings that new rows name."""
-    table = _two_merges(spark, source, "int_listings_with_metrics", Load.CATCH_UP, first_run)
-    return table.read().withColumn("refreshed", F.col("computed_in") > 1).drop("computed_in")
+    target = Warehouse.at(spark, warehouse)
+    rows = _two_merges(target, source, "int_listings_with_metrics", Load.CATCH_UP, first_run)
+    return rows.withColumn("refreshed", F.col("computed_in") > 1).drop("computed_in")
 
 
 def replay_monthly_merges(
@@ -82,49 +88,96 @@ def replay_monthly_merges(
 def elt_full_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """A whole first run, landed files included; returns the size and test outcome of each table."""
     output, files = Warehouse.at(spark, warehouse).root, read_notices(spark, source)
-    return run_elt(spark, source, output, files=files, retry_delay_seconds=0).table_summary()
+    run = run_elt(spark, source, output, files=files, load=Load.FULL, retry_delay_seconds=0)
+    return run.table_summary()
 
 
-def elt_incremental_run(spark: SparkSession, source: str, first_run: date = FIRST_RUN) -> DataFrame:
+def elt_incremental_run(
+    spark: SparkSession,
+    source: str,
+    first_run: date = FIRST_RUN,
+    second_run: date = SECOND_RUN,
+    warehouse: str | None = None,
+) -> DataFrame:
     """Two whole runs over the same layers, the second one merging; returns the revenue mart."""
-    warehouse = Warehouse.fresh(spark).root
-    options = {"load": Load.INCREMENTAL, "retry_delay_seconds": 0}
-    run_elt(spark, source, warehouse, until=first_run, run_date=first_run, **options)
-    return run_elt(spark, source, warehouse, **options).tables["mart_revenue"]
+    output = Warehouse.at(spark, warehouse).root
+    run = partial(run_elt, spark, source, output, retry_delay_seconds=0)
+    run(until=first_run, run_time=first_run, run_id=f"first-{first_run}")
+    return run(run_time=second_run).tables["mart_revenue"]
+
+
+def elt_daily_runs(
+    spark: SparkSession,
+    source: str,
+    days: Sequence[date] = DAILY_RUNS,
+    refresh_on: Collection[date] = (DAILY_RUNS[2],),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """One whole run per day on the files landed before it; the last run takes all that are left.
+
+    The first loads in full and the others merge, except on the days of ``refresh_on``. Returns
+    every table's figures as each run left it. Called again, it goes on after the last finished run.
+    """
+    target, files = Warehouse.at(spark, warehouse), read_notices(spark, source)
+    report = target.report("daily_runs")
+    figures = ["load_mode", "rows_taken", "row_count", "tests_failed", "revenue_usd"]
+    for run_no, (day, until) in enumerate(zip(days, [*days[:-1], None]), start=1):
+        if run_no > report.note("runs", 0):
+            options = {"run_id": f"daily-{day}", "run_time": day, "retry_delay_seconds": 0}
+            landed, refresh = arrived_before(files, until), day in refresh_on
+            run = Run(target, source, landed, full_refresh=refresh, **options).execute()
+            summary = run.table_summary().join(run.merge_summary(), "table_name", "left")
+            rows = summary.select(F.lit(run_no).alias("run_no"), "table_name", *figures)
+            append(report, rows, runs=run_no)
+    return report.read()
 
 
 def elt_deduplicated_run(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Silver and Gold from the latest row of each key; returns the host mart."""
-    build = Build(Warehouse.at(spark, warehouse), raw_reader(spark, source), Load.DEDUPLICATED)
+    build = Build(Warehouse.at(spark, warehouse), RawReader(spark, source), Load.DEDUPLICATED)
     build.store_all()
     build.verify_keys()
     return build["mart_host_performance"]
 
 
 def elt_gated_build(
-    spark: SparkSession, source: str, tolerances: Sequence[int] = (0, 10)
+    spark: SparkSession,
+    source: str,
+    tolerances: Sequence[int] = (0, 10),
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """How far a build gets, for each percentage of failing rows that its tests might tolerate."""
+    """How far a build gets, for each percentage of failing rows that its tests might tolerate.
+
+    Each build has a warehouse of its own, ``allowed_<percentage>`` below the given one.
+    """
+    root = Warehouse.at(spark, warehouse).root
 
     def attempt(allowed_pct: int) -> DataFrame:
-        outcomes = gated_build(_new_build(spark, source), allowed_pct)
-        return outcomes.select(F.lit(allowed_pct).alias("allowed_pct"), "*")
+        build = Build(Warehouse(spark, f"{root}/allowed_{allowed_pct}"), RawReader(spark, source))
+        return gated_build(build, allowed_pct).select(F.lit(allowed_pct).alias("allowed_pct"), "*")
 
     return union_all(concurrently(spark, attempt, tolerances))
 
 
 def elt_rebuild_changed(
-    spark: SparkSession, source: str, changed: Sequence[str] = ("stg_reviews",)
+    spark: SparkSession,
+    source: str,
+    changed: Sequence[str] = ("stg_reviews",),
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Build all models, then rebuild and test only the changed ones and those downstream."""
-    build = _new_build(spark, source)
-    build.store_all()
+    """Build the models that are missing, then rebuild and test the changed and those downstream."""
+    target = Warehouse.at(spark, warehouse)
+    build = Build(target, RawReader(spark, source))
+    build.store_all(name for name in MODELS if not target.table(name).exists())
     return rebuild_changed(build, changed)
 
 
-def elt_restart_after_stop(spark: SparkSession, source: str) -> DataFrame:
+def elt_restart_after_stop(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """A recovery drill: stop a run midway, let it resume, and return each step's attempts."""
-    run = RecoveryDrill(Warehouse.fresh(spark), source, retry_delay_seconds=0).execute()
+    target = Warehouse.at(spark, warehouse)
+    run = RecoveryDrill(target, source, load=Load.FULL, retry_delay_seconds=0).execute()
     return run.step_summary().select("step_no", "step", "attempts", "row_count")

@@ -26,11 +26,10 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def subfolders(spark: SparkSession, location: str) -> list[str]:
-    """The names of the folders that lie directly in a folder."""
+def bytes_below(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all that lies below a folder."""
     file_system, path = _locate(spark, location)
-    entries = file_system.listStatus(path)
-    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    return file_system.getContentSummary(path).getLength()
 
 
 def claim_folder(spark: SparkSession, location: str) -> str:
@@ -116,11 +115,15 @@ class Ledger:
         self._file_system, self._folder = _locate(spark, folder)
 
     def last_number(self) -> int:
-        """The number of the newest entry; 0 if there is none."""
-        if not self._file_system.exists(self._folder):
-            return 0
-        entries = self._file_system.globStatus(self._folder.suffix("/*.json"))
-        return int(entries[-1].getPath().getName().removesuffix(".json")) if entries else 0
+        """The number of the newest entry, or 0. Numbers have no gaps, so bisection finds it."""
+        taken, free = 0, 1
+        while self._file_system.exists(self._entry(free)):
+            taken, free = free, 2 * free
+        while free - taken > 1:
+            middle = (taken + free) // 2
+            is_taken = self._file_system.exists(self._entry(middle))
+            taken, free = (middle, free) if is_taken else (taken, middle)
+        return taken
 
     def read(self, number: int) -> dict:
         """The entry of that number."""

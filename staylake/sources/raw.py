@@ -3,16 +3,15 @@
 A source folder holds each of them as a Parquet file or folder called ``<table>.parquet``.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.operators.frames import small_frame, union_all
 from staylake.schemas import Entity
 
-# Gives an entity's raw rows, wherever they are kept.
-RawReader = Callable[[Entity], DataFrame]
-
 # A stream that has fallen behind catches up in batches of this size.
 MAX_BATCH_BYTES = 64 << 30
 # Without this age limit, a stream ignores a file that is a week older than the newest it has read.
@@ -34,9 +33,51 @@ def read_feed(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
     return spark.read.schema(entity.raw_schema).parquet(table_location(source, entity.feed_table))
 
 
-def raw_reader(spark: SparkSession, source: str, until: date | None = None) -> RawReader:
-    """A reader of a source folder's raw tables, as they are or as they were before a day."""
-    return lambda entity: arrived_before(read_raw(spark, source, entity), until)
+def read_archive(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
+    """The deliveries from before those of the raw table, in its columns."""
+    location = table_location(source, f"{entity.name.removesuffix('s')}_archive")
+    return spark.read.schema(entity.raw_schema).parquet(location)
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of a table's files, without reading any."""
+    return spark.read.format("binaryFile").load(location, recursiveFileLookup=True).drop("content")
+
+
+@dataclass(frozen=True)
+class RawReader:
+    """Gives an entity's raw rows from a source folder, as they are or as they were before a day."""
+
+    spark: SparkSession
+    source: str | None
+    until: date | None = None
+
+    def __call__(self, entity: Entity) -> DataFrame:
+        return arrived_before(read_raw(self.spark, self.source, entity), self.until)
+
+    def listing(self, entities: Iterable[Entity]) -> DataFrame:
+        """The files that the source folder now has for each ``entity``."""
+        if self.source is None:
+            return small_frame(self.spark, [], "entity string, path string")
+        return union_all(
+            list_files(self.spark, table_location(self.source, entity.raw_table)).selectExpr(
+                f"'{entity.name}' AS entity", "*"
+            )
+            for entity in entities
+        )
+
+    def position(self) -> dict:
+        """Together with ``listing``, how far a job has come once it has read everything."""
+        return {"until": self.until and self.until.isoformat()}
+
+    def since(self, entity: Entity, position: dict, new_files: Sequence[str]) -> DataFrame | None:
+        """The rows that a job at an earlier position lacks, or None. A row may come twice."""
+        parts = []
+        if new_files:
+            parts.append(self.spark.read.schema(entity.raw_schema).parquet(*new_files))
+        if position["until"] not in (None, self.position()["until"]):
+            parts.append(self(entity).where(f"arrived_at >= {moment(position['until'])}"))
+        return arrived_before(union_all(parts), self.until) if parts else None
 
 
 def moment(value: date | str) -> str:

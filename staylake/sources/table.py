@@ -2,23 +2,22 @@
 
 Overwriting a Parquet folder deletes it first, so a job that stops midway destroys the table. Here
 Spark writes to a new folder each time, and that counts only once a small manifest names it. Readers
-see the old version or the new one, and a merge can carry untouched files over without copying.
+see the old version or the new one, and a merge carries earlier folders over without copying.
 """
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylake.sources.folders import Ledger, subfolders
+from staylake.functions.sql import listed
+from staylake.operators.frames import union_all
+from staylake.sources.folders import Ledger, bytes_below
 
 LOADED_AT = "_loaded_at"
-# For a row of ``Table.scan``, the file that it lies in, as ``Files`` names it.
-FILE_PATH = "substring_index(_metadata.file_path, '/data/', -1)"
 
 
 def with_load_time(rows: DataFrame) -> DataFrame:
@@ -28,23 +27,31 @@ def with_load_time(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Files:
-    """Parquet files of one schema. Each path names a file or a whole folder below ``data``."""
+    """Parquet of one schema at ``paths`` below a table's ``data`` folder, oldest first.
+
+    With a ``key``, each key counts only in one of them: where it is greatest in the columns of
+    ``order``, and of those in the newest.
+    """
 
     schema: StructType
-    paths: frozenset[str]
+    paths: tuple[str, ...]
+    key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     def at(self, paths: Iterable[str]) -> "Files":
-        """The files of the same schema at other paths."""
-        return Files(self.schema, frozenset(paths))
+        """Files of the same kind at other paths."""
+        return replace(self, paths=tuple(paths))
 
     def plus(self, other: "Files") -> "Files":
-        """These files and the other ones, which must have the same columns and types."""
-        if other.schema.simpleString() != self.schema.simpleString():
+        """These files and then the other ones, which must have the same columns, types and key."""
+        if other._kind() != self._kind():
             raise ValueError(
-                f"Rows of {other.schema.simpleString()} do not fit a table of "
-                f"{self.schema.simpleString()}; rebuild the table."
+                f"Rows of {other._kind()} do not fit a table of {self._kind()}; rebuild the table."
             )
-        return self.at(self.paths | other.paths)
+        return self.at(self.paths + other.paths)
+
+    def _kind(self) -> str:
+        return f"{self.schema.simpleString()} keyed by ({listed(self.key + self.order)})"
 
 
 @dataclass(frozen=True)
@@ -60,14 +67,6 @@ class Version:
     notes: dict = field(default_factory=dict)
 
 
-class Change(NamedTuple):
-    """The files that a table has kept, removed and added from one version to the next."""
-
-    kept: Files
-    removed: Files
-    added: Files
-
-
 class Table:
     """A versioned Parquet table, for one writer at a time and any number of readers."""
 
@@ -86,7 +85,8 @@ class Table:
         if number == 0:
             return Version()
         manifest = self._manifests.read(number)
-        files = Files(StructType.fromJson(manifest["schema"]), frozenset(manifest["files"]))
+        lists = (tuple(manifest.get(name, ())) for name in ("files", "key", "order"))
+        files = Files(StructType.fromJson(manifest["schema"]), *lists)
         return Version(number, files, manifest["notes"])
 
     def note(self, name: str, default=None):
@@ -102,30 +102,30 @@ class Table:
         files = files or self.version().files
         if files is None:
             raise FileNotFoundError(f"No table has been published at {self.location}.")
-        locations = [f"{self.location}/data/{path}" for path in sorted(files.paths)]
-        return self.spark.read.schema(files.schema).parquet(*locations)
-
-    def write(self, rows: DataFrame, apart: str | None = None) -> Files:
-        """Store rows without showing them to readers yet.
-
-        The rows that meet the SQL condition ``apart`` get files of their own.
-        """
+        reader = self.spark.read.schema(files.schema)
+        locations = [f"{self.location}/data/{path}" for path in files.paths]
+        if files.key and len(locations) > 1:
+            return _prevailing([reader.parquet(location) for location in locations], files)
+        return reader.parquet(*locations)
+
+    def bytes_in(self, path: str) -> int:
+        """The size of one of the table's folders."""
+        return bytes_below(self.spark, f"{self.location}/data/{path}")
+
+    def write(self, rows: DataFrame) -> Files:
+        """Store rows without showing them to readers yet."""
         folder, stamped = uuid.uuid4().hex, with_load_time(rows)
-        location = f"{self.location}/data/{folder}"
-        if apart is None:
-            stamped.write.parquet(location)
-            return Files(stamped.schema, frozenset([folder]))
-        marked = stamped.selectExpr("*", f"({apart}) IS TRUE AS is_apart")
-        marked.write.partitionBy("is_apart").parquet(location)
-        parts = subfolders(self.spark, location)
-        return Files(stamped.schema, frozenset(f"{folder}/{part}" for part in parts))
+        stamped.write.parquet(f"{self.location}/data/{folder}")
+        return Files(stamped.schema, (folder,))
 
     def publish(self, files: Files, base: Version, **notes) -> Version:
         """Make ``files`` the table's content. Fails if ``base`` is not the current version."""
         version = Version(base.number + 1, files, base.notes | notes)
         manifest = {
             "schema": files.schema.jsonValue(),
-            "files": sorted(files.paths),
+            "files": files.paths,
+            "key": files.key,
+            "order": files.order,
             "notes": version.notes,
         }
         self._manifests.write(version.number, manifest)
@@ -136,30 +136,14 @@ class Table:
         base = self.version()
         return self.read(self.publish(self.write(rows), base, **notes).files)
 
-    def append(self, rows: DataFrame, **notes) -> Version:
-        """Publish ``rows`` beside those that the table holds."""
-        base = self.version()
-        return self.add_files(self.write(rows), base, **notes)
-
-    def add_files(self, files: Files, base: Version, **notes) -> Version:
-        """Publish written files beside those of ``base``."""
-        return self.publish(base.files.plus(files) if base.files else files, base, **notes)
-
-    def without(self, files: Files, others: Files) -> Files:
-        """The files that are not among the others. A folder is listed only if part of it goes."""
-        paths = {path for path in files.paths if _folder_of(path) not in others.paths}
-        if split := paths.intersection(map(_folder_of, others.paths)):
-            locations = self.scan(files.at(split)).inputFiles()
-            paths = paths - split | {location.rpartition("/data/")[2] for location in locations}
-        return files.at(paths - others.paths)
-
-    def last_change(self) -> Change:
-        """How the current version differs from the one before it."""
-        current = self.version()
-        before, now = self.version(current.number - 1).files or current.files.at([]), current.files
-        added = self.without(now, before)
-        return Change(self.without(now, added), self.without(before, now), added)
-
-
-def _folder_of(path: str) -> str:
-    return path.rpartition("/")[0] if path.endswith(".parquet") else path
+
+def _prevailing(folders: list[DataFrame], files: Files) -> DataFrame:
+    """The rows that count. Those of the oldest and largest folder are only filtered by key."""
+    oldest, *newer = (rows.withColumn("_folder", F.lit(at)) for at, rows in enumerate(folders))
+    changes, key = union_all(newer), list(files.key)
+    rivals = changes.unionByName(oldest.join(changes, key, "left_semi")) if files.order else changes
+    if files.order or len(newer) > 1:
+        order = listed(f"{name} DESC NULLS LAST" for name in (*files.order, "_folder"))
+        rank = f"rank() OVER (PARTITION BY {listed(key)} ORDER BY {order}) AS _rank"
+        rivals = rivals.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+    return oldest.join(changes, key, "left_anti").unionByName(rivals).select(files.schema.names)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from staylake.session import concurrently
 from staylake.sources.folders import Ledger
-from staylake.sources.raw import ANY_AGE, MAX_BATCH_BYTES, table_location
+from staylake.sources.raw import ANY_AGE, MAX_BATCH_BYTES, list_files, table_location
 from staylake.sources.warehouse import Warehouse
 
 # A table that has to be split gets this many files per batch, so that several tasks share each.
@@ -18,13 +18,18 @@ _FILES_PER_BATCH = 4
 _POLL_SECONDS = 0.05
 
 
-def follow(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
+def follow(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
     """The rows of the Parquet files that lie or arrive in a folder, as a stream.
 
-    ``options`` are those of Spark's file source, and replace the default limit on a batch's size.
+    A batch has as many whole files as fit into ``max_batch_bytes``, and at least one.
     """
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
-    return reader.options(**(options or {"maxBytesPerTrigger": MAX_BATCH_BYTES})).parquet(folder)
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge=ANY_AGE, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
 
 
 def run_until_caught_up(job: DataStreamWriter) -> None:
@@ -49,34 +54,45 @@ def backfill(
     source: str,
     schemas: Mapping[str, StructType | str],
     job: Callable[..., DataStreamWriter],
-    batches: int = 3,
+    min_batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    recut: bool = False,
 ) -> None:
-    """Run a job over whole tables of a source folder, in about so many ``batches``.
+    """Run a job over whole tables of a source folder, streaming them where they lie.
 
     ``job`` takes one stream per table named in ``schemas``. It is stopped after its first batch
     and resumed from its checkpoint, so that a fault in recovery shows early. A backfill that has
     failed continues when it is called again.
 
-    Tables are streamed where they lie. Only one with fewer files than batches is copied into the
-    warehouse first, once, because a file source cannot hand over part of a file.
+    A batch takes at most ``max_batch_bytes`` of a table, and little enough to make ``min_batches``.
+    It cannot take part of a file, so a table that is one file is one batch, unless ``recut`` allows
+    copying it into several files in the warehouse first.
     """
     spark = warehouse.spark
 
+    def measure(location: str) -> tuple[int, int]:
+        return list_files(spark, location).selectExpr("count(*)", "nvl(sum(length), 0)").first()
+
     def stream(name: str) -> DataFrame:
-        location, reader = table_location(source, name), spark.read.schema(schemas[name])
-        rows = reader.parquet(location)
-        files = rows.inputFiles()
-        if len(files) < batches:
-            location = _split(rows, f"{warehouse.root}/backlog/{name}", batches * _FILES_PER_BATCH)
-            files = reader.parquet(location).inputFiles()
-        files_per_batch = math.ceil(len(files) / batches)
-        return follow(spark, location, schemas[name], maxFilesPerTrigger=files_per_batch)
+        location = table_location(source, name)
+        files, size = measure(location)
+        if recut and files == 1:
+            rows, copy = spark.read.schema(schemas[name]).parquet(location), f"backlog/{name}"
+            location = _split(rows, f"{warehouse.root}/{copy}", min_batches * _FILES_PER_BATCH)
+            files, size = measure(location)
+        share = max((size - 1) // (min_batches - 1), 1) if min_batches > 1 else max_batch_bytes
+        return follow(spark, _as_pattern(location), schemas[name], min(share, max_batch_bytes))
 
     writer = job(*concurrently(spark, stream, schemas))
     run_one_batch(writer)
     run_until_caught_up(writer)
 
 
+def _as_pattern(location: str) -> str:
+    """A pattern for just this location, since a file source takes a file only by a pattern."""
+    return f"{location[:-1]}[{location[-1]}]"
+
+
 def _split(rows: DataFrame, folder: str, files: int) -> str:
     """The location of a copy of the rows in about so many files. Nothing is shuffled."""
     finished = Ledger(rows.sparkSession, folder)

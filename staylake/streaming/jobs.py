@@ -3,35 +3,31 @@
 Rows may be months late and none may be dropped, so no watermark could ever expire state. The state
 of these jobs is therefore as large as a table, and is kept as one: in Parquet on shared storage,
 to which a batch only appends. Spark's state store would send all rows of a hot key to one task.
-Here adaptive execution stays on, so a hot key is aggregated or split as in any batch job. The
-price is that every batch scans the state or its keys, so prefer few large batches to many small
-ones. No result depends on how rows fall into batches.
+Here adaptive execution stays on, so a hot key is aggregated or split as in any batch job, and a
+batch reads only the files that hold its own keys. No result depends on how rows fall into batches.
 
 Static inputs are read again for every batch, so pass them as stored tables, one row per key.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylake.functions.sql import literal
 from staylake.history.versions import Tracking, daily_states, rebuild_history
 from staylake.ingest.bronze import Bronze
-from staylake.models.intermediate import BOOKING_LAYOUT, enrich_deliveries
+from staylake.models.intermediate import enrich_deliveries
 from staylake.models.revenue import MARKET, revenue_figures, tally
 from staylake.models.staging import stage_bookings, stage_reviews
 from staylake.operators.frames import union_all
-from staylake.operators.joins import lookup, matching
-from staylake.operators.latest import latest, superseded
-from staylake.operators.merge import Layout, find_keys, merge_groups
+from staylake.operators.joins import lookup
+from staylake.operators.latest import delivery_order, latest, superseded
+from staylake.operators.merge import replace_groups
 from staylake.quality.quarantine import daily_violations
 from staylake.sources.folders import Scratch
-from staylake.sources.table import Table
+from staylake.sources.table import LOADED_AT, Table
 from staylake.sources.warehouse import Warehouse
-from staylake.streaming.sinks import accumulate, append_once, files_before, into_table, state_table
+from staylake.streaming.sinks import accumulate, append_once, into_table, state_table
+from staylake.streaming.state import KeyedState
 
-_HISTORY_LAYOUT = Layout(volatile="is_current", cluster_by="valid_to")
 _ROW_DIGEST = "unhex(sha2(to_json(struct(*)), 256))"
 _REVIEW_SIDE = ["booking_id", "review_id", "rating", "reviewed_at"]
 _BOOKING_SIDE = ["booking_id", "host_id"]
@@ -47,14 +43,16 @@ def auto_ingest(files: DataFrame, warehouse: Warehouse, by_name: bool = False) -
 def merge_bookings(
     raw: DataFrame, table: Table, listings: DataFrame, hosts: DataFrame
 ) -> DataStreamWriter:
-    """Keep a table of the latest delivery of each booking, enriched with its listing and host."""
+    """Keep a table of the latest delivery of each booking, enriched with its listing and host.
 
-    def combine(deliveries: DataFrame) -> DataFrame:
-        return enrich_deliveries(latest(deliveries, "booking_id"), listings, hosts)
+    The table itself prefers the later delivery, so a batch reads nothing that is stored.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_bookings(batch)
-        merge_groups(table, staged, "booking_id", combine, BOOKING_LAYOUT, batch_id=batch_id)
+        newest = latest(stage_bookings(batch), "booking_id")
+        order = delivery_order(newest.columns, "booking_id")
+        rows = enrich_deliveries(newest, listings, hosts)
+        replace_groups(table, rows, "booking_id", order, batch_id=batch_id)
 
     return into_table(raw, table, apply)
 
@@ -63,19 +61,15 @@ def maintain_history(deliveries: DataFrame, table: Table, tracking: Tracking) ->
     """Keep a table equal to ``rebuild_history`` of all deliveries so far.
 
     A late row can turn a delivery that changed nothing into a change, so the job remembers every
-    day's state. It derives the versions of a batch's keys afresh from the batch's first day on.
-    The stored version that held until then stands in for all earlier states, which are not read.
+    day's state, and derives afresh the versions of a batch's own keys. Each keeps the load time
+    of the delivery that opened it.
     """
-    states, key = state_table(table, "daily_states"), tracking.key
-    combine = partial(rebuild_history, tracking=tracking)
+    states = KeyedState(table, "daily_states", tracking.key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_once(states, daily_states(batch, tracking), batch_id)
-        arrived = states.read(states.last_change().added)
-        (first_day,) = arrived.selectExpr("min(day)").first()
-        recent = matching(states.read().where(f"day >= {literal(first_day)}"), arrived, key)
-        may_change = f"is_current OR valid_to >= {literal(first_day)}"
-        merge_groups(table, recent, key, combine, _HISTORY_LAYOUT, may_change, batch_id=batch_id)
+        arrived = states.add(daily_states(batch, tracking), batch_id)
+        versions = rebuild_history(arrived.union(states.earlier()), tracking, also=[LOADED_AT])
+        replace_groups(table, versions, tracking.key, batch_id=batch_id)
 
     return into_table(deliveries, table, apply)
 
@@ -86,15 +80,16 @@ def maintain_revenue(raw: DataFrame, table: Table, listings: DataFrame) -> DataS
     The totals gain every booking of a batch. Where a booking was known already, they lose the
     earlier of its two deliveries, which may have counted in another market or month.
     """
-    deliveries, totals = state_table(table, "deliveries"), state_table(table, "totals")
+    deliveries, totals = KeyedState(table, "deliveries", "booking_id"), state_table(table, "totals")
     markets = listings.selectExpr("listing_id", *MARKET, "true AS is_listed")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         placed = lookup(latest(stage_bookings(batch), "booking_id"), markets, "listing_id")
-        append_once(deliveries, placed, batch_id)
-        with Scratch(table.spark) as scratch:
-            change = tally(_postings(deliveries, scratch).where("is_listed"), MARKET, "sign")
-            accumulate(totals, change, [*MARKET, "month"], batch_id)
+        arrived = deliveries.add(placed, batch_id)
+        withdrawn = superseded(arrived, latest(deliveries.earlier(), "booking_id"), "booking_id")
+        postings = arrived.selectExpr("*", "1 AS sign").union(withdrawn.selectExpr("*", "-1"))
+        change = tally(postings.where("is_listed"), MARKET, "sign")
+        accumulate(totals, change, [*MARKET, "month"], batch_id)
         table.replace(revenue_figures(totals.read().where("bookings > 0")), batch_id=batch_id)
 
     return into_table(raw, table, apply)
@@ -103,19 +98,15 @@ def maintain_revenue(raw: DataFrame, table: Table, listings: DataFrame) -> DataS
 def append_reviews(raw: DataFrame, table: Table) -> DataStreamWriter:
     """Append staged reviews, except those that equal a stored one in every column.
 
-    Each row is stored with a ``digest`` of itself, so copies are found without reading old texts.
-    A copy has the date of its original, so stored rows from before the batch's dates are skipped.
+    The job remembers a ``digest`` of each row under its review, so no stored text is ever read.
     """
+    digests = KeyedState(table, "digests", "review_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_reviews(batch).drop("arrived_at")
-        rows = staged.selectExpr("*", f"{_ROW_DIGEST} AS digest").dropDuplicates(["digest"])
-        if table.exists():
-            (first_day,) = staged.selectExpr("min(ingestion_date)").first()
-            may_be_copied = f"ingestion_date >= {literal(first_day)} OR ingestion_date IS NULL"
-            seen = matching(table.read().where(may_be_copied), batch, "review_id")
-            rows = rows.join(seen, "digest", "left_anti").select(rows.columns)
-        append_once(table, rows, batch_id)
+        rows = stage_reviews(batch).drop("arrived_at").selectExpr("*", f"{_ROW_DIGEST} AS digest")
+        digests.add(rows.select("review_id", "digest").distinct(), batch_id)
+        unseen = rows.dropDuplicates(["digest"]).join(digests.earlier(), "digest", "left_anti")
+        append_once(table, unseen.drop("digest"), batch_id)
 
     return into_table(raw, table, apply)
 
@@ -134,19 +125,16 @@ def attribute_reviews(
 ) -> DataStreamWriter:
     """Append each review with each host that its booking names, whichever arrives first.
 
-    Both sides are remembered without repeats, so a match is new exactly if one of its sides is.
+    Both sides are remembered, and a match is new exactly if one of its sides is.
     They travel as one stream, so that a batch covers both; a row has the details of one side.
-    A batch scans the remembered rows once, and goes on with those of its own bookings only.
     """
-    facts = state_table(table, "facts")
+    facts = KeyedState(table, "facts", "booking_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = facts.add(batch.distinct(), batch_id).drop(LOADED_AT)
         with Scratch(table.spark) as scratch:
-            known = batch.where("false")
-            if earlier := files_before(facts, batch_id):
-                known = scratch.keep(matching(facts.read(earlier), batch, "booking_id"))
-            append_once(facts, batch.subtract(known), batch_id)
-            new = facts.read(facts.last_change().added)
+            known = scratch.keep(facts.earlier().drop(LOADED_AT).distinct())
+            new = arrived.subtract(known)
             matches = _attributed(new, known.union(new)).union(_attributed(known, new))
             append_once(table, matches, batch_id)
 
@@ -163,15 +151,3 @@ def _attributed(with_reviews: DataFrame, with_bookings: DataFrame) -> DataFrame:
     hosts = with_bookings.where("host_id IS NOT NULL").select(_BOOKING_SIDE)
     matches = lookup(reviews, hosts, "booking_id", "inner")
     return matches.select("review_id", "booking_id", "host_id", "rating", "reviewed_at")
-
-
-def _postings(deliveries: Table, scratch: Scratch) -> DataFrame:
-    """The bookings last appended with ``sign`` 1, and those that no longer count with -1."""
-    earlier, _, added = deliveries.last_change()
-    arrived = deliveries.read(added)
-    gains = arrived.selectExpr("*", "1 AS sign")
-    if not earlier.paths:
-        return gains
-    known = find_keys(deliveries, earlier, arrived.select("booking_id"), scratch).rows
-    withdrawn = superseded(arrived, latest(known, "booking_id"), "booking_id")
-    return gains.union(withdrawn.selectExpr("*", "-1 AS sign"))

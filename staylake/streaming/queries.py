@@ -1,4 +1,8 @@
-"""Each streaming job, backfilled from a source folder in several batches with a stop between."""
+"""Each streaming job, backfilled from a source folder in several batches with a stop between.
+
+A table that is a single file is first cut into several. Called again with the same warehouse, a
+job goes on from its checkpoint.
+"""
 
 from functools import partial
 
@@ -18,6 +22,8 @@ from staylake.streaming.arrivals import backfill
 _BOOKINGS = {BOOKINGS.raw_table: BOOKINGS.raw_schema}
 _REVIEWS = {REVIEWS.raw_table: REVIEWS.raw_schema}
 
+_backfill = partial(backfill, recut=True)
+
 
 def _dimension(warehouse: Warehouse, source: str, entity: Entity) -> DataFrame:
     """The latest row of each key, stored once so that no batch has to work it out again."""
@@ -25,63 +31,77 @@ def _dimension(warehouse: Warehouse, source: str, entity: Entity) -> DataFrame:
     return warehouse.table(f"current_{entity.name}").replace(current)
 
 
-def stream_auto_ingest(spark: SparkSession, source: str) -> DataFrame:
+def stream_auto_ingest(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Load landed files into Bronze as they arrive; returns the bookings loaded."""
-    warehouse = Warehouse.fresh(spark)
-    job = partial(jobs.auto_ingest, warehouse=warehouse)
-    backfill(warehouse, source, {NOTICE_TABLE: NOTICE_SCHEMA}, job)
-    return Bronze(warehouse).read(BOOKINGS).drop("arrived_at")
+    target = Warehouse.at(spark, warehouse)
+    job = partial(jobs.auto_ingest, warehouse=target)
+    _backfill(target, source, {NOTICE_TABLE: NOTICE_SCHEMA}, job)
+    return Bronze(target).read(BOOKINGS).drop("arrived_at")
 
 
-def stream_merge_bookings(spark: SparkSession, source: str) -> DataFrame:
+def stream_merge_bookings(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Upsert arriving bookings, enriched with listing and host details."""
-    warehouse = Warehouse.fresh(spark)
-    table = warehouse.table("live_bookings_enriched")
-    listings, hosts = concurrently(spark, partial(_dimension, warehouse, source), [LISTINGS, HOSTS])
+    target = Warehouse.at(spark, warehouse)
+    table = target.table("live_bookings_enriched")
+    listings, hosts = concurrently(spark, partial(_dimension, target, source), [LISTINGS, HOSTS])
     job = partial(jobs.merge_bookings, table=table, listings=listings, hosts=hosts)
-    backfill(warehouse, source, _BOOKINGS, job)
+    _backfill(target, source, _BOOKINGS, job)
     return table.read().select(ENRICHED_COLUMNS)
 
 
-def stream_listing_history(spark: SparkSession, source: str) -> DataFrame:
+def stream_listing_history(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Maintain the history of listings as deliveries arrive, late ones included."""
-    warehouse = Warehouse.fresh(spark)
-    table = warehouse.table("live_listing_history")
+    target = Warehouse.at(spark, warehouse)
+    table = target.table("live_listing_history")
     job = partial(jobs.maintain_history, table=table, tracking=LISTING_HISTORY)
-    backfill(warehouse, source, {LISTINGS.feed_table: LISTINGS.raw_schema}, job)
+    _backfill(target, source, {LISTINGS.feed_table: LISTINGS.raw_schema}, job)
     return table.read()
 
 
-def stream_revenue_mart(spark: SparkSession, source: str) -> DataFrame:
+def stream_revenue_mart(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Keep the revenue mart live, taking back what corrected bookings had contributed."""
-    warehouse = Warehouse.fresh(spark)
-    table = warehouse.table("live_revenue", "gold")
-    listings = _dimension(warehouse, source, LISTINGS)
+    target = Warehouse.at(spark, warehouse)
+    table = target.table("live_revenue", "gold")
+    listings = _dimension(target, source, LISTINGS)
     job = partial(jobs.maintain_revenue, table=table, listings=listings)
-    backfill(warehouse, source, _BOOKINGS, job)
+    _backfill(target, source, _BOOKINGS, job)
     return table.read()
 
 
-def stream_stage_reviews(spark: SparkSession, source: str) -> DataFrame:
+def stream_stage_reviews(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Stage reviews as they arrive and append them to Silver, dropping redelivered copies."""
-    warehouse = Warehouse.fresh(spark)
-    table = warehouse.table("live_reviews")
-    backfill(warehouse, source, _REVIEWS, partial(jobs.append_reviews, table=table))
-    return table.read().drop("digest")
+    target = Warehouse.at(spark, warehouse)
+    table = target.table("live_reviews")
+    _backfill(target, source, _REVIEWS, partial(jobs.append_reviews, table=table))
+    return table.read()
 
 
-def stream_booking_checks(spark: SparkSession, source: str) -> DataFrame:
+def stream_booking_checks(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Count the test violations of arriving bookings per day."""
-    warehouse = Warehouse.fresh(spark)
-    table = warehouse.report("live_booking_checks")
-    job = partial(jobs.monitor_bookings, table=table, listings=read_staged(spark, source, LISTINGS))
-    backfill(warehouse, source, _BOOKINGS, job)
+    target = Warehouse.at(spark, warehouse)
+    table = target.report("live_booking_checks")
+    ids = read_staged(spark, source, LISTINGS).select("listing_id").distinct()
+    listings = target.table("listing_ids").replace(ids)
+    job = partial(jobs.monitor_bookings, table=table, listings=listings)
+    _backfill(target, source, _BOOKINGS, job)
     return table.read()
 
 
-def stream_reviews_to_hosts(spark: SparkSession, source: str) -> DataFrame:
+def stream_reviews_to_hosts(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Attribute arriving reviews to hosts through arriving bookings."""
-    warehouse = Warehouse.fresh(spark)
-    table = warehouse.table("live_host_reviews")
-    backfill(warehouse, source, _REVIEWS | _BOOKINGS, partial(jobs.attribute_reviews, table=table))
+    target = Warehouse.at(spark, warehouse)
+    table = target.table("live_host_reviews")
+    _backfill(target, source, _REVIEWS | _BOOKINGS, partial(jobs.attribute_reviews, table=table))
     return table.read()

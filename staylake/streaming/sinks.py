@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylake.functions.sql import named
-from staylake.operators.merge import compact_if_due
-from staylake.sources.table import Files, Table
+from staylake.operators.merge import append
+from staylake.sources.table import Table
 
 
 def state_table(table: Table, name: str) -> Table:
@@ -42,16 +42,9 @@ def into_table(
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows. Either way, they are what the table's last version has added."""
-    if contains_batch(table, batch_id):
-        return
-    compact_if_due(table)
-    table.append(rows, batch_id=batch_id)
-
-
-def files_before(table: Table, batch_id: int) -> Files | None:
-    """What ``append_once`` had put into a table before a batch, even if that is being replayed."""
-    return table.last_change().kept if contains_batch(table, batch_id) else table.version().files
+    """Append a batch's rows, unless the table has them."""
+    if not contains_batch(table, batch_id):
+        append(table, rows, batch_id=batch_id)
 
 
 def accumulate(table: Table, change: DataFrame, key: Sequence[str], batch_id: int) -> None:

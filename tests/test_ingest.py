@@ -4,6 +4,7 @@ import csv
 import io
 import re
 from collections import defaultdict
+from datetime import date
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -93,6 +94,44 @@ def test_every_file_loads_once_across_stops_and_repeats(spark, awkward, warehous
     assert first_load == {path: path.stat().st_mtime_ns for path in first_load}
 
 
+def test_a_refresh_brings_in_missed_and_refused_files_exactly_once(spark, source, warehouse):
+    outage = (date(2024, 12, 29), date(2025, 1, 12))
+    found = queries.ingest_missed_files(spark, source, outage, warehouse.root)
+    expected = [
+        (
+            file.path,
+            "missed" if outage[0] <= file.arrived_at.date() <= outage[1] else strict.status,
+            file.entity,
+            file.status,
+            len(file.loaded),
+            len(file.rejected),
+            min((record[0] for record in file.loaded if record[0]), default=None),
+        )
+        for strict, file in zip(landed_files(source), landed_files(source, by_name=True))
+    ]
+    assert_same_rows(found.select("path", "first_status", "entity", *found.columns[3:]), expected)
+
+    bronze, version = Bronze(warehouse), warehouse.table("file_log", "bronze").version()
+    bronze.load(read_notices(spark, source), by_name=True)
+    assert warehouse.table("file_log", "bronze").version() == version
+    assert_same_rows(bronze.read(BOOKINGS), loaded_rows(source, BOOKINGS, by_name=True))
+    assert bronze.rejected_records().count() == sum(row[5] for row in expected)
+
+
+def test_a_file_that_is_too_large_blocks_no_other_and_can_follow_later(spark, warehouse, tmp_path):
+    header, record = ",".join(HOSTS.fields) + "\n", "H" + "," * (len(HOSTS.fields) - 1) + "\n"
+    folder, landing = "hosts/ingestion_date=2025-01-01", tmp_path / "landing"
+    land_files(landing, [{"path": f"{folder}/{n}.csv", "content": header + record * n} for n in (1, 99)])
+    with (landing / folder / "huge.csv").open("wb") as sparse:
+        sparse.truncate(3 << 30)
+    files, bronze = read_folder(spark, str(landing), True, max_file_bytes=500), Bronze(warehouse)
+    run_until_caught_up(auto_ingest(files, warehouse))
+    assert_same_rows(bronze.file_log().select("status"), zip(["loaded", "too_large", "too_large"]))
+    bronze.load(read_folder(spark, str(landing)), by_name=True)
+    assert_same_rows(bronze.file_log().select("status"), zip(["loaded", "loaded", "too_large"]))
+    assert bronze.read(HOSTS).count() == 100
+
+
 def test_rejected_records_are_kept_as_written(spark, awkward, warehouse):
     bronze = Bronze(warehouse)
     bronze.load(read_notices(spark, awkward))

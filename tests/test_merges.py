@@ -1,24 +1,30 @@
 """What the two kinds of incremental merge, and the snapshots, keep and lose."""
 
-from datetime import date
+import shutil
+from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
-from staylake.history.versions import LISTING_HISTORY, take_snapshot
-from staylake.models.catalog import read_models
+from staylake.history.queries import snap_by_run_time
+from staylake.history.versions import LISTING_HISTORY, BackdatedRunError, take_snapshot
+from staylake.models.catalog import models_of, read_models
 from staylake.models.intermediate import ENRICHED_COLUMNS
 from staylake.models.staging import stage_bookings, stage_hosts, stage_listings
 from staylake.plans.backlog import replay_months
-from staylake.plans.catch_up import catch_up_bookings, catch_up_listings
-from staylake.plans.incremental import merge_new_bookings, merge_new_listings
-from staylake.plans.queries import replay_monthly_merges
+from staylake.plans.build import Build, Load, LoadChangeError
+from staylake.plans.incremental import merge_new_bookings
+from staylake.plans.queries import merge_late_bookings, replay_monthly_merges
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
-from staylake.sources.raw import arrived_before
+from staylake.sources.raw import RawReader
 from tests.compare import assert_same_rows, latest_records, stated, stated_records
-from tests.datasets import delivery, raw_frame, read_table
+from tests.datasets import arrow_table, delivery, raw_frame, read_table
+from tests.plans import counting_rows
 from tests.stops import stop_before_publishing
 
+MERGING = [Load.INCREMENTAL, Load.CATCH_UP]
+
 
 @pytest.fixture
 def merge(spark, warehouse):
@@ -58,49 +64,80 @@ def test_nothing_passes_into_a_table_without_dates(merge, first):
     assert merge({"new": "2024-03-06"}, "New").keys() == first.keys()
 
 
-@pytest.mark.parametrize(
-    "name, job",
-    [
-        ("int_bookings_enriched", merge_new_bookings),
-        ("int_bookings_enriched", catch_up_bookings),
-        ("int_listings_with_metrics", merge_new_listings),
-        ("int_listings_with_metrics", catch_up_listings),
-    ],
-)
-def test_repeating_a_run_changes_nothing(spark, awkward, warehouse, name, job):
-    table, inputs = warehouse.table(name), read_models(spark, awkward).inputs_of(name)
-    job(table, *inputs)
-    stored = table.version()
-    job(table, *inputs)
-    assert table.version() == stored
+@pytest.mark.parametrize("load", MERGING)
+@pytest.mark.parametrize("name", models_of("intermediate"))
+def test_repeating_a_run_changes_nothing(spark, awkward, warehouse, name, load):
+    build = Build(warehouse, RawReader(spark, awkward), load)
+    build.store(name)
+    stored = warehouse.table(name).version()
+    build.store(name)
+    assert warehouse.table(name).version() == stored
 
 
 def test_catching_up_in_many_runs_equals_a_full_refresh(spark, awkward, warehouse):
-    models = read_models(spark, awkward)
-    jobs = {
-        "int_bookings_enriched": catch_up_bookings,
-        "int_listings_with_metrics": catch_up_listings,
-    }
     for until in (date(2020, 1, 1), date(2024, 7, 1), date(2024, 12, 29), None):
-        for name, job in jobs.items():
-            inputs = (arrived_before(rows, until) for rows in models.inputs_of(name))
-            job(warehouse.table(name), *inputs)
-    bookings, listings = (warehouse.table(name).read() for name in jobs)
+        build = Build(warehouse, RawReader(spark, awkward, until), Load.CATCH_UP)
+        build.store_all(models_of("intermediate"))
+    bookings, listings = (build[name] for name in models_of("intermediate"))
     expected = stated(awkward, "merge_late_bookings").select("* EXCLUDE (outcome)")
     assert_same_rows(bookings.select(ENRICHED_COLUMNS), expected.fetchall())
     expected = stated(awkward, "refresh_affected_listings").select("* EXCLUDE (refreshed)")
     assert_same_rows(listings.drop("computed_in"), expected.fetchall())
 
 
-def test_catching_up_notices_a_row_with_an_earlier_arrival(spark, warehouse, caplog):
-    table = warehouse.table("bookings")
-    dimensions = stage_listings(raw_frame(spark, LISTINGS)), stage_hosts(raw_frame(spark, HOSTS))
-    rows = []
-    for day, reloads in (("2024-03-05", 0), ("2024-03-06", 0), ("2024-03-01", 1)):
-        rows.append(delivery(day, booking_id=day, listing_id="L"))
-        catch_up_bookings(table, stage_bookings(raw_frame(spark, BOOKINGS, *rows)), *dimensions)
-        assert table.read().count() == len(rows)
-        assert caplog.text.count("is reloaded") == reloads
+@pytest.fixture
+def growing(sample, tmp_path):
+    """A copy of the sample as folders, and a function that adds a file of bookings to it."""
+    for entity in (BOOKINGS, LISTINGS, HOSTS):
+        name = f"{entity.raw_table}.parquet"
+        (tmp_path / "a source" / name).mkdir(parents=True)
+        shutil.copyfile(f"{sample}/{name}", tmp_path / "a source" / name / "first.parquet")
+
+    def add(*rows: dict) -> None:
+        file = tmp_path / "a source" / "raw_bookings.parquet" / "one more.parquet"
+        pq.write_table(arrow_table(BOOKINGS.raw_schema.names, rows), file)
+
+    return str(tmp_path / "a source"), add
+
+
+def test_rows_with_a_tied_or_earlier_arrival_merge_alone(spark, sample, growing, warehouse):
+    source, add = growing
+    before = merge_late_bookings(spark, source, warehouse=warehouse.root)
+    last = max(row["arrived_at"] for row in read_table(sample, "raw_bookings"))
+    add(
+        delivery("2024-12-31", str(last), booking_id="tied", listing_id="L"),
+        delivery("2024-03-01", booking_id="earlier", listing_id="L"),
+    )
+    after = merge_late_bookings(spark, source, warehouse=warehouse.root)
+    assert warehouse.table("int_bookings_enriched").note("taken") == 2
+    assert before.exceptAll(after).isEmpty() and after.count() == before.count() + 2
+
+
+@pytest.mark.parametrize("load", MERGING)
+def test_one_days_merge_writes_about_as_much_as_that_day(spark, sample, growing, warehouse, load):
+    (source, add), name = growing, "int_bookings_enriched"
+    build = Build(warehouse, RawReader(spark, source), load)
+    build.store(name)
+    stored = build[name].count()
+    resent = [row | delivery("2025-01-01") for row in read_table(sample, "raw_bookings")[::300]]
+    add(*resent, delivery("2025-01-01", booking_id="new", listing_id="L"))
+    with counting_rows(spark) as rows:
+        build.store(name)
+    assert 0 < rows.written < stored / 50
+    assert load is Load.CATCH_UP or rows.read < stored / 10
+    assert build[name].count() == stored + 1
+    assert build[name].where("ingestion_date = '2025-01-01'").count() > 0.9 * len(resent)
+
+
+def test_changing_the_load_takes_a_full_refresh(spark, awkward, warehouse):
+    name, reader = "int_bookings_enriched", RawReader(spark, awkward)
+    Build(warehouse, reader, Load.FULL).store(name)
+    for load in MERGING:
+        with pytest.raises(LoadChangeError, match="full refresh"):
+            Build(warehouse, reader, load).store(name)
+        Build(warehouse, reader, load, full_refresh=True).store(name)
+        rows = warehouse.table(name).read()
+        assert rows.count() == rows.select("booking_id").distinct().count() > 0
 
 
 def replayed_by_hand(source: str) -> list[tuple]:
@@ -145,21 +182,37 @@ def test_a_stopped_replay_resumes(spark, awkward, warehouse):
     assert table.version().number == len(expected)
 
 
-def test_snapshots_can_be_repeated_and_never_change_closed_versions(spark, warehouse):
-    table, (may, june) = warehouse.table("snap_listings"), (date(2024, 5, 1), date(2024, 6, 1))
+def test_snapshots_can_be_repeated_and_keep_every_version(spark, warehouse):
+    table = warehouse.table("snap_listings")
+    may, june, noon = datetime(2024, 5, 1), datetime(2024, 6, 1), datetime(2024, 6, 1, 12)
 
-    def snapshot(run_date: date, **fields) -> list[tuple]:
+    def snapshot(run_time: date, **fields) -> set[tuple]:
         seen = raw_frame(spark, LISTINGS, delivery("2024-01-01", listing_id="L", **fields))
-        take_snapshot(table, seen, LISTING_HISTORY, run_date)
-        return sorted(table.read().select("valid_from", "valid_to", "price_usd").collect())
-
-    assert snapshot(may, price_usd="100") == [(may, None, "100")]
-    assert snapshot(june, price_usd="100", city="Untracked") == [(may, None, "100")]
-    changed = [(may, june, "100"), (june, None, "100.00")]
+        take_snapshot(table, seen, LISTING_HISTORY, run_time)
+        versions = table.read().select("valid_from", "valid_to", "price_usd").collect()
+        assert len(versions) == len(set(versions))
+        return set(map(tuple, versions))
+
+    assert snapshot(may.date(), price_usd="100") == {(may, None, "100")}
+    assert snapshot(june, price_usd="100", city="Untracked") == {(may, None, "100")}
+    changed = {(may, june, "100"), (june, None, "100.00")}
     assert snapshot(june, price_usd="100.00") == changed
     assert snapshot(june, price_usd="100.00") == changed
     assert snapshot(may, price_usd="100") == changed
-    assert snapshot(june, price_usd=None) == [(may, june, "100"), (june, None, None)]
+    closed = {(may, june, "100"), (june, noon, "100.00")}
+    assert snapshot(noon, price_usd="100") == closed | {(noon, None, "100")}
+    assert snapshot(noon, price_usd=None) == closed | {(noon, noon, "100"), (noon, None, None)}
+    stored = table.version()
+    with pytest.raises(BackdatedRunError):
+        snapshot(datetime(2024, 6, 1, 8), price_usd="90")
+    assert table.version() == stored
+
+
+def test_a_back_dated_run_is_reported_and_repeated_runs_add_nothing(spark, awkward, warehouse):
+    first, second = (snap_by_run_time(spark, awkward, warehouse=warehouse.root) for _ in range(2))
+    assert_same_rows(second, first)
+    refused = warehouse.report("snapshot_runs").read().where("outcome = 'refused'")
+    assert_same_rows(refused.select("run_time"), [(datetime(2024, 12, 28, 12),)] * 2)
 
 
 def test_a_key_that_is_no_longer_delivered_keeps_its_open_version(spark, warehouse):

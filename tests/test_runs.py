@@ -1,6 +1,6 @@
 """Whole runs, and builds that are gated or selective."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,15 +9,15 @@ from staylake.models.catalog import MODELS, with_downstream
 from staylake.plans.build import Build, Load
 from staylake.plans.elt import STEP_TABLES, run_elt
 from staylake.plans.journal import Journal
-from staylake.plans.queries import elt_full_run
+from staylake.plans.queries import elt_daily_runs, elt_full_run
 from staylake.plans.release import gated_build, rebuild_changed
 from staylake.quality.checks import Rule
 from staylake.quality.suite import SUITE
-from staylake.schemas import ENTITIES
-from staylake.sources.raw import raw_reader
+from staylake.schemas import BOOKINGS, ENTITIES
+from staylake.sources.raw import RawReader
 from staylake.sources.table import LOADED_AT
 from tests.compare import assert_same_rows, stated
-from tests.datasets import read_table, write_source
+from tests.datasets import csv_text, delivery, read_table, write_source
 from tests.landed import loaded_rows
 from tests.stops import stop_before_publishing
 
@@ -41,7 +41,8 @@ def test_a_full_run_covers_raw_tables_and_landed_files(spark, source, tmp_path):
 
 def test_a_run_that_gave_up_continues_under_its_id(spark, awkward, warehouse):
     def run():
-        return run_elt(spark, awkward, warehouse.root, run_id="nightly", retry_delay_seconds=0)
+        options = {"load": Load.FULL, "run_id": "nightly", "retry_delay_seconds": 0}
+        return run_elt(spark, awkward, warehouse.root, **options)
 
     with stop_before_publishing("mart_revenue"):
         run()
@@ -60,7 +61,7 @@ def test_a_run_that_gave_up_continues_under_its_id(spark, awkward, warehouse):
 
 def test_a_later_run_without_new_rows_changes_nothing(spark, awkward, warehouse):
     def run(day: int) -> dict[str, list]:
-        options = {"load": Load.INCREMENTAL, "run_date": date(2025, 2, day), "retries": 0}
+        options = {"run_time": date(2025, 2, day), "retries": 0}
         tables = run_elt(spark, awkward, warehouse.root, **options).tables
         return {name: tables[name].collect() for name in STORED}
 
@@ -70,8 +71,50 @@ def test_a_later_run_without_new_rows_changes_nothing(spark, awkward, warehouse)
     assert warehouse.report("test_results").read().count() == 2 * len(SUITE) == 116
 
 
+def test_daily_runs_merge_by_the_mark_until_a_refresh_recovers_the_rest(spark, tmp_path, warehouse):
+    def booking(key: str, price: str) -> dict:
+        terms = {"total_price_usd": price, "booking_status": "completed"}
+        return {"booking_id": key, "listing_id": "L", "host_id": "H", **terms}
+
+    def file(folder: int, arrived: int, *bookings: dict) -> dict:
+        records = ([row.get(name, "") for name in BOOKINGS.fields] for row in bookings)
+        return {
+            "path": f"bookings/ingestion_date=2025-01-{folder}/{arrived}.csv",
+            "arrived_at": datetime(2025, 1, arrived, 9),
+            "content": csv_text([BOOKINGS.fields, *records]),
+        }
+
+    tables = {
+        "raw_listings": [delivery("2024-01-01", listing_id="L", host_id="H")],
+        "raw_bookings": [delivery("2024-12-01", **booking("old", "1"))],
+        "landing_files": [
+            file(28, 28, booking("a", "10")),
+            file(29, 29, booking("a", "20"), booking("b", "100")),
+            file(20, 29, booking("late", "1000")),
+            file(31, 31, booking("c", "10000")),
+            file(21, 31, booking("lost", "100000")),
+        ],
+    }
+    source = write_source(tmp_path / "source", tables)
+    with stop_before_publishing("daily_runs", version=2):
+        elt_daily_runs(spark, source, warehouse=warehouse.root)
+    report = elt_daily_runs(spark, source, warehouse=warehouse.root).orderBy("run_no").collect()
+
+    def course(name: str, *columns: str) -> list[tuple]:
+        return [tuple(row[column] for column in columns) for row in report if row.table_name == name]
+
+    loads = ["load_mode", "rows_taken", "row_count"]
+    modes = ["full", "merge"] * 2
+    assert course("int_bookings_enriched", *loads) == [*zip(modes, [2, 2, 4, 1], [2, 3, 4, 5])]
+    assert course("int_listings_with_metrics", *loads) == [*zip(modes, [1, 0, 1, 0], [1] * 4)]
+    assert course("mart_revenue", "revenue_usd") == [*zip([11, 121, 1121, 11121])]
+    assert course("mart_listings", "revenue_usd") == [*zip([11, 11, 1131, 1131])]
+    assert course("raw_bookings", "row_count", "tests_failed") == [(2, 0), (5, 1), (5, 1), (7, 1)]
+    assert len(report) == 60
+
+
 def test_a_rebuild_leaves_other_tables_alone(spark, awkward, warehouse):
-    build = Build(warehouse, raw_reader(spark, awkward))
+    build = Build(warehouse, RawReader(spark, awkward))
     build.store_all()
     before = versions(warehouse)
     report = rebuild_changed(build, ["mart_listings"])
@@ -88,7 +131,7 @@ def test_the_selection_follows_the_dependencies():
 
 def test_a_test_of_ones_own_keeps_tables_from_being_written(spark, awkward, warehouse):
     long_stays = Rule("int_bookings_enriched", "short_stays", "nights > 30")
-    report = gated_build(Build(warehouse, raw_reader(spark, awkward)), 5, [long_stays])
+    report = gated_build(Build(warehouse, RawReader(spark, awkward)), 5, [long_stays])
     assert dict(report.where("status != 'passed'").select("table_name", "status").collect()) == {
         "int_bookings_enriched": "failed",
         "mart_revenue": "skipped",

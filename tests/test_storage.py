@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from staylake.operators import merge
 from staylake.operators.frames import small_frame
-from staylake.operators.merge import DuplicateKeyError, Layout, replace_groups, upsert
-from staylake.sources.folders import ConcurrentWriteError, Scratch, working_folder
+from staylake.operators.merge import DuplicateKeyError, append, replace_groups, upsert
+from staylake.sources.folders import ConcurrentWriteError, Ledger, Scratch, working_folder
 from staylake.sources.table import LOADED_AT, Table
 from tests.compare import assert_same_rows
 from tests.stops import stop_before_publishing
@@ -49,39 +50,48 @@ def test_of_two_writers_only_the_first_publishes(table, rows):
 def test_rows_of_another_schema_are_refused(table, rows):
     table.replace(rows(("a", 1)))
     with pytest.raises(ValueError, match="rebuild the table"):
-        table.append(rows(("b", 2)).drop("value"))
+        append(table, rows(("b", 2)).drop("value"))
+    with pytest.raises(ValueError, match="rebuild the table"):
+        upsert(table, rows(("b", 2)), "key")
 
 
-def test_upsert_rewrites_only_the_files_that_it_touches(table, rows):
-    untouched = upsert(table, rows(("a", 1)), "key")
+def test_upsert_rewrites_nothing_that_is_stored(table, rows):
+    upsert(table, rows(("a", 1)), "key")
     before = upsert(table, rows(("b", 2), ("c", 3), ("d", None)), "key")
     load_times = dict(table.scan().select("key", LOADED_AT).collect())
 
     after = upsert(table, rows(("b", 20), ("d", None), ("e", 5)), "key")
 
-    assert after.files.paths & before.files.paths == untouched.files.paths
-    assert (after.notes["inserted"], after.notes["updated"]) == (1, 2)
+    assert after.files.paths[:-1] == before.files.paths
+    assert after.notes["taken"] == 3
     assert_same_rows(table.read(), [("a", 1), ("b", 20), ("c", 3), ("d", None), ("e", 5)])
     reloaded = dict(table.scan().select("key", LOADED_AT).collect()).items() - load_times.items()
     assert {key for key, _ in reloaded} == {"b", "d", "e"}
 
 
-def test_only_the_touched_files_of_a_folder_are_rewritten(table, rows):
-    table.replace(rows(("a", 1), ("b", 2)).repartitionByRange(2, "key"))
-    upsert(table, rows(("b", 20)), "key")
-    kept, removed, added = map(table.read, table.last_change())
-    assert_same_rows(kept, [("a", 1)])
-    assert_same_rows(removed, [("b", 2)])
-    assert_same_rows(added, [("b", 20)])
+def test_small_merges_are_gathered_without_rewriting_the_large_folder(table, rows, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_LOOSE_FOLDERS", 3)
+    expected = {str(key): key for key in range(5000)}
+    first = upsert(table, rows(*expected.items()), "key")
+    for step in range(5):
+        batch = {"7": step, str(step): None, f"new {step}": step}
+        expected |= batch
+        paths = upsert(table, rows(*batch.items()), "key").files.paths
+        assert len(paths) <= 3 and paths[0] == first.files.paths[0]
+    assert_same_rows(table.read(), expected.items())
+
+
+def test_with_an_order_the_greater_row_stays_whenever_it_comes(table, rows):
+    for batch in ([("a", 2), ("b", None), ("c", 1)], [("a", 1), ("b", 0)], [("a", 2), ("b", -1)]):
+        replace_groups(table, rows(*batch), "key", order=["value"])
+    assert_same_rows(table.read(), [("a", 2), ("b", 0), ("c", 1)])
 
 
-def test_rows_that_lie_apart_spare_the_others_a_rewrite(table, rows):
-    layout = Layout(volatile="value < 0", cluster_by="value")
-    upsert(table, rows(("a", 1), ("b", None), ("c", -1), ("d", -2)), "key", layout)
-    upsert(table, rows(("c", 3)), "key", layout)
-    assert_same_rows(table.read(table.last_change().kept), [("a", 1), ("b", None)])
-    upsert(table, rows(("a", -4)), "key", layout)
-    assert_same_rows(table.read(), [("a", -4), ("b", None), ("c", 3), ("d", -2)])
+def test_a_ledger_finds_its_newest_entry(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    for number in range(12):
+        assert ledger.last_number() == number
+        ledger.write(number + 1, {})
 
 
 def test_upsert_refuses_a_repeated_key(table, rows):
@@ -100,9 +110,8 @@ def test_a_stopped_or_empty_upsert_changes_nothing(table, rows):
 
 
 def test_a_group_can_shrink_or_grow(table, rows):
-    table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
-    groups = rows(("a", 5), ("b", 6), ("b", 7))
-    replace_groups(table, groups, groups.select("key"))
+    replace_groups(table, rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)), "key")
+    replace_groups(table, rows(("a", 5), ("b", 6), ("b", 7)), "key")
     assert_same_rows(table.read(), [("a", 5), ("b", 6), ("b", 7), ("c", 4)])
 
 

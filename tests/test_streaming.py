@@ -1,6 +1,7 @@
 """Streaming jobs give the same table whatever the order of rows and wherever they are stopped."""
 
 import random
+from dataclasses import replace
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,13 +10,18 @@ import pytest
 from staylake.history.versions import LISTING_HISTORY
 from staylake.models.staging import read_latest
 from staylake.operators import merge
+from staylake.operators.frames import small_frame
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
-from staylake.streaming import jobs, sinks
+from staylake.streaming import jobs, queries, sinks
 from staylake.streaming.arrivals import backfill, follow, run_until_caught_up
+from staylake.streaming.state import KeyedState
 from tests.compare import assert_same_rows, stated
 from tests.datasets import ENTITY_OF_TABLE, arrow_table, delivery, read_table
+from tests.plans import counting_rows
 from tests.stops import stop_after_publishing, stop_before_publishing
 
+RAW_BOOKINGS = {"raw_bookings": BOOKINGS.raw_schema}
+
 # Per statement: the job, the tables it streams, its static inputs, and its state tables.
 JOBS = {
     "stream_merge_bookings": (jobs.merge_bookings, ["raw_bookings"], [LISTINGS, HOSTS], []),
@@ -26,7 +32,7 @@ JOBS = {
         ["deliveries", "totals"],
     ),
     "stream_booking_checks": (jobs.monitor_bookings, ["raw_bookings"], [LISTINGS], []),
-    "stream_stage_reviews": (jobs.append_reviews, ["raw_reviews"], [], []),
+    "stream_stage_reviews": (jobs.append_reviews, ["raw_reviews"], [], ["digests"]),
     "stream_listing_history": (
         lambda feed, table: jobs.maintain_history(feed, table, LISTING_HISTORY),
         ["listing_feed"],
@@ -116,7 +122,7 @@ def test_a_backfill_resumes_over_any_number_of_files(spark, awkward, warehouse,
 
     def run() -> None:
         job = partial(jobs.monitor_bookings, table=table, listings=listings)
-        backfill(warehouse, str(tmp_path), {"raw_bookings": BOOKINGS.raw_schema}, job)
+        backfill(warehouse, str(tmp_path), RAW_BOOKINGS, job, recut=True)
 
     with stop_before_publishing("result", version=2):
         run()
@@ -127,11 +133,77 @@ def test_a_backfill_resumes_over_any_number_of_files(spark, awkward, warehouse,
     assert table.note("batch_id") == 2
 
 
+def batch_sizes(warehouse, source: str, **options) -> list[int]:
+    sizes = []
+
+    def job(stream):
+        writer = stream.writeStream.option("checkpointLocation", warehouse.root)
+        return writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+
+    backfill(warehouse, source, RAW_BOOKINGS, job, **options)
+    return sizes
+
+
+def test_a_table_of_many_files_keeps_the_bound_on_a_batchs_bytes(awkward, warehouse, tmp_path):
+    rows, folder = read_table(awkward, "raw_bookings")[:10], tmp_path / "raw_bookings.parquet"
+    folder.mkdir()
+    for part in range(13):
+        pq.write_table(arrow_table(list(rows[0]), rows), folder / f"{part}.parquet")
+    limit = 2 * (folder / "0.parquet").stat().st_size
+    assert batch_sizes(warehouse, str(tmp_path), max_batch_bytes=limit) == [*[20] * 6, 10]
+
+
+def test_a_single_file_is_not_copied_unless_that_is_allowed(awkward, warehouse):
+    assert batch_sizes(warehouse, awkward) == [len(read_table(awkward, "raw_bookings"))]
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "stream_booking_checks"])
+def test_a_small_batch_reads_far_less_than_is_stored(spark, awkward, warehouse, tmp_path, name):
+    (job, streamed, static, _), stored = JOBS[name], 30_000
+    session = spark.newSession()
+    # Makes Spark write kilobytes into as many files as it does gigabytes.
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = replace(warehouse, spark=session).table("result")
+    dimensions = [read_latest(session, awkward, entity) for entity in static]
+
+    def deliver(day: str, numbers) -> None:
+        for source in streamed:
+            entity = ENTITY_OF_TABLE[source]
+            ids = (dict.fromkeys(("listing_id", "booking_id", entity.key), f"K{n}") for n in numbers)
+            rows = arrow_table(entity.raw_schema.names, [delivery(day, **own) for own in ids])
+            (tmp_path / source).mkdir(exist_ok=True)
+            pq.write_table(rows, tmp_path / source / day)
+        schemas = {source: ENTITY_OF_TABLE[source].raw_schema for source in streamed}
+        streams = [follow(session, str(tmp_path / source), schemas[source]) for source in streamed]
+        run_until_caught_up(job(*streams, table, *dimensions))
+
+    deliver("2024-06-01", range(stored))
+    with counting_rows(spark) as rows:
+        deliver("2024-01-01", [12_345, stored + 1])
+    assert 0 < rows.read < stored / 5 and rows.written < 100
+
+
+def test_a_job_goes_on_in_the_warehouse_that_it_is_given(spark, awkward, warehouse):
+    first = queries.stream_booking_checks(spark, awkward, warehouse.root)
+    version = warehouse.report("live_booking_checks").version()
+    assert_same_rows(queries.stream_booking_checks(spark, awkward, warehouse.root), first)
+    assert warehouse.report("live_booking_checks").version() == version
+
+
+def test_state_is_found_again_after_its_folders_were_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_LOOSE_FOLDERS", 2)
+    state = KeyedState(warehouse.table("result"), "seen", "key")
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        rows = small_frame(spark, [("a", batch_id), (f"{batch_id}000", 9)], "key string, value int")
+        assert_same_rows(state.add(rows, batch_id).select(rows.columns), rows)
+        assert_same_rows(state.earlier().select("value"), zip(range(batch_id)))
+
+
 def test_appended_files_are_gathered_now_and_then(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(merge, "COMPACT_EVERY_VERSIONS", 4)
+    monkeypatch.setattr(merge, "MAX_LOOSE_FOLDERS", 3)
     table = warehouse.table("result")
     for batch_id in (0, 1, 2, 3, 4, 4):
         sinks.append_once(table, spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
     assert len(table.read().inputFiles()) == 2
     assert_same_rows(table.read(), spark.range(5))
-    assert_same_rows(table.read(table.last_change().added), [(4,)])
