@@ -1,6 +1,7 @@
 """The declared booking tests applied row by row: a quarantine, and daily counts for monitoring."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylake.functions.sql import listed, named
 from staylake.models.staging import IS_IDENTIFIED_BOOKING, typed_booking_columns
@@ -13,6 +14,7 @@ from staylake.quality.suite import (
     POSITIVE_REVENUE,
 )
 from staylake.session import concurrently
+from staylake.sources.folders import Scratch
 from staylake.sources.warehouse import Warehouse
 
 _ROW_TESTS = {
@@ -39,15 +41,22 @@ def with_reasons(raw: DataFrame, listings: DataFrame) -> DataFrame:
 def split_bookings(warehouse: Warehouse, raw: DataFrame, listings: DataFrame) -> DataFrame:
     """Store sound bookings typed and all others as delivered, and return the latter.
 
+    Every row is converted and judged once, into working files that are laid out by verdict.
     Neither table is published unless the two together hold as many rows as came in.
     """
-    judged = with_reasons(raw, listings)
-    clean, quarantine = warehouse.table("clean_bookings"), warehouse.table("quarantined_bookings")
-    parts = {
-        clean: judged.where("reasons = ''").drop("raw", "reasons"),
-        quarantine: judged.where("reasons != ''").select("raw.*", "reasons"),
+    is_clean = F.col("reasons") == ""
+    verdict = {
+        "verdict": F.when(is_clean, "clean").otherwise("refused"),
+        "raw": F.when(~is_clean, F.col("raw")),
     }
-    written = concurrently(warehouse.spark, lambda table: table.write(parts[table]), parts)
+    clean, quarantine = warehouse.table("clean_bookings"), warehouse.table("quarantined_bookings")
+    with Scratch(warehouse.spark) as scratch:
+        judged = scratch.keep(with_reasons(raw, listings).withColumns(verdict), "verdict")
+        parts = {
+            clean: judged.where("verdict = 'clean'").drop("raw", "reasons", "verdict"),
+            quarantine: judged.where("verdict = 'refused'").select("raw.*", "reasons"),
+        }
+        written = concurrently(warehouse.spark, lambda table: table.write(parts[table]), parts)
     frames = [raw, *(table.read(files) for table, files in zip(parts, written))]
     arrived, *stored = concurrently(warehouse.spark, lambda rows: rows.count(), frames)
     if sum(stored) != arrived:

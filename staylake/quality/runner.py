@@ -1,20 +1,20 @@
 """Evaluating declared data tests.
 
 Each table is scanned once, for the columns that its tests use, and a single aggregate counts for
-all tests. Nothing is joined, and a hot key is one counter like any other.
+all tests. No rows are paired, and a hot key is one counter like any other.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.sql import listed, literal, named
-from staylake.operators.frames import small_frame, union_all
+from staylake.operators.frames import small_frame
 from staylake.quality.checks import Check, NotNull, Rule, Tables
+from staylake.quality.probes import Probe, probed, scan_of
 
 _RESULT_SCHEMA = (
     "test_name string, table_name string, column_name string,"
@@ -23,10 +23,15 @@ _RESULT_SCHEMA = (
 # What a test raises if its table, column or SQL is wrong. Faults of the cluster are not caught.
 _BROKEN_TEST = (
     FileNotFoundError,
+    KeyError,
     errors.AnalysisException,
     errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
     errors.DateTimeException,
-    errors.NumberFormatException,
+    errors.IllegalArgumentException,
+    errors.SparkNoSuchElementException,
+    errors.SparkRuntimeException,
+    errors.SparkUpgradeException,
 )
 
 
@@ -59,8 +64,7 @@ class Findings:
 
 def run_checks(checks: Sequence[Check], tables: Tables, also_count: Iterable[str] = ()) -> Findings:
     """Run the tests, and count the rows of their tables and of those named in ``also_count``."""
-    counted = dict.fromkeys([*(check.table for check in checks), *also_count])
-    row_counts = [Rule(name, "any_row", "true") for name in counted]
+    row_counts = _row_counts([*(check.table for check in checks), *also_count])
     failures, broken = _evaluate([*dict.fromkeys(checks), *row_counts], tables)
     return Findings(
         failures={check: failures[check] for check in checks if check in failures},
@@ -81,20 +85,21 @@ def offending_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
 
 def null_counts(checks: Sequence[NotNull], tables: Tables) -> DataFrame:
     """For each mandatory column, its table's ``total_rows`` and its own ``null_rows``."""
+    counted = [*checks, *_row_counts(check.table for check in checks)]
 
     def counts(check: NotNull) -> str:
         return f"""struct(
             {literal(check.table)} AS table_name,
             {literal(check.column)} AS column_name,
-            count(*) AS total_rows,
-            count({check.suspect}) AS null_rows
+            coalesce(totals[{counted.index(*_row_counts([check.table]))}], 0) AS total_rows,
+            coalesce(totals[{counted.index(check)}], 0) AS null_rows
         )"""
 
-    def of_table(name: str) -> DataFrame:
-        columns = listed(counts(check) for check in checks if check.table == name)
-        return tables[name].selectExpr(f"inline(array({columns}))")
-
-    return union_all(map(of_table, dict.fromkeys(check.table for check in checks)))
+    return (
+        _totals(counted, tables)
+        .selectExpr("map_from_entries(collect_list(struct(check_no, failures))) AS totals")
+        .selectExpr(f"inline(array({listed(map(counts, checks))}))")
+    )
 
 
 def with_test_counts(rows: DataFrame, results: DataFrame) -> DataFrame:
@@ -112,52 +117,59 @@ def _evaluate(checks: list[Check], tables: Tables) -> tuple[dict[Check, int], di
     while pending:
         group = pending.pop()
         try:
-            totals = _count_suspects(group, tables).groupBy("check_no").sum("failures").collect()
+            totals = _totals(group, tables).collect()
         except _BROKEN_TEST as error:
             if middle := len(group) // 2:
                 pending += [group[:middle], group[middle:]]
             else:
-                broken[group[0]] = str(error).strip().splitlines()[0]
+                message = f"Unknown table {error}" if isinstance(error, KeyError) else str(error)
+                broken[group[0]] = message.strip().partition("\n")[0]
         else:
             failures |= dict.fromkeys(group, 0) | {group[number]: total for number, total in totals}
     return failures, broken
 
 
-class _Probe(NamedTuple):
-    """A value that one test wants from every row of its table, or of its parent table."""
+def _row_counts(names: Iterable[str]) -> list[Check]:
+    return [Rule(name, "any_row", "true") for name in dict.fromkeys(names)]
 
-    check_no: int
-    is_parent: bool
-    value: str
+
+def _totals(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    return _count_suspects(checks, tables).groupBy("check_no").agg(*named(failures="sum(failures)"))
 
 
 def _count_suspects(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """Per ``check_no`` and suspect ``value``: its ``occurrences``, ``parents`` and ``failures``."""
-    probes_by_table, numbers_by_formula = defaultdict(list), defaultdict(list)
+    """Per ``check_no`` and suspect ``value``: its ``occurrences``, ``parents`` and ``failures``.
+
+    Tests that suspect the same value of one scan form a family. They share a row per value, with
+    a lane for each table, so a key is shuffled once however many layers are tested on it.
+    """
+    families, lanes = defaultdict(list), defaultdict(dict)
+    probes, numbers_by_formula = defaultdict(dict), defaultdict(list)
+
+    def counter(check: Check, table: str) -> str:
+        family = (scan_of(check.table), check.suspect)
+        lane = lanes[family].setdefault(table, len(lanes[family]))
+        probes[table][Probe([*lanes].index(family), lane, f"string({check.suspect})")] = None
+        return f"lane_{lane}"
+
     for check_no, check in enumerate(checks):
-        value = f"string({check.suspect})"
-        probes_by_table[check.table].append(_Probe(check_no, False, value))
-        if check.parent_table:
-            probes_by_table[check.parent_table].append(_Probe(check_no, True, value))
+        own = counter(check, check.table)
+        parents = counter(check, check.parent_table) if check.parent_table else "0L"
+        counts = f"struct({check_no} AS check_no, {own} AS occurrences, {parents} AS parents)"
+        families[scan_of(check.table), check.suspect].append(counts)
         numbers_by_formula[check.failures].append(str(check_no))
+    widest = max(map(len, lanes.values()))
+    sums = {f"lane_{lane}": f"sum(IF(lane = {lane}, weight, 0))" for lane in range(widest)}
+    members = (f"WHEN {at} THEN array({listed(own)})" for at, own in enumerate(families.values()))
     failures = listed(
         f"IF(check_no IN ({listed(numbers)}), {formula}, NULL)"
         for formula, numbers in numbers_by_formula.items()
     )
     return (
-        union_all(_probed(tables[name], probes) for name, probes in probes_by_table.items())
-        .groupBy("check_no", "value")
-        .agg(*named(occurrences="count_if(NOT is_parent)", parents="count_if(is_parent)"))
+        probed(tables, {table: list(own) for table, own in probes.items()})
+        .groupBy("family", "value")
+        .agg(*named(**sums))
+        .selectExpr("value", f"inline(CASE family {' '.join(members)} END)")
+        .where("occurrences > 0")
         .selectExpr("*", f"coalesce({failures}) AS failures")
     )
-
-
-def _probed(table: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
-    """One row for each probe and each row of the table that has a value for it."""
-    check_nos, is_parent, values = zip(*probes)
-    labels = named(check_no=f"{literal(check_nos)}[at]", is_parent=f"{literal(is_parent)}[at]")
-    return (
-        table.selectExpr(f"posexplode(array({listed(values)})) AS (at, value)")
-        .where("value IS NOT NULL")
-        .select(*labels, "value")
-    )

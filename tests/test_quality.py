@@ -8,8 +8,9 @@ from staylake.operators.frames import small_frame
 from staylake.quality.checks import AcceptedValues, NotNull, Relationship, Rule, Unique
 from staylake.quality.quarantine import split_bookings
 from staylake.quality.runner import offending_values, run_checks
+from staylake.quality.suite import SUITE
 from tests.compare import assert_same_rows
-from tests.datasets import read_table
+from tests.datasets import delivery, read_table, write_source
 
 
 @pytest.fixture
@@ -43,12 +44,32 @@ def test_a_broken_test_does_not_stop_the_others(spark, tables):
         NotNull("rooms", "no_such_column"),
         Rule("rooms", "unfinished", "kind ="),
         Rule("houses", "divides_by_zero", "1 / (`house no` - 2) > 0"),
+        Rule("rooms", "beyond_the_end", "split(kind, '@')[1] = 'x'"),
+        Rule("rooms", "bad_pattern", "kind RLIKE '('"),
+        NotNull("romos", "kind"),
+        Relationship("rooms", "house no", "hoses"),
     ]
     findings = run_checks([*broken, *sound], tables)
     assert findings.failures == dict.fromkeys(sound, 1)
     assert findings.exceeding(100) == broken
     report = findings.as_frame(spark)
-    assert report.where("error IS NOT NULL AND failures IS NULL AND NOT passed").count() == 3
+    assert report.where("error IS NOT NULL AND failures IS NULL AND NOT passed").count() == 7
+
+
+def test_a_hot_listing_and_host_weigh_bookings_instead_of_multiplying_them(spark, tmp_path):
+    copies = [delivery("2024-01-01", booking_id="B", listing_id="L", host_id="H")] * 5000
+    tables = dict.fromkeys(("raw_bookings", "raw_listings", "raw_hosts"), copies)
+    findings = run_checks(SUITE, read_models(spark, write_source(tmp_path, tables)))
+    assert findings.failures[NotNull("int_bookings_enriched", "total_price_usd")] == 5000**3
+    assert findings.failures[Unique("int_bookings_enriched", "booking_id")] == 1
+    assert findings.table_rows["stg_bookings"] == 5000
+
+
+def test_a_test_of_a_joined_column_sees_the_enriched_rows(spark, awkward):
+    models, name = read_models(spark, awkward), "int_bookings_enriched"
+    checks = [NotNull(name, "city"), NotNull(name, "nights"), NotNull("stg_bookings", "created_at")]
+    expected = {check: check.offending_rows(models).count() for check in checks}
+    assert run_checks(checks, models).failures == expected
 
 
 def test_the_offenders_can_be_listed(tables):
