@@ -1,15 +1,19 @@
 """How guests book: how early, how often again, and what becomes of their bookings."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from staylake.functions.measures import month_label, or_zero, share_pct, total_amount
-from staylake.functions.sql import listed, named
+from staylake.functions.sql import listed, literal, named
 from staylake.models.revenue import PLACE
+from staylake.operators.frames import union_all
+from staylake.operators.intervals import each_month
 from staylake.operators.joins import lookup
 from staylake.operators.latest import RECENCY, delivery_order
 from staylake.operators.ordering import with_previous
+from staylake.sources.folders import stored
 
 
 def pace(stays: DataFrame, listings: DataFrame, days_ahead: Sequence[int]) -> DataFrame:
@@ -42,23 +46,70 @@ def pace(stays: DataFrame, listings: DataFrame, days_ahead: Sequence[int]) -> Da
 def retention(stays: DataFrame) -> DataFrame:
     """Guests by the month of their first stay, and how many of them stay in each later month.
 
-    Stays need their ``guest_id``. They are totalled per guest and month first, so both windows
-    hold one row per month even for a company account.
+    A cohort has every month through the last in which anybody checks in, with 0 if none of it
+    does. Stays need their ``guest_id``. They are totalled per guest and month first, so both
+    windows hold one row per month even for a company account.
     """
     months = (
         stays.where("guest_id IS NOT NULL")
         .groupBy("guest_id", *named(_month="trunc(check_in, 'month')"))
         .agg(*named(stays="count(*)", revenue_usd="sum(total_price_usd)"))
-        .select("*", *named(_first="min(_month) OVER (PARTITION BY guest_id)"))
+        .select("*", *named(guests="1L", _first="min(_month) OVER (PARTITION BY guest_id)"))
     )
     cohorts = named(
         cohort_month=month_label("_first"), months_since="int(months_between(_month, _first))"
     )
     figures = named(
-        guests="count(*)", stays="sum(stays)", revenue_usd=or_zero(total_amount("revenue_usd"))
+        guests=or_zero("sum(guests)"),
+        stays=or_zero("sum(stays)"),
+        revenue_usd=or_zero(total_amount("revenue_usd")),
+    )
+    totals = stored(months.groupBy("_first", "_month").agg(*figures))
+    (last,) = totals.selectExpr("max(_month)").first()
+    later_months = named(_month=each_month("_first", f"date({literal(last)})"))
+    calendar = totals.where("_month = _first").select("_first", *later_months)
+    members = "max(guests) OVER (PARTITION BY cohort_month)"
+    returning = named(retention_pct=share_pct("guests", members))
+    return union_all([totals, calendar]).groupBy(cohorts).agg(*figures).select("*", *returning)
+
+
+def seasons(stays: DataFrame, listings: DataFrame, last_month: date | None) -> DataFrame:
+    """Per city and calendar month, its check-ins as a percentage of an average month's.
+
+    Growth is taken out by comparing each month with the mean of the year that is centred on it, so
+    a month counts only with six more on either side, between the city's first stay and
+    ``last_month``. ``listings`` has one row per id. A city's window holds one row per month.
+    """
+    last = f"date({literal(last_month)})"
+    months = stored(
+        lookup(stays, listings.select("listing_id", *PLACE), "listing_id", "inner")
+        .groupBy(*PLACE, *named(_month="trunc(check_in, 'month')"))
+        .agg(*named(stays="count(*)"))
+        .where(f"_month <= {last}")
+    )
+    calendar = months.groupBy(PLACE).agg(*named(_first="min(_month)"))
+    calendar = calendar.select(*PLACE, *named(_month=each_month("_first", last), stays="0L"))
+
+    def around(measure: str, reach: int) -> str:
+        frame = f"ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+        return f"{measure} OVER (PARTITION BY {listed(PLACE)} ORDER BY _month {frame})"
+
+    year = named(
+        _usual=f"({around('sum(stays)', 5)} + {around('sum(stays)', 6)}) / 24",
+        _months=around("count(*)", 6),
+    )
+    figures = named(
+        years="count(*)", stays="sum(stays)", season_pct=share_pct("sum(stays)", "sum(_usual)")
+    )
+    return (
+        months.union(calendar)
+        .groupBy(*PLACE, "_month")
+        .agg(*named(stays="sum(stays)"))
+        .select("*", *year)
+        .where("_months = 13")
+        .groupBy(*PLACE, *named(calendar_month="month(_month)"))
+        .agg(*figures)
     )
-    returning = share_pct("guests", "max(guests) OVER (PARTITION BY cohort_month)")
-    return months.groupBy(cohorts).agg(*figures).select("*", *named(retention_pct=returning))
 
 
 def status_changes(bookings: DataFrame) -> DataFrame:

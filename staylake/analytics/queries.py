@@ -5,14 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.analytics import demand, estimates, reports, stays
+from staylake.analytics import calendar, demand, estimates, reports, stays
 from staylake.analytics.accounts import account_groups
+from staylake.learning.forecast import last_full_month
 from staylake.models.catalog import read_deduplicated_hosts, read_models
 from staylake.models.revenue import PLACE
-from staylake.models.staging import read_latest, read_staged
+from staylake.models.staging import read_latest, read_staged, stage_bookings
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
 from staylake.sources.folders import Scratch
-from staylake.sources.raw import read_feed
+from staylake.sources.raw import read_archive, read_feed, read_raw
 from staylake.sources.warehouse import store
 
 EARLIER_BUILD = date(2024, 10, 1)
@@ -88,7 +89,21 @@ def audit_overlapping_stays(spark: SparkSession, source: str) -> DataFrame:
 def city_yield(spark: SparkSession, source: str) -> DataFrame:
     """Occupancy and revenue per booked and per listed night, for each city and month."""
     listings = read_latest(spark, source, LISTINGS)
-    return stays.market_yield(nightly_occupancy(spark, source), listings)
+    return stays.market_yield(_stays(spark, source), listings)
+
+
+def calendar_occupancy(spark: SparkSession, source: str) -> DataFrame:
+    """Each listing's monthly occupancy of the nights that its calendar offered, and mismatches."""
+    months = calendar.calendar_months(calendar.read_calendar(spark, source))
+    return calendar.occupancy_on_offer(months, stays.stayed_months(_stays(spark, source)))
+
+
+def city_seasons(spark: SparkSession, source: str) -> DataFrame:
+    """Each city's high and low season, from archived and current bookings with growth taken out."""
+    current = read_raw(spark, source, BOOKINGS)
+    bookings = stage_bookings(read_archive(spark, source, BOOKINGS).union(current))
+    listings = read_latest(spark, source, LISTINGS, PLACE)
+    return demand.seasons(stays.current_stays(bookings), listings, last_full_month(current))
 
 
 def vacancy_gaps(spark: SparkSession, source: str) -> DataFrame:

@@ -12,6 +12,7 @@ from staylake.functions.sql import named
 from staylake.models.revenue import MARKET
 from staylake.operators.ordering import rank_by_amount
 from staylake.schemas import AMOUNT
+from staylake.sources.folders import stored
 
 REVENUE = "total_revenue_usd"
 
@@ -19,6 +20,7 @@ REVENUE = "total_revenue_usd"
 def listings_by_revenue(listing_mart: DataFrame) -> DataFrame:
     """All listings in order of revenue; equal revenues share a rank."""
     shown = listing_mart.select("listing_id", "city", "room_type", REVENUE, "occupancy_rate")
+    shown = stored(shown)
     ranked = rank_by_amount(shown, REVENUE, "revenue_rank").select("revenue_rank", *shown.columns)
     # Sorting by the id too spreads the many listings without revenue over several tasks.
     return ranked.orderBy("revenue_rank", "listing_id")

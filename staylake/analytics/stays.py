@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from staylake.functions.measures import IS_EARNING, month_label, or_zero, ratio, share_pct
-from staylake.functions.sql import listed, named
+from staylake.functions.sql import listed, literal, named
 from staylake.models.revenue import PLACE
 from staylake.operators.frames import union_all
 from staylake.operators.intervals import each_month
 from staylake.operators.joins import lookup
 from staylake.operators.latest import latest
+from staylake.sources.folders import stored
 
 _SPAN = ["listing_id", "check_in", "check_out"]
 
@@ -24,8 +25,8 @@ def current_stays(bookings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return current.where(f"{IS_EARNING} AND check_out > check_in")
 
 
-def monthly_occupancy(stays: DataFrame) -> DataFrame:
-    """Booked nights per listing and month, with each stay's amount spread evenly over its nights.
+def stayed_months(stays: DataFrame) -> DataFrame:
+    """Per listing and ``_month``: its stays, their ``_nights``, and what those have earned.
 
     A stay gives one row per month rather than per night. Its nights are the bits of a number, and
     OR-ing those counts a night once however many stays share it.
@@ -35,12 +36,10 @@ def monthly_occupancy(stays: DataFrame) -> DataFrame:
         _end="datediff(least(check_out, add_months(_month, 1)), _month)",
         _per_night=ratio(or_zero("total_price_usd"), "datediff(check_out, check_in)"),
     )
-    nights = "bit_count(bit_or(shiftleft(1L, _end) - shiftleft(1L, _first)))"
     figures = named(
-        stay_month=month_label("_month"),
         stays="count(*)",
-        booked_nights=nights,
-        occupancy_pct=share_pct(nights, "day(last_day(_month))"),
+        _nights="bit_or(shiftleft(1L, _end) - shiftleft(1L, _first))",
+        _first_night="date_add(_month, min(_first))",
         earned_usd="sum(_per_night * (_end - _first))",
     )
     return (
@@ -48,28 +47,34 @@ def monthly_occupancy(stays: DataFrame) -> DataFrame:
         .select("*", *part)
         .groupBy("listing_id", "_month")
         .agg(*figures)
-        .drop("_month")
     )
 
 
-def market_yield(occupancy: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per city and month with stays: nights listed and booked, and what each kind has earned.
+def monthly_occupancy(stays: DataFrame) -> DataFrame:
+    """Booked nights per listing and month, with each stay's amount spread over its nights."""
+    nights = "bit_count(_nights)"
+    figures = named(booked_nights=nights, occupancy_pct=share_pct(nights, "day(last_day(_month))"))
+    month = named(stay_month=month_label("_month"))
+    return stayed_months(stays).select("listing_id", *month, "stays", *figures, "earned_usd")
+
 
-    ``occupancy`` comes from ``monthly_occupancy`` and ``listings`` has one row per id. A listing
-    offers every night from the day of its creation on; if that is unknown, it always has. Supply
-    is a running total of new listings, so listings are never paired with months.
+def market_yield(stays: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per city and month: nights listed and booked, and what each kind has earned.
+
+    A city has every month in which it has listings, from the whole market's first stay to its
+    last. ``listings`` has one row per id. A listing offers every night from its creation or its
+    first stay on, whichever is earlier; if its creation is unknown, it always has. Supply is a
+    running total of new listings, so listings are never paired with months.
     """
-    demand = occupancy.join(listings.select("listing_id", *PLACE), "listing_id")
-    creation = named(
-        stay_month=month_label("created_at"),
-        _new="1",
-        _new_nights="datediff(last_day(created_at), created_at) + 1",
-    )
-    measures = ("stays", "booked_nights", "earned_usd", "_new", "_new_nights")
-    on_offer = f"sum(_new) OVER (PARTITION BY {listed(PLACE)} ORDER BY stay_month NULLS FIRST)"
+    totals = stored(_city_months(stayed_months(stays), listings))
+    bounds = totals.where("stays > 0").selectExpr("min(_month)", "max(_month)").first()
+    first, last = (f"date({literal(month)})" for month in bounds)
+    calendar = totals.select(PLACE).distinct().select("*", *named(_month=each_month(first, last)))
+    on_offer = f"sum(_new) OVER (PARTITION BY {listed(PLACE)} ORDER BY _month NULLS FIRST)"
     supply = named(
+        stay_month=month_label("_month"),
         listings=on_offer,
-        listed_nights=f"({on_offer} - _new) * day(last_day(date(stay_month))) + _new_nights",
+        listed_nights=f"({on_offer} - _new) * day(last_day(_month)) + _new_nights",
     )
     yields = named(
         occupancy_pct=share_pct("booked_nights", "listed_nights"),
@@ -77,13 +82,33 @@ def market_yield(occupancy: DataFrame, listings: DataFrame) -> DataFrame:
         usd_per_listed_night=ratio("earned_usd", "listed_nights"),
     )
     return (
-        union_all([demand, listings.select(*PLACE, *creation)])
-        .groupBy(*PLACE, "stay_month")
-        .agg(*named(**{name: or_zero(f"sum({name})") for name in measures}))
-        .select(*PLACE, "stay_month", *supply, "stays", "booked_nights", "earned_usd")
-        .where("stays > 0")
+        _summed_by_city(union_all([totals, calendar]))
+        .select(*PLACE, "_month", *supply, "stays", "booked_nights", "earned_usd")
+        .where(f"listings > 0 AND _month BETWEEN {first} AND {last}")
         .select("*", *yields)
+        .drop("_month")
+    )
+
+
+def _city_months(stayed: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per city and month: its stays, and the listings that are ``_new`` with their nights."""
+    month = "struct(_month, stays, bit_count(_nights) AS booked_nights, earned_usd)"
+    demand = named(_months=f"collect_list({month})", _first_night="min(_first_night)")
+    since = "IF(created_at IS NULL, NULL, least(created_at, _first_night))"
+    opening = f"struct(trunc({since}, 'month') AS _month, 0L stays, 0 booked_nights, 0D earned_usd)"
+    supply = named(
+        _new="int(stays = 0)",
+        _new_nights=f"IF(stays = 0, datediff(last_day({since}), {since}) + 1, 0)",
     )
+    joined = listings.join(stayed.groupBy("listing_id").agg(*demand), "listing_id", "left")
+    months = joined.selectExpr("*", f"inline(array_append(coalesce(_months, array()), {opening}))")
+    return _summed_by_city(months.select("*", *supply))
+
+
+def _summed_by_city(rows: DataFrame) -> DataFrame:
+    measures = ("stays", "booked_nights", "earned_usd", "_new", "_new_nights")
+    sums = {name: or_zero(f"sum({name})") for name in measures}
+    return rows.groupBy(*PLACE, "_month").agg(*named(**sums))
 
 
 def overlapping_stays(stays: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from staylake.functions.measures import IS_CANCELLED, IS_EARNING, or_zero, total_amount
 from staylake.functions.sql import listed, literal, named
 from staylake.operators.frames import union_all
-from staylake.operators.joins import flag_matches, lookup
+from staylake.operators.joins import flag_matches, lookup, matching
 from staylake.operators.latest import latest
 from staylake.schemas import AMOUNT
+from staylake.sources.folders import stored
 
 # The columns of a booking that a review is checked against.
 STAY_DETAILS = ["listing_id", "guest_id", "host_id", "check_out", "booking_status"]
@@ -23,7 +24,8 @@ def skipped_bookings(bookings: DataFrame) -> DataFrame:
 
     ``is_lost`` marks bookings none of whose rows is taken.
     """
-    arrivals = bookings.selectExpr("*", "date(arrived_at) AS arrival_date")
+    needed = ("booking_id", "ingestion_date", "total_price_usd", "date(arrived_at) AS arrival_date")
+    arrivals = stored(bookings.selectExpr(*needed))
     # One row per calendar day, which is why a single window and a broadcast are safe.
     earlier_days = "ORDER BY arrival_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     marks = arrivals.groupBy("arrival_date").agg(
@@ -37,8 +39,9 @@ def skipped_bookings(bookings: DataFrame) -> DataFrame:
     judged = arrivals.join(F.broadcast(marks), "arrival_date").selectExpr(
         "booking_id", "arrival_date", "ingestion_date", "high_water_mark", "total_price_usd", reason
     )
-    skipped, taken = judged.where("reason IS NOT NULL"), judged.where("reason IS NULL")
-    flagged = flag_matches(skipped, taken, "booking_id", "_taken")
+    skipped = stored(judged.where("reason IS NOT NULL"))
+    rescued = matching(judged.where("reason IS NULL"), skipped, "booking_id")
+    flagged = flag_matches(skipped, rescued, "booking_id", "_taken")
     return flagged.selectExpr(*skipped.columns, "NOT _taken AS is_lost")
 
 

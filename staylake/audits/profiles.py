@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from staylake.functions.conversions import convert, to_day
 from staylake.functions.measures import or_zero, ratio
 from staylake.functions.sketches import estimate, sketch
-from staylake.functions.sql import listed, named
+from staylake.functions.sql import listed, literal, named
 from staylake.operators.frames import small_frame, union_all
 from staylake.schemas import ENTITIES, Entity
+from staylake.sources.folders import stored
 from staylake.sources.raw import RawReader
 
 # A day's volume is compared with the mean of so many days before it.
@@ -74,9 +75,11 @@ def column_profiles(read_raw: RawReader) -> DataFrame:
 def daily_volumes(read_raw: RawReader) -> DataFrame:
     """Per table and ingestion date: how many rows came, how late, and whether that is unusual.
 
-    The ``finding`` is 'undated' for the rows without a readable date, 'after_gap' if nothing came
-    for the day before, 'low' or 'high' against the daily mean of the weeks before, else 'usual'.
-    A table's window holds one row per calendar day.
+    Each table has a row for every day from its first through the last on which any table got a
+    delivery, so an outage shows while it lasts. The ``finding`` is 'undated' for the rows without
+    a readable date, 'silent' if nothing came, 'after_gap' if nothing came for the day before,
+    'low' or 'high' against the daily mean of the weeks before, else 'usual'. ``silent_days`` is
+    the length of the outage so far, or of the one just ended. A window holds one row per day.
     """
 
     def deliveries(entity: Entity) -> DataFrame:
@@ -92,23 +95,44 @@ def daily_volumes(read_raw: RawReader) -> DataFrame:
     calendar = "PARTITION BY table_name ORDER BY ingestion_date"
     weeks_before = f"{calendar} RANGE BETWEEN {_BASELINE_DAYS} PRECEDING AND 1 PRECEDING"
     days_so_far = f"datediff(ingestion_date, min(ingestion_date) OVER ({calendar}))"
+    earlier = f"{calendar} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    last_heard = f"max(IF(delivered_rows > 0, ingestion_date, NULL)) OVER ({earlier})"
     context = named(
         _rows=or_zero(f"sum(delivered_rows) OVER ({weeks_before})"),
         _days=f"least({or_zero(days_so_far)}, {_BASELINE_DAYS})",
-        silent_days=f"datediff(ingestion_date, lag(ingestion_date) OVER ({calendar})) - 1",
+        silent_days=f"datediff(ingestion_date, {last_heard}) - int(delivered_rows > 0)",
     )
     finding = f"""CASE
         WHEN ingestion_date IS NULL THEN 'undated'
+        WHEN delivered_rows = 0 THEN 'silent'
         WHEN silent_days > 0 THEN 'after_gap'
         WHEN delivered_rows * _days * {_UNUSUAL_FACTOR} < _rows THEN 'low'
         WHEN delivered_rows * _days > _rows * {_UNUSUAL_FACTOR} THEN 'high'
         ELSE 'usual'
     END"""
+    days = union_all(map(deliveries, ENTITIES)).groupBy("table_name", "ingestion_date").agg(*counts)
     return (
-        union_all(map(deliveries, ENTITIES))
-        .groupBy("table_name", "ingestion_date")
-        .agg(*counts)
+        _with_silent_days(stored(days))
         .select("*", *context)
         .select("*", *named(usual_rows=ratio("_rows", "_days"), finding=finding))
         .drop("_rows", "_days")
     )
+
+
+def _with_silent_days(days: DataFrame) -> DataFrame:
+    """Complete each table's calendar. A table without any dated row begins with the others.
+
+    A date that lies ahead of all its rows' arrivals does not move the calendar's end.
+    """
+    bounds = ("min(ingestion_date)", "max(IF(max_delay_days >= 0, ingestion_date, NULL))")
+    first, last = (f"date({literal(day)})" for day in days.selectExpr(*bounds).first())
+    names = [(entity.raw_table,) for entity in ENTITIES]
+    expected = (
+        union_all([days, small_frame(days.sparkSession, names, "table_name string")])
+        .groupBy("table_name")
+        .agg(*named(since=f"coalesce(min(ingestion_date), {first})"))
+        .where(f"since <= {last}")
+        .selectExpr("table_name", f"explode(sequence(since, {last})) AS ingestion_date")
+    )
+    complete = union_all([days, expected.join(days, expected.columns, "left_anti")])
+    return complete.fillna(0, ["delivered_rows", "late_rows"])

@@ -12,22 +12,22 @@ from staylake.models.staging import read_latest, read_staged
 from staylake.operators.latest import latest
 from staylake.plans.queries import FIRST_RUN, merge_listings_with_metrics
 from staylake.schemas import BOOKINGS, REVIEWS
-from staylake.sources.raw import raw_reader
+from staylake.sources.raw import RawReader
 
 
 def audit_failed_conversions(spark: SparkSession, source: str) -> DataFrame:
     """How much raw text staging silently turns into null, per typed column."""
-    return profiles.failed_conversions(raw_reader(spark, source))
+    return profiles.failed_conversions(RawReader(spark, source))
 
 
 def approx_bronze_profile(spark: SparkSession, source: str) -> DataFrame:
     """Nulls, blanks, longest value and estimated distinct values of every raw column."""
-    return profiles.column_profiles(raw_reader(spark, source))
+    return profiles.column_profiles(RawReader(spark, source))
 
 
 def audit_delivery_volumes(spark: SparkSession, source: str) -> DataFrame:
-    """Each raw table's rows and delays day by day, with gaps and unusual volumes marked."""
-    return profiles.daily_volumes(raw_reader(spark, source))
+    """Each raw table's rows and delays day by day, with outages and unusual volumes marked."""
+    return profiles.daily_volumes(RawReader(spark, source))
 
 
 def audit_revenue_restatements(
@@ -55,6 +55,8 @@ def audit_stale_listing_metrics(
 def audit_mart_totals(spark: SparkSession, source: str) -> DataFrame:
     """The totals of the three marts beside those of staged and of deduplicated bookings."""
     models = read_models(spark, source)
+    needed = models["stg_bookings"].drop("payment_method", "created_at").columns
+    models.keep("stg_bookings", *needed)
     marts = {name: models[name] for name in models_of("marts")}
     return losses.reconcile_totals(models["stg_bookings"], marts)
 

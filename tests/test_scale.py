@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from staylake.analytics import queries as analytics
+from staylake.audits import queries as audits
 from staylake.history import queries as history
 from staylake.ingest.bronze import Bronze
 from staylake.ingest.landing import read_notices
@@ -19,6 +20,7 @@ from staylake.operators.ordering import with_previous
 from staylake.plans.incremental import beyond_mark
 from staylake.quality import queries as quality
 from staylake.schemas import BOOKINGS
+from tests.plans import explained, plans_of, scans_of
 
 ROWS = 90_000
 
@@ -50,15 +52,6 @@ def skewed(cluster) -> DataFrame:
     )
 
 
-@pytest.fixture
-def plan(capsys):
-    def explained(rows: DataFrame) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
-
-
 def test_a_hot_key_is_split_in_joins_with_its_own_totals(skewed):
     joined = skewed
     for name in ("first_total", "second_total"):
@@ -71,9 +64,9 @@ def test_a_hot_key_is_split_in_joins_with_its_own_totals(skewed):
     assert max(sizes) < ROWS / 10
 
 
-def test_deliveries_are_reduced_before_they_are_shuffled(skewed, plan):
+def test_deliveries_are_reduced_before_they_are_shuffled(skewed):
     newest = latest(skewed, "key")
-    assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan(newest))
+    assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", explained(newest))
     assert newest.count() == ROWS * 2 // 3 + 1
 
 
@@ -82,6 +75,8 @@ def test_deliveries_are_reduced_before_they_are_shuffled(skewed, plan):
     [
         analytics.audit_overlapping_stays,
         analytics.booking_pace,
+        analytics.calendar_occupancy,
+        analytics.city_seasons,
         analytics.city_yield,
         analytics.guest_retention,
         analytics.host_tier_moves,
@@ -93,13 +88,29 @@ def test_deliveries_are_reduced_before_they_are_shuffled(skewed, plan):
         history.revenue_by_status_at_booking,
     ],
 )
-def test_nothing_is_paired_or_gathered_in_one_task(cluster, sample, plan, query):
-    text = plan(query(cluster, sample))
+def test_nothing_is_paired_or_gathered_in_one_task(cluster, sample, query):
+    text = plans_of(query, cluster, sample)
     assert not re.search("CartesianProduct|Broadcast|SinglePartition|Python", text)
     limits = re.findall(r"row_number\(\), \d+, (Partial|Final)", text)
     assert limits.count("Partial") == limits.count("Final") == text.count("row_number() window") > 0
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.city_yield,
+        analytics.report_listings_by_revenue,
+        audits.audit_mart_totals,
+        audits.audit_skipped_bookings,
+        quality.check_not_null,
+        quality.check_unique,
+        quality.quarantine_bookings,
+    ],
+)
+def test_the_largest_table_is_scanned_once(cluster, sample, query):
+    assert scans_of("raw_bookings", plans_of(query, cluster, sample)) == 1
+
+
 def test_the_previous_row_is_found_across_stretches(spark):
     chance = random.Random(2)
     values = [None, *range(4)]
@@ -115,20 +126,20 @@ def test_the_previous_row_is_found_across_stretches(spark):
     assert {row[:4]: tuple(row.previous) for row in found if row.previous} == expected
 
 
-def test_a_check_reads_only_the_columns_that_it_needs(spark, sample, plan):
-    text = plan(quality.check_valid_rating_range(spark, sample))
+def test_a_check_reads_only_the_columns_that_it_needs(spark, sample):
+    text = explained(quality.check_valid_rating_range(spark, sample))
     (columns,) = re.findall("ReadSchema: (.*)", text)
     assert "cleanliness" in columns and "review_text" not in columns
 
 
-def test_one_listings_history_is_filtered_in_the_scan(spark, sample, plan):
-    text = plan(history.report_price_history(spark, sample, "LST-007"))
+def test_one_listings_history_is_filtered_in_the_scan(spark, sample):
+    text = explained(history.report_price_history(spark, sample, "LST-007"))
     assert "EqualTo(listing_id,LST-007)" in text
 
 
-def test_the_high_water_mark_skips_older_bronze_folders(spark, awkward, warehouse, plan):
+def test_the_high_water_mark_skips_older_bronze_folders(spark, awkward, warehouse):
     bronze, table = Bronze(warehouse), warehouse.table("bookings")
     bronze.load(read_notices(spark, awkward))
-    table.replace(spark.sql("SELECT DATE '2024-12-31' AS ingestion_date"))
+    table.replace(spark.range(1), mark="2024-12-31")
     newer = beyond_mark(table, stage_bookings(bronze.read(BOOKINGS)))
-    assert re.search(r"PartitionFilters: .*ingestion_date.* > 2024-12-31", plan(newer))
+    assert re.search(r"PartitionFilters: .*ingestion_date.* > 2024-12-31", explained(newer))
