@@ -2,40 +2,42 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.audits.differences import column_changes
 from staylake.ingest.bronze import Bronze
-from staylake.ingest.landing import read_folder
+from staylake.ingest.landing import MAX_FILE_BYTES, read_folder
+from staylake.learning.queries import predict_cancellations, suggest_listing_prices
 from staylake.models.catalog import MODELS, STORED_MODELS
-from staylake.plans.build import Build, Load
+from staylake.plans.build import Build, Load, load_of
 from staylake.plans.elt import STEP_OF_TABLE, run_elt
 from staylake.plans.release import gated_build, rebuild_changed
 from staylake.quality.runner import run_checks
 from staylake.quality.suite import SUITE
 from staylake.session import get_session
-from staylake.sources.warehouse import Warehouse
+from staylake.sources.warehouse import Warehouse, store
 from staylake.streaming.arrivals import run_until_caught_up
 from staylake.streaming.jobs import auto_ingest
 
 # The exit status of a command that did its work but found failing data tests.
 TESTS_FAILED = 3
 
-_SHOWN_ROWS = 100
+_SCORING = {"cancellations": predict_cancellations, "prices": suggest_listing_prices}
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Ingest, snapshot, build all models and test them."""
-    options = {name: value for name in ("run_id", "run_date") if (value := vars(arguments)[name])}
+    options = {name: value for name in ("run_id", "run_time") if (value := vars(arguments)[name])}
     finished = run_elt(
         spark,
         arguments.source,
         arguments.warehouse,
         files=read_folder(spark, arguments.landing, streaming=True) if arguments.landing else None,
-        load=Load(arguments.load),
+        load=_load(spark, arguments),
+        full_refresh=arguments.full_refresh,
         retry_delay_seconds=arguments.retry_delay,
         **options,
     )
@@ -44,7 +46,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def snapshot(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Extend the histories of listings and hosts, and build nothing else."""
-    _build(spark, arguments).take_snapshots(arguments.run_date or date.today())
+    _build(spark, arguments).take_snapshots(arguments.run_time or datetime.now(UTC))
     return 0
 
 
@@ -74,6 +76,22 @@ def ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Load every landed file that Bronze lacks, by its columns' names, and count the outcomes."""
+    bronze = Bronze(Warehouse(spark, arguments.warehouse))
+    files = read_folder(spark, arguments.landing, max_file_bytes=arguments.max_file_mb << 20)
+    bronze.load(files, by_name=True)
+    return _show(bronze.file_log().groupBy("status").count())
+
+
+def score(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Store a saved model's predictions in Gold, after fitting it anew if asked to."""
+    query = _SCORING[arguments.model]
+    scored = query(spark, arguments.source, warehouse=arguments.warehouse, refit=arguments.refit)
+    store(f"predicted_{arguments.model}", scored, warehouse=arguments.warehouse, layer="gold")
+    return 0
+
+
 def sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Query the raw tables, snapshots and models by name, and show the result or export it."""
     _build(spark, arguments).expose(STEP_OF_TABLE)
@@ -82,7 +100,7 @@ def sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
         as_they_are = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         result.write.csv(arguments.output, header=True, escape='"', **as_they_are)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(arguments.rows, truncate=False)
     return 0
 
 
@@ -105,7 +123,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> Build:
     warehouse = Warehouse(spark, arguments.warehouse)
-    return Build(warehouse, Bronze(warehouse).reader(arguments.source), Load(arguments.load))
+    read_bronze = Bronze(warehouse).reader(arguments.source)
+    return Build(warehouse, read_bronze, _load(spark, arguments), arguments.full_refresh)
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> Load:
+    """The load that was asked for, else the warehouse's own, else the incremental one."""
+    stored = load_of(Warehouse(spark, arguments.warehouse).table("int_bookings_enriched"))
+    return Load(arguments.load or stored or Load.INCREMENTAL)
 
 
 def _show(report: DataFrame, failure: str = "false") -> int:
@@ -121,42 +146,55 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(action: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(action.__name__, help=action.__doc__)
-        options.set_defaults(action=action, load=Load.FULL.value)
+        options.set_defaults(action=action, load=None, full_refresh=False)
         options.add_argument("--warehouse", required=True, help="folder of the stored layers")
         return options
 
-    def reading_bronze(action: Callable, loads: Iterable[Load] = ()) -> argparse.ArgumentParser:
+    def reading_bronze(action: Callable) -> argparse.ArgumentParser:
         options = command(action)
         options.add_argument("--source", help="folder of raw tables that belong to Bronze too")
-        if choices := [load.value for load in loads]:
-            options.add_argument("--load", choices=choices, help="how Silver is loaded")
         return options
 
-    replacing = (Load.FULL, Load.DEDUPLICATED)
+    def loading(action: Callable) -> argparse.ArgumentParser:
+        options, loads = reading_bronze(action), [load.value for load in Load]
+        options.add_argument("--load", choices=loads, help="default: as before, or incremental")
+        options.add_argument("--full-refresh", action="store_true", help="load Silver afresh")
+        return options
 
-    options = reading_bronze(run, Load)
+    options = loading(run)
     options.add_argument("--landing", help="folder of landed CSV files to load first")
     options.add_argument("--run-id", help="give the id of a stopped run to continue it")
-    options.add_argument("--run-date", type=date.fromisoformat, help="date of the snapshots")
+    options.add_argument("--run-time", type=datetime.fromisoformat, help="time of the snapshots")
     options.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
     options = reading_bronze(snapshot)
-    options.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+    options.add_argument("--run-time", type=datetime.fromisoformat, help="default: now, in UTC")
 
-    options = reading_bronze(build, Load)
+    options = loading(build)
     options.add_argument("--allowed-pct", type=float, default=0, help="failures tolerated per test")
 
-    options = reading_bronze(rebuild, replacing)
+    options = reading_bronze(rebuild)
+    options.set_defaults(full_refresh=True)
     options.add_argument("models", nargs="+", choices=MODELS, metavar="MODEL")
 
-    reading_bronze(test, replacing)
+    reading_bronze(test)
 
     options = command(ingest)
     options.add_argument("--landing", required=True, help="folder of landed CSV files")
     options.add_argument("--every", type=int, metavar="SECONDS", help="keep watching the folder")
     options.add_argument("--by-name", action="store_true", help="take reordered and wider files")
 
-    options = reading_bronze(sql, replacing)
+    options = command(refresh)
+    options.add_argument("--landing", required=True, help="folder of landed CSV files")
+    options.add_argument("--max-file-mb", type=int, default=MAX_FILE_BYTES >> 20)
+
+    options = command(score)
+    options.add_argument("--source", required=True, help="folder of raw tables")
+    options.add_argument("--refit", action="store_true", help="fit and save a new version first")
+    options.add_argument("model", choices=_SCORING)
+
+    options = reading_bronze(sql)
+    options.add_argument("--rows", type=int, default=100, help="rows to show; default: 100")
     options.add_argument("--output", help="new folder to write the whole result to, as CSV")
     options.add_argument("statement")
 

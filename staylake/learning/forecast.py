@@ -11,7 +11,7 @@ Months are numbered from the last full one: 0 is that month, -1 the one before a
 """
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ _PRIOR_BOOKINGS = 200
 _PICKUP_MONTHS = 3
 # Pickup and trend weigh the same for a month of which this share is usually known.
 _EVEN_SHARE = 0.05
+# Arrivals are stray in a month that has less than this share of the busiest month's.
+_STRAY_SHARE = 0.02
 
 
 def listing_months(bookings: DataFrame, listings: DataFrame) -> DataFrame:
@@ -42,9 +44,14 @@ def listing_months(bookings: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def last_full_month(deliveries: DataFrame) -> date | None:
-    """The first day of the last month to whose end deliveries reach."""
-    next_day = "date(max(arrived_at)) + 1"
-    return deliveries.selectExpr(f"add_months(trunc({next_day}, 'month'), -1)").first()[0]
+    """The first day of the last month to whose end deliveries reach, stray ones aside."""
+    arrivals = named(rows="count(*)", last="date(max(arrived_at))")
+    months = deliveries.groupBy(F.trunc("arrived_at", "month")).agg(*arrivals).collect()
+    if not months:
+        return None
+    least = _STRAY_SHARE * max(month.rows for month in months)
+    next_day = max(month.last for month in months if month.rows >= least) + timedelta(days=1)
+    return (next_day.replace(day=1) - timedelta(days=1)).replace(day=1)
 
 
 def known_shares(deliveries: DataFrame, last_month: date | None, months: int) -> dict[int, float]:
@@ -107,22 +114,31 @@ def forecast(
     last_month: date | None,
     months: int,
     shares: Mapping[int, float] | None = None,
+    cancelled_shares: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """One row per city and each of the ``months`` after ``last_month``.
 
-    ``history`` is a stored ``listing_months``. Without ``known_shares`` there is no pickup.
+    ``history`` is a stored ``listing_months``. Without ``known_shares`` there is no pickup. With
+    those of cancellations, the part of a month's rate that is usually known by now follows the
+    cancellations that are known.
     """
     series = _numbered(history, last_month).where(f"at <= {months}")
     market = _market(series).where("at >= -12").collect()
     revenue, bookings = ({row.at: row[name] for row in market} for name in ("earned", "bookings"))
     outlook = outlook_with_pickup(revenue, bookings, months, shares or {})
     booked = or_zero("booked[position]")
+    per_dollar = bookings[0] / revenue[0] if revenue.get(0, 0) > 0 else 0.0
+    expected = f"greatest(share * market * {literal(per_dollar)}, known[position], 0)"
+    usual = [float((cancelled_shares or {}).get(at, 0)) for at in range(1, months + 1)]
+    due = f"rate * nullif({literal(usual)}[position], 0) * {expected}"
+    surprise = f"({or_zero('called_off[position]')} - {due}) / ({expected} + {_PRIOR_BOOKINGS})"
+    rate = f"least(greatest(rate + {or_zero(surprise)}, 0), 1)"
     figures = named(
         forecast_month=month_label(f"add_months({literal(last_month)}, position + 1)"),
         months_ahead="position + 1",
         booked_revenue_usd=f"cast({booked} AS {AMOUNT})",
         forecast_revenue_usd=f"cast(greatest(share * market, {booked}, 0) AS {AMOUNT})",
-        forecast_cancellation_rate_pct=f"cast(rate * 100 AS {PERCENT})",
+        forecast_cancellation_rate_pct=f"cast({rate} * 100 AS {PERCENT})",
     )
     return (
         _cities(series, months)
@@ -173,11 +189,20 @@ def _market(series: DataFrame) -> DataFrame:
 
 
 def _cities(series: DataFrame, months: int) -> DataFrame:
-    """Per city: its ``share`` of the market, its cancellation ``rate`` and what is ``booked``."""
+    """Per city: its ``share`` of the market, its cancellation ``rate``, and its books.
+
+    For each coming month, those are the revenue ``booked``, and the bookings ``known`` and
+    ``called_off``.
+    """
     weight = f"IF(at <= 0, pow({_MEMORY}, -at), NULL)"
     measures = ("earned", "cancelled", "bookings")
     recent = {name: or_zero(f"sum({name} * {weight})") for name in measures}
-    ahead = {f"booked_{at}": f"sum(IF(at = {at}, earned, NULL))" for at in range(1, months + 1)}
+    books, coming = dict(zip(("booked", "called_off", "known"), measures)), range(1, months + 1)
+    ahead = {
+        f"{book}_{at}": f"sum(IF(at = {at}, {measure}, NULL))"
+        for book, measure in books.items()
+        for at in coming
+    }
     listings = series.groupBy("listing_id", *PLACE).agg(*named(since="min(at)", **recent, **ahead))
     # What an average listing has earned since each month. One row per month, so safe to broadcast.
     averages = (
@@ -192,6 +217,6 @@ def _cities(series: DataFrame, months: int) -> DataFrame:
     figures = named(
         share=ratio(pace, f"sum({pace}) OVER ()"),
         rate=f"(sum(cancelled) + {prior} * {market_rate}) / (sum(bookings) + {prior})",
-        booked=f"array({listed(f'sum({name})' for name in ahead)})",
+        **{book: f"array({listed(f'sum({book}_{at})' for at in coming)})" for book in books},
     )
     return listings.join(F.broadcast(averages), "since", "left").groupBy(PLACE).agg(*figures)

@@ -1,19 +1,23 @@
 """Fitting and applying each model on the raw tables of a source folder."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.functions.measures import IS_CANCELLED
 from staylake.learning import cancellations, forecast, prices
 from staylake.learning.fair_ratings import adjusted_ratings
 from staylake.learning.rating_weights import sub_rating_weights
 from staylake.learning.segments import host_segments
+from staylake.learning.shelf import ModelShelf
 from staylake.models.catalog import Models, read_deduplicated_hosts, read_models
 from staylake.models.revenue import PLACE
 from staylake.models.staging import read_latest
 from staylake.operators.latest import latest
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, REVIEWS
+from staylake.session import side_by_side
 from staylake.sources.folders import Scratch
 from staylake.sources.warehouse import Warehouse, store
 
@@ -41,14 +45,22 @@ def predict_cancellations(
     spark: SparkSession,
     source: str,
     new_from: date = NEW_BOOKINGS_FROM,
-    model_folder: str | None = None,
+    warehouse: str | None = None,
+    refit: bool = True,
 ) -> DataFrame:
-    """Learn from bookings made before a day, store the model, and score those made since."""
-    warehouse = Warehouse.fresh(spark)
+    """Learn from bookings made before a day, store the model, and score those made since.
+
+    Without ``refit``, the warehouse's newest model scores them and nothing is trained.
+    """
+    target = Warehouse.at(spark, warehouse)
+    shelf = ModelShelf(spark, target.model_folder("cancellations"))
     inputs = (read_latest(spark, source, entity) for entity in (BOOKINGS, LISTINGS, HOSTS))
-    examples = warehouse.table("booking_features").replace(cancellations.booking_examples(*inputs))
-    model = cancellations.train(examples.where(F.col("created_at") < new_from))
-    model.save(model_folder or warehouse.model_folder("cancellations"))
+    examples = cancellations.booking_examples(*inputs)
+    if refit:
+        examples = target.table("booking_features").replace(examples)
+        model = shelf.save(cancellations.train(examples.where(F.col("created_at") < new_from)))
+    else:
+        model = shelf.load()
     return cancellations.score(model, examples.where(F.col("created_at") >= new_from))
 
 
@@ -56,13 +68,17 @@ def suggest_listing_prices(
     spark: SparkSession,
     source: str,
     new_from: date = NEW_LISTINGS_FROM,
-    model_folder: str | None = None,
+    warehouse: str | None = None,
+    refit: bool = True,
 ) -> DataFrame:
-    """Learn from listings created before a day, store the model, and price those created since."""
+    """Learn from listings created before a day, store the model, and price those created since.
+
+    Without ``refit``, the warehouse's newest model prices them and nothing is trained.
+    """
+    shelf = ModelShelf(spark, Warehouse.at(spark, warehouse).model_folder("prices"))
     listings = read_latest(spark, source, LISTINGS)
     is_new = (F.col("created_at") >= new_from).eqNullSafe(True)
-    model = prices.train(listings.where(~is_new))
-    model.save(model_folder or Warehouse.fresh(spark).model_folder("prices"))
+    model = shelf.save(prices.train(listings.where(~is_new))) if refit else shelf.load()
     return prices.suggest(model, listings.where(is_new))
 
 
@@ -75,10 +91,16 @@ def segment_hosts(
         return store("host_segments", assigned, warehouse=warehouse, layer="gold")
 
 
-def forecast_city_revenue(spark: SparkSession, source: str, months: int = 3) -> DataFrame:
-    """Expected revenue and cancellation rate per city in the months after the last full one."""
+def forecast_city_revenue(
+    spark: SparkSession, source: str, months: int = 3, last_month: date | None = None
+) -> DataFrame:
+    """Expected revenue and cancellation rate per city in the months after ``last_month``.
+
+    That is by default the last full month in which bookings arrived in real volume.
+    """
     models = read_models(spark, source)
-    return _forecast(models, forecast.last_full_month(models["raw_bookings"]), months)
+    last_month = last_month or forecast.last_full_month(models["raw_bookings"])
+    return _forecast(models, last_month and last_month.replace(day=1), months)
 
 
 def backtest_city_forecast(
@@ -93,8 +115,14 @@ def backtest_city_forecast(
 
 
 def _forecast(models: Models, last_month: date | None, months: int) -> DataFrame:
-    shares = forecast.known_shares(models["stg_bookings"], last_month, months)
-    return forecast.forecast(_listing_months(models), last_month, months, shares)
+    deliveries = models["stg_bookings"]
+    history, shares, cancelled_shares = side_by_side(
+        deliveries.sparkSession,
+        partial(_listing_months, models),
+        partial(forecast.known_shares, deliveries, last_month, months),
+        partial(forecast.known_shares, deliveries.where(IS_CANCELLED), last_month, months),
+    )
+    return forecast.forecast(history, last_month, months, shares, cancelled_shares)
 
 
 def _listing_months(models: Models) -> DataFrame:

@@ -58,12 +58,24 @@ def test_the_command_line_goes_from_landed_files_to_gold(warehouse, land, capsys
     assert cli.main(["build", *stored]) == cli.TESTS_FAILED
 
 
+def test_the_number_of_shown_rows_is_an_option(warehouse, capsys):
+    statement = "SELECT concat('row ', id) FROM range(500)"
+    assert cli.main(["sql", "--warehouse", warehouse.root, "--rows", "300", statement]) == 0
+    assert capsys.readouterr().out.count("|row ") == 300
+
+
+def test_a_saved_model_scores_from_the_command_line(warehouse, awkward):
+    command = ["score", "prices", "--warehouse", warehouse.root, "--source", awkward]
+    assert cli.main([*command, "--refit"]) == cli.main(command) == 0
+    assert warehouse.table("predicted_prices", "gold").version().number == 2
+
+
 def test_a_result_is_exported_with_its_text_intact(warehouse, land, tmp_path):
     stored, output = ["--warehouse", warehouse.root], tmp_path / "export"
-    assert cli.main(["ingest", *stored, *land("2024-03-05", SOUND_RECORDS)]) == 0
-    assert cli.main(["snapshot", *stored, "--run-date", "2024-03-07"]) == 0
+    assert cli.main(["refresh", *stored, *land("2024-03-05", SOUND_RECORDS)]) == 0
+    assert cli.main(["snapshot", *stored, "--run-time", "2024-03-07"]) == 0
     statement = """
-        SELECT valid_from, review_text FROM raw_reviews JOIN snap_listings USING (listing_id)
+        SELECT date(valid_from), review_text FROM raw_reviews JOIN snap_listings USING (listing_id)
     """
     assert cli.main(["sql", *stored, "--output", str(output), statement]) == 0
     (exported,) = output.glob("*.csv")

@@ -1,7 +1,7 @@
 """Fitted models, against dense solutions in NumPy or by their accuracy on held-out rows."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from staylake.operators.frames import small_frame
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, SUB_RATINGS
 from staylake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, latest_records, stated_records
-from tests.datasets import delivery, raw_frame
+from tests.datasets import delivery, raw_frame, read_table, write_source
 
 
 def reviews_in_range(source: str, ratings) -> list[dict]:
@@ -120,6 +120,21 @@ def test_a_saved_price_model_prices_every_listing(spark, awkward, warehouse, con
     assert all(0 < row.suggested_price_usd < np.inf for row in rows)
 
 
+@pytest.mark.parametrize(
+    "query, module",
+    [(queries.predict_cancellations, cancellations), (queries.suggest_listing_prices, prices)],
+)
+def test_a_model_can_be_refitted_and_used_without_training(
+    spark, awkward, warehouse, monkeypatch, query, module
+):
+    with pytest.raises(FileNotFoundError):
+        query(spark, awkward, warehouse=warehouse.root, refit=False)
+    query(spark, awkward, date(2000, 1, 1), warehouse.root)
+    refitted = query(spark, awkward, warehouse=warehouse.root)
+    monkeypatch.delattr(module, "train")
+    assert_same_rows(query(spark, awkward, warehouse=warehouse.root, refit=False), refitted)
+
+
 def test_a_saved_cancellation_model_scores_alike(spark, awkward, warehouse):
     inputs = (read_latest(spark, awkward, entity) for entity in (BOOKINGS, LISTINGS, HOSTS))
     examples = cancellations.booking_examples(*inputs)
@@ -207,6 +222,26 @@ def test_the_forecast_covers_what_is_already_booked(spark, source):
         assert 0 <= row.forecast_cancellation_rate_pct <= 100
 
 
+def test_a_stray_arrival_does_not_move_the_forecast(spark, sample, tmp_path):
+    tables = {name: read_table(sample, name) for name in ("raw_bookings", "raw_listings")}
+    tables["raw_bookings"].append(delivery("2025-09-15", booking_id="stray", listing_id="LST-001"))
+    usual = queries.forecast_city_revenue(spark, sample)
+    assert_same_rows(queries.forecast_city_revenue(spark, write_source(tmp_path, tables)), usual)
+    rates = usual.groupBy("months_ahead").avg("forecast_cancellation_rate_pct").collect()
+    assert len({rate for _, rate in rates}) == 3
+
+
+def test_the_forecast_beats_the_naive_one_on_the_archived_years(spark, sample, tmp_path):
+    known_early = {"arrived_at": datetime(2021, 1, 1)}
+    listings = [row | known_early for row in read_table(sample, "raw_listings")]
+    tables = {"raw_bookings": read_table(sample, "booking_archive"), "raw_listings": listings}
+    source = write_source(tmp_path, tables)
+    backtests = (queries.backtest_city_forecast(spark, source, date(2023, at, 1)) for at in (3, 6, 9))
+    months = [row for backtest in backtests for row in backtest.collect()]
+    error, naive = np.mean([(row.error_pct, row.naive_error_pct) for row in months], axis=0)
+    assert error < naive and error < 50
+
+
 def test_the_market_repeats_last_years_season():
     revenue = {-12: 50, -11: 100, -10: 25, 0: 80}
     assert market_outlook(revenue, {-1: 5, 0: 10}, 2) == pytest.approx([160, 40])
