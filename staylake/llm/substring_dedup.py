@@ -48,7 +48,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError("A repeat must have at least one byte.")
-    shape, buckets = WindowShape(min_bytes), packets.bucket_count(documents, min_bytes << 17)
+    shape, buckets = WindowShape(min_bytes), packets.bucket_count(documents, min_bytes << 16)
     data = whole_text().cast("binary").alias("text")
     texts = documents.select(F.col("doc_id").cast("long"), *row_key(), data)
 

@@ -19,6 +19,7 @@ from staylake.sources.folders import working_folder, write_file
 
 # The working arrays of an operator take some twenty times the text that they describe.
 BLOCK_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The columns of a batch in the order of its schema, as Arrow arrays, NumPy arrays or lists.
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -52,8 +53,15 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """Turn the batches of each partition into any number of batches with another schema."""
-    _ship_package(rows.sparkSession.sparkContext)
+    """Turn the batches of each partition into any number of batches with another schema.
+
+    Both Spark and Python hold several copies of a batch outside the heap. Unless the session has
+    a size of its own for them, it is set to that of a block.
+    """
+    spark = rows.sparkSession
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
