@@ -91,7 +91,7 @@ class _Items:
             common = (window & wanted).total()
             similarity = common / (window.total() + wanted.total() - common)
             text = int(owners[start])
-            if similarity >= self._matching.threshold and similarity > best.get((text, item), [0])[0]:
+            if best.get((text, item), [0])[0] < similarity >= self._matching.threshold:
                 words = end - start + self._matching.width - 1
                 best[text, item] = similarity, distance, start - int(found.bounds[text]), words
         return [(text, self._ids[item], *match) for (text, item), match in best.items()]
@@ -100,7 +100,7 @@ class _Items:
         return self._shingles.bag(*self._shingles.bounds[item : item + 2])
 
     def _candidates(self, found: WeightedShingles, owners: np.ndarray) -> Iterator[list[int]]:
-        """The start and end of a window, an item of its size within the radius, and the distance."""
+        """A window's start and end, an item of its size within the radius, and the distance."""
         for size, all_starts, all_ends in self._windows(found, owners):
             items = self._by_size[size]
             for first in range(0, len(all_starts), _WINDOWS_AT_ONCE):
@@ -108,7 +108,8 @@ class _Items:
                 ours, theirs = found.fingerprints(starts, ends), self._fingerprints[items]
                 window, item = within_radius(ours, theirs, self._matching.radius)
                 distance = np.bitwise_count(ours[window] ^ theirs[item])
-                yield from np.stack([starts[window], ends[window], items[item], distance], 1).tolist()
+                columns = [starts[window], ends[window], items[item], distance]
+                yield from np.stack(columns, axis=1).tolist()
 
     def _windows(
         self, found: WeightedShingles, owners: np.ndarray

@@ -9,6 +9,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,7 @@ def _examples(batches: Batches) -> Iterator[Columns]:
     for block in blocks(batches, "html"):
         parsed = Pages(block["html"].to_pylist())
         is_content = np.zeros(len(parsed.texts), bool)
-        for start, end, wanted in zip(parsed.bounds, parsed.bounds[1:], block["main_text"].tolist()):
+        for (start, end), wanted in zip(pairwise(parsed.bounds), block["main_text"].to_pylist()):
             leaves = [node for node in range(start, end) if parsed.texts[node]]
             found = [parsed.texts[node] for node in leaves]
             lines = [" ".join(line.split()) for line in wanted.split("\n")]

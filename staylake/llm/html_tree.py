@@ -45,12 +45,12 @@ _ENDS = {
 
 # Words by which tags, classes, ids and roles name a purpose; the first hint that applies counts.
 _WORDS_OF = {
-    Hint.FURNITURE: "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner "
-    "breadcrumb breadcrumbs button comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer discussion disqus foot footer form gdpr hidden login "
-    "masthead menu modal nav navbar navigation newsletter notice notification pager pagination "
-    "popup promo promoted recommended related replies reply search select share sharing side "
-    "sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget",
+    Hint.FURNITURE: "ad ads adsbygoogle advert advertisement advertising adverts alert aside "
+    "banner breadcrumb breadcrumbs button comment comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disclaimer discussion disqus foot footer form gdpr hidden "
+    "login masthead menu modal nav navbar navigation newsletter notice notification pager "
+    "pagination popup promo promoted recommended related replies reply search select share "
+    "sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget",
     Hint.HEADER: "head header",
     Hint.ARTICLE: "article entry post story",
     Hint.MAIN: "content main",
@@ -83,8 +83,8 @@ class Forest:
         return len(self.texts) - 1
 
     def add_page(self, html: str) -> None:
-        """Append a page, in time linear in its length. Scripts, styles and comments leave no node."""
-        builder, parts = _PageBuilder(self), _MARKUP.split(html.removeprefix("﻿"))
+        """Append a page, in linear time. Scripts, styles and comments leave no node."""
+        builder, parts = _PageBuilder(self), _MARKUP.split(html.removeprefix("\ufeff"))
         builder.text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if slash:

@@ -175,9 +175,10 @@ class _PrefixJoin:
     def _in_rare_first_order(self, grams: DataFrame) -> DataFrame:
         """Add ``rest``, the weight from a gram on, and to a prefix gram its parts as ``suffix``.
 
-        A set's unshared shingles come before all its grams. If they fill its prefix, it is left out.
+        A set's unshared shingles come before its grams. If they fill its prefix, it is left out.
         """
-        onward = "OVER (PARTITION BY text_id ORDER BY frequency DESC, gram ROWS UNBOUNDED PRECEDING)"
+        commonest_first = "PARTITION BY text_id ORDER BY frequency DESC, gram"
+        onward = f"OVER ({commonest_first} ROWS UNBOUNDED PRECEDING)"
         parts = listed(
             f"sum(IF(pmod(gram, {_SUFFIX_PARTS}) = {part}, weight, 0)) {onward}"
             for part in range(_SUFFIX_PARTS)

@@ -47,7 +47,7 @@ class SuffixArray:
 
 
 def suffix_array(lines: DataFrame, min_lines: int, min_chars: int, scratch: Scratch) -> SuffixArray:
-    """Sort the suffixes of rows with a ``PLACE``, a binary ``line`` id and a number of ``chars``."""
+    """Sort the suffixes of rows with a ``PLACE``, a binary ``line`` id and their ``chars``."""
     repeated = lines.groupBy("line").agg(*named(members="count(*)")).where("members > 1")
     repeated = scratch.keep(repeated)
     total = repeated.agg(F.sum("members")).first()[0] or 0

@@ -124,7 +124,8 @@ def _judge(texts: pa.Array, rules: QualityRules) -> Columns:
     failures = [rule(lines) & has_words for rule in rules.line_rules.values()]
     failed = np.logical_or.reduce([np.zeros_like(has_words), *failures])
     lost_share = per_text(lines.n_chars * failed) / np.maximum(per_text(lines.n_chars), 1)
-    remaining = pa.LargeListArray.from_arrays(offsets_of(~failed)[bounds], lines.texts.filter(~failed))
+    passed = lines.texts.filter(~failed)
+    remaining = pa.LargeListArray.from_arrays(offsets_of(~failed)[bounds], passed)
 
     words = Words(lines.words.hashes, lines.words.lengths, lines.words.bounds[bounds])
     n_words, n_repeat_words = np.diff(words.bounds), _repeat_words(words)

@@ -36,7 +36,9 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer: str | None = None
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that the corpus repeats."""
     figures = named(
-        n_removed="n_bytes - length(kept)", n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)"
+        n_removed="n_bytes - length(kept)",
+        n_spans="bigint(size(spans))",
+        kept_sha256="sha2(kept, 256)",
     )
     cut = remove_repeats(read_table(spark, source, "documents"), min_bytes=200)
     return cut.select("doc_id", "n_bytes", *figures)
@@ -46,7 +48,8 @@ def token_store_round_trip(
     spark: SparkSession, source: str, folder: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
     """Write the documents as binary token shards, and fetch each one back through the index."""
-    documents, vocabulary = read_table(spark, source, "documents"), Vocabulary.load(spark, tokenizer)
+    documents = read_table(spark, source, "documents")
+    vocabulary = Vocabulary.load(spark, tokenizer)
     store = write_token_store(documents, folder or working_folder(spark), vocabulary)
     fetched = store.read(store.locate(documents).union(store.unindexed(spark)))
     return fetched.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")

@@ -59,7 +59,7 @@ class Secret(NamedTuple):
 
 
 def scan_secrets(documents: DataFrame, threshold: float = 0.5, mask: str = "[SECRET]") -> DataFrame:
-    """Add each row's ``secrets``, ordered by start and then as in ``KINDS``, and a ``redacted`` text.
+    """Add each row's ``secrets``, by start and then as in ``KINDS``, and a ``redacted`` text.
 
     The base kinds are the leftmost matches of a pattern each, and may overlap one another. Beyond
     those, a ``literal`` is assigned to a sensitive name, and a ``propagated`` one reaches such a

@@ -53,7 +53,8 @@ def shingle_sets(documents: DataFrame, width: int, scratch: Scratch) -> tuple[Da
         .groupBy("holder", "gram", "frequency")
         .agg(*named(weight="sum(weight)"))
     )
-    return members.drop("holder").distinct(), grams.join(members, "holder").drop("holder").distinct()
+    held = grams.join(members, "holder")
+    return members.drop("holder").distinct(), held.drop("holder").distinct()
 
 
 def _post(batches: Batches, width: int, buckets: int) -> Iterator[Columns]:

@@ -28,7 +28,9 @@ PAGE_ID = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
-_ENTRIES = "file string, start long, end long, fault string, headers map<string, string>, payload binary"
+_ENTRIES = (
+    "file string, start long, end long, fault string, headers map<string, string>, payload binary"
+)
 
 
 def write_warc(

@@ -150,7 +150,8 @@ def _headers(head: bytes) -> dict[str, str]:
     headers = {name: value.strip() for name, (_, _, value) in zip(names, fields)}
     is_whole = all(colon for _, colon, _ in fields)
     is_single = names.count("warc-type") == names.count("warc-record-id") == 1
-    if not (is_whole and is_single and re.fullmatch("[0-9]{1,18}", headers.get("content-length", ""))):
+    has_length = re.fullmatch("[0-9]{1,18}", headers.get("content-length", ""))
+    if not (is_whole and is_single and has_length):
         raise _Damage("bad_header")
     return headers
 

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "One",
     "one",
     "Two  words",
-    "É é İ ß 漢字 😀 x \x00 y   z\u0085 \n w",
+    "É é İ ß 漢字 😀\u00a0x \x00 y\u2003  z\u0085 \n w",
     "it's 12  o'clock\r\n\r\n <|endoftext|> ",
     "a" * 3000,
     "la " * 900,

@@ -56,7 +56,8 @@ def test_matches_are_those_of_a_search_of_every_window(spark, bytes_per_pass):
     texts = [*ODD_TEXTS, " ".join(items[4][:50]), " ".join(items[3] * 3)]
     for item in items * 6:
         leak = edited(rng, item, rng.randint(0, 2))
-        texts.append(" ".join(words(rng, rng.choice([0, 20])) + leak + words(rng, rng.choice([0, 9]))))
+        before, after = words(rng, rng.choice([0, 20])), words(rng, rng.choice([0, 9]))
+        texts.append(" ".join(before + leak + after))
     rows, benchmark = numbered(texts), list(enumerate([*map(" ".join, items), None, "", "one"]))
     matching = Matching(bytes_per_pass=bytes_per_pass)
     found = find_contamination(frame(spark, rows), frame(spark, benchmark * 2, ITEMS), matching)
@@ -77,6 +78,6 @@ def test_case_and_punctuation_do_not_hide_an_item(spark):
 
 def test_every_verbatim_leak_in_the_sample_is_found(spark, sample, sample_texts):
     items = pq.read_table(f"{sample}/benchmark.parquet").to_pylist()
-    leaks = {(d, i["item_id"]) for d, text in sample_texts.items() for i in items if i["text"] in text}
+    leaks = {(d, i["item_id"]) for d, t in sample_texts.items() for i in items if i["text"] in t}
     found = queries.benchmark_leaks(spark, sample).collect()
     assert leaks and leaks == {(row.doc_id, row.item_id) for row in found if row.similarity == 1}

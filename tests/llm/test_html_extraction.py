@@ -35,7 +35,7 @@ def test_sum_product_gives_the_marginals_of_all_labellings():
     ("page", "expected"),
     [
         ("<P>a <b>b</B>c\n\t d<p>&lt;e&gt; &amp;amp; &#233;", "a bc d\n<e> &amp; é"),
-        ('<script>x = "</p><p>"</script><style>p{}</style><!-- <p>no -->yes<title>t</title>', "yes"),
+        ('<script>x="</p><p>"</script><style>p{}</style><!-- <p>no -->yes<title>t</title>', "yes"),
         ("<div title='a > b'>1 < 2</span></div></div>3<br>4<svg/>5<!-- open", "1 < 2\n3\n45"),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e", "a\nb\nc\nd\ne"),
         pytest.param("<div>" * 3000 + "deep" + "<a href='" * 3000, "deep", id="deep"),

@@ -44,7 +44,8 @@ def families(seed):
     for _ in range(14):
         family = [words(rng, rng.choice([3, 9, 40, 150])) + rng.choice([[], passage])]
         for _ in range(rng.randrange(25)):
-            family.append(edited(rng, rng.choice([family[0], family[-1]]), rng.randint(0, 2)) or ["x"])
+            parent = rng.choice([family[0], family[-1]])
+            family.append(edited(rng, parent, rng.randint(0, 2)) or ["x"])
         texts += [rng.choice([" ", "\n", "  "]).join(member) for member in family]
     return numbered(texts)
 

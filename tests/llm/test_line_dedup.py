@@ -28,7 +28,7 @@ def by_searching_runs(rows, min_lines, min_chars):
 def test_ranks_and_common_prefixes_are_those_of_sorted_suffixes(spark, scratch):
     rng = random.Random(0)
     texts = [bytes(rng.choices(b"aaab", k=rng.randint(1, 15))) for _ in range(60)]
-    rows = [(n, 0, at, text[at : at + 1], 2) for n, text in enumerate(texts) for at in range(len(text))]
+    rows = [(n, 0, at, t[at : at + 1], 2) for n, t in enumerate(texts) for at in range(len(t))]
     lines = frame(spark, rows, "row_id long, row_hash long, pos int, line binary, chars int")
     entries = suffix_array(lines, 1, 1, scratch).entries.select("rank", "copies", "lcp").collect()
     suffixes = sorted(text[at:] for text in texts for at in range(len(text)))
@@ -53,6 +53,6 @@ def test_later_copies_of_long_enough_runs_are_deleted(spark, min_lines, min_char
 
 def test_null_ids_come_last_and_only_emptied_documents_are_dropped(spark):
     line, other = "A line " * 10, "Another line " * 10
-    rows = [(None, f"{line}\nown"), (7, line), (8, line), (9, other), (9, other), (1, ""), (2, None)]
+    rows = [(None, f"{line}\nown"), (7, line), (8, line), *[(9, other)] * 2, (1, ""), (2, None)]
     expected = [(None, "own"), (7, line), *rows[3:]]
     same_rows(drop_repeated_lines(frame(spark, rows)).collect(), expected)

@@ -16,13 +16,14 @@ from staylake.sources.folders import stored
 from tests.llm.corpora import frame, prose, same_rows, sentence, token_ids
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+PAGES = "page_id long, url string, html string"
 CLASHING = ["row", "row_id", "key", "turn", "runs", "Kept", "secrets", "c0", "a.b", "length"]
 
 
 def write_source(spark, folder, documents, items):
     frame(spark, documents, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    frame(spark, [], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    frame(spark, [], PAGES).write.parquet(f"{folder}/pages.parquet")
     return str(folder)
 
 
@@ -61,7 +62,7 @@ def test_each_stage_removes_its_cases_and_keeps_all_columns(spark, tmp_path):
     same_rows(packed.collect(), ((n, len(token_ids(text))) for n, text in final.items()))
 
 
-@pytest.mark.parametrize(("operator", "replaced"), [(judge_quality, "Kept"), (scan_secrets, "secrets")])
+@pytest.mark.parametrize("operator, replaced", [(judge_quality, "Kept"), (scan_secrets, "secrets")])
 def test_added_columns_replace_their_namesakes_and_no_others(spark, operator, replaced):
     result = operator(frame(spark, [(None, None)]).withColumns({c: F.lit(c) for c in CLASHING}))
     others = [name for name in CLASHING if name != replaced]

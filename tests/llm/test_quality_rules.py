@@ -22,7 +22,7 @@ CLUTTER = {
 
 
 def test_each_rule_removes_its_lines_and_prose_stays(spark):
-    harmless = ['She said "it costs $5."', "It ends. And trails off", "", "以上です。", "Either a | b."]
+    harmless = ['She said "it costs $5."', "It ends. Or not", "", "以上です。", "Either a | b."]
     rows = [(n, f"{BODY}\n{line}") for n, line in enumerate([*CLUTTER, *harmless])]
     judged = judge_quality(frame(spark, rows)).orderBy("doc_id").collect()
     for row, rule in zip(judged, CLUTTER.values()):
@@ -32,7 +32,8 @@ def test_each_rule_removes_its_lines_and_prose_stays(spark):
 
 def test_a_document_goes_if_it_loses_too_much_or_fails_the_base(spark):
     menu = " | ".join(f"entry{n}" for n in range(60))
-    rows = list(enumerate([f"{BODY}\nMenu", f"{menu}\n{BODY}", "Too short.", f"{BODY}\n{BODY}", None]))
+    texts = [f"{BODY}\nMenu", f"{menu}\n{BODY}", "Too short.", f"{BODY}\n{BODY}", None]
+    rows = list(enumerate(texts))
     same_rows(keep_good(frame(spark, rows)).collect(), [(0, BODY)])
     lenient = QualityRules(max_lost_share=0.9, min_words=1)
     same_rows(keep_good(frame(spark, rows), lenient).collect(), [(0, BODY), (1, BODY), rows[2]])

@@ -55,8 +55,12 @@ def test_overlapping_secrets_are_redacted_once(spark):
 
 
 def test_the_sample_has_the_spans_of_the_base_patterns(spark, sample, sample_texts):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    names = "password|passwd|secret|token|api_?key"
+    kinds = [
+        ("assign", rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     rows = queries.secret_spans(spark, sample).collect()
     for row in rows:
         spans = sorted(

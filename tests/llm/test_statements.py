@@ -14,8 +14,8 @@ from tests.llm.corpora import ODD_TEXTS, frame, same_rows
 def odd(spark, tmp_path_factory):
     rng, folder = random.Random(0), tmp_path_factory.mktemp("odd")
     pieces = ["a ", "B ", "é\t", "#|", "\n", "\n", " ", "c\r\n", "d. ", "e "]
-    texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randrange(150))) for _ in range(60))] * 2
-    documents = frame(spark, list(enumerate(texts)))
+    texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randrange(150))) for _ in range(60))]
+    documents = frame(spark, list(enumerate(texts * 2)))
     documents.write.parquet(f"{folder}/documents.parquet")
     pages = documents.selectExpr("doc_id AS page_id", "'u' AS url", "text AS html")
     pages.write.parquet(f"{folder}/pages.parquet")

@@ -50,7 +50,7 @@ def test_removed_bytes_are_those_of_repeated_windows(spark, length):
         start, size = rng.randrange(2 * length), rng.choice([-1, 0, 1, length]) + length
         unit = noise(rng, rng.choice([1, 2, 7, 50, 90, 150]))
         periodic = (unit * 3 * length)[: rng.randrange(3 * length)]
-        texts.append(noise(rng, rng.randint(0, 9)).join([passage[start : start + size], "", periodic]))
+        texts.append(passage[start : start + size] + 2 * noise(rng, rng.randint(0, 9)) + periodic)
     once = noise(rng, 2 * length, "wxyz")
     texts += [once, once[: length - 1], once[length - 1 : 2 * length - 2], "p", "q", "r"]
     assert_as_counted(spark, numbered(texts), length)
@@ -66,7 +66,8 @@ def test_a_long_periodic_text_needs_few_suffixes(spark):
     data = np.full(1_000_000, ord("a"), np.uint8)
     anchors = find_anchors(data, np.array([0, len(data)]), WindowShape(200))
     assert sum(len(found.start) for found in anchors) < len(data) / 150
-    assert_as_counted(spark, [(1, "b" + "a" * 300_000 + "c"), (2, "ab " * 50_000), (3, "z" * 200)], 200)
+    rows = [(1, "b" + "a" * 300_000 + "c"), (2, "ab " * 50_000), (3, "z" * 200)]
+    assert_as_counted(spark, rows, 200)
 
 
 def test_the_sample_loses_the_bytes_of_its_repeated_windows(spark, sample, sample_texts):

@@ -15,7 +15,7 @@ from staylake.llm.token_store import TokenStore, write_token_store
 from staylake.llm.tokens import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, same_rows, token_ids
 
-AWKWARD = st.text(" \t\n\r\x0b\x0c\x1c\x00\x85\xa0 ᠎  　'stl1.é漢あ😀")
+AWKWARD = st.text(" \t\n\r\x0b\x0c\x1c\x00\x85\xa0\u1680\u180e\u2003\u2028\u3000'stl1.é漢あ😀")
 
 
 @settings(deadline=None, max_examples=300, database=None)
@@ -66,7 +66,8 @@ def test_a_store_holds_every_row_in_order_and_finds_it_by_key(spark, vocabulary,
 
     raw = np.concatenate([np.fromfile(shard, "<u2") for shard in sorted(folder.glob("shards/*"))])
     assert raw.tolist() == [token for _, ids in stored for token in ids]
-    assert [row.start + row.n_tokens for row in read] == [*(row.start for row in read[1:]), len(raw)]
+    ends = [row.start + row.n_tokens for row in read]
+    assert [0, *ends] == [*(row.start for row in read), len(raw)]
     for doc_id, ids in dict(reversed(stored[:-1])).items():
         assert store.get(doc_id).tolist() == ids
     assert all(store.get(stranger) is None for stranger in range(9000, 9030))

@@ -50,7 +50,8 @@ def test_damage_costs_only_the_record_that_it_hits(wrap):
 
 def test_gaps_name_their_bytes_and_the_failed_check():
     good = plain(0, b"fine")
-    parts = [b"junk", good, good.replace(b"fine", b"fone"), good, plain(1, bytes(999)), good, good[:-9]]
+    altered, large = good.replace(b"fine", b"fone"), plain(1, bytes(999))
+    parts = [b"junk", good, altered, good, large, good, good[:-9]]
     ends = list(accumulate(map(len, parts), initial=0))
     faults = ["no_version_line", "bad_digest", "too_large", "truncated"]
     expected = [Gap(*gap) for gap in zip(ends[::2], ends[1::2], faults)]
