@@ -66,7 +66,7 @@ def take_snapshot(table: Table, deliveries: DataFrame, tracking: Tracking, run_t
     if earlier_runs and now < earlier_runs[-1]:
         if now in earlier_runs:
             return
-        raise BackdatedRunError(f"{table.location} was extended at {earlier_runs[-1]}, after {now}.")
+        raise BackdatedRunError(f"{now} is before {earlier_runs[-1]} in {table.location}.")
     seen = _as_new_versions(deliveries, tracking, now, earlier_runs.count(now))
     if stored.files is None:
         files = table.write(seen)

@@ -1,5 +1,6 @@
 """What a merged table has not read yet, told by files and load numbers rather than by rows."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,13 @@ from staylake.sources.table import Table
 
 
 class Arrivals(NamedTuple):
-    """The ``new`` staged rows of each input that has any, and the ``position`` to note after them."""
+    """The ``new`` staged rows of each input that has any, and the ``position`` after them."""
 
     new: dict[str, DataFrame]
     position: dict
 
 
-def find_arrivals(table: Table, reader: RawReader, inputs: tuple[str, ...], afresh: bool) -> Arrivals:
+def find_arrivals(table: Table, reader: RawReader, inputs: Sequence[str], afresh: bool) -> Arrivals:
     """Compare the raw tables behind some staging models with the position that a table has noted.
 
     The source folder's listing is kept as Parquet beside the table's rows. No row is read, so one

@@ -34,7 +34,7 @@ def scan_of(table: str) -> str:
 
 
 def probed(tables: Tables, probes: Mapping[str, Sequence[Probe]]) -> DataFrame:
-    """The ``family``, ``lane``, ``value`` and ``weight`` of each probe, in each row that has one."""
+    """The ``family``, ``lane``, ``value`` and ``weight`` of each probe in each row with one."""
     alone, parts = dict(probes), []
     if isinstance(tables, Models):
         joins = any(_JOINED_COLUMN.search(p.value) for p in alone.get(_BOOKING_TABLES[-1], []))

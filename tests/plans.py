@@ -31,7 +31,7 @@ def scans_of(table: str, plans: str) -> int:
 
 @contextmanager
 def counting_rows(spark):
-    """Afterwards tells how many rows the jobs inside have ``read`` from and ``written`` to files."""
+    """Tells how many rows the jobs inside have ``read`` from and ``written`` to files."""
 
     def stages():
         context = spark.sparkContext._jsc.sc()

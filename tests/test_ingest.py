@@ -100,8 +100,8 @@ def test_a_refresh_brings_in_missed_and_refused_files_exactly_once(spark, source
     expected = [
         (
             file.path,
-            "missed" if outage[0] <= file.arrived_at.date() <= outage[1] else strict.status,
             file.entity,
+            "missed" if outage[0] <= file.arrived_at.date() <= outage[1] else strict.status,
             file.status,
             len(file.loaded),
             len(file.rejected),
@@ -109,7 +109,7 @@ def test_a_refresh_brings_in_missed_and_refused_files_exactly_once(spark, source
         )
         for strict, file in zip(landed_files(source), landed_files(source, by_name=True))
     ]
-    assert_same_rows(found.select("path", "first_status", "entity", *found.columns[3:]), expected)
+    assert_same_rows(found, expected)
 
     bronze, version = Bronze(warehouse), warehouse.table("file_log", "bronze").version()
     bronze.load(read_notices(spark, source), by_name=True)
@@ -121,7 +121,8 @@ def test_a_refresh_brings_in_missed_and_refused_files_exactly_once(spark, source
 def test_a_file_that_is_too_large_blocks_no_other_and_can_follow_later(spark, warehouse, tmp_path):
     header, record = ",".join(HOSTS.fields) + "\n", "H" + "," * (len(HOSTS.fields) - 1) + "\n"
     folder, landing = "hosts/ingestion_date=2025-01-01", tmp_path / "landing"
-    land_files(landing, [{"path": f"{folder}/{n}.csv", "content": header + record * n} for n in (1, 99)])
+    for count in (1, 99):
+        land_files(landing, [{"path": f"{folder}/{count}.csv", "content": header + record * count}])
     with (landing / folder / "huge.csv").open("wb") as sparse:
         sparse.truncate(3 << 30)
     files, bronze = read_folder(spark, str(landing), True, max_file_bytes=500), Bronze(warehouse)

@@ -236,7 +236,8 @@ def test_the_forecast_beats_the_naive_one_on_the_archived_years(spark, sample, t
     listings = [row | known_early for row in read_table(sample, "raw_listings")]
     tables = {"raw_bookings": read_table(sample, "booking_archive"), "raw_listings": listings}
     source = write_source(tmp_path, tables)
-    backtests = (queries.backtest_city_forecast(spark, source, date(2023, at, 1)) for at in (3, 6, 9))
+    origins = (date(2023, month, 1) for month in (3, 6, 9))
+    backtests = (queries.backtest_city_forecast(spark, source, origin) for origin in origins)
     months = [row for backtest in backtests for row in backtest.collect()]
     error, naive = np.mean([(row.error_pct, row.naive_error_pct) for row in months], axis=0)
     assert error < naive and error < 50

@@ -101,7 +101,7 @@ def test_daily_runs_merge_by_the_mark_until_a_refresh_recovers_the_rest(spark, t
     report = elt_daily_runs(spark, source, warehouse=warehouse.root).orderBy("run_no").collect()
 
     def course(name: str, *columns: str) -> list[tuple]:
-        return [tuple(row[column] for column in columns) for row in report if row.table_name == name]
+        return [tuple(row[own] for own in columns) for row in report if row.table_name == name]
 
     loads = ["load_mode", "rows_taken", "row_count"]
     modes = ["full", "merge"] * 2

@@ -170,7 +170,8 @@ def test_a_small_batch_reads_far_less_than_is_stored(spark, awkward, warehouse,
     def deliver(day: str, numbers) -> None:
         for source in streamed:
             entity = ENTITY_OF_TABLE[source]
-            ids = (dict.fromkeys(("listing_id", "booking_id", entity.key), f"K{n}") for n in numbers)
+            keys = ("listing_id", "booking_id", entity.key)
+            ids = (dict.fromkeys(keys, f"K{number}") for number in numbers)
             rows = arrow_table(entity.raw_schema.names, [delivery(day, **own) for own in ids])
             (tmp_path / source).mkdir(exist_ok=True)
             pq.write_table(rows, tmp_path / source / day)

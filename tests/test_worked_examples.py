@@ -35,6 +35,7 @@ def write_table(folder: str, name: str, rows: list[dict], columns=None) -> None:
 
 LISTING = {"listing_id": "L", "host_id": "H", "city": "Avel", "room_type": "Entire home"}
 PRICES = {"01-01": "100", "02-10": "100.00", "03-01": "120", "03-20": "120"}
+REVIEWERS = {"B1": "G1", "B2": "G1", "B4": "G3", "B9": "G1"}
 STATUSES = {"01-01": "true", "02-01": "false", "03-05": "TRUE"}
 
 
@@ -52,7 +53,7 @@ def small(tmp_path_factory) -> str:
         ],
         "raw_reviews": [
             sent("05-01", review_id=f"R{n}", booking_id=key, listing_id="L", reviewer_id=guest)
-            for n, (key, guest) in enumerate([("B1", "G1"), ("B2", "G1"), ("B4", "G3"), ("B9", "G")])
+            for n, (key, guest) in enumerate(REVIEWERS.items())
         ],
         "listing_feed": [sent(on, **LISTING, price_usd=price) for on, price in PRICES.items()],
         "host_feed": [sent(on, host_id="H", superhost=flag) for on, flag in STATUSES.items()],
