@@ -84,6 +84,8 @@ def warc_round_trip(spark: SparkSession, source: str, folder: str | None = None)
     """Archive the pages with repeated payloads as revisits, and describe what is read back."""
     files = warc.write_warc(read_table(spark, source, "pages"), folder or working_folder(spark))
     figures = named(payload_bytes="bigint(length(payload))", payload_digest="sha2(payload, 256)")
-    found = stored(warc.captures(warc.read_warc(files)).select("*", *figures).drop("payload"))
-    resolved = warc.resolve_revisits(found, "payload_bytes", "payload_digest")
+    entries = stored(warc.read_warc(files).select("*", *figures).drop("payload"))
+    if gap := warc.gaps(entries).first():
+        raise OSError(f"An archive that was just written is damaged: {gap}")
+    resolved = warc.resolve_revisits(warc.captures(entries), "payload_bytes", "payload_digest")
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -93,6 +93,11 @@ def read_warc(files: DataFrame, max_record_bytes: int = 512 << 20) -> DataFrame:
     return map_batches(names, partial(_read_files, max_bytes=max_record_bytes), _ENTRIES)
 
 
+def gaps(entries: DataFrame) -> DataFrame:
+    """The log of quarantined bytes among what ``read_warc`` gives."""
+    return entries.where("fault IS NOT NULL").select("file", "start", "end", "fault")
+
+
 def captures(entries: DataFrame) -> DataFrame:
     """The responses and revisits among what ``read_warc`` gives, with their main headers."""
     fields = named(
@@ -102,7 +107,8 @@ def captures(entries: DataFrame) -> DataFrame:
         record_id="headers['warc-record-id']",
         original_id="headers['warc-refers-to']",
     )
-    return entries.select(*fields, "payload").where("record_type IN ('response', 'revisit')")
+    further = entries.drop("file", "start", "end", "fault", "headers").columns
+    return entries.select(*fields, *further).where("record_type IN ('response', 'revisit')")
 
 
 def resolve_revisits(rows: DataFrame, *inherited: str) -> DataFrame:
