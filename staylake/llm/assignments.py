@@ -73,16 +73,22 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         yield name, value
 
 
-def _read_sum(text: str, position: int, limit: int, known: dict[str, Value], value: Value) -> int:
+def _read_sum(text: str, start: int, limit: int, known: dict[str, Value], value: Value) -> int:
     """Add the operands from a position on to the value, and return where they end."""
+    position = start
     while operand := _OPERAND.match(text, position, limit):
         position, bare = operand.end(), operand["bare"]
         if operand["call"]:
             break
         if bare in known:
             value.add_part(known[bare])
-        elif not (bare and _MEMBER_ACCESS.fullmatch(bare)):
-            _interpolate(text, *operand.span("bare" if bare else "quoted"), known, value)
+        elif not bare:
+            _interpolate(text, *operand.span("quoted"), known, value)
+        elif not _MEMBER_ACCESS.fullmatch(bare):
+            # Text without quotes is a setting's whole value; within a sum it is an unknown name.
+            if operand.start() == start:
+                _interpolate(text, *operand.span("bare"), known, value)
+            break
         if not (plus := _PLUS.match(text, position, limit)):
             break
         position = plus.end()

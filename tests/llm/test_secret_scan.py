@@ -31,6 +31,8 @@ def found_in(text):
         ('link = "Server=db;Pwd=m@deUp99;"', [("literal", "m@deUp99")]),
         ('a = "m@de"\nb = a\npwd = b + "Up99"', [("propagated", "m@de"), ("literal", "Up99")]),
         ("X=m@deUp99\nexport DB_PWD=${X}\nAUTH=$X", [("propagated", "m@deUp99")]),
+        ("pwd=m@deUp99 +1 555 0100", [("literal", "m@deUp99")]),
+        ('pwd = "m@deUp99" + suffix', [("literal", "m@deUp99")]),
         ('a = "m@deUp99"\na = read()\npwd = a', []),
         ('title = "m@deUp99"; password_file = "/run/k3ys"; public_key = "m@deUp99"', []),
         ('pwd = os.environ["PWD"]\npwd = settings.database\npwd: ${FROM_VAULT}', []),
