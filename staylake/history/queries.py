@@ -22,7 +22,7 @@ from staylake.operators.frames import small_frame, union_all
 from staylake.operators.merge import replace_groups
 from staylake.schemas import BOOKINGS
 from staylake.session import concurrently
-from staylake.sources.raw import arrived_before, read_feed
+from staylake.sources.raw import arrived_between, read_feed
 from staylake.sources.warehouse import Warehouse, store
 
 logger = logging.getLogger(__name__)
@@ -43,14 +43,20 @@ def _history(spark: SparkSession, source: str, tracking: Tracking) -> DataFrame:
     return rebuild_history(read_feed(spark, source, tracking.entity), tracking)
 
 
+def _new_in(feed: DataFrame, run: date, runs: Sequence[date]) -> DataFrame:
+    """What has arrived since the runs before this one, until its time or, for the latest, ever."""
+    since = max(runs[: runs.index(run)], default=None)
+    return arrived_between(feed, since, None if run == max(runs) else run)
+
+
 def _snapshots(
     warehouse: Warehouse, source: str, tracking: Tracking, run_dates: Sequence[date]
 ) -> DataFrame:
     """Snapshot what had arrived by each date; the last run sees everything."""
     table = warehouse.table(tracking.snapshot_table)
     feed = read_feed(warehouse.spark, source, tracking.entity)
-    for run_date, until in zip(run_dates, [*run_dates[:-1], None]):
-        take_snapshot(table, arrived_before(feed, until), tracking, run_date)
+    for run_date in run_dates:
+        take_snapshot(table, _new_in(feed, run_date, run_dates), tracking, run_date, only_new=True)
     days = {name: F.to_date(name) for name in ("valid_from", "valid_to")}
     return table.read().withColumns(days).drop("version_id")
 
@@ -92,9 +98,9 @@ def snap_by_run_time(
         table, entity = target.table(tracking.snapshot_table), tracking.key.removesuffix("_id")
         feed, outcomes = read_feed(spark, source, tracking.entity), []
         for run_time in run_times:
-            seen = feed if run_time == max(run_times) else arrived_before(feed, run_time)
+            new = _new_in(feed, run_time, run_times)
             try:
-                take_snapshot(table, seen, tracking, run_time)
+                take_snapshot(table, new, tracking, run_time, only_new=True)
                 outcomes.append((entity, run_time, "taken"))
             except BackdatedRunError as refusal:
                 logger.warning("A snapshot was refused: %s", refusal)

@@ -18,7 +18,7 @@ from staylake.operators.latest import latest
 from staylake.operators.merge import compacted
 from staylake.schemas import HOSTS, LISTINGS, Entity
 from staylake.sources.raw import moment
-from staylake.sources.table import Table, with_load_time
+from staylake.sources.table import Files, Table, with_load_time
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,23 @@ class BackdatedRunError(ValueError):
     """A snapshot was to be taken before the last one, which would rewrite history."""
 
 
-def take_snapshot(table: Table, deliveries: DataFrame, tracking: Tracking, run_time: date) -> None:
+def take_snapshot(
+    table: Table,
+    deliveries: DataFrame,
+    tracking: Tracking,
+    run_time: date,
+    only_new: bool = False,
+    **notes,
+) -> None:
     """Extend a stored history by what the latest delivery of each key shows at ``run_time``.
 
     That is a time, or a day that stands for its midnight. Every change opens a version, even in
     a second run at the very same time. Each version gets a ``version_id`` that other tables can
     refer to. Open versions lie in files of their own, so closed ones are neither read nor
     rewritten. Repeating an earlier run does nothing, and any other earlier time is refused.
+
+    Each key's latest delivery is kept beside the history. With ``only_new``, those stand in for all
+    that earlier runs were given, and ``deliveries`` need hold only what has come since.
     """
     stored, now = table.version(), _without_zone(run_time).isoformat()
     earlier_runs = stored.notes.get("run_times", [])
@@ -67,7 +77,11 @@ def take_snapshot(table: Table, deliveries: DataFrame, tracking: Tracking, run_t
         if now in earlier_runs:
             return
         raise BackdatedRunError(f"{now} is before {earlier_runs[-1]} in {table.location}.")
-    seen = _as_new_versions(deliveries, tracking, now, earlier_runs.count(now))
+    dated = _dated(deliveries, tracking)
+    if only_new and stored.files:
+        dated = dated.union(table.read(Files(dated.schema, stored.notes["latest"])))
+    newest = table.write(latest(dated, tracking.key, recency=["day", "arrived_at"]))
+    seen = _as_new_versions(table.read(newest), tracking, now, earlier_runs.count(now))
     if stored.files is None:
         files = table.write(seen)
     else:
@@ -76,7 +90,7 @@ def take_snapshot(table: Table, deliveries: DataFrame, tracking: Tracking, run_t
         now_open = table.write(_updated(were_open, with_load_time(seen), tracking))
         closed = table.write(_closed(were_open, table.read(now_open), now))
         files = compacted(table, stored.files.at(closed_paths).plus(closed)).plus(now_open)
-    table.publish(files, stored, run_times=[*earlier_runs, now])
+    table.publish(files, stored, run_times=[*earlier_runs, now], latest=newest.paths, **notes)
 
 
 def rebuild_history(
@@ -117,9 +131,8 @@ def _without_zone(run_time: date) -> datetime:
     return run_time.astimezone(UTC).replace(tzinfo=None) if run_time.tzinfo else run_time
 
 
-def _as_new_versions(deliveries: DataFrame, tracking: Tracking, now: str, repeat: int) -> DataFrame:
+def _as_new_versions(newest: DataFrame, tracking: Tracking, now: str, repeat: int) -> DataFrame:
     """The version that the latest delivery of each key would open."""
-    newest = latest(_dated(deliveries, tracking), tracking.key, recency=["day", "arrived_at"])
     return newest.selectExpr(
         *tracking.columns,
         f"{moment(now)} AS valid_from",

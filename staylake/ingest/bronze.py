@@ -16,7 +16,7 @@ from staylake.ingest.landing import (
     rejected_rows,
     split_records,
 )
-from staylake.operators.frames import small_frame, union_all
+from staylake.operators.frames import small_frame
 from staylake.operators.merge import compacted
 from staylake.schemas import ENTITIES, Entity
 from staylake.session import side_by_side
@@ -48,16 +48,15 @@ class Bronze:
         tries again every path that has not loaded. The log keeps each path's last outcome.
         """
         logged = self._log.version()
-        if logged.files:
-            log = self._log.read(logged.files)
-            settled = log.where("status = 'loaded'") if by_name else log
-            tried = split_records(distinct_files(files.join(settled, "path", "left_anti")), by_name)
-            news = tried.join(log, ["path", "status"], "left_anti") if by_name else tried
-        else:
-            news = split_records(distinct_files(files), by_name)
+        log = logged.files and self._log.read(logged.files)
+        if log:
+            files = files.join(log.where("status = 'loaded'") if by_name else log, "path", "anti")
         with Scratch(self._spark) as scratch:
-            records = scratch.keep(news, "entity")
-            if logged.files and records.isEmpty():
+            records = split_records(distinct_files(files, scratch.keep), by_name)
+            if log and by_name:
+                records = records.join(log, ["path", "status"], "anti")
+            records = scratch.keep(records, "entity")
+            if log and records.isEmpty():
                 return
             load = self._take_load_number()
             log_entries, *_ = side_by_side(
@@ -143,12 +142,9 @@ class _BronzeReader(RawReader):
     def position(self) -> dict:
         return super().position() | {"load": self.last_load}
 
-    def since(self, entity: Entity, position: dict, new_files: Sequence[str]) -> DataFrame | None:
-        others = super().since(entity, position, new_files)
-        if position.get("load", 0) == self.last_load:
-            return others
-        loaded = self._loaded_after(entity, position.get("load", 0))
-        return loaded if others is None else union_all([others, loaded])
+    def _added(self, entity: Entity, position: dict, new_files: Sequence[str]) -> list[DataFrame]:
+        others, load = super()._added(entity, position, new_files), position.get("load", 0)
+        return others if load == self.last_load else [*others, self._loaded_after(entity, load)]
 
     def _loaded_after(self, entity: Entity, load: int) -> DataFrame:
         rows = self.bronze.read(entity, range(load + 1, self.last_load + 1))

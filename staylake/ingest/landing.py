@@ -4,12 +4,14 @@ A data file lies at ``<entity>/ingestion_date=<day>/<name>.csv``. Its header has
 entity's fields exactly and in order, and each record has to have as many fields as the header.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions import csv_text
 from staylake.functions.sql import listed, literal, named
 from staylake.schemas import ENTITIES, Entity
-from staylake.sources.folders import qualified
+from staylake.sources.folders import qualified, stored
 from staylake.sources.raw import ANY_AGE, MAX_BATCH_BYTES, table_location
 
 NOTICE_TABLE = "landing_files"
@@ -71,9 +73,14 @@ def read_in_place(spark: SparkSession, folder: str, entity: Entity) -> DataFrame
     return files.select("*", *named(arrived_at=arrival))
 
 
-def distinct_files(files: DataFrame) -> DataFrame:
-    """Each file once, however often it was announced."""
-    return files.dropDuplicates(["path"])
+def distinct_files(files: DataFrame, keep: Callable[[DataFrame], DataFrame] = stored) -> DataFrame:
+    """Each file once, however often it was announced.
+
+    ``keep`` writes out the repeated paths. If they are few, only their contents are shuffled.
+    """
+    repeated = keep(files.groupBy("path").count().where("count > 1"))
+    once, again = (files.join(repeated, "path", how) for how in ("left_anti", "left_semi"))
+    return once.union(again.dropDuplicates(["path"]))
 
 
 def with_header(files: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from staylake.functions.measures import IS_EARNING, mean, or_zero, total_amount
+from staylake.functions.measures import IS_EARNING, or_zero, ratio, total_amount
 from staylake.functions.sql import named
 from staylake.operators.joins import lookup
 from staylake.operators.latest import latest
@@ -73,20 +73,21 @@ def enrich_latest(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
     )
 
 
-def booking_metrics(bookings: DataFrame) -> DataFrame:
-    """The number, revenue and mean value of each listing's earning bookings."""
-    metrics = named(
-        total_bookings="count(*)",
-        total_revenue_usd=total_amount("total_price_usd"),
-        avg_booking_value=mean("total_price_usd"),
+def booking_totals(bookings: DataFrame) -> DataFrame:
+    """Per listing, counts and sums of its earning bookings, to which those of later ones add up."""
+    totals = named(
+        bookings="count(*)",
+        priced="count(total_price_usd)",
+        revenue=total_amount("total_price_usd"),
     )
-    return bookings.where(IS_EARNING).groupBy("listing_id").agg(*metrics)
+    return bookings.where(IS_EARNING).groupBy("listing_id").agg(*totals)
 
 
-def review_metrics(reviews: DataFrame) -> DataFrame:
-    """The number of each listing's reviews and the means of their five ratings."""
-    means = {f"avg_{name}": mean(name) for name in RATINGS}
-    return reviews.groupBy("listing_id").agg(*named(total_reviews="count(*)", **means))
+def review_totals(reviews: DataFrame) -> DataFrame:
+    """Per listing, counts and sums of its reviews and their five ratings."""
+    sums = {f"{name}_sum": f"sum({name})" for name in RATINGS}
+    counts = {f"{name}_given": f"count({name})" for name in RATINGS}
+    return reviews.groupBy("listing_id").agg(*named(reviews="count(*)", **sums, **counts))
 
 
 def listings_with_metrics(
@@ -97,13 +98,19 @@ def listings_with_metrics(
     Missing metrics are 0, except that a listing without rated reviews shows its own rating. Each
     kind of metric has a join of its own, which Spark leaves out for a query that does not use it.
     """
-    booked = lookup(listings, booking_metrics(bookings), "listing_id")
-    return lookup(booked, review_metrics(reviews), "listing_id").selectExpr(
-        "listing_id",
-        "host_id",
-        *OFFER_COLUMNS,
-        *(f"{or_zero(name)} AS {name}" for name in (*BOOKING_METRICS, "total_reviews")),
-        "coalesce(avg_rating, double(rating)) AS avg_rating",
-        *(f"{or_zero(f'avg_{name}')} AS avg_{name}" for name in SUB_RATINGS),
-        "ingestion_date",
+    booked = lookup(listings, booking_totals(bookings), "listing_id")
+    return listing_metrics(lookup(booked, review_totals(reviews), "listing_id"))
+
+
+def listing_metrics(listings: DataFrame) -> DataFrame:
+    """The columns of ``listings_with_metrics``, from listings that carry both kinds of totals."""
+    means = {name: ratio(f"{name}_sum", f"{name}_given") for name in RATINGS}
+    metrics = named(
+        total_bookings=or_zero("bookings"),
+        total_revenue_usd=or_zero("revenue"),
+        avg_booking_value=or_zero(ratio("revenue", "priced")),
+        total_reviews=or_zero("reviews"),
+        avg_rating=f"coalesce({means['rating']}, double(rating))",
+        **{f"avg_{name}": or_zero(means[name]) for name in SUB_RATINGS},
     )
+    return listings.select("listing_id", "host_id", *OFFER_COLUMNS, *metrics, "ingestion_date")

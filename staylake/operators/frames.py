@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from staylake.functions.sql import named
+
 # The name of one column, or the names of several.
 Key = str | Sequence[str]
 
@@ -26,3 +28,10 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def added_up(rows: DataFrame, key: Key) -> DataFrame:
+    """One row per key, with the sums of all other columns in their own types."""
+    keys = key_columns(key)
+    sums = {name: f"cast(sum({name}) AS {kind})" for name, kind in rows.dtypes if name not in keys}
+    return rows.groupBy(keys).agg(*named(**sums))

@@ -1,37 +1,72 @@
-"""What a merged table has not read yet, told by files and load numbers rather than by rows."""
+"""What a table has not read yet, told by files and load numbers rather than by rows."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from staylake.models.catalog import MODELS, RAW_TABLES
+from staylake.functions.sql import named
+from staylake.models.catalog import MODELS, RAW_TABLES, Models
+from staylake.operators.frames import union_all
 from staylake.sources.raw import RawReader
 from staylake.sources.table import Table
 
 
 class Arrivals(NamedTuple):
-    """The ``new`` staged rows of each input that has any, and the ``position`` after them."""
+    """The inputs of one run, by the names of raw tables or staging models.
 
+    Attributes:
+        whole: All rows of each input.
+        new: The rows that earlier runs have not seen, for each input that may have any.
+        afresh: Whether the table starts over, so that all rows are new.
+        is_exact: Whether ``new`` has no other rows. It may after a file was replaced.
+        position: What the table has to note for the next run.
+    """
+
+    whole: dict[str, DataFrame]
     new: dict[str, DataFrame]
+    afresh: bool
+    is_exact: bool
     position: dict
 
 
-def find_arrivals(table: Table, reader: RawReader, inputs: Sequence[str], afresh: bool) -> Arrivals:
-    """Compare the raw tables behind some staging models with the position that a table has noted.
+def find_arrivals(
+    table: Table, reader: RawReader, inputs: Sequence[str], afresh: bool = False
+) -> Arrivals:
+    """Compare some inputs with the position that a table has noted, if any.
 
     The source folder's listing is kept as Parquet beside the table's rows. No row is read, so one
-    that claims an old or a tied arrival is as new as any other. ``afresh`` only takes the position.
+    that claims an old or a tied arrival is as new as any other.
     """
-    entities = {name: RAW_TABLES[MODELS[name].inputs[0]] for name in inputs}
+    entities = {n: RAW_TABLES[MODELS[n].inputs[0] if n in MODELS else n] for n in inputs}
     listing = table.write(reader.listing(entities.values()))
-    arrivals = Arrivals({}, reader.position() | {"listing": listing.paths[0]})
-    if afresh:
-        return arrivals
-    before = table.note("position")
-    unread = table.read(listing).subtract(table.read(listing.at([before["listing"]]))).collect()
+    models = Models(reader)
+    whole = {name: models[name] for name in inputs}
+    before = None if afresh else table.note("position")
+    differences = _differences(
+        earlier=table.read(listing.at([before["listing"]]) if before else listing),
+        listed=table.read(listing),
+        later=reader.listing(entities.values()),
+    )
+    # A file that has landed since the listing may be in the frames, and will be new once more.
+    is_settled = all(file.listed == file.later for file in differences)
+    position = reader.position() | {"listing": listing.paths[0], "is_exact": is_settled}
+    if not before:
+        return Arrivals(whole, whole, afresh=True, is_exact=True, position=position)
+    new = {}
     for name, entity in entities.items():
-        files = [file.path for file in unread if file.entity == entity.name]
-        if (rows := reader.since(entity, before, files)) is not None:
-            arrivals.new[name] = MODELS[name].build(rows)
-    return arrivals
+        own = (file for file in differences if file.entity == entity.name)
+        unread = [file.path for file in own if file.listed and not file.earlier]
+        if (rows := reader.since(entity, before, unread)) is not None:
+            new[name] = MODELS[name].build(rows) if name in MODELS else rows
+    has_lost_files = any(file.earlier and not file.listed for file in differences)
+    is_exact = before["is_exact"] and reader.extends(before) and not has_lost_files
+    return Arrivals(whole, new, afresh=False, is_exact=is_exact, position=position)
+
+
+def _differences(**listings: DataFrame) -> list[Row]:
+    """The files that not all listings have, each with a flag for every listing."""
+    tagged = union_all(rows.selectExpr("*", f"'{name}' AS _in") for name, rows in listings.items())
+    flags = named(**{name: f"bool_or(_in = '{name}')" for name in listings})
+    per_file = tagged.groupBy(tagged.columns[:-1]).agg(*flags)
+    return per_file.where(f"NOT ({' AND '.join(listings)})").collect()

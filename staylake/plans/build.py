@@ -22,7 +22,7 @@ from staylake.operators.latest import latest
 from staylake.operators.merge import require_unique
 from staylake.plans.arrivals import find_arrivals
 from staylake.plans.catch_up import catch_up_bookings, catch_up_listings
-from staylake.plans.incremental import merge_new_bookings, merge_new_listings
+from staylake.plans.incremental import merge_arrived_bookings, merge_arrived_listings
 from staylake.schemas import AMOUNT
 from staylake.session import concurrently
 from staylake.sources.raw import RawReader
@@ -51,8 +51,8 @@ class LoadChangeError(ValueError):
 
 # Per intermediate table, its merge by high-water mark and its merge that loses nothing.
 _MERGES = {
-    "int_bookings_enriched": (merge_new_bookings, catch_up_bookings),
-    "int_listings_with_metrics": (merge_new_listings, catch_up_listings),
+    "int_bookings_enriched": (merge_arrived_bookings, catch_up_bookings),
+    "int_listings_with_metrics": (merge_arrived_listings, catch_up_listings),
 }
 _MERGING = (Load.INCREMENTAL, Load.CATCH_UP)
 
@@ -116,7 +116,10 @@ class Build:
 
         def snapshot(tracking: Tracking) -> None:
             table = self.warehouse.table(tracking.snapshot_table)
-            take_snapshot(table, self[tracking.entity.raw_table], tracking, run_time)
+            name = tracking.entity.raw_table
+            arrivals = find_arrivals(table, self._read_raw, [name])
+            new = arrivals.new.get(name, arrivals.whole[name].where("false"))
+            take_snapshot(table, new, tracking, run_time, only_new=True, position=arrivals.position)
 
         concurrently(self.warehouse.spark, snapshot, HISTORIES)
 
@@ -169,16 +172,12 @@ class Build:
         if self._load not in _MERGING:
             table.replace(self.compute(name), **notes)
             return
-        inputs, afresh = MODELS[name].inputs, earlier is None
-        new, position = find_arrivals(table, self._read_raw, inputs, afresh)
-        notes |= {"position": position, "load_mode": "full" if afresh else "merge"}
-        # These frames are made after the position was taken, so they hold all that it covers.
-        own, *others = Models(self._read_raw).inputs_of(name)
-        by_mark, catch_up = _MERGES[name]
-        if self._load is Load.CATCH_UP:
-            catch_up(table, own, *others, None if afresh else new, **notes)
-        elif afresh or inputs[0] in new:
-            by_mark(table, new.get(inputs[0], own), *others, afresh=afresh, **notes)
+        arrivals = find_arrivals(table, self._read_raw, MODELS[name].inputs, afresh=earlier is None)
+        if arrivals.new:
+            by_mark, catch_up = _MERGES[name]
+            merge = catch_up if self._load is Load.CATCH_UP else by_mark
+            mode = "full" if arrivals.afresh else "merge"
+            merge(table, arrivals, position=arrivals.position, load_mode=mode, **notes)
 
     def _is_view(self, name: str) -> bool:
         return name in models_of("staging") and self._load is not Load.DEDUPLICATED

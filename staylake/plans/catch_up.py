@@ -1,91 +1,72 @@
 """Incremental merges that lose nothing: after each run the table equals a full refresh.
 
-They are given the ``new`` rows of each staging model that has any, whatever dates those claim, and
-recompute just the keys that these touch; without ``new`` they load the table afresh. The keys are
-written out first, so that Spark sees how many they are. If they are few, it filters the large
-tables by broadcast instead of shuffling them.
+They recompute just the keys that newly arrived rows touch, whatever dates those claim.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.sql import listed
 from staylake.models.catalog import MODELS
-from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest, listings_with_metrics
+from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest
 from staylake.operators.frames import union_all
-from staylake.operators.joins import matching
-from staylake.operators.latest import latest
+from staylake.operators.joins import flag_matches, matching
 from staylake.operators.merge import upsert
+from staylake.plans.arrivals import Arrivals
+from staylake.plans.running_totals import update_totals, with_metrics
 from staylake.sources.folders import Scratch
 from staylake.sources.table import Table
 
 
-def catch_up_bookings(
-    table: Table,
-    bookings: DataFrame,
-    listings: DataFrame,
-    hosts: DataFrame,
-    new: Mapping[str, DataFrame] | None = None,
-    **notes,
-) -> None:
+def catch_up_bookings(table: Table, arrivals: Arrivals, **notes) -> None:
     """Merge new deliveries however late, and enrich again where a listing or host has changed.
 
     ``inserted_in`` and ``changed_in`` are the numbers of the table versions in which a booking
     first appeared and in which it last got other values. Only rows that differ are written.
     """
+    bookings, listings, hosts = arrivals.whole.values()
     versions = dict.fromkeys(("inserted_in", "changed_in"), F.lit(table.version().number + 1))
 
     def enriched(deliveries: DataFrame) -> DataFrame:
         return enrich_latest(deliveries, listings, hosts).withColumns(versions)
 
+    if arrivals.afresh:
+        upsert(table, enriched(bookings), "booking_id", afresh=True, **notes)
+        return
     with Scratch(table.spark) as scratch:
-        if new is None:
-            upsert(table, enriched(bookings), "booking_id", afresh=True, **notes)
-        elif new:
-            touched = _rows_touched(table.read(), new, scratch)
-            deliveries = touched.select(bookings.columns)
-            if "stg_bookings" in new:
-                deliveries = deliveries.unionByName(new["stg_bookings"])
-            upsert(table, _differing(enriched(deliveries), touched), "booking_id", **notes)
-
-
-def catch_up_listings(
-    table: Table,
-    listings: DataFrame,
-    bookings: DataFrame,
-    reviews: DataFrame,
-    new: Mapping[str, DataFrame] | None = None,
-    **notes,
-) -> None:
-    """Recompute the listings that got a new listing row, booking or review.
+        touched = _rows_touched(table.read(), arrivals, scratch)
+        deliveries = touched.select(bookings.columns)
+        if "stg_bookings" in arrivals.new:
+            deliveries = deliveries.unionByName(arrivals.new["stg_bookings"])
+        upsert(table, _differing(enriched(deliveries), touched), "booking_id", **notes)
 
-    ``computed_in`` is the number of the table version in which a row was last computed.
-    """
-    inputs, version = (listings, bookings, reviews), F.lit(table.version().number + 1)
 
-    def computed(listings: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
-        rows = listings_with_metrics(latest(listings, "listing_id"), bookings, reviews)
-        return rows.withColumn("computed_in", version)
+def catch_up_listings(table: Table, arrivals: Arrivals, **notes) -> None:
+    """Recompute the listings that got a new listing row, booking or review.
 
+    ``computed_in`` is the number of the table version in which a row was last computed. The ids
+    are written out first. If Spark finds them few, it filters by broadcast instead of shuffling.
+    """
+    files, version = update_totals(table, arrivals), F.lit(table.version().number + 1)
+    listings, totals = arrivals.whole["stg_listings"], table.read(files)
     with Scratch(table.spark) as scratch:
-        if new is None:
-            upsert(table, computed(*inputs), "listing_id", afresh=True, **notes)
-        elif new:
-            mentions = union_all(rows.select("listing_id") for rows in new.values())
-            affected = scratch.keep(mentions.distinct())
-            batch = computed(*(matching(rows, affected, "listing_id") for rows in inputs))
-            upsert(table, batch, "listing_id", **notes)
+        if not arrivals.afresh:
+            mentions = union_all(rows.select("listing_id") for rows in arrivals.new.values())
+            ids = scratch.keep(mentions.distinct())
+            listings, totals = (matching(rows, ids, "listing_id") for rows in (listings, totals))
+        batch = with_metrics(listings, totals).withColumn("computed_in", version)
+        upsert(table, batch, "listing_id", arrivals.afresh, totals=files.paths, **notes)
 
 
-def _rows_touched(stored: DataFrame, new: Mapping[str, DataFrame], scratch: Scratch) -> DataFrame:
+def _rows_touched(stored: DataFrame, arrivals: Arrivals, scratch: Scratch) -> DataFrame:
     """The stored rows that name the booking, listing or host of a new row.
 
-    Only id columns take part in the search, so whole rows go through a single join.
+    One pass over the three id columns finds them, so whole rows go through a single join.
     """
-    found = (matching(stored, rows, MODELS[name].key) for name, rows in new.items())
-    booking_ids = scratch.keep(union_all(found).select("booking_id"))
+    flagged = stored
+    for name, rows in arrivals.new.items():
+        flagged = flag_matches(flagged, rows, *MODELS[name].key, flag=name)
+    booking_ids = scratch.keep(flagged.where(" OR ".join(arrivals.new)).select("booking_id"))
     return scratch.keep(stored.join(booking_ids, "booking_id", "left_semi"))
 
 

@@ -9,11 +9,10 @@ stored rows do not follow changes in their other inputs. ``catch_up`` has the ex
 from pyspark.sql import DataFrame
 
 from staylake.functions.sql import literal
-from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest, listings_with_metrics
-from staylake.operators.joins import matching
-from staylake.operators.latest import latest
+from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest
 from staylake.operators.merge import upsert
-from staylake.sources.folders import Scratch
+from staylake.plans.arrivals import Arrivals
+from staylake.plans.running_totals import update_totals, with_metrics
 from staylake.sources.table import Table
 
 
@@ -43,27 +42,21 @@ def merge_new_bookings(
     _merge(table, batch, "booking_id", afresh, notes)
 
 
-def merge_new_listings(
-    table: Table,
-    listings: DataFrame,
-    bookings: DataFrame,
-    reviews: DataFrame,
-    overlap_days: int = 0,
-    afresh: bool = False,
-    **notes,
-) -> None:
-    """Compute the metrics of each listing beyond the mark, and merge them by ``listing_id``.
+def merge_arrived_bookings(table: Table, arrivals: Arrivals, **notes) -> None:
+    """``merge_new_bookings`` on the new rows alone: none that a run has seen can pass again."""
+    if "stg_bookings" in arrivals.new:
+        _, *dimensions = arrivals.whole.values()
+        bookings = arrivals.new["stg_bookings"]
+        merge_new_bookings(table, bookings, *dimensions, afresh=arrivals.afresh, **notes)
 
-    A later run writes those listings out first. Spark then sees how few they are, and drops the
-    bookings and reviews of all others ahead of converting and shuffling them.
-    """
-    newer = latest(listings if afresh else beyond_mark(table, listings, overlap_days), "listing_id")
-    with Scratch(table.spark) as scratch:
-        if table.exists() and not afresh:
-            newer = scratch.keep(newer)
-            bookings = matching(bookings, newer, "listing_id")
-            reviews = matching(reviews, newer, "listing_id")
-        _merge(table, listings_with_metrics(newer, bookings, reviews), "listing_id", afresh, notes)
+
+def merge_arrived_listings(table: Table, arrivals: Arrivals, **notes) -> None:
+    """Compute the metrics of each listing beyond the mark, and merge them by ``listing_id``."""
+    totals = update_totals(table, arrivals)
+    listings = arrivals.new.get("stg_listings", arrivals.whole["stg_listings"].where("false"))
+    newer = listings if arrivals.afresh else beyond_mark(table, listings)
+    batch = with_metrics(newer, table.read(totals))
+    _merge(table, batch, "listing_id", arrivals.afresh, notes | {"totals": totals.paths})
 
 
 def _merge(table: Table, batch: DataFrame, key: str, afresh: bool, notes: dict) -> None:

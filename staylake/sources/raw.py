@@ -70,21 +70,35 @@ class RawReader:
         """Together with ``listing``, how far a job has come once it has read everything."""
         return {"until": self.until and self.until.isoformat()}
 
+    def extends(self, position: dict) -> bool:
+        """Whether this reader sees all that one at an earlier position has seen."""
+        earlier = position["until"]
+        return self.until is None or earlier is not None and earlier <= self.until.isoformat()
+
     def since(self, entity: Entity, position: dict, new_files: Sequence[str]) -> DataFrame | None:
-        """The rows that a job at an earlier position lacks, or None. A row may come twice."""
-        parts = []
-        if new_files:
-            parts.append(self.spark.read.schema(entity.raw_schema).parquet(*new_files))
-        if position["until"] not in (None, self.position()["until"]):
-            parts.append(self(entity).where(f"arrived_at >= {moment(position['until'])}"))
+        """The rows that a job at an earlier position lacks; None if there can be none."""
+        earlier = position["until"]
+        parts = [arrived_before(rows, earlier) for rows in self._added(entity, position, new_files)]
+        if earlier not in (None, self.position()["until"]):
+            parts.append(self(entity).where(f"arrived_at >= {moment(earlier)}"))
         return arrived_before(union_all(parts), self.until) if parts else None
 
+    def _added(self, entity: Entity, position: dict, new_files: Sequence[str]) -> list[DataFrame]:
+        """What has been stored since a position, whenever it claims to have arrived."""
+        return [self.spark.read.schema(entity.raw_schema).parquet(*new_files)] if new_files else []
+
 
 def moment(value: date | str) -> str:
     """A literal to compare ``arrived_at`` with, whatever the session's time zone."""
     return f"TIMESTAMP_NTZ '{value}'"
 
 
-def arrived_before(rows: DataFrame, until: date | None) -> DataFrame:
+def arrived_before(rows: DataFrame, until: date | str | None) -> DataFrame:
     """The rows that a run at the start of that day would have seen; all of them for None."""
     return rows if until is None else rows.where(f"arrived_at < {moment(until)}")
+
+
+def arrived_between(rows: DataFrame, since: date | None, until: date | None) -> DataFrame:
+    """The rows that a run at ``until`` sees and one at ``since``, if there was one, has not."""
+    seen = arrived_before(rows, until)
+    return seen if since is None else seen.where(f"arrived_at >= {moment(since)}")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylake.functions.sql import named
+from staylake.operators.frames import added_up
 from staylake.operators.merge import append
 from staylake.sources.table import Table
 
@@ -52,5 +52,4 @@ def accumulate(table: Table, change: DataFrame, key: Sequence[str], batch_id: in
     if contains_batch(table, batch_id):
         return
     rows = table.read().unionByName(change) if table.exists() else change
-    sums = {name: f"cast(sum({name}) AS {kind})" for name, kind in change.dtypes if name not in key}
-    table.replace(rows.groupBy(*key).agg(*named(**sums)), batch_id=batch_id)
+    table.replace(added_up(rows, key), batch_id=batch_id)

@@ -9,14 +9,17 @@ import pytest
 
 from staylake.history.queries import snap_by_run_time
 from staylake.history.versions import LISTING_HISTORY, BackdatedRunError, take_snapshot
+from staylake.ingest.bronze import Bronze
+from staylake.ingest.landing import read_notices
 from staylake.models.catalog import models_of, read_models
 from staylake.models.intermediate import ENRICHED_COLUMNS
 from staylake.models.staging import stage_bookings, stage_hosts, stage_listings
+from staylake.plans.arrivals import find_arrivals
 from staylake.plans.backlog import replay_months
 from staylake.plans.build import Build, Load, LoadChangeError
 from staylake.plans.incremental import merge_new_bookings
 from staylake.plans.queries import merge_late_bookings, replay_monthly_merges
-from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
+from staylake.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS
 from staylake.sources.raw import RawReader
 from tests.compare import assert_same_rows, latest_records, stated, stated_records
 from tests.datasets import arrow_table, delivery, raw_frame, read_table
@@ -88,7 +91,7 @@ def test_catching_up_in_many_runs_equals_a_full_refresh(spark, awkward, warehous
 @pytest.fixture
 def growing(sample, tmp_path):
     """A copy of the sample as folders, and a function that adds a file of bookings to it."""
-    for entity in (BOOKINGS, LISTINGS, HOSTS):
+    for entity in ENTITIES:
         name = f"{entity.raw_table}.parquet"
         (tmp_path / "a source" / name).mkdir(parents=True)
         shutil.copyfile(f"{sample}/{name}", tmp_path / "a source" / name / "first.parquet")
@@ -129,6 +132,40 @@ def test_one_days_merge_writes_about_as_much_as_that_day(spark, sample, growing,
     assert build[name].where("ingestion_date = '2025-01-01'").count() > 0.9 * len(resent)
 
 
+def test_listing_metrics_add_new_bookings_without_reading_old_ones(spark, growing, warehouse):
+    (source, add), name = growing, "int_listings_with_metrics"
+    build = Build(warehouse, RawReader(spark, source), Load.CATCH_UP)
+    booking = delivery("2024-01-01", booking_id="B", listing_id="LST-001", booking_status="pending")
+
+    def counted() -> int:
+        return build[name].where("listing_id = 'LST-001'").first().total_bookings
+
+    build.store(name)
+    before, bookings = counted(), build["raw_bookings"].count()
+    add(booking)
+    with counting_rows(spark) as rows:
+        build.store(name)
+    assert counted() == before + 1 and rows.read < bookings / 5
+
+    # The same file again with more rows: its first row must not count twice.
+    add(booking, booking, booking)
+    build.store(name)
+    assert counted() == before + 3
+
+
+def test_loads_and_a_moving_cut_off_bring_each_row_exactly_once(spark, awkward, warehouse):
+    bronze, files, table = Bronze(warehouse), read_notices(spark, awkward), warehouse.table("any")
+    steps = {"'%plain.csv'": date(2024, 7, 2), "'%a%.csv'": date(2024, 12, 29), "'%'": None}
+    seen = []
+    for pattern, until in steps.items():
+        bronze.load(files.where(f"path LIKE {pattern}"))
+        arrivals = find_arrivals(table, bronze.reader(awkward, until), ["raw_bookings"])
+        table.replace(spark.range(1), position=arrivals.position)
+        seen += arrivals.new["raw_bookings"].collect()
+        assert arrivals.is_exact
+        assert_same_rows(seen, arrivals.whole["raw_bookings"])
+
+
 def test_changing_the_load_takes_a_full_refresh(spark, awkward, warehouse):
     name, reader = "int_bookings_enriched", RawReader(spark, awkward)
     Build(warehouse, reader, Load.FULL).store(name)
