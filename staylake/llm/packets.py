@@ -19,6 +19,8 @@ from staylake.llm.tasks import Batches, Columns, map_batches
 
 PACKETS = "bucket int, packet binary"
 
+_PORTION_BYTES = 32 << 20
+
 
 def bucket_count(documents: DataFrame, text_per_bucket: int) -> int:
     """So many buckets that each stands for a bounded number of the corpus's bytes."""
@@ -40,14 +42,20 @@ def to_packets(records: np.ndarray, bucket: np.ndarray) -> Columns:
     return [bucket[order[starts]], packets]
 
 
-def from_packets(packets: Iterable[bytes], layout: np.dtype) -> np.ndarray:
-    """The records of several packets."""
-    planes = (np.frombuffer(packet, np.uint8).reshape(layout.itemsize, -1) for packet in packets)
-    return np.frombuffer(b"".join(plane.T.tobytes() for plane in planes), layout)
+def from_packets(packets: Iterable[bytes], layout: np.dtype) -> Iterator[np.ndarray]:
+    """The records of any number of packets, in portions of bounded size."""
+    portion = bytearray()
+    for packet in packets:
+        portion += np.frombuffer(packet, np.uint8).reshape(layout.itemsize, -1).T.tobytes()
+        if len(portion) >= _PORTION_BYTES:
+            yield np.frombuffer(portion, layout)
+            portion = bytearray()
+    if portion:
+        yield np.frombuffer(portion, layout)
 
 
 def map_buckets(
-    packets: DataFrame, function: Callable[[int, Iterable[bytes]], Columns], schema: str
+    packets: DataFrame, function: Callable[[int, Iterable[bytes]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Shuffle the packets, and call ``function`` with each bucket's number and packets."""
 
@@ -58,7 +66,7 @@ def map_buckets(
             for bucket, packet in zip(batch["bucket"].to_pylist(), batch["packet"])
         )
         for bucket, own in groupby(rows, itemgetter(0)):
-            yield function(bucket, map(itemgetter(1), own))
+            yield from function(bucket, map(itemgetter(1), own))
 
     gathered = packets.repartition("bucket").sortWithinPartitions("bucket")
     return map_batches(gathered, open_buckets, schema)

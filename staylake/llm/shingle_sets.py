@@ -1,4 +1,4 @@
-"""The shingle sets of a corpus, reduced to what texts share and labelled with exact frequencies.
+"""The shingle sets of a corpus, reduced to what texts share and labelled with frequencies.
 
 A shingle that only one text has can be in no intersection, so it is only counted. Shingles that
 occur in exactly the same texts are interchangeable in every intersection, so they become one
@@ -34,6 +34,7 @@ _COUNTED = "holder long, gram long, frequency long, weight long, text_id binary,
 _TEXT_PER_BUCKET = 6 << 20
 # A holder's number is its task's partition, followed by so many bits that count within the task.
 _HOLDER_BITS = 36
+_MANY_HOLDERS, _UNCOUNTED = 100_000, 1 << 62
 
 
 def shingle_sets(documents: DataFrame, width: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -105,19 +106,39 @@ def _holders(
     )
 
 
-def _open_bucket(bucket: int, content: Iterable[bytes]) -> Columns:
+def _open_bucket(bucket: int, content: Iterable[bytes]) -> Iterator[Columns]:
     """Rows of ``_COUNTED``: a holder with either one of its grams or one of its texts."""
     if bucket >= 0:
-        grams = _shared_grams(packets.from_packets(content, _POSTING))
-        return [*grams, *[pa.nulls(len(grams[0]))] * 2]
-    members = packets.from_packets(content, _MEMBER)
-    digests = np.frombuffer(members["text_id"].tobytes(), np.uint8)
-    text_ids = binary_array(digests, 16 * np.arange(len(members) + 1))
-    return [members["holder"], *[pa.nulls(len(members))] * 3, text_ids, members["size"]]
+        for grams in _grams(packets.from_packets(content, _POSTING)):
+            yield [*grams, *[pa.nulls(len(grams[0]))] * 2]
+        return
+    for members in packets.from_packets(content, _MEMBER):
+        digests = np.frombuffer(members["text_id"].tobytes(), np.uint8)
+        text_ids = binary_array(digests, 16 * np.arange(len(members) + 1))
+        yield [members["holder"], *[pa.nulls(len(members))] * 3, text_ids, members["size"]]
+
+
+def _grams(portions: Iterable[np.ndarray]) -> Iterator[Columns]:
+    """The holders, grams, frequencies and weights of a bucket's postings.
+
+    A shingle with very many holders is a gram of its own that ranks behind all counted ones. Its
+    postings need not wait for their total, so they pass through instead of filling the memory.
+    """
+    waiting, ubiquitous = np.empty(0, _POSTING), np.empty(0, np.uint64)
+    for portion in portions:
+        waiting = np.concatenate([waiting, portion]) if len(waiting) else portion
+        waiting = waiting[np.argsort(waiting["shingle"])]
+        starts, counts = runs(waiting["shingle"])
+        ubiquitous = np.union1d(ubiquitous, waiting["shingle"][starts[counts >= _MANY_HOLDERS]])
+        if len(ubiquitous):
+            passes = np.isin(waiting["shingle"], ubiquitous)
+            passing, waiting = waiting[passes], waiting[~passes]
+            ones = np.ones(len(passing), np.int64)
+            yield [passing["holder"], passing["shingle"].view(np.int64), ones * _UNCOUNTED, ones]
+    yield _shared_grams(waiting)
 
 
 def _shared_grams(postings: np.ndarray) -> Columns:
-    postings = postings[np.argsort(postings["shingle"])]
     starts, counts = runs(postings["shingle"])
     frequencies = np.add.reduceat(postings["texts"], starts, dtype=np.int64)
     shared = np.flatnonzero(frequencies > 1)

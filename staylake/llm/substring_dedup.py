@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from staylake.functions.sql import named
 from staylake.llm import packets
 from staylake.llm.anchors import Anchors, WindowShape, find_anchors
-from staylake.llm.arrays import binary_array, hash_windows, offsets_of, ranges, runs, text_bytes
+from staylake.llm.arrays import (
+    binary_array,
+    hash_windows,
+    mix,
+    offsets_of,
+    ranges,
+    runs,
+    text_bytes,
+)
 from staylake.llm.corpus import ROW_KEY, row_key, whole_text
 from staylake.llm.suffix_sort import repeated_windows
 from staylake.llm.tasks import Batches, Columns, blocks, map_batches
@@ -154,13 +162,17 @@ def _offer(sightings: np.ndarray, buckets: int) -> Columns:
     """Send each fingerprint to its bucket once, and deal out evenly what needs no answer."""
     distinct, repeated = _by_fingerprint(sightings)
     anywhere = (repeated["row_hash"] + repeated["row_id"] + np.arange(len(repeated))) % buckets
-    targets = [packets.bucket_of(distinct["first"], buckets), anywhere]
+    # Anchors are chosen for their small hashes, which unmixed would all go to the first buckets.
+    targets = [packets.bucket_of(mix(distinct["first"]), buckets), anywhere]
     return packets.to_packets(np.concatenate([distinct, repeated]), np.concatenate(targets))
 
 
-def _answer(bucket: int, content: Iterable[bytes]) -> Columns:
-    _, repeated = _by_fingerprint(packets.from_packets(content, _SIGHTING))
-    return [repeated[name] for name in _PLACE]
+def _answer(bucket: int, content: Iterable[bytes]) -> Iterator[Columns]:
+    """The repeated places of a bucket, holding only one sighting per fingerprint."""
+    distinct = np.empty(0, _SIGHTING)
+    for portion in packets.from_packets(content, _SIGHTING):
+        distinct, repeated = _by_fingerprint(np.concatenate([distinct, portion]))
+        yield [repeated[name] for name in _PLACE]
 
 
 def _cut(batches: Batches) -> Iterator[Columns]:

@@ -4,9 +4,10 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from staylake.llm import jaccard_join, queries
+from staylake.llm import jaccard_join, packets, queries, shingle_sets
 from staylake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpora import ODD_TEXTS, edited, frame, numbered, same_rows, words
 
@@ -86,3 +87,16 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     rows += [rows[0], (2000, None), (2001, None)]
     same_rows(drop_near_duplicates(frame(spark, rows)).collect(), rows[-3:])
     assert sum(verified) < 30 * len(rows)
+
+
+def test_a_ubiquitous_shingle_passes_through_its_bucket_with_all_its_holders(monkeypatch):
+    monkeypatch.setattr(shingle_sets, "_MANY_HOLDERS", 3)
+    monkeypatch.setattr(packets, "_PORTION_BYTES", 1)
+    holders_of = {7: range(6), 8: [0, 5], 9: [0, 5], 10: [2]}
+    postings = [(shingle, holder, 1) for shingle, own in holders_of.items() for holder in own]
+    postings = np.array(postings, shingle_sets._POSTING)
+    _, content = packets.to_packets(postings, postings["holder"])
+    batches = shingle_sets._open_bucket(0, content)
+    found = [np.stack([holder, count, weight], 1) for holder, _, count, weight, *_ in batches]
+    expected = [(0, 2, 2), (5, 2, 2), *((n, shingle_sets._UNCOUNTED, 1) for n in range(6))]
+    same_rows(np.concatenate(found).tolist(), expected)
