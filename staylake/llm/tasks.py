@@ -66,7 +66,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(columns, arrow_schema) for columns in function(batches))
+        yield from (_as_batch(columns, arrow_schema) for columns in function(batches))
+        # Workers are reused, and the next task may need its memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

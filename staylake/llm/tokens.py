@@ -2,12 +2,14 @@
 
 import json
 import os
+import string
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,10 +19,12 @@ from staylake.llm.words import is_space
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers at most so many words of at most so many bytes: about 80 MB.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 40
+# A worker remembers the last so many words of at most so many bytes: about 25 MB.
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 40
 _WORDS_PER_CALL = 2000
 
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -56,7 +60,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _stops_at_word_ends(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._tokenize(pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
@@ -64,35 +68,34 @@ class _Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = text_bytes(encoded.take(words.indices))
+        ids, word_offsets = text_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([words[n].decode() for n in places])):
-                found[place] = ids
-                if len(words[place]) <= _REMEMBERED_BYTES:
-                    self._known[words[place]] = ids
-        return found
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. They move to the front of the remembered ones."""
+        is_used = pc.is_in(self._known["word"], words)
+        used = self._known.filter(is_used)
+        new = words.filter(pc.invert(pc.is_in(words, used["word"])))
+        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        current = pa.concat_batches([used, *map(self._tokenize, calls)])
+        short = current.filter(pc.less_equal(pc.binary_length(current["word"]), _REMEMBERED_BYTES))
+        self._known = self._known.filter(pc.invert(is_used))
+        self._known = pa.concat_batches([short, self._known]).slice(0, _REMEMBERED_WORDS)
+        return current["ids"].take(pc.index_in(words, current["word"]))
+
+    def _tokenize(self, words: pa.Array) -> pa.RecordBatch:
+        texts = words.cast(pa.string()).to_pylist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        cuts = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        ids = binary_array(np.array(encoding.ids, "<u4").view(np.uint8), cuts)
+        return pa.record_batch({"word": words, "ids": ids})
 
 
 _encoder = cache(_Encoder)
 
 
 def _stops_at_word_ends(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose pattern splits before white space."""
+    """Whether this is a plain byte-level tokenizer, whose pattern splits at word ends."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -104,7 +107,7 @@ def _stops_at_word_ends(definition: dict) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places at which ASCII white space follows a character that is surely no white space."""
+    """Where white space follows what is surely none, or punctuation a letter, all in ASCII."""
     spaces = is_space(data)
     may_end_space = data <= 0x20
     # In UTF-8, the other white space has two bytes that begin with C2, or three with E1 to E3.
@@ -112,4 +115,6 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     may_end_space[2:] |= data[:-2] - np.uint8(0xE1) <= 2
     is_end = np.zeros(len(data) + 1, bool)
     is_end[1:-1] = spaces[1:] & ~may_end_space[:-1]
+    marks = np.frombuffer(data.tobytes().translate(_IS_PUNCTUATION), bool)
+    is_end[1:-1] |= marks[1:] & ((data[:-1] | 0x20) - np.uint8(ord("a")) < 26)
     return is_end
