@@ -26,8 +26,8 @@ from staylake.sources.folders import stored
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "abreast")
 
-# Pieces of one length are numbered in so many independent groups.
-_SALTS = 4096
+# Pieces of one length are numbered in at least so many groups, of at most about so many each.
+_LEAST_SALTS, _PIECES_PER_SALT = 256, 1_000_000
 
 
 def pack_documents(
@@ -61,8 +61,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         sequence_id="first_sequence + (rank - first_rank) DIV abreast",
         offset="first_offset + (rank - first_rank) % abreast * length",
     )
+    salts = max(_LEAST_SALTS, max(histogram.values(), default=0) // _PIECES_PER_SALT)
     return (
-        _ranked_within_length(pieces)
+        _ranked_within_length(pieces, salts)
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .select(*pieces.columns, *place)
@@ -126,10 +127,10 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
         sequence += bins
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
+def _ranked_within_length(pieces: DataFrame, salts: int) -> DataFrame:
     """Add a gapless ``rank`` from 0 per length, without bringing a length into one task."""
     identity = "doc_id, piece, start, ids_crc32"
-    salted = pieces.selectExpr("*", f"pmod(xxhash64({identity}), {_SALTS}) AS salt")
+    salted = pieces.selectExpr("*", f"pmod(xxhash64({identity}), {salts}) AS salt")
     before = "sum(count) OVER (PARTITION BY length ORDER BY salt) - count AS before"
     groups = salted.groupBy("length", "salt").count().selectExpr("length", "salt", before)
     within = f"row_number() OVER (PARTITION BY length, salt ORDER BY {identity})"
