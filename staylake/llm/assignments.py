@@ -19,7 +19,7 @@ _TARGET = re.compile(
 )
 _OPERAND = re.compile(
     r"""[rbfu]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-      | (?P<bare>(?:\$\{[\w.-]++\}|[^\s"'`,;&()<>\[\]{}])++)(?P<call>[(\[])?""",
+      | (?P<bare>(?:[^\s"'`,;&()<>\[\]{}$]++|\$(?:\{[\w.-]++\})?)++)(?P<call>[(\[])?""",
     re.ASCII | re.VERBOSE,
 )
 _PLUS = re.compile(r"[ \t]*+\+\s*+")
@@ -28,6 +28,8 @@ _MEMBER_ACCESS = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+")
 
 # Longer values count as this long, so that repeated doubling cannot build huge numbers.
 _LONG = 1000
+# A value within another's, as in a connection string, is read so far, which keeps the work linear.
+_NESTED = 256
 
 
 @dataclass(eq=False)
@@ -62,8 +64,7 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         if target["element"]:
             _interpolate(text, *target.span("content"), known, value)
         else:
-            # A target within another's value, as in a connection string, is read only so far.
-            limit = len(text) if target.end() >= read_until else target.end() + _LONG
+            limit = len(text) if target.end() >= read_until else target.end() + _NESTED
             read_until = max(read_until, _read_sum(text, target.end(), limit, known, value))
         if name.lower() == "value" and announced:
             name = announced

@@ -87,11 +87,13 @@ class _Items:
         found = WeightedShingles(texts, self._matching.width)
         owners, best = owners_of(np.diff(found.bounds)), {}
         for start, end, item, distance in self._candidates(found, owners):
+            text = int(owners[start])
+            if (so_far := best.get((text, item), [0])[0]) == 1:
+                continue
             window, wanted = found.bag(start, end), self._bag(item)
             common = (window & wanted).total()
             similarity = common / (window.total() + wanted.total() - common)
-            text = int(owners[start])
-            if best.get((text, item), [0])[0] < similarity >= self._matching.threshold:
+            if similarity > so_far and similarity >= self._matching.threshold:
                 words = end - start + self._matching.width - 1
                 best[text, item] = similarity, distance, start - int(found.bounds[text]), words
         return [(text, self._ids[item], *match) for (text, item), match in best.items()]
