@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before has kept, and th
 All but the last return documents again, with the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from staylake.llm.line_dedup import drop_repeated_lines
 from staylake.llm.packing import pack_documents
 from staylake.llm.quality_rules import keep_good
 from staylake.llm.tokens import Vocabulary
+from staylake.session import get_session
 from staylake.sources.folders import stored
 
 
@@ -60,7 +64,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a source folder, and write the placed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    arguments = parser.parse_args(argv)
+    run(get_session(), arguments.source).write.parquet(arguments.output)
+
+
 def _like(docs: DataFrame, edited: DataFrame) -> DataFrame:
     """Edited documents with the columns of ``docs``, and with ``n_chars`` counted anew."""
     recounted = edited.withColumn("n_chars", F.length("text").cast("long"))
     return recounted.select(*map(quoted, docs.columns))
+
+
+if __name__ == "__main__":
+    main()
