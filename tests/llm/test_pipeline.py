@@ -73,7 +73,6 @@ def test_added_columns_replace_their_namesakes_and_no_others(spark, operator, re
 @pytest.mark.parametrize(
     "query",
     [
-        corpus_pipeline.run,
         queries.near_duplicate_components,
         queries.benchmark_leaks,
         queries.repeated_passages,
@@ -87,6 +86,12 @@ def test_empty_tables_give_empty_results(spark, nothing, query):
     assert query(spark, nothing).collect() == []
 
 
+def test_the_whole_pipeline_writes_an_empty_result_for_empty_tables(spark, nothing, tmp_path):
+    corpus_pipeline.main([nothing, str(tmp_path / "pieces")])
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
+    assert pieces.isEmpty() and "sequence_id" in pieces.columns
+
+
 def test_a_model_without_training_pages_finds_no_content(spark, nothing):
     model = fit_content_model(label_by_markup(read_table(spark, nothing, "pages")))
     assert extract_main_text(frame(spark, [("<p>Text.",)], "html string"), model).first().text == ""
