@@ -18,7 +18,7 @@ from staylake.models.staging import read_latest
 from staylake.operators.latest import latest
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, RATINGS, REVIEWS
 from staylake.session import side_by_side
-from staylake.sources.folders import Scratch
+from staylake.sources.folders import Scratch, stored
 from staylake.sources.warehouse import Warehouse, store
 
 NEW_BOOKINGS_FROM = date(2024, 9, 1)
@@ -129,4 +129,4 @@ def _listing_months(models: Models) -> DataFrame:
     columns = ["listing_id", "check_in", "total_price_usd", "booking_status"]
     bookings = latest(models["stg_bookings"], "booking_id", columns)
     listings = latest(models["stg_listings"], "listing_id", PLACE)
-    return store("listing_months", forecast.listing_months(bookings, listings), layer="gold")
+    return stored(forecast.listing_months(bookings, listings))

@@ -41,8 +41,9 @@ def upsert(
     """Replace the stored rows that share a key with the batch, and insert the batch's other rows.
 
     The batch may be files that the table has written. If it holds a key twice it is refused, as
-    either row could win. ``afresh`` drops all stored rows. The new version notes how many rows
-    were ``taken``; without any, and with nothing new to note, the table stays at its version.
+    either row could win. ``afresh`` drops all stored rows. The new version notes the ``batch``'s
+    paths and how many rows were ``taken``; without any, and with nothing new to note, the table
+    stays at its version.
     """
     base = table.version()
     incoming = batch if isinstance(batch, Files) else table.write(batch)
@@ -52,7 +53,7 @@ def upsert(
         if taken == 0 and notes.items() <= base.notes.items():
             return base
         files = compacted(table, base.files.plus(files)) if taken else base.files
-    return table.publish(files, base, taken=taken, **notes)
+    return table.publish(files, base, taken=taken, batch=list(incoming.paths), **notes)
 
 
 def replace_groups(

@@ -1,19 +1,22 @@
 """Working off a backlog of bookings with one incremental merge per month of arrival."""
 
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from staylake.functions.measures import month_label, or_zero, total_amount
-from staylake.functions.sql import literal
+from staylake.functions.measures import month_label, or_zero
+from staylake.functions.sql import literal, named
 from staylake.models.staging import IS_IDENTIFIED_BOOKING, typed_booking_columns
 from staylake.operators.frames import small_frame
+from staylake.operators.latest import latest
 from staylake.operators.merge import append
 from staylake.plans.incremental import merge_new_bookings
 from staylake.session import side_by_side
 from staylake.sources.folders import Scratch
 from staylake.sources.table import Table
+from staylake.streaming.state import KeyedState
 
 _LOG_SCHEMA = (
     "run_month string, inserted bigint, updated bigint, table_rows bigint, high_water_mark date,"
@@ -53,11 +56,23 @@ def replay_months(
 
 
 def _log_merge(table: Table, log: Table) -> None:
-    """Log what the table's last merge did, from one pass over three of its columns."""
-    notes = table.version().notes
-    totals = ("count(*)", "count_if(city IS NULL)", or_zero(total_amount("total_price_usd")))
-    rows, without_city, amount = table.scan().selectExpr(*totals).first()
-    inserted = rows - log.note("table_rows", 0)
-    mark = notes["mark"] and date.fromisoformat(notes["mark"])
-    entry = (notes["month"], inserted, notes["taken"] - inserted, rows, mark, without_city, amount)
-    append(log, small_frame(log.spark, [entry], _LOG_SCHEMA), month=notes["month"], table_rows=rows)
+    """Log the table's last merge, and move the log's running totals by what that has changed.
+
+    The log remembers what each booking contributes, so the table itself is not read.
+    """
+    version, run = table.version(), log.version().number
+    batch = table.read(version.files.at(version.notes["batch"]))
+    shares = named(run=str(run), unplaced="int(city IS NULL)", amount="total_price_usd")
+    contributions = KeyedState(log, "contributions", "booking_id")
+    gained = contributions.add(batch.select("booking_id", *shares), run)
+    replaced = latest(contributions.earlier(), "booking_id", recency=["run"])
+    signed = gained.selectExpr("*", "1 AS sign").union(replaced.selectExpr("*", "-1"))
+    changes = (or_zero(f"sum(sign * {share})") for share in ("1", "unplaced", "amount"))
+    change = signed.selectExpr(*changes).first()
+    before = log.note("totals", [0, 0, 0])
+    rows, unplaced, amount = (Decimal(total) + moved for total, moved in zip(before, change))
+    month, taken, mark = (version.notes[name] for name in ("month", "taken", "mark"))
+    counts = (change[0], taken - change[0], int(rows))
+    entry = (month, *counts, mark and date.fromisoformat(mark), int(unplaced), amount)
+    totals = [str(total) for total in (rows, unplaced, amount)]
+    append(log, small_frame(log.spark, [entry], _LOG_SCHEMA), month=month, totals=totals)

@@ -41,7 +41,8 @@ def read_archive(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The ``path``, ``modificationTime`` and ``length`` of a table's files, without reading any."""
-    return spark.read.format("binaryFile").load(location, recursiveFileLookup=True).drop("content")
+    files = spark.read.format("binaryFile").load(location)
+    return files.select("path", "modificationTime", "length")
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,8 @@ class RawReader:
 
     def _added(self, entity: Entity, position: dict, new_files: Sequence[str]) -> list[DataFrame]:
         """What has been stored since a position, whenever it claims to have arrived."""
-        return [self.spark.read.schema(entity.raw_schema).parquet(*new_files)] if new_files else []
+        reader = self.spark.read.schema(entity.raw_schema)
+        return [reader.option("basePath", self.source).parquet(*new_files)] if new_files else []
 
 
 def moment(value: date | str) -> str:

@@ -6,6 +6,7 @@ recent ids leads to few files. Wholly random ids make it as long as the column o
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylake.operators.joins import matching
 from staylake.operators.merge import split_due
@@ -52,7 +53,9 @@ class KeyedState:
         settled, due = split_due(self._table, files)
         if not due.paths:
             return files
-        return settled.plus(self._write(self._table.scan(due).repartitionByRange(self._key)))
+        rows = self._table.scan(due)
+        ordered = rows.repartitionByRange(self._key, F.xxhash64(*rows.columns))
+        return settled.plus(self._write(ordered))
 
     def _write(self, rows: DataFrame) -> Files:
         files = self._table.write(rows.drop("block"))

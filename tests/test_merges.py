@@ -166,6 +166,16 @@ def test_loads_and_a_moving_cut_off_bring_each_row_exactly_once(spark, awkward,
         assert_same_rows(seen, arrivals.whole["raw_bookings"])
 
 
+def test_a_new_file_of_a_partitioned_source_keeps_its_folders_date(spark, warehouse, tmp_path):
+    table, folder = warehouse.table("any"), str(tmp_path / "raw_bookings.parquet")
+    for day in ("2024-03-01", "2024-03-02"):
+        rows = raw_frame(spark, BOOKINGS, delivery(day, booking_id="B", listing_id="L"))
+        rows.write.partitionBy("ingestion_date").parquet(folder, mode="append")
+        arrivals = find_arrivals(table, RawReader(spark, str(tmp_path)), ["raw_bookings"])
+        table.replace(rows, position=arrivals.position)
+        assert_same_rows(arrivals.new["raw_bookings"].select(rows.columns), rows)
+
+
 def test_changing_the_load_takes_a_full_refresh(spark, awkward, warehouse):
     name, reader = "int_bookings_enriched", RawReader(spark, awkward)
     Build(warehouse, reader, Load.FULL).store(name)

@@ -35,7 +35,7 @@ def write_table(folder: str, name: str, rows: list[dict], columns=None) -> None:
 
 LISTING = {"listing_id": "L", "host_id": "H", "city": "Avel", "room_type": "Entire home"}
 PRICES = {"01-01": "100", "02-10": "100.00", "03-01": "120", "03-20": "120"}
-REVIEWERS = {"B1": "G1", "B2": "G1", "B4": "G3", "B9": "G1"}
+WRITTEN_BY = {"B1": "G1", "B2": "G1", "B4": "G3", "B9": "G1"}
 STATUSES = {"01-01": "true", "02-01": "false", "03-05": "TRUE"}
 
 
@@ -53,7 +53,7 @@ def small(tmp_path_factory) -> str:
         ],
         "raw_reviews": [
             sent("05-01", review_id=f"R{n}", booking_id=key, listing_id="L", reviewer_id=guest)
-            for n, (key, guest) in enumerate(REVIEWERS.items())
+            for n, (key, guest) in enumerate(WRITTEN_BY.items())
         ],
         "listing_feed": [sent(on, **LISTING, price_usd=price) for on, price in PRICES.items()],
         "host_feed": [sent(on, host_id="H", superhost=flag) for on, flag in STATUSES.items()],
@@ -151,6 +151,20 @@ def test_a_past_day_shows_the_version_that_held_then(spark, small):
     assert_same_rows(found.select(columns), [(day("02-10"), 100, 120, 1)])
 
 
+def test_a_merged_listing_goes_stale_and_later_bookings_restate_the_mart(spark, small):
+    stale = audits.audit_stale_listing_metrics(spark, small, day("03-01"))
+    assert_same_rows(stale, [("L", "stale", 2, 3, 400, 700, 0, 4)])
+    restated = audits.audit_revenue_restatements(spark, small, day("03-01"))
+    assert {tuple(row[1:]) for row in restated.collect()} == {(2, 0, 2, 0)}
+
+
+def test_failed_conversions_are_told_from_missing_values(spark, tmp_path):
+    rows = [sent("01-01", nights=text) for text in ("2", " 3.0", None, "n/a", "n/a", "two")]
+    found = audits.audit_failed_conversions(spark, write_source(tmp_path, {"raw_bookings": rows}))
+    nights = found.where("column_name = 'nights'")
+    assert_same_rows(nights, [("raw_bookings", "nights", 1, 3, 2, "n/a")])
+
+
 def test_a_stay_is_on_the_books_from_the_day_it_was_made(spark, small):
     april = analytics.booking_pace(spark, small, [23, 22]).where("stay_month = '2024-04'")
     assert_same_rows(april.select("days_ahead", "revenue_share_pct"), [(23, 0.0), (22, 100.0)])
