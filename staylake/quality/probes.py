@@ -73,5 +73,6 @@ def _values(probes: Sequence[Probe]) -> str:
 def _one_per_row(rows: DataFrame, probes: Sequence[Probe], weight: str) -> DataFrame:
     families, lanes, _ = zip(*probes)
     labels = named(family=f"{literal(families)}[at]", lane=f"{literal(lanes)}[at]", weight=weight)
-    exploded = rows.selectExpr("*", "posexplode(found) AS (at, value)")
+    # For the inner generator Spark would add a filter that computes every value a second time.
+    exploded = rows.selectExpr("*", "posexplode_outer(found) AS (at, value)")
     return exploded.where("value IS NOT NULL").select(*labels, "value")

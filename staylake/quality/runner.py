@@ -146,21 +146,20 @@ def _count_suspects(checks: Sequence[Check], tables: Tables) -> DataFrame:
     families, lanes = defaultdict(list), defaultdict(dict)
     probes, numbers_by_formula = defaultdict(dict), defaultdict(list)
 
-    def counter(check: Check, table: str) -> str:
+    def counter(check: Check, table: str) -> int:
         family = (scan_of(check.table), check.suspect)
         lane = lanes[family].setdefault(table, len(lanes[family]))
         probes[table][Probe([*lanes].index(family), lane, f"string({check.suspect})")] = None
-        return f"lane_{lane}"
+        return lane
 
     for check_no, check in enumerate(checks):
         own = counter(check, check.table)
-        parents = counter(check, check.parent_table) if check.parent_table else "0L"
-        counts = f"struct({check_no} AS check_no, {own} AS occurrences, {parents} AS parents)"
-        families[scan_of(check.table), check.suspect].append(counts)
+        parent = counter(check, check.parent_table) if check.parent_table else None
+        families[scan_of(check.table), check.suspect].append((check_no, own, parent))
         numbers_by_formula[check.failures].append(str(check_no))
     widest = max(map(len, lanes.values()))
-    sums = {f"lane_{lane}": f"sum(IF(lane = {lane}, weight, 0))" for lane in range(widest)}
-    members = (f"WHEN {at} THEN array({listed(own)})" for at, own in enumerate(families.values()))
+    sums = listed(f"sum(IF(lane = {lane}, weight, 0))" for lane in range(widest))
+    counts = named(check_no="member[0]", occurrences="sums[member[1]]", parents="sums[member[2]]")
     failures = listed(
         f"IF(check_no IN ({listed(numbers)}), {formula}, NULL)"
         for formula, numbers in numbers_by_formula.items()
@@ -168,8 +167,9 @@ def _count_suspects(checks: Sequence[Check], tables: Tables) -> DataFrame:
     return (
         probed(tables, {table: list(own) for table, own in probes.items()})
         .groupBy("family", "value")
-        .agg(*named(**sums))
-        .selectExpr("value", f"inline(CASE family {' '.join(members)} END)")
+        .agg(*named(sums=f"array({sums})"))
+        .selectExpr("*", f"explode({literal([*families.values()])}[family]) AS member")
+        .select("value", *counts)
         .where("occurrences > 0")
         .selectExpr("*", f"coalesce({failures}) AS failures")
     )
