@@ -13,9 +13,12 @@ from tests import datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    cores = min(8, os.cpu_count())
     session = local_session(
-        min(8, os.cpu_count()),
+        cores,
         {
+            # As on a cluster, a task that fails is attempted again.
+            "spark.master": f"local[{cores},2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
