@@ -1,9 +1,15 @@
 """The assignments in source code and configuration, with constants propagated through names.
 
-One lexer covers what the common languages share: ``name = value``, ``name: value``, ``:=``, ``=>``,
-quoted and indexed names, type annotations, ``<name>value</name>``, and a ``name`` or ``key`` entry
-followed by a ``value`` entry. A value is a sum of literals and earlier names; a literal may
-interpolate names as ``$name``, ``${name}`` or ``{name}``.
+One lexer covers what the common languages share. A target is named by
+
+- ``name = value``, ``:``, ``:=``, ``=>`` or ``+=``, also quoted, indexed or with a type;
+- ``#define name value``, ``ENV name value`` or the option ``--name value``;
+- a setter, ``setName(value)``, or a keyed call, ``put("name", value)``;
+- ``<name>value</name>``, or a ``name`` or ``key`` entry followed by a ``value`` entry;
+- the place of the password in a URL.
+
+A value joins literals and earlier names by concatenation or as fallbacks. A literal is bare, quoted
+or a YAML block, and may interpolate names as ``$name``, ``${name}`` or ``{name}``.
 """
 
 import re
@@ -11,18 +17,33 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_OPERATOR = r":[ \t]*+[\w.&<>\[\]]++[ \t]++=(?!=) | :[=-] | => | (?P<appends>\+)?=(?!=) | :(?![:/])"
+_KEYED_CALL = r"""\b(?i:add|define|env|fetch|get|put|set)\w*+\(\s*+["']"""
 _TARGET = re.compile(
-    rf"""(?<![\w.-])(?P<name>{_NAME})["']?\]?[ \t]*+
-         (?: :[ \t]*+[\w.&<>\[\]]++[ \t]++=(?!=) | := | => | =(?!=) | :(?![:/]) )[ \t]*+
-       | <(?P<element>{_NAME})>(?P<content>[^<>\n]++)(?=</)""",
-    re.ASCII | re.VERBOSE,
+    rf"""(?<![\w.-])-{{0,2}}(?P<variable>{_NAME})["']?\]?[ \t]*+(?:{_OPERATOR})[ \t]*+
+       | (?:^[ \t]*+(?:\#define|ENV|setenv)[ \t]++|(?<!\S)--)(?P<option>{_NAME})[ \t]++(?![-=])
+       | {_KEYED_CALL}(?P<key>{_NAME})["']\s*+,\s*+
+       | \b(?:set|with)(?P<setter>[A-Z_]\w*+)\(\s*+
+       | <(?P<element>{_NAME})>(?P<content>[^<>\n]++)(?=</)
+       | ://[^\s:/@]*+:(?P<password>[^\s/@]++)(?=@)""",
+    re.ASCII | re.MULTILINE | re.VERBOSE,
 )
 _OPERAND = re.compile(
-    r"""[rbfu]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+    r"""[rbfu]{0,2}(?P<fence>"{3}|'{3})(?P<fenced>(?s:.)*?)(?P=fence)
+      | [rbfu]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+      | [|>][+-]?\r?\n(?P<indent>[ \t]++)(?P<block>[^\r\n]++(?:\r?\n(?P=indent)[^\r\n]*+)*+)
       | (?P<bare>(?:[^\s"'`,;&()<>\[\]{}$]++|\$(?:\{[\w.-]++\})?)++)(?P<call>[(\[])?""",
     re.ASCII | re.VERBOSE,
 )
-_PLUS = re.compile(r"[ \t]*+\+\s*+")
+# What may precede a value: a YAML anchor, a parenthesis, or a lookup whose default it is.
+_OPENING = re.compile(
+    rf"""&(?P<anchor>{_NAME})[ \t]++ | (?P<parenthesis>\()\s*+
+       | (?P<lookup>(?:\w++\.)*+{_KEYED_CALL}{_NAME}["']\s*+,\s*+) |""",
+    re.ASCII | re.VERBOSE,
+)
+_JOINING = r"""(?:\+|\.\.?(?=[ \t]*+["'$])|\|\||\?\?|or\b|\\\n)\s*+|(?=["'])"""
+_JOINT = re.compile(rf"[ \t]*+(?:{_JOINING})")
+_JOINT_ACROSS_LINES = re.compile(rf"\s*+(?:{_JOINING})")
 _REFERENCE = re.compile(rf"\$?\{{({_NAME})\}}|\$([A-Za-z_]\w*+)", re.ASCII)
 _MEMBER_ACCESS = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+")
 
@@ -60,12 +81,15 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
     known: dict[str, Value] = {}
     announced, read_until = None, 0
     for target in _TARGET.finditer(text):
-        name, value = target["name"] or target["element"], Value()
-        if target["element"]:
-            _interpolate(text, *target.span("content"), known, value)
+        names = target.group("variable", "option", "key", "setter", "element")
+        name, value = next(filter(None, names), "password"), Value()
+        if target["appends"] and name in known:
+            value.add_part(known[name])
+        if target["content"] or target["password"]:
+            _interpolate(text, *target.span(target.lastgroup), known, value)
         else:
             limit = len(text) if target.end() >= read_until else target.end() + _NESTED
-            read_until = max(read_until, _read_sum(text, target.end(), limit, known, value))
+            read_until = max(read_until, _read_value(target, limit, known, value))
         if name.lower() == "value" and announced:
             name = announced
         is_announcement = name.lower() in ("name", "key") and len(value.literals) == 1
@@ -74,25 +98,31 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         yield name, value
 
 
-def _read_sum(text: str, start: int, limit: int, known: dict[str, Value], value: Value) -> int:
-    """Add the operands from a position on to the value, and return where they end."""
-    position = start
+def _read_value(target: re.Match, limit: int, known: dict[str, Value], value: Value) -> int:
+    """Add the operands that follow a target to the value, and return where they end."""
+    text = target.string
+    opening = _OPENING.match(text, target.end(), limit)
+    is_code = any([*target.group("key", "setter"), *opening.group("parenthesis", "lookup")])
+    joint = _JOINT_ACROSS_LINES if opening["parenthesis"] else _JOINT
+    position = opening.end()
     while operand := _OPERAND.match(text, position, limit):
         position, bare = operand.end(), operand["bare"]
         if operand["call"]:
             break
-        if bare in known:
-            value.add_part(known[bare])
+        if earlier := bare and known.get(bare.removeprefix("$")):
+            value.add_part(earlier)
         elif not bare:
-            _interpolate(text, *operand.span("quoted"), known, value)
+            _interpolate(text, *operand.span(operand.lastgroup), known, value)
         elif not _MEMBER_ACCESS.fullmatch(bare):
-            # Text without quotes is a setting's whole value; within a sum it is an unknown name.
-            if operand.start() == start:
+            # Text without quotes is a setting's whole value; in code it is an unknown name.
+            if operand.start() == opening.end() and not is_code:
                 _interpolate(text, *operand.span("bare"), known, value)
             break
-        if not (plus := _PLUS.match(text, position, limit)):
+        if not (joined := joint.match(text, position, limit)):
             break
-        position = plus.end()
+        position = joined.end()
+    if opening["anchor"]:
+        known[f"*{opening['anchor']}"] = value
     return position
 
 

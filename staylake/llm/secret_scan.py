@@ -79,7 +79,8 @@ def find_secrets(text: str, threshold: float = 0.5) -> list[Secret]:
         if len(match[1]) >= least
     ]
     taken = {(secret.start, secret.end) for secret in base}
-    added = (found for found in _assigned(text, threshold) if (found.start, found.end) not in taken)
+    by_span = {(secret.start, secret.end): secret for secret in _assigned(text, threshold)}
+    added = (secret for span, secret in by_span.items() if span not in taken)
     return sorted([*base, *added], key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 

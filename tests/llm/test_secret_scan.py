@@ -33,6 +33,23 @@ def found_in(text):
         ("X=m@deUp99\nexport DB_PWD=${X}\nAUTH=$X", [("propagated", "m@deUp99")]),
         ("pwd=m@deUp99 +1 555 0100", [("literal", "m@deUp99")]),
         ('pwd = "m@deUp99" + suffix', [("literal", "m@deUp99")]),
+        ("login --pwd=m@deUp99 --pass m@deUp99 --auth --verbose", [("literal", "m@deUp99")] * 2),
+        ('#define DB_PWD "m@deUp99"\nENV DB_PASS m@deUp99', [("literal", "m@deUp99")] * 2),
+        ('db.setPassword("m@deUp99"); db.setPassword(typedIn99)', [("literal", "m@deUp99")]),
+        ('System.setProperty("db.pwd", "m@deUp99")', [("literal", "m@deUp99")]),
+        ('pwd = os.environ.get("DB_PWD", "m@deUp99")', [("literal", "m@deUp99")]),
+        ('pwd = os.getenv("DB", "m@deUp99")', [("literal", "m@deUp99")]),
+        ('const pwd = process.env.DB || "m@deUp99";', [("literal", "m@deUp99")]),
+        ("DB=${DB_PWD:-m@deUp99}", [("literal", "m@deUp99")]),
+        ("link = db://ann:madeUp99@localhost:5432/shop", [("literal", "madeUp99")]),
+        ('ssh_key = """m@de\nUp99"""', [("literal", "m@de\nUp99")]),
+        ("ssh_key: |\n  m@de\n  Up99\nport: 22", [("literal", "m@de\n  Up99")]),
+        ("base: &shared m@deUp99\npwd: *shared", [("propagated", "m@deUp99")]),
+        ('pwd = (\n  "m@de"\n  "Up99"\n)', [("literal", "m@de"), ("literal", "Up99")]),
+        ('pwd = "m@de"\npwd += "Up99"', [("propagated", "m@de"), ("literal", "Up99")]),
+        ("$a = 'm@de'; $pwd = $a . 'Up99';", [("propagated", "m@de"), ("literal", "Up99")]),
+        ('"pwd": "m@deUp99"\n"title": "Other42"', [("literal", "m@deUp99")]),
+        ('rows.select("password", "user_name2")\nhttps://example.org:8080/a@b', []),
         ('a = "m@deUp99"\na = read()\npwd = a', []),
         ('title = "m@deUp99"; password_file = "/run/k3ys"; public_key = "m@deUp99"', []),
         ('pwd = os.environ["PWD"]\npwd = settings.database\npwd: ${FROM_VAULT}', []),
@@ -50,6 +67,11 @@ def test_long_chains_of_assignments_take_linear_time():
     assert found_in("x=" * 20_000) == found_in("x = '" + "z " * 100_000) == []
 
 
+@pytest.mark.parametrize("unit", ['x="""', "x: |\n ", "://:", "a.", "x=(", " ", "--x ", 'get("'])
+def test_unfinished_syntax_takes_linear_time(unit):
+    assert found_in(f"x={unit * 30_000}") == []
+
+
 def test_overlapping_secrets_are_redacted_once(spark):
     rows = [(1, f"a token={HEX}zz b"), (2, "Note: nothing"), (3, None), (4, "plain")]
     redacted = scan_secrets(frame(spark, rows, partitions=1), mask="*").select("doc_id", "redacted")
