@@ -85,8 +85,8 @@ def read_warc(files: DataFrame, max_record_bytes: int = 512 << 20) -> DataFrame:
     """The records and the quarantined gaps of every ``file``, each from ``start`` to ``end``.
 
     A record has ``headers``, named in lower case, and a ``payload``. A gap has neither, but as its
-    ``fault`` the check that failed. Files are streamed, so a task holds one record or gzip member
-    at a time; one of more than ``max_record_bytes`` is a gap.
+    ``fault`` the check that failed. Files are streamed however they are compressed, so a task holds
+    one record at a time; one of more than ``max_record_bytes`` is a gap.
     """
     tasks = files.sparkSession.sparkContext.defaultParallelism * 4
     names = files.select("file").dropna().distinct().repartition(tasks)

@@ -3,31 +3,43 @@
 A file is a sequence of gzip members or of plain records. Where one fails a check, the reader
 searches on for the next gzip signature or version line at which a record passes them all. The
 bytes in between are reported as a gap, so records and gaps together account for the whole file.
+
+A member may hold any number of records, as in a file that was compressed as a whole. If it is
+damaged, the records ahead of the damage are rescued, provided that a digest vouches for each.
 """
 
 import base64
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain, islice, takewhile
 
 import pyarrow as pa
 
 RECORD_END = b"\r\n\r\n"
 
 _GZIP = b"\x1f\x8b\x08"
+_SIGNATURE = re.compile(re.escape(_GZIP))
 _VERSION = re.compile(rb"WARC/\d\.\d\d?\r\n")
-_BEGINNING = re.compile(re.escape(_GZIP) + b"|" + _VERSION.pattern)
+_BEGINNING = re.compile(_SIGNATURE.pattern + b"|" + _VERSION.pattern)
 _HEADER_END = re.compile(RECORD_END)
+_DIGEST = re.compile(r"(md5|sha1|sha256|sha512):(.*)")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[^\r\n]*\r\n")
 _LONGEST_MARK = 16
 _LONGEST_HEADER = 4 << 20
-_STEP, _BUFFER = 8 << 10, 1 << 20
+_STEP, _BUFFER, _PAGE = 8 << 10, 1 << 20, 16 << 20
 
 
 @dataclass(frozen=True)
 class Record:
-    """A record between two file offsets, which are its member's if it was compressed."""
+    """A record between two file offsets, which are its member's if it was compressed.
+
+    One that was rescued from a damaged member starts and ends where that member's gap starts.
+    """
 
     start: int
     end: int
@@ -36,9 +48,11 @@ class Record:
 
     @property
     def payload(self) -> bytes:
-        """The block, without the head if it is an HTTP message."""
-        is_http = self.headers.get("content-type", "").startswith("application/http")
-        return self.block.partition(RECORD_END)[2] if is_http else self.block
+        """The block; of an HTTP message, the body with its chunks joined."""
+        if not self.headers.get("content-type", "").startswith("application/http"):
+            return self.block
+        head, _, body = self.block.partition(RECORD_END)
+        return _unchunked(body) if _CHUNKED.search(head) else body
 
 
 @dataclass(frozen=True)
@@ -57,7 +71,7 @@ class _Damage(Exception):
 class _Bytes:
     """Reads at any offset of a file through one buffer."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: "pa.NativeFile | _Member"):
         self.size, self._file = file.size(), file
         self._start, self._buffer = 0, b""
 
@@ -76,47 +90,91 @@ class _Bytes:
         return end
 
 
+class _Member:
+    """The content of a gzip member up to its ``end`` or its ``fault``, as a file to read from.
+
+    Only one page of it is held. Any other is inflated again from the inflater's state at its start.
+    """
+
+    def __init__(self, source: _Bytes, start: int):
+        self.end, self.fault = start, None
+        self._source, self._page_starts, self._states = source, [0], []
+        inflater = zlib.decompressobj(wbits=31)
+        while not (inflater.eof or self.fault):
+            self._states.append((inflater.copy(), self.end))
+            self._page, self.end, self.fault = self._inflate(inflater, self.end)
+            self._page_starts.append(self.size() + len(self._page))
+        self._held = len(self._states) - 1
+
+    def size(self) -> int:
+        return self._page_starts[-1]
+
+    def read_at(self, size: int, start: int) -> bytes:
+        content = bytearray()
+        while len(content) < size:
+            number = bisect_right(self._page_starts, start + len(content)) - 1
+            if number != self._held:
+                inflater, offset = self._states[number]
+                self._held, self._page = number, self._inflate(inflater.copy(), offset)[0]
+            first = start + len(content) - self._page_starts[number]
+            content += self._page[first : first + size - len(content)]
+        return bytes(content)
+
+    def _inflate(self, inflater, offset: int) -> tuple[bytearray, int, str | None]:
+        """One page, the file offset after it, and the fault that has cut it short."""
+        page = bytearray()
+        while len(page) < _PAGE and not inflater.eof:
+            if not (compressed := self._source.read(offset, _STEP)):
+                return page, offset, "truncated"
+            try:
+                page += inflater.decompress(compressed)
+            except zlib.error:
+                return page, offset, "bad_gzip"
+            offset += len(compressed) - len(inflater.unused_data)
+        return page, offset, None
+
+
 def salvage(file: pa.NativeFile, max_bytes: int) -> Iterator[Record | Gap]:
-    """The records and gaps of a file in order. A record or member above ``max_bytes`` is a gap."""
+    """The records and gaps of a file in order. A record above ``max_bytes`` is a gap."""
     return _scan(_Bytes(file), max_bytes, _BEGINNING)
 
 
 def _scan(source: _Bytes, max_bytes: int, beginning: re.Pattern) -> Iterator[Record | Gap]:
-    offset, gap = 0, None
+    offset, gap, mark = 0, None, beginning
     while offset < source.size:
         try:
             if beginning is _BEGINNING and source.read(offset, len(_GZIP)) == _GZIP:
-                found = _member(source, offset, max_bytes)
+                found = _unpacked(source, offset, max_bytes)
             else:
                 found = [_record(source, offset, max_bytes)]
+            for item in found:
+                if gap:
+                    yield replace(gap, end=offset)
+                yield item
+                # A damaged member may hold a rescued record uncompressed; it must not count twice.
+                gap, mark = None, _SIGNATURE if item.end == offset else beginning
+            offset = item.end
         except _Damage as damage:
             gap = gap or Gap(offset, source.size, str(damage))
-            offset = source.find(beginning, offset + 1, source.size)
-            continue
-        if gap:
-            yield replace(gap, end=offset)
-        yield from found
-        offset, gap = found[-1].end, None
+            offset = source.find(mark, offset + 1, source.size)
     if gap:
         yield gap
 
 
-def _member(source: _Bytes, start: int, max_bytes: int) -> list[Record | Gap]:
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), start
-    while not inflater.eof:
-        if not (compressed := source.read(end, _STEP)):
-            raise _Damage("truncated")
-        try:
-            content += inflater.decompress(compressed)
-        except zlib.error as error:
-            raise _Damage("bad_gzip") from error
-        if len(content) > max_bytes:
-            raise _Damage("too_large")
-        end += len(compressed) - len(inflater.unused_data)
-    inside = list(_scan(_Bytes(pa.BufferReader(content)), max_bytes, _VERSION))
-    if not any(isinstance(item, Record) for item in inside):
-        raise _Damage(inside[0].fault if inside else "no_version_line")
-    return [replace(item, start=start, end=end) for item in inside]
+def _unpacked(source: _Bytes, start: int, max_bytes: int) -> Iterator[Record | Gap]:
+    """What a member holds. A damaged one gives what can be rescued before it fails."""
+    member = _Member(source, start)
+    inside = _scan(_Bytes(member), max_bytes, _VERSION)
+    if member.fault:
+        for record in takewhile(lambda item: isinstance(item, Record), inside):
+            if _digest_in(record.headers) and record.end < member.size():
+                yield replace(record, start=start, end=start)
+        raise _Damage(member.fault)
+    # Gaps never follow each other, so a member with records has one among its first two items.
+    first = list(islice(inside, 2))
+    if not any(isinstance(item, Record) for item in first):
+        raise _Damage(first[0].fault if first else "no_version_line")
+    yield from (replace(item, start=start, end=member.end) for item in chain(first, inside))
 
 
 def _record(source: _Bytes, start: int, max_bytes: int) -> Record:
@@ -134,7 +192,7 @@ def _record(source: _Bytes, start: int, max_bytes: int) -> Record:
     block = source.read(block_start, length)
     if source.read(block_start + length, len(RECORD_END)) != RECORD_END:
         raise _Damage("bad_length")
-    if not _has_digest(block, headers.get("warc-block-digest", "")):
+    if (digest := _digest_in(headers)) and not _has_digest(block, *digest.groups()):
         raise _Damage("bad_digest")
     return Record(start, end, headers, block)
 
@@ -156,12 +214,25 @@ def _headers(head: bytes) -> dict[str, str]:
     return headers
 
 
-def _has_digest(block: bytes, labelled: str) -> bool:
-    """Whether a digest in hex or Base32 fits; true if there is none in a known algorithm."""
-    algorithm, _, stated = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
+def _digest_in(headers: dict[str, str]) -> re.Match | None:
+    """The algorithm and the value of the block's digest, if it has one in a known algorithm."""
+    return _DIGEST.match(headers.get("warc-block-digest", "").lower())
+
+
+def _has_digest(block: bytes, algorithm: str, stated: str) -> bool:
+    """Whether a digest in hex or Base32 fits."""
     digest = hashlib.new(algorithm, block).digest()
     return stated == digest.hex() or (
         stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
     )
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The chunks of a body joined, or the body as it is if it is no complete series of chunks."""
+    chunks, offset = [], 0
+    while line := _CHUNK_SIZE.match(body, offset):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        chunks.append(body[line.end() : line.end() + size])
+        offset = line.end() + size + len(b"\r\n")
+    return body

@@ -9,7 +9,7 @@ from itertools import accumulate, pairwise
 import pyarrow as pa
 import pytest
 
-from staylake.llm import warc
+from staylake.llm import warc, warc_records
 from staylake.llm.warc_records import Gap, Record, salvage
 from tests.llm.corpora import frame, same_rows
 
@@ -62,6 +62,51 @@ def test_a_member_may_hold_several_records():
     assert read(gzip.compress(plain(0, b"a") + plain(1, b"b")))[1:] == ([b"a", b"b"], [])
 
 
+@pytest.fixture
+def many_blocks(monkeypatch):
+    """The blocks of an archive that spans a dozen of the reader's pages."""
+    monkeypatch.setattr(warc_records, "_PAGE", 50_000)
+    monkeypatch.setattr(warc_records, "_BUFFER", 20_000)
+    return [random.Random(n).randbytes(1000).hex().encode() for n in range(300)]
+
+
+def test_a_file_compressed_as_a_whole_may_be_larger_than_any_record(many_blocks):
+    records = [plain(*numbered) for numbered in enumerate(many_blocks)]
+    records[100] = records[100].replace(b" 2000\r\n", b" 99000\r\n")
+    _, blocks, gaps = read(gzip.compress(b"".join(records)), max_bytes=100_000)
+    assert blocks == many_blocks[:100] + many_blocks[101:]
+    assert [gap.fault for gap in gaps] == ["bad_length"]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("later", [[], [b"later"]])
+def test_records_ahead_of_a_cut_in_their_member_are_rescued_once(many_blocks, level, later):
+    whole = gzip.compress(b"".join(plain(*numbered) for numbered in enumerate(many_blocks)), level)
+    cut = len(whole) // 2
+    _, blocks, gaps = read(whole[:cut] + b"".join(gzip.compress(plain(0, b)) for b in later))
+    rescued = len(blocks) - len(later)
+    assert 140 <= rescued <= 150 and blocks == many_blocks[:rescued] + later
+    assert [(gap.start, gap.end) for gap in gaps] == [(0, cut)]
+
+
+def test_records_without_a_digest_are_not_rescued(many_blocks):
+    content = b"".join(plain(*numbered) for numbered in enumerate(many_blocks))
+    cut = gzip.compress(content.replace(b"WARC-Block-Digest", b"Other"))[:-5000]
+    assert read(cut)[0] == [Gap(0, len(cut), "truncated")]
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        (b"3\r\nabc\r\nA;x=1\r\n01234\r\n789\r\n0\r\n\r\n", b"abc01234\r\n789"),
+        (b"face it\r\nalready joined", b"face it\r\nalready joined"),
+    ],
+)
+def test_the_chunks_of_a_response_are_joined(body, payload):
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + body
+    assert Record(0, 0, {"content-type": "application/http"}, block).payload == payload
+
+
 def test_pages_come_back_whole_and_repeated_payloads_as_revisits(spark, tmp_path):
     long, short, tricky = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\n\x00" * 100_000
     pages = [(5, "u", long), (3, None, long), (None, "v", long), (3, None, long), (1, "u", short)]
