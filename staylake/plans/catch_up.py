@@ -3,6 +3,8 @@
 They recompute just the keys that newly arrived rows touch, whatever dates those claim.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from staylake.functions.sql import listed
 from staylake.models.catalog import MODELS
 from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest
 from staylake.operators.frames import union_all
-from staylake.operators.joins import flag_matches, matching
+from staylake.operators.joins import matching
 from staylake.operators.merge import upsert
 from staylake.plans.arrivals import Arrivals
 from staylake.plans.running_totals import update_totals, with_metrics
@@ -34,7 +36,7 @@ def catch_up_bookings(table: Table, arrivals: Arrivals, **notes) -> None:
         upsert(table, enriched(bookings), "booking_id", afresh=True, **notes)
         return
     with Scratch(table.spark) as scratch:
-        touched = _rows_touched(table.read(), arrivals, scratch)
+        touched = _rows_touched(table, arrivals, scratch)
         deliveries = touched.select(bookings.columns)
         if "stg_bookings" in arrivals.new:
             deliveries = deliveries.unionByName(arrivals.new["stg_bookings"])
@@ -58,16 +60,19 @@ def catch_up_listings(table: Table, arrivals: Arrivals, **notes) -> None:
         upsert(table, batch, "listing_id", arrivals.afresh, totals=files.paths, **notes)
 
 
-def _rows_touched(stored: DataFrame, arrivals: Arrivals, scratch: Scratch) -> DataFrame:
+def _rows_touched(table: Table, arrivals: Arrivals, scratch: Scratch) -> DataFrame:
     """The stored rows that name the booking, listing or host of a new row.
 
-    One pass over the three id columns finds them, so whole rows go through a single join.
+    Only new listings and hosts call for a search, and that reads two id columns. It need not tell
+    replaced rows from current ones, since a booking that is found in vain comes out unchanged.
     """
-    flagged = stored
-    for name, rows in arrivals.new.items():
-        flagged = flag_matches(flagged, rows, *MODELS[name].key, flag=name)
-    booking_ids = scratch.keep(flagged.where(" OR ".join(arrivals.new)).select("booking_id"))
-    return scratch.keep(stored.join(booking_ids, "booking_id", "left_semi"))
+    ever_stored = table.read(replace(table.version().files, key=()))
+    mentions = (
+        rows if name == "stg_bookings" else matching(ever_stored, rows, MODELS[name].key)
+        for name, rows in arrivals.new.items()
+    )
+    ids = scratch.keep(union_all(rows.select("booking_id") for rows in mentions).distinct())
+    return scratch.keep(table.read().join(ids, "booking_id", "left_semi"))
 
 
 def _differing(bookings: DataFrame, stored: DataFrame) -> DataFrame:

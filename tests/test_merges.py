@@ -127,7 +127,7 @@ def test_one_days_merge_writes_about_as_much_as_that_day(spark, sample, growing,
     with counting_rows(spark) as rows:
         build.store(name)
     assert 0 < rows.written < stored / 50
-    assert load is Load.CATCH_UP or rows.read < stored / 10
+    assert rows.read < stored * (1.1 if load is Load.CATCH_UP else 0.1)
     assert build[name].count() == stored + 1
     assert build[name].where("ingestion_date = '2025-01-01'").count() > 0.9 * len(resent)
 
