@@ -17,13 +17,15 @@ class Kind(IntEnum):
 class Hint(IntEnum):
     """What an element's tag or attributes say about its purpose."""
 
-    NONE, MAIN, ARTICLE, HEADER, FURNITURE = range(5)
+    NONE, MAIN, ARTICLE, HEADER, FORM, FURNITURE = range(6)
 
 
-# The block elements of HTML, and the form controls, which are treated like them.
+# The elements whose text a browser shows only if it cannot show the element itself.
+_EMBEDDED = "audio canvas object video"
+# The block elements of HTML, and the form controls and embedded media, which are treated like them.
 _TAGS_OF = {
     Kind.BOX: "address article aside button center details dialog div fieldset figure footer form "
-    "header hgroup label legend main menu nav search section select",
+    f"header hgroup label legend main menu nav search section select {_EMBEDDED}",
     Kind.PARAGRAPH: "blockquote caption figcaption p pre summary",
     Kind.HEADLINE: "h1",
     Kind.HEADING: "h2 h3 h4 h5 h6",
@@ -31,6 +33,7 @@ _TAGS_OF = {
     Kind.ITEM: "dd dt li option td th",
 }
 _KINDS = {tag: kind for kind, tags in _TAGS_OF.items() for tag in tags.split()}
+_INLINE_BOXES = ("span", "ins")
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -43,19 +46,28 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# Words for what is no content even in the middle of a sentence.
+_INTRUSIONS = "ad ads adsbygoogle advert advertisement advertising adverts hidden sponsor sponsored"
 # Words by which tags, classes, ids and roles name a purpose; the first hint that applies counts.
 _WORDS_OF = {
-    Hint.FURNITURE: "ad ads adsbygoogle advert advertisement advertising adverts alert aside "
-    "banner breadcrumb breadcrumbs button comment comments complementary consent contentinfo "
-    "cookie cookies copyright dialog disclaimer discussion disqus foot footer form gdpr hidden "
-    "login masthead menu modal nav navbar navigation newsletter notice notification pager "
-    "pagination popup promo promoted recommended related replies reply search select share "
-    "sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget",
+    Hint.FURNITURE: f"{_INTRUSIONS} alert aside banner breadcrumb breadcrumbs button comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
+    "disclaimer discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation "
+    "newsletter notice notification pager pagination popup promo promoted recommended related "
+    "replies reply search select share sharing side sidebar signup social subscribe tags toc "
+    "toolbar topbar widget",
+    Hint.FORM: "form",
     Hint.HEADER: "head header",
     Hint.ARTICLE: "article entry post story",
     Hint.MAIN: "content main",
 }
 _HINT_WORDS = {hint: frozenset(words.split()) for hint, words in _WORDS_OF.items()}
+# Names that tell an element's state, topic or styling and not its purpose, such as "has-sidebar".
+_INCIDENTAL = re.compile(
+    r"(category|has|no|overflow|tag|with|without)[-_A-Z].*|.*[-_](closed|enabled|free|open)|.*:.*"
+)
+# An id that spells out a section's title.
+_SLUG = re.compile(r"[a-z0-9]++(?:-[a-z0-9]++){3,}")
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -96,15 +108,29 @@ class Forest:
         builder.end_block()
 
 
+def _tells_purpose(tag: str, attribute: str, name: str) -> bool:
+    if attribute == "id":
+        return _KINDS.get(tag) not in (Kind.HEADLINE, Kind.HEADING) and not _SLUG.fullmatch(name)
+    return attribute in ("class", "role", "itemprop") and not _INCIDENTAL.fullmatch(name)
+
+
+@lru_cache(maxsize=4096)
+def _purpose_words(tag: str, attributes: str) -> frozenset[str]:
+    """The words of an element's tag and names, with "hidden" if its text is not displayed."""
+    words = {"hidden" if tag in _EMBEDDED.split() else tag}
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        attribute, names = attribute.lower(), value.strip("\"'").split()
+        if attribute == "hidden" or attribute == "style" and "display:none" in "".join(names):
+            words.add("hidden")
+        for name in names:
+            if _tells_purpose(tag, attribute, name):
+                words.update(map(str.lower, _NAME_WORD.findall(name)))
+    return frozenset(words)
+
+
 @lru_cache(maxsize=4096)
 def _hint(tag: str, attributes: str) -> Hint:
-    words = {tag} if tag in _KINDS else set()
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            words.update(map(str.lower, _NAME_WORD.findall(value)))
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            return Hint.FURNITURE
+    words = _purpose_words(tag, attributes)
     return next((hint for hint, known in _HINT_WORDS.items() if known & words), Hint.NONE)
 
 
@@ -116,10 +142,10 @@ class _PageBuilder:
         self._open = [("", forest.add(-1, 0, Kind.BOX, Hint.NONE))]
         self._open_count = Counter()
         self._pending: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._linked, self._in_link, self._muted_depth = 0, False, 0
 
     def text(self, text: str) -> None:
-        if self._pending or not text.isspace():
+        if not self._muted_depth and (self._pending or not text.isspace()):
             self._pending.append(unescape(text))
             self._linked += len(text) * self._in_link
 
@@ -133,13 +159,14 @@ class _PageBuilder:
             self.end_block()
         elif tag == "a":
             self._in_link = True
-        elif tag in ("span", "ins") and not self._pending:
-            if _hint(tag, attributes) == Hint.FURNITURE or self._open_count[tag]:
-                self._enter(tag, Kind.BOX, Hint.FURNITURE)
+        elif tag in _INLINE_BOXES:
+            self._start_inline(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
+        elif self._muted_depth and tag in _INLINE_BOXES:
+            self._muted_depth -= 1
         elif self._open_count.get(tag):
             self.end_block()
             while self._close() != tag:
@@ -152,7 +179,20 @@ class _PageBuilder:
             if text := " ".join("".join(self._pending).split()):
                 parent, linked = self._open[-1][1], min(self._linked, len(text))
                 self._forest.add(parent, len(self._open), Kind.TEXT, Hint.NONE, text, linked)
-            self._pending, self._linked = [], 0
+            self._pending, self._linked, self._muted_depth = [], 0, 0
+
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        """Furniture that opens a block is a node, and an intrusion amid its text is left out.
+
+        In preformatted text, names such as "comment" only colour code.
+        """
+        if self._pending:
+            words = _purpose_words(tag, attributes)
+            if self._muted_depth or not words.isdisjoint(_INTRUSIONS.split()):
+                self._muted_depth += 1
+        elif not self._open_count["pre"]:
+            if _hint(tag, attributes) == Hint.FURNITURE or self._open_count[tag]:
+                self._enter(tag, Kind.BOX, Hint.FURNITURE)
 
     def _enter(self, tag: str, kind: Kind, hint: Hint) -> None:
         self._open.append((tag, self._forest.add(self._open[-1][1], len(self._open), kind, hint)))

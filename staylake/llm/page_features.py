@@ -8,6 +8,11 @@ import numpy as np
 from staylake.llm.html_tree import Forest, Hint, Kind
 from staylake.llm.tree_model import Trees
 
+# The shares of a page's text outside links that a wrapper and a story have at least.
+_WRAPPER_SHARE, _STORY_SHARE = 0.7, 0.15
+# An article with links but no headline is a teaser if the page's longest is so many times as long.
+_TEASER_RATIO = 4
+
 
 class Pages:
     """The parsed nodes of some pages; page n has those from ``bounds[n]`` on."""
@@ -25,7 +30,7 @@ class Pages:
         self._own_chars = np.fromiter(map(len, self.texts), np.int64)
         self._chars = self.trees.summed_upward(self._own_chars)
         self._prose = self._chars - self.trees.summed_upward(linked)
-        self._has_headline = self.trees.summed_upward(self._kinds == Kind.HEADLINE) > 0
+        self._has_headline = self._holds(self._kinds == Kind.HEADLINE)
         self._in_furniture = self.trees.inherited(self._is_furniture())
 
     def joined(self, is_content: np.ndarray) -> list[str]:
@@ -60,6 +65,7 @@ class Pages:
         flow = np.bincount(above, self._prose * is_flow, len(above))
         is_richest = (flow > 0) & (flow == self._of_page(flow))
         is_titled = np.bincount(above, self._kinds == Kind.HEADLINE, len(above)) > 0
+        page_has_links = self._of_page(self._prose < self._chars)
         return [
             np.minimum(np.log1p(self._chars / blocks), 7) / 3 - 1,
             1 - self._prose / np.maximum(self._chars, 1),
@@ -67,24 +73,48 @@ class Pages:
             self._share(),
             self._share()[above],
             self._has_headline,
+            page_has_links,
             self.trees.inherited(is_titled),
             self.trees.inherited(is_richest),
             is_flow | is_text & is_flow[above],
         ]
 
     def _is_furniture(self) -> np.ndarray:
-        """Named as furniture, but for a wrapper of the whole page and an article's own header."""
-        is_wrapper = self._has_headline & (self._share() > 0.7)
-        in_region = self.trees.inherited(np.isin(self._hints, [Hint.ARTICLE, Hint.MAIN]))
-        is_site_header = (self._hints == Hint.HEADER) & ~(self._has_headline & in_region)
-        return ((self._hints == Hint.FURNITURE) | is_site_header) & ~is_wrapper
+        """Named as furniture, but for wrappers around the story and the story's own headers."""
+        is_site_header = (self._hints == Hint.HEADER) & ~self._is_story_header()
+        is_named = np.isin(self._hints, [Hint.FURNITURE, Hint.FORM]) | is_site_header
+        return is_named & ~self._is_wrapper()
+
+    def _is_story_header(self) -> np.ndarray:
+        """The node has a heading of an article, or the page's only headline amid paragraphs."""
+        in_article = self.trees.inherited(self._hints == Hint.ARTICLE)
+        in_region = in_article | self.trees.inherited(self._hints == Hint.MAIN)
+        headlines = self.trees.summed_upward(self._kinds == Kind.HEADLINE)
+        paragraphs = np.bincount(self._above, self._kinds == Kind.PARAGRAPH, len(self._above))
+        opens_text = (headlines == self._of_page(headlines)) & (paragraphs[self._above] > 1)
+        is_placed = in_region | opens_text & (self._prose == self._chars)
+        has_heading = self._holds(self._kinds == Kind.HEADING)
+        return self._has_headline & is_placed | has_heading & in_article
+
+    def _is_wrapper(self) -> np.ndarray:
+        """Whatever its name, the node holds the page's story. Some sites put all into a form."""
+        is_region, share = np.isin(self._hints, [Hint.ARTICLE, Hint.MAIN]), self._share()
+        titled = share * (is_region & self._has_headline)
+        holds_story = self._holds((titled > _STORY_SHARE) & (titled == self._of_page(titled)))
+        is_page_form = (self._hints == Hint.FORM) & self._holds(is_region)
+        return holds_story | (self._has_headline | is_page_form) & (share > _WRAPPER_SHARE)
 
     def _region(self, hint: Hint) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes within elements with the hint, and those that lie beside all such elements."""
+        """The nodes within elements with the hint, teasers apart, and those beside all of these."""
         is_named = (self._hints == hint) & ~self._in_furniture
+        is_minor = _TEASER_RATIO * self._prose < self._of_page(self._prose * is_named)
+        is_named &= ~is_minor | self._has_headline | (self._prose == self._chars)
         inside = self.trees.inherited(is_named) & ~self._in_furniture
-        around = self.trees.summed_upward(is_named) > 0
-        return inside, self._of_page(is_named) & ~inside & ~around
+        return inside, self._of_page(is_named) & ~inside & ~self._holds(is_named)
+
+    def _holds(self, flags: np.ndarray) -> np.ndarray:
+        """For each node, whether it or one of its descendants has the flag."""
+        return self.trees.summed_upward(flags) > 0
 
     def _share(self) -> np.ndarray:
         """Each node's share of its page's text outside links."""

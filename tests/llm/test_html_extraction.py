@@ -46,6 +46,28 @@ def test_broken_markup_gives_the_blocks_that_a_browser_shows(page, expected):
     assert parsed.joined(np.ones(len(parsed.texts), bool)) == [expected]
 
 
+STORY = "The tide came in at noon, and it went out again before the boats were back."
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ('<article class="tag-social has-comments overflow-hidden">{}</article>', "{}"),
+        ("<form><nav>Home</nav><article>{}</article></form>", "{}"),
+        ('<div class="sidebar-wrap"><article><h1>T</h1>{0}</article></div><p>{0} {0}', "T\n{}"),
+        ("<header><h1>Site</h1></header><article><header><h2>T</h2></header>{}", "T\n{}"),
+        ('<article><h2 id="social">T</h2><section id="the-search-for-it">{}', "T\n{}"),
+        ('<article>a <span class="ad">b <span>c</span> d</span> e<span hidden>f<p>{}', "a e\n{}"),
+        ('<article>a <span class="search-term">b</span><video>No video.</video>{}', "a b\n{}"),
+        ('<article><pre><span class="comment"># a</span> b</pre>{}', "# a b\n{}"),
+        ("<article>{}</article><article><a>Another story</a> in brief</article>", "{}"),
+    ],
+)
+def test_names_that_mislead_do_not_change_the_declared_article(page, expected):
+    parsed = Pages([page.format(STORY)])
+    assert parsed.joined(parsed.declared_content()) == [expected.format(STORY)]
+
+
 def unmarked_page(rng):
     """A made-up page whose tags and attributes say nothing about where its article is."""
     lines = [sentence(rng, rng.randint(1, 40)) for _ in range(rng.randint(2, 8))]
