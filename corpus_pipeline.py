@@ -5,7 +5,7 @@ All but the last return documents again, with the columns that they were given.
 """
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,14 @@ from staylake.llm.corpus import read_table
 from staylake.llm.decontamination import decontaminate
 from staylake.llm.jaccard_join import drop_near_duplicates
 from staylake.llm.line_dedup import drop_repeated_lines
-from staylake.llm.packing import pack_documents
+from staylake.llm.packing import pack_documents, sequences
 from staylake.llm.quality_rules import keep_good
 from staylake.llm.tokens import Vocabulary
 from staylake.session import get_session
 from staylake.sources.folders import stored
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are no prose, and the documents that the rules reject."""
@@ -58,19 +60,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each result is written and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _after(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` lays out, each with its token ``ids`` and its documents."""
+    docs = _after(STAGES[:-1], spark, sf_dir)
+    return sequences(pack_documents(docs, Vocabulary.load(spark), with_ids=True))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the pipeline on a source folder, and write the placed pieces as Parquet."""
+    """Run the pipeline on a source folder, and write the training sequences as Parquet."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the result")
     arguments = parser.parse_args(argv)
-    run(get_session(), arguments.source).write.parquet(arguments.output)
+    training_sequences(get_session(), arguments.source).write.parquet(arguments.output)
+
+
+def _after(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    for _, stage in stages:
+        docs = stored(stage(spark, docs, sf_dir))
+    return docs
 
 
 def _like(docs: DataFrame, edited: DataFrame) -> DataFrame:
