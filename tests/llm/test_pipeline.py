@@ -62,6 +62,16 @@ def test_each_stage_removes_its_cases_and_keeps_all_columns(spark, tmp_path):
     same_rows(packed.collect(), ((n, len(token_ids(text))) for n, text in final.items()))
 
 
+def test_the_command_line_writes_the_tokens_of_the_cleaned_documents(spark, tmp_path):
+    rng = random.Random(1)
+    longer, shorter = prose(rng, 9), prose(rng)
+    texts = [f"{longer}\nHome | News | Sport", shorter, shorter, "Too short."]
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    corpus_pipeline.main([write_source(spark, tmp_path, rows, []), str(tmp_path / "packed")])
+    (sequence,) = spark.read.parquet(str(tmp_path / "packed")).collect()
+    assert (sequence.ids, sequence.doc_ids) == (token_ids(longer) + token_ids(shorter), [0, 1])
+
+
 @pytest.mark.parametrize("operator, replaced", [(judge_quality, "Kept"), (scan_secrets, "secrets")])
 def test_added_columns_replace_their_namesakes_and_no_others(spark, operator, replaced):
     result = operator(frame(spark, [(None, None)]).withColumns({c: F.lit(c) for c in CLASHING}))
