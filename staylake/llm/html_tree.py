@@ -17,7 +17,7 @@ class Kind(IntEnum):
 class Hint(IntEnum):
     """What an element's tag or attributes say about its purpose."""
 
-    NONE, MAIN, ARTICLE, HEADER, FORM, FURNITURE = range(6)
+    NONE, MAIN, ARTICLE, HEADER, WIDGET, FURNITURE = range(6)
 
 
 # The elements whose text a browser shows only if it cannot show the element itself.
@@ -55,8 +55,8 @@ _WORDS_OF = {
     "disclaimer discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation "
     "newsletter notice notification pager pagination popup promo promoted recommended related "
     "replies reply search select share sharing side sidebar signup social subscribe tags toc "
-    "toolbar topbar widget",
-    Hint.FORM: "form",
+    "toolbar topbar",
+    Hint.WIDGET: "form widget",
     Hint.HEADER: "head header",
     Hint.ARTICLE: "article entry post story",
     Hint.MAIN: "content main",

@@ -27,11 +27,12 @@ class Pages:
         self.bounds = np.append(self.trees.roots, len(nodes))
         self._page = np.cumsum(parents < 0) - 1
         self._above = np.where(parents < 0, np.arange(len(nodes)), parents)
-        self._own_chars = np.fromiter(map(len, self.texts), np.int64)
-        self._chars = self.trees.summed_upward(self._own_chars)
-        self._prose = self._chars - self.trees.summed_upward(linked)
+        self._own_chars, self._linked = np.fromiter(map(len, self.texts), np.int64), linked
         self._has_headline = self._holds(self._kinds == Kind.HEADLINE)
+        # Wrappers are told from furniture by all text; what follows goes by the text outside it.
+        self._count_text(self._kinds == Kind.TEXT)
         self._in_furniture = self.trees.inherited(self._is_furniture())
+        self._count_text(self._is_counted & ~self._in_furniture)
 
     def joined(self, is_content: np.ndarray) -> list[str]:
         """Per page, the texts of the chosen nodes in page order, one per line."""
@@ -57,8 +58,14 @@ class Pages:
         alone = [is_undeclared, *(measure * is_undeclared for measure in measures)]
         return np.stack([*kinds, *placement, *measures, *alone], axis=1, dtype=np.float32)
 
+    def _count_text(self, leaves: np.ndarray) -> None:
+        """Total the characters of some leaves below each node: all, and the prose outside links."""
+        self._is_counted = leaves
+        self._chars = self.trees.summed_upward(self._own_chars * leaves)
+        self._prose = self._chars - self.trees.summed_upward(self._linked * leaves)
+
     def _measures(self) -> list[np.ndarray]:
-        is_text, above = self._kinds == Kind.TEXT, self._above
+        is_text, above = self._is_counted, self._above
         blocks = np.maximum(self.trees.summed_upward(is_text), 1)
         is_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts], bool)
         is_flow = np.isin(self._kinds, [Kind.PARAGRAPH, Kind.HEADLINE, Kind.HEADING])
@@ -69,7 +76,7 @@ class Pages:
         return [
             np.minimum(np.log1p(self._chars / blocks), 7) / 3 - 1,
             1 - self._prose / np.maximum(self._chars, 1),
-            self.trees.summed_upward(is_sentence) / blocks,
+            self.trees.summed_upward(is_sentence & is_text) / blocks,
             self._share(),
             self._share()[above],
             self._has_headline,
@@ -82,7 +89,7 @@ class Pages:
     def _is_furniture(self) -> np.ndarray:
         """Named as furniture, but for wrappers around the story and the story's own headers."""
         is_site_header = (self._hints == Hint.HEADER) & ~self._is_story_header()
-        is_named = np.isin(self._hints, [Hint.FURNITURE, Hint.FORM]) | is_site_header
+        is_named = np.isin(self._hints, [Hint.FURNITURE, Hint.WIDGET]) | is_site_header
         return is_named & ~self._is_wrapper()
 
     def _is_story_header(self) -> np.ndarray:
@@ -97,12 +104,12 @@ class Pages:
         return self._has_headline & is_placed | has_heading & in_article
 
     def _is_wrapper(self) -> np.ndarray:
-        """Whatever its name, the node holds the page's story. Some sites put all into a form."""
+        """The node holds the page's story, which some sites put into a form or a widget."""
         is_region, share = np.isin(self._hints, [Hint.ARTICLE, Hint.MAIN]), self._share()
         titled = share * (is_region & self._has_headline)
         holds_story = self._holds((titled > _STORY_SHARE) & (titled == self._of_page(titled)))
-        is_page_form = (self._hints == Hint.FORM) & self._holds(is_region)
-        return holds_story | (self._has_headline | is_page_form) & (share > _WRAPPER_SHARE)
+        is_frame = (self._hints == Hint.WIDGET) & self._holds(is_region)
+        return holds_story | (self._has_headline | is_frame) & (share > _WRAPPER_SHARE)
 
     def _region(self, hint: Hint) -> tuple[np.ndarray, np.ndarray]:
         """The nodes within elements with the hint, teasers apart, and those beside all of these."""

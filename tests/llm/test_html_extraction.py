@@ -54,6 +54,7 @@ STORY = "The tide came in at noon, and it went out again before the boats were b
     [
         ('<article class="tag-social has-comments overflow-hidden">{}</article>', "{}"),
         ("<form><nav>Home</nav><article>{}</article></form>", "{}"),
+        ('<div class="widget"><div class="post">{}</div></div><p class="widget">About me', "{}"),
         ('<div class="sidebar-wrap"><article><h1>T</h1>{0}</article></div><p>{0} {0}', "T\n{}"),
         ("<header><h1>Site</h1></header><article><header><h2>T</h2></header>{}", "T\n{}"),
         ('<article><h2 id="social">T</h2><section id="the-search-for-it">{}', "T\n{}"),
