@@ -5,9 +5,10 @@ a shorter document is one window. A window's 64-bit SimHash (Charikar, 2002) is
 multi-index hashing (Norouzi, Punjani and Fleet, 2012), which finds every item within the Hamming
 radius. The weighted Jaccard similarity of the two bags of shingles then decides.
 
-Case and punctuation are ignored. A shingle weighs as much as its words are long, so that runs of
-short common words count least. Windows that cannot reach the threshold with any item, because too
-little of their weight occurs in the benchmark at all, need no fingerprint; that changes no result.
+Case and punctuation are ignored, and in Chinese, Japanese and Thai each character is a word. A
+shingle weighs as much as its words are long, so that runs of short common words count least.
+Windows that cannot reach the threshold with any item, because too little of their weight occurs in
+the benchmark at all, need no fingerprint; that changes no result.
 """
 
 from collections import Counter

@@ -10,6 +10,11 @@ from staylake.llm.arrays import GOLDEN, hash_spans, mix, owners_of, text_bytes
 
 _IS_ALPHANUMERIC = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
+# Ascending ranges of code points, ends exclusive: general, ideographic and full-width punctuation,
+# and the scripts that are written without blanks (Thai and Lao; kana and Han).
+_PUNCTUATION = [(0x2000, 0x2070), (0x3000, 0x3040), (0xFEFF, 0xFF10), (0xFF1A, 0xFF21)]
+_UNSPACED = [(0x0E00, 0x0F00), (0x3040, 0xA000)]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -56,20 +61,27 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The words in lower case, without ASCII, Latin-1 and general punctuation."""
+    """The words in lower case, without punctuation. In unspaced scripts a character is a word."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
     in_word = _IS_ALPHANUMERIC[data]
-    # In UTF-8, U+0080 to U+00BF begin with C2, and U+2000 to U+203F with E2 80.
-    latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    in_word[latin[:, None] + np.arange(2)] = False
-    in_word[general[data[general + 1] == 0x80][:, None] + np.arange(3)] = False
-    return _words(data, offsets, in_word)
+    # In UTF-8, Latin-1's punctuation begins with C2, and a character of three bytes with E0 to EF.
+    in_word[np.flatnonzero(data == 0xC2)[:, None] + np.arange(2)] = False
+    wide = np.flatnonzero(data >> 4 == 0xE)[:, None] + np.arange(3)
+    code_points = (data[wide] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
+    in_word[wide[_within(code_points, _PUNCTUATION)]] = False
+    alone = wide[_within(code_points, _UNSPACED), 0]
+    return _words(data, offsets, in_word, alone, alone + 3)
+
+
+def _within(values: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
+    return np.searchsorted(np.ravel(ranges), values, "right") % 2 == 1
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
+def _words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, *cuts: np.ndarray) -> Words:
+    """The runs of bytes that are ``in_word``, divided where a text begins and at further cuts."""
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[:-1] & in_word[1:]
-    continues[offsets] = False
+    continues[np.concatenate([offsets, *cuts])] = False
     starts = np.flatnonzero(in_word & ~continues[:-1])
     lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
     return Words(hash_spans(data, starts, lengths), lengths, np.searchsorted(starts, offsets))

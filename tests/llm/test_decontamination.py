@@ -76,6 +76,15 @@ def test_case_and_punctuation_do_not_hide_an_item(spark):
     same_rows(decontaminate(frame(spark, rows), frame(spark, [], ITEMS)).collect(), rows)
 
 
+def test_items_are_found_in_scripts_without_blanks(spark):
+    items = ["水在海平面的沸点是100度，为什么？", "日本で一番長い川はどこですか。", "แม่น้ำสายใดยาวที่สุด"]
+    rows = [(n, f"問題abc{item}答案") for n, item in enumerate(items)]
+    rows += [(3, "水在海平面的沸点是 100 度, 为什么"), (4, "水在高山上的沸点更低，因为气压更小。")]
+    found = find_contamination(frame(spark, rows), frame(spark, list(enumerate(items)), ITEMS))
+    expected = [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 0, 1.0)]
+    same_rows(found.select("doc_id", "item_id", "similarity").collect(), expected)
+
+
 def test_every_verbatim_leak_in_the_sample_is_found(spark, sample, sample_texts):
     items = pq.read_table(f"{sample}/benchmark.parquet").to_pylist()
     leaks = {(d, i["item_id"]) for d, t in sample_texts.items() for i in items if i["text"] in t}
