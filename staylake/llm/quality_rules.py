@@ -18,7 +18,7 @@ SYMBOLS = b"#*$%&|<>"
 
 # What ends a sentence, what stands between the entries of a menu, what is a menu entry when it
 # stands alone, and what marks a short line as a legal or technical notice.
-_SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*(\s|$)|[。！？]|:\s*$"""
+_SENTENCE_END = r"""[.!?…؟۔।։።]["'“”‘’«»)\]*_]*(\[\d+\])*(\s|$)|[。！？]|:\s*$"""
 _SEPARATOR = r"\s[|>»›·•]\s"
 _MENU_ENTRY = (
     r"(?i)^\W*(home|menu|search|share|print|subscribe|(log|sign) ?(in|out|up)|read more"
@@ -29,6 +29,7 @@ _NOTICE = (
     r"(?i)all rights reserved|^\s*(©|copyright (©|\(c\)|\d{4}))|licensed under|spdx-license"
     r"|privacy policy|terms of (use|service)|cookie (policy|settings)|(uses?|accept) (all )?cookies"
     r"|(enable|requires) javascript|javascript is (disabled|required)|to our newsletter|lorem ipsum"
+    r"|^\W*(click here|follow us on|posted by|share this (article|page|post|story))\b"
 )
 _NOTICE_WORDS = 40
 

@@ -18,11 +18,15 @@ CLUTTER = {
     "Read more...": "navigation",
     "© 2024 Example. All rights reserved.": "boilerplate",
     "This site uses cookies to work.": "boilerplate",
+    "Click here to subscribe!": "boilerplate",
+    "Share this article with a friend.": "boilerplate",
 }
 
 
 def test_each_rule_removes_its_lines_and_prose_stays(spark):
     harmless = ['She said "it costs $5."', "It ends. Or not", "", "以上です。", "Either a | b."]
+    harmless += ["Sie sagte: „Es ist vorbei.“", "It was proven.[3][4]", "جملہ ہے۔"]
+    harmless += ["**This whole sentence is set in bold type.**"]
     rows = [(n, f"{BODY}\n{line}") for n, line in enumerate([*CLUTTER, *harmless])]
     judged = judge_quality(frame(spark, rows)).orderBy("doc_id").collect()
     for row, rule in zip(judged, CLUTTER.values()):
