@@ -31,7 +31,7 @@ _POSTING = np.dtype([("shingle", "<u8"), ("holder", "<i8"), ("texts", "<i4")])
 _MEMBER = np.dtype([("holder", "<i8"), ("text_id", "<u8", 2), ("size", "<i8")])
 _COUNTED = "holder long, gram long, frequency long, weight long, text_id binary, size long"
 
-_TEXT_PER_BUCKET = 6 << 20
+_TEXT_PER_BUCKET = 3 << 20
 # A holder's number is its task's partition, followed by so many bits that count within the task.
 _HOLDER_BITS = 36
 _MANY_HOLDERS, _UNCOUNTED = 100_000, 1 << 62

@@ -1,6 +1,8 @@
 """Running Python on Arrow batches inside Spark's tasks, a bounded number of bytes at a time."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -50,6 +52,13 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
+def _release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
@@ -67,8 +76,7 @@ def map_batches(
 
     def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from (_as_batch(columns, arrow_schema) for columns in function(batches))
-        # Workers are reused, and the next task may need its memory for NumPy instead.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 

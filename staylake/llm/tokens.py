@@ -4,8 +4,8 @@ import json
 import os
 import string
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ class Vocabulary:
 
         No special tokens are added, and their spellings in a text are ordinary text.
         """
-        ids, bounds = _encoder(self.definition.value).encode(texts)
+        ids, bounds = _encoder(self.definition).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -91,7 +91,14 @@ class _Encoder:
         return pa.record_batch({"word": words, "ids": ids})
 
 
-_encoder = cache(_Encoder)
+_encoders: WeakKeyDictionary[Broadcast, _Encoder] = WeakKeyDictionary()
+
+
+def _encoder(definition: Broadcast) -> _Encoder:
+    """This worker's encoder. It goes with the broadcast, once the worker turns to other work."""
+    if definition not in _encoders:
+        _encoders[definition] = _Encoder(definition.value)
+    return _encoders[definition]
 
 
 def _stops_at_word_ends(definition: dict) -> bool:
