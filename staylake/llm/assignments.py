@@ -13,8 +13,10 @@ or a YAML block, and may interpolate names as ``$name``, ``${name}`` or ``{name}
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import count
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _OPERATOR = r":[ \t]*+[\w.&<>\[\]]++[ \t]++=(?!=) | :[=-] | => | (?P<appends>\+)?=(?!=) | :(?![:/])"
@@ -46,93 +48,181 @@ _JOINT = re.compile(rf"[ \t]*+(?:{_JOINING})")
 _JOINT_ACROSS_LINES = re.compile(rf"\s*+(?:{_JOINING})")
 _REFERENCE = re.compile(rf"\$?\{{({_NAME})\}}|\$([A-Za-z_]\w*+)", re.ASCII)
 _MEMBER_ACCESS = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+")
+_BLOCK_START = re.compile(r"[|>][+-]?\r?\n(?P<indent>[ \t]++)(?=[^\r\n])")
+_OPERATOR_SIGN = re.compile("[:=]")
 
 # Longer values count as this long, so that repeated doubling cannot build huge numbers.
 _LONG = 1000
-# A value within another's, as in a connection string, is read so far, which keeps the work linear.
-_NESTED = 256
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Value:
-    """A constant: the spans of its own ``literals``, and the earlier ``parts`` that it includes."""
+    """A constant: the spans of its own ``literals``, and the earlier ``parts`` that it includes.
+
+    Its ``pieces`` are more of its own text, which it may share with a value around or within it.
+    """
 
     literals: list[tuple[int, int]] = field(default_factory=list)
     parts: list["Value"] = field(default_factory=list)
+    pieces: list["Value"] = field(default_factory=list)
+    n_literals: int = 0
+    last_literal: tuple[int, int] | None = None
     length: int = 0
-    characters: set[str] = field(default_factory=set)
+    characters: frozenset[str] = frozenset()
 
-    def add_literal(self, text: str, start: int, end: int) -> None:
-        """Append a span of the text."""
+    def add_literal(self, start: int, end: int, characters: frozenset[str]) -> None:
+        """Append a span of the text, which consists of these characters."""
         if start < end:
             self.literals.append((start, end))
-            self.length = min(self.length + end - start, _LONG)
-            self.characters.update(text[start:end])
+            self.n_literals += 1
+            self.last_literal = start, end
+            self._grow(end - start, characters)
 
     def add_part(self, part: "Value") -> None:
         """Append an earlier constant."""
         self.parts.append(part)
-        self.length = min(self.length + part.length, _LONG)
-        self.characters |= part.characters
+        self._grow(part.length, part.characters)
+
+    def add_piece(self, piece: "Value") -> None:
+        """Append more of its own text."""
+        if piece.length:
+            self.pieces.append(piece)
+            self.n_literals += piece.n_literals
+            self.last_literal = piece.last_literal or self.last_literal
+            self._grow(piece.length, piece.characters)
+
+    def _grow(self, length: int, added: frozenset[str]) -> None:
+        self.length = min(self.length + length, _LONG)
+        self.characters = added if self.characters <= added else self.characters | added
 
 
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Each target's name and the constant part of its value, in text order."""
     known: dict[str, Value] = {}
-    announced, read_until = None, 0
+    reader, announced = _Reader(text, known), None
     for target in _TARGET.finditer(text):
         names = target.group("variable", "option", "key", "setter", "element")
         name, value = next(filter(None, names), "password"), Value()
         if target["appends"] and name in known:
             value.add_part(known[name])
         if target["content"] or target["password"]:
-            _interpolate(text, *target.span(target.lastgroup), known, value)
+            value.add_piece(_Literal(text, *target.span(target.lastgroup), known).value)
         else:
-            limit = len(text) if target.end() >= read_until else target.end() + _NESTED
-            read_until = max(read_until, _read_value(target, limit, known, value))
+            reader.read(target, value)
         if name.lower() == "value" and announced:
-            name = announced
-        is_announcement = name.lower() in ("name", "key") and len(value.literals) == 1
-        announced = text[slice(*value.literals[0])] if is_announcement else None
+            name = text[announced[0] : min(announced[1], target.start())] or name
+        is_announcement = name.lower() in ("name", "key") and value.n_literals == 1
+        announced = value.last_literal if is_announcement else None
         known[name] = value
         yield name, value
 
 
-def _read_value(target: re.Match, limit: int, known: dict[str, Value], value: Value) -> int:
-    """Add the operands that follow a target to the value, and return where they end."""
-    text = target.string
-    opening = _OPENING.match(text, target.end(), limit)
-    is_code = any([*target.group("key", "setter"), *opening.group("parenthesis", "lookup")])
-    joint = _JOINT_ACROSS_LINES if opening["parenthesis"] else _JOINT
-    position = opening.end()
-    while operand := _OPERAND.match(text, position, limit):
-        position, bare = operand.end(), operand["bare"]
+class _Literal:
+    """A literal's ``value``. An unknown ``$name`` within it is just part of the text."""
+
+    def __init__(self, text: str, start: int, end: int, known: dict[str, Value]):
+        self._text, self._starts, self._ends, parts = text, [start], [], []
+        for reference in _REFERENCE.finditer(text, start, end):
+            part = known.get(reference[1] or reference[2])
+            if part or reference[1] or reference.span() == (start, end):
+                self._ends.append(reference.start())
+                self._starts.append(reference.end())
+                parts.append(part or Value())
+        self._ends.append(end)
+        # For each span between references: all that follows it, and its characters' last places.
+        self._after = [Value() for _ in self._ends]
+        self._last_places: dict[int, dict[str, int]] = {}
+        self.value = Value()
+        for span in reversed(range(len(self._ends))):
+            start, end = self._starts[span], self._ends[span]
+            value = self._after[span - 1] if span else self.value
+            if span:
+                value.add_part(parts[span - 1])
+            value.add_literal(start, end, frozenset(text[start:end]))
+            value.add_piece(self._after[span])
+
+    def tail(self, position: int) -> Value:
+        """The value from a position on, without reading that text again."""
+        span, value = bisect_left(self._ends, position), Value()
+        start, end = self._starts[span], self._ends[span]
+        if span not in self._last_places:
+            self._last_places[span] = dict(zip(self._text[start:end], count(start)))
+        places = self._last_places[span].items()
+        value.add_literal(position, end, frozenset(c for c, last in places if last >= position))
+        value.add_piece(self._after[span])
+        return value
+
+
+class _Reader:
+    """Reads the values of one text to their ends, also those that lie within another's.
+
+    An operand that starts within bare text, or within a block of its own indentation, ends where
+    that does. Such operands and the rests of concatenations are shared, not read once per target.
+    """
+
+    def __init__(self, text: str, known: dict[str, Value]):
+        self._text, self._known = text, known
+        # The last block of each indentation, and the last bare text under the empty one.
+        self._latest: dict[str, re.Match] = {}
+        self._literals: dict[str, _Literal] = {}
+        self._rests: dict[tuple[int, bool], Value] = {}
+
+    def read(self, target: re.Match, value: Value) -> None:
+        """Add the operands that follow a target to the value."""
+        opening = _OPENING.match(self._text, target.end())
+        is_code = any([*target.group("key", "setter"), *opening.group("parenthesis", "lookup")])
+        first, end = self._operand(opening.end(), is_code)
+        value.add_piece(first)
+        value.add_piece(self._rest(end, bool(opening["parenthesis"])))
+        if opening["anchor"]:
+            self._known[f"*{opening['anchor']}"] = value
+
+    def _rest(self, end: int | None, across_lines: bool) -> Value:
+        """All that is joined to an operand with this end."""
+        joint, operands = _JOINT_ACROSS_LINES if across_lines else _JOINT, []
+        while end is not None and (place := (end, across_lines)) not in self._rests:
+            joined = joint.match(self._text, end)
+            operand, end = self._operand(joined.end(), True) if joined else (Value(), None)
+            operands.append((place, operand))
+        rest = self._rests.get((end, across_lines)) or Value()
+        for place, operand in reversed(operands):
+            longer = self._rests[place] = Value()
+            longer.add_piece(operand)
+            longer.add_piece(rest)
+            rest = longer
+        return rest
+
+    def _operand(self, position: int, is_code: bool) -> tuple[Value, int | None]:
+        """The operand at a position, and its end if another can be joined to it."""
+        block = _BLOCK_START.match(self._text, position)
+        indent, start = (block["indent"], block.end()) if block else ("", position)
+        around = self._latest.get(indent)
+        if around and around.start() < position < around.end():
+            if block:
+                return self._literal(indent).tail(start), around.end()
+            # Without an operator it may be a name, and no further operand starts within it.
+            if _OPERATOR_SIGN.search(self._text, start, around.end()):
+                return Value() if is_code or around["call"] else self._literal("").tail(start), None
+        if not (operand := _OPERAND.match(self._text, position)):
+            return Value(), None
+        if not (bare := operand["bare"]) and not block:
+            quoted = _Literal(self._text, *operand.span(operand.lastgroup), self._known)
+            return quoted.value, operand.end()
+        self._latest[indent], value = operand, Value()
+        self._literals.pop(indent, None)
+        if block:
+            return self._literal(indent).value, operand.end()
         if operand["call"]:
-            break
-        if earlier := bare and known.get(bare.removeprefix("$")):
+            return value, None
+        if earlier := self._known.get(bare.removeprefix("$")):
             value.add_part(earlier)
-        elif not bare:
-            _interpolate(text, *operand.span(operand.lastgroup), known, value)
         elif not _MEMBER_ACCESS.fullmatch(bare):
             # Text without quotes is a setting's whole value; in code it is an unknown name.
-            if operand.start() == opening.end() and not is_code:
-                _interpolate(text, *operand.span("bare"), known, value)
-            break
-        if not (joined := joint.match(text, position, limit)):
-            break
-        position = joined.end()
-    if opening["anchor"]:
-        known[f"*{opening['anchor']}"] = value
-    return position
-
-
-def _interpolate(text: str, start: int, end: int, known: dict[str, Value], value: Value) -> None:
-    """Add a literal. An unknown ``$name`` within it is taken to be just part of the text."""
-    whole = (start, end)
-    for reference in _REFERENCE.finditer(text, start, end):
-        part = known.get(reference[1] or reference[2])
-        if part or reference[1] or reference.span() == whole:
-            value.add_literal(text, start, reference.start())
-            value.add_part(part or Value())
-            start = reference.end()
-    value.add_literal(text, start, end)
+            return value if is_code else self._literal("").value, None
+        return value, operand.end()
+
+    def _literal(self, indent: str) -> _Literal:
+        if indent not in self._literals:
+            span = self._latest[indent].span("block" if indent else "bare")
+            self._literals[indent] = _Literal(self._text, *span, self._known)
+        return self._literals[indent]

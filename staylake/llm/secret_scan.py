@@ -89,13 +89,13 @@ def _assigned(text: str, threshold: float) -> Iterator[Secret]:
     reported: set[Value] = set()
     for name, value in assignments(text):
         score = _sensitivity(name) and _sensitivity(name) * _plausibility(value)
-        pending = [value] if score >= threshold else []
+        pending = [(value, "literal")] if score >= threshold else []
         while pending:
-            part = pending.pop()
+            part, kind = pending.pop()
             if part not in reported:
                 reported.add(part)
-                pending += part.parts
-                kind = "literal" if part is value else "propagated"
+                pending += [(earlier, "propagated") for earlier in part.parts]
+                pending += [(piece, kind) for piece in part.pieces]
                 for start, end in part.literals:
                     if not _PLACEHOLDER.fullmatch(text, start, end):
                         yield Secret(kind, start, end, round(score, 3))

@@ -72,6 +72,35 @@ def test_unfinished_syntax_takes_linear_time(unit):
     assert found_in(f"x={unit * 30_000}") == []
 
 
+@pytest.mark.parametrize(
+    "form",
+    [
+        'CONFIG = """\nprivate_key = "{}"\n"""',
+        'config.yaml: |\n  private_key: "{}"\n  port: 22',
+        "config.yaml: |\n  ssh_key: |\n    {}\n  port: 22",
+        'url = "https://h/p?auth={}"',
+        "url=https://h/p?auth={}==&page=2",
+        'link = "Server=db;Pwd={};"',
+    ],
+)
+@pytest.mark.parametrize("repeats", [33, 200, 20_000])
+def test_a_value_within_another_is_read_to_its_end(form, repeats):
+    secret = "madeUp99" * repeats
+    assert found_in(form.format(secret)) == [("literal", secret + "==" * ("==" in form))]
+
+
+def test_a_long_value_within_another_is_propagated():
+    secret = "madeUp99" * 200
+    assert found_in(f'run: |\n  a="{secret}"\n  pwd=${{a}}') == [("propagated", secret)]
+
+
+@pytest.mark.parametrize("unit", ["pwd=", "pwd=${a}", "pwd: |\n ", "key=pwd:value="])
+def test_deeply_nested_secrets_are_whole_and_take_linear_time(unit):
+    text = f"{unit * 30_000}m@deUp99"
+    following = {text[secret.end : secret.end + 1] for secret in find_secrets(text)}
+    assert following - {"$"} == {""}
+
+
 def test_overlapping_secrets_are_redacted_once(spark):
     rows = [(1, f"a token={HEX}zz b"), (2, "Note: nothing"), (3, None), (4, "plain")]
     redacted = scan_secrets(frame(spark, rows, partitions=1), mask="*").select("doc_id", "redacted")
