@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, verbatim or lightly edited.
 
 For every length that an item has, a window of that length slides over each document word by word;
-a shorter document is one window. A window's 64-bit SimHash (Charikar, 2002) is looked up by
-multi-index hashing (Norouzi, Punjani and Fleet, 2012), which finds every item within the Hamming
-radius. The weighted Jaccard similarity of the two bags of shingles then decides.
+a shorter document is one window. A window is compared with every item whose shingles weigh enough
+in it to reach the threshold, and the weighted Jaccard similarity of the two bags of shingles then
+decides. A match also tells the Hamming distance of their 64-bit SimHashes (Charikar, 2002).
 
 Case and punctuation are ignored, and in Chinese, Japanese and Thai each character is a word. A
 shingle weighs as much as its words are long, so that runs of short common words count least.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from staylake.llm.arrays import offsets_of, owners_of
 from staylake.llm.corpus import ROW_KEY, row_key, unwrapped, whole_text, wrapped
-from staylake.llm.simhash import WeightedShingles, within_radius
+from staylake.llm.simhash import WeightedShingles, covered, within_radius
 from staylake.llm.tasks import Batches, Columns, blocks, map_batches
 from staylake.operators.joins import lookup
 from staylake.sources.folders import stored
@@ -41,11 +41,15 @@ _WINDOWS_AT_ONCE = 4096
 class Matching:
     """When a window matches an item, and how much of the benchmark is broadcast at a time.
 
+    Without a ``radius``, every window that reaches the ``threshold`` matches. With one, items are
+    looked up by multi-index hashing (Norouzi, Punjani and Fleet, 2012) within that Hamming
+    distance, which misses some edited ones, as similarity bounds the distance only on average.
+
     A benchmark of more than ``bytes_per_pass`` takes several passes over the documents.
     """
 
     width: int = 3
-    radius: int = 15
+    radius: int | None = None
     threshold: float = 0.6
     bytes_per_pass: int = 16 << 20
 
@@ -103,17 +107,46 @@ class _Items:
         return self._shingles.bag(*self._shingles.bounds[item : item + 2])
 
     def _candidates(self, found: WeightedShingles, owners: np.ndarray) -> Iterator[list[int]]:
-        """A window's start and end, an item of its size within the radius, and the distance."""
+        """A window's start and end, an item of its size that may match it, and the distance."""
         for size, all_starts, all_ends in self._windows(found, owners):
             items = self._by_size[size]
             for first in range(0, len(all_starts), _WINDOWS_AT_ONCE):
                 starts, ends = (a[first : first + _WINDOWS_AT_ONCE] for a in (all_starts, all_ends))
                 ours, theirs = found.fingerprints(starts, ends), self._fingerprints[items]
-                window, item = within_radius(ours, theirs, self._matching.radius)
+                if self._matching.radius is None:
+                    window, item = self._sharing_enough(found, starts, ends, size)
+                else:
+                    window, item = within_radius(ours, theirs, self._matching.radius)
                 distance = np.bitwise_count(ours[window] ^ theirs[item])
                 columns = [starts[window], ends[window], items[item], distance]
                 yield from np.stack(columns, axis=1).tolist()
 
+    def _sharing_enough(
+        self, found: WeightedShingles, starts: np.ndarray, ends: np.ndarray, size: int
+    ) -> np.ndarray:
+        """The places of ascending windows and of items of a size that may match, as two rows.
+
+        A similarity is at most the weight of the shared shingles over that of the heavier side.
+        """
+        used, threshold = covered(starts, ends), self._matching.threshold
+        first, last = np.searchsorted(used, starts), np.searchsorted(used, ends)
+        distinct, numbers = np.unique(found.hashes[used], return_inverse=True)
+        weights = found.weights[used]
+        totals = offsets_of(weights)
+        own = self._shingles.bounds[self._by_size[size], None] + np.arange(size)
+        hashes, item_weights = self._shingles.hashes[own], self._shingles.weights[own]
+        places = np.searchsorted(distinct, hashes) % len(distinct)
+        occurs, item_totals = distinct[places] == hashes, item_weights.sum(axis=1)
+        pairs = [np.empty((2, 0), np.int64)]
+        for item in np.flatnonzero((item_weights * occurs).sum(axis=1) / item_totals >= threshold):
+            is_shared = np.zeros(len(distinct), bool)
+            is_shared[places[item, occurs[item]]] = True
+            shared = offsets_of(weights * is_shared[numbers])
+            heavier = np.maximum(totals[last] - totals[first], item_totals[item])
+            windows = np.flatnonzero((shared[last] - shared[first]) / heavier >= threshold)
+            pairs.append(np.stack([windows, np.full_like(windows, item)]))
+        return np.concatenate(pairs, axis=1)
+
     def _windows(
         self, found: WeightedShingles, owners: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -26,8 +26,7 @@ class WeightedShingles:
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The SimHash of each of some ascending windows, from running totals of the bits' votes."""
-        fresh = np.maximum(starts, np.concatenate([[0], ends[:-1]]))
-        used = ranges(fresh, ends - fresh)
+        used = covered(starts, ends)
         bits = np.unpackbits(self.hashes[used].view(np.uint8)).reshape(-1, 64).view(np.int8)
         votes = np.zeros((len(used) + 1, 64), np.int32)
         np.cumsum((2 * bits - 1) * self.weights[used, None], axis=0, out=votes[1:])
@@ -42,6 +41,12 @@ class WeightedShingles:
         return bag
 
 
+def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places that lie in any of some ascending windows, each once."""
+    fresh = np.maximum(starts, np.concatenate([[0], ends[:-1]]))
+    return ranges(fresh, ends - fresh)
+
+
 def within_radius(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
     """All pairs of places whose fingerprints differ in at most ``radius`` bits, as two rows.
 

@@ -27,13 +27,13 @@ def sign_bits(shingles):
     return 2 * (weights @ bits) > weights.sum()
 
 
-def best_window(text, item):
+def best_window(text, item, radius=64):
     own, wanted, best = shingles_of(text), shingles_of(item), 0
     for start in range(max(len(own) - len(wanted), 0) + 1) if own and wanted else []:
         window = own[start : start + len(wanted)]
         both, either = Counter(window) & Counter(wanted), Counter(window) | Counter(wanted)
         share = sum(w for _, w in both.elements()) / sum(w for _, w in either.elements())
-        if share > best and (sign_bits(window) != sign_bits(wanted)).sum() <= Matching.radius:
+        if share > best and (sign_bits(window) != sign_bits(wanted)).sum() <= radius:
             best = share
     return best
 
@@ -67,6 +67,21 @@ def test_matches_are_those_of_a_search_of_every_window(spark, bytes_per_pass):
     assert sum(share < 1 for _, _, share in expected) > 5
 
 
+def test_edited_items_near_the_threshold_are_missed_only_with_a_radius(spark):
+    rng = random.Random(3)
+    items = [words(rng, 30) for _ in range(100)]
+    leaks = [words(rng, 5) + edited(rng, item, 3) + words(rng, 5) for item in items]
+    rows, benchmark = (list(enumerate(map(" ".join, texts))) for texts in (leaks, items))
+    counts = []
+    for matching, radius in [(Matching(), 64), (Matching(radius=15), 15)]:
+        searched = [(n, n, best_window(text, benchmark[n][1], radius)) for n, text in rows]
+        expected = [match for match in searched if match[2] >= matching.threshold]
+        found = find_contamination(frame(spark, rows), frame(spark, benchmark, ITEMS), matching)
+        same_rows(found.select("doc_id", "item_id", "similarity").collect(), expected)
+        counts.append(len(expected))
+    assert counts[0] > counts[1]
+
+
 def test_case_and_punctuation_do_not_hide_an_item(spark):
     item = "Which river flows through the old town of Győr, and where does it end?"
     leak = "Quiz: “WHICH river flows\nthrough the old town of GYŐR” — and where does it end"
