@@ -16,15 +16,20 @@ from staylake.sources.folders import Scratch, stored
 
 _LINES = r"split(text, '\n', -1)"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WORD_CHARACTER = r"r'[\p{L}\p{N}]'"
+_MIN_WORDLESS_CHARS = 50
 
 
-def dedup_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
-    """Delete each line of a long enough run that also starts earlier in the corpus.
+def dedup_lines(
+    documents: DataFrame, min_lines: int = 1, min_chars: int | None = None
+) -> DataFrame:
+    """Delete each line of a run that also starts earlier in the corpus.
 
-    Lines end at line feeds and are compared exactly. A run needs ``min_lines`` lines and, with one
-    character per line end, ``min_chars`` characters, so a blank line or a lone brace goes only as
-    part of something longer. Earlier means in a document with a smaller id, or further up in the
-    same one; copies may overlap.
+    Lines end at line feeds and are compared exactly. A run needs ``min_lines`` lines. If it holds
+    a letter or a digit it counts however short it is, and otherwise from 50 characters, with one
+    per line end, so a blank line or a lone brace goes only as part of something longer. Given
+    ``min_chars``, every run needs so many characters instead. Earlier means in a document with a
+    smaller id, or further up in the same one; copies may overlap.
 
     Every row stays, with the remaining ``text``, its former ``n_lines``, ``n_lines_removed`` and
     the maximal ``removed_runs``, whose lines count from 0. A null text stays null and has no
@@ -39,7 +44,9 @@ def dedup_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -
     )
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_lines: int = 1, min_chars: int | None = None
+) -> DataFrame:
     """Like ``dedup_lines``, but without the figures and without the rows that it leaves blank."""
     marked = _with_runs(documents, min_lines, min_chars)
     # Behind a generator, the remaining text is not computed a second time for the filter.
@@ -47,10 +54,16 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: int
     return unwrapped(edited.where(r"size(runs) = 0 OR text RLIKE r'\S'"), text=F.col("text"))
 
 
-def _with_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _with_runs(documents: DataFrame, min_lines: int, min_chars: int | None) -> DataFrame:
     """Each ``row`` with its ``text`` and the ``runs`` to delete from it."""
+    chars = "length(l) + 1"
+    if min_chars is None:
+        # A line with a word counts as long enough to be a run on its own.
+        min_chars = _MIN_WORDLESS_CHARS
+        chars = f"IF(length(l) >= {min_chars} OR l RLIKE {_WORD_CHARACTER}, {min_chars}, {chars})"
     with Scratch(documents.sparkSession) as scratch:
-        order = suffix_array(scratch.keep(_line_ids(documents)), min_lines, min_chars, scratch)
+        lines = scratch.keep(_line_ids(documents, chars))
+        order = suffix_array(lines, min_lines, min_chars, scratch)
         removed = stored(_maximal_runs(_later_copies(order)))
     marked = lookup(wrapped(documents, *row_key()), removed, ROW_KEY)
     return marked.selectExpr("row", "string(row.text) AS text", "coalesce(runs, array()) AS runs")
@@ -65,8 +78,9 @@ def _remaining_text() -> Column:
     return F.expr(f"IF(size(runs) = 0, text, {rejoined})")
 
 
-def _line_ids(documents: DataFrame) -> DataFrame:
-    described = f"transform({_LINES}, l -> struct(unhex(md5(l)) AS line, length(l) + 1 AS chars))"
+def _line_ids(documents: DataFrame, chars: str) -> DataFrame:
+    """Each line's place, id and ``chars``, which is an expression of the line ``l``."""
+    described = f"transform({_LINES}, l -> struct(unhex(md5(l)) AS line, {chars} AS chars))"
     return (
         documents.where("text IS NOT NULL")
         .select(*row_key(), whole_text().alias("text"))

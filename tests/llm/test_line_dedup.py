@@ -11,14 +11,15 @@ from staylake.llm.line_suffixes import suffix_array
 from tests.llm.corpora import ODD_TEXTS, frame, same_rows, sentence
 
 
-def by_searching_runs(rows, min_lines, min_chars):
+def by_searching_runs(rows, min_lines, min_chars, a_word_is_enough=False):
     seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = [] if text is None else text.split("\n"), set()
         for start in range(len(lines)):
             for end in range(start + min_lines, len(lines) + 1):
                 run = "\n".join(lines[start:end])
-                if run in seen and len(run) + 1 >= min_chars:
+                has_word = a_word_is_enough and any(map(str.isalnum, run))
+                if run in seen and (has_word or len(run) + 1 >= min_chars):
                     removed.update(range(start, end))
                 seen.add(run)
         kept = "\n".join(line for at, line in enumerate(lines) if at not in removed)
@@ -51,6 +52,17 @@ def test_later_copies_of_long_enough_runs_are_deleted(spark, min_lines, min_char
     same_rows(found.collect(), by_searching_runs(rows, min_lines, min_chars))
 
 
+def test_by_default_a_repeated_line_with_a_word_goes_however_short_it_is(spark):
+    rng = random.Random(4)
+    pool = ["", " ", "}", "* * *", "-" * 48, "=" * 49, "Read more.", "ß", "漢字", "7"]
+    texts = ["One\nAll rights reserved.\nTwo\n\n}", "Three\nAll rights reserved.\nFour\n\n}"]
+    texts += ["\n".join(rng.choices([*pool, sentence(rng)], k=1 + n % 4)) for n in range(100)]
+    rows = list(enumerate(texts))
+    found = dedup_lines(frame(spark, rows)).drop("removed_runs").collect()
+    assert (1, "Three\nFour\n\n}", 5, 1) in found
+    same_rows(found, by_searching_runs(rows, 1, 50, a_word_is_enough=True))
+
+
 def test_null_ids_come_last_and_only_emptied_documents_are_dropped(spark):
     line, other = "A line " * 10, "Another line " * 10
     rows = [(None, f"{line}\nown"), (7, line), (8, line), *[(9, other)] * 2, (1, ""), (2, None)]
