@@ -20,6 +20,7 @@ from staylake.llm.corpus import whole_text
 from staylake.llm.page_features import Pages
 from staylake.llm.tasks import Batches, Columns, annotate, blocks, map_batches
 from staylake.llm.tree_model import Trees, fit_weights, marginals
+from staylake.sources.folders import Scratch, stored
 
 
 @dataclass(frozen=True)
@@ -66,26 +67,63 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return annotate(pages, "html", declared, "main_text string").where("main_text != ''")
 
 
-def training_sample(pages: DataFrame, max_pages: int, max_bytes: int) -> DataFrame:
-    """At most ``max_pages`` distinct rows with at most ``max_bytes`` of html, chosen by hash."""
-    hashed = pages.where(F.octet_length("html") <= max_bytes).selectExpr("xxhash64(html) AS hash")
-    distinct = hashed.agg(F.approx_count_distinct("hash")).first()[0]
+def training_sample(pages: DataFrame, max_pages: int, total_bytes: int) -> DataFrame:
+    """At most ``max_pages`` distinct rows, chosen by hash, with ``total_bytes`` of html in all.
+
+    Raises ValueError if there are rows, but each alone is larger than that.
+    """
+    key, size = F.xxhash64(*pages.columns), F.octet_length("html")
+    sizes = pages.where(size <= total_bytes).select(key.alias("key"), size).distinct()
+    chosen, left = [], total_bytes
+    for page, n_bytes in sizes.orderBy("key").limit(max_pages).collect():
+        if n_bytes <= left:
+            chosen.append(page)
+            left -= n_bytes
+    if not chosen and not pages.isEmpty():
+        raise ValueError(f"No training page fits into {total_bytes} bytes")
+    return pages.where(key.isin(chosen)).distinct().orderBy(key).limit(max_pages)
+
+
+def labelled_sample(pages: DataFrame, max_pages: int, total_bytes: int) -> DataFrame:
+    """A ``training_sample`` of the pages that mark up an article: ``html`` and ``main_text``.
+
+    Ever larger shares of the pages are labelled, until enough are found or all have been tried.
+    Raises ValueError if some page has text, but none marks up an article.
+    """
+    html = pages.select(whole_text("html").alias("html"))
+    distinct = html.agg(F.approx_count_distinct(F.xxhash64("html"))).first()[0]
     one_in = max(1, distinct // (2 * max_pages))
-    thinned = pages.where(f"octet_length(html) <= {max_bytes} AND xxhash64(html) % {one_in} = 0")
-    return thinned.distinct().orderBy(F.xxhash64(*thinned.columns)).limit(max_pages)
+    with Scratch(pages.sparkSession) as scratch:
+        while True:
+            share = html.where(f"xxhash64(html) % {one_in} = 0")
+            marked = scratch.keep(label_by_markup(share).select("html").distinct())
+            if one_in == 1 or marked.count() >= max_pages:
+                break
+            one_in = max(1, one_in // 4)
+        if marked.isEmpty() and _has_text(html):
+            raise ValueError("No training page: the pages have text, but none marks up an article")
+        return stored(label_by_markup(training_sample(marked, max_pages, total_bytes)))
+
+
+def _has_text(pages: DataFrame) -> bool:
+    def any_text(html: pa.Array) -> Columns:
+        parsed = Pages(html.to_pylist())
+        return [list(map(bool, parsed.joined(np.ones(len(parsed.texts), bool))))]
+
+    return not annotate(pages, "html", any_text, "has_text boolean").where("has_text").isEmpty()
 
 
 def fit_content_model(
-    labelled: DataFrame, max_pages: int = 1000, max_bytes: int = 100_000
+    labelled: DataFrame, max_pages: int = 1000, total_bytes: int = 100_000_000
 ) -> ContentModel:
     """Learn from rows with ``html`` and the ``main_text`` that should be extracted from it.
 
-    Spark parses a sample of at most ``max_pages`` pages of at most ``max_bytes`` each, and only
+    Spark parses a sample of at most ``max_pages`` pages and ``total_bytes`` in all, and only
     their nodes' features are gathered. Without any page, the model finds no content anywhere.
     """
     pairs = labelled.select(*(whole_text(name).alias(name) for name in ("html", "main_text")))
     schema = "up int, depth int, state int, features array<float>"
-    nodes = map_batches(training_sample(pairs, max_pages, max_bytes), _examples, schema).toArrow()
+    nodes = map_batches(training_sample(pairs, max_pages, total_bytes), _examples, schema).toArrow()
     up, depths, states = (nodes[name].to_numpy() for name in ("up", "depth", "state"))
     trees = Trees(np.where(depths == 0, -1, np.arange(len(up)) - up), depths)
     features = nodes["features"].combine_chunks().flatten().to_numpy().astype(np.float64)

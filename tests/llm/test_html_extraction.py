@@ -14,6 +14,7 @@ from staylake.llm.html_extraction import (
     extract_main_text,
     fit_content_model,
     label_by_markup,
+    training_sample,
 )
 from staylake.llm.page_features import Pages
 from staylake.llm.tree_model import Trees
@@ -89,6 +90,13 @@ def test_the_model_learns_a_layout_without_hints_and_can_be_stored(spark):
     assert sum(row.text == row.main_text for row in rows) >= 100
 
 
+def test_the_training_sample_is_bounded_by_its_total_size(spark):
+    pages = frame(spark, [(letter * 400,) for letter in "aabcd"], "html string")
+    assert training_sample(pages, 10, 1000).count() == 2
+    with pytest.raises(ValueError, match="No training page"):
+        training_sample(pages, 10, 399)
+
+
 def test_held_out_sample_pages_give_their_articles(spark, sample):
     pages = read_table(spark, sample, "pages")
     model = fit_content_model(label_by_markup(pages.where("page_id < 100")))
