@@ -10,7 +10,7 @@ from staylake.llm.jaccard_join import near_duplicate_groups
 from staylake.llm.line_dedup import dedup_lines
 from staylake.llm.packing import pack_documents
 from staylake.llm.quality_rules import judge_quality
-from staylake.llm.secret_scan import BASE_KINDS, scan_secrets
+from staylake.llm.secret_scan import BASE_KINDS, KINDS, scan_secrets
 from staylake.llm.substring_dedup import remove_repeats
 from staylake.llm.token_store import write_token_store
 from staylake.llm.tokens import Vocabulary
@@ -68,7 +68,10 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    A base span is the whole match of its pattern, so that of an ``assign`` begins with the name.
+    """
 
     def joined(secrets: str) -> str:
         return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
@@ -77,7 +80,11 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     counts = {f"n_{k}": f"bigint(size(filter(secrets, s -> s.kind = '{k}')))" for k in BASE_KINDS}
     columns = named(**counts, base_sha256=f"sha2({joined(base)}, 256)", spans=joined("secrets"))
     documents = ids_and_texts(read_table(spark, source, "documents"))
-    return scan_secrets(documents).select("doc_id", *columns)
+    order = f"s.start - s.prefix AS start, array_position({literal(KINDS)}, s.kind) AS place, at"
+    match = f"struct({order}, s.kind AS kind, s.end AS end)"
+    matches = f"sort_array(transform(secrets, (s, at) -> {match}))"
+    found = scan_secrets(documents).select("doc_id", *named(secrets=matches))
+    return found.select("doc_id", *columns)
 
 
 def warc_round_trip(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

@@ -46,16 +46,20 @@ _PLACEHOLDER = re.compile(
 # Every secret involves one of these, so other texts need no closer look.
 _MAY_HOLD_SECRET = r"[:=]|</|AKIA|[0-9a-f]{32}"
 
-_FOUND = "secrets array<struct<kind: string, start: long, end: long, score: double>>"
+_FOUND = "secrets array<struct<kind: string, start: long, end: long, score: double, prefix: long>>"
 
 
 class Secret(NamedTuple):
-    """A span in code points, its end exclusive."""
+    """A span in code points, its end exclusive.
+
+    Its pattern's match begins ``prefix`` code points earlier, with the name that is assigned to.
+    """
 
     kind: str
     start: int
     end: int
     score: float = 1.0
+    prefix: int = 0
 
 
 def scan_secrets(documents: DataFrame, threshold: float = 0.5, mask: str = "[SECRET]") -> DataFrame:
@@ -73,7 +77,7 @@ def scan_secrets(documents: DataFrame, threshold: float = 0.5, mask: str = "[SEC
 def find_secrets(text: str, threshold: float = 0.5) -> list[Secret]:
     """The secrets of one text. A span that a base pattern has found is not added again."""
     base = [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span(1), prefix=match.start(1) - match.start())
         for kind, (pattern, least) in _PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least

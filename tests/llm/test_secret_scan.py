@@ -107,6 +107,19 @@ def test_overlapping_secrets_are_redacted_once(spark):
     same_rows(redacted.collect(), [(1, "a token=* b"), rows[1], (3, ""), rows[3]])
 
 
+def test_a_reported_base_span_is_the_whole_match(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}" pwd=m@deUp99'), (2, f"{ACCESS}TOKEN=abcdefgh"), (3, None)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    base = ["assign:2:43,hex:11:43", "access:0:21,assign:16:30", ""]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in base]
+    expected = [
+        (1, 1, 0, 1, digests[0], f"{base[0]},literal:49:57"),
+        (2, 1, 1, 0, digests[1], base[1]),
+        (3, 0, 0, 0, digests[2], ""),
+    ]
+    same_rows(queries.secret_spans(spark, str(tmp_path)).collect(), expected)
+
+
 def test_the_sample_has_the_spans_of_the_base_patterns(spark, sample, sample_texts):
     names = "password|passwd|secret|token|api_?key"
     kinds = [
@@ -117,7 +130,7 @@ def test_the_sample_has_the_spans_of_the_base_patterns(spark, sample, sample_tex
     rows = queries.secret_spans(spark, sample).collect()
     for row in rows:
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, sample_texts[row.doc_id])
             if len(match[group]) >= least
