@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.functions.conversions import to_day
 from staylake.functions.measures import month_label, or_zero, ratio, share_pct
-from staylake.functions.sql import literal, named
-from staylake.operators.latest import latest
+from staylake.functions.sql import listed, literal, named
+from staylake.operators.latest import RECENCY
 from staylake.sources.raw import table_location
 
 CALENDAR_SCHEMA = (
@@ -25,6 +25,8 @@ def calendar_months(deliveries: DataFrame) -> DataFrame:
     """Per listing and ``_month``, the nights in each of the ``STATES`` as the bits of a number.
 
     A night has the state of its latest readable delivery, so a final month replaces its draft.
+    Among equally recent ones the greatest state wins. The nights that were delivered together
+    become bits first, so a month is shuffled as one row per delivery rather than one per night.
     """
     typed = named(
         night=to_day("night"),
@@ -34,8 +36,23 @@ def calendar_months(deliveries: DataFrame) -> DataFrame:
     nights = deliveries.select("listing_id", *typed, "arrived_at")
     readable = nights.dropna(subset=["listing_id", "night"]).where(nights.state.isin(*STATES))
     bits = {s: f"bit_or(IF(state = '{s}', shiftleft(1L, day(night) - 1), 0))" for s in STATES}
-    current = latest(readable, ["listing_id", "night"])
-    return current.groupBy("listing_id", *named(_month="trunc(night, 'month')")).agg(*named(**bits))
+    month = named(_month="trunc(night, 'month')")
+    delivered = readable.groupBy("listing_id", *month, *RECENCY).agg(*named(**bits))
+    resent = f"""bit_or({" | ".join(STATES)}) OVER (
+        PARTITION BY listing_id, _month
+        ORDER BY {listed(f"{name} DESC NULLS LAST" for name in RECENCY)}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )"""
+
+    def standing(state: str) -> str:
+        overruled = " | ".join(["_resent", *(other for other in STATES if other > state)])
+        return f"bit_or({state} & ~({overruled}))"
+
+    return (
+        delivered.select("*", *named(_resent=or_zero(resent)))
+        .groupBy("listing_id", "_month")
+        .agg(*named(**{state: standing(state) for state in STATES}))
+    )
 
 
 def occupancy_on_offer(calendar: DataFrame, stayed: DataFrame) -> DataFrame:

@@ -31,7 +31,10 @@ def scans_of(table: str, plans: str) -> int:
 
 @contextmanager
 def counting_rows(spark):
-    """Tells how many rows the jobs inside have ``read`` from and ``written`` to files."""
+    """Tells how many rows the jobs inside have ``read`` from and ``written`` to files.
+
+    It also gives the rows that they have ``shuffled``, and those rows' ``shuffled_bytes``.
+    """
 
     def stages():
         context = spark.sparkContext._jsc.sc()
@@ -41,10 +44,13 @@ def counting_rows(spark):
         while newest_first.hasNext():
             yield newest_first.next()
 
-    counts, last = SimpleNamespace(read=0, written=0), next(stages()).stageId()
+    counts = SimpleNamespace(read=0, written=0, shuffled=0, shuffled_bytes=0)
+    last = next(stages()).stageId()
     yield counts
     for stage in stages():
         if stage.stageId() <= last:
             return
         counts.read += stage.inputRecords()
         counts.written += stage.outputRecords()
+        counts.shuffled += stage.shuffleWriteRecords()
+        counts.shuffled_bytes += stage.shuffleWriteBytes()
