@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from staylake.functions.measures import IS_EARNING, or_zero, ratio, total_amount
 from staylake.functions.sql import named
 from staylake.operators.joins import lookup
-from staylake.operators.latest import latest
+from staylake.operators.latest import latest, latest_in_place
 from staylake.schemas import RATINGS, SUB_RATINGS
 
 ENRICHED_COLUMNS = [
@@ -67,7 +67,7 @@ def enrich_deliveries(bookings: DataFrame, listings: DataFrame, hosts: DataFrame
 def enrich_latest(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
     """``enrich_deliveries`` of the latest row of each id, which gives one row per booking."""
     return enrich_deliveries(
-        latest(bookings, "booking_id"),
+        latest_in_place(bookings, "booking_id"),
         latest(listings, "listing_id", _LISTING_DETAILS),
         latest(hosts, "host_id", _HOST_DETAILS),
     )

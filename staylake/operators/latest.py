@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from staylake.functions.sql import listed, named
 from staylake.operators.frames import Key, key_columns
+from staylake.operators.sieve import Sieve
 
 RECENCY = ("ingestion_date", "arrived_at")
 
@@ -46,6 +47,15 @@ def latest(
     return rows.selectExpr(*wanted, f"{age} AS _age").where("_age = 1").drop("_age")
 
 
+def latest_in_place(rows: DataFrame, key: Key) -> DataFrame:
+    """``latest`` for wide rows of which most are their key's only one. Those are not shuffled.
+
+    The rows are read three times, first for their keys alone, so they should come from files.
+    """
+    resent = Sieve.of_repeated(rows, key)
+    return resent.others(rows).unionByName(latest(resent.candidates(rows), key))
+
+
 def latest_with_count(rows: DataFrame, key: str) -> DataFrame:
     """``latest`` with each key's number of ``deliveries``, both from a single aggregate."""
     order = listed(delivery_order(rows.columns, key))
