@@ -6,6 +6,7 @@ rewritten as one, but only along with folders that they outweigh, so that a row
 logarithmic number of times in all.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -17,6 +18,8 @@ from staylake.sources.table import Files, Table, Version
 
 # Up to so many folders are left as they are. No result depends on it.
 MAX_LOOSE_FOLDERS = 8
+# Rewritten folders get a file for about so many of their bytes.
+_FILE_BYTES = 16 << 20
 
 
 class DuplicateKeyError(ValueError):
@@ -82,7 +85,8 @@ def compacted(table: Table, files: Files) -> Files:
     settled, due = split_due(table, files)
     if not due.paths:
         return files
-    return files.at([*settled.paths, *table.write(table.scan(due).hint("rebalance")).paths])
+    parts = math.ceil(sum(map(table.bytes_in, due.paths)) / _FILE_BYTES)
+    return files.at([*settled.paths, *table.write(table.scan(due).coalesce(max(parts, 1))).paths])
 
 
 def split_due(table: Table, files: Files) -> tuple[Files, Files]:

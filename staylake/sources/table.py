@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from staylake.functions.sql import listed
 from staylake.operators.frames import union_all
+from staylake.operators.sieve import Sieve
 from staylake.sources.folders import Ledger, bytes_below
 
 LOADED_AT = "_loaded_at"
@@ -104,9 +105,17 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.location}.")
         reader = self.spark.read.schema(files.schema)
         locations = [f"{self.location}/data/{path}" for path in files.paths]
-        if files.key and len(locations) > 1:
-            return _prevailing([reader.parquet(location) for location in locations], files)
-        return reader.parquet(*locations)
+        if not files.key or len(locations) < 2:
+            return reader.parquet(*locations)
+        folders = [reader.parquet(location) for location in locations]
+        changed_bytes = sum(map(self.bytes_in, files.paths[1:]))
+        if changed_bytes <= self.spark._jconf.autoBroadcastJoinThreshold():
+            return _prevailing(folders, files)
+        # The changes are too large to broadcast, so only rows that may have a rival are joined.
+        rows = reader.parquet(*locations)
+        contested = Sieve.of_repeated(rows, files.key)
+        rivals = [contested.candidates(folder) for folder in folders]
+        return contested.others(rows).unionByName(_prevailing(rivals, files))
 
     def bytes_in(self, path: str) -> int:
         """The size of one of the table's folders."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staylake.operators.joins import matching
 from staylake.operators.merge import split_due
+from staylake.operators.sieve import Sieve
 from staylake.sources.table import Files, Table
 from staylake.streaming.sinks import contains_batch, state_table
 
@@ -47,7 +48,8 @@ class KeyedState:
         if not touched:
             return self._table.scan(files.at([])).where("false")
         stored, added = (self._table.scan(files.at(paths)) for paths in (touched, [newest]))
-        return matching(stored, added, self._key)
+        keys = added.select(self._key).where(f"{self._key} IS NOT NULL").distinct()
+        return matching(Sieve(keys, self._key).candidates(stored), keys, self._key)
 
     def _compacted(self, files: Files) -> Files:
         settled, due = split_due(self._table, files)

@@ -5,10 +5,12 @@ import pytest
 from staylake.functions.sql import named
 from staylake.models.intermediate import enrich_latest
 from staylake.models.staging import stage_bookings, stage_hosts, stage_listings
-from staylake.operators import sieve
+from staylake.operators import merge, sieve
 from staylake.operators.latest import latest, latest_in_place
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
 from staylake.sources.raw import moment
+from staylake.sources.warehouse import Warehouse
+from staylake.streaming.state import KeyedState
 from tests.compare import assert_same_rows
 from tests.datasets import delivery, raw_frame
 from tests.plans import counting_rows
@@ -70,3 +72,33 @@ def test_enriching_shuffles_only_resent_bookings(spark, bookings, scratch):
         enriched = scratch.keep(enrich_latest(staged, *dimensions(spark)))
     assert moved.shuffled_bytes < ALL_BYTES / 4
     assert_resent_ones_are_replaced(enriched)
+
+
+@pytest.fixture
+def large(spark, tmp_path) -> Warehouse:
+    """A warehouse whose session finds no table small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return Warehouse(session, str(tmp_path / "large"))
+
+
+def test_gathering_large_merges_shuffles_only_replaced_rows(large, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_LOOSE_FOLDERS", 2)
+    table, spark = large.table("bookings"), large.spark
+    for ids in (range(ROWS // 4), range(ROWS // 4, ROWS)):
+        merge.upsert(table, raw_bookings(spark, ids, "2024-03-01"), "booking_id")
+    with counting_rows(spark) as moved:
+        merge.upsert(table, raw_bookings(spark, range(0, ROWS, 100), "2024-04-01"), "booking_id")
+    assert len(table.version().files.paths) == 1
+    assert moved.shuffled_bytes < ALL_BYTES / 4
+    assert_resent_ones_are_replaced(table.read())
+
+
+def test_state_shuffles_only_the_rows_that_a_batch_names(large):
+    state, spark = KeyedState(large.table("result"), "seen", "booking_id"), large.spark
+    for batch_id, step in enumerate((1, 100)):
+        state.add(raw_bookings(spark, range(0, ROWS, step), "2024-03-01"), batch_id)
+    with counting_rows(spark) as moved:
+        found = sorted(row.booking_id for row in state.earlier().collect())
+    assert moved.shuffled_bytes < ALL_BYTES / 4
+    assert found == sorted(f"B{number}" for number in range(0, ROWS, 100))
