@@ -14,6 +14,7 @@ from staylake.models.intermediate import ENRICHED_COLUMNS, enrich_latest
 from staylake.operators.frames import union_all
 from staylake.operators.joins import matching
 from staylake.operators.merge import upsert
+from staylake.operators.sieve import Sieve
 from staylake.plans.arrivals import Arrivals
 from staylake.plans.running_totals import update_totals, with_metrics
 from staylake.sources.folders import Scratch
@@ -72,7 +73,8 @@ def _rows_touched(table: Table, arrivals: Arrivals, scratch: Scratch) -> DataFra
         for name, rows in arrivals.new.items()
     )
     ids = scratch.keep(union_all(rows.select("booking_id") for rows in mentions).distinct())
-    return scratch.keep(table.read().join(ids, "booking_id", "left_semi"))
+    candidates = Sieve(ids, "booking_id").candidates(table.read())
+    return scratch.keep(candidates.join(ids, "booking_id", "left_semi"))
 
 
 def _differing(bookings: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """How much the merges and marts shuffle. All rows here are made up for the tests."""
 
+from datetime import date
+
 import pytest
 
 from staylake.functions.sql import named
@@ -7,8 +9,9 @@ from staylake.models.intermediate import enrich_latest
 from staylake.models.staging import stage_bookings, stage_hosts, stage_listings
 from staylake.operators import merge, sieve
 from staylake.operators.latest import latest, latest_in_place
+from staylake.plans.build import Build, Load
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
-from staylake.sources.raw import moment
+from staylake.sources.raw import RawReader, moment
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming.state import KeyedState
 from tests.compare import assert_same_rows
@@ -102,3 +105,18 @@ def test_state_shuffles_only_the_rows_that_a_batch_names(large):
         found = sorted(row.booking_id for row in state.earlier().collect())
     assert moved.shuffled_bytes < ALL_BYTES / 4
     assert found == sorted(f"B{number}" for number in range(0, ROWS, 100))
+
+
+def test_catching_up_leaves_untouched_bookings_in_place(spark, large, bookings, tmp_path):
+    for entity in (LISTINGS, HOSTS):
+        raw_frame(spark, entity).write.parquet(str(tmp_path / f"{entity.raw_table}.parquet"))
+
+    def run(until: date | None) -> None:
+        reader = RawReader(large.spark, str(tmp_path), until)
+        Build(large, reader, Load.CATCH_UP).store("int_bookings_enriched")
+
+    run(date(2024, 4, 1))
+    with counting_rows(spark) as moved:
+        run(None)
+    assert moved.shuffled_bytes < ALL_BYTES / 4
+    assert_resent_ones_are_replaced(large.table("int_bookings_enriched").read())
