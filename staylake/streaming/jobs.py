@@ -19,7 +19,7 @@ from staylake.models.revenue import MARKET, revenue_figures, tally
 from staylake.models.staging import stage_bookings, stage_reviews
 from staylake.operators.frames import union_all
 from staylake.operators.joins import lookup
-from staylake.operators.latest import delivery_order, latest, superseded
+from staylake.operators.latest import delivery_order, latest, latest_in_place, superseded
 from staylake.operators.merge import replace_groups
 from staylake.quality.quarantine import daily_violations
 from staylake.sources.folders import Scratch
@@ -49,7 +49,7 @@ def merge_bookings(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        newest = latest(stage_bookings(batch), "booking_id")
+        newest = latest_in_place(stage_bookings(batch), "booking_id")
         order = delivery_order(newest.columns, "booking_id")
         rows = enrich_deliveries(newest, listings, hosts)
         replace_groups(table, rows, "booking_id", order, batch_id=batch_id)

@@ -13,6 +13,8 @@ from staylake.plans.build import Build, Load
 from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
 from staylake.sources.raw import RawReader, moment
 from staylake.sources.warehouse import Warehouse
+from staylake.streaming import jobs
+from staylake.streaming.arrivals import follow, run_until_caught_up
 from staylake.streaming.state import KeyedState
 from tests.compare import assert_same_rows
 from tests.datasets import delivery, raw_frame
@@ -120,3 +122,11 @@ def test_catching_up_leaves_untouched_bookings_in_place(spark, large, bookings,
         run(None)
     assert moved.shuffled_bytes < ALL_BYTES / 4
     assert_resent_ones_are_replaced(large.table("int_bookings_enriched").read())
+
+
+def test_a_streamed_merge_shuffles_only_resent_bookings(spark, bookings, warehouse):
+    table, raw = warehouse.table("result"), follow(spark, bookings, BOOKINGS.raw_schema)
+    with counting_rows(spark) as moved:
+        run_until_caught_up(jobs.merge_bookings(raw, table, *dimensions(spark)))
+    assert moved.shuffled_bytes < ALL_BYTES / 4
+    assert_resent_ones_are_replaced(table.read())
