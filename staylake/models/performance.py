@@ -12,6 +12,7 @@ from staylake.functions.measures import (
 )
 from staylake.functions.sql import literal, named
 from staylake.models.intermediate import BOOKING_METRICS, OFFER_COLUMNS
+from staylake.operators.frames import union_all
 from staylake.operators.joins import count_matches, lookup
 from staylake.operators.latest import latest
 from staylake.schemas import AMOUNT, MEAN_RATING, RATINGS
@@ -39,6 +40,20 @@ _HOST_PROFILE = [
     "is_identity_verified",
 ]
 
+_BOOKING_TOTALS = {
+    "bookings": "count(*)",
+    "cancelled": f"count_if({IS_CANCELLED})",
+    "priced": "count(total_price_usd)",
+    "revenue": "sum(total_price_usd)",
+}
+# Ratings are summed in tenths of a star, as whole numbers add up faster than decimals.
+_REVIEW_TOTALS = {
+    "reviews": "count(*)",
+    **{f"{name}_tenths": f"sum(bigint({name} * 10))" for name in RATINGS},
+    **{f"{name}_given": f"count({name})" for name in RATINGS},
+}
+_REVIEW_SUMS = {name: f"sum({name})" for name in _REVIEW_TOTALS}
+
 
 def occupancy_rate(bookings: str, open_days: str) -> str:
     """Bookings per hundred open days; null without open days.
@@ -74,8 +89,12 @@ def host_mart(hosts: DataFrame, bookings: DataFrame, reviews: DataFrame) -> Data
     """Hosts with the metrics of all their bookings, cancelled ones too, and a tier.
 
     A review counts for the host named on its booking, so one without a known booking is left out.
+    Bookings are summed where they lie, and only their ids and hosts travel to meet the reviews.
     """
-    return _with_metrics(hosts, _host_metrics(_listing_totals(bookings, reviews), weight="1"))
+    booked = bookings.groupBy("host_id", "listing_id").agg(*named(**_BOOKING_TOTALS))
+    reviewed = _with_reviews(bookings.select("booking_id", "host_id"), reviews, "inner")
+    totals = union_all([booked, reviewed.groupBy("host_id").agg(*named(**_REVIEW_SUMS))])
+    return _with_metrics(hosts, _host_metrics(totals, weight="1"))
 
 
 def host_mart_from_staging(
@@ -102,25 +121,15 @@ def deduplicated_host_mart(hosts: DataFrame, bookings: DataFrame, reviews: DataF
 
 
 def _listing_totals(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Counts and sums of bookings and of their reviews, per host and listing.
+    """Counts and sums of bookings and of their reviews, per host and listing."""
+    totals = named(**_BOOKING_TOTALS, **_REVIEW_SUMS)
+    return _with_reviews(bookings, reviews, "left").groupBy("host_id", "listing_id").agg(*totals)
 
-    Reviews are summed per booking first, so the join never pairs the rows of a hot booking.
-    Ratings are summed in tenths of a star, as whole numbers add up faster than decimals.
-    """
-    review_totals = {
-        "reviews": "count(*)",
-        **{f"{name}_tenths": f"sum(bigint({name} * 10))" for name in RATINGS},
-        **{f"{name}_given": f"count({name})" for name in RATINGS},
-    }
-    totals = named(
-        bookings="count(*)",
-        cancelled=f"count_if({IS_CANCELLED})",
-        priced="count(total_price_usd)",
-        revenue="sum(total_price_usd)",
-        **{name: f"sum({name})" for name in review_totals},
-    )
-    per_booking = reviews.groupBy("booking_id").agg(*named(**review_totals))
-    return lookup(bookings, per_booking, "booking_id").groupBy("host_id", "listing_id").agg(*totals)
+
+def _with_reviews(bookings: DataFrame, reviews: DataFrame, how: str) -> DataFrame:
+    """Bookings with the totals of their reviews, so that no rows of a hot booking are paired."""
+    per_booking = reviews.groupBy("booking_id").agg(*named(**_REVIEW_TOTALS))
+    return lookup(bookings, per_booking, "booking_id", how)
 
 
 def _host_metrics(listing_totals: DataFrame, weight: str) -> DataFrame:

@@ -6,11 +6,12 @@ import pytest
 
 from staylake.functions.sql import named
 from staylake.models.intermediate import enrich_latest
-from staylake.models.staging import stage_bookings, stage_hosts, stage_listings
+from staylake.models.performance import host_mart
+from staylake.models.staging import stage_bookings, stage_hosts, stage_listings, stage_reviews
 from staylake.operators import merge, sieve
 from staylake.operators.latest import latest, latest_in_place
 from staylake.plans.build import Build, Load
-from staylake.schemas import BOOKINGS, HOSTS, LISTINGS
+from staylake.schemas import BOOKINGS, HOSTS, LISTINGS, REVIEWS
 from staylake.sources.raw import RawReader, moment
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming import jobs
@@ -130,3 +131,19 @@ def test_a_streamed_merge_shuffles_only_resent_bookings(spark, bookings, warehou
         run_until_caught_up(jobs.merge_bookings(raw, table, *dimensions(spark)))
     assert moved.shuffled_bytes < ALL_BYTES / 4
     assert_resent_ones_are_replaced(table.read())
+
+
+def test_only_ids_and_hosts_of_bookings_meet_the_reviews(large, bookings):
+    spark = large.spark
+    staged = stage_bookings(spark.read.parquet(bookings)).drop("host_id", "listing_id")
+    listing = wide("pmod(hash(booking_id), 500)")
+    booked = staged.select("*", *named(host_id="'H'", listing_id=listing))
+    stored = large.table("bookings").replace(booked)
+    review = delivery("2024-05-01", review_id="R", booking_id="B100", rating="4")
+    reviews = stage_reviews(raw_frame(spark, REVIEWS, review))
+    hosts = stage_hosts(raw_frame(spark, HOSTS, delivery("2024-01-01", host_id="H")))
+    with counting_rows(spark) as moved:
+        (host,) = host_mart(hosts, stored, reviews).collect()
+    assert moved.shuffled_bytes < ALL_BYTES / 4
+    assert (host.total_bookings, host.active_listings) == (ROWS + ROWS // 100, 500)
+    assert (host.total_reviews, host.avg_rating) == (2, 4)
