@@ -21,6 +21,7 @@ from staylake.operators.frames import union_all
 from staylake.operators.joins import lookup
 from staylake.operators.latest import delivery_order, latest, latest_in_place, superseded
 from staylake.operators.merge import replace_groups
+from staylake.operators.sieve import Sieve
 from staylake.quality.quarantine import daily_violations
 from staylake.sources.folders import Scratch
 from staylake.sources.table import LOADED_AT, Table
@@ -84,12 +85,15 @@ def maintain_revenue(raw: DataFrame, table: Table, listings: DataFrame) -> DataS
     markets = listings.selectExpr("listing_id", *MARKET, "true AS is_listed")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        placed = lookup(latest(stage_bookings(batch), "booking_id"), markets, "listing_id")
-        arrived = deliveries.add(placed, batch_id)
-        withdrawn = superseded(arrived, latest(deliveries.earlier(), "booking_id"), "booking_id")
-        postings = arrived.selectExpr("*", "1 AS sign").union(withdrawn.selectExpr("*", "-1"))
-        change = tally(postings.where("is_listed"), MARKET, "sign")
-        accumulate(totals, change, [*MARKET, "month"], batch_id)
+        newest = latest_in_place(stage_bookings(batch), "booking_id")
+        arrived = deliveries.add(lookup(newest, markets, "listing_id"), batch_id)
+        with Scratch(table.spark) as scratch:
+            known = scratch.keep(latest(deliveries.earlier(), "booking_id"))
+            resent = Sieve(known, "booking_id").candidates(arrived)
+            withdrawn = superseded(resent, known, "booking_id")
+            postings = arrived.selectExpr("*", "1 AS sign").union(withdrawn.selectExpr("*", "-1"))
+            change = tally(postings.where("is_listed"), MARKET, "sign")
+            accumulate(totals, change, [*MARKET, "month"], batch_id)
         table.replace(revenue_figures(totals.read().where("bookings > 0")), batch_id=batch_id)
 
     return into_table(raw, table, apply)

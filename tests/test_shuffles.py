@@ -147,3 +147,13 @@ def test_only_ids_and_hosts_of_bookings_meet_the_reviews(large, bookings):
     assert moved.shuffled_bytes < ALL_BYTES / 4
     assert (host.total_bookings, host.active_listings) == (ROWS + ROWS // 100, 500)
     assert (host.total_reviews, host.avg_rating) == (2, 4)
+
+
+def test_live_revenue_shuffles_a_booking_only_into_its_state(spark, bookings, warehouse):
+    table, (listings, _) = warehouse.table("result"), dimensions(spark)
+    raw = follow(spark, bookings, BOOKINGS.raw_schema, max_batch_bytes=1)
+    with counting_rows(spark) as moved:
+        run_until_caught_up(jobs.maintain_revenue(raw, table, listings))
+    assert moved.shuffled_bytes < ALL_BYTES * 1.5
+    expected = [("2024-03", ROWS - ROWS // 100), ("2024-04", ROWS // 100)]
+    assert_same_rows(table.read().select("booking_month", "total_bookings"), expected)
